@@ -1,0 +1,105 @@
+"""Scaling of photos with NumPy alone. It reads 8-bit PNG files without interlacing, whatever they are named."""
+
+import struct
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from classmill.functions.text import ColumnOrName
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# The samples per pixel of each PNG color type: gray, RGB, palette, gray with alpha, and RGB with alpha.
+PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+PNG_PALETTE = 3
+# A photo that claims more pixels than this is not unpacked.
+MAX_PIXELS = 64_000_000
+
+THUMBNAIL_SCHEMA = "status string, source_width int, source_height int, width int, height int, content binary"
+
+
+def thumbnail(content: ColumnOrName, longest_side: int) -> Column:
+    """The photo as a PNG whose longer side is `longest_side`, in a struct of `THUMBNAIL_SCHEMA`.
+
+    A photo that cannot be read keeps its bytes and gets the status `unreadable`.
+    """
+    if longest_side < 1:
+        raise ValueError(f"The longest side must be positive: {longest_side}")
+
+    @F.pandas_udf(THUMBNAIL_SCHEMA)
+    def scale_photos(photos: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_scale(photo, longest_side) for photo in photos], columns=range(6), dtype=object)
+
+    return scale_photos(content)
+
+
+def _scale(photo: bytes, longest_side: int) -> tuple:
+    try:
+        pixels = read_png(photo)
+    except (ValueError, LookupError, struct.error, zlib.error):
+        return "unreadable", None, None, None, None, photo
+    height, width = pixels.shape[:2]
+    new_height, new_width = (max(1, side * longest_side // max(height, width)) for side in (height, width))
+    rows = np.tensordot(_resampling(height, new_height), pixels, axes=1)
+    scaled = np.rint(_resampling(width, new_width) @ rows).astype(np.uint8)
+    return "scaled", width, height, new_width, new_height, write_png(scaled)
+
+
+def _resampling(old: int, new: int) -> np.ndarray:
+    """The weights of the old pixels in each new one: a triangle filter, widened when shrinking to avoid aliasing."""
+    centers = (np.arange(new) + 0.5) * old / new - 0.5
+    weights = np.maximum(0, 1 - np.abs(np.arange(old) - centers[:, None]) / max(1, old / new))
+    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def read_png(data: bytes) -> np.ndarray:
+    """The samples of a PNG file, indexed by row, column and channel."""
+    if not data.startswith(PNG_SIGNATURE):
+        raise ValueError("not a PNG file")
+    chunks, at = {}, len(PNG_SIGNATURE)
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", data, at)
+        chunks.setdefault(kind, bytearray()).extend(data[at + 8 : at + 8 + length])
+        at += length + 12
+    width, height, depth, color_type, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if depth != 8 or interlaced or not 0 < width * height <= MAX_PIXELS:
+        raise ValueError("unsupported kind of PNG file")
+    line_bytes = 1 + width * PNG_CHANNELS[color_type]
+    unpacked = zlib.decompressobj().decompress(chunks[b"IDAT"], height * line_bytes)
+    lines = np.frombuffer(unpacked, np.uint8).reshape(height, line_bytes)
+    pixels = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, -1))
+    if color_type == PNG_PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[:, :, 0]]
+    return pixels
+
+
+def _unfilter(filters: np.ndarray, residues: np.ndarray) -> np.ndarray:
+    """Undo PNG's row filters. A pixel depends on its left and upper neighbors, so a whole diagonal is done at once."""
+    if not filters.any():
+        return residues
+    height, width, channels = residues.shape
+    pixels = np.zeros((height + 1, width + 1, channels), np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = neighbors = np.stack([pixels[y + 1, x], pixels[y, x + 1], pixels[y, x]])
+        paeth = np.choose(np.abs(left + up - corner - neighbors).argmin(axis=0), neighbors)
+        predicted = np.choose(filters[y, None], [0, left, up, (left + up) // 2, paeth])
+        pixels[y + 1, x + 1] = (residues[y, x] + predicted) % 256
+    return pixels[1:, 1:].astype(np.uint8)
+
+
+def write_png(pixels: np.ndarray) -> bytes:
+    """A PNG file of 8-bit samples, indexed by row, column and channel."""
+    height, width, channels = pixels.shape
+    color_type = next(kind for kind, count in PNG_CHANNELS.items() if count == channels)
+    lines = np.insert(pixels.reshape(height, -1), 0, 0, axis=1)
+    chunks = [
+        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, color_type, 0, 0, 0),
+        b"IDAT" + zlib.compress(lines.tobytes()),
+        b"IEND",
+    ]
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    return PNG_SIGNATURE + b"".join(framed)

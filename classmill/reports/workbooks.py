@@ -1,0 +1,73 @@
+"""Flashcard decks as spreadsheet workbooks, which importers read as Unicode without being told an encoding."""
+
+import io
+import zipfile
+from collections.abc import Iterable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+from classmill.functions.markup import escape
+from classmill.functions.text import concat
+from classmill.operators.decks import deck_file
+from classmill.reports.sheets import deck_columns
+
+# The fixed parts of an Office Open XML workbook with one sheet (ECMA-376).
+SCHEMAS = "http://schemas.openxmlformats.org"
+MEDIA_TYPE = "application/vnd.openxmlformats"
+SHEET_PART = "xl/worksheets/sheet1.xml"
+RELATIONSHIP = (
+    f'<Relationships xmlns="{SCHEMAS}/package/2006/relationships">'
+    f'<Relationship Id="rId1" Type="{SCHEMAS}/officeDocument/2006/relationships/%s" Target="/%s"/></Relationships>'
+)
+FIXED_PARTS = {
+    "[Content_Types].xml": (
+        f'<Types xmlns="{SCHEMAS}/package/2006/content-types">'
+        f'<Default Extension="rels" ContentType="{MEDIA_TYPE}-package.relationships+xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{MEDIA_TYPE}-officedocument.spreadsheetml.sheet.main+xml"/>'
+        f'<Override PartName="/{SHEET_PART}" ContentType="{MEDIA_TYPE}-officedocument.spreadsheetml.worksheet+xml"/>'
+        "</Types>"
+    ),
+    "_rels/.rels": RELATIONSHIP % ("officeDocument", "xl/workbook.xml"),
+    "xl/_rels/workbook.xml.rels": RELATIONSHIP % ("worksheet", SHEET_PART),
+    "xl/workbook.xml": (
+        f'<workbook xmlns="{SCHEMAS}/spreadsheetml/2006/main" xmlns:r="{SCHEMAS}/officeDocument/2006/relationships">'
+        '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    ),
+}
+NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+
+
+def _row_xml(values: Iterable[Column]) -> Column:
+    texts = (escape(F.regexp_replace(value, NOT_IN_XML, "")) for value in values)
+    cells = (concat('<c t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>") for text in texts)
+    return concat("<row>", *cells, "</row>")
+
+
+def _package(sheet: str) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, xml in {**FIXED_PARTS, SHEET_PART: sheet}.items():
+            archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
+    return buffer.getvalue()
+
+
+@F.pandas_udf(BinaryType())
+def _workbook(sheets: pd.Series) -> pd.Series:
+    return sheets.map(_package)
+
+
+def deck_workbooks(cards: DataFrame) -> DataFrame:
+    """The `file` and `content` of each class list's workbook. It is built whole, as its page was read whole."""
+    columns = deck_columns()
+    rows = F.sort_array(F.collect_list(F.struct("card_no", _row_xml(columns.values()).alias("xml"))))
+    sheet = concat(
+        f'<worksheet xmlns="{SCHEMAS}/spreadsheetml/2006/main"><sheetData>',
+        _row_xml(map(F.lit, columns)),
+        F.array_join(rows["xml"], ""),
+        "</sheetData></worksheet>",
+    )
+    sheets = cards.groupBy(deck_file(concat(F.col("deck_name"), ".xlsx"))).agg(sheet.alias("sheet"))
+    return sheets.select("file", _workbook("sheet").alias("content"))
