@@ -5,7 +5,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators import answers, class_lists, commits, listings, notebooks, rosters, submissions, surveys, trees
+from classmill.operators import (
+    answers,
+    class_lists,
+    commits,
+    downloads,
+    listings,
+    notebooks,
+    rosters,
+    submissions,
+    surveys,
+    trees,
+)
 from classmill.operators.quarantine import accepted
 from classmill.plans.skew import spread
 from classmill.sources.tables import Tables
@@ -40,7 +51,13 @@ class Coursework(Tables):
 
     def novel_files(self, repos: DataFrame) -> DataFrame:
         """The files worth having of those submissions, and of the starter repos if they are included."""
-        return trees.novel_files(repos, self.assignments, self["repo_commits"], self["tree_entries"])
+        starter = trees.starter_contents(self["tree_entries"], self.assignments)
+        return trees.novel_files(repos, starter, self["repo_commits"], self["tree_entries"])
+
+    @cached_property
+    def store(self) -> DataFrame:
+        """The stored files with the place where each lies in its assignment's folder."""
+        return downloads.file_destinations(self["stored_files"])
 
     @cached_property
     def listings(self) -> DataFrame:

@@ -57,9 +57,10 @@ def format_instant(instant: ColumnOrName, pattern: str, zone: Column | None = No
 @cache
 def _zone_names() -> str:
     """The IANA zone names that the JVM has rules for, separated by spaces."""
-    java = SparkSession.active()._jvm.java
-    known = java.util.Arrays.toString(java.util.TimeZone.getAvailableIDs()).strip("[]").split(", ")
-    return " ".join(sorted(zoneinfo.available_timezones().intersection(known)))
+    jvm = SparkSession.active()._jvm
+    zones = jvm.java.time.ZoneId
+    known = " ".join(jvm.String.join(" ", ids) for ids in (zones.getAvailableZoneIds(), zones.SHORT_IDS.keySet()))
+    return " ".join(sorted(zoneinfo.available_timezones().intersection(known.split())))
 
 
 def zone_or_utc(zone: Column) -> Column:

@@ -64,22 +64,18 @@ def _compare(
     return downloads.compare_with_store(downloads.file_destinations(wanted, flatten), store, how)
 
 
-def _given_store(data: Coursework) -> DataFrame:
-    return downloads.file_destinations(data["stored_files"])
-
-
 def sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each repo whether a download would find no files or nothing new, or which paths it would update."""
     data = Coursework(spark, data_dir)
     repos = data.with_origins(data.submissions)
-    return downloads.sync_status(repos, _compare(data, repos, _given_store(data)))
+    return downloads.sync_status(repos, _compare(data, repos, data.store))
 
 
 def download_flat_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a download that skips images and flattens single-file repos. The store is not touched."""
     data = Coursework(spark, data_dir)
     repos = data.with_origins(data.submissions)
-    return downloads.sync_plan(_compare(data, repos, _given_store(data), flatten=True, ignore_images=True))
+    return downloads.sync_plan(_compare(data, repos, data.store, flatten=True, ignore_images=True))
 
 
 def orphaned_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +90,7 @@ def orphaned_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def written_store(data: Coursework, output: Output) -> VersionedTable:
     """The store in an output folder: the given `stored_files`, overlaid with what downloads have written there."""
-    return output.table("store", downloads.STORE_KEY, base=_given_store(data))
+    return output.table("store", downloads.STORE_KEY, base=data.store)
 
 
 def download_changed_files(

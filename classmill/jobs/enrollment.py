@@ -95,12 +95,8 @@ def enrollment_history(spark: SparkSession, data_dir: str, out_dir: str | None =
         new_pages = new_pages.join(saves.read(), "page_id", "left_anti")
     intake = _take_in(new_pages)
     saves.upsert(enrollment.class_saves(intake.pages, intake.students))
-
-    if history.version is None:
-        return history.replace(enrollment.enrollment_history(saves.read()), version=saves.version)
-    classes = saves.written_since(history.version).select(enrollment.CLASS_KEY)
-    runs = enrollment.enrollment_history(saves.read().join(classes, enrollment.CLASS_KEY, "left_semi"))
-    history.replace_groups(classes, runs, version=saves.version)
+    touched = saves.groups_changed_since(history.version or 0, enrollment.CLASS_KEY)
+    history.replace_groups(touched.select(enrollment.CLASS_KEY), enrollment.enrollment_history(touched), saves.version)
     return history.read()
 
 

@@ -11,7 +11,6 @@ from classmill.reports.pages import survey_reports
 from classmill.sinks.output import Output
 from classmill.sources.folders import scan_survey_exports
 
-ANSWER_COLUMNS = [*surveys.RECORD_KEY, "question_pos", "survey_name", "first_name", "last_name", "section", "question", "answer"]
 ENTRY_KEY = ["survey_id", "person", "kind", "question_pos", "teammate"]
 ENTRY_COLUMNS = [*ENTRY_KEY, "section_no", "person_name", "question", "teammate_name", "received", "given", "own_answer"]
 
@@ -34,7 +33,7 @@ def survey_answers(
     With `csv_dir`, the exports are the CSV files in that folder.
     """
     parsed = _parse(spark, data_dir, csv_dir, encoding)
-    answers = surveys.survey_answers(surveys.survey_records(parsed)).select(ANSWER_COLUMNS)
+    answers = surveys.survey_answers(surveys.survey_records(parsed)).select(surveys.ANSWER_COLUMNS)
     return Output(spark, out_dir).write(tables={"answers": answers, "quarantine": quarantined(parsed)})["answers"]
 
 

@@ -121,10 +121,15 @@ def peer_rating_trend(records: DataFrame) -> DataFrame:
     )
 
 
-def survey_teams(records: DataFrame) -> DataFrame:
+def team_members(records: DataFrame) -> DataFrame:
     """Each participant's `team`: everybody joined to them by a chain of peer reviews, named by its least username."""
     links = in_section(records, "peer").select("survey_id", F.col("rater").alias("a"), F.col("evaluatee").alias("b"))
-    members = materialize(with_components(participants(records).drop("name"), links, ["survey_id"], "username", "team"))
+    return with_components(participants(records).drop("name"), links, ["survey_id"], "username", "team")
+
+
+def survey_teams(records: DataFrame) -> DataFrame:
+    """The `team_members` with the size of their team and how many of it responded."""
+    members = materialize(team_members(records))
     sized = with_group_totals(members, TEAM_KEY, team_size=F.count("*"), n_responded=F.count_if("responded"))
     return sized.select("survey_id", "username", "team", "team_size", "n_responded", "responded")
 

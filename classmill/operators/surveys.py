@@ -26,6 +26,7 @@ FIELDS = {
 
 EXPORT_COLUMNS = ["survey_id", "org", "file_name", "exported_at"]
 RECORD_KEY = ["survey_id", "rater", "evaluatee"]
+ANSWER_COLUMNS = [*RECORD_KEY, "question_pos", "survey_name", "first_name", "last_name", "section", "question", "answer"]
 QUESTION_KEY = ["survey_id", "section", "question_pos"]
 
 

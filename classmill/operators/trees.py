@@ -25,12 +25,17 @@ def of_origins(rows: DataFrame, assignments: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("repo", "origin_repo").join(assignments, "origin_repo", "left_semi")
 
 
-def novel_files(submissions: DataFrame, assignments: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
-    """The files at each submission's head whose content the starter repo never held, at any path or commit.
+def starter_contents(entries: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Every `sha` that each `origin_repo` ever held, at any path or commit."""
+    return of_origins(entries, assignments).select("origin_repo", "sha").distinct()
+
+
+def novel_files(submissions: DataFrame, starter: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
+    """The files at each submission's head that are not among the `starter_contents` of its assignment.
 
     So renamed and outdated starter files drop out. The login `origin`, if present, keeps all its files.
     """
-    starter = of_origins(entries, assignments).select("origin_repo", "sha", F.lit(True).alias("is_student")).distinct()
+    starter = starter.withColumn("is_student", F.lit(True))
     held = (
         only_files(head_tree(commits, entries))
         .join(submissions, "repo")

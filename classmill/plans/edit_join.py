@@ -1 +1,129 @@
-def pairs_within_edits(*a): raise NotImplementedError
+"""An exact self-join of texts by edit distance that does not compare all pairs.
+
+Texts within `k` edits differ in length by at most `k`, so a text looks for shorter partners only in its own band of
+lengths and the one below. Where a band holds few texts, that is selective enough. In a crowded band, partners must
+also share a chunk: `k` edits cannot touch all of `k + 1` disjoint chunks of a text, so one of them occurs in the
+partner, at most `k` places away (Qin et al., "Efficient Exact Edit Similarity Query Processing with the Asymmetric
+Signature Scheme", 2011). Each text offers its rarest chunks, so shared boilerplate brings no texts together.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from classmill.functions.text import concat
+from classmill.plans.lineage import materialize, materialize_measured, with_computed
+from classmill.plans.ranking import top_n
+from classmill.plans.skew import lookup_join, spread, with_group_totals
+
+CROWDED_BAND = 256
+CHUNK_CHARS = 5
+# The texts that offer the same chunk are split into tiles of about this many, each of which may go to another task.
+TILE_TEXTS = 1000
+SKETCH = [f"sketch_{word}" for word in range(4)]
+
+
+def pairs_within_edits(
+    rows: DataFrame, group: Sequence[str], name: str, text: str, max_distance: int, crowded_band: int = CROWDED_BAND
+) -> DataFrame:
+    """Every pair of rows of a group whose `text` lies within `max_distance` edits.
+
+    The result has the group, `<name>_a` less than `<name>_b`, and the `distance` in code points.
+    """
+    named = materialize(rows.select(*group, name, F.col(text).alias("text"), F.monotonically_increasing_id().alias("id")))
+    texts = materialize(_described(named, group, max_distance))
+    bands = texts.groupBy("group", "band").count().where((F.col("count") > crowded_band) & (F.col("band") > 1))
+    # Every text of the band below is long enough for `max_distance + 1` chunks of this width.
+    crowded, counts = materialize_measured(
+        bands.select("group", "band", F.least(F.lit(CHUNK_CHARS), F.col("band") - 1).alias("width")), n=F.count("*")
+    )
+    offered = texts.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    candidates = _by_length(offered, texts, crowded, max_distance)
+    if counts["n"]:
+        candidates = candidates.union(_by_chunk(offered, texts, crowded, max_distance))
+
+    def side(suffix: str) -> DataFrame:
+        return named.withColumnsRenamed({column: f"{column}_{suffix}" for column in ("id", name, "text")})
+
+    names = f"{name}_a", f"{name}_b"
+    return (
+        candidates.join(side("a"), "id_a")
+        .join(side("b"), [*group, "id_b"])
+        .select(
+            *group,
+            F.least(*names).alias(names[0]),
+            F.greatest(*names).alias(names[1]),
+            F.levenshtein("text_a", "text_b", max_distance).alias("distance"),
+        )
+        .where(F.col("distance") >= 0)
+    )
+
+
+def _grams(width: Column | str) -> Column:
+    """All runs of `width` characters in the text, in order."""
+    return F.regexp_extract_all("text", concat("(?s)(?=(.{", width, "}))."), 1)
+
+
+def _described(named: DataFrame, group: Sequence[str], max_distance: int) -> DataFrame:
+    """Each text's length, band, and sketch: 256 bits in which each of its trigrams sets one."""
+
+    def word(number: int) -> Column:
+        own_bits = F.filter("bits", lambda bit: F.shiftright(bit, 6) == number)
+        zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+        return F.aggregate(own_bits, zero, lambda bits, bit: bits.bitwiseOR(F.call_function("shiftleft", one, bit)))
+
+    bits = F.array_distinct(F.transform(_grams("3"), lambda gram: F.pmod(F.hash(gram), 64 * len(SKETCH))))
+    return with_computed(spread(named), "bits", bits).select(
+        "id",
+        "text",
+        F.xxhash64(*group).alias("group"),
+        F.length("text").alias("length"),
+        F.floor(F.length("text") / (max_distance + 1)).alias("band"),
+        *(word(number).alias(column) for number, column in enumerate(SKETCH)),
+    )
+
+
+def _plausible_pairs(shorter: DataFrame, longer: DataFrame, on: list[str], max_distance: int) -> DataFrame:
+    """Join as `a` and `b`, keeping each pair in one order and only if lengths and sketches allow a match."""
+    a, b = (F.struct(f"{side}.length", f"{side}.id") for side in "ab")
+    # An edit destroys at most three trigrams, and so accounts for at most three bits that only one side has.
+    only_b = reduce(add, (F.bit_count(F.col(f"b.{word}").bitwiseAND(F.bitwise_not(f"a.{word}"))) for word in SKETCH))
+    is_plausible = (a < b) & (F.col("b.length") - F.col("a.length") <= max_distance) & (only_b <= 3 * max_distance)
+    return shorter.alias("a").join(longer.alias("b"), on).where(is_plausible)
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+
+
+def _by_length(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Candidates for the texts of bands that are not crowded. An offered text meets a bounded number of them."""
+    sparse = texts.join(crowded, ["group", "band"], "left_anti")
+    return _ids(_plausible_pairs(offered, sparse, ["group", "band"], max_distance))
+
+
+def _by_chunk(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Candidates for the texts of crowded bands: those that hold one of a partner's rarest chunks near its place."""
+    width, place = F.col("width"), F.col("place")
+
+    def pieces(rows: DataFrame, cut: Column) -> DataFrame:
+        cut_up = rows.join(crowded, ["group", "band"]).select("*", F.posexplode(cut).alias("place", "piece"))
+        return cut_up.select("id", "band", "width", "length", *SKETCH, "place", F.xxhash64("group", "band", "piece").alias("piece"))
+
+    def zone(at: Column) -> Column:
+        return F.floor(at / (2 * max_distance + 1))
+
+    chunks = pieces(offered, F.regexp_extract_all("text", concat("(?s).{", width, "}"), 0)).withColumn("place", place * width)
+    counted = with_group_totals(chunks, ["piece"], frequency=F.count("*"))
+    rarest = materialize(
+        top_n(counted, ["id", "band"], ["frequency", "piece", "place"], max_distance + 1, "rarity")
+        .withColumn("zone", F.explode(F.sequence(zone(place - max_distance), zone(place + max_distance))))
+        .withColumn("tile", F.pmod(F.xxhash64("id"), F.ceil(F.col("frequency") / TILE_TEXTS)))
+    )
+    key = ["piece", "zone", "tile"]
+    grams = lookup_join(pieces(texts, _grams(width)).withColumn("zone", zone(place)), rarest.select(key).distinct(), key[:2])
+    pairs = _plausible_pairs(rarest, grams, key, max_distance)
+    return _ids(pairs.where(F.abs(F.col("a.place") - F.col("b.place")) <= max_distance)).distinct()

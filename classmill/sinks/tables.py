@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from classmill import storage
 from classmill.plans.lineage import materialize
-from classmill.plans.skew import last_per_key
+from classmill.plans.skew import last_per_key, lookup_join
 
 VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)-\w+")
 # After this many change folders in a row the table is written in full again, which keeps reads cheap.
@@ -67,6 +67,13 @@ class VersionedTable:
             return self.read().limit(0)
         return self.read() if later[0].is_full else self._apply(None, self._net_changes(later))
 
+    def groups_changed_since(self, version: int, group: Sequence[str]) -> DataFrame:
+        """All written rows that agree in `group` with a row that was upserted after that version."""
+        changed = self.written_since(version)
+        if not self._versions(before=version + 1):
+            return changed
+        return lookup_join(self.read(), changed.select(*group).distinct(), group, "left_semi")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return a scan of it. See `upsert` for `version`."""
         self._schema = rows.schema
@@ -79,7 +86,7 @@ class VersionedTable:
         No key may come twice. A `version` that the table already has is not written again, so a caller that
         numbers its own steps, as a stream does, can repeat them after a restart.
         """
-        self._schema = rows.schema
+        self._schema = self._schema or rows.schema
         changes = rows.withColumn(DELETED, F.lit(False))
         if deleted is not None:
             marks = deleted.select(*self.key, F.lit(True).alias(DELETED))
@@ -90,12 +97,12 @@ class VersionedTable:
             self._write(changes, "changes", version)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the only rows of the table that agree with one of `groups` in all of its columns."""
-        if self.version is None and self.base is None:
+        """Make `rows` the only written rows that agree with one of `groups` in all of its columns."""
+        if self.version is None:
             self.upsert(rows, version=version)
         else:
             rows = materialize(rows)
-            outdated = self.read().join(groups, groups.columns, "left_semi").join(rows, self.key, "left_anti")
+            outdated = lookup_join(self.read(), groups.distinct(), groups.columns, "left_semi").join(rows, self.key, "left_anti")
             self.upsert(rows, deleted=outdated, version=version)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
