@@ -21,7 +21,7 @@ EXERCISE_HEADING = r"(?i)\A#+ Exercise"
 POLL_HEADING = r"(?id)\A#+ .*(poll|Notes for the Instructors|Reading Journal Feedback)"
 
 CELL_FLAGS = ["is_question", "is_poll", "is_optional", "allow_multi_cell"]
-CELLS_SCHEMA = "array<struct<cell_type: string, source: variant, metadata: string>>"
+CELLS_SCHEMA = "array<struct<cell_type: string, source: variant, metadata: variant>>"
 METADATA_SCHEMA = f"struct<problem: variant, {', '.join(f'{flag}: variant' for flag in CELL_FLAGS)}>"
 OBJECT_SCHEMA = "map<string, variant>"
 
@@ -42,7 +42,7 @@ def of_students(rows: DataFrame) -> DataFrame:
 
 
 def parse_notebooks(files: DataFrame, with_json: bool = False) -> DataFrame:
-    """Each notebook's `cell_types`, `texts` and `metadata` (JSON text), or its `rejection`.
+    """Each notebook's `cell_types`, `texts` and `metadata`, or its `rejection`.
 
     `with_json` adds what it takes to write notebooks again: `cell_json` with outputs emptied, the top-level
     `other_fields` as a JSON object, and `output_counts`, the number of outputs that each cell had.
@@ -121,8 +121,7 @@ def notebook_cells(notebooks: DataFrame) -> DataFrame:
         F.array_size("texts").alias("n_cells"),
         F.posexplode(F.arrays_zip("cell_types", "texts", "metadata")).alias("pos", "cell"),
     )
-    stored = F.when(F.col("cell.metadata") != "{}", F.try_parse_json("cell.metadata").try_cast(METADATA_SCHEMA))
-    cells = with_computed(cells, "stored", stored).select(
+    cells = with_computed(cells, "stored", F.col("cell.metadata").try_cast(METADATA_SCHEMA)).select(
         *FILE_KEY,
         "n_cells",
         "pos",

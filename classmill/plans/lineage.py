@@ -1,6 +1,7 @@
 """Computing things once: intermediate tables that survive a lost executor, and expressions that stay put."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,7 @@ from classmill.storage import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_by_application: dict[str, OwnFolder] = {}
+_scratch_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    if application not in _scratch_by_application:
-        _scratch_by_application.setdefault(application, OwnFolder(spark, shared_folder(spark), "classmill"))
+    with _scratch_lock:
+        if application not in _scratch_by_application:
+            _scratch_by_application[application] = OwnFolder(spark, shared_folder(spark), "classmill")
     return f"{_scratch_by_application[application].uri}/{label}-{uuid.uuid4().hex}"
 
 

@@ -52,6 +52,7 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._system, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
         self.uri: str = self._system.makeQualified(self._location).toString()
 
     def remove(self) -> None:
