@@ -18,12 +18,13 @@ from classmill.operators import (
     trees,
 )
 from classmill.operators.quarantine import accepted
+from classmill.plans.lineage import materialize
 from classmill.plans.skew import spread
 from classmill.sources.tables import Tables
 
 
 class Coursework(Tables):
-    """Lazy plans over the tables in `data_dir`, for all assignments or for those of one `origin_repo`."""
+    """Plans over the tables in `data_dir`, for all assignments or for those of one `origin_repo`."""
 
     def __init__(self, spark: SparkSession, data_dir: str, origin_repo: str | None = None):
         super().__init__(spark, data_dir)
@@ -91,8 +92,12 @@ class Coursework(Tables):
 
     @cached_property
     def prompts(self) -> DataFrame:
-        """The prompts of the starter notebooks."""
-        return answers.build_prompts(notebooks.parse_notebooks(self["stored_files"]))
+        """The prompts of the starter notebooks.
+
+        They are materialized, so that Spark sees how few they are and, if they are few enough to broadcast, leaves
+        the students' notebooks where they were read.
+        """
+        return materialize(answers.build_prompts(notebooks.parse_notebooks(self["stored_files"])))
 
     @cached_property
     def answers(self) -> DataFrame:
