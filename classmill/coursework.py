@@ -68,7 +68,7 @@ class Coursework(Tables):
     @cached_property
     def template_submissions(self) -> DataFrame:
         """Each repo that was made from an assignment's template."""
-        return listings.template_submissions(self.assignments, listings.repo_catalog(self.listings))
+        return listings.template_submissions(self.assignments, listings.repo_catalog(materialize(self.listings)))
 
     @cached_property
     def rosters(self) -> DataFrame:

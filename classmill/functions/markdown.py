@@ -11,8 +11,16 @@ from classmill.functions.markup import escape
 from classmill.functions.text import concat
 
 BULLET = r"[ \t]*+[-*+] "
-FENCED = r"```.*+(?:\n(?!```).*+)*+(?:\n```.*+)?+"
-BLOCK = rf"(?md)^(?:{FENCED}|#{{1,6}} .*+|{BULLET}.*+(?:\n{BULLET}.*+)*+|[^\S\n]*+\S.*+(?:\n(?!```|#{{1,6}} |{BULLET})[^\S\n]*+\S.*+)*+)"
+FENCE = r"```++[^`\n]*+(?![^\n])"
+HEADING = r"#{1,6} "
+TEXT_LINE = r"[^\S\n]*+\S.*+"
+BLOCK_KINDS = [
+    rf"{FENCE}(?:\n(?!{FENCE}).*+)*+(?:\n{FENCE})?+",
+    rf"{HEADING}.*+",
+    rf"{BULLET}.*+(?:\n{BULLET}.*+)*+",
+    rf"{TEXT_LINE}(?:\n(?!{FENCE}|{HEADING}|{BULLET}){TEXT_LINE})*+",
+]
+BLOCK = rf"(?md)^(?:{'|'.join(BLOCK_KINDS)})"
 CODE_OR_PROSE = r"`[^`\n]++`|`|[^`]++"
 EMPHASIS = {r"\*\*(?=\S)([^*\n]++)\*\*": "<strong>$1</strong>", r"\*(?=\S)([^*\n]++)(?<=\S)\*": "<em>$1</em>"}
 
@@ -30,10 +38,12 @@ def markdown_html(text: Column) -> Column:
 def _block_html(block: Column) -> Column:
     inline = F.array_join(F.transform(F.regexp_extract_all(escape(block), F.lit(CODE_OR_PROSE), 0), _span_html), "")
     level = F.instr(block, " ") - 1
+    code = F.regexp_replace(block, rf"\A{FENCE}\n?|\n?(?<=\n){FENCE}\z", "")
+    items = F.regexp_replace(inline, rf"(?md)^{BULLET}(.*)", "<li>$1</li>")
     return (
-        F.when(block.startswith("```"), code_html(F.regexp_replace(block, r"(?d)\A.*+\n?|\n?```.*+\z", "")))
-        .when(block.rlike(r"\A#{1,6} "), concat("<h", level, ">", F.substr(inline, level + 2), "</h", level, ">"))
-        .when(block.rlike(rf"\A{BULLET}"), concat("<ul>", F.regexp_replace(inline, rf"(?md)^{BULLET}(.*)", "<li>$1</li>"), "</ul>"))
+        F.when(block.rlike(rf"\A{FENCE}"), code_html(code))
+        .when(block.rlike(rf"\A{HEADING}"), concat("<h", level, ">", F.substr(inline, level + 2), "</h", level, ">"))
+        .when(block.rlike(rf"\A{BULLET}"), concat("<ul>", items, "</ul>"))
         .otherwise(concat("<p>", inline, "</p>"))
     )
 

@@ -25,6 +25,11 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """The text without the mark that some editors put at the start of a file."""
+    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+
+
 def squeeze_spaces(text: ColumnOrName) -> Column:
     """The text with every run of white space turned into one space."""
     return F.regexp_replace(text, r"(?U)\s+", " ")

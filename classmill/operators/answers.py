@@ -67,10 +67,12 @@ def _pairs(notebooks: DataFrame, prompts: DataFrame) -> DataFrame:
 
 def _near_cells(texts: ColumnOrName, wanted: str, max_distance: int) -> Column:
     """The `distance` and `pos` of the texts that lie within `max_distance` edits of the column `wanted`."""
-    scored = F.transform(
-        texts, lambda text, pos: F.struct(F.levenshtein(text, wanted, max_distance).alias("distance"), pos.alias("pos"))
-    )
-    return F.filter(scored, lambda cell: cell["distance"] >= 0)
+
+    def scored(text: Column, pos: Column) -> Column:
+        distance = F.when(text == F.col(wanted), 0).otherwise(F.levenshtein(text, wanted, max_distance))
+        return F.struct(distance.alias("distance"), pos.alias("pos"))
+
+    return F.filter(F.transform(texts, scored), lambda cell: cell["distance"] >= 0)
 
 
 def _closest_cell(texts: ColumnOrName, wanted: str, max_distance: int) -> Column:

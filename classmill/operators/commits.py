@@ -33,7 +33,7 @@ def authored_commits(commits: DataFrame, submissions: DataFrame) -> DataFrame:
 def student_commits(commits: DataFrame, submissions: DataFrame) -> DataFrame:
     """Each submission's own commits, once each: those that its login authored and that are not merges."""
     own = commits.where(~is_merge()).select("repo", "seq", "author_login", "authored_at", "committed_at", "pushed_at")
-    return authored_commits(own.distinct(), submissions)
+    return authored_commits(own, submissions.select("assignment_id", "login", "repo", "deadline")).distinct()
 
 
 def file_mod_times(commits: DataFrame, submissions: DataFrame, ignored: str = IGNORED_FILES) -> DataFrame:
@@ -50,9 +50,10 @@ def file_mod_times(commits: DataFrame, submissions: DataFrame, ignored: str = IG
 def changed_files(touched: DataFrame, assignments: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
     """Drop the touched paths that are, at the head, the same as in the starter repo. Deleted files stay."""
     tree = head_tree(commits, entries).select("repo", "path", "sha")
+    starter = head_tree(commits, of_origins(entries, assignments).withColumn("repo", F.col("origin_repo")))
     return (
-        touched.join(tree.distinct(), ["repo", "path"], "left")
-        .join(of_origins(tree, assignments), ["origin_repo", "path", "sha"], "left_anti")
+        touched.join(tree.dropDuplicates(["repo", "path"]), ["repo", "path"], "left")
+        .join(starter, ["origin_repo", "path", "sha"], "left_anti")
         .select(touched.columns)
     )
 

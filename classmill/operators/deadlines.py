@@ -22,9 +22,9 @@ def commit_at_deadline(submissions: DataFrame, commits: DataFrame) -> DataFrame:
     arrivals = commits.select("repo", "seq", "sha", F.coalesce("pushed_at", "committed_at").alias("arrived_at"))
     in_time = F.isnull("deadline") | (F.col("arrived_at") <= F.col("deadline"))
     history = materialize(
-        arrivals.distinct()
-        .join(submissions, "repo")
-        .select(*SUBMISSION_KEY, "seq", "sha", "arrived_at", in_time.alias("in_time"))
+        arrivals.join(submissions, "repo")
+        .select(*SUBMISSION_KEY, *arrivals.columns, in_time.alias("in_time"))
+        .distinct()
     )
     is_chosen = F.col("seq") == F.col("chosen")
     per_student = (

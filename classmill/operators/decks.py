@@ -63,10 +63,11 @@ def media_sync_plan(cards: DataFrame, photos: DataFrame, deck: DataFrame, delete
         return files.select(*MEDIA_KEY, digest("content").alias(name), F.md5("content").alias(f"{name}_md5"))
 
     used = cards.select("page_id", F.col("image_dst").alias("path"), F.lit(True).alias("is_used")).dropna()
+    covered = lookup_join(hashed(deck, "present"), cards.select("page_id").distinct(), ["page_id"], "left_semi")
     facts = ["is_used", "source", "source_md5", "present", "present_md5"]
     files = (
         used.unionByName(hashed(photos, "source"), allowMissingColumns=True)
-        .unionByName(hashed(deck, "present").join(cards, "page_id", "left_semi"), allowMissingColumns=True)
+        .unionByName(covered, allowMissingColumns=True)
         .groupBy(*MEDIA_KEY)
         .agg(*(F.max(name).alias(name) for name in facts))
     )

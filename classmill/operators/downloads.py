@@ -86,7 +86,7 @@ def materialize_files(plan: DataFrame, blobs: DataFrame) -> DataFrame:
 
 def without_payload(plan: DataFrame, blobs: DataFrame) -> DataFrame:
     """The planned files that have to wait, because their payload has not been fetched."""
-    return plan.join(blobs, "sha", "left_anti").select(plan.columns)
+    return lookup_join(plan, blobs.select("sha").distinct(), ["sha"], "left_anti").select(plan.columns)
 
 
 def store_inventory(compared: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def author_identities(commits: DataFrame) -> DataFrame:
     # Both identifiers of a commit belong to one person, so either finds them.
     n_commits = (
         signed.select("sha", F.coalesce("a", "b").alias("identifier"))
+        .distinct()
         .join(people, "identifier")
         .groupBy("person")
         .agg(F.count_distinct("sha").alias("n_commits"))

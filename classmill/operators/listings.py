@@ -8,7 +8,7 @@ from classmill.functions.times import parse_instant, written_offset_minutes
 from classmill.operators.commits import is_student_email
 from classmill.operators.quarantine import accepted, rejection
 from classmill.plans.lineage import materialize, with_computed
-from classmill.plans.skew import last_per_key, with_group_totals
+from classmill.plans.skew import last_per_key, lookup_join, with_group_totals
 
 NODES_PATH = ".data.organization.repositories.nodes"
 NODES_SCHEMA = """array<struct<
@@ -117,19 +117,16 @@ def template_submissions(assignments: DataFrame, catalog: DataFrame) -> DataFram
     `own_times` holds the author time of every commit that was not made from a staff address.
     """
     own = F.filter("history", lambda commit: is_student_email(commit["author"]["email"]))
-    repos = (
-        catalog.withColumnRenamed("template_of", "origin_repo")
-        .join(_template_assignments(assignments, catalog, "left_semi"), "origin_repo")
-        .select(
-            "assignment_id",
-            "org",
-            "deadline",
-            "time_zone",
-            "repo",
-            "name",
-            "readme",
-            F.coalesce(F.transform(own, _authored_at), F.array()).alias("own_times"),
-        )
+    listed = _template_assignments(assignments, catalog, "left_semi").withColumnRenamed("origin_repo", "template_of")
+    repos = lookup_join(catalog, listed, ["template_of"]).select(
+        "assignment_id",
+        "org",
+        "deadline",
+        "time_zone",
+        "repo",
+        "name",
+        "readme",
+        F.coalesce(F.transform(own, _authored_at), F.array()).alias("own_times"),
     )
     return infer_logins(materialize(repos)).withColumn("own_commits", F.array_size("own_times").cast("bigint"))
 

@@ -87,7 +87,8 @@ def _without_outputs(cell: Column) -> Column:
     fields = F.transform_values(
         cell.try_cast(OBJECT_SCHEMA), lambda name, value: F.when(name == "outputs", nothing).otherwise(value)
     )
-    return F.coalesce(F.to_json(fields), F.to_json(cell))
+    has_outputs = F.to_json(F.try_variant_get(cell, "$.outputs", "variant")) != "[]"
+    return F.when(has_outputs, F.to_json(fields)).otherwise(F.to_json(cell))
 
 
 # A notebook file is this text, its cells separated by commas, and `closing_json`.

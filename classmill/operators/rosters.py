@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions import csv_text
-from classmill.functions.text import ColumnOrName, concat, null_if_empty, strip, words
+from classmill.functions.text import ColumnOrName, concat, null_if_empty, strip, without_byte_order_mark, words
 from classmill.operators.quarantine import accepted, rejection
 from classmill.plans.lineage import with_computed
 from classmill.plans.skew import last_per_key, lookup_join
@@ -26,7 +26,7 @@ def _first_name_column() -> Column:
 
 def parse_rosters(course_files: DataFrame) -> DataFrame:
     """Each roster file's `header` and `text`, or its `rejection` if it has neither layout."""
-    files = course_files.where(F.col("kind") == "roster").withColumn("text", F.regexp_replace("content", r"\A\uFEFF", ""))
+    files = course_files.where(F.col("kind") == "roster").withColumn("text", without_byte_order_mark("content"))
     is_known = _has_columns(FULL_NAME_LAYOUT) | (_has_columns(SPLIT_NAME_LAYOUT) & _first_name_column().isNotNull())
     return with_computed(files, "header", csv_text.header("text")).select(
         "file_id",

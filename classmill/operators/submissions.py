@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from classmill.functions.paths import join_path
 from classmill.functions.text import null_if_empty
 from classmill.plans.ranking import numbered, top_n
+from classmill.plans.skew import lookup_join
 
 # The login under which an assignment's starter repo is filed beside its students.
 ORIGIN = "origin"
@@ -18,7 +19,7 @@ SUBMISSION_KEY = ["assignment_id", "login"]
 
 
 def _copied_assignments(assignments: DataFrame, repos: DataFrame, how: str) -> DataFrame:
-    origins = repos.select(F.col("repo").alias("origin_repo"))
+    origins = repos.select(F.col("repo").alias("origin_repo")).distinct()
     return assignments.where(F.col("mode").isin("fork", "prefix")).join(origins, "origin_repo", how)
 
 
@@ -76,10 +77,11 @@ def discover_submissions(assignments: DataFrame, repos: DataFrame) -> DataFrame:
 
 def exclude_staff(copies: DataFrame, team_members: DataFrame) -> DataFrame:
     """Drop the copies that a member of a staff team owns or that stand for one."""
-    staff = team_members.where(F.col("team").rlike(rf"(?i)\A({'|'.join(STAFF_TEAMS)})\z")).select("org", "login")
-    return copies.join(staff, ["org", "login"], "left_anti").join(
-        staff.withColumnRenamed("login", "owner_login"), ["org", "owner_login"], "left_anti"
-    )
+    is_staff = F.col("team").rlike(rf"(?i)\A({'|'.join(STAFF_TEAMS)})\z")
+    staff = team_members.where(is_staff).select("org", "login").distinct()
+    for login in ("login", "owner_login"):
+        copies = lookup_join(copies, staff.withColumnRenamed("login", login), ["org", login], "left_anti")
+    return copies
 
 
 def exclude_listed(copies: DataFrame, assignments: DataFrame, team_members: DataFrame) -> DataFrame:

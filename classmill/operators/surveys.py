@@ -4,11 +4,13 @@ A record is what one rater said about one evaluatee. It keeps its answers in an
 and only those steps unnest it that need one row per answer.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions import csv_text
-from classmill.functions.text import concat, null_if_empty
+from classmill.functions.text import concat, null_if_empty, without_byte_order_mark
 from classmill.operators.quarantine import accepted, rejection
 from classmill.plans.lineage import with_computed
 from classmill.plans.skew import last_per_key
@@ -30,9 +32,16 @@ ANSWER_COLUMNS = [*RECORD_KEY, "question_pos", "survey_name", "first_name", "las
 QUESTION_KEY = ["survey_id", "section", "question_pos"]
 
 
+def _decoded(encoding: str) -> Column:
+    """The text of `content`. Bytes that are not UTF-8 are replaced, so that one such file does not fail a job."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return without_byte_order_mark(F.make_valid_utf8(F.col("content").cast("string")))
+    return F.decode("content", encoding)
+
+
 def read_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Each export's `text` and `header`, or its `rejection` if a needed column is missing."""
-    files = with_computed(exports, "text", F.decode("content", encoding))
+    files = with_computed(exports, "text", _decoded(encoding))
     missing = F.array_except(F.lit(list(FIELDS)), "header")
     lacks_columns = (F.array_size(missing) > 0, "columns", concat("missing columns: ", F.array_join(missing, ", ")))
     return with_computed(files, "header", csv_text.header("text")).select(

@@ -14,10 +14,18 @@ def only_files(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("entry_type") == "blob")
 
 
+def _heads(commits: DataFrame) -> DataFrame:
+    return commits.where(F.col("seq") == 0).select("repo", F.col("sha").alias("commit_sha")).distinct()
+
+
 def head_tree(commits: DataFrame, entries: DataFrame) -> DataFrame:
     """The tree entries of each repo's newest commit. Repeated entries stay, to be dropped once fewer are left."""
-    heads = commits.where(F.col("seq") == 0).select("repo", F.col("sha").alias("commit_sha"))
-    return entries.join(heads, ["repo", "commit_sha"], "left_semi").drop("commit_sha")
+    return lookup_join(entries, _heads(commits), ["repo", "commit_sha"], "left_semi").drop("commit_sha")
+
+
+def _head_files(submissions: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each submission with each file of its `head_tree`. The entries, the largest table, go through one join only."""
+    return only_files(entries).join(submissions.join(_heads(commits), "repo"), ["repo", "commit_sha"])
 
 
 def of_origins(rows: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -36,13 +44,10 @@ def novel_files(submissions: DataFrame, starter: DataFrame, commits: DataFrame,
     So renamed and outdated starter files drop out. The login `origin`, if present, keeps all its files.
     """
     starter = starter.withColumn("is_student", F.lit(True))
-    held = (
-        only_files(head_tree(commits, entries))
-        .join(submissions, "repo")
-        .withColumn("is_student", F.col("login") != ORIGIN)
-    )
-    own = lookup_join(held, starter, ["origin_repo", "sha", "is_student"], "left_anti")
-    return own.select(*FILE_KEY, "sha", "n_bytes").distinct()
+    held = _head_files(submissions, commits, entries).withColumn("is_student", F.col("login") != ORIGIN)
+    own = lookup_join(held, starter, starter.columns, "left_anti")
+    # With the join's keys among its columns, `distinct` can use the join's partitioning.
+    return own.select(*starter.columns, *FILE_KEY, "n_bytes").distinct().select(*FILE_KEY, "sha", "n_bytes")
 
 
 def outdated_starter_files(
@@ -60,8 +65,7 @@ def outdated_starter_files(
     current = versions.where(is_current).select("origin_repo", "path", F.col("sha").alias("current_sha"))
     superseded = versions.where(~is_current).join(current, ["origin_repo", "path"])
     return (
-        only_files(head_tree(commits, entries))
-        .join(submissions, "repo")
+        _head_files(submissions, commits, entries)
         .join(superseded, ["origin_repo", "path", "sha"])
         .select(*FILE_KEY, F.col("sha").alias("held_sha"), "current_sha", "commits_behind")
         .distinct()

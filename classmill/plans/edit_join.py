@@ -19,7 +19,8 @@ from classmill.plans.lineage import materialize, materialize_measured, with_comp
 from classmill.plans.ranking import top_n
 from classmill.plans.skew import lookup_join, spread, with_group_totals
 
-CROWDED_BAND = 256
+# Up to this many texts in a band, checking a partner's sketch costs less than shuffling chunks to rule it out.
+CROWDED_BAND = 1000
 CHUNK_CHARS = 5
 # The texts that offer the same chunk are split into tiles of about this many, each of which may go to another task.
 TILE_TEXTS = 1000
@@ -88,10 +89,11 @@ def _described(named: DataFrame, group: Sequence[str], max_distance: int) -> Dat
 
 def _plausible_pairs(shorter: DataFrame, longer: DataFrame, on: list[str], max_distance: int) -> DataFrame:
     """Join as `a` and `b`, keeping each pair in one order and only if lengths and sketches allow a match."""
-    a, b = (F.struct(f"{side}.length", f"{side}.id") for side in "ab")
+    gap = F.col("b.length") - F.col("a.length")
+    is_in_order = (gap > 0) | ((gap == 0) & (F.col("a.id") < F.col("b.id")))
     # An edit destroys at most three trigrams, and so accounts for at most three bits that only one side has.
     only_b = reduce(add, (F.bit_count(F.col(f"b.{word}").bitwiseAND(F.bitwise_not(f"a.{word}"))) for word in SKETCH))
-    is_plausible = (a < b) & (F.col("b.length") - F.col("a.length") <= max_distance) & (only_b <= 3 * max_distance)
+    is_plausible = is_in_order & (gap <= max_distance) & (only_b <= 3 * max_distance)
     return shorter.alias("a").join(longer.alias("b"), on).where(is_plausible)
 
 

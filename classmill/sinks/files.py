@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill import storage
+from classmill.plans.lineage import run_for_effect
 
 MAX_NAME_BYTES = 255
 COPY_BUFFER_BYTES = 8 << 20
@@ -85,10 +86,6 @@ def _safe_segment(segment: str) -> str:
     return encoded.decode(errors="ignore")
 
 
-def _run(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()
-
-
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's binary `content` to `<root>/<file>`. No two rows may name the same file."""
     with _destination(files.sparkSession, root) as destination:
@@ -100,7 +97,7 @@ def write_files(files: DataFrame, root: str) -> None:
                     writer.publish(writer.stage([content.as_buffer()]), name)
                 yield batch.select(["file"])
 
-        _run(files.select("file", "content").mapInArrow(write_rows, "file string"))
+        run_for_effect(files.select("file", "content").mapInArrow(write_rows, "file string"))
 
 
 def write_documents(fragments: DataFrame, root: str) -> None:
@@ -131,7 +128,7 @@ def write_documents(fragments: DataFrame, root: str) -> None:
                     writer.publish(writer.stage(chunks), document["file"])
                 yield batch.select(["file"])
 
-        _run(
+        run_for_effect(
             fragments.repartitionByRange("file", "position")
             .sortWithinPartitions("file", "position")
             .select("file", "text")

@@ -2,13 +2,15 @@
 
 Every write goes to a new, numbered folder below the table's path and counts once Spark has marked it complete.
 A folder holds either the full table or the rows changed since the previous one. Nothing is overwritten or
-removed, so readers are never disturbed and an upsert costs only as much as its changes.
+removed, so readers are never disturbed and an upsert costs only as much as its changes. A table must have only one
+writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +22,15 @@ from classmill.plans.lineage import materialize
 from classmill.plans.skew import last_per_key, lookup_join
 
 VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)-\w+")
-# After this many change folders in a row the table is written in full again, which keeps reads cheap.
+# After this many change folders in a row the table is also written in full, which keeps reads cheap.
 MAX_CHANGE_FOLDERS = 16
 DELETED = "_deleted"
 
 
-class Version(NamedTuple):
+class Folder(NamedTuple):
     """One complete write."""
 
-    number: int
+    version: int
     is_full: bool
     path: str
 
@@ -47,37 +49,40 @@ class VersionedTable:
     @property
     def version(self) -> int | None:
         """The number of the last complete write, or None if there is none."""
-        versions = self._versions()
-        return versions[-1].number if versions else None
+        return next((folder.version for folder in self._newest_first()), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or those it had before the given version was written."""
-        versions = self._versions(before)
-        rows = self._scan(versions.pop(0)) if versions and versions[0].is_full else self.base
-        if versions:
-            return self._apply(rows, self._net_changes(versions))
+        rows, changes = self.base, []
+        for folder in self._newest_first(before):
+            if folder.is_full:
+                rows = self._scan(folder)
+                break
+            changes.append(folder)
+        if changes:
+            return self._with_changes(rows, changes)
         if rows is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return rows
 
     def written_since(self, version: int) -> DataFrame:
-        """All rows that were upserted after that version, and possibly some that were only rewritten."""
-        later = [each for each in self._versions() if each.number > version]
-        if not later:
-            return self.read().limit(0)
-        return self.read() if later[0].is_full else self._apply(None, self._net_changes(later))
+        """The rows that were upserted after that version and are still there."""
+        later = takewhile(lambda folder: folder.version > version, self._newest_first())
+        changes = [folder for folder in later if not folder.is_full]
+        return self._with_changes(None, changes) if changes else self.read().limit(0)
 
     def groups_changed_since(self, version: int, group: Sequence[str]) -> DataFrame:
         """All written rows that agree in `group` with a row that was upserted after that version."""
         changed = self.written_since(version)
-        if not self._versions(before=version + 1):
+        if not any(self._newest_first(before=version + 1)):
             return changed
         return lookup_join(self.read(), changed.select(*group).distinct(), group, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return a scan of it. See `upsert` for `version`."""
         self._schema = rows.schema
-        self._write(rows, "full", version)
+        if (version := self._unwritten(version)) is not None:
+            self._write(rows, "full", version)
         return self.read()
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None) -> None:
@@ -87,60 +92,56 @@ class VersionedTable:
         numbers its own steps, as a stream does, can repeat them after a restart.
         """
         self._schema = self._schema or rows.schema
+        if (version := self._unwritten(version)) is None:
+            return
         changes = rows.withColumn(DELETED, F.lit(False))
         if deleted is not None:
             marks = deleted.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        if self.key and sum(not each.is_full for each in self._versions()) >= MAX_CHANGE_FOLDERS:
-            self._write(self._apply(self.read(), changes), "full", version)
-        else:
-            self._write(changes, "changes", version)
+        self._write(changes, "changes", version)
+        unmerged = takewhile(lambda folder: not folder.is_full, self._newest_first())
+        if self.key and len(list(unmerged)) > MAX_CHANGE_FOLDERS:
+            self._write(self.read(), "full", version)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the only written rows that agree with one of `groups` in all of its columns."""
-        if self.version is None:
-            self.upsert(rows, version=version)
-        else:
+        outdated = None
+        if self.version is not None:
             rows = materialize(rows)
-            outdated = lookup_join(self.read(), groups.distinct(), groups.columns, "left_semi").join(rows, self.key, "left_anti")
-            self.upsert(rows, deleted=outdated, version=version)
+            replaced = lookup_join(self.read(), groups.distinct(), groups.columns, "left_semi")
+            outdated = replaced.join(rows, self.key, "left_anti")
+        self.upsert(rows, outdated, version)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _unwritten(self, version: int | None) -> int | None:
+        """The version to write, by default the next one; None if the table has it already."""
         current = self.version
         if version is None:
-            version = (current or 0) + 1
-        if current is None or version > current:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-
-    def _versions(self, before: int | None = None) -> list[Version]:
-        """The complete versions from the last full one on, oldest first."""
-        versions = []
+            return (current or 0) + 1
+        return version if current is None or version > current else None
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+
+    def _newest_first(self, before: int | None = None) -> Iterator[Folder]:
+        """The complete folders. Of two with the same version, the full one comes first."""
         for name in reversed(storage.list_names(self.spark, self.path)):
-            match = VERSION_FOLDER.fullmatch(name)
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            if storage.is_file(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                versions.append(Version(int(match[1]), match[2] == "full", f"{self.path}/{name}"))
-                if versions[-1].is_full:
-                    break
-        return versions[::-1]
-
-    def _scan(self, *versions: Version) -> DataFrame:
+            match, path = VERSION_FOLDER.fullmatch(name), f"{self.path}/{name}"
+            if match and (before is None or int(match[1]) < before) and storage.is_file(self.spark, f"{path}/_SUCCESS"):
+                yield Folder(int(match[1]), match[2] == "full", path)
+
+    def _scan(self, *folders: Folder) -> DataFrame:
         reader = self.spark.read
         if self._schema is not None:
             schema = StructType(list(self._schema.fields))
-            reader = reader.schema(schema if versions[0].is_full else schema.add(DELETED, "boolean"))
-        return reader.parquet(*(version.path for version in versions))
-
-    def _net_changes(self, versions: list[Version]) -> DataFrame:
-        if len(versions) == 1 or not self.key:
-            return self._scan(*versions)
-        scans = (self._scan(version).withColumn("_version", F.lit(version.number)) for version in versions)
-        changes = reduce(DataFrame.unionByName, scans)
-        return last_per_key(changes, self.key, ["_version"]).select(changes.columns).drop("_version")
-
-    def _apply(self, rows: DataFrame | None, changes: DataFrame) -> DataFrame:
+            reader = reader.schema(schema if folders[0].is_full else schema.add(DELETED, "boolean"))
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _with_changes(self, rows: DataFrame | None, folders: list[Folder]) -> DataFrame:
+        changes = self._scan(*folders)
+        if self.key and len(folders) > 1:
+            scans = (self._scan(folder).withColumn("_version", F.lit(folder.version)) for folder in folders)
+            changes = last_per_key(reduce(DataFrame.unionByName, scans), self.key, ["_version"]).select(changes.columns)
         upserted = changes.where(~F.col(DELETED)).drop(DELETED)
         if rows is None:
             return upserted

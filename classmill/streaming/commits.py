@@ -11,7 +11,7 @@ from classmill.operators.sessions import AUTHOR_KEY, SESSION_KEY, work_sessions
 from classmill.operators.submissions import SUBMISSION_KEY
 from classmill.plans.lineage import materialize
 from classmill.sinks.output import Output
-from classmill.streaming.runner import keep_table, no_rows, run_stream
+from classmill.streaming.runner import keep_table, no_rows, run_stream, save_stateful_batch
 
 
 def _once_each(commits: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_commit_activity(
     hours = output.table("hourly_activity", hour_key, per_hour(student_hours.base))
 
     def write(batch: DataFrame, version: int) -> None:
-        student_hours.upsert(batch, version=version)
+        save_stateful_batch(student_hours, batch, version)
         hours.upsert(per_hour(student_hours.groups_changed_since(version - 1, hour_key)), version=version)
 
     run_stream(per_student, write, output, every_seconds)
@@ -112,7 +112,7 @@ def stream_work_sessions(
     sessions = output.table("sessions", SESSION_KEY, work_sessions(commits.base))
 
     def write(batch: DataFrame, version: int) -> None:
-        commits.upsert(batch, version=version)
+        save_stateful_batch(commits, batch, version)
         touched = commits.groups_changed_since(version - 1, AUTHOR_KEY)
         sessions.replace_groups(touched.select(AUTHOR_KEY), work_sessions(touched), version)
 

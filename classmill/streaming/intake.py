@@ -38,7 +38,7 @@ def stream_prompt_completion(
 ) -> DataFrame:
     """Keep the table `completion` current: how many students have answered, left blank or missed each prompt."""
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
-    prompts = materialize(data.prompts)
+    prompts = data.prompts
     table = output.table("completion", PROMPT_KEY, no_rows(spark, COMPLETION_SCHEMA))
     sums = {f"n_{status}": F.sum(f"n_{status}") for status in answers.STATUSES}
 

@@ -6,11 +6,12 @@ with the same rows and number, and the tables that already have that version ski
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from classmill.plans.lineage import materialize
+from classmill.plans.lineage import materialize, run_for_effect
 from classmill.session import apply_defaults
 from classmill.sinks.output import Output
 from classmill.sinks.tables import VersionedTable
@@ -49,9 +50,17 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def save_stateful_batch(table: VersionedTable, batch: DataFrame, version: int) -> None:
+    """Upsert a batch of a stream that has state. A replayed batch is still computed, or its state would be lost."""
+    if version > (table.version or 0):
+        table.upsert(batch, version=version)
+    else:
+        run_for_effect(batch)
+
+
 def keep_table(rows: DataFrame, table: VersionedTable, output: Output, every_seconds: int | None) -> DataFrame:
     """Upsert every updated row of a streaming aggregate into the table, and return the table."""
-    run_stream(rows, lambda batch, version: table.upsert(batch, version=version), output, every_seconds)
+    run_stream(rows, partial(save_stateful_batch, table), output, every_seconds)
     return table.read()
 
 

@@ -1,8 +1,10 @@
 """Helpers for building input tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,6 +52,31 @@ def files_below(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def evaluate(spark, expression, *values, data_type="string"):
+    """The expression's result for each value of a column that is named `value`."""
+    frame = spark.createDataFrame(pa.table({"value": pa.array(values, ARROW_TYPES[data_type])}))
+    return [row.result for row in rows_of(frame.select(expression.alias("result")))]
+
+
+def frame_of(spark, rows):
+    """A DataFrame of dicts, with the types that Arrow infers."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
+@contextmanager
+def stopping_before(table_name):
+    """Make the code in the block fail just before it writes the result table of that name."""
+    write = VersionedTable._write
+
+    def failing_write(table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise RuntimeError("stopped for the test")
+        write(table, *arguments)
+
+    with patch.object(VersionedTable, "_write", failing_write), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def assert_same_rows(frame, expected, tolerance=1e-9):
     """Compare on the frame's columns, in any row order."""
 
