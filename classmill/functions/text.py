@@ -25,6 +25,11 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def utf8_text(content: str) -> Column:
+    """The bytes of a column read as UTF-8, with a replacement character for whatever is not UTF-8."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
 def without_byte_order_mark(text: ColumnOrName) -> Column:
     """The text without the mark that some editors put at the start of a file."""
     return F.regexp_replace(text, r"\A\x{FEFF}", "")

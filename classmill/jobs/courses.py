@@ -10,12 +10,23 @@ from classmill.operators.gradebook import gradebook
 from classmill.operators.quarantine import quarantined
 from classmill.reports.sheets import table_sheet
 from classmill.sinks.output import Output
+from classmill.sources.folders import scan_course_files
 
 
-def roster_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the roster files into the table `names`. Files of an unknown layout go to the table `quarantine`."""
-    data = Coursework(spark, data_dir)
-    return Output(spark, out_dir).write(tables={"names": data.names, "quarantine": quarantined(data.rosters)})["names"]
+def _course_files(spark: SparkSession, data_dir: str, csv_dir: str | None, kind: str) -> DataFrame:
+    return scan_course_files(spark, csv_dir, kind) if csv_dir else Coursework(spark, data_dir)["course_files"]
+
+
+def roster_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_dir: str | None = None
+) -> DataFrame:
+    """Merge the roster files into the table `names`. Files of an unknown layout go to the table `quarantine`.
+
+    With `csv_dir`, the rosters are the files in that folder, with a subfolder for each course.
+    """
+    parsed = rosters.parse_rosters(_course_files(spark, data_dir, csv_dir, "roster"))
+    tables = {"names": rosters.roster_names(parsed), "quarantine": quarantined(parsed)}
+    return Output(spark, out_dir).write(tables=tables)["names"]
 
 
 def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +52,16 @@ def site_capture_worklist(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    csv_dir: str | None = None,
     extra_name: str | None = None,
     extra_url: str = sites.DEFAULT_URL,
 ) -> DataFrame:
     """Turn the lists of student web apps into the table `worklist` of screenshots to take. No page is fetched.
 
-    Lists without an address column go to the table `quarantine`.
+    Lists without an address column go to the table `quarantine`. With `csv_dir`, the lists are the files in that
+    folder.
     """
-    lists = sites.parse_site_lists(Coursework(spark, data_dir)["course_files"])
+    lists = sites.parse_site_lists(_course_files(spark, data_dir, csv_dir, "sites"))
     worklist = sites.site_worklist(sites.listed_sites(lists), extra_name, extra_url)
     return Output(spark, out_dir).write(tables={"worklist": worklist, "quarantine": quarantined(lists)})["worklist"]
 

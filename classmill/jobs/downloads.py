@@ -56,7 +56,12 @@ def approx_common_contents(spark: SparkSession, data_dir: str, *, min_share: flo
 
 
 def _compare(
-    data: Coursework, repos: DataFrame, store: DataFrame, flatten: bool = False, ignore_images: bool = False, how: str = "left"
+    data: Coursework,
+    repos: DataFrame,
+    store: DataFrame,
+    flatten: bool = False,
+    ignore_images: bool = False,
+    how: str = "left",
 ) -> DataFrame:
     wanted = data.novel_files(repos)
     if ignore_images:

@@ -56,7 +56,10 @@ def course_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrollment_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the registered students with names, class year and photo. Writes the tables `enrollment` and `quarantine`."""
+    """List the registered students with their names, class year and photo.
+
+    Writes the tables `enrollment` and `quarantine`.
+    """
     intake = _take_in(Coursework(spark, data_dir)["enrollment_pages"])
     tables = {"enrollment": intake.students.select(RECORD_COLUMNS), "quarantine": intake.quarantine}
     return Output(spark, out_dir).write(tables=tables)["enrollment"]
@@ -108,7 +111,9 @@ def _sync_media(output: Output, cards: DataFrame, photos: DataFrame, media_files
     return plan
 
 
-def deck_media_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, delete: bool = True) -> DataFrame:
+def deck_media_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, delete: bool = True
+) -> DataFrame:
     """Update the decks' photos in the table `deck_media`: copy new and changed ones, and `delete` stale ones.
 
     That table is the given deck media overlaid with the changes written here. Returns what happened to each file.
@@ -171,10 +176,14 @@ def contact_sheet(
     Returns the figures, and writes what `flashcard_deck` writes for the format `html`.
     """
     cards = _publish_decks(spark, data_dir, out_dir, html_dir, "html", delete)
-    return cards.select("page_id", F.col("card_no").alias("figure_no"), "title", F.col("full_name").alias("caption"), "img_src")
+    return cards.select(
+        "page_id", F.col("card_no").alias("figure_no"), "title", F.col("full_name").alias("caption"), "img_src"
+    )
 
 
-def photo_thumbnails(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, longest_side: int = 100) -> DataFrame:
+def photo_thumbnails(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, longest_side: int = 100
+) -> DataFrame:
     """Scale the registered students' photos to a common longest side. Writes the table `thumbnails`."""
     data = Coursework(spark, data_dir)
     photos = materialize(decks.deck_photos(decks.deck_cards(data.enrolled, data["media_files"]), data["media_files"]))

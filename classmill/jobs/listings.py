@@ -34,34 +34,54 @@ def template_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy the headings of every README, and demote them so that it nests under a document title."""
     catalog = listings.repo_catalog(Coursework(spark, data_dir).listings)
-    return readmes.normalize_headings(catalog.where(F.isnotnull("readme")), "readme").select("repo", "markdown", "demoted")
-
-
-def readme_digest(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, template: str | None = None) -> DataFrame:
+    tidied = readmes.normalize_headings(catalog.where(F.isnotnull("readme")), "readme")
+    return tidied.select("repo", "markdown", "demoted")
+
+
+def readme_digest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    template: str | None = None,
+    name_prefix: str | None = None,
+) -> DataFrame:
     """Collate the active students' READMEs into one Markdown document per assignment, under `digests`.
 
-    Returns the sections. Also writes the tables `quarantine` and `unlisted_templates`.
+    Returns the sections. Also writes the tables `quarantine` and `unlisted_templates`. A login is a repo's name
+    without `name_prefix`, by default without what all names of the assignment start with.
     """
     data = Coursework(spark, data_dir, origin_repo=template)
     pages = materialize(data.listings)
     catalog = listings.repo_catalog(pages)
-    active = listings.active_submissions(listings.template_submissions(data.assignments, catalog))
+    active = listings.active_submissions(listings.template_submissions(data.assignments, catalog, name_prefix))
     sections = readmes.readme_sections(attach_names(active, data.names))
     Output(spark, out_dir).write(
-        tables={"quarantine": quarantined(pages), "unlisted_templates": listings.unlisted_templates(data.assignments, catalog)},
+        tables={
+            "quarantine": quarantined(pages),
+            "unlisted_templates": listings.unlisted_templates(data.assignments, catalog),
+        },
         documents={"digests": texts.collate_readmes(sections)},
     )
     return sections
 
 
-def late_work_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, template: str | None = None) -> DataFrame:
+def late_work_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    template: str | None = None,
+    name_prefix: str | None = None,
+) -> DataFrame:
     """Tell for every repo made from a template whether its work came on time, late or not at all.
 
     Writes a text report per assignment under `reports`, and the table `quarantine`.
     """
     data = Coursework(spark, data_dir, origin_repo=template)
     pages = materialize(data.listings)
-    repos = materialize(listings.template_submissions(data.assignments, listings.repo_catalog(pages)).drop("readme"))
+    catalog = listings.repo_catalog(pages)
+    repos = materialize(listings.template_submissions(data.assignments, catalog, name_prefix).drop("readme"))
     statuses = lateness.lateness(repos)
     Output(spark, out_dir).write(
         tables={"quarantine": quarantined(pages)},

@@ -22,7 +22,9 @@ def _train_and_score(model_module: ModuleType, examples: DataFrame, output: Outp
     return scored
 
 
-def late_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_from: str = TEST_FROM) -> DataFrame:
+def late_risk_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_from: str = TEST_FROM
+) -> DataFrame:
     """Predict, two days before a deadline, which students will not be finished on time.
 
     Learns from the deadlines before `test_from`. Saves the model under `models`, and writes the tables `scores`
@@ -33,7 +35,9 @@ def late_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _train_and_score(late_risk, examples, Output(spark, out_dir))
 
 
-def comment_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_from: str = TEST_FROM) -> DataFrame:
+def comment_rating_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_from: str = TEST_FROM
+) -> DataFrame:
     """Predict each peer review's rating from its comments, to spot reviews whose words and numbers disagree.
 
     Learns from the exports before `test_from`. Saves the model under `models`, and writes the tables `scores` and

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.coursework import Coursework
+from classmill.functions.paths import join_path
 from classmill.operators import answer_stats, answers, notebooks, responses
 from classmill.operators.answers import ANSWER_KEY, MAX_DISTANCE
 from classmill.operators.quarantine import quarantined
@@ -21,16 +22,20 @@ def notebook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Output(spark, out_dir).write(tables={"cells": cells, "quarantine": quarantined(parsed)})["cells"]
 
 
-def clear_notebook_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_folders: bool = False) -> DataFrame:
+def clear_notebook_outputs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_folders: bool = False
+) -> DataFrame:
     """Strip the run outputs from all notebooks, so that they are small enough to keep and share.
 
     Writes the tables `cleaned` and `quarantine`; `as_folders` also saves each notebook as a file under `folders`.
     """
     output = Output(spark, out_dir)
-    parsed = materialize(notebooks.parse_notebooks(Coursework(spark, data_dir).notebook_files, with_json=True).drop("cell_types", "texts", "metadata"))
-    cleaned = output.write(tables={"cleaned": notebooks.clear_outputs(parsed), "quarantine": quarantined(parsed)})["cleaned"]
+    parsed = notebooks.parse_notebooks(Coursework(spark, data_dir).notebook_files, with_json=True)
+    parsed = materialize(parsed.drop("cell_types", "texts", "metadata"))
+    tables = {"cleaned": notebooks.clear_outputs(parsed), "quarantine": quarantined(parsed)}
+    cleaned = output.write(tables=tables)["cleaned"]
     if as_folders:
-        files = cleaned.select(F.concat_ws("/", *FILE_KEY).alias("file"), F.col("cleaned").cast("binary").alias("content"))
+        files = cleaned.select(join_path(*FILE_KEY).alias("file"), F.col("cleaned").cast("binary").alias("content"))
         output.write(files={"folders": files})
     return cleaned
 
@@ -87,7 +92,9 @@ def answers_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_stats.rank_answers_by_length(Coursework(spark, data_dir).answers)
 
 
-def similar_answer_pairs(spark: SparkSession, data_dir: str, *, min_chars: int = 80, max_distance: int = 10) -> DataFrame:
+def similar_answer_pairs(
+    spark: SparkSession, data_dir: str, *, min_chars: int = 80, max_distance: int = 10
+) -> DataFrame:
     """Find long answers to an exercise that differ by only a few edits, a sign of lightly disguised copying."""
     return answer_stats.similar_answer_pairs(Coursework(spark, data_dir).answers, min_chars, max_distance)
 
@@ -190,5 +197,7 @@ def responses_html_export(
     """Render every combined responses notebook as a web page under `pages`. Returns the HTML of each cell."""
     parsed, extracted = _extract_chosen(Coursework(spark, data_dir), assignment_id, notebook, folders)
     rendered = materialize(pages.rendered_cells(responses.distinct_responses(extracted, parsed)))
-    Output(spark, out_dir).write(tables={"quarantine": quarantined(parsed)}, documents={"pages": pages.notebook_pages(rendered)})
+    Output(spark, out_dir).write(
+        tables={"quarantine": quarantined(parsed)}, documents={"pages": pages.notebook_pages(rendered)}
+    )
     return rendered

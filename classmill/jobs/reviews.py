@@ -12,7 +12,16 @@ from classmill.sinks.output import Output
 from classmill.sources.folders import scan_survey_exports
 
 ENTRY_KEY = ["survey_id", "person", "kind", "question_pos", "teammate"]
-ENTRY_COLUMNS = [*ENTRY_KEY, "section_no", "person_name", "question", "teammate_name", "received", "given", "own_answer"]
+ENTRY_COLUMNS = [
+    *ENTRY_KEY,
+    "section_no",
+    "person_name",
+    "question",
+    "teammate_name",
+    "received",
+    "given",
+    "own_answer",
+]
 
 
 def _parse(spark: SparkSession, data_dir: str, csv_dir: str | None, encoding: str) -> DataFrame:
@@ -26,7 +35,12 @@ def _shared_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_answers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_dir: str | None = None, encoding: str = surveys.ENCODING
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    encoding: str = surveys.ENCODING,
 ) -> DataFrame:
     """Load the wide review exports into one long table, `answers`. What cannot be used goes to `quarantine`.
 
@@ -68,10 +82,12 @@ def peer_survey_report(
     files in that folder. A question is left out if `any` of its answers is blank, or with `drop="all"` if all are.
     """
     parsed = _parse(spark, data_dir, csv_dir, encoding)
-    records = materialize(surveys.survey_records(parsed))
+    records = surveys.survey_records(parsed)
     questions, names = materialize_all(surveys.survey_questions(records, drop), surveys.short_names(records))
     entries = materialize(peer_reviews.report_entries(records, questions, names))
-    Output(spark, out_dir).write(tables={"quarantine": quarantined(parsed)}, documents={"reports": survey_reports(entries, records)})
+    Output(spark, out_dir).write(
+        tables={"quarantine": quarantined(parsed)}, documents={"reports": survey_reports(entries, records)}
+    )
     return entries.select(ENTRY_COLUMNS)
 
 

@@ -22,7 +22,9 @@ def scan_download_folders(
     if folders is None:
         output = Output(spark, out_dir)
         files = Tables(spark, data_dir)["stored_files"]
-        tree = spread(files, "assignment_id", "login").select(join_path("assignment_id", "login", "path").alias("file"), "content")
+        tree = spread(files, "assignment_id", "login").select(
+            join_path("assignment_id", "login", "path").alias("file"), "content"
+        )
         output.write(files={"folders": tree})
         folders = output.path("folders")
     return store.content_hashes(scan_submissions(spark, folders)).drop("digest")

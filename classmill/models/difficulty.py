@@ -39,7 +39,9 @@ class Fit(NamedTuple):
 
 def fit_difficulties(answers: DataFrame, tolerance: float = TOLERANCE) -> Fit:
     """Fit the model to whether the required prompts were answered."""
-    observations = materialize(answers.where(is_required()).select(*ANSWER_KEY, F.isnotnull("answer_text").cast("int").alias("outcome")))
+    observations = materialize(
+        answers.where(is_required()).select(*ANSWER_KEY, F.isnotnull("answer_text").cast("int").alias("outcome"))
+    )
     parameters, relaxation = _starting_values(observations), 1.0
     for _ in range(MAX_SWEEPS):
         longest_step, coupling = 0.0, 1.0
@@ -48,14 +50,20 @@ def fit_difficulties(answers: DataFrame, tolerance: float = TOLERANCE) -> Fit:
             longest_step, coupling = max(longest_step, progress["step"] or 0), coupling * (progress["coupling"] or 0)
         if longest_step <= tolerance:
             chance = 1 / (1 + F.exp(-F.col("ease")))
-            prompts = parameters["ease"].select(*PROMPT_KEY, F.col("n").alias("n_students"), "n_answered", chance.alias("answer_chance"))
-            return Fit(parameters["ability"].select("login", F.col("n").alias("n_prompts"), "n_answered", "ability"), prompts)
+            prompts = parameters["ease"].select(
+                *PROMPT_KEY, F.col("n").alias("n_students"), "n_answered", chance.alias("answer_chance")
+            )
+            return Fit(
+                parameters["ability"].select("login", F.col("n").alias("n_prompts"), "n_answered", "ability"), prompts
+            )
         # The best over-relaxation for two alternating blocks, of whose error plain sweeps leave the share `coupling`.
         relaxation = min(1.9, 2 / (1 + math.sqrt(1 - coupling)))
     raise RuntimeError(f"The difficulty model has not converged after {MAX_SWEEPS} sweeps")
 
 
-def _improve(observations: DataFrame, parameters: dict[str, DataFrame], name: str, relaxation: float) -> tuple[DataFrame, dict]:
+def _improve(
+    observations: DataFrame, parameters: dict[str, DataFrame], name: str, relaxation: float
+) -> tuple[DataFrame, dict]:
     """Take a Newton step in all parameters of one kind. A step of at most `2 - relaxation` always lowers the loss."""
     scored = observations
     for other, key in KEYS.items():
@@ -74,7 +82,9 @@ def _improve(observations: DataFrame, parameters: dict[str, DataFrame], name: st
         .withColumn("step", (F.col("n_answered") - F.col("n_expected") - F.col(name)) / (weight + 1))
         .withColumn(name, F.col(name) + F.greatest(-limit, F.least(limit, F.col("step") * relaxation)))
     )
-    return materialize_measured(stepped, step=F.max(F.abs("step")), coupling=F.try_divide(F.sum(weight * weight / (weight + 1)), F.sum(weight)))
+    return materialize_measured(
+        stepped, step=F.max(F.abs("step")), coupling=F.try_divide(F.sum(weight * weight / (weight + 1)), F.sum(weight))
+    )
 
 
 def _starting_values(observations: DataFrame) -> dict[str, DataFrame]:

@@ -30,7 +30,11 @@ def _outcomes(submissions: DataFrame, own_commits: DataFrame) -> DataFrame:
         F.min("committed_at").alias("first_commit_at"),
         F.min(F.when(F.col("authored_at") > F.col("deadline"), F.col("committed_at"))).alias("first_late_at"),
     )
-    return submissions.where(F.isnotnull("deadline")).select(*SUBMISSION_KEY, "deadline").join(commits, SUBMISSION_KEY, "left")
+    return (
+        submissions.where(F.isnotnull("deadline"))
+        .select(*SUBMISSION_KEY, "deadline")
+        .join(commits, SUBMISSION_KEY, "left")
+    )
 
 
 def _with_habits(outcomes: DataFrame) -> DataFrame:
@@ -56,7 +60,9 @@ def _with_habits(outcomes: DataFrame) -> DataFrame:
     timeline = outcomes.select("*", F.inline(events)).where(F.isnotnull("at"))
     is_forecast = F.col("event") == "forecast"
     counts = {habit: (F.col("event") == habit).cast("int") for habit in HABITS}
-    return with_running_sums(timeline, ["login"], ["at", is_forecast, "assignment_id", "event"], **counts).where(is_forecast)
+    return with_running_sums(
+        timeline, ["login"], ["at", is_forecast, "assignment_id", "event"], **counts
+    ).where(is_forecast)
 
 
 def examples(submissions: DataFrame, own_commits: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
@@ -105,6 +111,8 @@ def quality(scored: DataFrame) -> DataFrame:
         .agg(
             F.sum(n_late).alias("n_late"),
             F.sum(n_on_time).alias("n_on_time"),
-            F.try_divide(F.try_divide(F.sum("n_ranked_right"), F.sum(n_late)), F.sum(n_on_time)).alias("area_under_roc"),
+            F.try_divide(
+                F.try_divide(F.sum("n_ranked_right"), F.sum(n_late)), F.sum(n_on_time)
+            ).alias("area_under_roc"),
         )
     )

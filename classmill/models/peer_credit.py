@@ -17,6 +17,10 @@ from classmill.plans.groups import map_whole_groups
 DAMPING = 0.85
 TOLERANCE = 1e-12
 
+STANDING_SCHEMA = "survey_id bigint, username string, team string, standing double"
+EFFECTS_SCHEMA = """
+    survey_id bigint, role string, username string, n_ratings bigint, mean double, raw_mean double, effect double"""
+
 
 def _codes(frame: pd.DataFrame, *columns: str) -> np.ndarray:
     """Number the distinct values of the columns from 0, in order of first appearance."""
@@ -28,16 +32,20 @@ def peer_standing(teams: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Everybody passes their standing on in proportion to the ratings they gave, or evenly if they gave none.
     """
-    points = ratings.groupBy("survey_id", F.col("rater").alias("username"), "person").agg(F.sum("rating").alias("points"))
+    points = ratings.groupBy("survey_id", F.col("rater").alias("username"), "person").agg(
+        F.sum("rating").alias("points")
+    )
     members = teams.select(*TEAM_KEY, "username").join(points, ["survey_id", "username"], "left")
-    return map_whole_groups(members, TEAM_KEY, _solve_standing, "survey_id bigint, username string, team string, standing double")
+    return map_whole_groups(members, TEAM_KEY, _solve_standing, STANDING_SCHEMA)
 
 
 def _solve_standing(rows: pd.DataFrame) -> pd.DataFrame:
     members = rows[["survey_id", "username", "team"]].drop_duplicates()
     index, team = pd.MultiIndex.from_frame(members[["survey_id", "username"]]), _codes(members, *TEAM_KEY)
     given = rows.dropna(subset="person")
-    rater, person = (index.get_indexer(pd.MultiIndex.from_frame(given[["survey_id", who]])) for who in ("username", "person"))
+    rater, person = (
+        index.get_indexer(pd.MultiIndex.from_frame(given[["survey_id", who]])) for who in ("username", "person")
+    )
     points = given["points"].to_numpy(float)
     total = np.bincount(rater, points, len(members))
     share, standing, change = points / total[rater], np.ones(len(members)), np.inf
@@ -54,9 +62,10 @@ def rating_effects(ratings: DataFrame) -> DataFrame:
     The fit is least squares with a unit penalty on every effect. There is one row per survey, `role` (`person` or
     `rater`) and `username`, with the number of ratings in that role and their `raw_mean`.
     """
-    pairs = ratings.groupBy("survey_id", "rater", "person").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("points"))
-    schema = "survey_id bigint, username string, n_ratings bigint, role string, mean double, raw_mean double, effect double"
-    return map_whole_groups(pairs, ["survey_id"], _solve_effects, schema)
+    pairs = ratings.groupBy("survey_id", "rater", "person").agg(
+        F.count("*").alias("n_ratings"), F.sum("rating").alias("points")
+    )
+    return map_whole_groups(pairs, ["survey_id"], _solve_effects, EFFECTS_SCHEMA)
 
 
 def _solve_effects(pairs: pd.DataFrame) -> pd.DataFrame:
@@ -83,7 +92,11 @@ def _solve_effects(pairs: pd.DataFrame) -> pd.DataFrame:
 def adjusted_ratings(effects: DataFrame) -> DataFrame:
     """The rating that each person would get from a rater who is neither harsh nor lenient."""
     return effects.where(F.col("role") == "person").select(
-        "survey_id", F.col("username").alias("person"), "n_ratings", "raw_mean", (F.col("mean") + F.col("effect")).alias("adjusted")
+        "survey_id",
+        F.col("username").alias("person"),
+        "n_ratings",
+        "raw_mean",
+        (F.col("mean") + F.col("effect")).alias("adjusted"),
     )
 
 

@@ -35,11 +35,21 @@ def response_themes(answers: DataFrame, n_themes: int = 5, n_examples: int = 3,
         centers = materialize(_centers(weights, members))
         members = _nearest(weights, centers)
     placed = materialize(texts.drop("words").join(members, ANSWER_KEY, "left").fillna({"theme": "", "similarity": 0.0}))
-    examples = top_n(placed, THEME_KEY, [F.desc("similarity"), "login"], n_examples, "example_no").select(*ANSWER_KEY, "example_no")
+    examples = top_n(placed, THEME_KEY, [F.desc("similarity"), "login"], n_examples, "example_no").select(
+        *ANSWER_KEY, "example_no"
+    )
     return (
         lookup_join(placed, _descriptions(placed, centers), THEME_KEY)
         .join(examples, ANSWER_KEY, "left")
-        .select(*ANSWER_KEY, "theme_no", "keywords", "theme_size", "similarity", F.isnotnull("example_no").alias("is_example"), "answer_text")
+        .select(
+            *ANSWER_KEY,
+            "theme_no",
+            "keywords",
+            "theme_size",
+            "similarity",
+            F.isnotnull("example_no").alias("is_example"),
+            "answer_text",
+        )
     )
 
 
@@ -65,7 +75,9 @@ def _word_weights(texts: DataFrame) -> DataFrame:
 
 def _seed_members(weights: DataFrame, n_themes: int) -> DataFrame:
     """Group answers by their most salient word, and keep the largest groups. Words that go together seed only one."""
-    anchored = materialize(weights.groupBy(*ANSWER_KEY).agg(F.max_by("word", F.struct("salience", "word")).alias("theme")))
+    anchored = materialize(
+        weights.groupBy(*ANSWER_KEY).agg(F.max_by("word", F.struct("salience", "word")).alias("theme"))
+    )
     largest = top_n(anchored.groupBy(*THEME_KEY).count(), PROMPT_KEY, [F.desc("count"), "theme"], n_themes, "place")
     return lookup_join(anchored, largest, THEME_KEY, "left_semi")
 

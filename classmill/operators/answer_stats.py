@@ -18,7 +18,9 @@ ALL_STUDENTS, ALL_PROMPTS, TOTAL = "", -1, "Total"
 
 def with_student_names(rows: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
     """Add `student`: the name that the roster of the row's course gives its login, else the login."""
-    return attach_names(rows.join(assignments.select("assignment_id", "org"), "assignment_id", "left"), names, "student")
+    return attach_names(
+        rows.join(assignments.select("assignment_id", "org"), "assignment_id", "left"), names, "student"
+    )
 
 
 def status_counts() -> list[Column]:
@@ -35,16 +37,24 @@ def prompt_completion(answers: DataFrame, prompts: DataFrame) -> DataFrame:
         .groupBy(*PROMPT_KEY)
         .agg(*(F.sum(name).alias(name) for name in counts), F.count("digest").alias("n_distinct"))
     )
-    return prompts.select(*PROMPT_KEY, "prompt_name").join(per_prompt, PROMPT_KEY, "left").fillna(0, [*counts, "n_distinct"])
+    return (
+        prompts.select(*PROMPT_KEY, "prompt_name")
+        .join(per_prompt, PROMPT_KEY, "left")
+        .fillna(0, [*counts, "n_distinct"])
+    )
 
 
 def answer_counts(answers: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
     """The cells of each template's prompt-by-student sheet of answered marks, with sums on both sides."""
     mark = F.isnotnull("answer_text").cast("bigint")
-    own_total = F.struct(F.lit(ALL_PROMPTS).alias("prompt_idx"), F.lit(TOTAL).alias("prompt_name"), F.sum(mark).alias("n_answered"))
+    own_total = F.struct(
+        F.lit(ALL_PROMPTS).alias("prompt_idx"), F.lit(TOTAL).alias("prompt_name"), F.sum(mark).alias("n_answered")
+    )
     marks = F.collect_list(F.struct("prompt_idx", "prompt_name", mark.alias("n_answered")))
     per_notebook = answers.groupBy(*TEMPLATE_KEY, "login").agg(F.array_append(marks, own_total).alias("marks"))
-    columns = numbered(with_student_names(per_notebook, assignments, names), TEMPLATE_KEY, ["student", "login"], "column_no")
+    columns = numbered(
+        with_student_names(per_notebook, assignments, names), TEMPLATE_KEY, ["student", "login"], "column_no"
+    )
     cells = columns.select(*TEMPLATE_KEY, "login", "student", "column_no", F.inline("marks"))
     totals = (
         cells.groupBy(*PROMPT_KEY, "prompt_name")
@@ -60,7 +70,9 @@ def missing_answers(answers: DataFrame) -> DataFrame:
     label = F.when(F.col("status") == "blank", "Blank").otherwise("Missed")
     message = concat(label, " ", F.col("prompt_name"), ": ", F.col("login"))
     lines = materialize(owed.select(*ANSWER_KEY, "status", message.alias("message")))
-    return numbered(lines, TEMPLATE_KEY, ["prompt_idx", "login"], "line_no").select(*ANSWER_KEY, "line_no", "status", "message")
+    return numbered(lines, TEMPLATE_KEY, ["prompt_idx", "login"], "line_no").select(
+        *ANSWER_KEY, "line_no", "status", "message"
+    )
 
 
 def dedupe_answers(answers: DataFrame, *carried: str) -> DataFrame:
@@ -91,7 +103,9 @@ def rank_answers_by_length(answers: DataFrame) -> DataFrame:
 def similar_answer_pairs(answers: DataFrame, min_chars: int = 80, max_distance: int = 10) -> DataFrame:
     """All pairs of different, long answers to one exercise that lie within `max_distance` edits of each other."""
     long_answers = answers.where(~F.col("is_poll") & (F.length("answer_text") >= min_chars))
-    return pairs_within_edits(dedupe_answers(long_answers, "answer_text"), PROMPT_KEY, "login", "answer_text", max_distance)
+    return pairs_within_edits(
+        dedupe_answers(long_answers, "answer_text"), PROMPT_KEY, "login", "answer_text", max_distance
+    )
 
 
 def review_sample(answers: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
@@ -112,7 +126,9 @@ def poll_responses(answers: DataFrame) -> DataFrame:
 
 def poll_results(answers: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
     """The `poll_responses` with their students' names."""
-    return with_student_names(poll_responses(answers), assignments, names).select(*ANSWER_KEY, "slug", "student", "response")
+    return with_student_names(poll_responses(answers), assignments, names).select(
+        *ANSWER_KEY, "slug", "student", "response"
+    )
 
 
 def top_poll_responses(answers: DataFrame, places: int = 5) -> DataFrame:
@@ -126,5 +142,7 @@ def top_poll_responses(answers: DataFrame, places: int = 5) -> DataFrame:
     return (
         top_n(tally, PROMPT_KEY, [F.desc("n_students"), "response"], places, "place")
         .join(totals, PROMPT_KEY)
-        .select(*PROMPT_KEY, "place", "response", "n_students", (F.col("n_students") / F.col("n_responses")).alias("share"))
+        .select(
+            *PROMPT_KEY, "place", "response", "n_students", (F.col("n_students") / F.col("n_responses")).alias("share")
+        )
     )

@@ -127,7 +127,9 @@ def answer_cells(answers: DataFrame) -> DataFrame:
     )
 
 
-def threshold_sweep(notebooks: DataFrame, prompts: DataFrame, limits: Sequence[int] = (0, 2, 5, 10, 15, 20)) -> DataFrame:
+def threshold_sweep(
+    notebooks: DataFrame, prompts: DataFrame, limits: Sequence[int] = (0, 2, 5, 10, 15, 20)
+) -> DataFrame:
     """Per assignment and edit limit, how many prompts would be found, and how many in more than one cell.
 
     Distances are computed once, for the widest limit; the two least of each pair decide it for all limits.

@@ -37,7 +37,9 @@ def deck_cards(students: DataFrame, media_files: DataFrame) -> DataFrame:
 
 def deck_photos(cards: DataFrame, media_files: DataFrame) -> DataFrame:
     """The `content` that belongs at each `path` of a page's deck. Of namesakes, the last with a photo wins."""
-    claims = cards.where("has_photo").select("page_id", F.col("image_dst").alias("path"), "deck_name", "image_src", "row_idx")
+    claims = cards.where("has_photo").select(
+        "page_id", F.col("image_dst").alias("path"), "deck_name", "image_src", "row_idx"
+    )
     sources = last_per_key(claims, MEDIA_KEY, ["row_idx"])
     return sources.join(_saved(media_files), ["page_id", "image_src"]).select(*MEDIA_KEY, "deck_name", "content")
 

@@ -45,7 +45,9 @@ def roster_links(nicknamed: DataFrame, names: DataFrame) -> DataFrame:
     """Each student's login, if exactly one roster entry of the course has their full name or nickname and last name."""
     roster = names.select("org", "login", unaccented_name_key("display_name").alias("key"))
     logins = roster.groupBy("org", "key").agg(F.count("*").alias("n_logins"), F.min("login").alias("login"))
-    spellings = F.array(unaccented_name_key("full_name"), unaccented_name_key(F.concat_ws(" ", "nickname", "last_name")))
+    spellings = F.array(
+        unaccented_name_key("full_name"), unaccented_name_key(F.concat_ws(" ", "nickname", "last_name"))
+    )
     probes = nicknamed.select(*ROW_KEY, "org", "full_name", F.explode(F.array_distinct(spellings)).alias("key"))
     # A login has one roster name, so the logins under two different keys are different.
     n_candidates = F.zeroifnull(F.sum("n_logins")).cast("int")
@@ -53,7 +55,10 @@ def roster_links(nicknamed: DataFrame, names: DataFrame) -> DataFrame:
         lookup_join(probes, logins, ["org", "key"], "left")
         .groupBy(*ROW_KEY, "full_name")
         .agg(
-            F.when(n_candidates == 0, "unmatched").when(n_candidates == 1, "linked").otherwise("ambiguous").alias("status"),
+            F.when(n_candidates == 0, "unmatched")
+            .when(n_candidates == 1, "linked")
+            .otherwise("ambiguous")
+            .alias("status"),
             n_candidates.alias("n_candidates"),
             F.when(n_candidates == 1, F.min("login")).alias("login"),
         )
@@ -62,8 +67,12 @@ def roster_links(nicknamed: DataFrame, names: DataFrame) -> DataFrame:
 
 def class_saves(parsed: DataFrame, students: DataFrame) -> DataFrame:
     """One row per page with a valid table and heading, with the distinct `full_names` registered on it."""
-    saves = parsed.where(F.isnotnull("rows") & F.isnotnull("course")).select("page_id", "org", "course.title", "saved_at")
-    return saves.join(students.groupBy("page_id").agg(F.collect_set("full_name").alias("full_names")), "page_id", "left")
+    saves = parsed.where(F.isnotnull("rows") & F.isnotnull("course")).select(
+        "page_id", "org", "course.title", "saved_at"
+    )
+    return saves.join(
+        students.groupBy("page_id").agg(F.collect_set("full_name").alias("full_names")), "page_id", "left"
+    )
 
 
 def enrollment_history(saves: DataFrame) -> DataFrame:
@@ -74,7 +83,9 @@ def enrollment_history(saves: DataFrame) -> DataFrame:
     of_class = Window.partitionBy(*CLASS_KEY).orderBy("saved_at", "page_id")
     of_student = Window.partitionBy(*CLASS_KEY, "full_name").orderBy("save_no")
     timeline = saves.select(
-        "page_id", F.row_number().over(of_class).alias("save_no"), F.lead("saved_at").over(of_class).alias("next_saved_at")
+        "page_id",
+        F.row_number().over(of_class).alias("save_no"),
+        F.lead("saved_at").over(of_class).alias("next_saved_at"),
     )
     return (
         saves.join(timeline, "page_id")

@@ -15,7 +15,9 @@ from classmill.plans.skew import lookup_join, with_group_totals
 def fork_lineage(repos: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each repo's `root_repo` and `depth`. A fork of a fork of a starter repo is `overlooked` by a one-hop search."""
     ends = chain_ends(repos.select(F.col("repo").alias("node"), F.col("fork_of").alias("parent")).distinct())
-    lineage = ends.select(F.col("node").alias("repo"), F.col("end").alias("root_repo"), F.col("hops").cast("int").alias("depth"))
+    lineage = ends.select(
+        F.col("node").alias("repo"), F.col("end").alias("root_repo"), F.col("hops").cast("int").alias("depth")
+    )
     starters = (
         assignments.where(F.col("mode") == "fork")
         .groupBy(F.col("origin_repo").alias("root_repo"))
@@ -29,7 +31,9 @@ def fork_lineage(repos: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def commit_generations(commits: DataFrame, block_size: int = ancestry.BLOCK_SIZE) -> DataFrame:
     """Each commit's `generation` in its repo and whether it is `on_mainline`, by ancestry instead of by clock."""
-    distinct = commits.groupBy("repo", "sha").agg(F.min("seq").alias("seq"), F.min_by("parents", "seq").alias("parents"))
+    distinct = commits.groupBy("repo", "sha").agg(
+        F.min("seq").alias("seq"), F.min_by("parents", "seq").alias("parents")
+    )
     links = distinct.select("repo", "sha", "seq", F.posexplode_outer("parents").alias("parent_no", "parent_sha"))
     places = distinct.select("repo", F.col("sha").alias("parent_sha"), F.col("seq").alias("parent"))
     placed = lookup_join(links, places, ["repo", "parent_sha"], "left").select(

@@ -100,18 +100,22 @@ def unlisted_templates(assignments: DataFrame, catalog: DataFrame) -> DataFrame:
     return _template_assignments(assignments, catalog, "left_anti").select("assignment_id", "org", "origin_repo")
 
 
-def infer_logins(repos: DataFrame) -> DataFrame:
+def infer_logins(repos: DataFrame, name_prefix: str | None = None) -> DataFrame:
     """Add `login`: the repo's `name` without the longest prefix that all names of its assignment share.
 
-    That prefix is the one shared by the least and the greatest name, so two aggregates find it.
+    That prefix is the one shared by the least and the greatest name, so two aggregates find it. It also swallows
+    initials that all logins share, and the whole name of a lone repo; an explicit `name_prefix` avoids that.
     """
+    if name_prefix is not None:
+        rest = F.when(F.col("name").startswith(name_prefix), F.substr("name", F.lit(len(name_prefix) + 1)))
+        return repos.withColumn("login", F.coalesce(rest, "name"))
     least, greatest = F.min("name"), F.max("name")
     shared = F.filter(F.sequence(F.lit(0), F.length(least)), lambda n: F.left(least, n) == F.left(greatest, n))
     measured = with_group_totals(repos, ["assignment_id"], prefix_length=F.array_max(shared))
     return measured.withColumn("login", F.substr("name", F.col("prefix_length") + 1)).drop("prefix_length")
 
 
-def template_submissions(assignments: DataFrame, catalog: DataFrame) -> DataFrame:
+def template_submissions(assignments: DataFrame, catalog: DataFrame, name_prefix: str | None = None) -> DataFrame:
     """The repos made from each assignment's template, with their login and README.
 
     `own_times` holds the author time of every commit that was not made from a staff address.
@@ -128,7 +132,8 @@ def template_submissions(assignments: DataFrame, catalog: DataFrame) -> DataFram
         "readme",
         F.coalesce(F.transform(own, _authored_at), F.array()).alias("own_times"),
     )
-    return infer_logins(materialize(repos)).withColumn("own_commits", F.array_size("own_times").cast("bigint"))
+    counted = repos.withColumn("own_commits", F.array_size("own_times").cast("bigint"))
+    return infer_logins(materialize(counted), name_prefix)
 
 
 def active_submissions(submissions: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ EXERCISE_HEADING = r"(?i)\A#+ Exercise"
 POLL_HEADING = r"(?id)\A#+ .*(poll|Notes for the Instructors|Reading Journal Feedback)"
 
 CELL_FLAGS = ["is_question", "is_poll", "is_optional", "allow_multi_cell"]
-CELLS_SCHEMA = "array<struct<cell_type: string, source: variant, metadata: variant>>"
 METADATA_SCHEMA = f"struct<problem: variant, {', '.join(f'{flag}: variant' for flag in CELL_FLAGS)}>"
 OBJECT_SCHEMA = "map<string, variant>"
 
@@ -49,31 +48,35 @@ def parse_notebooks(files: DataFrame, with_json: bool = False) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("content").cast("string"))
     parsed = with_computed(notebook_files(files), "json", json_text.parse_enveloped(text))
-    parsed = with_computed(parsed, "cells", json_text.field("json", ".cells", CELLS_SCHEMA))
+    parsed = with_computed(parsed, "sources", _of_each_cell("source", "variant"))
     return parsed.select(
         *FILE_KEY,
         "saved_at",
-        F.col("cells.cell_type").alias("cell_types"),
-        F.transform("cells.source", _source_text).alias("texts"),
-        F.col("cells.metadata").alias("metadata"),
+        _of_each_cell("cell_type", "string").alias("cell_types"),
+        F.transform("sources", _source_text).alias("texts"),
+        _of_each_cell("metadata", "variant").alias("metadata"),
         *(_json_columns() if with_json else []),
         rejection(
             "notebook",
             "assignment_id",
             F.col("content"),
             (~json_text.is_whole("json"), "unreadable", "the file is empty, not UTF-8 or not valid JSON"),
-            (F.isnull("cells"), "no_cells", "the JSON has no array of cells"),
+            (F.isnull("sources"), "no_cells", "the JSON has no array of cells"),
             item=F.concat_ws("/", "login", "path"),
         ),
     )
 
 
+def _of_each_cell(name: str, data_type: str) -> Column:
+    return json_text.field("json", ".cells", f"array<struct<{name}: {data_type}>>")[name]
+
+
 def _source_text(source: Column) -> Column:
     return F.coalesce(F.array_join(source.try_cast("array<string>"), ""), json_text.string_value(source), F.lit(""))
 
 
 def _json_columns() -> list[Column]:
-    outputs = json_text.field("json", ".cells", "array<struct<outputs: array<boolean>>>")["outputs"]
+    outputs = _of_each_cell("outputs", "array<variant>")
     top_level = json_text.field("json", "", OBJECT_SCHEMA)
     return [
         F.transform(json_text.field("json", ".cells", "array<variant>"), _without_outputs).alias("cell_json"),

@@ -70,10 +70,14 @@ def report_entries(records: DataFrame, questions: DataFrame, names: DataFrame) -
         "survey_id", F.col("username").alias("person"), F.col("short_name").alias("person_name")
     )
     sections = numbered(respondents, ["survey_id"], ["person_name", "person"], "section_no")
-    peer_questions = in_section(questions, "peer").where("kept").select("survey_id", "question_pos", "question", "is_integer")
+    peer_questions = (
+        in_section(questions, "peer").where("kept").select("survey_id", "question_pos", "question", "is_integer")
+    )
 
     def own_answers(section: str) -> DataFrame:
-        answers = _kept_answers(records, questions, section).withColumnsRenamed({"rater": "person", "answer": "own_answer"})
+        answers = _kept_answers(records, questions, section).withColumnsRenamed(
+            {"rater": "person", "answer": "own_answer"}
+        )
         return answers.select(*PERSON_KEY, "question_pos", "question", "own_answer")
 
     overall = own_answers("overall").withColumn("kind", F.lit("overall"))

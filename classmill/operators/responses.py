@@ -60,7 +60,9 @@ def _collate(blocks: DataFrame, notebooks: DataFrame, name_suffix: str) -> DataF
     )
     # A question has no login, and nulls sort first.
     ordered = with_running_sums(
-        blocks.drop("prompt_pos").unionByName(questions, allowMissingColumns=True).withColumn("size", F.array_size("cells")),
+        blocks.drop("prompt_pos")
+        .unionByName(questions, allowMissingColumns=True)
+        .withColumn("size", F.array_size("cells")),
         TEMPLATE_KEY,
         ["prompt_idx", "login"],
         end=F.col("size"),

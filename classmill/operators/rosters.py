@@ -34,7 +34,9 @@ def parse_rosters(course_files: DataFrame) -> DataFrame:
         "saved_at",
         "header",
         "text",
-        rejection("roster", "file_id", F.col("content"), (~is_known, "columns", "the header fits neither roster layout")),
+        rejection(
+            "roster", "file_id", F.col("content"), (~is_known, "columns", "the header fits neither roster layout")
+        ),
     )
 
 

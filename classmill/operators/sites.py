@@ -20,7 +20,9 @@ def parse_site_lists(course_files: DataFrame) -> DataFrame:
     place = F.array_position(F.transform(header, lambda name: name.rlike(rf"(?iu)\A{URL_COLUMN}\z")), True)
     lists = course_files.where(F.col("kind") == "sites").withColumn("url_index", place.cast("int") - 1)
     lacks_column = (F.col("url_index") < 0, "columns", f"the header has no column {URL_COLUMN}")
-    return lists.select("file_id", "content", "url_index", rejection("sites", "file_id", F.col("content"), lacks_column))
+    return lists.select(
+        "file_id", "content", "url_index", rejection("sites", "file_id", F.col("content"), lacks_column)
+    )
 
 
 def listed_sites(lists: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Peer and self review exports: wide CSV files whose question columns differ from file to file.
 
-A record is what one rater said about one evaluatee. It keeps its answers in an array, so it is shuffled once,
-and only those steps unnest it that need one row per answer.
+A record is what one rater said about one evaluatee. It keeps its answers in an array, which only those steps unnest
+that need one row per answer.
 """
 
 import codecs
@@ -10,76 +10,103 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions import csv_text
-from classmill.functions.text import concat, null_if_empty, without_byte_order_mark
+from classmill.functions.text import concat, null_if_empty, utf8_text, without_byte_order_mark
 from classmill.operators.quarantine import accepted, rejection
 from classmill.plans.lineage import with_computed
-from classmill.plans.skew import last_per_key
 
 ENCODING = "ISO-8859-1"
-# The columns that an export must have, and what they are called here. The questions follow the last one.
-FIELDS = {
-    "surveyname": "survey_name",
-    "eval_uname": "evaluatee",
-    "part_fname": "first_name",
-    "part_lname": "last_name",
-    "part_uname": "rater",
-    "part_id": "rater_id",
-}
+# The columns that an export must have. The questions follow the last one.
+NEEDED_COLUMNS = ["surveyname", "eval_uname", "part_fname", "part_lname", "part_uname", "part_id"]
 
 EXPORT_COLUMNS = ["survey_id", "org", "file_name", "exported_at"]
 RECORD_KEY = ["survey_id", "rater", "evaluatee"]
-ANSWER_COLUMNS = [*RECORD_KEY, "question_pos", "survey_name", "first_name", "last_name", "section", "question", "answer"]
+ANSWER_COLUMNS = [
+    *RECORD_KEY,
+    "question_pos",
+    "survey_name",
+    "first_name",
+    "last_name",
+    "section",
+    "question",
+    "answer",
+]
 QUESTION_KEY = ["survey_id", "section", "question_pos"]
 
 
 def _decoded(encoding: str) -> Column:
     """The text of `content`. Bytes that are not UTF-8 are replaced, so that one such file does not fail a job."""
     if codecs.lookup(encoding).name == "utf-8":
-        return without_byte_order_mark(F.make_valid_utf8(F.col("content").cast("string")))
+        return without_byte_order_mark(utf8_text("content"))
     return F.decode("content", encoding)
 
 
 def read_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Each export's `text` and `header`, or its `rejection` if a needed column is missing."""
     files = with_computed(exports, "text", _decoded(encoding))
-    missing = F.array_except(F.lit(list(FIELDS)), "header")
+    missing = F.array_except(F.lit(NEEDED_COLUMNS), "header")
     lacks_columns = (F.array_size(missing) > 0, "columns", concat("missing columns: ", F.array_join(missing, ", ")))
     return with_computed(files, "header", csv_text.header("text")).select(
         *EXPORT_COLUMNS, "text", "header", rejection("survey", "survey_id", F.col("content"), lacks_columns)
     )
 
 
-def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """One row per record, with a `rejection` if it is dropped, and one row for each file that is rejected whole."""
-
-    def value(values: Column | str, name: str) -> Column:
-        return csv_text.value_of(values, "header", name)
+def _record(values: Column, record_no: Column) -> Column:
+    """One record of a file. It sorts next to the other records of its rater and evaluatee, in file order."""
 
-    def is_misshapen(values: Column | str) -> Column:
-        return F.array_size(values) != F.array_size("header")
+    def value(column: str) -> Column:
+        return F.get(values, F.col("places")[NEEDED_COLUMNS.index(column)])
 
-    lines = F.when(F.isnull("rejection"), F.array_remove(csv_text.records("text"), ""))
-    files = with_computed(read_exports(exports, encoding), "table", F.transform(lines, csv_text.fields))
-    usable = F.filter("table", lambda values, n: (n > 0) & ~is_misshapen(values) & (value(values, "part_uname") != ""))
-    records = (
-        with_computed(files, "survey_name", value(F.get(usable, 0), "surveyname"))
-        .select("*", F.posexplode_outer("table").alias("record_no", "values"))
-        .where(~F.col("record_no").eqNullSafe(0))
+    problem = F.when(F.array_size(values) != F.array_size("header"), "field_count")
+    return F.struct(
+        problem.when(value("part_uname") == "", "no_rater").alias("problem"),
+        value("part_uname").alias("rater"),
+        value("eval_uname").alias("evaluatee"),
+        (record_no + 1).alias("record_no"),
+        value("part_fname").alias("first_name"),
+        value("part_lname").alias("last_name"),
+        value("surveyname").alias("title"),
+        values.alias("values"),
     )
+
+
+def _is_not_corrected(record: Column, place: Column) -> Column:
+    following = F.get("records", place + 1)
+    is_same = (following["rater"] == record["rater"]) & (following["evaluatee"] == record["evaluatee"])
+    return ~(is_same & following["problem"].isNull()).eqNullSafe(True)
+
+
+def _usable_title(record: Column) -> Column:
+    return F.when(record["problem"].isNull(), F.struct(record["record_no"], record["title"].alias("title")))
+
+
+def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
+    """One row per record, with a `rejection` if it is dropped, and one row for each file that is rejected whole.
+
+    A later record of the same rater about the same evaluatee corrects an earlier one, which is left out. Both lie in
+    the same file, so this needs no shuffle.
+    """
+    lines = F.filter(csv_text.records("text"), lambda line, index: (index > 0) & (line != ""))
+    records = F.sort_array(F.transform(F.transform(lines, csv_text.fields), _record))
+    places = F.transform(F.lit(NEEDED_COLUMNS), lambda name: F.array_position("header", name).cast("int") - 1)
+    files = with_computed(read_exports(exports, encoding), "places", places)
+    files = with_computed(files, "records", F.when(F.isnull("rejection"), records))
+    files = with_computed(files, "survey_name", F.array_min(F.transform("records", _usable_title))["title"])
     dropped = rejection(
         "survey",
         "survey_id",
-        F.array_join(F.transform("values", csv_text.quote), ","),
-        (is_misshapen("values"), "field_count", "the record has more or fewer fields than the header"),
-        (value("values", "part_uname") == "", "no_rater", "the record names no rater"),
+        F.to_json("values"),
+        (F.col("problem") == "field_count", "field_count", "the record has more or fewer fields than the header"),
+        (F.col("problem") == "no_rater", "no_rater", "the record names no rater"),
         item=concat("record ", F.col("record_no")),
     )
-    first_question = F.array_position("header", "part_id").cast("int") + 1
-    return records.select(
+    first_question = F.element_at("places", -1) + 2
+    return files.select("*", F.inline_outer(F.filter("records", _is_not_corrected))).select(
         *EXPORT_COLUMNS,
         "survey_name",
-        "record_no",
-        *(value("values", name).alias(FIELDS[name]) for name in ("part_uname", "eval_uname", "part_fname", "part_lname")),
+        "rater",
+        "evaluatee",
+        "first_name",
+        "last_name",
         F.slice("header", first_question, F.array_size("header")).alias("questions"),
         F.slice("values", first_question, F.array_size("values")).alias("answers"),
         F.coalesce("rejection", dropped).alias("rejection"),
@@ -89,20 +116,24 @@ def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
 def record_section() -> Column:
     """The `section` of a row's rater and evaluatee: `overall` without an evaluatee, else `self` or `peer`."""
     evaluatee = F.col("evaluatee")
-    return F.when(evaluatee == "", "overall").when(evaluatee == F.col("rater"), "self").otherwise("peer").alias("section")
+    section = F.when(evaluatee == "", "overall").when(evaluatee == F.col("rater"), "self").otherwise("peer")
+    return section.alias("section")
 
 
 def survey_records(parsed: DataFrame) -> DataFrame:
-    """The last record of each rater about each evaluatee, with its section."""
-    records = accepted(parsed).where(F.array_size("questions") > 0)
-    return last_per_key(records, RECORD_KEY, ["record_no"]).drop("record_no").withColumn("section", record_section())
+    """The usable records of the exports that have questions, each with its section."""
+    return accepted(parsed).where(F.array_size("questions") > 0).withColumn("section", record_section())
 
 
 def survey_answers(records: DataFrame) -> DataFrame:
     """One row per record and question. `question_pos` counts from 1, and only an empty `answer` is null."""
     answers = records.select("*", F.posexplode(F.arrays_zip("questions", "answers")).alias("index", "entry"))
     return answers.withColumns(
-        {"question_pos": F.col("index") + 1, "question": F.col("entry.questions"), "answer": null_if_empty("entry.answers")}
+        {
+            "question_pos": F.col("index") + 1,
+            "question": F.col("entry.questions"),
+            "answer": null_if_empty("entry.answers"),
+        }
     ).drop("questions", "answers", "index", "entry")
 
 

@@ -12,7 +12,9 @@ from importlib.resources import files
 @cache
 def statements() -> dict[str, str]:
     """The text of every statement, by name."""
-    sources = (source for package in ("jobs", "streaming") for source in (files("classmill") / package / "sql").iterdir())
+    sources = (
+        source for package in ("jobs", "streaming") for source in (files("classmill") / package / "sql").iterdir()
+    )
     return {source.name.removesuffix(".sql"): source.read_text(encoding="utf-8") for source in sources}
 
 

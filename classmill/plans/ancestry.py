@@ -33,7 +33,9 @@ def generations(links: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     block = F.floor(F.col("seq") / block_size)
     leaves_block = F.coalesce(F.floor(F.col("parent") / block_size) != block, F.lit(False))
     links, counts = materialize_measured(
-        links.withColumns({"block": block, "leaves_block": leaves_block, "parent": F.coalesce("parent", F.lit(NO_PARENT))}),
+        links.withColumns(
+            {"block": block, "leaves_block": leaves_block, "parent": F.coalesce("parent", F.lit(NO_PARENT))}
+        ),
         n_leaving=F.count_if("leaves_block"),
     )
     if counts["n_leaving"]:
@@ -126,4 +128,6 @@ def _walk_block(links: Links) -> list[dict]:
     for seq, own in reversed(commits):
         if seq in mainline:
             mainline.update(link["parent"] for link in own if link["is_first"])
-    return [{"sha": own[0]["sha"], "generation": generation[seq], "on_mainline": seq in mainline} for seq, own in commits]
+    return [
+        {"sha": own[0]["sha"], "generation": generation[seq], "on_mainline": seq in mainline} for seq, own in commits
+    ]

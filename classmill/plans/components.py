@@ -24,7 +24,9 @@ def with_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str], no
 
     `links` has the `scope` columns and the two ends `a` and `b`. Nodes of different scopes are never joined.
     """
-    edges = links.where(F.col("a") != F.col("b")).select(*scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+    edges = links.where(F.col("a") != F.col("b")).select(
+        *scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")
+    )
     edges = materialize(_merge_locally(edges.distinct(), scope))
     while not _are_stars(edges, scope):
         edges = materialize(_merge_locally(_small_star(materialize(_large_star(edges, scope)), scope), scope))
@@ -39,14 +41,18 @@ def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _are_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node that has a lesser neighbor has no other."""
-    neighbors = _both_ways(edges, scope).groupBy(*scope, "node").agg(F.min("to").alias("least"), F.count("*").alias("n"))
+    neighbors = (
+        _both_ways(edges, scope).groupBy(*scope, "node").agg(F.min("to").alias("least"), F.count("*").alias("n"))
+    )
     return neighbors.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()
 
 
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node's greater neighbors to the least node of its neighborhood."""
     around = with_group_totals(_both_ways(edges, scope), [*scope, "node"], least=F.min("to"))
-    return around.where(F.col("to") > F.col("node")).select(*scope, F.col("to").alias("node"), F.least("node", "least").alias("to"))
+    return around.where(F.col("to") > F.col("node")).select(
+        *scope, F.col("to").alias("node"), F.least("node", "least").alias("to")
+    )
 
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -34,7 +34,9 @@ def pairs_within_edits(
 
     The result has the group, `<name>_a` less than `<name>_b`, and the `distance` in code points.
     """
-    named = materialize(rows.select(*group, name, F.col(text).alias("text"), F.monotonically_increasing_id().alias("id")))
+    named = materialize(
+        rows.select(*group, name, F.col(text).alias("text"), F.monotonically_increasing_id().alias("id"))
+    )
     texts = materialize(_described(named, group, max_distance))
     bands = texts.groupBy("group", "band").count().where((F.col("count") > crowded_band) & (F.col("band") > 1))
     # Every text of the band below is long enough for `max_distance + 1` chunks of this width.
@@ -113,12 +115,16 @@ def _by_chunk(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_dist
 
     def pieces(rows: DataFrame, cut: Column) -> DataFrame:
         cut_up = rows.join(crowded, ["group", "band"]).select("*", F.posexplode(cut).alias("place", "piece"))
-        return cut_up.select("id", "band", "width", "length", *SKETCH, "place", F.xxhash64("group", "band", "piece").alias("piece"))
+        return cut_up.select(
+            "id", "band", "width", "length", *SKETCH, "place", F.xxhash64("group", "band", "piece").alias("piece")
+        )
 
     def zone(at: Column) -> Column:
         return F.floor(at / (2 * max_distance + 1))
 
-    chunks = pieces(offered, F.regexp_extract_all("text", concat("(?s).{", width, "}"), 0)).withColumn("place", place * width)
+    chunks = pieces(
+        offered, F.regexp_extract_all("text", concat("(?s).{", width, "}"), 0)
+    ).withColumn("place", place * width)
     counted = with_group_totals(chunks, ["piece"], frequency=F.count("*"))
     rarest = materialize(
         top_n(counted, ["id", "band"], ["frequency", "piece", "place"], max_distance + 1, "rarity")
@@ -126,6 +132,8 @@ def _by_chunk(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_dist
         .withColumn("tile", F.pmod(F.xxhash64("id"), F.ceil(F.col("frequency") / TILE_TEXTS)))
     )
     key = ["piece", "zone", "tile"]
-    grams = lookup_join(pieces(texts, _grams(width)).withColumn("zone", zone(place)), rarest.select(key).distinct(), key[:2])
+    grams = lookup_join(
+        pieces(texts, _grams(width)).withColumn("zone", zone(place)), rarest.select(key).distinct(), key[:2]
+    )
     pairs = _plausible_pairs(rarest, grams, key, max_distance)
     return _ids(pairs.where(F.abs(F.col("a.place") - F.col("b.place")) <= max_distance)).distinct()

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -12,11 +13,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.session import is_local
 from classmill.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_by_application: dict[str, OwnFolder] = {}
+# For each application of this process, the folder that it has made in each shared folder.
+_scratch_folders: defaultdict[str, dict[str, OwnFolder]] = defaultdict(dict)
 _scratch_lock = threading.Lock()
 
 
@@ -25,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="classmill-"))
     return spark.sparkContext.getCheckpointDir()
@@ -33,17 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
     with _scratch_lock:
-        if application not in _scratch_by_application:
-            _scratch_by_application[application] = OwnFolder(spark, shared_folder(spark), "classmill")
-    return f"{_scratch_by_application[application].uri}/{label}-{uuid.uuid4().hex}"
+        parent, folders = shared_folder(spark), _scratch_folders[spark.sparkContext.applicationId]
+        if parent not in folders:
+            folders[parent] = OwnFolder(spark, parent, "classmill")
+    return f"{folders[parent].uri}/{label}-{uuid.uuid4().hex}"
 
 
 def remove_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate tables. DataFrames that read them become unusable."""
-    folder = _scratch_by_application.pop(spark.sparkContext.applicationId, None)
-    if folder:
+    for folder in _scratch_folders.pop(spark.sparkContext.applicationId, {}).values():
         folder.remove()
 
 

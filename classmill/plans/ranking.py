@@ -15,7 +15,9 @@ from classmill.plans.lineage import materialize
 TOP_N_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def with_running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], **amounts: Column) -> DataFrame:
+def with_running_sums(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], **amounts: Column
+) -> DataFrame:
     """Add each amount's sum over the rows of the group up to and including this one.
 
     `order` must be unique within a group, and amounts must not be null. The sliced rows are materialized:

@@ -19,7 +19,10 @@ def fragments(rows: DataFrame, file: Column, *pieces: Piece) -> DataFrame:
     width = max(len(position) for position, _ in pieces)
 
     def fragment(position: Position, text: Column | str) -> Column:
-        parts = [F.col(part) if isinstance(part, str) else F.lit(part) for part in [*position, *[None] * (width - len(position))]]
+        parts = [
+            F.col(part) if isinstance(part, str) else F.lit(part)
+            for part in [*position, *[None] * (width - len(position))]
+        ]
         place = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
         return F.struct(place.alias("position"), F.lit(text).alias("text"))
 

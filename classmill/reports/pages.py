@@ -88,8 +88,17 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
             (closing, "</dl>\n</section>\n"),
             using=["section_no", "person_name"],
         ),
-        fragments(overall, file, ([*overall_part, "question_pos"], _filled("<dt>%s</dt>\n<dd>%s</dd>\n", "question", "own_answer"))),
-        fragments(about_self, file, (table_top, table_head), (table_end, _filled("</table><p>Self: %s</p></dd>\n", "own_answer"))),
+        fragments(
+            overall,
+            file,
+            ([*overall_part, "question_pos"], _filled("<dt>%s</dt>\n<dd>%s</dd>\n", "question", "own_answer")),
+        ),
+        fragments(
+            about_self,
+            file,
+            (table_top, table_head),
+            (table_end, _filled("</table><p>Self: %s</p></dd>\n", "own_answer")),
+        ),
         fragments(peer, file, ([*table_row, "teammate_name", "teammate"], teammate)),
     )
 
@@ -100,7 +109,13 @@ def rendered_cells(cells: DataFrame) -> DataFrame:
     content = F.when(F.col("cell_type") == "markdown", markdown_html(text)).otherwise(code_html(text))
     html = concat('<div class="', F.col("role"), '">\n', content, "\n</div>\n")
     return cells.select(
-        "assignment_id", "path", "cell_no", _as_html_file("out_name").alias("out_name"), "prompt_idx", "role", html.alias("html")
+        "assignment_id",
+        "path",
+        "cell_no",
+        _as_html_file("out_name").alias("out_name"),
+        "prompt_idx",
+        "role",
+        html.alias("html"),
     )
 
 

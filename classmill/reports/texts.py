@@ -17,7 +17,9 @@ SECTION_END = "\n\n---\n\n"
 
 def collate_readmes(sections: DataFrame) -> DataFrame:
     """Per assignment, one Markdown document of all its README sections."""
-    return fragments(sections, concat(F.col("assignment_id"), ".md"), (["section_no"], concat(F.col("markdown"), SECTION_END)))
+    return fragments(
+        sections, concat(F.col("assignment_id"), ".md"), (["section_no"], concat(F.col("markdown"), SECTION_END))
+    )
 
 
 def late_work_texts(statuses: DataFrame, late_times: DataFrame) -> DataFrame:
@@ -45,7 +47,9 @@ def late_work_texts(statuses: DataFrame, late_times: DataFrame) -> DataFrame:
 def collate_notebook(cells: DataFrame, notebooks: DataFrame) -> DataFrame:
     """Each combined notebook as a notebook file with its template's top-level fields."""
     file, is_first = join_path("assignment_id", "out_name"), F.col("cell_no") == 0
-    frames = cells.where(is_first).join(templates(accepted(notebooks)).select(*TEMPLATE_KEY, "other_fields"), TEMPLATE_KEY)
+    frames = cells.where(is_first).join(
+        templates(accepted(notebooks)).select(*TEMPLATE_KEY, "other_fields"), TEMPLATE_KEY
+    )
     return combine(
         fragments(frames, file, ([0], OPENING_JSON), ([2], concat("\n", closing_json(), "\n"))),
         fragments(cells, file, ([1, "cell_no"], concat(F.when(is_first, "\n").otherwise(",\n"), F.col("json")))),

@@ -16,7 +16,7 @@ from classmill.reports.sheets import deck_columns
 
 # The fixed parts of an Office Open XML workbook with one sheet (ECMA-376).
 SCHEMAS = "http://schemas.openxmlformats.org"
-MEDIA_TYPE = "application/vnd.openxmlformats"
+SPREADSHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 SHEET_PART = "xl/worksheets/sheet1.xml"
 RELATIONSHIP = (
     f'<Relationships xmlns="{SCHEMAS}/package/2006/relationships">'
@@ -25,9 +25,9 @@ RELATIONSHIP = (
 FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{SCHEMAS}/package/2006/content-types">'
-        f'<Default Extension="rels" ContentType="{MEDIA_TYPE}-package.relationships+xml"/>'
-        f'<Override PartName="/xl/workbook.xml" ContentType="{MEDIA_TYPE}-officedocument.spreadsheetml.sheet.main+xml"/>'
-        f'<Override PartName="/{SHEET_PART}" ContentType="{MEDIA_TYPE}-officedocument.spreadsheetml.worksheet+xml"/>'
+        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{SPREADSHEET_TYPE}.sheet.main+xml"/>'
+        f'<Override PartName="/{SHEET_PART}" ContentType="{SPREADSHEET_TYPE}.worksheet+xml"/>'
         "</Types>"
     ),
     "_rels/.rels": RELATIONSHIP % ("officeDocument", "xl/workbook.xml"),
@@ -37,7 +37,7 @@ FIXED_PARTS = {
         '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
     ),
 }
-NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 
 
 def _row_xml(values: Iterable[Column]) -> Column:

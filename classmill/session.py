@@ -21,11 +21,23 @@ STARTUP_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> SparkSession:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Fill in the settings that the session leaves unset. What the user or the cluster chose is kept."""
-    for name, value in defaults.items():
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in `SQL_DEFAULTS`. A local session also gets one shuffle partition, and so one state store, per core."""
+    set_if_unset(spark, SQL_DEFAULTS)
+    if is_local(spark):
+        set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 

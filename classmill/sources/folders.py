@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from classmill import storage
 from classmill.functions.paths import base_name
-from classmill.functions.text import concat
+from classmill.functions.text import concat, utf8_text
 
 LISTING_SCHEMA = "name string, is_folder boolean, modified_micros bigint"
 # A task hands over what it has read as soon as it holds this much.
@@ -42,11 +42,12 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = storage.open_in_task(uri)
+        kinds = [fs.FileType.File] if recursive else [fs.FileType.File, fs.FileType.Directory]
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
             for folder in batch.filter(batch["is_folder"])["name"].to_pylist():
                 found = system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
-                found = [info for info in found if info.is_file or (info.type == fs.FileType.Directory and not recursive)]
+                found = [info for info in found if info.type in kinds]
                 columns = [
                     [info.path[len(root) :].lstrip("/") for info in found],
                     [not info.is_file for info in found],
@@ -111,13 +112,25 @@ def scan_survey_exports(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def scan_course_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The CSV and text files in `root` or in `<root>/<org>`, as `course_files` of one kind."""
+    return read_files(spark, root, r"(?i)\.(csv|txt)\z", shared_levels=1).select(
+        _file_id(F.col("name")).alias("file_id"),
+        _org(),
+        F.lit(kind).alias("kind"),
+        base_name("name").alias("file_name"),
+        F.col("modified_at").alias("saved_at"),
+        utf8_text("content").alias("content"),
+    )
+
+
 def scan_saved_pages(spark: SparkSession, root: str) -> DataFrame:
     """The HTML files in `root` or in `<root>/<org>`, in the shape of `enrollment_pages`."""
     return read_files(spark, root, r"(?is)\A(?!.*_files/).*\.html?\z", shared_levels=1).select(
         _file_id(F.regexp_replace("name", r"\.[^.]*\z", "")).alias("page_id"),
         _org(),
         F.col("modified_at").alias("saved_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
+        utf8_text("content").alias("html"),
     )
 
 

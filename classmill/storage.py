@@ -20,9 +20,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path, with the scheme of the session's default file system if it has none."""
+    """The full URI of an existing path, with the session's default file system and its mount points resolved."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.resolvePath(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep result tables current as input files arrive."""
+"""Structured Streaming jobs that keep result tables current as files are added to the input tables.
+
+A job reads what has arrived since its last run into the same `out_dir`, and returns its table. With `every_seconds`
+it keeps running and looks for new files that often. `files_per_batch` limits the size of a micro-batch.
+"""

@@ -1,4 +1,4 @@
-"""Live tables over arriving commits. `files_per_batch` limits a micro-batch, and `every_seconds` keeps a job running."""
+"""Live tables over arriving commits."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +20,43 @@ def _once_each(commits: DataFrame) -> DataFrame:
 
 
 def stream_file_times(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table `file_times` current: when the owner of each fork first and last changed each file."""
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
     forks = data["repos"].where(F.isnotnull("fork_of")).select("repo", F.col("owner_login").alias("author_login"))
-    commits = data.stream("repo_commits", files_per_batch).where(~is_merge()).join(forks, ["repo", "author_login"], "left_semi")
+    commits = (
+        data.stream("repo_commits", files_per_batch)
+        .where(~is_merge())
+        .join(forks, ["repo", "author_login"], "left_semi")
+    )
     times = (
         _once_each(commits.select("repo", "seq", "committed_at", "files"))
         .withColumn("path", F.explode(F.array_distinct("files")))
         .groupBy("repo", "path")
-        .agg(F.min("committed_at").alias("first_time"), F.max("committed_at").alias("mod_time"), F.count("*").alias("n_commits"))
+        .agg(
+            F.min("committed_at").alias("first_time"),
+            F.max("committed_at").alias("mod_time"),
+            F.count("*").alias("n_commits"),
+        )
+    )
+    return keep_table(
+        times, output.table("file_times", ["repo", "path"], no_rows(spark, times.schema)), output, every_seconds
     )
-    return keep_table(times, output.table("file_times", ["repo", "path"], no_rows(spark, times.schema)), output, every_seconds)
 
 
 def stream_lateness(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table `lateness` current: a board of on-time, late and missing work on fork and prefix assignments."""
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
@@ -59,7 +79,12 @@ def stream_lateness(
 
 
 def stream_commit_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table `hourly_activity` current: each assignment's commits and active students per UTC hour.
 

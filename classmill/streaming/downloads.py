@@ -25,12 +25,21 @@ def _settle(open_files: DataFrame, stored: DataFrame, payloads: DataFrame) -> Da
     """Tell for each file whether it is `current` in the given store, can be `fetched`, or is `waiting`."""
     sizes = payloads.groupBy("sha").agg(F.max("n_bytes").alias("payload_bytes"))
     located = lookup_join(open_files.join(stored, [*FILE_KEY, "sha"], "left"), sizes, ["sha"], "left")
-    status = F.when(F.isnotnull("stored_bytes"), "current").when(F.isnotnull("payload_bytes"), "fetched").otherwise("waiting")
+    status = (
+        F.when(F.isnotnull("stored_bytes"), "current")
+        .when(F.isnotnull("payload_bytes"), "fetched")
+        .otherwise("waiting")
+    )
     return located.withColumns({"status": status, "n_bytes": F.coalesce("stored_bytes", "payload_bytes")})
 
 
 def stream_file_download(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Upsert each student's own file into the table `store` as soon as its listing and its payload are both there.
 
@@ -40,7 +49,9 @@ def stream_file_download(
     students, starter, stored = materialize_all(
         data.submissions,
         trees.starter_contents(data["tree_entries"], data.assignments),
-        content_hashes(data["stored_files"]).select(*FILE_KEY, F.col("git_sha").alias("sha"), F.col("n_bytes").alias("stored_bytes")),
+        content_hashes(data["stored_files"]).select(
+            *FILE_KEY, F.col("git_sha").alias("sha"), F.col("n_bytes").alias("stored_bytes")
+        ),
     )
     store = output.table("store", downloads.STORE_KEY, data.store)
     files, payloads = output.table("files", FILE_KEY, no_rows(spark, STATUS_SCHEMA)), output.table("payloads")
@@ -65,6 +76,8 @@ def stream_file_download(
         )
 
     entries = trees.only_files(data.stream("tree_entries", files_per_batch))
-    blobs = data.stream("git_blobs", files_per_batch).withColumn("n_bytes", F.octet_length(F.unbase64("content_b64")).cast("bigint"))
+    blobs = data.stream("git_blobs", files_per_batch).withColumn(
+        "n_bytes", F.octet_length(F.unbase64("content_b64")).cast("bigint")
+    )
     run_stream(entries.unionByName(blobs, allowMissingColumns=True), write, output, every_seconds)
     return files.read()

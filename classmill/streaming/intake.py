@@ -34,7 +34,12 @@ def _quarantine(output: Output, parsed: DataFrame, version: int) -> partial:
 
 
 def stream_prompt_completion(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table `completion` current: how many students have answered, left blank or missed each prompt."""
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
@@ -65,7 +70,12 @@ def _catalog_of(pages: DataFrame) -> DataFrame:
 
 
 def stream_repo_catalog(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table `catalog` current as listings arrive. An older listing never overwrites a newer one."""
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
@@ -74,10 +84,16 @@ def stream_repo_catalog(
 
     def write(batch: DataFrame, version: int) -> None:
         pages = materialize(listings.parse_listings(spread(batch)))
-        run_together(spark, _quarantine(output, pages, version), partial(accumulate, table, _catalog_of(pages), version, **merged))
+        run_together(
+            spark,
+            _quarantine(output, pages, version),
+            partial(accumulate, table, _catalog_of(pages), version, **merged),
+        )
 
     run_stream(data.stream("listing_pages", files_per_batch), write, output, every_seconds)
-    return table.read().select(*listings.CATALOG_COLUMNS, "first_seen", F.col("fetched_at").alias("last_seen"), "n_pages")
+    return table.read().select(
+        *listings.CATALOG_COLUMNS, "first_seen", F.col("fetched_at").alias("last_seen"), "n_pages"
+    )
 
 
 def _rating_totals(ratings: DataFrame, new_raters: DataFrame) -> DataFrame:
@@ -94,7 +110,12 @@ def _rating_totals(ratings: DataFrame, new_raters: DataFrame) -> DataFrame:
 
 
 def stream_survey_intake(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table `ratings` current as review exports arrive: each student's running peer rating in a course.
 
@@ -111,7 +132,7 @@ def stream_survey_intake(
 
     def write(batch: DataFrame, version: int) -> None:
         parsed = materialize(surveys.parse_exports(spread(batch)))
-        records = materialize(surveys.survey_records(parsed))
+        records = surveys.survey_records(parsed)
         ratings = peer_reviews.peer_ratings(records)
         new_raters = ratings.select(pair).distinct()
         if version > 1:
@@ -119,7 +140,11 @@ def stream_survey_intake(
         run_together(
             spark,
             _quarantine(output, parsed, version),
-            partial(output.table("answers").upsert, surveys.survey_answers(records).select(surveys.ANSWER_COLUMNS), version=version),
+            partial(
+                output.table("answers").upsert,
+                surveys.survey_answers(records).select(surveys.ANSWER_COLUMNS),
+                version=version,
+            ),
             partial(raters.upsert, new_raters, version=version),
             partial(accumulate, table, _rating_totals(ratings, new_raters), version, **merged),
         )

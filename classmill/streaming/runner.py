@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from classmill.plans.lineage import materialize, run_for_effect
-from classmill.session import apply_defaults
+from classmill.session import set_if_unset
 from classmill.sinks.output import Output
 from classmill.sinks.tables import VersionedTable
 
@@ -25,12 +25,14 @@ STATE_DEFAULTS = {
 }
 
 
-def run_stream(rows: DataFrame, write: Callable[[DataFrame, int], None], output: Output, every_seconds: int | None) -> None:
+def run_stream(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], output: Output, every_seconds: int | None
+) -> None:
     """Call `write(batch, version)` on each micro-batch, with versions counted from 1.
 
     Returns once the input that is there has been read. With `every_seconds` it keeps looking for more.
     """
-    apply_defaults(rows.sparkSession, STATE_DEFAULTS)
+    set_if_unset(rows.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     query = (
         rows.writeStream.outputMode("update")
@@ -69,5 +71,7 @@ def accumulate(table: VersionedTable, addition: DataFrame, version: int, **merge
     if table.version is not None:
         addition = materialize(addition)
         so_far = table.read(before=version).join(addition, table.key, "left_semi")
-        addition = so_far.unionByName(addition).groupBy(*table.key).agg(*(total.alias(name) for name, total in merged.items()))
+        addition = (
+            so_far.unionByName(addition).groupBy(*table.key).agg(*(total.alias(name) for name, total in merged.items()))
+        )
     table.upsert(addition, version=version)

@@ -35,15 +35,22 @@ class Histories(Base):
             if depth > len(parents):
                 root = depth = None
             aid = min((row.assignment_id for row in starters["fork", root]), default=None)
-            yield Row(repo=repo, root_repo=root, depth=depth, assignment_id=aid, overlooked=aid is not None and depth > 1)
+            yield Row(
+                repo=repo, root_repo=root, depth=depth, assignment_id=aid, overlooked=aid is not None and depth > 1
+            )
 
     @property
     def author_identities(self):
         signed = [
-            (row.sha, [f"{kind}:{row[f'author_{kind}'].lower()}" for kind in ("login", "email") if row[f"author_{kind}"]])
+            (
+                row.sha,
+                [f"{kind}:{row[f'author_{kind}'].lower()}" for kind in ("login", "email") if row[f"author_{kind}"]],
+            )
             for row in self.table("repo_commits")
         ]
-        people = components({name for _, names in signed for name in names}, [names for _, names in signed if names[1:]])
+        people = components(
+            {name for _, names in signed for name in names}, [names for _, names in signed if names[1:]]
+        )
         person, shas = {name: min(group) for name, group in people.items()}, defaultdict(set)
         for sha, names in signed:
             for name in names:

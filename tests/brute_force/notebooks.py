@@ -78,7 +78,9 @@ class Notebooks(Base):
         for notebook in self.readable:
             cells = notebook.json["cells"]
             removed = [len(cell["outputs"]) for cell in cells if isinstance(dig(cell, "outputs"), list)]
-            emptied = [{**cell, "outputs": []} if isinstance(cell, dict) and "outputs" in cell else cell for cell in cells]
+            emptied = [
+                {**cell, "outputs": []} if isinstance(cell, dict) and "outputs" in cell else cell for cell in cells
+            ]
             counts = Row(n_cells=len(cells), n_cleared=sum(map(bool, removed)), n_outputs=sum(removed))
             yield Row(notebook, **counts, cleaned={**notebook.json, "cells": emptied})
 
@@ -165,7 +167,11 @@ class Notebooks(Base):
         for (aid, _), rows in grouped(self.answer_status, TEMPLATE).items():
             students = [("Total", ""), *sorted({(self.name_of(aid, row.login), row.login) for row in rows})]
             marks = Counter(
-                (index, login) for row in rows if row.answer_text for index in (row.prompt_idx, -1) for login in (row.login, "")
+                (index, login)
+                for row in rows
+                if row.answer_text
+                for index in (row.prompt_idx, -1)
+                for login in (row.login, "")
             )
             for index, name in {(-1, "Total"), *(row.pick("prompt_idx prompt_name") for row in rows)}:
                 for number, (student, login) in enumerate(students):
@@ -244,7 +250,9 @@ class Notebooks(Base):
 
     @property
     def student_gradebook(self):
-        commits, required = (grouped(rows, "assignment_id login") for rows in (self.sql("student_commits"), self.required))
+        commits, required = (
+            grouped(rows, "assignment_id login") for rows in (self.sql("student_commits"), self.required)
+        )
         submissions = [Row(self.assignments[row.assignment_id], **row) for row in self.sql("student_submissions")]
         for (org, login), repos in grouped(submissions, "org login").items():
             sums = Counter()

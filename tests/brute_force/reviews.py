@@ -40,7 +40,10 @@ class Reviews(Base):
     def survey_short_names(self):
         people = []
         for (survey,), rows in grouped(self.survey_answers, "survey_id").items():
-            names = {own[0].rater: min(row.pick("first_name last_name") for row in own) for own in grouped(rows, "rater").values()}
+            names = {
+                own[0].rater: min(row.pick("first_name last_name") for row in own)
+                for own in grouped(rows, "rater").values()
+            }
             for username in {*names, *(row.evaluatee for row in rows)} - {""}:
                 name, short = names.get(username), username
                 if name:
@@ -73,7 +76,11 @@ class Reviews(Base):
     @property
     def peer_survey_report(self):
         overall = grouped((row for question in self.kept("overall") for row in question.rows), "survey_id rater")
-        own = {row.pick("survey_id rater question_pos"): row.answer for question in self.kept("self") for row in question.rows}
+        own = {
+            row.pick("survey_id rater question_pos"): row.answer
+            for question in self.kept("self")
+            for row in question.rows
+        }
         peers, questions = grouped(self.reciprocal_reviews, "survey_id person"), grouped(self.kept("peer"), "survey_id")
         respondents = [row for row in self.survey_short_names if row.responded]
         for person in numbered(respondents, "survey_id", "short_name username", "section_no"):
@@ -134,7 +141,9 @@ class Reviews(Base):
             for member in members:
                 for about in ["", *(other.username for other in members)]:
                     if not given[member.survey_id, member.username, about]:
-                        yield Row(member, rater=member.username, evaluatee=about, section=section_of(member.username, about))
+                        yield Row(
+                            member, rater=member.username, evaluatee=about, section=section_of(member.username, about)
+                        )
 
     @property
     def peer_standing(self):

@@ -11,19 +11,43 @@ import numpy as np
 from classmill.functions.images import write_png
 from tests.samples.repos import DEADLINE, LOGINS, near_deadline
 
-PEOPLE = [("José", "Núñez"), ("Jose", "Nunez"), ("Ada", "King"), ("Ada", "O'Neil & Co"), ("Li", "de la Cruz"), ("Σ", "ΟΔΟΣ")]
+PEOPLE = [
+    ("José", "Núñez"),
+    ("Jose", "Nunez"),
+    ("Ada", "King"),
+    ("Ada", "O'Neil & Co"),
+    ("Li", "de la Cruz"),
+    ("Σ", "ΟΔΟΣ"),
+]
 READMES = [
-    *[None, "", "# About Me", "# About Me\r\nhi", "　# About Me\nhi\n", "# Ada King\n##x", "# Hello\n\n```\n#code\n```"],
-    *["#\n\n#x\ntext", "## x\r#y #z", "# ", "no title $1 \\", "###"],
+    *[
+        None,
+        "",
+        "# About Me",
+        "# About Me\r\nhi",
+        "\u3000# About Me\nhi\n",
+        "# Ada King\n##x",
+        "# Hello\n\n```\n#code\n```",
+    ],
+    *["#\n\n#x\ntext", "##\u00a0x\r#y\u2028#z", "# ", "no title $1 \\", "###"],
 ]
 FIXED_COLUMNS = ["surveyname", "eval_uname", "tsubmit", "part_fname", "part_lname", "part_uname", "part_id"]
 COMMENTS = ["great work", "rarely came", 'said "fine",\r\nthen left', "<b>bold</b> & é", "N/A", " ", "3"]
 HEADINGS = [
     *["<b>Fall Term - 2024 | Day |\n CMPX1200-01 | Loops &amp; Lists</b>"] * 6,
     *["&nbsp;Late Spring Term - 20251 &#124; | A-0B*~-0010x |", "Fall Term - 2024 | | AB-000 | Zero"] * 2,
-    *["Summer Term - 2024 | Day | CMPX1200-01 | Sun", "Fall Term - 2024 | Day | CMPX1200-11 | Eleven", "Fall Term - 2024 | X-01 | Short"],
+    *[
+        "Summer Term - 2024 | Day | CMPX1200-01 | Sun",
+        "Fall Term - 2024 | Day | CMPX1200-11 | Eleven",
+        "Fall Term - 2024 | X-01 | Short",
+    ],
+]
+PHOTO_TAGS = [
+    '<img src="{}">',
+    "<IMG alt='a > b' SRC='{}'/>",
+    '<img data-src="no" src = "{}" src="later">',
+    "<img src={}>",
 ]
-PHOTO_TAGS = ['<img src="{}">', "<IMG alt='a > b' SRC='{}'/>", '<img data-src="no" src = "{}" src="later">', "<img src={}>"]
 
 
 def csv_text(rows, line_end="\n"):
@@ -39,9 +63,21 @@ def listing(*nodes, **fields):
 def _commit_edge(rng):
     def date():
         written = near_deadline(rng).astimezone(timezone(timedelta(minutes=rng.choice([0, 330, -210, -30]))))
-        return rng.choice([*[written.isoformat().replace("+00:00", "Z")] * 12, None, "soon", "2024-02-30T00:00:00Z", "2024-11-05T00:00:00"])
-
-    author = {"name": "A", "email": rng.choice(["staff@x.example", "STAFF@x.example", "a@x.example", None]), "date": date()}
+        return rng.choice(
+            [
+                *[written.isoformat().replace("+00:00", "Z")] * 12,
+                None,
+                "soon",
+                "2024-02-30T00:00:00Z",
+                "2024-11-05T00:00:00",
+            ]
+        )
+
+    author = {
+        "name": "A",
+        "email": rng.choice(["staff@x.example", "STAFF@x.example", "a@x.example", None]),
+        "date": date(),
+    }
     node = {"oid": "c0ffee", "authoredDate": date(), "committedDate": date(), "pushedDate": date(), "author": author}
     return rng.choice([*[{"node": node}] * 12, {"node": node | {"author": None}}, {"node": None}, None])
 
@@ -58,24 +94,39 @@ def _listing_pages(rng):
         }
 
     made = [(f"intro{number}-{login}", f"u/intro{number}") for number in (0, 1, 2, 6) for login in LOGINS]
-    made += [("solo", "u/intro3"), ("hw-ann", "u/intro4"), ("hw-al", "u/intro4"), ("x1", "u/intro5"), ("y1", "u/intro5")]
+    made += [
+        ("solo", "u/intro3"),
+        ("hw-ann", "u/intro4"),
+        ("hw-al", "u/intro4"),
+        ("x1", "u/intro5"),
+        ("y1", "u/intro5"),
+    ]
     bodies = [listing(*(node(f"intro{number}") for number in range(6)), None), listing()]
     bodies += [listing(*(node(*repo) for repo in rng.choices(made, k=40))) for _ in range(5)]
     bodies += [listing(node("ghost"), errors=errors) for errors in ([{"message": "slow down"}], [], None)]
     bodies += [None, "", "[]", '{"data": null}', listing(node("ghost"))[:-9], listing(node("ghost")) + "}"]
     times = [DEADLINE, DEADLINE + timedelta(hours=1)]
-    return [dict(listing_id=number, org="u", fetched_at=rng.choice(times), body=body) for number, body in enumerate(bodies)]
+    return [
+        dict(listing_id=number, org="u", fetched_at=rng.choice(times), body=body) for number, body in enumerate(bodies)
+    ]
 
 
 def _roster(rng, header):
     def record():
         (first, last), login = rng.choice(PEOPLE), rng.choice([*LOGINS, " ANA", "", "absent"])
-        full_name = rng.choice([*[f"{first} {last}"] * 4, f" {first} B.\n{last} ", first, " ", ""])
-        values = {"Full Name": full_name, "Nickname": rng.choice(["", "", "Addy", 'A "B", C']), "GitHub": login, "GitHub Login": login}
+        full_name = rng.choice([*[f"{first} {last}"] * 4, f" {first}\u00a0B.\n{last} ", first, " ", ""])
+        values = {
+            "Full Name": full_name,
+            "Nickname": rng.choice(["", "", "Addy", 'A "B", C']),
+            "GitHub": login,
+            "GitHub Login": login,
+        }
         values |= {"Last": last, "First": first, "Preferred": rng.choice([first, "Pepe", ""]), "English": f"{first} "}
         return [values.pop(name, "other") for name in header][: rng.choice([0, 2, *[9] * 9])]
 
-    return rng.choice(["", "\N{BYTE ORDER MARK}"]) + csv_text([header, *(record() for _ in range(12))], rng.choice(["\n", "\r\n"]))
+    return rng.choice(["", "\N{BYTE ORDER MARK}"]) + csv_text(
+        [header, *(record() for _ in range(12))], rng.choice(["\n", "\r\n"])
+    )
 
 
 def _course_files(rng):
@@ -88,25 +139,42 @@ def _course_files(rng):
     ]
     files = [("roster", _roster(rng, rng.sample(header, len(header)))) for header in layouts * 2]
     files += [("roster", ""), ("roster", 'Full Name,Nickname,GitHub\nBo 6" Tall,,"cy"')]
-    nicknames = ['JOSÉ  “Pepe"NÚÑEZ', unicodedata.normalize("NFD", 'José "Chepe" Núñez'), 'Ada "Addy" King', 'Ada "A" King ']
+    nicknames = [
+        'JOSÉ  “Pepe"NÚÑEZ',
+        unicodedata.normalize("NFD", 'José "Chepe" Núñez'),
+        'Ada "Addy" King',
+        'Ada "A" King ',
+    ]
     nicknames += ['σ "Sig" οδος', 'Li "a" "b" de la Cruz', "no quotes", '"Nick" Only', ""]
     files += [("nicknames", line_end.join(rng.sample(nicknames, 7))) for line_end in ("\n", "\r\n", "\n")]
-    sites = 'Name,HEROKU url,heroku url\r\n Ada , https://a.example/ ,x\r\n\nBo,\nshort\n"C, D",https://c.example/\n,u　\n,u'
+    sites = "Name,HEROKU url,heroku url\r\n Ada , https://a.example/ ,x\r\n\n"
+    sites += 'Bo,\nshort\n"C, D",https://c.example/\n,u\u3000\n,u'
     files += [("sites", text) for text in (sites, "Heroku URL\nhttps://only.example/", "Name, Heroku URL\nA,u", "")]
     return [
-        dict(file_id=number, org=rng.choice("uuuv"), kind=kind, file_name=f"{kind}.txt", saved_at=near_deadline(rng), content=text)
+        dict(
+            file_id=number,
+            org=rng.choice("uuuv"),
+            kind=kind,
+            file_name=f"{kind}.txt",
+            saved_at=near_deadline(rng),
+            content=text,
+        )
         for number, (kind, text) in enumerate(files)
     ]
 
 
 def _export(rng):
     def record(rater, evaluatee):
-        ratings = [rng.choice("12345"), rng.choice([*"12345" * 9, "+3", "6", "03", odd_rating])] if evaluatee else ["0", "0"]
+        ratings = (
+            [rng.choice("12345"), rng.choice([*"12345" * 9, "+3", "6", "03", odd_rating])] if evaluatee else ["0", "0"]
+        )
         comments = ["", rng.choice(COMMENTS)] if evaluatee else [rng.choice(COMMENTS), ""]
         name = rng.choice([*[names[rater]] * 9, ("", "")])
         return [rng.choice(["Mid <term>", "Final"]), evaluatee, "9:00", *name, rater, "1", *ratings, *comments]
 
-    users, odd_rating = rng.sample(["ana", "Ana", "bo", "cy", "dé", "ed", "flo", "gus", "hal"], 9), rng.choice(["", "N/A", "4"])
+    users, odd_rating = (
+        rng.sample(["ana", "Ana", "bo", "cy", "dé", "ed", "flo", "gus", "hal"], 9), rng.choice(["", "N/A", "4"])
+    )
     names = {user: rng.choice(PEOPLE[:-1]) for user in [*users, ""]}
     pairs = [(a, b) for team in (users[:3], users[3:5]) for a in team for b in ["", *team] if rng.random() < 0.8]
     pairs += [*zip(users[4:7], users[5:8]), (users[8], ""), ("", users[0]), *rng.choices(pairs, k=3)]
@@ -117,11 +185,22 @@ def _export(rng):
 
 def _survey_exports(rng):
     contents = [_export(rng).encode(encoding) for encoding in ("latin-1", "latin-1", "latin-1", "utf-8", "utf-8-sig")]
-    contents += [_export(rng).rstrip("\r\n").encode("latin-1"), b"", b"a,b\n1,2\n", csv_text([[*FIXED_COLUMNS, "Q"]]).encode()]
+    contents += [
+        _export(rng).rstrip("\r\n").encode("latin-1"),
+        b"",
+        b"a,b\n1,2\n",
+        csv_text([[*FIXED_COLUMNS, "Q"]]).encode(),
+    ]
     contents += [csv_text([FIXED_COLUMNS, ["No questions", "bo", "", "A", "B", "ana", "1"]]).encode()]
     times = [DEADLINE, DEADLINE + timedelta(days=90)]
     return [
-        dict(survey_id=number, org=rng.choice("uuv"), file_name=f"review {number}.csv", exported_at=rng.choice(times), content=content)
+        dict(
+            survey_id=number,
+            org=rng.choice("uuv"),
+            file_name=f"review {number}.csv",
+            exported_at=rng.choice(times),
+            content=content,
+        )
         for number, content in enumerate(contents)
     ]
 
@@ -140,11 +219,27 @@ def class_list(heading, columns, rows, table_tag='<table id="pg0_V_ggClassList">
 
 def _class_list(rng, sources):
     def row():
-        (first, last), photo = rng.choice(PEOPLE), rng.choice(PHOTO_TAGS).format(rng.choice(sources).replace("&", "&amp;"))
+        (first, last), photo = (
+            rng.choice(PEOPLE), rng.choice(PHOTO_TAGS).format(rng.choice(sources).replace("&", "&amp;"))
+        )
         name = f"{last}, {first}".replace("&", "&amp;").replace("é", "&eacute;").replace("de la", "de_la")
-        student = rng.choice([*[f"{photo}\n <b>{name}</b>&nbsp;M."] * 9, f"<img>{name}", name, f"{photo}{first}", f"{photo}1 < 2\n{name}"])
-        status = rng.choice([*["Registered"] * 5, "\n *Registered (web)", "Registered_2", "Waitlist", "<b>Registered</b>", ""])
-        cells = {"Student": student, "Class": rng.choice(["FF", "SO", "JR", "SR", "TF", "XR", "ff", ""]), "Status": status}
+        student = rng.choice(
+            [
+                *[f"{photo}\n <b>{name}</b>&nbsp;M."] * 9,
+                f"<img>{name}",
+                name,
+                f"{photo}{first}",
+                f"{photo}1 < 2\n{name}",
+            ]
+        )
+        status = rng.choice(
+            [*["Registered"] * 5, "\n *Registered (web)", "Registered_2", "Waitlist", "<b>Registered</b>", ""]
+        )
+        cells = {
+            "Student": student,
+            "Class": rng.choice(["FF", "SO", "JR", "SR", "TF", "XR", "ff", ""]),
+            "Status": status,
+        }
         return [cells.pop(column, "&nbsp;<!-- </td> -->") for column in columns][: rng.choice([2, *[9] * 9])]
 
     columns = rng.sample(["Student", "Class", "Status", " ", "Class"], 5)
@@ -155,12 +250,20 @@ def _class_list(rng, sources):
 def _class_lists(rng):
     sources = ["./f/a.png", "./f/b&c.v2.JPG", "./f/d.png", "./f/plain", "nodot", "ends."]
     pages = [_class_list(rng, sources) for _ in range(14)]
-    pages += ["", "<p>Please sign in</p>", class_list(HEADINGS[0], ["Student", "Class"], []), pages[0].replace("<tbody>", "<tr><th>2</th></tr>")]
+    pages += [
+        "",
+        "<p>Please sign in</p>",
+        class_list(HEADINGS[0], ["Student", "Class"], []),
+        pages[0].replace("<tbody>", "<tr><th>2</th></tr>"),
+    ]
     pages += [class_list(HEADINGS[0], ["Student", "Class"], [["<img>King, Ada", "FF"]])]
     photos = [write_png(np.full((4, 3, 1), shade, np.uint8)) for shade in (0, 200)] + [b""]
     in_deck = [*(f"{first} {last}.png" for first, last in PEOPLE), ".hidden", "old/x.png"]
     return {
-        "enrollment_pages": [dict(page_id=number, org=rng.choice("uuuv"), saved_at=near_deadline(rng), html=html) for number, html in enumerate(pages)],
+        "enrollment_pages": [
+            dict(page_id=number, org=rng.choice("uuuv"), saved_at=near_deadline(rng), html=html)
+            for number, html in enumerate(pages)
+        ],
         "media_files": [
             dict(page_id=number, folder=folder, path=path, content=rng.choice(photos))
             for number in range(len(pages) + 1)

@@ -30,7 +30,7 @@ METADATA = [
 ]
 ESSAY = "The loop visits every element once 🐢, keeps a running total, and returns it when the list is exhausted."
 ANSWERS = [
-    *["", " \n　", "yes", "YES", "yes ", "Yes  \t indeed", "yes indeed", 'say "no",\r\nplease', "ΟΔΟΣ İ"],
+    *["", " \n\u3000", "yes", "YES", "yes\u00a0", "Yes  \t indeed", "yes indeed", 'say "no",\r\nplease', "ΟΔΟΣ İ"],
     *["<script>alert(1)</script> **bold**", "\x1c", "x" * 3000, *[ESSAY] * 8],
 ]
 BROKEN = [
@@ -61,12 +61,22 @@ def _answer(rng):
     text = rng.choice(ANSWERS)
     text = edited(rng, text, rng.randrange(9)) if text == ESSAY else text
     outputs = [{"output_type": "stream", "text": ["42\n"]}] * rng.randrange(3)
-    return rng.choice([cell(text), cell(text, source=text), cell(text, "code", outputs=outputs, execution_count=None), {"source": text}])
+    return rng.choice(
+        [
+            cell(text),
+            cell(text, source=text),
+            cell(text, "code", outputs=outputs, execution_count=None),
+            {"source": text},
+        ]
+    )
 
 
 def notebook_family(rng):
     """A starter notebook, and a function that makes up a student's version of it."""
-    questions = [cell(text, rng.choice(["markdown"] * 7 + ["raw"]), metadata=rng.choice(METADATA)) for text in rng.sample(HEADINGS, 7)]
+    questions = [
+        cell(text, rng.choice(["markdown"] * 7 + ["raw"]), metadata=rng.choice(METADATA))
+        for text in rng.sample(HEADINGS, 7)
+    ]
     starter = notebook(*questions, *[cell("", "code")] * rng.randrange(2))
 
     def student_version():

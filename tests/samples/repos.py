@@ -38,7 +38,9 @@ def near_deadline(rng):
 def _add_repo(rng, tables, repo, fork_of=None):
     owner, name = repo.split("/")
     profile = rng.choice([None, "", f"{owner.title()} Example"])
-    tables["repos"].append(dict(repo=repo, name=name, owner_login=owner, owner_name=profile, fork_of=fork_of, created_at=DEADLINE))
+    tables["repos"].append(
+        dict(repo=repo, name=name, owner_login=owner, owner_name=profile, fork_of=fork_of, created_at=DEADLINE)
+    )
 
 
 def _add_history(rng, tables, repo, login, trees, complete=False):
@@ -52,7 +54,9 @@ def _add_history(rng, tables, repo, login, trees, complete=False):
                 seq=seq,
                 sha=sha,
                 author_login=rng.choice([*[login] * 7, login.upper(), "", None]),
-                author_email=rng.choice([f"{login}@x.example", f"{login[:1]}@X.example", "", None] * 9 + ["staff@x.example"]),
+                author_email=rng.choice(
+                    [f"{login}@x.example", f"{login[:1]}@X.example", "", None] * 9 + ["staff@x.example"]
+                ),
                 authored_at=near_deadline(rng),
                 committed_at=near_deadline(rng),
                 pushed_at=rng.choice([None, near_deadline(rng), near_deadline(rng)]),
@@ -61,9 +65,13 @@ def _add_history(rng, tables, repo, login, trees, complete=False):
             )
         )
     for sha, tree in zip(shas, trees if complete or rng.random() < 0.9 else []):
-        entries = [(path, "blob", git_hash(content), rng.choice([len(content)] * 9 + [None])) for path, content in tree.items()]
+        entries = [
+            (path, "blob", git_hash(content), rng.choice([len(content)] * 9 + [None])) for path, content in tree.items()
+        ]
         for entry in [*entries, ("pkg", "tree", "folder", None), ("vendor", "commit", "submodule", None)]:
-            tables["tree_entries"].append(dict(zip(["repo", "commit_sha", "path", "entry_type", "sha", "n_bytes"], (repo, sha, *entry))))
+            tables["tree_entries"].append(
+                dict(zip(["repo", "commit_sha", "path", "entry_type", "sha", "n_bytes"], (repo, sha, *entry)))
+            )
         for content in (content for content in tree.values() if rng.random() < 0.7):
             tables["git_blobs"].append(dict(sha=git_hash(content), content_b64=base64.encodebytes(content).decode()))
 
@@ -73,16 +81,27 @@ def _add_copies(rng, tables, origin, mode, notebook_family):
     families = {path: notebook_family(rng) for path in ("unit 1.ipynb", "sub/é.ipynb.ipynb", "upper.IPYNB")}
     starter = {path: family[0] for path, family in families.items()} | dict.fromkeys(rng.sample(PATHS, 5), b"starter")
     older = dict.fromkeys(starter, b"older starter")
-    _add_history(rng, tables, origin, "prof", [starter, older, older | {"empty": rng.choice([b"", b"-"])}], complete=True)
+    _add_history(
+        rng, tables, origin, "prof", [starter, older, older | {"empty": rng.choice([b"", b"-"])}], complete=True
+    )
     folders = {"origin": starter | rng.choice([{}, {}, {"unit 1.ipynb": families["unit 1.ipynb"][1]()}])}
     for login in [*LOGINS, "ana"] if mode == "fork" else [*LOGINS, ""]:
         repo = f"{login}/copy{len(tables['repos'])}" if mode == "fork" else f"{origin}-{login}"
         own = {path: rng.choice([*CONTENTS, *[rng.randbytes(4)] * 9]) for path in rng.sample([*PATHS, *starter], 5)}
-        tree = starter | {rng.choice(list(starter)): b"older starter"} | own | {path: make() for path, (_, make) in families.items()}
+        tree = (
+            starter
+            | {rng.choice(list(starter)): b"older starter"}
+            | own
+            | {path: make() for path, (_, make) in families.items()}
+        )
         _add_repo(rng, tables, repo, origin if mode == "fork" else None)
-        _add_history(rng, tables, repo, login, [rng.choice([*[tree] * 4, starter, {rng.choice(PATHS): rng.randbytes(4)}]), own])
+        _add_history(
+            rng, tables, repo, login, [rng.choice([*[tree] * 4, starter, {rng.choice(PATHS): rng.randbytes(4)}]), own]
+        )
         stored = tree | {"unit 1.ipynb": families["unit 1.ipynb"][1](), "mine.ipynb": starter["unit 1.ipynb"]}
-        folders.setdefault(login or "nobody", {path: content for path, content in stored.items() if rng.random() < 0.85})
+        folders.setdefault(
+            login or "nobody", {path: content for path, content in stored.items() if rng.random() < 0.85}
+        )
     return folders
 
 
@@ -108,7 +127,9 @@ def repo_tables(rng, notebook_family):
                 _add_repo(rng, tables, origin)
         for login, files in folders.get(origin, {}).items():
             key = dict(assignment_id=assignment_id if mode != "unheard of" else 999, login=login)
-            tables["stored_files"] += [dict(key, path=path, content=content, saved_at=near_deadline(rng)) for path, content in files.items()]
+            tables["stored_files"] += [
+                dict(key, path=path, content=content, saved_at=near_deadline(rng)) for path, content in files.items()
+            ]
 
     forks = {"ring/a": "ring/b", "ring/b": "ring/c", "ring/c": "ring/a", "ring/tail": "ring/a", "self/x": "self/x"}
     for root in ("u/hw", "u/gone"):
@@ -116,7 +137,12 @@ def repo_tables(rng, notebook_family):
         forks.update(zip(chain[1:], chain))
     for repo, parent in forks.items():
         _add_repo(rng, tables, repo, parent)
-    teams = [("u", "Instructors", "prof"), ("u", "NINJAS", "helper"), ("u", "Instructors 2", "bea"), ("v", "faculty", "ana")]
+    teams = [
+        ("u", "Instructors", "prof"),
+        ("u", "NINJAS", "helper"),
+        ("u", "Instructors 2", "bea"),
+        ("v", "faculty", "ana"),
+    ]
     tables["team_members"] = [dict(zip(["org", "team", "login"], row)) for row in teams]
     for name in ("repos", "repo_commits", "tree_entries", "team_members"):
         tables[name] += rng.choices(tables[name], k=len(tables[name]) // 4)

@@ -81,7 +81,13 @@ def assert_same_rows(frame, expected, tolerance=1e-9):
     """Compare on the frame's columns, in any row order."""
 
     def exact_part(row):
-        return repr([value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)])
+        return repr(
+            [
+                value.timestamp() if isinstance(value, datetime) else value
+                for value in row
+                if not isinstance(value, float)
+            ]
+        )
 
     def is_close(found, wanted):
         both_floats = isinstance(found, float) and isinstance(wanted, float)
@@ -89,9 +95,12 @@ def assert_same_rows(frame, expected, tolerance=1e-9):
 
     columns = frame.columns
     found, wanted = (
-        sorted((tuple(row[name] for name in columns) for row in rows), key=exact_part) for rows in (rows_of(frame), expected)
+        sorted((tuple(row[name] for name in columns) for row in rows), key=exact_part)
+        for rows in (rows_of(frame), expected)
     )
     for found_row, wanted_row in zip(found, wanted):
         if not all(map(is_close, found_row, wanted_row)):
-            pytest.fail(f"{frame.columns}\nfound  {found_row}\nwanted {wanted_row}\n({len(found)} and {len(wanted)} rows)")
+            pytest.fail(
+                f"{frame.columns}\nfound  {found_row}\nwanted {wanted_row}\n({len(found)} and {len(wanted)} rows)"
+            )
     assert len(found) == len(wanted)

@@ -6,7 +6,12 @@ from tests.support import rows_of, write_tables, written_table
 
 def test_keyword_arguments_become_typed_options():
     options = cli.build_parser().parse_args(["download_changed_files", "tables", "--limit", "3", "--dry-run"])
-    assert (options.job.__name__, options.limit, options.dry_run, options.flatten) == ("download_changed_files", 3, True, False)
+    assert (options.job.__name__, options.limit, options.dry_run, options.flatten) == (
+        "download_changed_files",
+        3,
+        True,
+        False,
+    )
     assert not cli.build_parser().parse_args(["deck_media_sync", "tables", "--no-delete"]).delete
 
 

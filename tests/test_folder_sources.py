@@ -16,8 +16,14 @@ def save(folder, files):
 
 def test_one_notebook_from_download_folders(spark, awkward):
     folders = str(awkward.folder("scan_download_folders") / "folders")
-    combined = responses_notebook(spark, awkward.data_dir, assignment_id=1, notebook="sub/é.ipynb.ipynb", folders=folders)
-    expected = [row for row in awkward.expected("responses_notebook") if row.pick("assignment_id path") == (1, "sub/é.ipynb.ipynb")]
+    combined = responses_notebook(
+        spark, awkward.data_dir, assignment_id=1, notebook="sub/é.ipynb.ipynb", folders=folders
+    )
+    expected = [
+        row
+        for row in awkward.expected("responses_notebook")
+        if row.pick("assignment_id path") == (1, "sub/é.ipynb.ipynb")
+    ]
     assert expected
     assert_same_rows(combined, expected)
 
@@ -25,16 +31,27 @@ def test_one_notebook_from_download_folders(spark, awkward):
 def test_review_exports_from_csv_files_in_another_encoding(spark, tmp_path):
     # The names and the comment are made up for the test.
     export = csv_text([[*FIXED_COLUMNS, "Comment"], ["Final", "bo", "", "Zoë", "Li", "zoe", "1", "très bien ☺"]])
-    csv_dir = save(tmp_path, {"course/_final.CSV": export.encode(), "notes.txt": export.encode(), "latin.csv": b"caf\xe9"})
+    csv_dir = save(
+        tmp_path, {"course/_final.CSV": export.encode(), "notes.txt": export.encode(), "latin.csv": b"caf\xe9"}
+    )
     answers = rows_of(survey_answers(spark, "no tables needed", csv_dir=csv_dir, encoding="UTF-8"))
     assert [row.pick("first_name section answer") for row in answers] == [("Zoë", "peer", "très bien ☺")]
 
 
 def test_a_deck_from_a_page_saved_by_a_browser(spark, tmp_path):
     # The students are made up for the test.
-    rows = [[f'<img src="./list_files/{photo}">{name}', "FF", "Registered"] for photo, name in [("1.jpg", "King, Ada"), ("2.jpg", "Li, Bo")]]
+    rows = [
+        [f'<img src="./list_files/{photo}">{name}', "FF", "Registered"]
+        for photo, name in [("1.jpg", "King, Ada"), ("2.jpg", "Li, Bo")]
+    ]
     page = class_list(HEADINGS[0], ["Student", "Class", "Status"], rows).encode()
-    html_dir = save(tmp_path / "in", {"course/list.html": page, "course/list_files/1.jpg": b"photo", "course/list_files/frame.html": page})
+    html_dir = save(
+        tmp_path / "in",
+        {"course/list.html": page, "course/list_files/1.jpg": b"photo", "course/list_files/frame.html": page},
+    )
     cards = rows_of(flashcard_deck(spark, "no tables needed", tmp_path / "out", html_dir=html_dir))
-    assert sorted(card.pick("card_no text_2 has_photo") for card in cards) == [(1, "Ada King", True), (2, "Bo Li", False)]
+    assert sorted(card.pick("card_no text_2 has_photo") for card in cards) == [
+        (1, "Ada King", True),
+        (2, "Bo Li", False),
+    ]
     assert files_below(tmp_path / "out" / "decks")[f"{cards[0].page_id}/CMPX1200 §1 Fa24/Ada King.jpg"] == b"photo"

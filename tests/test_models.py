@@ -18,7 +18,11 @@ from tests.support import assert_same_rows, frame_of, rows_of, written_table
 
 def area_under_roc(rows):
     on_time = sorted(row.risk for row in rows if not row.is_late)
-    return fmean((bisect_left(on_time, row.risk) + bisect_right(on_time, row.risk)) / 2 / len(on_time) for row in rows if row.is_late)
+    return fmean(
+        (bisect_left(on_time, row.risk) + bisect_right(on_time, row.risk)) / 2 / len(on_time)
+        for row in rows
+        if row.is_late
+    )
 
 
 def reported(spark, folder):
@@ -34,12 +38,19 @@ def test_late_risk_ranks_a_later_year(spark, data_root, tmp_path):
 
 def test_late_risk_inputs_ignore_commits_made_after_the_notice(spark):
     rng = Random(0)
-    submissions = [Row(assignment_id=number, login=f"s{student}", deadline=DEADLINE + timedelta(days=number)) for number in range(7) for student in range(30)]
+    submissions = [
+        Row(assignment_id=number, login=f"s{student}", deadline=DEADLINE + timedelta(days=number))
+        for number in range(7)
+        for student in range(30)
+    ]
 
     def around(deadline):
         return deadline + timedelta(hours=12 * rng.randrange(-8, 9))
 
-    commits = [Row(row, authored_at=around(row.deadline), committed_at=around(row.deadline)) for row in rng.choices(submissions, k=400)]
+    commits = [
+        Row(row, authored_at=around(row.deadline), committed_at=around(row.deadline))
+        for row in rng.choices(submissions, k=400)
+    ]
 
     def inputs(known):
         rows = rows_of(late_risk.examples(frame_of(spark, submissions), frame_of(spark, known)))
@@ -55,7 +66,9 @@ def test_late_risk_labels_and_reruns(spark, awkward):
     for row in awkward.expected("student_submissions"):
         if deadline := awkward.brute_force.assignments[row.assignment_id].deadline:
             times = [commit.authored_at for commit in commits[row.assignment_id, row.login]]
-            expected.append(Row(row, split="train" if deadline.year < 2025 else "test", is_late=not times or max(times) > deadline))
+            expected.append(
+                Row(row, split="train" if deadline.year < 2025 else "test", is_late=not times or max(times) > deadline)
+            )
     assert_same_rows(awkward.rows("late_risk_model").drop("risk"), expected)
     assert_same_rows(late_risk_model(spark, awkward.data_dir), rows_of(awkward.rows("late_risk_model")), tolerance=0)
 
@@ -82,17 +95,31 @@ def test_written_abilities_and_leniencies(spark, awkward):
     attempts = grouped(awkward.brute_force.required, "login")
     assert len(abilities) == len(attempts)
     for student in abilities:
-        predicted = sum(1 / (1 + (1 / chances[row.pick(PROMPT)] - 1) * math.exp(-student.ability)) for row in attempts[student.login,])
+        predicted = sum(
+            1 / (1 + (1 / chances[row.pick(PROMPT)] - 1) * math.exp(-student.ability))
+            for row in attempts[student.login,]
+        )
         assert student.n_answered - predicted == pytest.approx(student.ability, abs=1e-5)
-    assert_same_rows(written_table(spark, awkward.folder("rater_adjusted_ratings") / "leniency"), awkward.brute_force.rating_effects("rater"))
+    assert_same_rows(
+        written_table(spark, awkward.folder("rater_adjusted_ratings") / "leniency"),
+        awkward.brute_force.rating_effects("rater"),
+    )
 
 
 def test_planted_themes_are_recovered(spark):
     # The feedback is made up for the test.
-    rng, topics = Random(0), ["setup install failed laptop", "great fun puzzle enjoyed", "wording unclear confused example"]
+    rng, topics = (
+        Random(0), ["setup install failed laptop", "great fun puzzle enjoyed", "wording unclear confused example"]
+    )
     planted = {f"s{number}": rng.choice([0, 0, 1, 1, 2]) for number in range(300)}
-    texts = {login: " ".join(["The", "week", *rng.sample(topics[topic].split(), 3), f"noise{rng.randrange(80)}"]) for login, topic in planted.items()}
-    rows = [dict(assignment_id=1, path="a", prompt_idx=0, login=login, answer_text=text) for login, text in [*texts.items(), ("odd", "?!"), ("silent", None)]]
+    texts = {
+        login: " ".join(["The", "week", *rng.sample(topics[topic].split(), 3), f"noise{rng.randrange(80)}"])
+        for login, topic in planted.items()
+    }
+    rows = [
+        dict(assignment_id=1, path="a", prompt_idx=0, login=login, answer_text=text)
+        for login, text in [*texts.items(), ("odd", "?!"), ("silent", None)]
+    ]
     found = grouped(rows_of(themes.response_themes(frame_of(spark, rows), n_themes=3)), "theme_no")
     assert [row.login for row in found.pop((themes.OTHER,))] == ["odd"]
     assert sorted(sorted({planted[row.login] for row in members}) for members in found.values()) == [[0], [1], [2]]
@@ -103,4 +130,6 @@ def test_planted_themes_are_recovered(spark):
 
 @pytest.mark.parametrize("job_name", ["response_themes"])
 def test_every_answer_has_one_theme(awkward, job_name):
-    assert_same_rows(awkward.rows(job_name).select(*PROMPT.split(), "login", "answer_text"), awkward.brute_force.answered)
+    assert_same_rows(
+        awkward.rows(job_name).select(*PROMPT.split(), "login", "answer_text"), awkward.brute_force.answered
+    )

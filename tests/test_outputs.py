@@ -34,7 +34,10 @@ def test_file_time_sheets(awkward):
     for (assignment_id,), rows in grouped(awkward.expected("file_times_report"), "assignment_id").items():
         paths = [path for _, path in sorted(grouped(rows, "column_no path"))]
         times = {row.pick("repo path"): f"{row.mod_time:%Y-%m-%dT%H:%M:%SZ}" for row in rows}
-        lines = [[login, *(times.get((repo, path), "") for path in paths)] for login, repo in sorted(grouped(rows, "login repo"))]
+        lines = [
+            [login, *(times.get((repo, path), "") for path in paths)]
+            for login, repo in sorted(grouped(rows, "login repo"))
+        ]
         origin = awkward.brute_force.assignments[assignment_id].origin_repo.replace("/", " ")
         wanted[f"{assignment_id}/{origin} file times.csv"] = [["student", *paths], *lines]
     assert sheets_below(awkward.folder("file_times_report") / "sheets") == wanted
@@ -42,7 +45,9 @@ def test_file_time_sheets(awkward):
 
 def test_answer_count_sheets(awkward):
     wanted = {}
-    for (assignment_id, path), rows in grouped(in_order(awkward.expected("answer_counts"), "prompt_idx column_no"), TEMPLATE).items():
+    for (assignment_id, path), rows in grouped(
+        in_order(awkward.expected("answer_counts"), "prompt_idx column_no"), TEMPLATE
+    ).items():
         total, *prompts = grouped(rows, "prompt_idx").values()
         lines = [[cells[0].prompt_name, *(str(cell.n_answered) for cell in cells)] for cells in [*prompts, total]]
         wanted[f"{assignment_id}/{path[:-6]}_response_counts.csv"] = [["", *(cell.student for cell in total)], *lines]
@@ -52,16 +57,24 @@ def test_answer_count_sheets(awkward):
 @pytest.mark.parametrize("job_name", ["poll_results", "responses_notebook"])
 def test_poll_sheets(awkward, job_name):
     wanted = {}
-    for (assignment_id, path, index), rows in grouped(in_order(awkward.expected("poll_results"), "student login"), PROMPT).items():
+    for (assignment_id, path, index), rows in grouped(
+        in_order(awkward.expected("poll_results"), "student login"), PROMPT
+    ).items():
         name = f"{assignment_id}/{path[:-6]}/{index + 1}_{rows[0].slug.replace('/', '_')}.csv"
         wanted[name] = [["Student", "Response"], *([row.student, row.response] for row in rows)]
     assert sheets_below(awkward.folder(job_name) / "polls") == wanted
 
 
 def test_gradebook_sheets(awkward):
-    found = {name: [line[:3] for line in lines[1:]] for name, lines in sheets_below(awkward.folder("student_gradebook") / "sheets").items()}
+    found = {
+        name: [line[:3] for line in lines[1:]]
+        for name, lines in sheets_below(awkward.folder("student_gradebook") / "sheets").items()
+    }
     courses = grouped(in_order(awkward.expected("student_gradebook"), "login"), "org")
-    assert found == {f"{org}.csv": [[row.login, row.display_name, str(row.n_repos)] for row in rows] for (org,), rows in courses.items()}
+    assert found == {
+        f"{org}.csv": [[row.login, row.display_name, str(row.n_repos)] for row in rows]
+        for (org,), rows in courses.items()
+    }
 
 
 def test_readme_digests(awkward):
@@ -72,16 +85,24 @@ def test_readme_digests(awkward):
 
 def test_late_work_reports(awkward):
     wanted = {f"{row.assignment_id}.txt": "" for row in awkward.expected("late_work_report")}
-    for row in sorted(awkward.expected("lateness_summary"), key=lambda row: ["No commits", "Late", "Some late commits"].index(row.status)):
+    for row in sorted(
+        awkward.expected("lateness_summary"),
+        key=lambda row: ["No commits", "Late", "Some late commits"].index(row.status),
+    ):
         wanted[f"{row.assignment_id}.txt"] += f"{row.status}: {row.logins}\n"
-    for (key, login, _), rows in grouped(in_order(awkward.expected("late_commit_times"), "login repo authored_at"), "assignment_id login repo").items():
+    for (key, login, _), rows in grouped(
+        in_order(awkward.expected("late_commit_times"), "login repo authored_at"), "assignment_id login repo"
+    ).items():
         wanted[f"{key}.txt"] += f"  {login}:\n" + "".join(f"    {row.label}\n" for row in rows)
     assert texts_below(awkward.folder("late_work_report") / "reports") == wanted
 
 
 def test_collated_copies_keep_their_bytes(awkward):
     copies = [row for row in awkward.expected("collate_notebook_files") if row.dst]
-    wanted = {f"{row.assignment_id}/{row.dst}": awkward.brute_force.store[row.pick("assignment_id login path")].content for row in copies}
+    wanted = {
+        f"{row.assignment_id}/{row.dst}": awkward.brute_force.store[row.pick("assignment_id login path")].content
+        for row in copies
+    }
     assert files_below(awkward.folder("collate_notebook_files") / "collated") == wanted
 
 
@@ -99,7 +120,9 @@ def test_combined_notebooks_read_back(awkward, job_name):
 
 def test_notebook_pages_hold_every_cell_and_no_student_markup(awkward):
     rendered = rows_of(awkward.rows("responses_html_export"))
-    assert_same_rows(awkward.rows("responses_html_export").drop("html", "out_name"), awkward.expected("responses_notebook"))
+    assert_same_rows(
+        awkward.rows("responses_html_export").drop("html", "out_name"), awkward.expected("responses_notebook")
+    )
     pages = texts_below(awkward.folder("responses_html_export") / "pages")
     for (assignment_id, name), cells in grouped(in_order(rendered, "cell_no"), "assignment_id out_name").items():
         assert "".join(cell.html for cell in cells) in pages[f"{assignment_id}/{name}"]
@@ -111,23 +134,32 @@ def test_review_reports(awkward):
     for (survey_id,), entries in grouped(awkward.expected("peer_survey_report"), "survey_id").items():
         top, *sections = pages.pop(f"{survey_id}/review {survey_id}.html").split("<section>")
         assert f"<title>{escape(entries[0].survey_name)}</title>" in top
-        for section, rows in zip(sections, grouped(in_order(entries, "section_no question_pos"), "section_no").values(), strict=True):
+        for section, rows in zip(
+            sections, grouped(in_order(entries, "section_no question_pos"), "section_no").values(), strict=True
+        ):
             kinds, wanted = grouped(rows, "kind"), [rows[0].person_name]
             wanted += [text for row in kinds["overall",] for text in (row.question, row.own_answer)]
             for question in kinds["self",]:
-                table = in_order(grouped(kinds["peer",], "question_pos")[question.question_pos,], "teammate_name teammate")
+                table = in_order(
+                    grouped(kinds["peer",], "question_pos")[question.question_pos,], "teammate_name teammate"
+                )
                 wanted += [question.question, "Rated by teammates", "Rated teammates"]
                 wanted += [text or "" for row in table for text in (row.teammate_name, row.received, row.given)]
                 wanted += [f"Self: {question.own_answer or ''}"]
             shown = [unescape(text) for text in re.split("<[^>]*>", section)]
             assert [text for text in shown if text.strip()] == [text for text in wanted if text.strip()]
-            assert re.findall(r'<table class="(\w+)"', section) == ["integer" if row.is_integer else "text" for row in kinds["self",]]
+            assert re.findall(r'<table class="(\w+)"', section) == [
+                "integer" if row.is_integer else "text" for row in kinds["self",]
+            ]
     assert not pages
 
 
 def deck_lines(awkward, extension):
     return {
-        f"{page_id}/{name}.{extension}": [["Text 2", "Picture 1", "Text 1"], *([card.text_2, card.picture_1 or "", ""] for card in cards)]
+        f"{page_id}/{name}.{extension}": [
+            ["Text 2", "Picture 1", "Text 1"],
+            *([card.text_2, card.picture_1 or "", ""] for card in cards),
+        ]
         for (page_id, name), cards in grouped(awkward.expected("flashcard_deck"), "page_id deck_name").items()
     }
 
@@ -137,7 +169,11 @@ def test_flashcard_decks_and_their_photos(spark, awkward):
     written, sheets = files_below(folder / "decks"), deck_lines(awkward, "csv")
     assert {name: csv_rows(written.pop(name).decode()) for name in sheets} == sheets
     photos = awkward.brute_force.photos
-    assert written == {f"{card.page_id}/{card.deck_name}/{card.picture_1}": photos[card.page_id, card.picture_1] for card in cards if card.has_photo}
+    assert written == {
+        f"{card.page_id}/{card.deck_name}/{card.picture_1}": photos[card.page_id, card.picture_1]
+        for card in cards
+        if card.has_photo
+    }
     assert_same_rows(written_table(spark, folder / "without_photo"), [card for card in cards if not card.has_photo])
 
 
@@ -145,10 +181,15 @@ def test_flashcard_workbooks(spark, awkward, tmp_path):
     def lines(content):
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-        return [["".join(cell.itertext()) for cell in row] for row in parts["xl/worksheets/sheet1.xml"].iterfind(".//{*}row")]
+        return [
+            ["".join(cell.itertext()) for cell in row]
+            for row in parts["xl/worksheets/sheet1.xml"].iterfind(".//{*}row")
+        ]
 
     flashcard_deck(spark, awkward.data_dir, tmp_path, deck_format="xlsx")
-    written = {name: lines(content) for name, content in files_below(tmp_path / "decks").items() if name.endswith(".xlsx")}
+    written = {
+        name: lines(content) for name, content in files_below(tmp_path / "decks").items() if name.endswith(".xlsx")
+    }
     assert written == deck_lines(awkward, "xlsx")
 
 
@@ -171,7 +212,9 @@ def test_every_photo_gets_a_thumbnail_or_is_reported(awkward):
     thumbnails = {row.pick("page_id path"): row for row in rows_of(awkward.rows("photo_thumbnails"))}
     assert thumbnails.keys() == awkward.brute_force.photos.keys()
     for key, photo in awkward.brute_force.photos.items():
-        assert thumbnails[key].pick("status width height") == (("scaled", 75, 100) if photo else ("unreadable", None, None))
+        assert thumbnails[key].pick("status width height") == (
+            ("scaled", 75, 100) if photo else ("unreadable", None, None)
+        )
         assert not photo or (read_png(thumbnails[key].content) == read_png(photo)[0, 0]).all()
 
 
@@ -189,14 +232,19 @@ def test_every_photo_gets_a_thumbnail_or_is_reported(awkward):
 def test_unusable_inputs_are_quarantined(spark, awkward, job_name, source):
     quarantine = written_table(spark, awkward.folder(job_name) / "quarantine").drop("detail", "raw")
     is_part = quarantine.reason.isin("field_count", "no_rater", "name")
-    assert_same_rows(quarantine.where(~is_part), [row for row in awkward.expected("rejected_inputs") if row["source"] == source])
+    assert_same_rows(
+        quarantine.where(~is_part), [row for row in awkward.expected("rejected_inputs") if row["source"] == source]
+    )
     assert quarantine.where(is_part).isEmpty() == (source not in ("survey", "enrollment"))
 
 
 def test_the_quarantine_keeps_raw_inputs_and_error_messages(spark, awkward):
     rows = grouped(rows_of(written_table(spark, awkward.folder("rejected_inputs") / "quarantine")), "source")
     assert "slow down" in {row.detail for row in rows["listing",]}
-    assert all(row.raw == awkward.brute_force.store[row.input_id, *row["item"].split("/", 1)].content for row in rows["notebook",])
+    assert all(
+        row.raw == awkward.brute_force.store[row.input_id, *row["item"].split("/", 1)].content
+        for row in rows["notebook",]
+    )
 
 
 def test_skipped_assignments_and_notebooks_are_reported(spark, awkward):

@@ -27,23 +27,38 @@ from tests.support import assert_same_rows, frame_of, rows_of
 def lopsided():
     """Rows of which one group, and the null group, hold far more than a task's share."""
     rng = Random(0)
-    return [Row(group=rng.choice([None, 7, 7, rng.randrange(30)]), place=place, size=rng.randrange(4)) for place in range(3000)]
+    return [
+        Row(group=rng.choice([None, 7, 7, rng.randrange(30)]), place=place, size=rng.randrange(4))
+        for place in range(3000)
+    ]
 
 
 def test_running_sums_across_slices(scattered, lopsided):
-    expected = [Row(row, total=total) for rows in grouped(lopsided, "group").values() for row, total in zip(rows, accumulate(row.size for row in rows))]
-    assert_same_rows(with_running_sums(frame_of(scattered, lopsided), ["group"], ["place"], total=F.col("size")), expected)
+    expected = [
+        Row(row, total=total)
+        for rows in grouped(lopsided, "group").values()
+        for row, total in zip(rows, accumulate(row.size for row in rows))
+    ]
+    assert_same_rows(
+        with_running_sums(frame_of(scattered, lopsided), ["group"], ["place"], total=F.col("size")), expected
+    )
 
 
 @pytest.mark.parametrize("n", [3, 1200])
 def test_top_n(scattered, lopsided, n):
-    expected = [Row(row, rank=rank) for rows in grouped(lopsided, "group").values() for rank, row in enumerate(rows[::-1][:n], 1)]
+    expected = [
+        Row(row, rank=rank)
+        for rows in grouped(lopsided, "group").values()
+        for rank, row in enumerate(rows[::-1][:n], 1)
+    ]
     assert_same_rows(top_n(frame_of(scattered, lopsided), ["group"], [F.desc("place")], n, "rank"), expected)
 
 
 def test_batches_hold_only_whole_groups(scattered, lopsided):
     rows = frame_of(scattered, lopsided).dropna()
-    sums = map_whole_groups(rows, ["group"], lambda batch: batch.groupby("group", as_index=False)["size"].sum(), "group long, size long")
+    sums = map_whole_groups(
+        rows, ["group"], lambda batch: batch.groupby("group", as_index=False)["size"].sum(), "group long, size long"
+    )
     assert_same_rows(sums, rows_of(rows.groupBy("group").agg(F.sum("size").alias("size"))))
 
 
@@ -65,7 +80,9 @@ def test_components_of_a_long_path_a_star_and_random_links(scattered):
     links = [("path", a, b) for a, b in zip(path, path[1:])] + [("star", 399, b) for b in range(0, 400, 2)]
     links += [("random", rng.randrange(400), rng.randrange(400)) for _ in range(220)] + [("random", 5, 5)]
     nodes = [Row(scope=scope, id=number) for scope in ("path", "star", "random") for number in range(400)]
-    expected = components([node.pick("scope id") for node in nodes], [((scope, a), (scope, b)) for scope, a, b in links])
+    expected = components(
+        [node.pick("scope id") for node in nodes], [((scope, a), (scope, b)) for scope, a, b in links]
+    )
     edges = frame_of(scattered, (dict(scope=scope, a=a, b=b) for scope, a, b in [*links, ("random", 1, None)]))
     found = with_components(frame_of(scattered, nodes), edges, ["scope"], "id", "least")
     assert_same_rows(found, [Row(node, least=min(expected[node.scope, node.id])[1]) for node in nodes])
@@ -90,14 +107,21 @@ def test_generations_of_histories_that_span_many_blocks(spark):
 @pytest.mark.parametrize("max_distance", [3, 10])
 def test_edit_join_finds_all_pairs_in_crowded_and_sparse_bands(spark, max_distance):
     rng = Random(max_distance)
-    originals = ["starter code " * rng.randrange(5) + "".join(rng.choices("abcdé \n🐢", k=rng.randrange(60))) for _ in range(40)]
-    rows = [Row(group=rng.randrange(2), name=f"n{number:03}", text=edited(rng, rng.choice(originals), rng.randrange(12))) for number in range(400)]
+    originals = [
+        "starter code " * rng.randrange(5) + "".join(rng.choices("abcdé \n🐢", k=rng.randrange(60))) for _ in range(40)
+    ]
+    rows = [
+        Row(group=rng.randrange(2), name=f"n{number:03}", text=edited(rng, rng.choice(originals), rng.randrange(12)))
+        for number in range(400)
+    ]
     expected = [
         Row(a, name_a=a.name, name_b=b.name, distance=distance)
         for a, b in combinations(rows, 2)
         if a.group == b.group and (distance := edit_distance(a.text, b.text, max_distance)) is not None
     ]
-    assert_same_rows(pairs_within_edits(frame_of(spark, rows), ["group"], "name", "text", max_distance, crowded_band=6), expected)
+    assert_same_rows(
+        pairs_within_edits(frame_of(spark, rows), ["group"], "name", "text", max_distance, crowded_band=6), expected
+    )
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -16,7 +16,16 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["student_submissions", "outdated_starter_files", "roster_reconciliation", "enrollment_roster_links", "answer_cells"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "student_submissions",
+        "outdated_starter_files",
+        "roster_reconciliation",
+        "enrollment_roster_links",
+        "answer_cells",
+    ],
+)
 def test_joins_have_keys_and_python_runs_in_batches(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
 

@@ -47,7 +47,10 @@ def test_cleaned_notebooks_keep_all_but_their_outputs(awkward):
 def test_distinct_estimates_are_within_five_percent(awkward, ordinary):
     for runs in (awkward, ordinary):
         commits = runs.brute_force.table("repo_commits")
-        periods = grouped((Row(row, period=f"{row.committed_at:{form}}") for row in commits for form in ("%Y-%m", "%Y", "all")), "period")
+        periods = grouped(
+            (Row(row, period=f"{row.committed_at:{form}}") for row in commits for form in ("%Y-%m", "%Y", "all")),
+            "period",
+        )
         estimates = rows_of(runs.rows("approx_active_authors"))
         assert sorted(row.pick("period") for row in estimates) == sorted(periods)
         for row in estimates:

@@ -50,7 +50,9 @@ def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
 def test_a_rerun_replaces_its_files_and_removes_no_others(spark, tmp_path):
     root = tmp_path / "100% [out]"
     write_files(frame_of(spark, [{"file": "a/x.gz", "content": b"old"}, {"file": "b", "content": b""}]), str(root))
-    write_files(frame_of(spark, [{"file": "a/x.gz", "content": b"new"}, {"file": "../up", "content": b"in"}]), str(root))
+    write_files(
+        frame_of(spark, [{"file": "a/x.gz", "content": b"new"}, {"file": "../up", "content": b"in"}]), str(root)
+    )
     assert files_below(root) == {"a/x.gz": b"new", "b": b"", "%2E%2E/up": b"in"}
 
 
@@ -61,6 +63,12 @@ def test_overlong_names_are_shortened_and_stay_apart():
 
 def test_a_document_may_span_all_tasks(scattered, tmp_path):
     lengths = {f"{number:02}.txt": 2000 if number == 10 else number + 1 for number in range(30)}
-    fragments = [{"file": name, "position": line, "text": f"{line} é\n"} for name, length in lengths.items() for line in range(length)]
+    fragments = [
+        {"file": name, "position": line, "text": f"{line} é\n"}
+        for name, length in lengths.items()
+        for line in range(length)
+    ]
     write_documents(frame_of(scattered, Random(0).sample(fragments, len(fragments))), str(tmp_path))
-    assert files_below(tmp_path) == {name: "".join(f"{line} é\n" for line in range(length)).encode() for name, length in lengths.items()}
+    assert files_below(tmp_path) == {
+        name: "".join(f"{line} é\n" for line in range(length)).encode() for name, length in lengths.items()
+    }
