@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from classmill import jobs, streaming
-from classmill.plans.lineage import remove_scratch
+from classmill.plans.lineage import scratch_space
 from classmill.session import build_session
 from classmill.sinks.output import Output
 
@@ -67,11 +67,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "out_dir" not in inspect.signature(job).parameters:
         del options["out_dir"]
     spark = build_session()
-    try:
+    with scratch_space(spark):
         rows = job(spark, **options)
         if out_dir:
             Output(spark, out_dir).table("result").replace(rows)
         else:
             rows.show()
-    finally:
-        remove_scratch(spark)

@@ -1,7 +1,12 @@
-"""Scaling of photos with NumPy alone. It reads 8-bit PNG files without interlacing, whatever they are named."""
+"""Scaling of photos.
 
+Plain 8-bit PNG files, whatever they are named, need only NumPy. Other formats need Pillow on the executors.
+"""
+
+import io
 import struct
 import zlib
+from contextlib import suppress
 
 import numpy as np
 import pandas as pd
@@ -36,9 +41,8 @@ def thumbnail(content: ColumnOrName, longest_side: int) -> Column:
 
 
 def _scale(photo: bytes, longest_side: int) -> tuple:
-    try:
-        pixels = read_png(photo)
-    except (ValueError, LookupError, struct.error, zlib.error):
+    pixels = _read(photo)
+    if pixels is None:
         return "unreadable", None, None, None, None, photo
     height, width = pixels.shape[:2]
     new_height, new_width = (max(1, side * longest_side // max(height, width)) for side in (height, width))
@@ -47,6 +51,17 @@ def _scale(photo: bytes, longest_side: int) -> tuple:
     return "scaled", width, height, new_width, new_height, write_png(scaled)
 
 
+def _read(photo: bytes) -> np.ndarray | None:
+    with suppress(ValueError, LookupError, struct.error, zlib.error):
+        return read_png(photo)
+    with suppress(ImportError):
+        from PIL import Image
+
+        with suppress(OSError, ValueError, SyntaxError, Image.DecompressionBombError):
+            return np.asarray(Image.open(io.BytesIO(photo)).convert("RGB"))
+    return None
+
+
 def _resampling(old: int, new: int) -> np.ndarray:
     """The weights of the old pixels in each new one: a triangle filter, widened when shrinking to avoid aliasing."""
     centers = (np.arange(new) + 0.5) * old / new - 0.5

@@ -1,6 +1,6 @@
 """Fairer readings of peer ratings: weighted by the rater's own standing, or corrected for the rater's leniency.
 
-Both are many small, independent linear systems, one per team or survey. All ratings of a survey come from one
+Both are many small, independent linear systems, one per team. All ratings of a team come from one
 export, which is a single input value, so no system is larger than something that a task has already read whole.
 Spark groups the ratings, and NumPy solves a batch of systems at a time, in time linear in its ratings per step.
 """
@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.operators.peer_reviews import TEAM_KEY
+from classmill.plans.components import with_components
 from classmill.plans.groups import map_whole_groups
+from classmill.plans.lineage import materialize
+from classmill.plans.skew import with_group_totals
 
 # The part of a person's standing that comes from their teammates.
 DAMPING = 0.85
 TOLERANCE = 1e-12
+# Given its mean, a survey's teams are independent. Above this many reviews it pays to find them and solve them apart.
+LARGE_SURVEY = 50_000
 
 STANDING_SCHEMA = "survey_id bigint, username string, team string, standing double"
 EFFECTS_SCHEMA = """
@@ -56,21 +61,24 @@ def _solve_standing(rows: pd.DataFrame) -> pd.DataFrame:
     return members.assign(standing=standing)
 
 
-def rating_effects(ratings: DataFrame) -> DataFrame:
+def rating_effects(ratings: DataFrame, large_survey: int = LARGE_SURVEY) -> DataFrame:
     """Fit each rating as its survey's `mean` plus an `effect` of its evaluatee and one of its rater.
 
     The fit is least squares with a unit penalty on every effect. There is one row per survey, `role` (`person` or
     `rater`) and `username`, with the number of ratings in that role and their `raw_mean`.
     """
-    pairs = ratings.groupBy("survey_id", "rater", "person").agg(
-        F.count("*").alias("n_ratings"), F.sum("rating").alias("points")
-    )
-    return map_whole_groups(pairs, ["survey_id"], _solve_effects, EFFECTS_SCHEMA)
+    sums = F.count("*").alias("n_ratings"), F.sum("rating").alias("points")
+    pairs = materialize(ratings.groupBy("survey_id", "rater", "person").agg(*sums))
+    pairs = with_group_totals(pairs, ["survey_id"], mean=F.sum("points") / F.sum("n_ratings"), n_pairs=F.count("*"))
+    is_large = F.col("n_pairs") > large_survey
+    systems, large = pairs.where(~is_large).withColumn("team", F.lit("")), pairs.where(is_large)
+    if not large.isEmpty():
+        links = large.withColumnsRenamed({"rater": "a", "person": "b"})
+        systems = systems.unionByName(with_components(large, links, ["survey_id"], "rater", "team"))
+    return map_whole_groups(systems, TEAM_KEY, _solve_effects, EFFECTS_SCHEMA)
 
 
 def _solve_effects(pairs: pd.DataFrame) -> pd.DataFrame:
-    sums = pairs.groupby("survey_id")[["points", "n_ratings"]].transform("sum")
-    pairs = pairs.assign(mean=sums["points"] / sums["n_ratings"])
     ends = pairs.melt(["survey_id", "n_ratings", "points", "mean"], ["person", "rater"], "role", "username")
     effects = ends.groupby(["survey_id", "role", "username", "mean"], sort=False, as_index=False).sum()
     own = _codes(ends, "survey_id", "role", "username")

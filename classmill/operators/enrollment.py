@@ -67,18 +67,16 @@ def roster_links(nicknamed: DataFrame, names: DataFrame) -> DataFrame:
 
 def class_saves(parsed: DataFrame, students: DataFrame) -> DataFrame:
     """One row per page with a valid table and heading, with the distinct `full_names` registered on it."""
-    saves = parsed.where(F.isnotnull("rows") & F.isnotnull("course")).select(
-        "page_id", "org", "course.title", "saved_at"
-    )
-    return saves.join(
-        students.groupBy("page_id").agg(F.collect_set("full_name").alias("full_names")), "page_id", "left"
-    )
+    valid = parsed.where(F.isnotnull("rows") & F.isnotnull("course"))
+    registered = students.groupBy("page_id").agg(F.collect_set("full_name").alias("full_names"))
+    return valid.select("page_id", "org", "course.title", "saved_at").join(registered, "page_id", "left")
 
 
 def enrollment_history(saves: DataFrame) -> DataFrame:
     """One row per student and unbroken run of saves of a class list on which they are registered.
 
     Within a run, the save's number in the class and its number among the student's saves differ by a constant.
+    Both windows hold at most one narrow row per save of one class list, however many students it has.
     """
     of_class = Window.partitionBy(*CLASS_KEY).orderBy("saved_at", "page_id")
     of_student = Window.partitionBy(*CLASS_KEY, "full_name").orderBy("save_no")

@@ -96,7 +96,7 @@ def _plausible_pairs(shorter: DataFrame, longer: DataFrame, on: list[str], max_d
     # An edit destroys at most three trigrams, and so accounts for at most three bits that only one side has.
     only_b = reduce(add, (F.bit_count(F.col(f"b.{word}").bitwiseAND(F.bitwise_not(f"a.{word}"))) for word in SKETCH))
     is_plausible = is_in_order & (gap <= max_distance) & (only_b <= 3 * max_distance)
-    return shorter.alias("a").join(longer.alias("b"), on).where(is_plausible)
+    return lookup_join(shorter.alias("a"), longer.alias("b"), on).where(is_plausible)
 
 
 def _ids(pairs: DataFrame) -> DataFrame:
@@ -122,9 +122,8 @@ def _by_chunk(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_dist
     def zone(at: Column) -> Column:
         return F.floor(at / (2 * max_distance + 1))
 
-    chunks = pieces(
-        offered, F.regexp_extract_all("text", concat("(?s).{", width, "}"), 0)
-    ).withColumn("place", place * width)
+    disjoint = F.regexp_extract_all("text", concat("(?s).{", width, "}"), 0)
+    chunks = pieces(offered, disjoint).withColumn("place", place * width)
     counted = with_group_totals(chunks, ["piece"], frequency=F.count("*"))
     rarest = materialize(
         top_n(counted, ["id", "band"], ["frequency", "piece", "place"], max_distance + 1, "rarity")
@@ -132,8 +131,7 @@ def _by_chunk(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_dist
         .withColumn("tile", F.pmod(F.xxhash64("id"), F.ceil(F.col("frequency") / TILE_TEXTS)))
     )
     key = ["piece", "zone", "tile"]
-    grams = lookup_join(
-        pieces(texts, _grams(width)).withColumn("zone", zone(place)), rarest.select(key).distinct(), key[:2]
-    )
-    pairs = _plausible_pairs(rarest, grams, key, max_distance)
+    grams = pieces(texts, _grams(width)).withColumn("zone", zone(place))
+    probes = lookup_join(grams, rarest.select(key).distinct(), ["piece", "zone"])
+    pairs = _plausible_pairs(rarest, probes, key, max_distance)
     return _ids(pairs.where(F.abs(F.col("a.place") - F.col("b.place")) <= max_distance)).distinct()

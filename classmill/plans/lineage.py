@@ -1,11 +1,10 @@
 """Computing things once: intermediate tables that survive a lost executor, and expressions that stay put."""
 
 import tempfile
-import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -17,10 +16,8 @@ from classmill.session import is_local
 from classmill.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-# For each application of this process, the folder that it has made in each shared folder.
-_scratch_folders: defaultdict[str, dict[str, OwnFolder]] = defaultdict(dict)
-_scratch_lock = threading.Lock()
+# A local property, so that threads started by `run_together` and by streams inherit it.
+SCRATCH_PROPERTY = "classmill.scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,17 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    with _scratch_lock:
-        parent, folders = shared_folder(spark), _scratch_folders[spark.sparkContext.applicationId]
-        if parent not in folders:
-            folders[parent] = OwnFolder(spark, parent, "classmill")
-    return f"{folders[parent].uri}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the current `scratch_space`, or else in this application's part of the shared folder."""
+    context = spark.sparkContext
+    folder = context.getLocalProperty(SCRATCH_PROPERTY) or f"{shared_folder(spark)}/classmill-{context.applicationId}"
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate tables in a new folder, and remove it when the block ends.
 
-def remove_scratch(spark: SparkSession) -> None:
-    """Remove this application's intermediate tables. DataFrames that read them become unusable."""
-    for folder in _scratch_folders.pop(spark.sparkContext.applicationId, {}).values():
+    Results must be written or collected inside the block, since they may read those tables.
+    """
+    context, folder = spark.sparkContext, OwnFolder(spark, shared_folder(spark), "classmill")
+    outer = context.getLocalProperty(SCRATCH_PROPERTY)
+    context.setLocalProperty(SCRATCH_PROPERTY, folder.uri)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCRATCH_PROPERTY, outer)
         folder.remove()
 
 

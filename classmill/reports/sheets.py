@@ -15,7 +15,7 @@ from classmill.operators.responses import notebook_stem
 from classmill.plans.skew import with_group_totals
 from classmill.reports.fragments import Position, combine, fragments, once_per_file
 
-HEADER, BODY = 0, 1
+HEADER, BODY, END = 0, 1, 2
 
 
 def table_sheet(rows: DataFrame, file: Column, order: Position, columns: Mapping[str, Column]) -> DataFrame:
@@ -26,36 +26,44 @@ def table_sheet(rows: DataFrame, file: Column, order: Position, columns: Mapping
     )
 
 
-def matrix_sheet(cells: DataFrame, corner: str) -> DataFrame:
-    """Lay out sparse cells as a grid without pivoting, so that every file has its own columns, however many.
+def matrix_sheet(cells: DataFrame, corner: str, has_gaps: bool) -> DataFrame:
+    """Lay out cells as a grid without pivoting, so that every file has its own columns, however many.
 
     A cell has `file`, `row` to sort by, `row_label`, `column_no` (from 1, none unused), `column_label` and `value`.
-    It writes the commas that lead up to it, and the last cell of a row also writes those that are left.
+    Unless the grid `has_gaps`, every row has a cell in every column.
     """
-    column_no, across = F.col("column_no"), Window.partitionBy("file", "row").orderBy("column_no")
-    previous, following = F.lag(column_no).over(across), F.lead(column_no).over(across)
-    text = F.concat_ws(
+    file, column_no, is_first = F.col("file"), F.col("column_no"), F.col("previous_no") == 0
+    heading = concat(F.when(column_no == 1, corner + ",").otherwise(","), csv_text.quote(F.col("column_label")))
+    placed = (
+        _with_gaps(cells) if has_gaps else cells.withColumns({"previous_no": column_no - 1, "n_trailing": F.lit(0)})
+    )
+    entry = F.concat_ws(
         "",
-        F.when(previous.isNull(), csv_text.quote(F.col("row_label"))),
-        F.repeat(F.lit(","), column_no - F.zeroifnull(previous)),
+        F.when(is_first, concat("\n", csv_text.quote(F.col("row_label")))),
+        F.repeat(F.lit(","), column_no - F.col("previous_no")),
         csv_text.quote(F.col("value")),
-        F.when(following.isNull(), concat(F.repeat(F.lit(","), F.col("n_columns") - column_no), "\n")),
+        F.repeat(F.lit(","), "n_trailing"),
     )
-    body = with_group_totals(cells, ["file"], n_columns=F.max(column_no)).withColumn("text", text)
-    heading = concat(F.when(column_no == 1, corner + ",").otherwise(","), csv_text.quote(F.col("column_label")))
-    file = F.col("file")
     return combine(
         once_per_file(
             cells,
             file,
             ([HEADER, None, column_no], heading),
-            ([BODY, None, column_no], F.when(column_no == 1, "\n").otherwise("")),
+            ([END], F.when(column_no == 1, "\n").otherwise("")),
             using=["column_no", "column_label"],
         ),
-        fragments(body, file, ([BODY, "row", column_no], F.col("text"))),
+        fragments(placed, file, ([BODY, "row", column_no], entry)),
     )
 
 
+def _with_gaps(cells: DataFrame) -> DataFrame:
+    """Add the column of the row's previous cell, and to a row's last cell the number of empty ones that follow."""
+    across = Window.partitionBy("file", "row").orderBy("column_no")
+    n_trailing = F.when(F.lead("column_no").over(across).isNull(), F.col("n_columns") - F.col("column_no")).otherwise(0)
+    sized = with_group_totals(cells, ["file"], n_columns=F.max("column_no"))
+    return sized.withColumns({"previous_no": F.lag("column_no", 1, 0).over(across), "n_trailing": n_trailing})
+
+
 def mod_time_matrix(times: DataFrame) -> DataFrame:
     """Per assignment, a sheet of students by files that holds the time of each last change."""
     name = concat(F.translate("origin_repo", "./", "  "), " file times.csv")
@@ -67,7 +75,7 @@ def mod_time_matrix(times: DataFrame) -> DataFrame:
         F.col("path").alias("column_label"),
         format_instant("mod_time", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("value"),
     )
-    return matrix_sheet(cells, "student")
+    return matrix_sheet(cells, "student", has_gaps=True)
 
 
 def answer_count_matrix(counts: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ def answer_count_matrix(counts: DataFrame) -> DataFrame:
         F.col("student").alias("column_label"),
         F.col("n_answered").alias("value"),
     )
-    return matrix_sheet(cells, "")
+    return matrix_sheet(cells, "", has_gaps=False)
 
 
 def poll_sheets(results: DataFrame) -> DataFrame:

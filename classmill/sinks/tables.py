@@ -1,16 +1,15 @@
 """Parquet result tables that a stopped job cannot leave half-written.
 
 Every write goes to a new, numbered folder below the table's path and counts once Spark has marked it complete.
-A folder holds either the full table or the rows changed since the previous one. Nothing is overwritten or
-removed, so readers are never disturbed and an upsert costs only as much as its changes. A table must have only one
-writer at a time.
+A folder holds either the full table or the rows that changed. Nothing is overwritten or removed, so readers are
+never disturbed and an upsert costs only as much as its changes. A table must have only one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +20,25 @@ from classmill import storage
 from classmill.plans.lineage import materialize
 from classmill.plans.skew import last_per_key, lookup_join
 
-VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)-\w+")
-# After this many change folders in a row the table is also written in full, which keeps reads cheap.
-MAX_CHANGE_FOLDERS = 16
+VERSION_FOLDER = re.compile(r"(\d+)-(?:full|last(\d+))-\w+")
+# The changes of every 16 versions are also written as one folder, as are those of every 256, and so on. So a read
+# opens few folders however long a stream has run, and a row is rewritten only a few times.
+MERGE_EVERY = 16
 DELETED = "_deleted"
 
 
 class Folder(NamedTuple):
-    """One complete write."""
+    """One complete write, which holds the changes of the last `span` versions up to `version`."""
 
     version: int
-    is_full: bool
+    span: float
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        """Whether the folder holds the whole table."""
+        return self.span == math.inf
+
 
 class VersionedTable:
     """A result table at `path`.
@@ -49,16 +54,12 @@ class VersionedTable:
     @property
     def version(self) -> int | None:
         """The number of the last complete write, or None if there is none."""
-        return next((folder.version for folder in self._newest_first()), None)
+        return next((folder.version for folder in self._folders()), None)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table's rows, or those it had before the given version was written."""
-        rows, changes = self.base, []
-        for folder in self._newest_first(before):
-            if folder.is_full:
-                rows = self._scan(folder)
-                break
-            changes.append(folder)
+        changes = list(self._folders(before=before))
+        rows = self._scan(changes.pop()) if changes and changes[-1].is_full else self.base
         if changes:
             return self._with_changes(rows, changes)
         if rows is None:
@@ -66,15 +67,16 @@ class VersionedTable:
         return rows
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows that were upserted after that version and are still there."""
-        later = takewhile(lambda folder: folder.version > version, self._newest_first())
-        changes = [folder for folder in later if not folder.is_full]
-        return self._with_changes(None, changes) if changes else self.read().limit(0)
+        """The rows that were written after that version and are still there."""
+        changes = list(self._folders(after=version))
+        if not changes:
+            return self.read().limit(0)
+        return self.read() if changes[-1].is_full else self._with_changes(None, changes)
 
     def groups_changed_since(self, version: int, group: Sequence[str]) -> DataFrame:
         """All written rows that agree in `group` with a row that was upserted after that version."""
         changed = self.written_since(version)
-        if not any(self._newest_first(before=version + 1)):
+        if not any(self._folders(before=version + 1)):
             return changed
         return lookup_join(self.read(), changed.select(*group).distinct(), group, "left_semi")
 
@@ -98,10 +100,12 @@ class VersionedTable:
         if deleted is not None:
             marks = deleted.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes, "changes", version)
-        unmerged = takewhile(lambda folder: not folder.is_full, self._newest_first())
-        if self.key and len(list(unmerged)) > MAX_CHANGE_FOLDERS:
-            self._write(self.read(), "full", version)
+        self._write(changes, "last1", version)
+        span = MERGE_EVERY
+        while span <= version and version % span == 0:
+            recent = [folder for folder in self._folders(after=version - span) if not folder.is_full]
+            self._write(self._net_changes(recent), f"last{span}", version)
+            span *= MERGE_EVERY
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the only written rows that agree with one of `groups` in all of its columns."""
@@ -123,12 +127,15 @@ class VersionedTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
 
-    def _newest_first(self, before: int | None = None) -> Iterator[Folder]:
-        """The complete folders. Of two with the same version, the full one comes first."""
-        for name in reversed(storage.list_names(self.spark, self.path)):
-            match, path = VERSION_FOLDER.fullmatch(name), f"{self.path}/{name}"
-            if match and (before is None or int(match[1]) < before) and storage.is_file(self.spark, f"{path}/_SUCCESS"):
-                yield Folder(int(match[1]), match[2] == "full", path)
+    def _folders(self, after: float = -1, before: float = math.inf) -> Iterator[Folder]:
+        """The fewest complete folders that hold the versions between the two, newest first, back to a full one."""
+        names = filter(None, map(VERSION_FOLDER.fullmatch, storage.list_names(self.spark, self.path)))
+        folders = (Folder(int(name[1]), float(name[2] or math.inf), f"{self.path}/{name[0]}") for name in names)
+        for folder in sorted(folders, reverse=True):
+            fits = after < folder.version < before and (folder.is_full or folder.version - folder.span >= after)
+            if fits and storage.is_file(self.spark, f"{folder.path}/_SUCCESS"):
+                yield folder
+                before = folder.version - folder.span + 1
 
     def _scan(self, *folders: Folder) -> DataFrame:
         reader = self.spark.read
@@ -137,11 +144,15 @@ class VersionedTable:
             reader = reader.schema(schema if folders[0].is_full else schema.add(DELETED, "boolean"))
         return reader.parquet(*(folder.path for folder in folders))
 
+    def _net_changes(self, folders: list[Folder]) -> DataFrame:
+        if not self.key or len(folders) == 1:
+            return self._scan(*folders)
+        scans = (self._scan(folder).withColumn("_version", F.lit(folder.version)) for folder in folders)
+        changes = reduce(DataFrame.unionByName, scans)
+        return last_per_key(changes, self.key, ["_version"]).select(changes.columns).drop("_version")
+
     def _with_changes(self, rows: DataFrame | None, folders: list[Folder]) -> DataFrame:
-        changes = self._scan(*folders)
-        if self.key and len(folders) > 1:
-            scans = (self._scan(folder).withColumn("_version", F.lit(folder.version)) for folder in folders)
-            changes = last_per_key(reduce(DataFrame.unionByName, scans), self.key, ["_version"]).select(changes.columns)
+        changes = self._net_changes(folders)
         upserted = changes.where(~F.col(DELETED)).drop(DELETED)
         if rows is None:
             return upserted

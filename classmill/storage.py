@@ -32,11 +32,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of modest size; none if the folder does not exist."""
+    """The names in a folder of modest size; none if the folder does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return [status.getPath().getName() for status in system.listStatus(location)]
 
 
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:

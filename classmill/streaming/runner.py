@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from classmill.plans.lineage import materialize, run_for_effect
+from classmill.plans.lineage import materialize, run_for_effect, scratch_space
 from classmill.session import set_if_unset
 from classmill.sinks.output import Output
 from classmill.sinks.tables import VersionedTable
@@ -32,11 +32,16 @@ def run_stream(
 
     Returns once the input that is there has been read. With `every_seconds` it keeps looking for more.
     """
-    set_if_unset(rows.sparkSession, STATE_DEFAULTS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(output.spark):
+            write(batch, batch_id + 1)
+
+    set_if_unset(output.spark, STATE_DEFAULTS)
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     query = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write(batch, batch_id + 1))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", output.path("checkpoint"))
         .trigger(**trigger)
         .start()

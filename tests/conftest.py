@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from classmill.cli import all_jobs
 from classmill.plain_sql import statements
-from classmill.plans.lineage import materialize, remove_scratch
+from classmill.plans.lineage import materialize, scratch_space
 from classmill.session import apply_defaults, build_session
 from tests.brute_force import Expected
 from tests.samples import awkward_tables
@@ -26,8 +27,8 @@ def spark():
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    remove_scratch(session)
+    with scratch_space(session):
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -59,7 +60,9 @@ class Runs:
     def run_all(self, names):
         """On tables this small a job mostly waits for planning, so several are run side by side."""
         with ThreadPoolExecutor(5) as pool:
-            self._results |= {name: pool.submit(self._run, name) for name in names if name not in self._results}
+            for name in names:
+                if name not in self._results:
+                    self._results[name] = pool.submit(inheritable_thread_target(self.spark)(self._run), name)
 
     def rows(self, name):
         self.run_all([name])
@@ -76,7 +79,7 @@ class Runs:
 def _runs_for_selected_tests(request, spark, data_dir, out_root):
     runs = Runs(spark, data_dir, out_root)
     users = [item for item in request.session.items if {request.fixturename, "job_name"} <= set(item.fixturenames)]
-    runs.run_all(dict.fromkeys(item.callspec.params["job_name"] for item in users))
+    runs.run_all(item.callspec.params["job_name"] for item in users)
     return runs
 
 

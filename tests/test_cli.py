@@ -23,8 +23,7 @@ def test_every_job_has_help(capsys):
         assert "--out-dir" in capsys.readouterr().out and name in parser.format_help()
 
 
-def test_a_job_writes_its_result(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "remove_scratch", lambda session: None)
+def test_a_job_writes_its_result(spark, tmp_path):
     cli.main(["site_capture_worklist", write_tables(tmp_path / "in"), "--out-dir", str(tmp_path), "--extra-name", "me"])
     shots = {row.pick("url image_file") for row in rows_of(written_table(spark, tmp_path / "result"))}
     assert shots == {("http://localhost:3000", "me.png"), ("http://localhost:3000", "me-iphone-8.png")}

@@ -1,5 +1,6 @@
 """Jobs give the same rows from folders of raw files as from the tables."""
 
+from classmill.jobs.courses import roster_names, site_capture_worklist
 from classmill.jobs.enrollment import flashcard_deck
 from classmill.jobs.notebooks import responses_notebook
 from classmill.jobs.reviews import survey_answers
@@ -38,6 +39,17 @@ def test_review_exports_from_csv_files_in_another_encoding(spark, tmp_path):
     assert [row.pick("first_name section answer") for row in answers] == [("Zoë", "peer", "très bien ☺")]
 
 
+def test_rosters_and_site_lists_from_files(spark, tmp_path):
+    # The student is made up for the test.
+    csv_dir = save(
+        tmp_path, {"course/list.csv": b"First,Last,GitHub Login,Heroku URL\nAda,King,ada,https://a.example/\n"}
+    )
+    names = rows_of(roster_names(spark, "no tables needed", csv_dir=csv_dir))
+    assert [row.pick("org login display_name") for row in names] == [("course", "ada", "Ada King")]
+    shots = rows_of(site_capture_worklist(spark, "no tables needed", csv_dir=csv_dir))
+    assert sorted(row.image_file for row in shots) == ["Ada-iphone-8.png", "Ada.png"]
+
+
 def test_a_deck_from_a_page_saved_by_a_browser(spark, tmp_path):
     # The students are made up for the test.
     rows = [

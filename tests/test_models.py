@@ -8,8 +8,10 @@ from statistics import fmean
 
 import pytest
 
+from classmill.coursework import Coursework
 from classmill.jobs.models import comment_rating_model, late_risk_model
-from classmill.models import late_risk, themes
+from classmill.models import late_risk, peer_credit, themes
+from classmill.operators.peer_reviews import peer_ratings
 from tests.brute_force.common import Row, grouped
 from tests.brute_force.notebooks import PROMPT
 from tests.samples.repos import DEADLINE
@@ -106,6 +108,17 @@ def test_written_abilities_and_leniencies(spark, awkward):
     )
 
 
+def test_a_large_survey_is_solved_team_by_team(spark, awkward):
+    ratings = peer_ratings(Coursework(spark, awkward.data_dir).survey_records)
+    sizes = sorted(
+        len(grouped(rows, "rater person"))
+        for rows in grouped(awkward.brute_force.ratings("peer"), "survey_id").values()
+    )
+    assert sizes[0] < sizes[-1]
+    adjusted = peer_credit.adjusted_ratings(peer_credit.rating_effects(ratings, large_survey=sizes[0]))
+    assert_same_rows(adjusted, awkward.expected("rater_adjusted_ratings"))
+
+
 def test_planted_themes_are_recovered(spark):
     # The feedback is made up for the test.
     rng, topics = (

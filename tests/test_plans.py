@@ -12,11 +12,11 @@ from classmill.plans.chains import chain_ends
 from classmill.plans.components import with_components
 from classmill.plans.edit_join import pairs_within_edits
 from classmill.plans.groups import map_whole_groups
-from classmill.plans.lineage import materialize, shared_folder
+from classmill.plans.lineage import materialize, materialize_all, scratch_space, shared_folder
 from classmill.plans.ranking import top_n, with_running_sums
 from classmill.plans.skew import with_group_totals
 from classmill.session import apply_defaults
-from classmill.storage import qualified
+from classmill.storage import is_file, qualified
 from tests.brute_force.common import Row, components, edit_distance, grouped
 from tests.brute_force.histories import generations
 from tests.samples.notebooks import edited
@@ -124,9 +124,12 @@ def test_edit_join_finds_all_pairs_in_crowded_and_sparse_bands(spark, max_distan
     )
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    shared = qualified(spark, shared_folder(spark))
-    assert all(qualified(spark, file).startswith(shared) for file in materialize(spark.range(5)).inputFiles())
+def test_intermediate_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
+    kept = materialize(spark.range(5))
+    with scratch_space(spark):
+        file = materialize_all(spark.range(5))[0].inputFiles()[0]
+        assert qualified(spark, file).startswith(qualified(spark, shared_folder(spark)))
+    assert not is_file(spark, file) and kept.count() == 5
 
 
 def test_a_cluster_must_name_a_shared_folder():

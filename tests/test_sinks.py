@@ -18,17 +18,21 @@ def as_dict(frame):
     return {row.key: row.value for row in rows}
 
 
-def test_upserts_overlay_the_base_until_the_table_is_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
+def test_upserts_overlay_the_base_and_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
     table = VersionedTable(spark, tmp_path, ["key"], base=pairs(spark, a=1, b=1, c=1))
     table.upsert(pairs(spark, a=2, d=2), deleted=pairs(spark, b=0))
     table.upsert(pairs(spark, b=3), deleted=pairs(spark, d=0))
     assert as_dict(table.read()) == {"a": 2, "b": 3, "c": 1}
     assert as_dict(table.written_since(1)) == {"b": 3}
     table.upsert(pairs(spark, e=4))
-    assert as_dict(VersionedTable(spark, tmp_path, ["key"]).read()) == {"a": 2, "b": 3, "c": 1, "e": 4}
+    table.upsert(pairs(spark, e=5), deleted=pairs(spark, c=0))
+    assert as_dict(table.read()) == {"a": 2, "b": 3, "e": 5}
+    assert all("-last4-" in file for file in table.read().inputFiles())
     assert as_dict(table.read(before=2)) == {"a": 2, "c": 1, "d": 2}
-    assert as_dict(table.written_since(2)) == {"e": 4}
+    assert as_dict(table.written_since(2)) == {"e": 5}
+    table.replace(table.read())
+    assert as_dict(VersionedTable(spark, tmp_path, ["key"], base=pairs(spark, z=0)).read()) == {"a": 2, "b": 3, "e": 5}
 
 
 def test_a_version_is_written_once_and_an_unfinished_one_is_ignored(spark, tmp_path):
@@ -36,7 +40,7 @@ def test_a_version_is_written_once_and_an_unfinished_one_is_ignored(spark, tmp_p
     table.upsert(pairs(spark, a=1), version=1)
     table.upsert(pairs(spark, a=1), version=1)
     writer = pairs(spark, lost=0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(str(tmp_path / "0000000002-changes-unfinished"))
+    writer.parquet(str(tmp_path / "0000000002-last1-unfinished"))
     assert table.version == 1
     table.upsert(pairs(spark, b=2), version=2)
     assert as_dict(table.read()) == {"a": 1, "b": 2}
