@@ -21,7 +21,8 @@ BLOCK_KINDS = [
     rf"{TEXT_LINE}(?:\n(?!{FENCE}|{HEADING}|{BULLET}){TEXT_LINE})*+",
 ]
 BLOCK = rf"(?md)^(?:{'|'.join(BLOCK_KINDS)})"
-CODE_OR_PROSE = r"`[^`\n]++`|`|[^`]++"
+CODE_SPAN = r"(`++)[^`\n]++\1"
+CODE_OR_PROSE = rf"{CODE_SPAN}|`++|[^`]++"
 EMPHASIS = {r"\*\*(?=\S)([^*\n]++)\*\*": "<strong>$1</strong>", r"\*(?=\S)([^*\n]++)(?<=\S)\*": "<em>$1</em>"}
 
 
@@ -52,4 +53,4 @@ def _span_html(span: Column) -> Column:
     prose = span
     for pattern, replacement in EMPHASIS.items():
         prose = F.regexp_replace(prose, pattern, replacement)
-    return F.when(span.like("`%`"), concat("<code>", F.btrim(span, F.lit("`")), "</code>")).otherwise(prose)
+    return F.when(span.rlike(CODE_SPAN), concat("<code>", F.btrim(span, F.lit("`")), "</code>")).otherwise(prose)

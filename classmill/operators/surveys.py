@@ -100,7 +100,8 @@ def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
         item=concat("record ", F.col("record_no")),
     )
     first_question = F.element_at("places", -1) + 2
-    return files.select("*", F.inline_outer(F.filter("records", _is_not_corrected))).select(
+    rows = files.select("*", F.inline_outer(F.filter("records", _is_not_corrected)))
+    return rows.where(F.isnotnull("record_no") | F.isnotnull("rejection")).select(
         *EXPORT_COLUMNS,
         "survey_name",
         "rater",

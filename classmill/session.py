@@ -9,6 +9,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Some columns hold whole files, of which Spark's usual 4096 per batch could fill an executor's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # JSON may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
