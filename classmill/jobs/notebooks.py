@@ -122,7 +122,7 @@ def top_poll_responses(spark: SparkSession, data_dir: str, *, places: int = 5) -
 
 
 def _extract_chosen(
-    data: Coursework, assignment_id: int | None, notebook: str | None, folders: str | None
+    data: Coursework, assignment_id: int | None, notebook: str | None, folders: str | None, with_json: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """The chosen notebooks, parsed once for all outputs of a job, and the answers in them."""
     files = scan_submissions(data.spark, folders, notebooks.SUFFIX) if folders else data.notebook_files
@@ -130,8 +130,8 @@ def _extract_chosen(
         files = files.where(F.col("assignment_id") == assignment_id)
     if notebook is not None:
         files = files.where(F.col("path") == notebook)
-    parsed = materialize(notebooks.parse_notebooks(files, with_json=True))
-    return parsed, answers.extract_answers(parsed, materialize(answers.build_prompts(parsed)))
+    parsed = materialize(notebooks.parse_notebooks(files, with_json))
+    return parsed, answers.extract_answers(parsed, answers.build_prompts(parsed))
 
 
 def _write_notebooks(cells: DataFrame, parsed: DataFrame, output: Output) -> DataFrame:
@@ -195,7 +195,7 @@ def responses_html_export(
     folders: str | None = None,
 ) -> DataFrame:
     """Render every combined responses notebook as a web page under `pages`. Returns the HTML of each cell."""
-    parsed, extracted = _extract_chosen(Coursework(spark, data_dir), assignment_id, notebook, folders)
+    parsed, extracted = _extract_chosen(Coursework(spark, data_dir), assignment_id, notebook, folders, with_json=False)
     rendered = materialize(pages.rendered_cells(responses.distinct_responses(extracted, parsed)))
     Output(spark, out_dir).write(
         tables={"quarantine": quarantined(parsed)}, documents={"pages": pages.notebook_pages(rendered)}

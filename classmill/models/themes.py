@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.text import terms
 from classmill.operators.answers import ANSWER_KEY, PROMPT_KEY, answered
-from classmill.plans.lineage import materialize
+from classmill.plans.lineage import materialize, with_computed
 from classmill.plans.ranking import top_n
 from classmill.plans.skew import lookup_join
 
@@ -28,19 +28,17 @@ def response_themes(answers: DataFrame, n_themes: int = 5, n_examples: int = 3,
     """
     if n_themes < 1 or n_passes < 1:
         raise ValueError("At least one theme and one pass are needed")
-    texts = materialize(answered(answers).select(*ANSWER_KEY, "answer_text", _content_words().alias("words")))
+    texts = materialize(_with_words(answered(answers).select(*ANSWER_KEY, "answer_text")))
     weights = materialize(_word_weights(texts))
     members = _seed_members(weights, n_themes)
     for _ in range(n_passes):
         centers = materialize(_centers(weights, members))
         members = _nearest(weights, centers)
     placed = materialize(texts.drop("words").join(members, ANSWER_KEY, "left").fillna({"theme": "", "similarity": 0.0}))
-    examples = top_n(placed, THEME_KEY, [F.desc("similarity"), "login"], n_examples, "example_no").select(
-        *ANSWER_KEY, "example_no"
-    )
+    examples = top_n(placed, THEME_KEY, [F.desc("similarity"), "login"], n_examples, "example_no")
     return (
         lookup_join(placed, _descriptions(placed, centers), THEME_KEY)
-        .join(examples, ANSWER_KEY, "left")
+        .join(examples.select(*ANSWER_KEY, "example_no"), ANSWER_KEY, "left")
         .select(
             *ANSWER_KEY,
             "theme_no",
@@ -53,12 +51,12 @@ def response_themes(answers: DataFrame, n_themes: int = 5, n_examples: int = 3,
     )
 
 
-def _content_words() -> Column:
-    """An answer's distinct words without stop words, unless, as with a plain "no", nothing else is left."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    words = F.array_distinct(terms("answer_text"))
-    content = F.array_except(words, stop_words)
-    return F.when(F.array_size(content) > 0, content).otherwise(words)
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add each answer's distinct `words` without stop words, unless, as with a plain "no", nothing else is left."""
+    remover = StopWordsRemover(inputCol="terms", outputCol="words", caseSensitive=True)
+    split = remover.transform(with_computed(texts, "terms", F.array_distinct(terms("answer_text"))))
+    words = F.when(F.array_size("words") > 0, F.col("words")).otherwise(F.col("terms"))
+    return split.withColumn("words", words).drop("terms")
 
 
 def _word_weights(texts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from classmill.functions.text import ColumnOrName, first_line, null_if_empty, strip
 from classmill.operators.notebooks import TEMPLATE_KEY, notebook_cells, of_students, templates
 from classmill.operators.quarantine import accepted
-from classmill.plans.lineage import with_computed
+from classmill.plans.lineage import materialize, with_computed
 from classmill.plans.skew import lookup_join
 
 PROMPT_KEY = [*TEMPLATE_KEY, "prompt_idx"]
@@ -43,7 +43,7 @@ def build_prompts(notebooks: DataFrame) -> DataFrame:
     numbered_title = F.concat_ws(". ", "number", null_if_empty(F.regexp_extract("text", TITLE_PATTERN, 1)))
     until_prompt = F.col("allow_multi_cell") & F.isnotnull("next_text")
     to_end = F.col("allow_multi_cell") & (F.col("pos") == F.col("n_cells") - 1)
-    return questions.select(
+    prompts = questions.select(
         *TEMPLATE_KEY,
         (F.col("number") - 1).alias("prompt_idx"),
         F.coalesce(null_if_empty("problem"), numbered_title).alias("prompt_name"),
@@ -54,6 +54,8 @@ def build_prompts(notebooks: DataFrame) -> DataFrame:
         F.when(until_prompt, F.col("next_text")).alias("stop_text"),
         F.col("pos").alias("prompt_pos"),
     )
+    # Written out, the prompts show Spark their true size. If it can broadcast them, no notebook has to move.
+    return materialize(prompts)
 
 
 def is_required() -> Column:

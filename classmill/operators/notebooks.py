@@ -43,7 +43,7 @@ def of_students(rows: DataFrame) -> DataFrame:
 def parse_notebooks(files: DataFrame, with_json: bool = False) -> DataFrame:
     """Each notebook's `cell_types`, `texts` and `metadata`, or its `rejection`.
 
-    `with_json` adds what it takes to write notebooks again: `cell_json` with outputs emptied, the top-level
+    `with_json` fills in what it takes to write notebooks again: `cell_json` with outputs emptied, the top-level
     `other_fields` as a JSON object, and `output_counts`, the number of outputs that each cell had.
     """
     text = F.try_validate_utf8(F.col("content").cast("string"))
@@ -55,7 +55,7 @@ def parse_notebooks(files: DataFrame, with_json: bool = False) -> DataFrame:
         _of_each_cell("cell_type", "string").alias("cell_types"),
         F.transform("sources", _source_text).alias("texts"),
         _of_each_cell("metadata", "variant").alias("metadata"),
-        *(_json_columns() if with_json else []),
+        *(_json_columns() if with_json else [F.lit(None).cast("array<string>").alias("cell_json")]),
         rejection(
             "notebook",
             "assignment_id",
