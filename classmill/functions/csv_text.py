@@ -7,7 +7,8 @@ expressions cut a file into records and fields in the JVM, so that any mix of la
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classmill.functions.text import ColumnOrName, concat
+from classmill.functions.columns import ColumnOrName
+from classmill.functions.text import concat
 
 # A quote is special only at the start of a field. Possessive repeats keep matching linear and off the stack.
 QUOTED = r'"(?:[^"]++|"")*+"'

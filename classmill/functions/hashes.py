@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classmill.functions.text import ColumnOrName, concat
+from classmill.functions.columns import ColumnOrName
+from classmill.functions.text import concat
 
 
 def git_hash(content: ColumnOrName) -> Column:

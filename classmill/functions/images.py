@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classmill.functions.text import ColumnOrName
+from classmill.functions.columns import ColumnOrName
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # The samples per pixel of each PNG color type: gray, RGB, palette, gray with alpha, and RGB with alpha.

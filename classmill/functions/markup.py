@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from classmill.functions.text import ColumnOrName, strip
+from classmill.functions.columns import ColumnOrName
+from classmill.functions.text import strip
 
 VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 TAG_REST = rf"(?:[^>=]++|=\s*+{VALUE})*+>"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classmill.functions.text import ColumnOrName
+from classmill.functions.columns import ColumnOrName
 
 # Where the encoding of a URL path differs from the form encoding that `url_encode` produces.
 FORM_TO_PATH_ENCODING = {"+": "%20", "*": "%2A", "%2F": "/", "%7E": "~"}

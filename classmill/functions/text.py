@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-ColumnOrName = Column | str
+from classmill.functions.columns import ColumnOrName, as_column
 
 # The characters with the Unicode White_Space property, which is also what `(?U)\s` matches.
 WHITE_SPACE = (
@@ -47,7 +47,7 @@ def first_line(text: ColumnOrName) -> Column:
 
 def null_if_empty(text: ColumnOrName) -> Column:
     """The text, or null in place of the empty string."""
-    return F.when(F.octet_length(text) > 0, F.col(text) if isinstance(text, str) else text)
+    return F.when(F.octet_length(text) > 0, as_column(text))
 
 
 def words(text: ColumnOrName) -> Column:

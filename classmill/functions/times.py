@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.text import ColumnOrName
+from classmill.functions.columns import ColumnOrName
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND

@@ -159,9 +159,10 @@ def flashcard_deck(
 ) -> DataFrame:
     """Make a flashcard deck of names and photos from each saved class list, as `csv`, `html` or `xlsx`.
 
-    Returns the cards. Each deck and its folder of photos go to `decks/<page id>`. The table `deck_media` is updated
-    as by `deck_media_sync`, and the tables `quarantine` and `without_photo` list what needs attention. With
-    `html_dir`, the pages and photos are those that a browser saved in that folder.
+    Returns the cards. Each deck and its folder of photos go to `decks/<page id>`, and the tables `quarantine` and
+    `without_photo` list what needs attention. The table `deck_media` is updated as by `deck_media_sync`; `delete`
+    drops stale photos from that table but removes no file. With `html_dir`, the pages and photos are those that a
+    browser saved in that folder.
     """
     cards = _publish_decks(spark, data_dir, out_dir, html_dir, deck_format, delete)
     sides = (value.alias(name.lower().replace(" ", "_")) for name, value in sheets.deck_columns().items())

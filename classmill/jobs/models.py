@@ -13,6 +13,7 @@ from classmill.sinks.output import Output
 
 
 def _train_and_score(model_module: ModuleType, examples: DataFrame, output: Output) -> DataFrame:
+    """Run a model module's `train`, `score` and `quality`, and keep what each of them gives."""
     examples = materialize(examples)
     model = model_module.train(examples)
     if model is not None:

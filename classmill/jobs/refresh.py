@@ -44,9 +44,8 @@ def refresh_answer_status(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     affected = materialize(refresh.affected_notebooks(store.read(), store.written_since(table.version)))
     parsed = materialize(notebooks.parse_notebooks(store.read().join(affected, FILE_KEY, "left_semi")))
-    differences = materialize(
-        refresh.answer_differences(table.read().join(affected, FILE_KEY, "left_semi"), _statuses(parsed))
-    )
+    old_statuses = table.read().join(affected, FILE_KEY, "left_semi")
+    differences = materialize(refresh.answer_differences(old_statuses, _statuses(parsed)))
     repaired = quarantine.read().join(parsed.where(F.isnull("rejection")), FILE_KEY, "left_semi")
     quarantine.upsert(_unreadable(parsed), deleted=repaired, version=store.version)
     table.upsert(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.paths import join_path
 from classmill.operators import notebooks, store
+from classmill.operators.trees import FILE_KEY
 from classmill.plans.lineage import materialize
 from classmill.plans.skew import spread
 from classmill.sinks.output import Output
@@ -21,11 +22,8 @@ def scan_download_folders(
     """
     if folders is None:
         output = Output(spark, out_dir)
-        files = Tables(spark, data_dir)["stored_files"]
-        tree = spread(files, "assignment_id", "login").select(
-            join_path("assignment_id", "login", "path").alias("file"), "content"
-        )
-        output.write(files={"folders": tree})
+        files = spread(Tables(spark, data_dir)["stored_files"], "assignment_id", "login")
+        output.write(files={"folders": files.select(join_path(*FILE_KEY).alias("file"), "content")})
         folders = output.path("folders")
     return store.content_hashes(scan_submissions(spark, folders)).drop("digest")
 

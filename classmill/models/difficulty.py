@@ -22,6 +22,7 @@ from classmill.plans.skew import lookup_join
 # The fit ends when no Newton step is longer than this.
 TOLERANCE = 1e-7
 MAX_SWEEPS = 500
+RETUNE_EVERY = 10
 # A task fits at most about this many observations at a time, in at most this many sweeps.
 LOCAL_OBSERVATIONS = 1_000_000
 LOCAL_SWEEPS = 300
@@ -39,28 +40,42 @@ class Fit(NamedTuple):
 
 def fit_difficulties(answers: DataFrame, tolerance: float = TOLERANCE) -> Fit:
     """Fit the model to whether the required prompts were answered."""
-    observations = materialize(
-        answers.where(is_required()).select(*ANSWER_KEY, F.isnotnull("answer_text").cast("int").alias("outcome"))
+    outcome = F.isnotnull("answer_text").cast("int").alias("outcome")
+    fitted = _minimize(materialize(answers.where(is_required()).select(*ANSWER_KEY, outcome)), tolerance)
+    chance = (1 / (1 + F.exp(-F.col("ease")))).alias("answer_chance")
+    return Fit(
+        fitted["ability"].select("login", F.col("n").alias("n_prompts"), "n_answered", "ability"),
+        fitted["ease"].select(*PROMPT_KEY, F.col("n").alias("n_students"), "n_answered", chance),
     )
-    parameters, relaxation = _starting_values(observations), 1.0
-    for _ in range(MAX_SWEEPS):
-        longest_step, coupling = 0.0, 1.0
+
+
+def _minimize(observations: DataFrame, tolerance: float) -> dict[str, DataFrame]:
+    parameters, relaxation, longest_steps = _starting_values(observations), 1.0, []
+    for sweep in range(MAX_SWEEPS):
+        progress = {}
         for name in KEYS:
-            parameters[name], progress = _improve(observations, parameters, name, relaxation)
-            longest_step, coupling = max(longest_step, progress["step"] or 0), coupling * (progress["coupling"] or 0)
-        if longest_step <= tolerance:
-            chance = 1 / (1 + F.exp(-F.col("ease")))
-            prompts = parameters["ease"].select(
-                *PROMPT_KEY, F.col("n").alias("n_students"), "n_answered", chance.alias("answer_chance")
-            )
-            return Fit(
-                parameters["ability"].select("login", F.col("n").alias("n_prompts"), "n_answered", "ability"), prompts
-            )
-        # The best over-relaxation for two alternating blocks, of whose error plain sweeps leave the share `coupling`.
-        relaxation = min(1.9, 2 / (1 + math.sqrt(1 - coupling)))
+            parameters[name], progress[name] = _improve(observations, parameters, name, relaxation)
+        longest_steps.append(max(turn["step"] or 0 for turn in progress.values()))
+        if longest_steps[-1] <= tolerance:
+            return parameters
+        if sweep == 0:
+            relaxation = _best_relaxation(math.prod(turn["coupling"] for turn in progress.values()))
+        elif sweep % RETUNE_EVERY == 0:
+            rate = (longest_steps[-1] / longest_steps[-1 - RETUNE_EVERY]) ** (1 / RETUNE_EVERY)
+            if relaxation - 1 < rate < 1:
+                relaxation = _best_relaxation((rate + relaxation - 1) ** 2 / (rate * relaxation**2))
     raise RuntimeError(f"The difficulty model has not converged after {MAX_SWEEPS} sweeps")
 
 
+def _best_relaxation(coupling: float) -> float:
+    """By how much to lengthen the steps, if plain sweeps would each leave the share `coupling` of the error.
+
+    This is Young's rule for successive over-relaxation. The coupling is first guessed from the weight of the data
+    against the penalty, and later worked out from how fast the steps really shrink.
+    """
+    return min(1.9, 2 / (1 + math.sqrt(1 - coupling)))
+
+
 def _improve(
     observations: DataFrame, parameters: dict[str, DataFrame], name: str, relaxation: float
 ) -> tuple[DataFrame, dict]:
@@ -107,7 +122,7 @@ def _fit_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _fit_share(share: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """The parameters of these observations alone, each on the first observation that it occurs in."""
+    """Fit these observations alone, by the steps of `_improve`. A parameter comes back on its first observation."""
     codes = {name: share.groupby(key, sort=False).ngroup().to_numpy() for name, key in KEYS.items()}
     values = {name: np.zeros(code.max() + 1) for name, code in codes.items()}
     outcome = share["outcome"].to_numpy()
@@ -116,7 +131,7 @@ def _fit_share(share: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for name, code in codes.items():
             chance = 1 / (1 + np.exp(-sum(values[each][codes[each]] for each in KEYS)))
             step = (np.bincount(code, outcome - chance) - values[name]) / (np.bincount(code, chance * (1 - chance)) + 1)
-            values[name] += step.clip(-1, 1)
+            values[name] += (1.5 * step).clip(-0.5, 0.5)
             longest_step = max(longest_step, np.abs(step).max())
         if longest_step <= TOLERANCE / 1000:
             break

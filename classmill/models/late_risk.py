@@ -60,9 +60,8 @@ def _with_habits(outcomes: DataFrame) -> DataFrame:
     timeline = outcomes.select("*", F.inline(events)).where(F.isnotnull("at"))
     is_forecast = F.col("event") == "forecast"
     counts = {habit: (F.col("event") == habit).cast("int") for habit in HABITS}
-    return with_running_sums(
-        timeline, ["login"], ["at", is_forecast, "assignment_id", "event"], **counts
-    ).where(is_forecast)
+    facts_first = ["at", is_forecast, "assignment_id", "event"]
+    return with_running_sums(timeline, ["login"], facts_first, **counts).where(is_forecast)
 
 
 def examples(submissions: DataFrame, own_commits: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
@@ -103,6 +102,7 @@ def quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of each split. The window has one row per distinct risk, a million at most."""
     n_late, n_on_time = F.col("n_late"), F.col("n_on_time")
     on_time_below = F.sum(n_on_time).over(Window.partitionBy("split").orderBy("risk")) - n_on_time / 2
+    n_pairs = F.sum(n_late).cast("double") * F.sum(n_on_time)
     return (
         scored.groupBy("split", "risk")
         .agg(F.count_if("is_late").alias("n_late"), F.count_if(~F.col("is_late")).alias("n_on_time"))
@@ -111,8 +111,6 @@ def quality(scored: DataFrame) -> DataFrame:
         .agg(
             F.sum(n_late).alias("n_late"),
             F.sum(n_on_time).alias("n_on_time"),
-            F.try_divide(
-                F.try_divide(F.sum("n_ranked_right"), F.sum(n_late)), F.sum(n_on_time)
-            ).alias("area_under_roc"),
+            F.try_divide(F.sum("n_ranked_right"), n_pairs).alias("area_under_roc"),
         )
     )

@@ -18,9 +18,8 @@ ALL_STUDENTS, ALL_PROMPTS, TOTAL = "", -1, "Total"
 
 def with_student_names(rows: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
     """Add `student`: the name that the roster of the row's course gives its login, else the login."""
-    return attach_names(
-        rows.join(assignments.select("assignment_id", "org"), "assignment_id", "left"), names, "student"
-    )
+    in_courses = rows.join(assignments.select("assignment_id", "org"), "assignment_id", "left")
+    return attach_names(in_courses, names, "student")
 
 
 def status_counts() -> list[Column]:
@@ -52,9 +51,8 @@ def answer_counts(answers: DataFrame, assignments: DataFrame, names: DataFrame)
     )
     marks = F.collect_list(F.struct("prompt_idx", "prompt_name", mark.alias("n_answered")))
     per_notebook = answers.groupBy(*TEMPLATE_KEY, "login").agg(F.array_append(marks, own_total).alias("marks"))
-    columns = numbered(
-        with_student_names(per_notebook, assignments, names), TEMPLATE_KEY, ["student", "login"], "column_no"
-    )
+    students = with_student_names(per_notebook, assignments, names)
+    columns = numbered(students, TEMPLATE_KEY, ["student", "login"], "column_no")
     cells = columns.select(*TEMPLATE_KEY, "login", "student", "column_no", F.inline("marks"))
     totals = (
         cells.groupBy(*PROMPT_KEY, "prompt_name")
@@ -70,9 +68,8 @@ def missing_answers(answers: DataFrame) -> DataFrame:
     label = F.when(F.col("status") == "blank", "Blank").otherwise("Missed")
     message = concat(label, " ", F.col("prompt_name"), ": ", F.col("login"))
     lines = materialize(owed.select(*ANSWER_KEY, "status", message.alias("message")))
-    return numbered(lines, TEMPLATE_KEY, ["prompt_idx", "login"], "line_no").select(
-        *ANSWER_KEY, "line_no", "status", "message"
-    )
+    in_order = numbered(lines, TEMPLATE_KEY, ["prompt_idx", "login"], "line_no")
+    return in_order.select(*ANSWER_KEY, "line_no", "status", "message")
 
 
 def dedupe_answers(answers: DataFrame, *carried: str) -> DataFrame:
@@ -95,17 +92,15 @@ def dedupe_answers(answers: DataFrame, *carried: str) -> DataFrame:
 def rank_answers_by_length(answers: DataFrame) -> DataFrame:
     """Each prompt's distinct answers, shortest first."""
     distinct = dedupe_answers(answers, "answer_text").withColumn("n_chars", F.length("answer_text"))
-    return numbered(distinct, PROMPT_KEY, ["n_chars", "login"], "length_rank").select(
-        *PROMPT_KEY, "length_rank", "login", "n_students", "n_chars", "answer_text"
-    )
+    ranked = numbered(distinct, PROMPT_KEY, ["n_chars", "login"], "length_rank")
+    return ranked.select(*PROMPT_KEY, "length_rank", "login", "n_students", "n_chars", "answer_text")
 
 
 def similar_answer_pairs(answers: DataFrame, min_chars: int = 80, max_distance: int = 10) -> DataFrame:
     """All pairs of different, long answers to one exercise that lie within `max_distance` edits of each other."""
     long_answers = answers.where(~F.col("is_poll") & (F.length("answer_text") >= min_chars))
-    return pairs_within_edits(
-        dedupe_answers(long_answers, "answer_text"), PROMPT_KEY, "login", "answer_text", max_distance
-    )
+    distinct = dedupe_answers(long_answers, "answer_text")
+    return pairs_within_edits(distinct, PROMPT_KEY, "login", "answer_text", max_distance)
 
 
 def review_sample(answers: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
@@ -126,9 +121,8 @@ def poll_responses(answers: DataFrame) -> DataFrame:
 
 def poll_results(answers: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
     """The `poll_responses` with their students' names."""
-    return with_student_names(poll_responses(answers), assignments, names).select(
-        *ANSWER_KEY, "slug", "student", "response"
-    )
+    named = with_student_names(poll_responses(answers), assignments, names)
+    return named.select(*ANSWER_KEY, "slug", "student", "response")
 
 
 def top_poll_responses(answers: DataFrame, places: int = 5) -> DataFrame:
@@ -139,10 +133,6 @@ def top_poll_responses(answers: DataFrame, places: int = 5) -> DataFrame:
         .agg(F.count("*").alias("n_students"))
     )
     totals = tally.groupBy(*PROMPT_KEY).agg(F.sum("n_students").alias("n_responses"))
-    return (
-        top_n(tally, PROMPT_KEY, [F.desc("n_students"), "response"], places, "place")
-        .join(totals, PROMPT_KEY)
-        .select(
-            *PROMPT_KEY, "place", "response", "n_students", (F.col("n_students") / F.col("n_responses")).alias("share")
-        )
-    )
+    commonest = top_n(tally, PROMPT_KEY, [F.desc("n_students"), "response"], places, "place")
+    share = (F.col("n_students") / F.col("n_responses")).alias("share")
+    return commonest.join(totals, PROMPT_KEY).select(*PROMPT_KEY, "place", "response", "n_students", share)

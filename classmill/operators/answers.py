@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.functions.text import ColumnOrName, first_line, null_if_empty, strip
+from classmill.functions.columns import ColumnOrName
+from classmill.functions.text import first_line, null_if_empty, strip
 from classmill.operators.notebooks import TEMPLATE_KEY, notebook_cells, of_students, templates
 from classmill.operators.quarantine import accepted
 from classmill.plans.lineage import materialize, with_computed

@@ -85,9 +85,8 @@ def _with_course(pages: DataFrame) -> DataFrame:
         concat(number, " §", section, " ", season, " ", year).alias("title"),
         concat(number, " §", F.regexp_replace(section, r"\A0+(?=.)", ""), " ", short_term).alias("deck_name"),
     )
-    return with_computed(
-        pages, "course", F.when((F.array_size("fields") == 4) & (season != "") & (number != ""), course)
-    )
+    is_valid = (F.array_size("fields") == 4) & (season != "") & (number != "")
+    return with_computed(pages, "course", F.when(is_valid, course))
 
 
 def table_cells(parsed: DataFrame) -> DataFrame:
@@ -109,11 +108,10 @@ def parse_students(parsed: DataFrame) -> DataFrame:
     status = F.regexp_extract(value_of("row", "columns", "Status"), r"[\p{L}\p{N}_]+", 0)
     with_photo = F.filter("row", lambda cell: F.array_size(markup.opening_tags(cell, "img")) > 0)
     rows = accepted(parsed).select("*", F.posexplode("rows").alias("row_idx", "row")).where(status == REGISTERED)
+    photo = F.get(markup.opening_tags("cell", "img"), 0)
     student = F.struct(
         F.translate(strip(markup.decode_entities(markup.without_tags("cell"))), "_", " ").alias("text"),
-        markup.decode_entities(
-            markup.attribute(F.get(markup.opening_tags("cell", "img"), 0), "src")
-        ).alias("image_src"),
+        markup.decode_entities(markup.attribute(photo, "src")).alias("image_src"),
     )
     rows = with_computed(with_computed(rows, "cell", F.get(with_photo, 0)), "student", student)
     last_name, first_name = (F.regexp_extract("student.text", NAME_PATTERN, group) for group in (1, 2))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.text import ColumnOrName
+from classmill.functions.columns import ColumnOrName, as_column
 from classmill.functions.times import format_instant
 from classmill.operators.trees import head_tree, of_origins
 
@@ -21,8 +21,7 @@ def is_merge() -> Column:
 
 def is_student_email(email: ColumnOrName) -> Column:
     """Whether the address is not among the row's `excluded_emails`. An unknown address counts as the student's."""
-    address = F.col(email) if isinstance(email, str) else email
-    return ~F.coalesce(F.array_contains("excluded_emails", address), F.lit(False))
+    return ~F.coalesce(F.array_contains("excluded_emails", as_column(email)), F.lit(False))
 
 
 def authored_commits(commits: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.columns import aliased
 from classmill.operators.answers import is_required
 from classmill.operators.rosters import attach_names
 from classmill.operators.submissions import SUBMISSION_KEY
@@ -30,7 +31,7 @@ def gradebook(submissions: DataFrame, own_commits: DataFrame, answers: DataFrame
         submissions.join(commits, SUBMISSION_KEY, "left")
         .join(exercises, SUBMISSION_KEY, "left")
         .groupBy("org", "login")
-        .agg(*(total.alias(name) for name, total in totals.items()))
+        .agg(*aliased(totals))
     )
     completion = F.try_divide("n_answered", "n_required").alias("completion")
     return attach_names(students, names).select("org", "login", "display_name", *totals, completion)

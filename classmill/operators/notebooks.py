@@ -60,7 +60,7 @@ def parse_notebooks(files: DataFrame, with_json: bool = False) -> DataFrame:
             "notebook",
             "assignment_id",
             F.col("content"),
-            (~json_text.is_whole("json"), "unreadable", "the file is empty, not UTF-8 or not valid JSON"),
+            (~json_text.is_whole("json"), "unreadable", "not valid UTF-8 JSON, or too large for the JSON parser"),
             (F.isnull("sources"), "no_cells", "the JSON has no array of cells"),
             item=F.concat_ws("/", "login", "path"),
         ),

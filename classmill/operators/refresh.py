@@ -20,10 +20,8 @@ def affected_notebooks(store: DataFrame, changed: DataFrame) -> DataFrame:
 def answer_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The answers that differ in any way, with their `old` and `new` values in a struct each; null where absent."""
     values = F.struct("status", "n_cells", "answer_text")
-    both = old.select(*ANSWER_KEY, values.alias("old")).join(
-        new.select(*ANSWER_KEY, values.alias("new")), ANSWER_KEY, "full"
-    )
-    return both.where(~F.equal_null("old", "new"))
+    before, after = old.select(*ANSWER_KEY, values.alias("old")), new.select(*ANSWER_KEY, values.alias("new"))
+    return before.join(after, ANSWER_KEY, "full").where(~F.equal_null("old", "new"))
 
 
 def answer_changes(differences: DataFrame) -> DataFrame:

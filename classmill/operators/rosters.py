@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions import csv_text
-from classmill.functions.text import ColumnOrName, concat, null_if_empty, strip, without_byte_order_mark, words
+from classmill.functions.columns import ColumnOrName
+from classmill.functions.text import concat, null_if_empty, strip, without_byte_order_mark, words
 from classmill.operators.quarantine import accepted, rejection
 from classmill.plans.lineage import with_computed
 from classmill.plans.skew import last_per_key, lookup_join

@@ -110,13 +110,17 @@ def matching(submissions: DataFrame, match: str) -> DataFrame:
     return submissions.where(F.col("login").contains(match)) if match else submissions
 
 
-def select_submissions(submissions: DataFrame, match: str = "", limit: int = 0) -> DataFrame:
-    """The first `limit` matching logins of each assignment, counted in `pick_no`. A limit of 0 keeps all."""
+def select_submissions(submissions: DataFrame, match: str = "", limit: int = 0, ignore_case: bool = False) -> DataFrame:
+    """The first `limit` matching logins of each assignment, counted in `pick_no`. A limit of 0 keeps all.
+
+    Upper case sorts first, unless the order is to `ignore_case`.
+    """
     if limit < 0:
         raise ValueError(f"The limit must not be negative: {limit}")
+    order = [F.lower("login"), "login"] if ignore_case else ["login"]
     if limit:
-        return top_n(matching(submissions, match), ["assignment_id"], ["login"], limit, "pick_no")
-    return numbered(matching(submissions, match), ["assignment_id"], ["login"], "pick_no")
+        return top_n(matching(submissions, match), ["assignment_id"], order, limit, "pick_no")
+    return numbered(matching(submissions, match), ["assignment_id"], order, "pick_no")
 
 
 def with_origin(submissions: DataFrame, assignments: DataFrame) -> DataFrame:

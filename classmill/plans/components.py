@@ -24,12 +24,11 @@ def with_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str], no
 
     `links` has the `scope` columns and the two ends `a` and `b`. Nodes of different scopes are never joined.
     """
-    edges = links.where(F.col("a") != F.col("b")).select(
-        *scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")
-    )
-    edges = materialize(_merge_locally(edges.distinct(), scope))
+    edges = links.select(*scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+    edges = materialize(_merge_locally(edges.where(F.col("node") != F.col("to")).distinct(), scope))
     while not _are_stars(edges, scope):
-        edges = materialize(_merge_locally(_small_star(materialize(_large_star(edges, scope)), scope), scope))
+        edges = materialize(_large_star(edges, scope))
+        edges = materialize(_merge_locally(_small_star(edges, scope), scope))
     centers = edges.select(*scope, F.col("node").alias(node), F.col("to").alias(name))
     return nodes.join(centers, [*scope, node], "left").withColumn(name, F.coalesce(name, node))
 
@@ -50,9 +49,8 @@ def _are_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node's greater neighbors to the least node of its neighborhood."""
     around = with_group_totals(_both_ways(edges, scope), [*scope, "node"], least=F.min("to"))
-    return around.where(F.col("to") > F.col("node")).select(
-        *scope, F.col("to").alias("node"), F.least("node", "least").alias("to")
-    )
+    upward = around.where(F.col("to") > F.col("node"))
+    return upward.select(*scope, F.col("to").alias("node"), F.least("node", "least").alias("to"))
 
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.functions.columns import aliased
 from classmill.session import is_local
 from classmill.storage import OwnFolder
 
@@ -73,7 +74,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, plus aggregates over all rows that are taken during the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    stored = materialize(rows.observe(observation, *aliased(measures)))
     return stored, observation.get
 
 

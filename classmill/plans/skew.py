@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.columns import aliased
 from classmill.plans.lineage import with_computed
 
 
@@ -23,7 +24,7 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -
 
     `rows` is read twice, so it should be cheap or materialized.
     """
-    aggregated = rows.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))
+    aggregated = rows.groupBy(*group).agg(*aliased(totals))
     return lookup_join(rows, aggregated, group)
 
 

@@ -15,9 +15,9 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# For a session that the library starts itself.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

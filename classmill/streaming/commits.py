@@ -14,9 +14,9 @@ from classmill.sinks.output import Output
 from classmill.streaming.runner import keep_table, no_rows, run_stream, save_stateful_batch
 
 
-def _once_each(commits: DataFrame) -> DataFrame:
-    """Let each commit through once, however far apart its copies arrive."""
-    return commits.dropDuplicates(["repo", "seq"])
+def _once_each(commits: DataFrame, *per: str) -> DataFrame:
+    """Let each commit through once, however far apart its copies arrive. Filter first: each one adds to the state."""
+    return commits.dropDuplicates(["repo", "seq", *per])
 
 
 def stream_file_times(
@@ -45,9 +45,8 @@ def stream_file_times(
             F.count("*").alias("n_commits"),
         )
     )
-    return keep_table(
-        times, output.table("file_times", ["repo", "path"], no_rows(spark, times.schema)), output, every_seconds
-    )
+    table = output.table("file_times", ["repo", "path"], no_rows(spark, times.schema))
+    return keep_table(times, table, output, every_seconds)
 
 
 def stream_lateness(
@@ -68,10 +67,9 @@ def stream_lateness(
 
     board, zero = output.table("lateness", SUBMISSION_KEY), F.lit(0).cast("bigint")
     board.replace(with_status(students.withColumns({"n_commits": zero, "n_late": zero})), version=0)
+    own = data.stream("repo_commits", files_per_batch).join(students, "repo").where(is_student_email("author_email"))
     counts = (
-        _once_each(data.stream("repo_commits", files_per_batch).select("repo", "seq", "author_email", "authored_at"))
-        .join(students, "repo")
-        .where(is_student_email("author_email"))
+        _once_each(own.select(*SUBMISSION_KEY, "repo", "seq", "authored_at", "deadline"), "assignment_id")
         .groupBy(*SUBMISSION_KEY)
         .agg(F.count("*").alias("n_commits"), F.count_if(F.col("authored_at") > F.col("deadline")).alias("n_late"))
     )
@@ -96,8 +94,9 @@ def stream_commit_activity(
     commits = data.stream("repo_commits", files_per_batch).select(
         "repo", "seq", "author_login", utc_hour_start("committed_at").alias("hour_start"), is_merge().alias("is_merge")
     )
+    students = materialize(data.submissions.select(*SUBMISSION_KEY, "repo"))
     per_student = (
-        authored_commits(_once_each(commits), materialize(data.submissions.select(*SUBMISSION_KEY, "repo")))
+        _once_each(authored_commits(commits, students), "assignment_id")
         .groupBy(*hour_key, "login")
         .agg(F.count("*").alias("n_commits"), F.count_if("is_merge").alias("n_merges"))
     )

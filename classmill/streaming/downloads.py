@@ -21,6 +21,13 @@ from classmill.streaming.runner import no_rows, run_stream
 STATUS_SCHEMA = "assignment_id bigint, login string, path string, sha string, status string, n_bytes bigint"
 
 
+def _open_files(listed: DataFrame, known: DataFrame) -> DataFrame:
+    """The files that a batch lists for the first time, and those that were left waiting before it."""
+    new = listed.join(known, FILE_KEY, "left_anti").withColumn("is_new", F.lit(True))
+    waiting = known.where(F.col("status") == "waiting").withColumn("is_new", F.lit(False))
+    return new.select(*FILE_KEY, "sha", "is_new").union(waiting.select(*FILE_KEY, "sha", "is_new"))
+
+
 def _settle(open_files: DataFrame, stored: DataFrame, payloads: DataFrame) -> DataFrame:
     """Tell for each file whether it is `current` in the given store, can be `fetched`, or is `waiting`."""
     sizes = payloads.groupBy("sha").agg(F.max("n_bytes").alias("payload_bytes"))
@@ -30,7 +37,8 @@ def _settle(open_files: DataFrame, stored: DataFrame, payloads: DataFrame) -> Da
         .when(F.isnotnull("payload_bytes"), "fetched")
         .otherwise("waiting")
     )
-    return located.withColumns({"status": status, "n_bytes": F.coalesce("stored_bytes", "payload_bytes")})
+    n_bytes = F.coalesce("stored_bytes", "payload_bytes")
+    return located.select(*FILE_KEY, "sha", status.alias("status"), n_bytes.alias("n_bytes"), "is_new")
 
 
 def stream_file_download(
@@ -57,17 +65,11 @@ def stream_file_download(
     files, payloads = output.table("files", FILE_KEY, no_rows(spark, STATUS_SCHEMA)), output.table("payloads")
 
     def write(batch: DataFrame, version: int) -> None:
-        blobs = batch.where(F.isnotnull("content_b64")).select("sha", "content_b64", "n_bytes")
-        payloads.upsert(blobs, version=version)
+        arrived = batch.where(F.isnotnull("content_b64")).select("sha", "content_b64", "n_bytes")
+        payloads.upsert(arrived, version=version)
         listed = trees.novel_files(students, starter, data["repo_commits"], batch)
-        waiting = files.read(before=version).where(F.col("status") == "waiting")
-        open_files = (
-            listed.join(files.read(before=version), FILE_KEY, "left_anti")
-            .select(*FILE_KEY, "sha", F.lit(True).alias("is_new"))
-            .unionByName(waiting.select(*FILE_KEY, "sha", F.lit(False).alias("is_new")))
-        )
-        settled = _settle(open_files, stored, payloads.read()).where(F.col("is_new") | (F.col("status") != "waiting"))
-        changes = materialize(settled.select(files.base.columns))
+        settled = _settle(_open_files(listed, files.read(before=version)), stored, payloads.read())
+        changes = materialize(settled.where(F.col("is_new") | (F.col("status") != "waiting")).drop("is_new"))
         due = downloads.file_destinations(changes.where(F.col("status") == "fetched"))
         run_together(
             spark,
@@ -76,8 +78,7 @@ def stream_file_download(
         )
 
     entries = trees.only_files(data.stream("tree_entries", files_per_batch))
-    blobs = data.stream("git_blobs", files_per_batch).withColumn(
-        "n_bytes", F.octet_length(F.unbase64("content_b64")).cast("bigint")
-    )
+    decoded_size = F.octet_length(F.unbase64("content_b64")).cast("bigint")
+    blobs = data.stream("git_blobs", files_per_batch).withColumn("n_bytes", decoded_size)
     run_stream(entries.unionByName(blobs, allowMissingColumns=True), write, output, every_seconds)
     return files.read()

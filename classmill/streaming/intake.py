@@ -4,12 +4,11 @@ Each input arrives once, so a batch is parsed by the batch operators and its tot
 Unusable inputs are appended to the table `quarantine` and never stop a stream.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.coursework import Coursework
+from classmill.functions.columns import aliased
 from classmill.operators import answer_stats, answers, listings, notebooks, peer_reviews, surveys
 from classmill.operators.answers import PROMPT_KEY
 from classmill.operators.quarantine import quarantined
@@ -29,8 +28,8 @@ RATINGS_SCHEMA = """
     mean_rating double, last_exported_at timestamp"""
 
 
-def _quarantine(output: Output, parsed: DataFrame, version: int) -> partial:
-    return partial(output.table("quarantine").upsert, quarantined(parsed), version=version)
+def _quarantine(output: Output, parsed: DataFrame, version: int) -> None:
+    output.table("quarantine").upsert(quarantined(parsed), version=version)
 
 
 def stream_prompt_completion(
@@ -51,8 +50,11 @@ def stream_prompt_completion(
         parsed = materialize(notebooks.parse_notebooks(spread(batch)))
         per_prompt = answers.extract_answers(parsed, prompts).groupBy(*PROMPT_KEY)
         counts = per_prompt.agg(*answer_stats.status_counts(), F.max("saved_at").alias("last_saved_at"))
-        add_counts = partial(accumulate, table, counts, version, **sums, last_saved_at=F.max("last_saved_at"))
-        run_together(spark, _quarantine(output, parsed, version), add_counts)
+        run_together(
+            spark,
+            lambda: _quarantine(output, parsed, version),
+            lambda: accumulate(table, counts, version, **sums, last_saved_at=F.max("last_saved_at")),
+        )
 
     arriving = notebooks.of_students(notebooks.notebook_files(data.stream("stored_files", files_per_batch)))
     run_stream(arriving, write, output, every_seconds)
@@ -66,7 +68,7 @@ def _latest_sighting() -> dict[str, Column]:
 
 def _catalog_of(pages: DataFrame) -> DataFrame:
     totals = {**_latest_sighting(), "first_seen": F.min("fetched_at"), "n_pages": F.count_distinct("listing_id")}
-    return listings.repo_sightings(pages).groupBy("repo").agg(*(total.alias(name) for name, total in totals.items()))
+    return listings.repo_sightings(pages).groupBy("repo").agg(*aliased(totals))
 
 
 def stream_repo_catalog(
@@ -86,14 +88,13 @@ def stream_repo_catalog(
         pages = materialize(listings.parse_listings(spread(batch)))
         run_together(
             spark,
-            _quarantine(output, pages, version),
-            partial(accumulate, table, _catalog_of(pages), version, **merged),
+            lambda: _quarantine(output, pages, version),
+            lambda: accumulate(table, _catalog_of(pages), version, **merged),
         )
 
     run_stream(data.stream("listing_pages", files_per_batch), write, output, every_seconds)
-    return table.read().select(
-        *listings.CATALOG_COLUMNS, "first_seen", F.col("fetched_at").alias("last_seen"), "n_pages"
-    )
+    last_seen = F.col("fetched_at").alias("last_seen")
+    return table.read().select(*listings.CATALOG_COLUMNS, "first_seen", last_seen, "n_pages")
 
 
 def _rating_totals(ratings: DataFrame, new_raters: DataFrame) -> DataFrame:
@@ -137,16 +138,13 @@ def stream_survey_intake(
         new_raters = ratings.select(pair).distinct()
         if version > 1:
             new_raters = new_raters.join(raters.read(before=version), pair, "left_anti")
+        new_answers = surveys.survey_answers(records).select(surveys.ANSWER_COLUMNS)
         run_together(
             spark,
-            _quarantine(output, parsed, version),
-            partial(
-                output.table("answers").upsert,
-                surveys.survey_answers(records).select(surveys.ANSWER_COLUMNS),
-                version=version,
-            ),
-            partial(raters.upsert, new_raters, version=version),
-            partial(accumulate, table, _rating_totals(ratings, new_raters), version, **merged),
+            lambda: _quarantine(output, parsed, version),
+            lambda: output.table("answers").upsert(new_answers, version=version),
+            lambda: raters.upsert(new_raters, version=version),
+            lambda: accumulate(table, _rating_totals(ratings, new_raters), version, **merged),
         )
 
     run_stream(data.stream("survey_exports", files_per_batch), write, output, every_seconds)

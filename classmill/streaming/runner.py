@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from classmill.functions.columns import aliased
 from classmill.plans.lineage import materialize, run_for_effect, scratch_space
 from classmill.session import set_if_unset
 from classmill.sinks.output import Output
@@ -77,7 +78,5 @@ def accumulate(table: VersionedTable, addition: DataFrame, version: int, **merge
     if table.version is not None:
         addition = materialize(addition)
         so_far = table.read(before=version).join(addition, table.key, "left_semi")
-        addition = (
-            so_far.unionByName(addition).groupBy(*table.key).agg(*(total.alias(name) for name, total in merged.items()))
-        )
+        addition = so_far.unionByName(addition).groupBy(*table.key).agg(*aliased(merged))
     table.upsert(addition, version=version)

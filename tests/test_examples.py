@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from classmill.operators import answer_stats, answers, listings, notebooks, readmes, sessions, surveys
+from classmill.operators import answer_stats, answers, listings, notebooks, readmes, sessions, submissions, surveys
 from tests.samples.documents import FIXED_COLUMNS, csv_text
 from tests.samples.notebooks import cell, notebook
 from tests.samples.repos import DEADLINE
@@ -91,6 +91,13 @@ def test_blank_answers_remove_a_question(spark, drop, kept):
     assert [row.question for row in rows_of(questions.where("kept").orderBy("question_pos"))] == kept
 
 
+@pytest.mark.parametrize("ignore_case, picked", [(False, ["Zara", "ana"]), (True, ["ana", "bea"])])
+def test_the_first_matching_logins(spark, ignore_case, picked):
+    everybody = frame_of(spark, (dict(assignment_id=1, login=login) for login in ("bea", "Al", "Zara", "ana")))
+    chosen = submissions.select_submissions(everybody, match="a", limit=2, ignore_case=ignore_case)
+    assert [row.login for row in rows_of(chosen.orderBy("pick_no"))] == picked
+
+
 def test_only_a_pause_of_more_than_half_an_hour_ends_a_session(spark):
     times = [DEADLINE + timedelta(seconds=seconds) for seconds in (0, 1800, 3600, 5401)]
     commits = frame_of(
