@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from classmill.coursework import Coursework
 from classmill.functions.paths import join_path
-from classmill.operators import answer_stats, answers, notebooks, responses
+from classmill.operators import answer_stats, answers, notebooks
 from classmill.operators.answers import ANSWER_KEY, MAX_DISTANCE
 from classmill.operators.quarantine import quarantined
 from classmill.operators.trees import FILE_KEY
-from classmill.plans.lineage import materialize, run_together
-from classmill.reports import pages, sheets, texts
+from classmill.plans.lineage import materialize
+from classmill.reports import sheets
 from classmill.sinks.output import Output
-from classmill.sources.folders import scan_submissions
 
 
 def notebook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,100 +103,6 @@ def answer_review_sample(spark: SparkSession, data_dir: str, *, size: int = 5, s
     return answer_stats.review_sample(Coursework(spark, data_dir).answers, size, seed)
 
 
-def poll_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every student's response to each poll, with a CSV per poll under `polls`."""
-    data = Coursework(spark, data_dir)
-    return _write_polls(data.answers, data, Output(spark, out_dir))
-
-
-def _write_polls(extracted: DataFrame, data: Coursework, output: Output) -> DataFrame:
-    results = materialize(answer_stats.poll_results(extracted, data.assignments, data.names))
-    output.write(documents={"polls": sheets.poll_sheets(results)})
-    return results
-
-
 def top_poll_responses(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
     """Tally the most common responses to each poll."""
     return answer_stats.top_poll_responses(Coursework(spark, data_dir).answers, places)
-
-
-def _extract_chosen(
-    data: Coursework, assignment_id: int | None, notebook: str | None, folders: str | None, with_json: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """The chosen notebooks, parsed once for all outputs of a job, and the answers in them."""
-    files = scan_submissions(data.spark, folders, notebooks.SUFFIX) if folders else data.notebook_files
-    if assignment_id is not None:
-        files = files.where(F.col("assignment_id") == assignment_id)
-    if notebook is not None:
-        files = files.where(F.col("path") == notebook)
-    parsed = materialize(notebooks.parse_notebooks(files, with_json))
-    return parsed, answers.extract_answers(parsed, answers.build_prompts(parsed))
-
-
-def _write_notebooks(cells: DataFrame, parsed: DataFrame, output: Output) -> DataFrame:
-    cells = materialize(cells)
-    output.write(documents={"notebooks": texts.collate_notebook(cells, parsed)})
-    return cells.select(responses.COLUMNS)
-
-
-def responses_notebook(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    assignment_id: int | None = None,
-    notebook: str | None = None,
-    folders: str | None = None,
-) -> DataFrame:
-    """Combine the students' notebooks into one per template, each question followed by its distinct answers.
-
-    Returns the combined cells. Writes the files under `notebooks` and `polls`, and the tables `quarantine` and
-    `without_template`. With `folders`, the notebooks are read from that tree of download folders.
-    """
-    data, output = Coursework(spark, data_dir), Output(spark, out_dir)
-    parsed, extracted = _extract_chosen(data, assignment_id, notebook, folders)
-    reports = {"quarantine": quarantined(parsed), "without_template": notebooks.without_template(parsed)}
-    cells, *_ = run_together(
-        spark,
-        lambda: _write_notebooks(responses.distinct_responses(extracted, parsed), parsed, output),
-        lambda: _write_polls(extracted, data, output),
-        lambda: output.write(tables=reports),
-    )
-    return cells
-
-
-def named_responses_notebook(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    assignment_id: int | None = None,
-    notebook: str | None = None,
-    folders: str | None = None,
-) -> DataFrame:
-    """Combine the notebooks for graders, with every answer under its student's name.
-
-    Returns the combined cells. Writes the files under `notebooks`, and the table `quarantine`.
-    """
-    data, output = Coursework(spark, data_dir), Output(spark, out_dir)
-    parsed, extracted = _extract_chosen(data, assignment_id, notebook, folders)
-    output.write(tables={"quarantine": quarantined(parsed)})
-    return _write_notebooks(responses.named_responses(extracted, parsed, data.assignments, data.names), parsed, output)
-
-
-def responses_html_export(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    assignment_id: int | None = None,
-    notebook: str | None = None,
-    folders: str | None = None,
-) -> DataFrame:
-    """Render every combined responses notebook as a web page under `pages`. Returns the HTML of each cell."""
-    parsed, extracted = _extract_chosen(Coursework(spark, data_dir), assignment_id, notebook, folders, with_json=False)
-    rendered = materialize(pages.rendered_cells(responses.distinct_responses(extracted, parsed)))
-    Output(spark, out_dir).write(
-        tables={"quarantine": quarantined(parsed)}, documents={"pages": pages.notebook_pages(rendered)}
-    )
-    return rendered

@@ -112,11 +112,16 @@ def review_sample(answers: DataFrame, size: int = 5, seed: int = 0) -> DataFrame
     return drawn.join(counts, PROMPT_KEY).select(*ANSWER_KEY, "n_answered", "answer_text")
 
 
-def poll_responses(answers: DataFrame) -> DataFrame:
-    """Every `response` to a poll, with the `slug` that names the poll in file names."""
+def polls(rows: DataFrame) -> DataFrame:
+    """The prompts or answers that belong to polls, with the `slug` that names the poll in file names."""
     slug = F.lower(F.translate(F.btrim("prompt_name", F.lit(" .0123456789")), " ", "_"))
+    return rows.where("is_poll").withColumn("slug", slug)
+
+
+def poll_responses(answers: DataFrame) -> DataFrame:
+    """Every `response` to a poll: the answer's cells with nothing between them."""
     response = strip(F.array_join(answer_part("texts"), ""))
-    return answered(answers).where("is_poll").select(*ANSWER_KEY, slug.alias("slug"), response.alias("response"))
+    return polls(answered(answers)).select(*ANSWER_KEY, "slug", response.alias("response"))
 
 
 def poll_results(answers: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from classmill.operators.quarantine import accepted
 from classmill.plans.lineage import materialize
 from classmill.plans.ranking import with_running_sums
 
+# What the two kinds of combined notebook add to their template's name.
+DISTINCT, NAMED = "_responses", "_responses_with_names"
+
 COLUMNS = [*TEMPLATE_KEY, "cell_no", "out_name", "prompt_idx", "role", "login", "cell_type", "text"]
 
 
@@ -19,6 +22,11 @@ def notebook_stem() -> Column:
     return F.left("path", F.length("path") - len(SUFFIX))
 
 
+def out_name(name_suffix: str) -> Column:
+    """The path of the combined notebook for the template at the row's `path`."""
+    return concat(notebook_stem(), name_suffix + SUFFIX).alias("out_name")
+
+
 def _cell(role: str, cell_type: Column, text: Column, json: Column) -> Column:
     return F.struct(F.lit(role).alias("role"), cell_type.alias("cell_type"), text.alias("text"), json.alias("json"))
 
@@ -37,7 +45,7 @@ def distinct_responses(answers: DataFrame, notebooks: DataFrame) -> DataFrame:
 
     `answers` must come from `notebooks`, parsed `with_json`.
     """
-    return _collate(dedupe_answers(_answer_blocks(answers), "prompt_pos", "cells"), notebooks, "_responses")
+    return _collate(dedupe_answers(_answer_blocks(answers), "prompt_pos", "cells"), notebooks, DISTINCT)
 
 
 def named_responses(answers: DataFrame, notebooks: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def named_responses(answers: DataFrame, notebooks: DataFrame, assignments: DataF
     fields = F.struct(markdown.alias("cell_type"), F.parse_json(F.lit("{}")).alias("metadata"), heading.alias("source"))
     blocks = with_student_names(_answer_blocks(answers), assignments, names)
     blocks = blocks.withColumn("cells", F.concat(F.array(_cell("name", markdown, heading, F.to_json(fields))), "cells"))
-    return _collate(blocks, notebooks, "_responses_with_names")
+    return _collate(blocks, notebooks, NAMED)
 
 
 def _collate(blocks: DataFrame, notebooks: DataFrame, name_suffix: str) -> DataFrame:
@@ -70,6 +78,6 @@ def _collate(blocks: DataFrame, notebooks: DataFrame, name_suffix: str) -> DataF
     return ordered.select("*", F.posexplode("cells").alias("offset", "cell")).select(
         *ANSWER_KEY,
         (F.col("end") - F.col("size") + F.col("offset")).cast("int").alias("cell_no"),
-        concat(notebook_stem(), name_suffix + SUFFIX).alias("out_name"),
+        out_name(name_suffix),
         "cell.*",
     )

@@ -5,14 +5,18 @@ that need one row per answer.
 """
 
 import codecs
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions import csv_text
+from classmill.functions.columns import ColumnOrName
 from classmill.functions.text import concat, null_if_empty, utf8_text, without_byte_order_mark
 from classmill.operators.quarantine import accepted, rejection
 from classmill.plans.lineage import with_computed
+from classmill.plans.ranking import top_n
 
 ENCODING = "ISO-8859-1"
 # The columns that an export must have. The questions follow the last one.
@@ -42,76 +46,61 @@ def _decoded(encoding: str) -> Column:
 
 def read_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Each export's `text` and `header`, or its `rejection` if a needed column is missing."""
-    files = with_computed(exports, "text", _decoded(encoding))
-    missing = F.array_except(F.lit(NEEDED_COLUMNS), "header")
+    text, missing = _decoded(encoding), F.array_except(F.lit(NEEDED_COLUMNS), "header")
     lacks_columns = (F.array_size(missing) > 0, "columns", concat("missing columns: ", F.array_join(missing, ", ")))
-    return with_computed(files, "header", csv_text.header("text")).select(
-        *EXPORT_COLUMNS, "text", "header", rejection("survey", "survey_id", F.col("content"), lacks_columns)
+    return with_computed(exports, "header", csv_text.header(text)).select(
+        *EXPORT_COLUMNS, text.alias("text"), "header", rejection("survey", "survey_id", F.col("content"), lacks_columns)
     )
 
 
-def _record(values: Column, record_no: Column) -> Column:
-    """One record of a file. It sorts next to the other records of its rater and evaluatee, in file order."""
+def _value(values: ColumnOrName, column: str) -> Column:
+    return csv_text.value_of(values, "header", column)
 
-    def value(column: str) -> Column:
-        return F.get(values, F.col("places")[NEEDED_COLUMNS.index(column)])
 
-    problem = F.when(F.array_size(values) != F.array_size("header"), "field_count")
-    return F.struct(
-        problem.when(value("part_uname") == "", "no_rater").alias("problem"),
-        value("part_uname").alias("rater"),
-        value("eval_uname").alias("evaluatee"),
-        (record_no + 1).alias("record_no"),
-        value("part_fname").alias("first_name"),
-        value("part_lname").alias("last_name"),
-        value("surveyname").alias("title"),
-        values.alias("values"),
-    )
-
-
-def _is_not_corrected(record: Column, place: Column) -> Column:
-    following = F.get("records", place + 1)
-    is_same = (following["rater"] == record["rater"]) & (following["evaluatee"] == record["evaluatee"])
-    return ~(is_same & following["problem"].isNull()).eqNullSafe(True)
+def _record_checks(values: ColumnOrName) -> list[tuple[Column, str, str]]:
+    return [
+        (F.array_size(values) != F.array_size("header"), "field_count", "more or fewer fields than in the header"),
+        (_value(values, "part_uname") == "", "no_rater", "the record names no rater"),
+    ]
 
 
-def _usable_title(record: Column) -> Column:
-    return F.when(record["problem"].isNull(), F.struct(record["record_no"], record["title"].alias("title")))
+def _first_title(found: Column, line: Column) -> Column:
+    """The survey name of the first usable record. Lines after it are not parsed."""
+    values = csv_text.fields(line)
+    is_dropped = reduce(or_, (failed for failed, _, _ in _record_checks(values)))
+    return F.coalesce(found, F.when(~is_dropped, _value(values, "surveyname")))
 
 
 def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """One row per record, with a `rejection` if it is dropped, and one row for each file that is rejected whole.
 
-    A later record of the same rater about the same evaluatee corrects an earlier one, which is left out. Both lie in
-    the same file, so this needs no shuffle.
+    A later record of the same rater about the same evaluatee corrects an earlier one, which is left out. A file is
+    cut into lines before any of them is parsed, and the shuffle that finds corrections spreads a large file's
+    records over many tasks.
     """
     lines = F.filter(csv_text.records("text"), lambda line, index: (index > 0) & (line != ""))
-    records = F.sort_array(F.transform(F.transform(lines, csv_text.fields), _record))
-    places = F.transform(F.lit(NEEDED_COLUMNS), lambda name: F.array_position("header", name).cast("int") - 1)
-    files = with_computed(read_exports(exports, encoding), "places", places)
-    files = with_computed(files, "records", F.when(F.isnull("rejection"), records))
-    files = with_computed(files, "survey_name", F.array_min(F.transform("records", _usable_title))["title"])
-    dropped = rejection(
-        "survey",
-        "survey_id",
-        F.to_json("values"),
-        (F.col("problem") == "field_count", "field_count", "the record has more or fewer fields than the header"),
-        (F.col("problem") == "no_rater", "no_rater", "the record names no rater"),
-        item=concat("record ", F.col("record_no")),
+    files = with_computed(read_exports(exports, encoding), "lines", F.when(F.isnull("rejection"), lines))
+    rows = (
+        files.withColumn("survey_name", F.aggregate("lines", F.lit(None).cast("string"), _first_title))
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .where(F.isnotnull("line") | F.isnotnull("rejection"))
     )
-    first_question = F.element_at("places", -1) + 2
-    rows = files.select("*", F.inline_outer(F.filter("records", _is_not_corrected)))
-    return rows.where(F.isnotnull("record_no") | F.isnotnull("rejection")).select(
+    item = concat("record ", F.col("index") + 1)
+    dropped = rejection("survey", "survey_id", F.col("line"), *_record_checks("values"), item=item)
+    first_question = F.array_position("header", "part_id").cast("int") + 1
+    records = with_computed(rows, "values", csv_text.fields(F.col("line"))).select(
         *EXPORT_COLUMNS,
         "survey_name",
-        "rater",
-        "evaluatee",
-        "first_name",
-        "last_name",
+        "index",
+        _value("values", "part_uname").alias("rater"),
+        _value("values", "eval_uname").alias("evaluatee"),
+        _value("values", "part_fname").alias("first_name"),
+        _value("values", "part_lname").alias("last_name"),
         F.slice("header", first_question, F.array_size("header")).alias("questions"),
         F.slice("values", first_question, F.array_size("values")).alias("answers"),
         F.coalesce("rejection", dropped).alias("rejection"),
     )
+    return top_n(records, [*RECORD_KEY, "rejection.item"], [F.desc("index")], 1, "age").drop("index", "age")
 
 
 def record_section() -> Column:

@@ -9,7 +9,7 @@ from classmill.functions import csv_text
 from classmill.functions.paths import join_path
 from classmill.functions.text import concat
 from classmill.functions.times import format_instant
-from classmill.operators.answer_stats import ALL_PROMPTS
+from classmill.operators.answer_stats import ALL_PROMPTS, polls
 from classmill.operators.decks import deck_file
 from classmill.operators.responses import notebook_stem
 from classmill.plans.skew import with_group_totals
@@ -18,10 +18,15 @@ from classmill.reports.fragments import Position, combine, fragments, once_per_f
 HEADER, BODY, END = 0, 1, 2
 
 
-def table_sheet(rows: DataFrame, file: Column, order: Position, columns: Mapping[str, Column]) -> DataFrame:
-    """A header of the names of `columns`, then a line of their values for each row."""
+def table_sheet(
+    rows: DataFrame, file: Column, order: Position, columns: Mapping[str, Column], sheets: DataFrame | None = None
+) -> DataFrame:
+    """A header of the names of `columns`, then a line of their values for each row.
+
+    If some files are to be written even without rows, `sheets` has a row for every file.
+    """
     return combine(
-        once_per_file(rows, file, ([HEADER], csv_text.line(*map(F.lit, columns)))),
+        once_per_file(rows if sheets is None else sheets, file, ([HEADER], csv_text.line(*map(F.lit, columns)))),
         fragments(rows, file, ([BODY, *order], csv_text.line(*columns.values()))),
     )
 
@@ -91,11 +96,12 @@ def answer_count_matrix(counts: DataFrame) -> DataFrame:
     return matrix_sheet(cells, "", has_gaps=False)
 
 
-def poll_sheets(results: DataFrame) -> DataFrame:
+def poll_sheets(results: DataFrame, prompts: DataFrame) -> DataFrame:
     """Per poll, the responses by student. The prompt's number in the file name keeps equal slugs apart."""
     name = concat(F.col("prompt_idx") + 1, "_", F.translate("slug", "/", "_"), ".csv")
     columns = {"Student": F.col("student"), "Response": F.col("response")}
-    return table_sheet(results, join_path("assignment_id", notebook_stem(), name), ["student", "login"], columns)
+    file = join_path("assignment_id", notebook_stem(), name)
+    return table_sheet(results, file, ["student", "login"], columns, sheets=polls(prompts))
 
 
 def deck_columns() -> dict[str, Column]:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from classmill.functions.paths import join_path
 from classmill.functions.text import concat
 from classmill.operators.lateness import ON_TIME, WARNINGS
-from classmill.operators.notebooks import OPENING_JSON, TEMPLATE_KEY, closing_json, templates
+from classmill.operators.notebooks import OPENING_JSON, closing_json, templates
 from classmill.operators.quarantine import accepted
+from classmill.operators.responses import out_name
 from classmill.plans.skew import with_group_totals
 from classmill.reports.fragments import combine, fragments
 
@@ -17,9 +18,8 @@ SECTION_END = "\n\n---\n\n"
 
 def collate_readmes(sections: DataFrame) -> DataFrame:
     """Per assignment, one Markdown document of all its README sections."""
-    return fragments(
-        sections, concat(F.col("assignment_id"), ".md"), (["section_no"], concat(F.col("markdown"), SECTION_END))
-    )
+    file = concat(F.col("assignment_id"), ".md")
+    return fragments(sections, file, (["section_no"], concat(F.col("markdown"), SECTION_END)))
 
 
 def late_work_texts(statuses: DataFrame, late_times: DataFrame) -> DataFrame:
@@ -44,13 +44,11 @@ def late_work_texts(statuses: DataFrame, late_times: DataFrame) -> DataFrame:
     )
 
 
-def collate_notebook(cells: DataFrame, notebooks: DataFrame) -> DataFrame:
-    """Each combined notebook as a notebook file with its template's top-level fields."""
-    file, is_first = join_path("assignment_id", "out_name"), F.col("cell_no") == 0
-    frames = cells.where(is_first).join(
-        templates(accepted(notebooks)).select(*TEMPLATE_KEY, "other_fields"), TEMPLATE_KEY
-    )
+def collate_notebook(cells: DataFrame, notebooks: DataFrame, name_suffix: str) -> DataFrame:
+    """For each template, a notebook file with its top-level fields and its combined cells, if it has any."""
+    file = join_path("assignment_id", out_name(name_suffix))
+    separator = F.when(F.col("cell_no") == 0, "\n").otherwise(",\n")
     return combine(
-        fragments(frames, file, ([0], OPENING_JSON), ([2], concat("\n", closing_json(), "\n"))),
-        fragments(cells, file, ([1, "cell_no"], concat(F.when(is_first, "\n").otherwise(",\n"), F.col("json")))),
+        fragments(templates(accepted(notebooks)), file, ([0], OPENING_JSON), ([2], concat("\n", closing_json(), "\n"))),
+        fragments(cells, file, ([1, "cell_no"], concat(separator, F.col("json")))),
     )

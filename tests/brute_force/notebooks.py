@@ -48,6 +48,10 @@ def closest(cells, text):
     return min((pair for pair in near if pair[0] is not None), default=(None, None))
 
 
+def slug_of(prompt_name):
+    return re.sub(r"\A[ .0-9]+|[ .0-9]+\Z", "", prompt_name).lower().replace(" ", "_")
+
+
 class Notebooks(Base):
     @cached_property
     def store(self):
@@ -219,8 +223,7 @@ class Notebooks(Base):
     @property
     def poll_results(self):
         for row in grouped(self.answered, "is_poll")[True,]:
-            slug = re.sub(r"\A[ .0-9]+|[ .0-9]+\Z", "", row.prompt_name).lower().replace(" ", "_")
-            response = strip("".join(cell.text for cell in row.taken))
+            slug, response = slug_of(row.prompt_name), strip("".join(cell.text for cell in row.taken))
             yield Row(row, slug=slug, student=self.name_of(row.assignment_id, row.login), response=response)
 
     @property

@@ -85,6 +85,7 @@ def _add_copies(rng, tables, origin, mode, notebook_family):
         rng, tables, origin, "prof", [starter, older, older | {"empty": rng.choice([b"", b"-"])}], complete=True
     )
     folders = {"origin": starter | rng.choice([{}, {}, {"unit 1.ipynb": families["unit 1.ipynb"][1]()}])}
+    folders["origin"]["unanswered.ipynb"] = starter["unit 1.ipynb"]
     for login in [*LOGINS, "ana"] if mode == "fork" else [*LOGINS, ""]:
         repo = f"{login}/copy{len(tables['repos'])}" if mode == "fork" else f"{origin}-{login}"
         own = {path: rng.choice([*CONTENTS, *[rng.randbytes(4)] * 9]) for path in rng.sample([*PATHS, *starter], 5)}

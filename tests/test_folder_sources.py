@@ -2,7 +2,7 @@
 
 from classmill.jobs.courses import roster_names, site_capture_worklist
 from classmill.jobs.enrollment import flashcard_deck
-from classmill.jobs.notebooks import responses_notebook
+from classmill.jobs.responses import responses_notebook
 from classmill.jobs.reviews import survey_answers
 from tests.samples.documents import FIXED_COLUMNS, HEADINGS, class_list, csv_text
 from tests.support import assert_same_rows, files_below, rows_of

@@ -13,7 +13,7 @@ import pytest
 from classmill.functions.images import read_png
 from classmill.jobs.enrollment import flashcard_deck
 from tests.brute_force.common import csv_rows, grouped
-from tests.brute_force.notebooks import PROMPT, TEMPLATE, read_cell
+from tests.brute_force.notebooks import PROMPT, TEMPLATE, read_cell, slug_of
 from tests.support import assert_same_rows, files_below, rows_of, written_table
 
 
@@ -56,12 +56,12 @@ def test_answer_count_sheets(awkward):
 
 @pytest.mark.parametrize("job_name", ["poll_results", "responses_notebook"])
 def test_poll_sheets(awkward, job_name):
-    wanted = {}
-    for (assignment_id, path, index), rows in grouped(
-        in_order(awkward.expected("poll_results"), "student login"), PROMPT
-    ).items():
-        name = f"{assignment_id}/{path[:-6]}/{index + 1}_{rows[0].slug.replace('/', '_')}.csv"
-        wanted[name] = [["Student", "Response"], *([row.student, row.response] for row in rows)]
+    results, wanted = grouped(in_order(awkward.expected("poll_results"), "student login"), PROMPT), {}
+    for poll in grouped(awkward.expected("notebook_prompts"), "is_poll")[True,]:
+        slug = slug_of(poll.prompt_name).replace("/", "_")
+        lines = [[row.student, row.response] for row in results[poll.pick(PROMPT)]]
+        name = f"{poll.assignment_id}/{poll.path[:-6]}/{poll.prompt_idx + 1}_{slug}.csv"
+        wanted[name] = [["Student", "Response"], *lines]
     assert sheets_below(awkward.folder(job_name) / "polls") == wanted
 
 
@@ -106,15 +106,17 @@ def test_collated_copies_keep_their_bytes(awkward):
     assert files_below(awkward.folder("collate_notebook_files") / "collated") == wanted
 
 
-@pytest.mark.parametrize("job_name", ["responses_notebook", "named_responses_notebook"])
-def test_combined_notebooks_read_back(awkward, job_name):
-    written = files_below(awkward.folder(job_name) / "notebooks")
-    for (assignment_id, path), rows in grouped(awkward.expected(job_name), TEMPLATE).items():
-        notebook = json.loads(written.pop(f"{assignment_id}/{rows[0].out_name}"))
+@pytest.mark.parametrize(
+    "job_name, suffix", [("responses_notebook", "_responses"), ("named_responses_notebook", "_responses_with_names")]
+)
+def test_combined_notebooks_read_back(awkward, job_name, suffix):
+    written, rows = files_below(awkward.folder(job_name) / "notebooks"), grouped(awkward.expected(job_name), TEMPLATE)
+    for template in grouped(awkward.brute_force.readable, "login")["origin",]:
+        notebook = json.loads(written.pop(f"{template.assignment_id}/{template.path[:-6]}{suffix}.ipynb"))
         cells = [read_cell(*cell).pick("pos cell_type text") for cell in enumerate(notebook["cells"])]
-        assert cells == [row.pick("cell_no cell_type text") for row in rows]
+        assert cells == [row.pick("cell_no cell_type text") for row in rows[template.pick(TEMPLATE)]]
         assert not any(cell.get("outputs") for cell in notebook["cells"] if isinstance(cell, dict))
-        assert notebook | {"cells": []} == awkward.brute_force.notebooks[assignment_id, "origin", path] | {"cells": []}
+        assert notebook | {"cells": []} == template.json | {"cells": []}
     assert not written
 
 
