@@ -1,7 +1,7 @@
 """Themes in the answers to each prompt: k-means by cosine over weighted words, for all prompts at once.
 
-Answers and themes are both tables of word weights, so assigning answers is a join and moving the themes is a sum.
-No prompt's answers ever meet in one task.
+A prompt's themes fit in one small row. Assigning answers is a join with that row and moving the themes is a sum, so
+no prompt's answers ever meet in one task.
 """
 
 from pyspark.ml.feature import StopWordsRemover
@@ -19,6 +19,8 @@ THEME_KEY = [*PROMPT_KEY, "theme"]
 THEME_WORDS, LABEL_WORDS = 50, 3
 # The number of the theme that takes the answers which share no word with any other theme.
 OTHER = 0
+# Sums are cut to this many decimals, so that ties stay ties in whatever order the terms are added.
+DECIMALS = 9
 
 
 def response_themes(answers: DataFrame, n_themes: int = 5, n_examples: int = 3, n_passes: int = 2) -> DataFrame:
@@ -28,26 +30,18 @@ def response_themes(answers: DataFrame, n_themes: int = 5, n_examples: int = 3,
     """
     if n_themes < 1 or n_passes < 1:
         raise ValueError("At least one theme and one pass are needed")
-    texts = materialize(_with_words(answered(answers).select(*ANSWER_KEY, "answer_text")))
-    weights = materialize(_word_weights(texts))
-    members = _seed_members(weights, n_themes)
+    vectors = materialize(_vectors(materialize(_with_words(answered(answers).select(*ANSWER_KEY, "answer_text")))))
+    members = _seed_members(vectors, n_themes)
     for _ in range(n_passes):
-        centers = materialize(_centers(weights, members))
-        members = _nearest(weights, centers)
-    placed = materialize(texts.drop("words").join(members, ANSWER_KEY, "left").fillna({"theme": "", "similarity": 0.0}))
+        centers = materialize(_centers(members))
+        members = _with_nearest_theme(vectors, centers)
+    placed = materialize(members.select(*ANSWER_KEY, "answer_text", "theme", "similarity"))
     examples = top_n(placed, THEME_KEY, [F.desc("similarity"), "login"], n_examples, "example_no")
     return (
         lookup_join(placed, _descriptions(placed, centers), THEME_KEY)
         .join(examples.select(*ANSWER_KEY, "example_no"), ANSWER_KEY, "left")
-        .select(
-            *ANSWER_KEY,
-            "theme_no",
-            "keywords",
-            "theme_size",
-            "similarity",
-            F.isnotnull("example_no").alias("is_example"),
-            "answer_text",
-        )
+        .withColumn("is_example", F.isnotnull("example_no"))
+        .select(*ANSWER_KEY, "theme_no", "keywords", "theme_size", "similarity", "is_example", "answer_text")
     )
 
 
@@ -59,58 +53,71 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return split.withColumn("words", words).drop("terms")
 
 
-def _word_weights(texts: DataFrame) -> DataFrame:
-    """Each answer as a unit vector in which rarer words weigh more, and how well each word splits the answers."""
-    uses = texts.select(*ANSWER_KEY, F.explode("words").alias("word"))
+def _unit_vector(size: Column, order: str) -> Column:
+    """An aggregate: the group's words in `order`, each with its `size` as a `weight`, scaled to length 1."""
+    entry = F.when(F.isnotnull("word"), F.struct(F.col(order).alias("place"), "word", size.alias("size")))
+    length = F.sqrt(F.sum(size * size))
+    return F.transform(
+        F.sort_array(F.collect_list(entry)),
+        lambda each: F.struct(each["word"].alias("word"), (each["size"] / length).alias("weight")),
+    )
+
+
+def _vectors(texts: DataFrame) -> DataFrame:
+    """Each answer as a `vector` in which rarer words weigh more. Its first `theme` is its most telling word."""
+    uses = texts.select("*", F.posexplode_outer("words").alias("word_no", "word"))
     sizes = texts.groupBy(*PROMPT_KEY).agg(F.count("*").alias("n_answers"))
     frequencies = lookup_join(uses.groupBy(*PROMPT_KEY, "word").count(), sizes, PROMPT_KEY)
     rarity = F.log((F.col("n_answers") + 1) / F.col("count"))
-    length = F.sqrt(F.sum(rarity * rarity).over(Window.partitionBy(*ANSWER_KEY)))
-    return lookup_join(uses, frequencies, [*PROMPT_KEY, "word"]).select(
-        *ANSWER_KEY, "word", (rarity / length).alias("weight"), (F.col("count") * rarity).alias("salience")
+    text_once = uses.withColumn("answer_text", F.when(F.zeroifnull("word_no") == 0, F.col("answer_text")))
+    return (
+        lookup_join(text_once, frequencies, [*PROMPT_KEY, "word"], "left")
+        .groupBy(*ANSWER_KEY)
+        .agg(
+            F.max("answer_text").alias("answer_text"),
+            _unit_vector(rarity, "word_no").alias("vector"),
+            F.max_by("word", F.struct(F.col("count") * rarity, "word")).alias("theme"),
+        )
     )
 
 
-def _seed_members(weights: DataFrame, n_themes: int) -> DataFrame:
-    """Group answers by their most salient word, and keep the largest groups. Words that go together seed only one."""
-    anchored = materialize(
-        weights.groupBy(*ANSWER_KEY).agg(F.max_by("word", F.struct("salience", "word")).alias("theme"))
-    )
-    largest = top_n(anchored.groupBy(*THEME_KEY).count(), PROMPT_KEY, [F.desc("count"), "theme"], n_themes, "place")
-    return lookup_join(anchored, largest, THEME_KEY, "left_semi")
+def _seed_members(vectors: DataFrame, n_themes: int) -> DataFrame:
+    """The answers of the commonest first themes. Words that go together seed only one theme between them."""
+    largest = top_n(vectors.groupBy(*THEME_KEY).count().dropna(), PROMPT_KEY, [F.desc("count"), "theme"], n_themes, "n")
+    return lookup_join(vectors, largest, THEME_KEY, "left_semi")
 
 
-def _stable_sum(value: Column | str) -> Column:
-    """A sum cut to nine decimals, so that ties stay ties in whatever order the terms are added."""
-    return F.round(F.sum(value), 9)
+def _centers(members: DataFrame) -> DataFrame:
+    """Each theme's `center`: the unit vector of its members' heaviest words, heaviest first."""
+    entries = members.where(F.col("theme") != "").select(*THEME_KEY, F.inline("vector"))
+    summed = entries.groupBy(*THEME_KEY, "word").agg(F.round(F.sum("weight"), DECIMALS).alias("mass"))
+    heaviest = top_n(summed, THEME_KEY, [F.desc("mass"), "word"], THEME_WORDS, "word_no")
+    return heaviest.groupBy(*THEME_KEY).agg(_unit_vector(F.col("mass"), "word_no").alias("center"))
 
 
-def _centers(weights: DataFrame, members: DataFrame) -> DataFrame:
-    """Each theme as the unit vector of its members' heaviest words."""
-    summed = weights.join(members, ANSWER_KEY).groupBy(*THEME_KEY, "word").agg(_stable_sum("weight").alias("mass"))
-    heaviest = top_n(summed, THEME_KEY, [F.desc("mass"), "word"], THEME_WORDS, "word_no")
-    length = F.sqrt(F.sum(F.col("mass") ** 2).over(Window.partitionBy(*THEME_KEY)))
-    return heaviest.withColumn("mass", F.col("mass") / length)
+def _with_nearest_theme(vectors: DataFrame, centers: DataFrame) -> DataFrame:
+    """Each answer's most similar `theme`, or '' if it shares no word with any."""
 
+    def scored(candidate: Column) -> Column:
+        def add_word(total: Column, entry: Column) -> Column:
+            return total + entry["weight"] * F.zeroifnull(candidate["weights"][entry["word"]])
 
-def _nearest(weights: DataFrame, centers: DataFrame) -> DataFrame:
-    """The most similar theme of each answer that shares a word with one."""
-    return (
-        weights.join(centers, [*PROMPT_KEY, "word"])
-        .groupBy(*ANSWER_KEY, "theme")
-        .agg(_stable_sum(F.col("weight") * F.col("mass")).alias("similarity"))
-        .groupBy(*ANSWER_KEY)
-        .agg(F.max(F.struct("similarity", "theme")).alias("best"))
-        .select(*ANSWER_KEY, "best.*")
+        cosine = F.round(F.aggregate("vector", F.lit(0.0), add_word), DECIMALS)
+        return F.struct(cosine.alias("similarity"), candidate["theme"].alias("theme"))
+
+    candidates = F.collect_list(F.struct("theme", F.map_from_entries("center").alias("weights"))).alias("candidates")
+    offered = lookup_join(vectors, centers.groupBy(*PROMPT_KEY).agg(candidates), PROMPT_KEY, "left")
+    return with_computed(offered, "best", F.array_max(F.transform("candidates", scored))).withColumns(
+        {
+            "theme": F.when(F.col("best.similarity") > 0, F.col("best.theme")).otherwise(""),
+            "similarity": F.zeroifnull("best.similarity"),
+        }
     )
 
 
 def _descriptions(placed: DataFrame, centers: DataFrame) -> DataFrame:
-    labels = (
-        centers.where(F.col("word_no") <= LABEL_WORDS)
-        .groupBy(*THEME_KEY)
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("word_no", "word")))["word"], ", ").alias("keywords"))
-    )
+    """Each theme's number, size and keywords."""
+    labels = centers.select(*THEME_KEY, F.array_join(F.slice("center.word", 1, LABEL_WORDS), ", ").alias("keywords"))
     is_other = F.col("theme") == ""
     by_size = Window.partitionBy(*PROMPT_KEY).orderBy(is_other, F.desc("theme_size"), "theme")
     return (
