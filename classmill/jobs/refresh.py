@@ -9,6 +9,7 @@ from classmill.coursework import Coursework
 from classmill.jobs.downloads import download_changed_files, written_store
 from classmill.operators import answers, notebooks, refresh
 from classmill.operators.answers import ANSWER_KEY
+from classmill.operators.quarantine import accepted
 from classmill.operators.trees import FILE_KEY
 from classmill.plans.lineage import materialize, run_together
 from classmill.sinks.output import Output
@@ -42,11 +43,12 @@ def refresh_answer_status(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     run_together(spark, extract_given_store, partial(download_changed_files, spark, data_dir, output.root))
 
-    affected = materialize(refresh.affected_notebooks(store.read(), store.written_since(table.version)))
-    parsed = materialize(notebooks.parse_notebooks(store.read().join(affected, FILE_KEY, "left_semi")))
-    old_statuses = table.read().join(affected, FILE_KEY, "left_semi")
+    changed = store.written_since(table.version)
+    unchanged = store.read(matching=materialize(refresh.notebooks_to_reread(store.read(), changed)))
+    parsed = materialize(notebooks.parse_notebooks(changed.unionByName(unchanged)))
+    old_statuses = table.read(matching=parsed.select(FILE_KEY))
     differences = materialize(refresh.answer_differences(old_statuses, _statuses(parsed)))
-    repaired = quarantine.read().join(parsed.where(F.isnull("rejection")), FILE_KEY, "left_semi")
+    repaired = quarantine.read(matching=accepted(parsed).select(FILE_KEY))
     quarantine.upsert(_unreadable(parsed), deleted=repaired, version=store.version)
     table.upsert(
         differences.where(F.isnotnull("new")).select(*ANSWER_KEY, "new.*"),

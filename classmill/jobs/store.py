@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.functions.paths import join_path
 from classmill.operators import notebooks, store
 from classmill.operators.trees import FILE_KEY
-from classmill.plans.lineage import materialize
 from classmill.plans.skew import spread
 from classmill.sinks.output import Output
 from classmill.sources.folders import scan_submissions
@@ -48,6 +47,5 @@ def collate_notebook_files(
 ) -> DataFrame:
     """Gather the students' changed copies of each starter notebook in one folder per notebook, under `collated`."""
     files = Tables(spark, data_dir)["stored_files"]
-    collated = materialize(store.collate_files(files, suffix))
-    Output(spark, out_dir).write(files={"collated": store.collated_copies(collated, spread(files))})
-    return collated
+    Output(spark, out_dir).write(files={"collated": store.collated_copies(files, suffix)})
+    return store.collate_files(files, suffix)

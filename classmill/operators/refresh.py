@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.operators.answers import ANSWER_KEY
-from classmill.operators.notebooks import TEMPLATE_KEY, notebook_files, templates
+from classmill.operators.notebooks import TEMPLATE_KEY, notebook_files
 from classmill.operators.submissions import ORIGIN
 from classmill.operators.trees import FILE_KEY
+from classmill.plans.skew import lookup_join
 
 
-def affected_notebooks(store: DataFrame, changed: DataFrame) -> DataFrame:
-    """The keys of the notebooks to read again: the changed ones, their templates, and all of a changed template."""
-    changed = notebook_files(changed).select(*FILE_KEY)
-    of_changed_templates = notebook_files(store).select(*FILE_KEY).join(templates(changed), TEMPLATE_KEY, "left_semi")
-    with_templates = changed.withColumn("login", F.explode(F.array("login", F.lit(ORIGIN))))
-    return with_templates.unionByName(of_changed_templates).distinct()
+def notebooks_to_reread(store: DataFrame, changed: DataFrame) -> DataFrame:
+    """The keys of the unchanged notebooks that are the template of a changed one, or whose template has changed."""
+    stored, changed = notebook_files(store).select(*FILE_KEY), notebook_files(changed).select(*FILE_KEY)
+    touched = changed.groupBy(*TEMPLATE_KEY).agg(F.bool_or(F.col("login") == ORIGIN).alias("has_new_template"))
+    needed = lookup_join(stored, touched, TEMPLATE_KEY).where(F.col("has_new_template") | (F.col("login") == ORIGIN))
+    return needed.join(changed, FILE_KEY, "left_anti").select(*FILE_KEY)
 
 
 def answer_differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on the download store. Contents are reduced to digests in the scan, so they are never shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.hashes import digest, git_hash
@@ -8,8 +8,9 @@ from classmill.functions.paths import join_path, natural_sort_key
 from classmill.functions.text import concat
 from classmill.operators.submissions import ORIGIN, SUBMISSION_KEY
 from classmill.operators.trees import FILE_KEY
+from classmill.plans.lineage import materialize
 from classmill.plans.ranking import numbered
-from classmill.plans.skew import lookup_join
+from classmill.plans.skew import lookup_join, spread
 
 PATH_KEY = ["assignment_id", "path"]
 
@@ -63,6 +64,10 @@ def natural_order(files: DataFrame, name: str = "path_no") -> DataFrame:
     return numbered(paths, ["assignment_id"], ["key", "path"], name).select(*PATH_KEY, name, "n_copies")
 
 
+def _collated_path(suffix: str) -> Column:
+    return concat(join_path(F.left("path", F.length("path") - len(suffix)), "login"), suffix)
+
+
 def collate_files(files: DataFrame, suffix: str) -> DataFrame:
     """For each starter file ending in `suffix` and each student: is their copy `missing`, `unchanged` or to `copy`?
 
@@ -72,17 +77,22 @@ def collate_files(files: DataFrame, suffix: str) -> DataFrame:
     students = files.where(F.col("login") != ORIGIN).select(*SUBMISSION_KEY).distinct()
     expected = lookup_join(students, _starter_digests(hashed), ["assignment_id"])
     is_changed = F.col("digest") != F.col("starter_digest")
-    stem = F.left("path", F.length("path") - len(suffix))
     return expected.join(hashed, FILE_KEY, "left").select(
         *PATH_KEY,
         "login",
         F.when(is_changed, "copy").when(F.isnull("digest"), "missing").otherwise("unchanged").alias("status"),
-        F.when(is_changed, concat(join_path(stem, "login"), suffix)).alias("dst"),
+        F.when(is_changed, _collated_path(suffix)).alias("dst"),
         F.when(is_changed, F.col("n_bytes")).alias("n_bytes"),
     )
 
 
-def collated_copies(collated: DataFrame, files: DataFrame) -> DataFrame:
-    """The `file` and `content` of every copy that `collate_files` calls for."""
-    copies = collated.where(F.col("status") == "copy")
-    return files.join(copies, FILE_KEY).select(join_path("assignment_id", "dst").alias("file"), "content")
+def collated_copies(files: DataFrame, suffix: str) -> DataFrame:
+    """The `file` and `content` of every copy that `collate_files` calls for.
+
+    Contents are joined with the starter files' digests, not with that far longer list, so that they need not move.
+    """
+    candidates = files.where(F.col("path").endswith(suffix))
+    starters = materialize(_starter_digests(content_hashes(candidates)))
+    copies = spread(candidates).join(starters, PATH_KEY)
+    file = join_path("assignment_id", _collated_path(suffix)).alias("file")
+    return copies.where(digest("content") != F.col("starter_digest")).select(file, "content")

@@ -89,24 +89,20 @@ def _described(named: DataFrame, group: Sequence[str], max_distance: int) -> Dat
     )
 
 
-def _plausible_pairs(shorter: DataFrame, longer: DataFrame, on: list[str], max_distance: int) -> DataFrame:
-    """Join as `a` and `b`, keeping each pair in one order and only if lengths and sketches allow a match."""
+def _plausible(pairs: DataFrame, max_distance: int) -> DataFrame:
+    """The ids of the joined texts `a` and `b`, if `a` is the shorter and their lengths and sketches allow a match."""
     gap = F.col("b.length") - F.col("a.length")
     is_in_order = (gap > 0) | ((gap == 0) & (F.col("a.id") < F.col("b.id")))
     # An edit destroys at most three trigrams, and so accounts for at most three bits that only one side has.
     only_b = reduce(add, (F.bit_count(F.col(f"b.{word}").bitwiseAND(F.bitwise_not(f"a.{word}"))) for word in SKETCH))
     is_plausible = is_in_order & (gap <= max_distance) & (only_b <= 3 * max_distance)
-    return lookup_join(shorter.alias("a"), longer.alias("b"), on).where(is_plausible)
-
-
-def _ids(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+    return pairs.where(is_plausible).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
 
 
 def _by_length(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
     """Candidates for the texts of bands that are not crowded. An offered text meets a bounded number of them."""
     sparse = texts.join(crowded, ["group", "band"], "left_anti")
-    return _ids(_plausible_pairs(offered, sparse, ["group", "band"], max_distance))
+    return _plausible(lookup_join(offered.alias("a"), sparse.alias("b"), ["group", "band"]), max_distance)
 
 
 def _by_chunk(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
@@ -133,5 +129,6 @@ def _by_chunk(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_dist
     key = ["piece", "zone", "tile"]
     grams = pieces(texts, _grams(width)).withColumn("zone", zone(place))
     probes = lookup_join(grams, rarest.select(key).distinct(), ["piece", "zone"])
-    pairs = _plausible_pairs(rarest, probes, key, max_distance)
-    return _ids(pairs.where(F.abs(F.col("a.place") - F.col("b.place")) <= max_distance)).distinct()
+    pairs = lookup_join(probes.alias("b"), rarest.alias("a"), key)
+    aligned = pairs.where(F.abs(F.col("a.place") - F.col("b.place")) <= max_distance)
+    return _plausible(aligned, max_distance).distinct()

@@ -79,6 +79,8 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
         F.when(F.col("is_integer"), "integer").otherwise("text"),
     )
     teammate = _filled("<tr><th>%s</th><td>%s</td><td>%s</td></tr>\n", "teammate_name", "received", "given")
+    self_review = _filled("</table><p>Self: %s</p></dd>\n", "own_answer")
+    overall_answer = _filled("<dt>%s</dt>\n<dd>%s</dd>\n", "question", "own_answer")
     return combine(
         fragments(surveys, file, *_frame("survey_name", REVIEW_STYLE)),
         once_per_file(
@@ -88,17 +90,8 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
             (closing, "</dl>\n</section>\n"),
             using=["section_no", "person_name"],
         ),
-        fragments(
-            overall,
-            file,
-            ([*overall_part, "question_pos"], _filled("<dt>%s</dt>\n<dd>%s</dd>\n", "question", "own_answer")),
-        ),
-        fragments(
-            about_self,
-            file,
-            (table_top, table_head),
-            (table_end, _filled("</table><p>Self: %s</p></dd>\n", "own_answer")),
-        ),
+        fragments(overall, file, ([*overall_part, "question_pos"], overall_answer)),
+        fragments(about_self, file, (table_top, table_head), (table_end, self_review)),
         fragments(peer, file, ([*table_row, "teammate_name", "teammate"], teammate)),
     )
 

@@ -40,6 +40,14 @@ class Folder(NamedTuple):
         return self.span == math.inf
 
 
+def _upserted(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(DELETED)).drop(DELETED)
+
+
+def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    return rows if matching is None else lookup_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
+
+
 class VersionedTable:
     """A result table at `path`.
 
@@ -56,29 +64,38 @@ class VersionedTable:
         """The number of the last complete write, or None if there is none."""
         return next((folder.version for folder in self._folders()), None)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table's rows, or those it had before the given version was written."""
-        changes = list(self._folders(before=before))
-        rows = self._scan(changes.pop()) if changes and changes[-1].is_full else self.base
-        if changes:
-            return self._with_changes(rows, changes)
+    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those it had before the given version was written.
+
+        With `matching`, only the rows that agree with one of its rows in all its columns. They are picked before
+        any changes are applied, so the rest of a large base takes part in no further join.
+        """
+        folders = list(self._folders(before=before))
+        rows = self._scan(folders.pop()) if folders and folders[-1].is_full else self.base
+        if not folders:
+            if rows is None:
+                raise FileNotFoundError(f"No table has been written at {self.path}")
+            return _narrowed(rows, matching)
+        changes = self._net_changes(folders)
+        upserted = _narrowed(_upserted(changes), matching)
         if rows is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        return rows
+            return upserted
+        rows = _narrowed(rows, matching)
+        return upserted.unionByName(rows.join(changes, self.key, "left_anti") if self.key else rows)
 
     def written_since(self, version: int) -> DataFrame:
         """The rows that were written after that version and are still there."""
         changes = list(self._folders(after=version))
         if not changes:
             return self.read().limit(0)
-        return self.read() if changes[-1].is_full else self._with_changes(None, changes)
+        return self.read() if changes[-1].is_full else _upserted(self._net_changes(changes))
 
     def groups_changed_since(self, version: int, group: Sequence[str]) -> DataFrame:
         """All written rows that agree in `group` with a row that was upserted after that version."""
         changed = self.written_since(version)
         if not any(self._folders(before=version + 1)):
             return changed
-        return lookup_join(self.read(), changed.select(*group).distinct(), group, "left_semi")
+        return self.read(matching=changed.select(*group).distinct())
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return a scan of it. See `upsert` for `version`."""
@@ -112,8 +129,7 @@ class VersionedTable:
         outdated = None
         if self.version is not None:
             rows = materialize(rows)
-            replaced = lookup_join(self.read(), groups.distinct(), groups.columns, "left_semi")
-            outdated = replaced.join(rows, self.key, "left_anti")
+            outdated = self.read(matching=groups.distinct()).join(rows, self.key, "left_anti")
         self.upsert(rows, outdated, version)
 
     def _unwritten(self, version: int | None) -> int | None:
@@ -150,10 +166,3 @@ class VersionedTable:
         scans = (self._scan(folder).withColumn("_version", F.lit(folder.version)) for folder in folders)
         changes = reduce(DataFrame.unionByName, scans)
         return last_per_key(changes, self.key, ["_version"]).select(changes.columns).drop("_version")
-
-    def _with_changes(self, rows: DataFrame | None, folders: list[Folder]) -> DataFrame:
-        changes = self._net_changes(folders)
-        upserted = changes.where(~F.col(DELETED)).drop(DELETED)
-        if rows is None:
-            return upserted
-        return upserted.unionByName(rows.join(changes, self.key, "left_anti") if self.key else rows)

@@ -77,6 +77,6 @@ def accumulate(table: VersionedTable, addition: DataFrame, version: int, **merge
     """Fold one batch's totals into the table's, where `merged` are the aggregates that combine rows of one key."""
     if table.version is not None:
         addition = materialize(addition)
-        so_far = table.read(before=version).join(addition, table.key, "left_semi")
+        so_far = table.read(before=version, matching=addition.select(table.key))
         addition = so_far.unionByName(addition).groupBy(*table.key).agg(*aliased(merged))
     table.upsert(addition, version=version)

@@ -29,10 +29,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward, awkward_rows, tmp_p
         for number, row in enumerate(awkward_rows[table]):
             is_starter = row.get("login") == "origin" or row.get("repo") in ("u/hw", "u/lab", "u/lab-2", "v/hw")
             (early if is_starter or number % 2 else late).append(row)
-    data_dir, out_dir = (
-        write_tables(tmp_path / "in", **awkward_rows | {table: early for table, (early, _) in parts.items()}),
-        tmp_path / "out",
-    )
+    at_first = awkward_rows | {table: early for table, (early, _) in parts.items()}
+    data_dir, out_dir = write_tables(tmp_path / "in", **at_first), tmp_path / "out"
 
     job(spark, data_dir, out_dir)
     for table, (_, late) in parts.items():
