@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.plans.lineage import materialize
+from classmill.plans.lineage import materialize_measured
 
 # Spark trims each task's rows to the top N before the shuffle, as long as N is within this setting.
 TOP_N_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -23,9 +23,12 @@ def with_running_sums(
     `order` must be unique within a group, and amounts must not be null. The sliced rows are materialized:
     range boundaries come from a sample, and both passes over the slices must see the same ones.
     """
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, measured = materialize_measured(ranged, last_slice=F.max("_slice"))
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = sliced.withColumns({name: F.sum(amount).over(in_slice) for name, amount in amounts.items()})
+    if not measured["last_slice"]:
+        return summed.drop("_slice")
     # Only the first group of a slice can have begun earlier, so there is at most one carry per slice.
     carries = F.broadcast(_carries(sliced, group, amounts))
     return (

@@ -25,11 +25,12 @@ ARROW_TYPES = {
 
 
 def write_part(data_dir, table, rows):
-    """Add a file with these rows to a table's folder. Columns that a row lacks are null."""
+    """Add a file with these rows to a table's folder, in one step. Columns that a row lacks are null."""
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(",")))
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir, **tables):
@@ -47,6 +48,13 @@ def written_table(spark, path, key=()):
     return VersionedTable(spark, str(path), key).read()
 
 
+def save_files(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def files_below(folder):
     """The bytes of every file below a folder, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

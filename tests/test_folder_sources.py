@@ -5,14 +5,7 @@ from classmill.jobs.enrollment import flashcard_deck
 from classmill.jobs.responses import responses_notebook
 from classmill.jobs.reviews import survey_answers
 from tests.samples.documents import FIXED_COLUMNS, HEADINGS, class_list, csv_text
-from tests.support import assert_same_rows, files_below, rows_of
-
-
-def save(folder, files):
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
+from tests.support import assert_same_rows, files_below, rows_of, save_files
 
 
 def test_one_notebook_from_download_folders(spark, awkward):
@@ -32,7 +25,7 @@ def test_one_notebook_from_download_folders(spark, awkward):
 def test_review_exports_from_csv_files_in_another_encoding(spark, tmp_path):
     # The names and the comment are made up for the test.
     export = csv_text([[*FIXED_COLUMNS, "Comment"], ["Final", "bo", "", "Zoë", "Li", "zoe", "1", "très bien ☺"]])
-    csv_dir = save(
+    csv_dir = save_files(
         tmp_path, {"course/_final.CSV": export.encode(), "notes.txt": export.encode(), "latin.csv": b"caf\xe9"}
     )
     answers = rows_of(survey_answers(spark, "no tables needed", csv_dir=csv_dir, encoding="UTF-8"))
@@ -41,7 +34,7 @@ def test_review_exports_from_csv_files_in_another_encoding(spark, tmp_path):
 
 def test_rosters_and_site_lists_from_files(spark, tmp_path):
     # The student is made up for the test.
-    csv_dir = save(
+    csv_dir = save_files(
         tmp_path, {"course/list.csv": b"First,Last,GitHub Login,Heroku URL\nAda,King,ada,https://a.example/\n"}
     )
     names = rows_of(roster_names(spark, "no tables needed", csv_dir=csv_dir))
@@ -57,7 +50,7 @@ def test_a_deck_from_a_page_saved_by_a_browser(spark, tmp_path):
         for photo, name in [("1.jpg", "King, Ada"), ("2.jpg", "Li, Bo")]
     ]
     page = class_list(HEADINGS[0], ["Student", "Class", "Status"], rows).encode()
-    html_dir = save(
+    html_dir = save_files(
         tmp_path / "in",
         {"course/list.html": page, "course/list_files/1.jpg": b"photo", "course/list_files/frame.html": page},
     )

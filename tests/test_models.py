@@ -141,8 +141,7 @@ def test_planted_themes_are_recovered(spark):
         assert members[0].theme_size == len(members) and sum(row.is_example for row in members) == 3
 
 
-@pytest.mark.parametrize("job_name", ["response_themes"])
-def test_every_answer_has_one_theme(awkward, job_name):
+def test_every_answer_has_one_theme(awkward):
     assert_same_rows(
-        awkward.rows(job_name).select(*PROMPT.split(), "login", "answer_text"), awkward.brute_force.answered
+        awkward.rows("response_themes").select(*PROMPT.split(), "login", "answer_text"), awkward.brute_force.answered
     )

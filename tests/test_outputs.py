@@ -11,10 +11,13 @@ from xml.etree import ElementTree
 import pytest
 
 from classmill.functions.images import read_png
+from classmill.jobs.activity import file_times_report
 from classmill.jobs.enrollment import flashcard_deck
+from classmill.jobs.listings import readme_digest
+from classmill.jobs.notebooks import clear_notebook_outputs
 from tests.brute_force.common import csv_rows, grouped
 from tests.brute_force.notebooks import PROMPT, TEMPLATE, read_cell, slug_of
-from tests.support import assert_same_rows, files_below, rows_of, written_table
+from tests.support import assert_same_rows, files_below, rows_of, save_files, written_table
 
 
 def texts_below(folder):
@@ -43,11 +46,18 @@ def test_file_time_sheets(awkward):
     assert sheets_below(awkward.folder("file_times_report") / "sheets") == wanted
 
 
+def test_a_rerun_for_one_starter_repo_replaces_only_its_sheet(spark, awkward, tmp_path):
+    sheets = files_below(awkward.folder("file_times_report") / "sheets")
+    save_files(tmp_path / "sheets", dict.fromkeys(sheets, b"outdated"))
+    file_times_report(spark, awkward.data_dir, tmp_path, origin_repo="v/hw")
+    wanted = {name: sheet if "v hw" in name else b"outdated" for name, sheet in sheets.items()}
+    assert files_below(tmp_path / "sheets") == wanted and len(set(wanted.values())) == 2
+
+
 def test_answer_count_sheets(awkward):
     wanted = {}
-    for (assignment_id, path), rows in grouped(
-        in_order(awkward.expected("answer_counts"), "prompt_idx column_no"), TEMPLATE
-    ).items():
+    counts = in_order(awkward.expected("answer_counts"), "prompt_idx column_no")
+    for (assignment_id, path), rows in grouped(counts, TEMPLATE).items():
         total, *prompts = grouped(rows, "prompt_idx").values()
         lines = [[cells[0].prompt_name, *(str(cell.n_answered) for cell in cells)] for cells in [*prompts, total]]
         wanted[f"{assignment_id}/{path[:-6]}_response_counts.csv"] = [["", *(cell.student for cell in total)], *lines]
@@ -83,16 +93,25 @@ def test_readme_digests(awkward):
     assert texts_below(awkward.folder("readme_digest") / "digests") == wanted
 
 
+def test_a_digest_for_one_template(spark, awkward):
+    wanted = [row for row in awkward.expected("readme_digest") if row.origin_repo == "u/intro1"]
+    assert_same_rows(readme_digest(spark, awkward.data_dir, template="u/intro1", name_prefix="intro1-"), wanted)
+
+
+def test_cleaned_notebooks_as_files(spark, awkward, tmp_path):
+    clear_notebook_outputs(spark, awkward.data_dir, tmp_path, as_folders=True)
+    written = {name: json.loads(content) for name, content in files_below(tmp_path / "folders").items()}
+    cleaned = awkward.expected("clear_notebook_outputs")
+    assert written == {f"{row.assignment_id}/{row.login}/{row.path}": row.cleaned for row in cleaned}
+
+
 def test_late_work_reports(awkward):
     wanted = {f"{row.assignment_id}.txt": "" for row in awkward.expected("late_work_report")}
-    for row in sorted(
-        awkward.expected("lateness_summary"),
-        key=lambda row: ["No commits", "Late", "Some late commits"].index(row.status),
-    ):
+    statuses = ["No commits", "Late", "Some late commits"]
+    for row in sorted(awkward.expected("lateness_summary"), key=lambda row: statuses.index(row.status)):
         wanted[f"{row.assignment_id}.txt"] += f"{row.status}: {row.logins}\n"
-    for (key, login, _), rows in grouped(
-        in_order(awkward.expected("late_commit_times"), "login repo authored_at"), "assignment_id login repo"
-    ).items():
+    times = in_order(awkward.expected("late_commit_times"), "login repo authored_at")
+    for (key, login, _), rows in grouped(times, "assignment_id login repo").items():
         wanted[f"{key}.txt"] += f"  {login}:\n" + "".join(f"    {row.label}\n" for row in rows)
     assert texts_below(awkward.folder("late_work_report") / "reports") == wanted
 

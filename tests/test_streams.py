@@ -1,11 +1,16 @@
 """Streams that get their input in parts and are stopped in the middle of a batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from classmill.cli import all_jobs
 from classmill.functions.hashes import git_hash
 from classmill.operators.downloads import STORE_KEY
 from classmill.operators.trees import FILE_KEY
+from classmill.sinks.tables import VersionedTable
+from classmill.streaming.intake import stream_repo_catalog
 from tests.support import assert_same_rows, stopping_before, write_part, write_tables, written_table
 
 # Each stream's arriving tables, and a table whose write fails after others of the same batch may have succeeded.
@@ -44,3 +49,23 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward, awkward_rows, tmp_p
     if name == "stream_file_download":
         stored = written_table(spark, out_dir / "store", STORE_KEY).select(*FILE_KEY, git_hash("content").alias("sha"))
         assert_same_rows(stored, [row for row in awkward.expected(name) if row.status == "fetched"])
+
+
+def test_a_running_stream_picks_up_a_new_file(spark, awkward, awkward_rows, tmp_path):
+    pages, catalog = awkward_rows["listing_pages"], VersionedTable(spark, tmp_path / "out" / "catalog")
+    data_dir = write_tables(tmp_path / "in", listing_pages=pages[::2])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_repo_catalog, spark, data_dir, tmp_path / "out", every_seconds=1)
+
+        def wait_for(version):
+            give_up_at = time.monotonic() + 120
+            while catalog.version != version and not running.done() and time.monotonic() < give_up_at:
+                time.sleep(0.2)
+
+        wait_for(1)
+        write_part(data_dir, "listing_pages", pages[1::2])
+        wait_for(2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result(), awkward.expected("stream_repo_catalog"))
