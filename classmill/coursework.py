@@ -73,7 +73,7 @@ class Coursework(Tables):
     @cached_property
     def rosters(self) -> DataFrame:
         """The parsed roster files."""
-        return rosters.parse_rosters(self["course_files"])
+        return rosters.parse_rosters(spread(self["course_files"]))
 
     @cached_property
     def names(self) -> DataFrame:
@@ -105,10 +105,15 @@ class Coursework(Tables):
         """The peer and self review records that count."""
         return surveys.survey_records(surveys.parse_exports(spread(self["survey_exports"])))
 
+    @cached_property
+    def saved_pages(self) -> DataFrame:
+        """The saved class list pages."""
+        return spread(self["enrollment_pages"])
+
     @cached_property
     def class_lists(self) -> DataFrame:
         """The parsed class list pages."""
-        return class_lists.parse_pages(self["enrollment_pages"])
+        return class_lists.parse_pages(self.saved_pages)
 
     @cached_property
     def enrolled(self) -> DataFrame:

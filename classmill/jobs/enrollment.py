@@ -40,7 +40,7 @@ def _inputs(spark: SparkSession, data_dir: str, html_dir: str | None) -> tuple[D
     data = Coursework(spark, data_dir)
     if html_dir:
         return scan_saved_pages(spark, html_dir), materialize(scan_saved_media(spark, html_dir))
-    return data["enrollment_pages"], data["media_files"]
+    return data.saved_pages, data["media_files"]
 
 
 def class_list_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def enrollment_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes the tables `enrollment` and `quarantine`.
     """
-    intake = _take_in(Coursework(spark, data_dir)["enrollment_pages"])
+    intake = _take_in(Coursework(spark, data_dir).saved_pages)
     tables = {"enrollment": intake.students.select(RECORD_COLUMNS), "quarantine": intake.quarantine}
     return Output(spark, out_dir).write(tables=tables)["enrollment"]
 
@@ -93,7 +93,7 @@ def enrollment_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     output = Output(spark, out_dir)
     saves, history = output.table("saves"), output.table("history", enrollment.HISTORY_KEY)
-    new_pages = Coursework(spark, data_dir)["enrollment_pages"]
+    new_pages = Coursework(spark, data_dir).saved_pages
     if saves.version is not None:
         new_pages = new_pages.join(saves.read(), "page_id", "left_anti")
     intake = _take_in(new_pages)

@@ -1,10 +1,12 @@
 """Fairer readings of peer ratings: weighted by the rater's own standing, or corrected for the rater's leniency.
 
-Both are many small, independent linear systems, one per team. All ratings of a team come from one
-export, which is a single input value, so no system is larger than something that a task has already read whole.
-Spark groups the ratings, and NumPy solves a batch of systems at a time, in time linear in its ratings per step.
+Both are many small, independent linear systems, one per team. All ratings of a team come from one export, which is
+a single input value, so no system is larger than something that a task has already read whole. Spark groups the
+ratings, and NumPy solves a batch of systems at a time, in time linear in its ratings per step.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,11 +55,11 @@ def _solve_standing(rows: pd.DataFrame) -> pd.DataFrame:
     )
     points = given["points"].to_numpy(float)
     total = np.bincount(rater, points, len(members))
-    share, standing, change = points / total[rater], np.ones(len(members)), np.inf
-    while change > TOLERANCE:
+    share, standing = points / total[rater], np.ones(len(members))
+    # The summed error starts below twice the number of members, and every step multiplies it by `DAMPING` at most.
+    for _ in range(math.ceil(math.log(TOLERANCE / (2 * len(members)), DAMPING))):
         even = np.bincount(team, standing * (total == 0)) / np.bincount(team)
-        updated = 1 - DAMPING + DAMPING * (np.bincount(person, standing[rater] * share, len(members)) + even[team])
-        standing, change = updated, np.abs(updated / standing - 1).max()
+        standing = 1 - DAMPING + DAMPING * (np.bincount(person, standing[rater] * share, len(members)) + even[team])
     return members.assign(standing=standing)
 
 

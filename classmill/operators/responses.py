@@ -66,15 +66,9 @@ def _collate(blocks: DataFrame, notebooks: DataFrame, name_suffix: str) -> DataF
         .join(templates(accepted(notebooks)), TEMPLATE_KEY)
         .select(*PROMPT_KEY, F.array(_source_cell("question", F.col("prompt_pos"))).alias("cells"))
     )
+    sized = blocks.unionByName(questions, allowMissingColumns=True).withColumn("size", F.array_size("cells"))
     # A question has no login, and nulls sort first.
-    ordered = with_running_sums(
-        blocks.drop("prompt_pos")
-        .unionByName(questions, allowMissingColumns=True)
-        .withColumn("size", F.array_size("cells")),
-        TEMPLATE_KEY,
-        ["prompt_idx", "login"],
-        end=F.col("size"),
-    )
+    ordered = with_running_sums(sized, TEMPLATE_KEY, ["prompt_idx", "login"], end=F.col("size"))
     return ordered.select("*", F.posexplode("cells").alias("offset", "cell")).select(
         *ANSWER_KEY,
         (F.col("end") - F.col("size") + F.col("offset")).cast("int").alias("cell_no"),
