@@ -8,7 +8,8 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +21,21 @@ from classmill.sinks.output import Output
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The module's public functions that start with the arguments `spark` and `data_dir`, by name."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job modules that start with the arguments `spark` and `data_dir`, by name."""
+    """The coursework jobs, by name."""
     found = {}
     for package in (jobs, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = job
+            found |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
@@ -40,11 +48,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=value_type, default=parameter.default, help=described)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="classmill", description="Coursework analytics on Apache Spark.")
+def build_parser(
+    offered: Mapping[str, Job] | None = None,
+    program: str = "classmill",
+    description: str = "Coursework analytics on Apache Spark.",
+) -> argparse.ArgumentParser:
+    """A parser with one command per offered job; by default, per coursework job."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (offered or all_jobs()).items():
         described = inspect.getdoc(job)
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
         command.set_defaults(job=job)
@@ -60,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, out_dir = options.pop("job"), options["out_dir"]
     if "out_dir" not in inspect.signature(job).parameters:
         del options["out_dir"]

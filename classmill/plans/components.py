@@ -8,15 +8,17 @@ Beyond" (2014). These are an aggregate and a join each, so a node's links never
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.plans.lineage import materialize
+from classmill.plans.lineage import materialize, materialize_measured
 from classmill.plans.skew import with_group_totals
 
-# A task passes on what it has merged, and starts afresh, once it tracks this many nodes.
-MAX_LOCAL_NODES = 500_000
+# A task passes on what it has merged, and starts afresh, once it holds more links than this.
+MAX_LOCAL_LINKS = 500_000
 
 
 def with_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str], node: str, name: str) -> DataFrame:
@@ -25,14 +27,34 @@ def with_components(nodes: DataFrame, links: DataFrame, scope: Sequence[str], no
     `links` has the `scope` columns and the two ends `a` and `b`. Nodes of different scopes are never joined.
     """
     edges = links.select(*scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-    edges = materialize(_merge_locally(edges.where(F.col("node") != F.col("to")).distinct(), scope))
-    while not _are_stars(edges, scope):
-        edges = materialize(_large_star(edges, scope))
-        edges = materialize(_merge_locally(_small_star(edges, scope), scope))
-    centers = edges.select(*scope, F.col("node").alias(node), F.col("to").alias(name))
+    stars = _stars(edges.where(F.col("node") != F.col("to")).distinct(), scope)
+    centers = stars.select(*scope, F.col("node").alias(node), F.col("to").alias(name))
     return nodes.join(centers, [*scope, node], "left").withColumn(name, F.coalesce(name, node))
 
 
+def least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the least one that the links from `a` to `b` join it to."""
+    least = np.arange(n_nodes)
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := least[least], least):
+            least = further
+    return least
+
+
+def _stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    while True:
+        edges, measured = materialize_measured(edges, n_links=F.count("*"))
+        if measured["n_links"] <= MAX_LOCAL_LINKS:
+            return materialize(edges.coalesce(1).mapInArrow(_merge_links, edges.schema))
+        # Range partitioning keeps a small scope together and splits a large one.
+        edges = materialize(edges.repartitionByRange(*scope, "to", "node").mapInArrow(_merge_links, edges.schema))
+        if _are_stars(edges, scope):
+            return edges
+        edges = _small_star(materialize(_large_star(edges, scope)), scope)
+
+
 def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     reverse = F.struct(F.col("to").alias("node"), F.col("node").alias("to"))
     return edges.select(*scope, F.inline(F.array(F.struct("node", "to"), reverse)))
@@ -60,33 +82,26 @@ def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return below.select(*scope, moved.alias("node"), F.col("least").alias("to")).distinct()
 
 
-def _merge_locally(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Turn each task's links into stars. Range partitioning keeps a small scope together and splits a large one."""
-    return edges.repartitionByRange(*scope, "to", "node").mapInArrow(_union_find, edges.schema)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lesser: dict[tuple, tuple] = {}
-
-    def center(node: tuple) -> tuple:
-        path = []
-        while node in lesser:
-            path.append(node)
-            node = lesser[node]
-        lesser.update(dict.fromkeys(path, node))
-        return node
-
-    def drain(schema: pa.Schema) -> pa.RecordBatch:
-        stars = [(*node, center(node)[-1]) for node in list(lesser)]
-        lesser.clear()
-        return pa.record_batch([list(column) for column in zip(*stars)], schema=schema)
-
+def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
     for batch in batches:
-        for *scope, a, b in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted([center((*scope, a)), center((*scope, b))])
-            if low != high:
-                lesser[high] = low
-        if len(lesser) >= MAX_LOCAL_NODES:
-            yield drain(batch.schema)
-    if lesser:
-        yield drain(batch.schema)
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held > MAX_LOCAL_LINKS:
+            yield from _local_stars(pa.Table.from_batches(held)).to_batches()
+            held, n_held = [], 0
+    if n_held:
+        yield from _local_stars(pa.Table.from_batches(held)).to_batches()
+
+
+def _local_stars(links: pa.Table) -> pa.Table:
+    firsts = links.drop_columns("to")
+    ends = pa.concat_tables([firsts, pa.table(links.drop_columns("node").columns, schema=firsts.schema)])
+    codes = np.zeros(ends.num_rows, np.int64)
+    for column in ends.columns:
+        ranks = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64)
+        _, first_rows, codes = np.unique(codes * (ends.num_rows + 1) + ranks, return_index=True, return_inverse=True)
+    least = least_reachable(len(first_rows), *np.split(codes, 2))
+    leaves = np.flatnonzero(least != np.arange(len(least)))
+    centers = ends["node"].take(first_rows[least[leaves]])
+    return pa.table([*ends.take(first_rows[leaves]).columns, centers], schema=links.schema)

@@ -11,6 +11,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Some columns hold whole files, of which Spark's usual 4096 per batch could fill an executor's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The same goes for the batches that Python workers receive, and their memory lies outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # JSON may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
