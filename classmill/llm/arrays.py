@@ -59,6 +59,13 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def ascii_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of characters other than ASCII white space, and the row of each."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    is_word = pc.not_equal(split.flatten(), "")
+    return split.flatten().filter(is_word), pc.list_parent_indices(split).filter(is_word).to_numpy()
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points and offsets of texts."""
     return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, texts)))

@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.llm import language_id, packing, sentence_pieces, simhash, token_files
+from classmill.llm import chats, language_id, licenses, packing, sentence_pieces, simhash, token_files, url_filter
 from classmill.llm.arrays import values_of
+from classmill.llm.multi_index import MultiIndex
+from classmill.llm.quality import QualityRules
 from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
 from classmill.plans.lineage import scratch_path
 from classmill.plans.skew import spread
@@ -18,6 +20,13 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 2048
+URL_RULES = [
+    {"host": "org", "path": "/", "verdict": "allow"},
+    {"host": "example.org", "path": "/es/", "verdict": "block"},
+    {"host": "example.org", "path": "/en/1", "verdict": "block"},
+    {"host": "com", "path": "/fr/", "verdict": "allow"},
+    {"host": "com", "path": "/de/", "verdict": "block"},
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +102,47 @@ def arrow_token_files(
     docs = _table(spark, data_dir, "documents")
     folder = token_files.write_token_files(docs, parent, vocabulary, end_id=1, sequence_length=sequence_length)
     return token_files.read_documents(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, *, query_step: int = 50, k: int = 5, recall: float = 0.97
+) -> DataFrame:
+    """Find the nearest embeddings, by cosine, to each one whose vec_id is divisible by the query step.
+
+    The search goes as deep as it must to reach the recall on a sample of the queries.
+    """
+    vectors = _table(spark, data_dir, "embeddings")
+    index, queries = MultiIndex(vectors), vectors.where(F.col("vec_id") % query_step == 0)
+    return index.search(queries, k, index.candidates_for_recall(queries, k, recall))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str, *, trained_role: str = "assistant") -> DataFrame:
+    """Render the logged conversations that no longer one contains, with the spans to train on."""
+    return chats.format_chats(_table(spark, data_dir, "conversations"), trained_role)
+
+
+def quality_rules(tokenizer_dir: str | None = None) -> QualityRules:
+    """The rules of `document_quality`."""
+    return QualityRules(*(vocabulary_path(name, tokenizer_dir) for name in (PIECE_VOCABULARY, BYTE_VOCABULARY)))
+
+
+def document_quality(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Measure every document's words and tokenizer fertility, and say whether it is kept, or why not."""
+    return quality_rules(tokenizer_dir).judge(_documents(spark, data_dir))
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, *, rules_table: str | None = None, default_verdict: str = "allow"
+) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL.
+
+    The rules are a Parquet table of host, path and verdict, or else the built-in ones.
+    """
+    pages = _table(spark, data_dir, "pages")
+    rules = spark.read.parquet(rules_table) if rules_table else spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
+    return url_filter.judge_urls(pages, rules, default_verdict)
+
+
+def document_licenses(spark: SparkSession, data_dir: str, *, min_containment: float = 0.8) -> DataFrame:
+    """List the licenses that every document states, and the strictest terms among them."""
+    return licenses.scan_licenses(_documents(spark, data_dir), min_containment=min_containment)

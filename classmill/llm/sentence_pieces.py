@@ -24,12 +24,12 @@ from sentencepiece import SentencePieceProcessor
 from classmill.functions.columns import ColumnOrName
 from classmill.llm.arrays import bytes_of, offsets_of
 from classmill.llm.tasks import map_texts, per_worker
-from classmill.llm.tokenizing import SPACE_MARK, TextEncoder, words_of
+from classmill.llm.tokenizing import SPACE_MARK, TextEncoder, word_offsets
 
 CACHED_PAIRS = 1 << 17
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 # Comes out differently under another type of model, another normalization or a missing byte fallback.
-PROBE = "  Unquestionably,  ﬁne\tＡ é thereabouts reinterpretations\n12 \U0001f9ed "
+PROBE = "  Unquestionably,  ﬁne\tＡ e\u0301 thereabouts reinterpretations\n12 \U0001f9ed "
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,11 @@ class PieceModel:
             raise ValueError(f"{path} is not a BPE model with byte fallback, a dummy prefix and no normalization")
         return model
 
+    def keeps_to_words(self) -> bool:
+        """Whether no piece reaches across the end of a word, so that texts can be encoded word by word."""
+        data, offsets = bytes_of(pa.array([f"  {piece}" for piece in self.ids]))
+        return len(word_offsets(data, offsets)) == len(offsets)
+
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text, best score first and leftmost among equals."""
         parts = list(text)
@@ -96,14 +101,12 @@ class BacktrackingEncoder:
         self._automaton.make_automaton()
         self._shorter = {piece: self._longest_prefix(piece) for piece in model.ids if len(piece) > 1}
         self._may_follow = lru_cache(CACHED_PAIRS)(partial(_merges_back, model))
-        spans_words = any(len(words_of("\0" + piece)) > 1 + piece.startswith((" ", "\n")) for piece in _mixed(model))
-        self._texts = TextEncoder(self._encode_words, by_word=not spans_words)
+        self._texts = TextEncoder(self._encode_words, by_word=model.keeps_to_words())
 
     def encode(self, texts: pa.Array, framed: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, if `framed` with the begin and end ids, and the offsets of the texts in them."""
-        texts = texts.cast(pa.string())
-        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-        return self._texts.encode(prefixed, *([self.model.begin_id, self.model.end_id] if framed else []))
+        frame = (self.model.begin_id, self.model.end_id) if framed else ()
+        return self._texts.encode(with_dummy_prefix(texts), *frame)
 
     def pieces(self, text: str) -> list[str]:
         """The pieces that merging would cut the text into."""
@@ -139,9 +142,10 @@ def _merges_back(model: PieceModel, left: str, right: str) -> bool:
     return model.merge(left + right) == ([left, right] if left else [right])
 
 
-def _mixed(model: PieceModel) -> Iterator[str]:
-    """The pieces that are more than a word or a character, and so might reach across the end of a word."""
-    return (piece for piece in model.ids if len(piece) > 1 and not piece.lstrip(" ").isalpha())
+def with_dummy_prefix(texts: pa.Array) -> pa.Array:
+    """Put a space before each text that is not empty, so that its first word is cut like any other."""
+    texts = texts.cast(pa.string())
+    return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
 
 
 class Decoder:
@@ -175,7 +179,7 @@ def _from_utf8(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 def piece_ids(spark: SparkSession, text: ColumnOrName, model: PieceModel, framed: bool = True) -> Column:

@@ -12,51 +12,58 @@ a route are one row, a bundle, which the receiving task unfolds: 79 rows for 12-
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, repeat
 from math import comb
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from classmill.functions.columns import ColumnOrName
-from classmill.llm.arrays import offsets_of, owners, ranges, values_of
-from classmill.llm.tasks import whole_text
+from classmill.llm.arrays import ascii_words, bytes_of, offsets_of, owners, ranges
+from classmill.llm.tasks import map_texts
 from classmill.plans.components import least_reachable, with_components
-from classmill.plans.lineage import materialize, materialize_measured, with_computed
+from classmill.plans.lineage import materialize, materialize_measured
 from classmill.plans.skew import lookup_join, with_group_totals
 
-WORD = r"[^\x20\x09-\x0D]+"
+# The seed of Spark's own `xxhash64`, so that fingerprints can be reproduced in SQL.
+HASH_SEED = 42
 # Routes get more bits as the corpus grows, so that a route keeps to about this many variants.
 VARIANTS_PER_ROUTE = 1 << 18
 LEAST_ROUTE_BITS = 12
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, *carried: ColumnOrName) -> DataFrame:
-    """The carried columns and `fingerprint`, a long whose bits are those set in the XXH64 of over half the shingles.
+def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
+    """The SimHash of a text, as a long: a bit is set if it is set in the XXH64 of over half the shingles.
 
-    Shingles are runs of the words of `text`, joined by a space, with A-Z in lower case; repeats count. A text with
-    fewer words is one shingle, and a null text or one without words has the fingerprint zero.
+    Shingles are runs of words joined by a space, with A-Z in lower case; repeats count. Words are split at ASCII white
+    space. A text with fewer words is one shingle, and a null text or one without words has the fingerprint zero.
     """
-    lowered = F.translate(whole_text("text"), ascii_uppercase, ascii_lowercase)
-    rows = docs.select(F.struct(*carried).alias("carried"), "text")
-    rows = with_computed(rows, "words", F.regexp_extract_all(lowered, F.lit(WORD), 0))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(F.slice("words", start, shingle_words), " ")))
-    rows = with_computed(rows, "hashes", F.when(F.size("words") > 0, hashes))
-    return rows.select("carried.*", F.arrow_udf(_majority_bits, "long")("hashes").alias("fingerprint"))
-
-
-def _majority_bits(hash_lists: pa.Array) -> pa.Array:
-    hashes, offsets = values_of(hash_lists)
-    bins, n_rows = owners(offsets) * 256, len(hash_lists)
+    return map_texts(text, lambda texts: _majority_bits(*_shingle_hashes(texts, shingle_words)), "long")
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    words, rows = ascii_words(pc.ascii_lower(texts))
+    # With one space after every word, each shingle is a stretch of the same bytes.
+    spaced, word_starts = bytes_of(pc.binary_join_element_wise(words, "", " "))
+    n_words = np.bincount(rows, minlength=len(texts))
+    widths = np.minimum(n_words, shingle_words)
+    n_shingles = np.where(n_words > 0, n_words - widths + 1, 0)
+    firsts = ranges(offsets_of(n_words)[:-1], n_shingles)
+    starts, ends = word_starts[firsts], word_starts[firsts + np.repeat(widths, n_shingles)] - 1
+    shingles = map(spaced.tobytes().__getitem__, map(slice, memoryview(starts), memoryview(ends)))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(firsts)), offsets_of(n_shingles)
+
+
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    bins, n_rows = owners(offsets) * 256, len(offsets) - 1
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
     votes = [
         np.bincount(bins + column, minlength=n_rows * 256).reshape(n_rows, 256) @ bits_of_byte
-        for column in hashes.astype("<i8").view(np.uint8).reshape(-1, 8).T
+        for column in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     is_set = 2 * np.hstack(votes) > np.diff(offsets)[:, None]
     return pa.array(np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel())
@@ -143,7 +150,7 @@ def fingerprint_links(distinct: DataFrame, n_distinct: int, max_distance: int =
 
 def _fingerprint_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each row's doc_id and fingerprint; and each fingerprint's `least_fingerprint` and `component_id`."""
-    prints = materialize(fingerprints(docs, shingle_words, "doc_id"))
+    prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     distinct, measured = materialize_measured(distinct, n=F.count("*"))
     links = fingerprint_links(distinct, measured["n"], max_distance)
@@ -177,6 +184,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         return kept
     # An id that several rows share does not say which of them stays, so these rows are judged by their texts.
     shared = docs.join(set_aside.where("stays"), same_id, "left_semi")
-    rows = fingerprints(shared, shingle_words, "doc_id", F.struct("*").alias("row"))
+    rows = shared.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"), F.struct("*").alias("row"))
     least = lookup_join(rows, groups, ["fingerprint"]).where(is_least).groupBy("least_fingerprint")
     return kept.union(least.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*"))
