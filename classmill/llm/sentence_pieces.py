@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from classmill.functions.columns import ColumnOrName
 from classmill.llm.arrays import bytes_of, offsets_of
 from classmill.llm.tasks import map_texts, per_worker
-from classmill.llm.tokenizing import SPACE_MARK, TextEncoder, word_offsets
+from classmill.llm.tokenizing import SPACE_MARK, TextEncoder, are_never_cut
 
 CACHED_PAIRS = 1 << 17
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -66,8 +66,7 @@ class PieceModel:
 
     def keeps_to_words(self) -> bool:
         """Whether no piece reaches across the end of a word, so that texts can be encoded word by word."""
-        data, offsets = bytes_of(pa.array([f"  {piece}" for piece in self.ids]))
-        return len(word_offsets(data, offsets)) == len(offsets)
+        return are_never_cut(self.ids)
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text, best score first and leftmost among equals."""

@@ -1,13 +1,14 @@
 """Token ids of whole texts, at the cost of their distinct words.
 
 Most tokenizers never look across the end of a word, so a text's ids are its words' ids end to end. Texts are cut
-at such places in one vectorized step, and only the words that a worker has not met lately reach the tokenizer.
+at such places in one vectorized step. Plain words are merged in bulk, and of the others only those that a worker has
+not met lately reach the tokenizer.
 """
 
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer
 
 from classmill.functions.text import WHITE_SPACE
 from classmill.llm.arrays import binary_array, bytes_of
+from classmill.llm.plain_words import LETTERS, PlainWords
 from classmill.llm.tasks import per_worker
 
 # Ids in a binary column are little-endian unsigned 32-bit integers.
@@ -39,32 +41,56 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """A table of the last two bytes of these characters, as a big-endian number. One byte may follow any other."""
+    table = np.zeros((256, 256), bool)
+    for encoded in map(str.encode, characters):
+        table[encoded[-2] if len(encoded) > 1 else slice(None), encoded[-1]] = True
+    return table.ravel()
+
+
+# Another character that ends like a wide space only makes a word longer.
+ENDS_SPACE, ENDS_LETTER = _endings([*map(chr, range(32)), *WHITE_SPACE, SPACE_MARK]), _endings(LETTERS)
+STARTS_LETTER = np.isin(np.arange(256), [letter.encode()[0] for letter in LETTERS if letter != "\N{MICRO SIGN}"])
+
+
 def word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Refine the offsets of UTF-8 texts to those of words, which keep the white space before them.
 
-    A word ends where a run of white space starts with a space or a line feed, and between an ASCII letter and
-    closing punctuation.
+    A word ends where a run of white space starts with a space or a line feed, after a lone line feed before a
+    letter, and between a letter and closing punctuation.
     """
     is_cut = np.zeros(len(data) + 1, bool)
-    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    # The last two bytes tell wide spaces well enough: another character that ends alike only makes a word longer.
-    ends_space = np.zeros((256, 256), bool)
-    ends_space[:, : ord(" ") + 1] = True
-    for space in WHITE_SPACE + SPACE_MARK:
-        ends_space[tuple(space.encode().rjust(2)[-2:])] = True
-    is_cut[gaps] = ~ends_space[data[gaps - 2], data[gaps - 1]]
-    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in CLOSING_PUNCTUATION])) + 1
-    lowered = data[marks - 1] | 0x20
-    is_cut[marks] = (lowered >= ord("a")) & (lowered <= ord("z"))
+    before = np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=(1,))
+    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+    is_cut[2:][gaps] = ~ENDS_SPACE.take(before[gaps])
+    marks = np.flatnonzero(reduce(np.logical_or, (data[2:] == mark for mark in CLOSING_PUNCTUATION)))
+    is_cut[2:][marks] = ENDS_LETTER.take(before[marks])
+    line_feeds = np.flatnonzero(data[:-1] == ord("\n"))
+    is_cut[line_feeds + 1] |= is_cut[line_feeds] & STARTS_LETTER[data[line_feeds + 1]]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
+def are_never_cut(tokens: Iterable[str]) -> bool:
+    """Whether `word_offsets` ends no word inside any of these strings."""
+    data, offsets = bytes_of(pa.array([f"aa{token}" for token in tokens], pa.string()))
+    return bool(np.isin(word_offsets(data, offsets), [offsets, offsets + 2]).all())
+
+
 class TextEncoder:
-    """Encodes arrays of texts through `encode_strings`, which gets words, or whole texts if not `by_word`."""
+    """Encodes arrays of texts through `encode_strings`, which gets words, or whole texts if not `by_word`.
+
+    The words that `plain` selects go there instead.
+    """
 
-    def __init__(self, encode_strings: Callable[[list[str]], Iterable[Sequence[int]]], by_word: bool = True):
-        self._encode_strings, self._by_word = encode_strings, by_word
+    def __init__(
+        self,
+        encode_strings: Callable[[list[str]], Iterable[Sequence[int]]],
+        by_word: bool = True,
+        plain: PlainWords | None = None,
+    ):
+        self._encode_strings, self._by_word, self._plain = encode_strings, by_word, plain
         self._known: dict[bytes, bytes] = {}
 
     def encode(
@@ -74,7 +100,7 @@ class TextEncoder:
         data, text_offsets = bytes_of(texts)
         cuts = word_offsets(data, text_offsets) if self._by_word else np.unique(text_offsets)
         words = pc.dictionary_encode(binary_array(data, cuts))
-        packed, id_offsets = bytes_of(self._packed_ids(words.dictionary).take(words.indices))
+        packed, id_offsets = bytes_of(self._packed_ids(words.dictionary).cast(pa.large_binary()).take(words.indices))
         ids, offsets = packed.view(ID_TYPE), id_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         if begin_id is not None:
             ids, offsets = np.insert(ids, offsets[:-1], begin_id), offsets + np.arange(len(offsets))
@@ -83,6 +109,15 @@ class TextEncoder:
         return ids, offsets
 
     def _packed_ids(self, distinct_words: pa.Array) -> pa.Array:
+        if self._plain is None or not (is_plain := self._plain.select(distinct_words)).any():
+            return self._remembered_ids(distinct_words)
+        merged, rows = self._plain.encode(distinct_words.filter(is_plain))
+        others = self._remembered_ids(distinct_words.filter(~is_plain))
+        places = np.empty(len(is_plain), np.int64)
+        places[np.append(np.flatnonzero(is_plain)[rows], np.flatnonzero(~is_plain))] = np.arange(len(places))
+        return pa.concat_arrays([merged.cast(others.type), others]).take(places)
+
+    def _remembered_ids(self, distinct_words: pa.Array) -> pa.Array:
         if len(self._known) > CACHED_WORDS:
             # Frequent words turn up early, so the latest ones make room.
             for _ in range(len(self._known) - CACHED_WORDS * 7 // 8):
@@ -118,26 +153,25 @@ def _library_encoder(definition: str, plain_specials: bool) -> TextEncoder:
     def encode_strings(strings: list[str]) -> Iterable[list[int]]:
         return (found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
 
-    return TextEncoder(encode_strings, by_word=_splits_at_words(tokenizer))
+    def parts(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None or not _splits_at_words(tokenizer, parts):
+        return TextEncoder(encode_strings, by_word=False)
+    return TextEncoder(encode_strings, plain=PlainWords(tokenizer, parts))
 
 
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
+def _splits_at_words(tokenizer: Tokenizer, parts: Callable[[str], list[str]]) -> bool:
     """Whether the tokenizer splits texts as it splits their words, for all kinds of character around a word's end."""
-    if tokenizer.pre_tokenizer is None:
-        return False
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.lstrip or token.rstrip or len(words_of(token.content)) > 1 for token in added):
+    if any(token.lstrip or token.rstrip for token in added) or not are_never_cut(token.content for token in added):
         return False
-
-    def parts(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
     probe = "".join(map("".join, product("sÉ1 \n.'\xa0\u0301", repeat=3)))
-    return parts(probe) == [part for word in words_of(probe) for part in parts(word)]
+    return parts(probe) == [part for word in _words_of(probe) for part in parts(word)]
 
 
-def words_of(text: str) -> list[str]:
+def _words_of(text: str) -> list[str]:
     """The words that `word_offsets` cuts one text into."""
     data, offsets = bytes_of(pa.array([text]))
     return binary_array(data, word_offsets(data, offsets)).cast(pa.string()).to_pylist()
