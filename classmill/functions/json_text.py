@@ -9,13 +9,18 @@ from classmill.functions.text import concat
 END_MARK = "end of document"
 
 
-def parse_enveloped(text: Column) -> Column:
-    """Parse the text as the first element of an array that closes with a mark. See `is_whole` and `field`.
+def enveloped(text: Column) -> Column:
+    """The text as the first element of an array that closes with a mark.
 
     Spark stops reading after the first JSON value, so it would accept two documents pasted together or a
     document followed by a conflict marker. Inside the envelope such text fails or displaces the mark.
     """
-    return F.try_parse_json(concat("[", text, f',"{END_MARK}"]'))
+    return concat("[", text, f',"{END_MARK}"]')
+
+
+def parse_enveloped(text: Column) -> Column:
+    """Parse a text that fits a variant; `large_json` reads the others. See `is_whole` and `field`."""
+    return F.try_parse_json(enveloped(text))
 
 
 def is_whole(envelope: ColumnOrName) -> Column:

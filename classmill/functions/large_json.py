@@ -1,0 +1,91 @@
+"""Strict JSON of any size. Spark's variants end at 128 MiB, or at one string of 20 million characters.
+
+`from_json` has no such limit, and can take one level of a document apart into the text of its members. It gives a
+string without its quotes, though, so that `"[1]"` would pass for an array. Hence every string of the document is first
+marked with a leading quote of its own. The functions here take and return such marked values, and null for null.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from classmill.functions.columns import ColumnOrName
+from classmill.functions.json_text import END_MARK, enveloped
+from classmill.functions.text import concat
+
+# A text of fewer bytes always fits a variant, which is much quicker to read.
+LARGE_BYTES = 16 << 20
+STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_large(text: Column) -> Column:
+    """Whether the text should be read with this module."""
+    return F.octet_length(text) >= LARGE_BYTES
+
+
+def parse(text: Column) -> Column:
+    """The text's marked value and the end mark, if it is exactly one valid JSON value. See `is_whole` and `root`."""
+    return F.from_json(F.regexp_replace(enveloped(text), f'"{STRING_BODY}"', r'"\\"$1"'), "array<string>", OPTIONS)
+
+
+def is_whole(envelope: ColumnOrName) -> Column:
+    """Whether the parsed text was exactly one valid JSON value."""
+    return string_value(F.get(envelope, 1)).eqNullSafe(END_MARK)
+
+
+def root(envelope: ColumnOrName) -> Column:
+    """The value of the parsed text."""
+    return F.get(envelope, 0)
+
+
+def elements(value: Column) -> Column:
+    """The values in an array; null for anything else."""
+    return F.from_json(_starting_with("[", value), "array<string>", OPTIONS)
+
+
+def members(value: Column) -> Column:
+    """The `key` and `value` of each member of an object, both marked; null for anything else."""
+    return F.map_entries(F.from_json(_starting_with("{", value), "map<string, string>", OPTIONS))
+
+
+def is_named(entry: Column, *names: str) -> Column:
+    """Whether one of `members` has one of these names."""
+    return entry["key"].isin([f'"{name}' for name in names])
+
+
+def member(value: Column, *path: str) -> Column:
+    """The value at a path of names. Of members with one name, the last counts."""
+    for name in path:
+        value = F.try_element_at(F.filter(members(value), lambda entry: is_named(entry, name)), F.lit(-1))["value"]
+    return value
+
+
+def string_value(value: Column) -> Column:
+    """The characters of a string; null for anything else."""
+    return F.when(value.startswith('"'), F.substr(value, F.lit(2)))
+
+
+def as_text(value: Column) -> Column:
+    """The characters of a string, or else the JSON of the value."""
+    return F.coalesce(string_value(value), _unmarked(value))
+
+
+def as_json(value: Column) -> Column:
+    """The value as plain JSON text."""
+    quoted = F.btrim(F.to_json(F.array(F.substr(value, F.lit(2)))), F.lit("[]"))
+    return F.when(value.startswith('"'), quoted).otherwise(F.coalesce(_unmarked(value), F.lit("null")))
+
+
+def object_json(entries: Column) -> Column:
+    """The plain JSON text of an object with these `members`."""
+    pairs = F.transform(entries, lambda entry: concat(as_json(entry["key"]), ":", as_json(entry["value"])))
+    return concat("{", F.array_join(pairs, ","), "}")
+
+
+def _starting_with(bracket: str, value: Column) -> Column:
+    """Unlike `when`, this names the value only once, so a long path does not double the expression at every step."""
+    return F.get(F.filter(F.array(value), lambda text: text.startswith(bracket)), 0)
+
+
+def _unmarked(value: Column) -> Column:
+    return F.regexp_replace(value, rf'"\\"{STRING_BODY}"', '"$1"')

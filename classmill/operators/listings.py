@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions import json_text
+from classmill.functions import json_text, large_json
 from classmill.functions.times import parse_instant, written_offset_minutes
 from classmill.operators.commits import is_student_email
 from classmill.operators.quarantine import accepted, rejection
 from classmill.plans.lineage import materialize, with_computed
 from classmill.plans.skew import last_per_key, lookup_join, with_group_totals
 
-NODES_PATH = ".data.organization.repositories.nodes"
-NODES_SCHEMA = """array<struct<
+NODES_PATH = ["data", "organization", "repositories", "nodes"]
+NODE_SCHEMA = """struct<
     name: string,
     nameWithOwner: string,
     readme: struct<text: string>,
@@ -23,7 +23,7 @@ NODES_SCHEMA = """array<struct<
         pushedDate: string,
         author: struct<name: string, email: string, date: string>
     >>>>>>
->>"""
+>"""
 
 # Of several sightings of a repo, the last in this order is current.
 SIGHTING_ORDER = ["fetched_at", "listing_id", "node_no"]
@@ -31,21 +31,36 @@ CATALOG_COLUMNS = ["repo", "name", "template_of", "readme", "n_commits", "listin
 
 
 def parse_listings(pages: DataFrame) -> DataFrame:
-    """Each page's `nodes`, or its `rejection`. A page that reports errors is rejected even if it has data."""
-    parsed = with_computed(pages, "json", json_text.parse_enveloped(F.col("body")))
-    parsed = with_computed(parsed, "nodes", json_text.field("json", NODES_PATH, NODES_SCHEMA))
-    errors = json_text.field("json", ".errors", "variant")
-    messages = F.array_join(errors.try_cast("array<struct<message: string>>")["message"], "; ")
-    return parsed.select(
+    """Each page's `nodes`, or its `rejection`. A page that reports errors is rejected even if it has data.
+
+    A page that is too large for a variant goes to a slower parser, with the same results.
+    """
+    body, is_large, page = F.col("body"), large_json.is_large(F.col("body")), large_json.root("large")
+    parsed = with_computed(pages, "json", json_text.parse_enveloped(F.when(~is_large, body)))
+    parsed = with_computed(parsed, "large", large_json.parse(F.when(is_large, body)))
+    large_nodes = F.transform(
+        large_json.elements(large_json.member(page, *NODES_PATH)),
+        lambda node: F.from_json(large_json.as_json(node), NODE_SCHEMA, large_json.OPTIONS),
+    )
+    nodes = json_text.field("json", f".{'.'.join(NODES_PATH)}", f"array<{NODE_SCHEMA}>")
+    parsed = with_computed(parsed, "nodes", F.coalesce(nodes, large_nodes))
+    large_errors = F.filter(large_json.members(page), lambda entry: large_json.is_named(entry, "errors"))["value"]
+    errors = F.coalesce(
+        F.to_json(json_text.field("json", ".errors", "variant")),
+        F.try_element_at(F.transform(large_errors, large_json.as_json), F.lit(-1)),
+    )
+    messages = F.array_join(F.try_parse_json("errors").try_cast("array<struct<message: string>>")["message"], "; ")
+    is_whole = json_text.is_whole("json") | large_json.is_whole("large")
+    return with_computed(parsed, "errors", errors).select(
         "listing_id",
         "fetched_at",
         "nodes",
         rejection(
             "listing",
             "listing_id",
-            F.col("body"),
-            (~json_text.is_whole("json"), "unreadable", "the body is missing or is not valid JSON"),
-            (errors.isNotNull(), "errors", F.coalesce(messages, F.to_json(errors))),
+            body,
+            (~is_whole, "unreadable", "the body is missing or is not valid JSON"),
+            (F.isnotnull("errors"), "errors", F.coalesce(messages, "errors")),
             (F.isnull("nodes"), "no_nodes", "the response holds no list of repos"),
         ),
     )

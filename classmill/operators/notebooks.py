@@ -4,10 +4,13 @@ A parsed notebook stays one row, with its cells in parallel arrays. Finding answ
 cells, and Spark computes only the arrays that a job reads.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions import json_text
+from classmill.functions import json_text, large_json
+from classmill.functions.columns import aliased
 from classmill.operators.quarantine import accepted, rejection
 from classmill.operators.submissions import ORIGIN
 from classmill.operators.trees import FILE_KEY
@@ -40,28 +43,32 @@ def of_students(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("login") != ORIGIN)
 
 
-def parse_notebooks(files: DataFrame, with_json: bool = False) -> DataFrame:
-    """Each notebook's `cell_types`, `texts` and `metadata`, or its `rejection`.
+def parse_notebooks(files: DataFrame, with_json: bool = False, carried: Sequence[Column] = ()) -> DataFrame:
+    """Each notebook's `cell_types`, `texts` and `metadata`, or its `rejection`, with the `carried` columns.
 
     `with_json` fills in what it takes to write notebooks again: `cell_json` with outputs emptied, the top-level
-    `other_fields` as a JSON object, and `output_counts`, the number of outputs that each cell had.
+    `other_fields` as a JSON object, and `output_counts`, the number of outputs that each cell had. A notebook that
+    is too large for a variant goes to a slower parser, with the same results.
     """
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    parsed = with_computed(notebook_files(files), "json", json_text.parse_enveloped(text))
+    text, is_large = F.try_validate_utf8(F.col("content").cast("string")), large_json.is_large(F.col("content"))
+    parsed = with_computed(notebook_files(files), "json", json_text.parse_enveloped(F.when(~is_large, text)))
+    parsed = with_computed(parsed, "large", large_json.parse(F.when(is_large, text)))
     parsed = with_computed(parsed, "sources", _of_each_cell("source", "variant"))
+    parsed = with_computed(parsed, "cells", large_json.elements(large_json.member(large_json.root("large"), "cells")))
+    small, large = _variant_columns(with_json), _large_columns(with_json)
+    columns = {"cell_json": F.lit(None).cast("array<string>")}
+    columns |= {name: F.coalesce(small[name], large[name]) for name in small}
     return parsed.select(
         *FILE_KEY,
         "saved_at",
-        _of_each_cell("cell_type", "string").alias("cell_types"),
-        F.transform("sources", _source_text).alias("texts"),
-        _of_each_cell("metadata", "variant").alias("metadata"),
-        *(_json_columns() if with_json else [F.lit(None).cast("array<string>").alias("cell_json")]),
+        *carried,
+        *aliased(columns),
         rejection(
             "notebook",
             "assignment_id",
             F.col("content"),
-            (~json_text.is_whole("json"), "unreadable", "not valid UTF-8 JSON, or too large for the JSON parser"),
-            (F.isnull("sources"), "no_cells", "the JSON has no array of cells"),
+            (~json_text.is_whole("json") & ~large_json.is_whole("large"), "unreadable", "not valid UTF-8 JSON"),
+            (F.isnull("sources") & F.isnull("cells"), "no_cells", "the JSON has no array of cells"),
             item=F.concat_ws("/", "login", "path"),
         ),
     )
@@ -75,14 +82,56 @@ def _source_text(source: Column) -> Column:
     return F.coalesce(F.array_join(source.try_cast("array<string>"), ""), json_text.string_value(source), F.lit(""))
 
 
-def _json_columns() -> list[Column]:
+def _variant_columns(with_json: bool) -> dict[str, Column]:
+    columns = {
+        "cell_types": _of_each_cell("cell_type", "string"),
+        "texts": F.transform("sources", _source_text),
+        "metadata": _of_each_cell("metadata", "variant"),
+    }
+    if not with_json:
+        return columns
     outputs = _of_each_cell("outputs", "array<variant>")
     top_level = json_text.field("json", "", OBJECT_SCHEMA)
-    return [
-        F.transform(json_text.field("json", ".cells", "array<variant>"), _without_outputs).alias("cell_json"),
-        F.to_json(F.map_filter(top_level, lambda name, _: name != "cells")).alias("other_fields"),
-        F.transform(outputs, lambda of_cell: F.zeroifnull(F.array_size(of_cell))).alias("output_counts"),
-    ]
+    return columns | {
+        "cell_json": F.transform(json_text.field("json", ".cells", "array<variant>"), _without_outputs),
+        "other_fields": F.to_json(F.map_filter(top_level, lambda name, _: name != "cells")),
+        "output_counts": F.transform(outputs, lambda of_cell: F.zeroifnull(F.array_size(of_cell))),
+    }
+
+
+def _large_columns(with_json: bool) -> dict[str, Column]:
+    def of_each_cell(name: str) -> Column:
+        return F.transform("cells", lambda cell: large_json.member(cell, name))
+
+    def source_text(source: Column) -> Column:
+        lines = F.transform(large_json.elements(source), large_json.as_text)
+        return F.coalesce(F.array_join(lines, ""), large_json.string_value(source), F.lit(""))
+
+    def known_metadata(metadata: Column) -> Column:
+        known = F.filter(large_json.members(metadata), lambda entry: large_json.is_named(entry, "problem", *CELL_FLAGS))
+        return F.try_parse_json(large_json.object_json(known))
+
+    def emptied(entry: Column) -> Column:
+        return entry.withField("value", F.when(large_json.is_named(entry, "outputs"), "[]").otherwise(entry["value"]))
+
+    def without_outputs(cell: Column) -> Column:
+        fields = F.transform(large_json.members(cell), emptied)
+        return F.coalesce(large_json.object_json(fields), large_json.as_json(cell))
+
+    columns = {
+        "cell_types": F.transform(of_each_cell("cell_type"), large_json.as_text),
+        "texts": F.transform(of_each_cell("source"), source_text),
+        "metadata": F.transform(of_each_cell("metadata"), known_metadata),
+    }
+    if not with_json:
+        return columns
+    outputs = F.transform(of_each_cell("outputs"), large_json.elements)
+    top_level = large_json.members(large_json.root("large"))
+    return columns | {
+        "cell_json": F.transform("cells", without_outputs),
+        "other_fields": large_json.object_json(F.filter(top_level, lambda entry: ~large_json.is_named(entry, "cells"))),
+        "output_counts": F.transform(outputs, lambda of_cell: F.zeroifnull(F.array_size(of_cell))),
+    }
 
 
 def _without_outputs(cell: Column) -> Column:
