@@ -3,6 +3,9 @@
 Spark's own writers choose the file names. These write each file under the name that a row gives it. A file is
 staged and then renamed, so a repeated task or job replaces it in one step and a lost task never leaves half a
 file behind. Files that no row names are left alone.
+
+A name that file systems cannot hold is changed. The writers return those files, with `file` and `written_as`, or None
+if there are none.
 """
 
 import hashlib
@@ -19,12 +22,14 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from classmill import storage
-from classmill.plans.lineage import run_for_effect
+from classmill.plans.lineage import materialize_measured
 
 MAX_NAME_BYTES = 255
 COPY_BUFFER_BYTES = 8 << 20
+RENAMED_SCHEMA = "file string, written_as string"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -86,7 +91,23 @@ def _safe_segment(segment: str) -> str:
     return encoded.decode(errors="ignore")
 
 
-def write_files(files: DataFrame, root: str) -> None:
+@F.arrow_udf(StringType())
+def name_on_disk(names: pa.Array) -> pa.Array:
+    """The name under which each file is written."""
+    return pa.array([name and contained_path(name) for name in names.to_pylist()], pa.string())
+
+
+def _renamed(names: pa.Array) -> pa.RecordBatch:
+    written_as = pa.array(map(contained_path, names.to_pylist()), names.type)
+    return pa.record_batch({"file": names, "written_as": written_as}).filter(pc.not_equal(names, written_as))
+
+
+def _run(renamed: DataFrame) -> DataFrame | None:
+    stored, measured = materialize_measured(renamed, n_renamed=F.count("*"))
+    return stored if measured["n_renamed"] else None
+
+
+def write_files(files: DataFrame, root: str) -> DataFrame | None:
     """Write each row's binary `content` to `<root>/<file>`. No two rows may name the same file."""
     with _destination(files.sparkSession, root) as destination:
 
@@ -95,12 +116,12 @@ def write_files(files: DataFrame, root: str) -> None:
             for batch in batches:
                 for name, content in zip(batch["file"].to_pylist(), batch["content"]):
                     writer.publish(writer.stage([content.as_buffer()]), name)
-                yield batch.select(["file"])
+                yield _renamed(batch["file"])
 
-        run_for_effect(files.select("file", "content").mapInArrow(write_rows, "file string"))
+        return _run(files.select("file", "content").mapInArrow(write_rows, RENAMED_SCHEMA))
 
 
-def write_documents(fragments: DataFrame, root: str) -> None:
+def write_documents(fragments: DataFrame, root: str) -> DataFrame | None:
     """Write `<root>/<file>` as the UTF-8 `text` of that file's rows, sorted by their `position`.
 
     No document is ever held in memory or sorted by one task. The fragments are range-partitioned, and each task
@@ -126,9 +147,9 @@ def write_documents(fragments: DataFrame, root: str) -> None:
                 for document in batch.to_pylist():
                     chunks = (chunk for part in document["parts"] for chunk in writer.read(part["staged"]))
                     writer.publish(writer.stage(chunks), document["file"])
-                yield batch.select(["file"])
+                yield _renamed(batch["file"])
 
-        run_for_effect(
+        return _run(
             fragments.repartitionByRange("file", "position")
             .sortWithinPartitions("file", "position")
             .select("file", "text")
@@ -136,7 +157,7 @@ def write_documents(fragments: DataFrame, root: str) -> None:
             .repartition(fragments.sparkSession.sparkContext.defaultParallelism, "file")
             .groupBy("file")
             .agg(F.sort_array(F.collect_list(F.struct("part_no", "staged"))).alias("parts"))
-            .mapInArrow(append_parts, "file string")
+            .mapInArrow(append_parts, RENAMED_SCHEMA)
         )
 
 

@@ -1,7 +1,7 @@
 """The folder into which one job writes."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +33,18 @@ class Output:
     ) -> dict[str, DataFrame]:
         """Write tables, document fragments and whole files side by side, each under its name.
 
-        Returns a scan of every table that was written.
+        Returns a scan of every table that was written. If a file's name had to be changed, the table
+        `renamed_<name>` lists it.
         """
-        tables = tables or {}
+        tables, documents, files = tables or {}, documents or {}, files or {}
         written = run_together(
             self.spark,
             *(partial(self.table(name).replace, rows) for name, rows in tables.items()),
-            *(partial(write_documents, rows, self.path(name)) for name, rows in (documents or {}).items()),
-            *(partial(write_files, rows, self.path(name)) for name, rows in (files or {}).items()),
+            *(partial(write_documents, rows, self.path(name)) for name, rows in documents.items()),
+            *(partial(write_files, rows, self.path(name)) for name, rows in files.items()),
         )
+        reports = list(zip([*documents, *files], written[len(tables) :]))
+        for name in {*documents, *files}:
+            if renamed := [rows for folder, rows in reports if folder == name and rows is not None]:
+                self.table(f"renamed_{name}").replace(reduce(DataFrame.union, renamed))
         return dict(zip(tables, written))

@@ -25,6 +25,8 @@ VERSION_FOLDER = re.compile(r"(\d+)-(?:full|last(\d+))-\w+")
 # opens few folders however long a stream has run, and a row is rewritten only a few times.
 MERGE_EVERY = 16
 DELETED = "_deleted"
+# Marks the folders whose version the writer chose, to match a batch of a stream or a version of another table.
+STEP_MARK = "step"
 
 
 class Folder(NamedTuple):
@@ -39,6 +41,11 @@ class Folder(NamedTuple):
         """Whether the folder holds the whole table."""
         return self.span == math.inf
 
+    @property
+    def is_step(self) -> bool:
+        """Whether the writer chose the version."""
+        return self.path.rpartition("-")[2].startswith(STEP_MARK)
+
 
 def _upserted(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(DELETED)).drop(DELETED)
@@ -99,29 +106,40 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return a scan of it. See `upsert` for `version`."""
-        self._schema = rows.schema
+        self._schema, mark = rows.schema, self._mark(version)
         if (version := self._unwritten(version)) is not None:
-            self._write(rows, "full", version)
+            self._write(rows, "full", version, mark)
         return self.read()
 
+    def compact(self) -> None:
+        """Write the whole table as one folder under the version that it has, so that its writer notices nothing.
+
+        Reads then open no earlier folder. They no longer follow `base` either, whose rows are copied in.
+        """
+        last = next(self._folders(), None)
+        if last is not None and not last.is_full:
+            self._write(self.read(), "full", last.version, STEP_MARK * last.is_step)
+
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None) -> None:
         """In one step, add or replace `rows` and remove the rows whose keys are in `deleted`.
 
         No key may come twice. A `version` that the table already has is not written again, so a caller that
         numbers its own steps, as a stream does, can repeat them after a restart.
         """
-        self._schema = self._schema or rows.schema
+        self._schema, mark = self._schema or rows.schema, self._mark(version)
         if (version := self._unwritten(version)) is None:
             return
         changes = rows.withColumn(DELETED, F.lit(False))
         if deleted is not None:
             marks = deleted.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes, "last1", version)
+        self._write(changes, "last1", version, mark)
         span = MERGE_EVERY
         while span <= version and version % span == 0:
-            recent = [folder for folder in self._folders(after=version - span) if not folder.is_full]
-            self._write(self._net_changes(recent), f"last{span}", version)
+            recent = list(self._folders(after=version - span))
+            if recent[-1].is_full:
+                break
+            self._write(self._net_changes(recent), f"last{span}", version, mark)
             span *= MERGE_EVERY
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
@@ -132,6 +150,12 @@ class VersionedTable:
             outdated = self.read(matching=groups.distinct()).join(rows, self.key, "left_anti")
         self.upsert(rows, outdated, version)
 
+    def _mark(self, version: int | None) -> str:
+        """A write that took the next number from a writer of steps would make it skip that step for good."""
+        if version is None and (last := next(self._folders(), None)) and last.is_step:
+            raise ValueError(f"A job numbers the versions of {self.path} itself; use compact() to merge them")
+        return STEP_MARK * (version is not None)
+
     def _unwritten(self, version: int | None) -> int | None:
         """The version to write, by default the next one; None if the table has it already."""
         current = self.version
@@ -139,9 +163,9 @@ class VersionedTable:
             return (current or 0) + 1
         return version if current is None or version > current else None
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int, mark: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        writer.parquet(f"{self.path}/{version:010d}-{kind}-{mark}{uuid.uuid4().hex[:8]}")
 
     def _folders(self, after: float = -1, before: float = math.inf) -> Iterator[Folder]:
         """The fewest complete folders that hold the versions between the two, newest first, back to a full one."""

@@ -85,6 +85,16 @@ def stopping_before(table_name):
         yield
 
 
+@contextmanager
+def compacting_afterwards():
+    """Compact every result table that the code in the block upserts into."""
+    with patch.object(VersionedTable, "upsert", autospec=True, side_effect=VersionedTable.upsert) as upsert:
+        yield
+    assert upsert.called
+    for call in upsert.call_args_list:
+        call.args[0].compact()
+
+
 def assert_same_rows(frame, expected, tolerance=1e-9):
     """Compare on the frame's columns, in any row order."""
 

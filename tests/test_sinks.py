@@ -4,8 +4,9 @@ import pytest
 
 from classmill.sinks import tables
 from classmill.sinks.files import contained_path, write_documents, write_files
+from classmill.sinks.output import Output
 from classmill.sinks.tables import VersionedTable
-from tests.support import files_below, frame_of, rows_of
+from tests.support import files_below, frame_of, rows_of, written_table
 
 
 def pairs(spark, **values):
@@ -46,6 +47,27 @@ def test_a_version_is_written_once_and_an_unfinished_one_is_ignored(spark, tmp_p
     assert as_dict(table.read()) == {"a": 1, "b": 2}
 
 
+def test_compaction_takes_no_step_from_the_writer_and_no_other_write_may(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
+    table = VersionedTable(spark, tmp_path, ["key"])
+    table.upsert(pairs(spark, a=1, b=1), version=1)
+    table.upsert(pairs(spark, b=2), version=2)
+    table.compact()
+    table.upsert(pairs(spark, b=0), version=2)
+    table.upsert(pairs(spark, c=3), version=3)
+    assert as_dict(table.read()) == {"a": 1, "b": 2, "c": 3} and as_dict(table.written_since(2)) == {"c": 3}
+    assert all("2-full-" in file or "3-last1-" in file for file in table.read().inputFiles())
+    with pytest.raises(ValueError, match="compact"):
+        table.replace(table.read())
+
+
+def test_files_under_changed_names_are_reported(spark, tmp_path):
+    files = frame_of(spark, [{"file": "plain", "content": b"1"}, {"file": "é" * 200, "content": b"2"}])
+    Output(spark, tmp_path).write(files={"copies": files})
+    (report,) = rows_of(written_table(spark, tmp_path / "renamed_copies"))
+    assert report.file == "é" * 200 and files_below(tmp_path / "copies") == {"plain": b"1", report.written_as: b"2"}
+
+
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, tmp_path / "absent").read()
