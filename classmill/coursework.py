@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.operators import (
@@ -57,8 +57,16 @@ class Coursework(Tables):
 
     @cached_property
     def store(self) -> DataFrame:
-        """The stored files with the place where each lies in its assignment's folder."""
-        return downloads.file_destinations(self["stored_files"])
+        """The stored files with hash, size and the place where each lies in its assignment's folder."""
+        return downloads.as_stored(downloads.file_destinations(self["stored_files"]))
+
+    @cached_property
+    def in_scope(self) -> Column:
+        """A filter that a scan can apply, and that the rows of all assignments in scope pass."""
+        if self.origin_repo is None:
+            return F.lit(True)
+        least, greatest = self.assignments.agg(F.min("assignment_id"), F.max("assignment_id")).first()
+        return F.col("assignment_id").between(F.lit(least), F.lit(greatest))
 
     @cached_property
     def listings(self) -> DataFrame:

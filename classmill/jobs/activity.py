@@ -18,9 +18,9 @@ def file_times_report(
     data = Coursework(spark, data_dir, origin_repo)
     assignments = data.assignments.where(F.col("mode") == "fork")
     forks = submissions.discover_submissions(assignments, data["repos"])
-    students = submissions.exclude_listed(forks, assignments, data["team_members"])
+    students = materialize(submissions.exclude_listed(forks, assignments, data["team_members"]))
     touched = commits.file_mod_times(data["repo_commits"], students)
-    changed = materialize(commits.changed_files(touched, assignments, data["repo_commits"], data["tree_entries"]))
+    changed = materialize(commits.changed_files(touched, students, data["repo_commits"], data["tree_entries"]))
     times = materialize(lookup_join(changed, store.natural_order(changed, "column_no"), store.PATH_KEY))
     Output(spark, out_dir).write(documents={"sheets": mod_time_matrix(times)})
     return times.select("assignment_id", "repo", "login", "path", "column_no", "mod_time", "first_time")

@@ -86,10 +86,9 @@ def download_flat_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphaned_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the store, which never deletes, for files that a fresh download would no longer fetch."""
     data = Coursework(spark, data_dir)
-    repos = materialize(data.with_origins(data.submissions))
-    covered = submissions.with_known_origin(data.assignments, data["repos"])
+    repos, covered = data.with_origins(data.submissions), submissions.with_known_origin(data.assignments, data["repos"])
     return downloads.orphaned_store_files(
-        data["stored_files"], covered, repos, data.novel_files(repos), data["repo_commits"], data["tree_entries"]
+        data["stored_files"], covered, repos, data["repo_commits"], data["tree_entries"]
     )
 
 
@@ -98,6 +97,19 @@ def written_store(data: Coursework, output: Output) -> VersionedTable:
     return output.table("store", downloads.STORE_KEY, base=data.store)
 
 
+def _hashed_once(given: DataFrame, output: Output) -> DataFrame:
+    """The given store without its contents. They are read only for the files that the table `given_hashes` lacks."""
+    table, hashed = output.table("given_hashes", trees.FILE_KEY), given.drop("content")
+    if table.version is None:
+        table.upsert(hashed)
+        return table.read()
+    saves = given.select(*trees.FILE_KEY, "saved_at")
+    unknown = materialize(saves.join(table.read(), saves.columns, "left_anti").select("assignment_id").distinct())
+    if not unknown.isEmpty():
+        table.upsert(hashed.join(unknown, "assignment_id", "left_semi"))
+    return table.read(matching=saves.select(trees.FILE_KEY))
+
+
 def download_changed_files(
     spark: SparkSession,
     data_dir: str,
@@ -116,12 +128,23 @@ def download_changed_files(
     Upserts new and changed files into the table `store`, and returns every file of the store with what happened
     to it. Also writes the tables `status`, `waiting_for_payload` and `unknown_origins`. A `dry_run` writes only
     those three and returns the files that are due. `as_folders` also saves the fetched files under `folders`.
+
+    With `origin_repo`, `match` or `limit`, only the files of the chosen repos are looked at and returned. A given file
+    is hashed once per `saved_at`, and remembered in the table `given_hashes`.
     """
     data, output = Coursework(spark, data_dir, origin_repo), Output(spark, out_dir)
     store = written_store(data, output)
     chosen = submissions.matching(data.submissions, match)
-    repos = materialize(data.with_origins(submissions.select_submissions(chosen, limit=limit) if limit else chosen))
-    compared = materialize(_compare(data, repos, store.read(), flatten, ignore_images, how="full"))
+    repos = data.with_origins(submissions.select_submissions(chosen, limit=limit) if limit else chosen)
+    if origin_repo or match or limit:
+        repos = materialize(repos)
+        scope = repos.select(submissions.SUBMISSION_KEY)
+        given = _hashed_once(data.store.where(data.in_scope).join(scope, scope.columns, "left_semi"), output)
+    else:
+        repos, given = run_together(spark, partial(materialize, repos), partial(_hashed_once, data.store, output))
+        scope = None
+    stored = output.table("store", downloads.STORE_KEY, base=given).read(matching=scope)
+    compared = materialize(_compare(data, repos, stored, flatten, ignore_images, how="full"))
     plan = downloads.sync_plan(compared)
     reports = {
         "status": downloads.sync_status(repos, compared),

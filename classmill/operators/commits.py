@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from classmill.functions.columns import ColumnOrName, as_column
 from classmill.functions.times import format_instant
-from classmill.operators.trees import head_tree, of_origins
+from classmill.operators.trees import head_tree
+from classmill.plans.lineage import materialize
+from classmill.plans.skew import lookup_join
 
 # Build products, images and scratch files, which the file times report leaves out. Case matters.
 IGNORED_FILES = r"\.(bak|csv|exe|jff|jpe?g|JE?PG|png|pyc|svg)|~|\A(\.gitignore|FETCH_HEAD)"
@@ -46,15 +48,18 @@ def file_mod_times(commits: DataFrame, submissions: DataFrame, ignored: str = IG
     )
 
 
-def changed_files(touched: DataFrame, assignments: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
-    """Drop the touched paths that are, at the head, the same as in the starter repo. Deleted files stay."""
-    tree = head_tree(commits, entries).select("repo", "path", "sha")
-    starter = head_tree(commits, of_origins(entries, assignments).withColumn("repo", F.col("origin_repo")))
-    return (
-        touched.join(tree.dropDuplicates(["repo", "path"]), ["repo", "path"], "left")
-        .join(starter, ["origin_repo", "path", "sha"], "left_anti")
-        .select(touched.columns)
-    )
+def changed_files(touched: DataFrame, students: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
+    """Drop the touched paths that are, at the head, the same as in the starter repo. Deleted files stay.
+
+    Of the tree entries, only those that equal a starter file and lie at the head of one of `students` go further.
+    """
+    origins = students.select(F.col("origin_repo").alias("repo")).distinct()
+    starter = head_tree(commits.join(origins, "repo", "left_semi"), entries.join(origins, "repo", "left_semi"))
+    starter = materialize(starter.select(F.col("repo").alias("origin_repo"), "path", "sha").distinct())
+    same = head_tree(commits.join(students, "repo", "left_semi"), entries.join(starter, ["path", "sha"], "left_semi"))
+    owned = same.join(students.select("repo", "origin_repo"), "repo")
+    unchanged = lookup_join(owned, starter, starter.columns, "left_semi")
+    return touched.join(unchanged, ["repo", "path"], "left_anti").select(touched.columns)
 
 
 def active_authors(commits: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from classmill.functions.hashes import git_hash
 from classmill.functions.paths import extension, join_path
-from classmill.operators.submissions import SUBMISSION_KEY
-from classmill.operators.trees import FILE_KEY, head_tree, only_files
+from classmill.functions.text import concat
+from classmill.operators.submissions import ORIGIN, SUBMISSION_KEY
+from classmill.operators.trees import FILE_KEY, head_tree, starter_contents
 from classmill.plans.lineage import materialize
 from classmill.plans.skew import lookup_join, with_group_totals
 
@@ -32,17 +33,24 @@ def file_destinations(files: DataFrame, flatten: bool = False) -> DataFrame:
     return counted.withColumn("dst", F.coalesce(flat_dst, dst)).drop("n_files")
 
 
+def as_stored(files: DataFrame) -> DataFrame:
+    """The columns of the store, for files that have a `dst`. With hash and size kept, later runs read no content."""
+    return files.select(
+        *FILE_KEY,
+        "saved_at",
+        "content",
+        "dst",
+        git_hash("content").alias("sha"),
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+    )
+
+
 def compare_with_store(wanted: DataFrame, store: DataFrame, how: str = "left") -> DataFrame:
     """Put the hash and size of what lies at each wanted file's `dst` beside it.
 
     With `how="full"` the stored files that are not wanted come too, with a null `sha`.
     """
-    stored = store.select(
-        *STORE_KEY,
-        F.col("path").alias("stored_path"),
-        git_hash("content").alias("stored_sha"),
-        F.octet_length("content").cast("bigint").alias("stored_bytes"),
-    )
+    stored = store.select(*STORE_KEY, F.col("sha").alias("stored_sha"), F.col("n_bytes").alias("stored_bytes"))
     return wanted.select(*STORE_KEY, "path", "sha").join(stored, STORE_KEY, how)
 
 
@@ -79,9 +87,7 @@ def decoded_payloads(blobs: DataFrame) -> DataFrame:
 def materialize_files(plan: DataFrame, blobs: DataFrame) -> DataFrame:
     """Store rows, with their contents, for the planned files whose payload is at hand."""
     payloads = decoded_payloads(blobs.join(plan.select("sha").distinct(), "sha", "left_semi"))
-    return lookup_join(plan, payloads, ["sha"]).select(
-        *FILE_KEY, F.current_timestamp().alias("saved_at"), "content", "dst"
-    )
+    return as_stored(lookup_join(plan, payloads, ["sha"]).withColumn("saved_at", F.current_timestamp()))
 
 
 def without_payload(plan: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -92,18 +98,17 @@ def without_payload(plan: DataFrame, blobs: DataFrame) -> DataFrame:
 def store_inventory(compared: DataFrame, fetched: DataFrame) -> DataFrame:
     """Every file of the store after a download, as `added`, `updated` or `kept`.
 
-    `compared` is the full comparison from before the download, so the kept files are not hashed again.
+    `compared` is the full comparison from before the download, so the kept files are not hashed again. `path` is
+    where the file lies as seen from its login's folder, so that of a flattened file starts with `../`.
     """
-    new = fetched.select(
-        *STORE_KEY, git_hash("content").alias("new_sha"), F.octet_length("content").cast("bigint").alias("new_bytes")
-    )
-    is_kept = F.isnull("new_sha")
+    new = fetched.select(*STORE_KEY, F.col("sha").alias("new_sha"), F.col("n_bytes").alias("new_bytes"))
+    is_kept, rest = F.isnull("new_sha"), F.substr("dst", F.length("login") + 1)
     return (
         compared.join(new, STORE_KEY, "left")
         .where(~is_kept | F.isnotnull("stored_sha"))
         .select(
             *SUBMISSION_KEY,
-            F.when(is_kept, F.col("stored_path")).otherwise(F.col("path")).alias("path"),
+            F.when(rest.startswith("/"), F.substr(rest, F.lit(2))).otherwise(concat("../", F.col("dst"))).alias("path"),
             F.when(is_kept, "kept").when(F.isnull("stored_sha"), "added").otherwise("updated").alias("action"),
             F.coalesce("new_bytes", "stored_bytes").alias("n_bytes"),
             F.coalesce("new_sha", "stored_sha").alias("sha"),
@@ -112,28 +117,28 @@ def store_inventory(compared: DataFrame, fetched: DataFrame) -> DataFrame:
 
 
 def orphaned_store_files(
-    stored_files: DataFrame,
-    assignments: DataFrame,
-    repos: DataFrame,
-    wanted: DataFrame,
-    commits: DataFrame,
-    entries: DataFrame,
+    stored_files: DataFrame, assignments: DataFrame, repos: DataFrame, commits: DataFrame, entries: DataFrame
 ) -> DataFrame:
-    """The stored files of `assignments` that are not among the `wanted` files of `repos`, each with the reason."""
-    tree = head_tree(commits, entries)
-    trees = tree.select("repo", F.lit(True).alias("has_tree")).distinct()
-    paths = only_files(tree).select("repo", "path", F.lit(True).alias("has_path")).distinct()
-    orphans = (
+    """The stored files of `assignments` that a download of `repos` would not fetch, each with the reason.
+
+    The head trees are built once, and only for the repos that have stored files.
+    """
+    stored = materialize(
         stored_files.select(*FILE_KEY, F.octet_length("content").cast("bigint").alias("n_bytes"))
-        .join(wanted, FILE_KEY, "left_anti")
-        .join(assignments, "assignment_id", "left_semi")
-        .join(repos, SUBMISSION_KEY, "left")
+        .join(assignments.select("assignment_id", "origin_repo"), "assignment_id")
+        .join(repos.select(*SUBMISSION_KEY, "repo"), SUBMISSION_KEY, "left")
     )
+    blob_sha = F.when(F.col("entry_type") == "blob", F.col("sha"))
+    heads = head_tree(commits.join(stored.select("repo").distinct(), "repo", "left_semi"), entries)
+    tree = materialize(heads.groupBy("repo", "path").agg(F.max(blob_sha).alias("sha")))
+    trees = tree.select("repo", F.lit(True).alias("has_tree")).distinct()
+    starter = starter_contents(entries, assignments).withColumn("is_starter", F.lit(True))
     reason = (
         F.when(F.isnull("repo"), "not_a_student")
         .when(F.isnull("has_tree"), "no_tree")
-        .when(F.isnull("has_path"), "deleted")
-        .otherwise("starter")
+        .when(F.isnull("sha"), "deleted")
+        .when(F.col("is_starter") & (F.col("login") != ORIGIN), "starter")
     )
-    located = lookup_join(lookup_join(orphans, trees, ["repo"], "left"), paths, ["repo", "path"], "left")
-    return located.select(*FILE_KEY, reason.alias("reason"), "n_bytes")
+    located = lookup_join(lookup_join(stored, trees, ["repo"], "left"), tree, ["repo", "path"], "left")
+    judged = lookup_join(located, starter, ["origin_repo", "sha"], "left")
+    return judged.select(*FILE_KEY, reason.alias("reason"), "n_bytes").where(F.isnotnull("reason"))

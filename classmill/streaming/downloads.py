@@ -21,11 +21,10 @@ from classmill.streaming.runner import no_rows, run_stream
 STATUS_SCHEMA = "assignment_id bigint, login string, path string, sha string, status string, n_bytes bigint"
 
 
-def _open_files(listed: DataFrame, known: DataFrame) -> DataFrame:
+def _open_files(listed: DataFrame, known: DataFrame, waiting: DataFrame) -> DataFrame:
     """The files that a batch lists for the first time, and those that were left waiting before it."""
     new = listed.join(known, FILE_KEY, "left_anti").withColumn("is_new", F.lit(True))
-    waiting = known.where(F.col("status") == "waiting").withColumn("is_new", F.lit(False))
-    return new.select(*FILE_KEY, "sha", "is_new").union(waiting.select(*FILE_KEY, "sha", "is_new"))
+    return new.select(*FILE_KEY, "sha", "is_new").union(waiting.select(*FILE_KEY, "sha", F.lit(False)))
 
 
 def _settle(open_files: DataFrame, stored: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -51,11 +50,13 @@ def stream_file_download(
 ) -> DataFrame:
     """Upsert each student's own file into the table `store` as soon as its listing and its payload are both there.
 
-    Returns the table `files`, which has the status of every such file. The table `payloads` keeps what has arrived.
+    Returns the table `files`, which has the status of every such file. The table `payloads` keeps what has arrived,
+    and `waiting` the files that still lack theirs.
     """
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
-    students, starter, stored = materialize_all(
+    students, heads, starter, stored = materialize_all(
         data.submissions,
+        data["repo_commits"].where(F.col("seq") == 0).select("repo", "seq", "sha"),
         trees.starter_contents(data["tree_entries"], data.assignments),
         content_hashes(data["stored_files"]).select(
             *FILE_KEY, F.col("git_sha").alias("sha"), F.col("n_bytes").alias("stored_bytes")
@@ -63,18 +64,22 @@ def stream_file_download(
     )
     store = output.table("store", downloads.STORE_KEY, data.store)
     files, payloads = output.table("files", FILE_KEY, no_rows(spark, STATUS_SCHEMA)), output.table("payloads")
+    waiting, is_waiting = output.table("waiting", FILE_KEY, files.base), F.col("status") == "waiting"
 
     def write(batch: DataFrame, version: int) -> None:
         arrived = batch.where(F.isnotnull("content_b64")).select("sha", "content_b64", "n_bytes")
         payloads.upsert(arrived, version=version)
-        listed = trees.novel_files(students, starter, data["repo_commits"], batch)
-        settled = _settle(_open_files(listed, files.read(before=version)), stored, payloads.read())
-        changes = materialize(settled.where(F.col("is_new") | (F.col("status") != "waiting")).drop("is_new"))
+        listed = materialize(trees.novel_files(students, starter, heads, batch))
+        known = files.read(before=version, matching=listed.select(FILE_KEY))
+        settled = _settle(_open_files(listed, known, waiting.read(before=version)), stored, payloads.read())
+        settled = materialize(settled.where(F.col("is_new") | ~is_waiting))
+        changes, served = settled.drop("is_new"), settled.where(~F.col("is_new"))
         due = downloads.file_destinations(changes.where(F.col("status") == "fetched"))
         run_together(
             spark,
             partial(store.upsert, downloads.materialize_files(due, payloads.read()), version=version),
             partial(files.upsert, changes, version=version),
+            partial(waiting.upsert, changes.where(is_waiting), deleted=served, version=version),
         )
 
     entries = trees.only_files(data.stream("tree_entries", files_per_batch))

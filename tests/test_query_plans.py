@@ -5,6 +5,7 @@ import re
 import pytest
 
 from classmill.cli import all_jobs
+from classmill.coursework import Coursework
 
 
 @pytest.fixture
@@ -48,3 +49,9 @@ def test_a_limit_per_assignment_is_applied_before_the_shuffle(plan_of):
 
 def test_scans_read_only_the_columns_they_need(plan_of):
     assert "ReadSchema: struct<repo:string,seq:int,sha:string>" in plan_of("novel_files")
+
+
+def test_one_starter_repo_narrows_the_scan_of_the_store(spark, awkward, capsys):
+    data = Coursework(spark, awkward.data_dir, origin_repo="v/hw")
+    data.store.where(data.in_scope).explain("formatted")
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(assignment_id", capsys.readouterr().out)

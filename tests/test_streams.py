@@ -1,4 +1,4 @@
-"""Streams that get their input in parts and are stopped in the middle of a batch."""
+"""Streams that get their input in parts, are compacted in between, and are stopped in the middle of a batch."""
 
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +11,16 @@ from classmill.operators.downloads import STORE_KEY
 from classmill.operators.trees import FILE_KEY
 from classmill.sinks.tables import VersionedTable
 from classmill.streaming.intake import stream_repo_catalog
-from tests.support import assert_same_rows, stopping_before, write_part, write_tables, written_table
+from tests.brute_force.common import Row
+from tests.samples import repos
+from tests.support import (
+    assert_same_rows,
+    compacting_afterwards,
+    stopping_before,
+    write_part,
+    write_tables,
+    written_table,
+)
 
 # Each stream's arriving tables, and a table whose write fails after others of the same batch may have succeeded.
 STREAMS = {
@@ -37,7 +46,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward, awkward_rows, tmp_p
     at_first = awkward_rows | {table: early for table, (early, _) in parts.items()}
     data_dir, out_dir = write_tables(tmp_path / "in", **at_first), tmp_path / "out"
 
-    job(spark, data_dir, out_dir)
+    with compacting_afterwards():
+        job(spark, data_dir, out_dir)
     for table, (_, late) in parts.items():
         write_part(data_dir, table, late)
     with stopping_before(failing_table):
@@ -48,7 +58,9 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward, awkward_rows, tmp_p
         assert_same_rows(written_table(spark, out_dir / "answers"), awkward.expected("survey_answers"))
     if name == "stream_file_download":
         stored = written_table(spark, out_dir / "store", STORE_KEY).select(*FILE_KEY, git_hash("content").alias("sha"))
-        assert_same_rows(stored, [row for row in awkward.expected(name) if row.status == "fetched"])
+        given = {key: Row(file, sha=repos.git_hash(file.content)) for key, file in awkward.brute_force.store.items()}
+        fetched = [row for row in awkward.expected(name) if row.status == "fetched"]
+        assert_same_rows(stored, (given | {row.pick("assignment_id login path"): row for row in fetched}).values())
 
 
 def test_a_running_stream_picks_up_a_new_file(spark, awkward, awkward_rows, tmp_path):
