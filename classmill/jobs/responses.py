@@ -21,7 +21,7 @@ class _Extraction(NamedTuple):
 
     notebooks: DataFrame
     prompts: DataFrame
-    answers: DataFrame
+    blocks: DataFrame
 
     def problems(self) -> dict[str, DataFrame]:
         return {"quarantine": quarantined(self.notebooks), "without_template": without_template(self.notebooks)}
@@ -37,7 +37,7 @@ def _chosen_files(data: Coursework, assignment_id: int | None, notebook: str | N
 def _extract(files: DataFrame, with_json: bool) -> _Extraction:
     notebooks = materialize(parse_notebooks(files, with_json))
     prompts = build_prompts(notebooks)
-    return _Extraction(notebooks, prompts, extract_answers(notebooks, prompts))
+    return _Extraction(notebooks, prompts, responses.answer_blocks(extract_answers(notebooks, prompts)))
 
 
 def _write_notebooks(cells: DataFrame, found: _Extraction, name_suffix: str, output: Output) -> DataFrame:
@@ -47,8 +47,8 @@ def _write_notebooks(cells: DataFrame, found: _Extraction, name_suffix: str, out
     return cells.select(responses.COLUMNS)
 
 
-def _write_polls(answers: DataFrame, prompts: DataFrame, data: Coursework, output: Output) -> DataFrame:
-    results = materialize(answer_stats.poll_results(answers, data.assignments, data.names))
+def _write_polls(given: DataFrame, prompts: DataFrame, data: Coursework, output: Output) -> DataFrame:
+    results = materialize(answer_stats.poll_results(given, data.assignments, data.names))
     output.write(documents={"polls": sheets.poll_sheets(results, prompts)})
     return results
 
@@ -56,7 +56,7 @@ def _write_polls(answers: DataFrame, prompts: DataFrame, data: Coursework, outpu
 def poll_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every student's response to each poll, with a CSV per poll under `polls`."""
     data = Coursework(spark, data_dir)
-    return _write_polls(data.answers, data.prompts, data, Output(spark, out_dir))
+    return _write_polls(answer_stats.poll_responses(data.answers), data.prompts, data, Output(spark, out_dir))
 
 
 def responses_notebook(
@@ -78,10 +78,11 @@ def responses_notebook(
     found = _extract(_chosen_files(data, assignment_id, notebook, folders), with_json=True)
 
     def combine() -> DataFrame:
-        cells = responses.distinct_responses(found.answers, found.notebooks)
+        cells = responses.distinct_responses(found.blocks, found.notebooks)
         return _write_notebooks(cells, found, responses.DISTINCT, output)
 
-    combined, _ = run_together(spark, combine, lambda: _write_polls(found.answers, found.prompts, data, output))
+    polls = responses.poll_blocks(found.blocks)
+    combined, _ = run_together(spark, combine, lambda: _write_polls(polls, found.prompts, data, output))
     return combined
 
 
@@ -100,7 +101,7 @@ def named_responses_notebook(
     """
     data = Coursework(spark, data_dir)
     found = _extract(_chosen_files(data, assignment_id, notebook, folders), with_json=True)
-    cells = responses.named_responses(found.answers, found.notebooks, data.assignments, data.names)
+    cells = responses.named_responses(found.blocks, found.notebooks, data.assignments, data.names)
     return _write_notebooks(cells, found, responses.NAMED, Output(spark, out_dir))
 
 
@@ -118,6 +119,6 @@ def responses_html_export(
     Returns the HTML of each cell. The options and the tables written are those of `responses_notebook`.
     """
     found = _extract(_chosen_files(Coursework(spark, data_dir), assignment_id, notebook, folders), with_json=False)
-    rendered = materialize(pages.rendered_cells(responses.distinct_responses(found.answers, found.notebooks)))
+    rendered = materialize(pages.rendered_cells(responses.distinct_responses(found.blocks, found.notebooks)))
     Output(spark, out_dir).write(tables=found.problems(), documents={"pages": pages.notebook_pages(rendered)})
     return rendered

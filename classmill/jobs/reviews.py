@@ -47,7 +47,7 @@ def survey_answers(
     With `csv_dir`, the exports are the CSV files in that folder.
     """
     parsed = _parse(spark, data_dir, csv_dir, encoding)
-    answers = surveys.survey_answers(surveys.survey_records(parsed)).select(surveys.ANSWER_COLUMNS)
+    answers = surveys.answer_table(parsed)
     return Output(spark, out_dir).write(tables={"answers": answers, "quarantine": quarantined(parsed)})["answers"]
 
 
@@ -58,7 +58,9 @@ def survey_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_questions(spark: SparkSession, data_dir: str, *, drop: str = "any") -> DataFrame:
     """Decide which questions of each survey belong to its overall, self and peer sections."""
-    return surveys.survey_questions(Coursework(spark, data_dir).survey_records, drop)
+    parsed = _parse(spark, data_dir, None, surveys.ENCODING)
+    questions = surveys.with_question_texts(surveys.survey_questions(surveys.survey_records(parsed), drop), parsed)
+    return questions.select(*surveys.QUESTION_KEY, "question", "n_records", "n_blank", "is_integer", "kept")
 
 
 def reciprocal_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def peer_survey_report(
     """
     parsed = _parse(spark, data_dir, csv_dir, encoding)
     records = surveys.survey_records(parsed)
-    questions, names = materialize_all(surveys.survey_questions(records, drop), surveys.short_names(records))
+    questions = surveys.with_question_texts(surveys.survey_questions(records, drop), parsed)
+    questions, names = materialize_all(questions, surveys.short_names(records))
     entries = materialize(peer_reviews.report_entries(records, questions, names))
     Output(spark, out_dir).write(
         tables={"quarantine": quarantined(parsed)}, documents={"reports": survey_reports(entries, records)}

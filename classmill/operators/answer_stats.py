@@ -77,9 +77,13 @@ def dedupe_answers(answers: DataFrame, *carried: str) -> DataFrame:
 
     The `carried` columns come from that login's row. Stock answers collapse in each task before the shuffle.
     """
+    return dedupe_by_digest(answered(answers).withColumn("digest", digest("answer_text")), *carried)
+
+
+def dedupe_by_digest(hashed: DataFrame, *carried: str) -> DataFrame:
+    """`dedupe_answers` for answers that have a `digest` in place of their text."""
     return (
-        answered(answers)
-        .groupBy(*PROMPT_KEY, digest("answer_text").alias("digest"))
+        hashed.groupBy(*PROMPT_KEY, "digest")
         .agg(
             F.min("login").alias("login"),
             F.count("*").alias("n_students"),
@@ -124,9 +128,9 @@ def poll_responses(answers: DataFrame) -> DataFrame:
     return polls(answered(answers)).select(*ANSWER_KEY, "slug", response.alias("response"))
 
 
-def poll_results(answers: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
+def poll_results(responses: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
     """The `poll_responses` with their students' names."""
-    named = with_student_names(poll_responses(answers), assignments, names)
+    named = with_student_names(responses, assignments, names)
     return named.select(*ANSWER_KEY, "slug", "student", "response")
 
 

@@ -65,7 +65,10 @@ def reciprocal_reviews(records: DataFrame, questions: DataFrame, names: DataFram
 
 
 def report_entries(records: DataFrame, questions: DataFrame, names: DataFrame) -> DataFrame:
-    """The entries of each respondent's report section: `overall` answers, `peer` comparisons and `self` reviews."""
+    """The entries of each respondent's report section: `overall` answers, `peer` comparisons and `self` reviews.
+
+    `questions` must have their texts.
+    """
     respondents = names.where("responded").select(
         "survey_id", F.col("username").alias("person"), F.col("short_name").alias("person_name")
     )
@@ -75,9 +78,8 @@ def report_entries(records: DataFrame, questions: DataFrame, names: DataFrame) -
     )
 
     def own_answers(section: str) -> DataFrame:
-        answers = _kept_answers(records, questions, section).withColumnsRenamed(
-            {"rater": "person", "answer": "own_answer"}
-        )
+        answers = lookup_join(survey_answers(in_section(records, section)), questions.where("kept"), QUESTION_KEY)
+        answers = answers.withColumnsRenamed({"rater": "person", "answer": "own_answer"})
         return answers.select(*PERSON_KEY, "question_pos", "question", "own_answer")
 
     overall = own_answers("overall").withColumn("kind", F.lit("overall"))

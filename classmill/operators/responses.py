@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.text import concat
-from classmill.operators.answer_stats import dedupe_answers, with_student_names
+from classmill.functions.hashes import digest
+from classmill.functions.text import concat, strip
+from classmill.operators.answer_stats import dedupe_by_digest, polls, with_student_names
 from classmill.operators.answers import ANSWER_KEY, PROMPT_KEY, answer_part, answered
 from classmill.operators.notebooks import SUFFIX, TEMPLATE_KEY, templates
 from classmill.operators.quarantine import accepted
@@ -35,43 +36,51 @@ def _source_cell(role: str, pos: Column) -> Column:
     return _cell(role, F.get("cell_types", pos), F.get("texts", pos), F.get("cell_json", pos))
 
 
-def _answer_blocks(answers: DataFrame) -> DataFrame:
+def answer_blocks(answers: DataFrame) -> DataFrame:
+    """The `cells` of every answer, written once, with the `digest` and `size` that the collation works on.
+
+    `answers` must come from notebooks that were parsed `with_json` if notebook files are to be written.
+    """
     cells = F.transform(answer_part("texts"), lambda _, offset: _source_cell("answer", F.col("start_pos") + offset + 1))
-    return answered(answers).select(*ANSWER_KEY, "prompt_pos", "answer_text", cells.alias("cells"))
+    described = digest("answer_text").alias("digest"), F.col("n_cells").alias("size"), cells.alias("cells")
+    return materialize(answered(answers).select(*ANSWER_KEY, "prompt_pos", "prompt_name", "is_poll", *described))
 
 
-def distinct_responses(answers: DataFrame, notebooks: DataFrame) -> DataFrame:
-    """The cells of the combined notebooks in which each different answer appears once, without a name.
+def poll_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows of `answer_stats.poll_responses`, from the `answer_blocks`."""
+    return polls(blocks).select(*ANSWER_KEY, "slug", strip(F.array_join("cells.text", "")).alias("response"))
 
-    `answers` must come from `notebooks`, parsed `with_json`.
-    """
-    return _collate(dedupe_answers(_answer_blocks(answers), "prompt_pos", "cells"), notebooks, DISTINCT)
 
+def distinct_responses(blocks: DataFrame, notebooks: DataFrame) -> DataFrame:
+    """The cells of the combined notebooks in which each different answer appears once, without a name."""
+    firsts = dedupe_by_digest(blocks, "prompt_pos", "size")
+    return _collate(firsts.select(*ANSWER_KEY, "prompt_pos", "size"), blocks, notebooks, DISTINCT, F.col("cells"))
 
-def named_responses(answers: DataFrame, notebooks: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
+
+def named_responses(blocks: DataFrame, notebooks: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
     """The cells of the combined notebooks in which every answer appears under its student's name."""
     markdown, heading = F.lit("markdown"), concat("#### ", F.col("student"))
     fields = F.struct(markdown.alias("cell_type"), F.parse_json(F.lit("{}")).alias("metadata"), heading.alias("source"))
-    blocks = with_student_names(_answer_blocks(answers), assignments, names)
-    blocks = blocks.withColumn("cells", F.concat(F.array(_cell("name", markdown, heading, F.to_json(fields))), "cells"))
-    return _collate(blocks, notebooks, NAMED)
-
-
-def _collate(blocks: DataFrame, notebooks: DataFrame, name_suffix: str) -> DataFrame:
-    """Put its question ahead of each prompt's blocks of cells, and number the cells through each notebook."""
-    blocks = materialize(blocks.select(*ANSWER_KEY, "prompt_pos", "cells"))
-    questions = (
-        blocks.select(*PROMPT_KEY, "prompt_pos")
-        .distinct()
-        .join(templates(accepted(notebooks)), TEMPLATE_KEY)
-        .select(*PROMPT_KEY, F.array(_source_cell("question", F.col("prompt_pos"))).alias("cells"))
-    )
-    sized = blocks.unionByName(questions, allowMissingColumns=True).withColumn("size", F.array_size("cells"))
+    named = with_student_names(blocks, assignments, names)
+    named = named.select(*ANSWER_KEY, "prompt_pos", (F.col("size") + 1).alias("size"), "student")
+    shown = F.concat(F.array(_cell("name", markdown, heading, F.to_json(fields))), "cells")
+    return _collate(named, blocks, notebooks, NAMED, shown)
+
+
+def _collate(chosen: DataFrame, blocks: DataFrame, notebooks: DataFrame, name_suffix: str, shown: Column) -> DataFrame:
+    """Put its question ahead of each prompt's `chosen` answers, and number the cells through each notebook.
+
+    The numbers are worked out on keys and sizes. The cells are attached last, so they move at most once.
+    """
+    questions = blocks.select(*PROMPT_KEY, "prompt_pos", F.lit(1).alias("size")).distinct()
+    sized = chosen.unionByName(questions, allowMissingColumns=True)
     # A question has no login, and nulls sort first.
-    ordered = with_running_sums(sized, TEMPLATE_KEY, ["prompt_idx", "login"], end=F.col("size"))
+    places = with_running_sums(sized, TEMPLATE_KEY, ["prompt_idx", "login"], end=F.col("size"))
+    columns = [*ANSWER_KEY, (F.col("end") - F.col("size")).alias("first_no")]
+    question = F.array(_source_cell("question", F.col("prompt_pos")))
+    asked = places.where(F.isnull("login")).join(templates(accepted(notebooks)).drop("login"), TEMPLATE_KEY)
+    given = blocks.select(*ANSWER_KEY, "cells").join(places, ANSWER_KEY)
+    ordered = given.select(*columns, shown.alias("cells")).union(asked.select(*columns, question))
     return ordered.select("*", F.posexplode("cells").alias("offset", "cell")).select(
-        *ANSWER_KEY,
-        (F.col("end") - F.col("size") + F.col("offset")).cast("int").alias("cell_no"),
-        out_name(name_suffix),
-        "cell.*",
+        *ANSWER_KEY, (F.col("first_no") + F.col("offset")).cast("int").alias("cell_no"), out_name(name_suffix), "cell.*"
     )

@@ -1,7 +1,7 @@
 """Peer and self review exports: wide CSV files whose question columns differ from file to file.
 
 A record is what one rater said about one evaluatee. It keeps its answers in an array, which only those steps unnest
-that need one row per answer.
+that need one row per answer. The texts of the questions are kept once per file, and joined where they are shown.
 """
 
 import codecs
@@ -17,6 +17,7 @@ from classmill.functions.text import concat, null_if_empty, utf8_text, without_b
 from classmill.operators.quarantine import accepted, rejection
 from classmill.plans.lineage import with_computed
 from classmill.plans.ranking import top_n
+from classmill.plans.skew import lookup_join
 
 ENCODING = "ISO-8859-1"
 # The columns that an export must have. The questions follow the last one.
@@ -72,7 +73,7 @@ def _first_title(found: Column, line: Column) -> Column:
 
 
 def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """One row per record, with a `rejection` if it is dropped, and one row for each file that is rejected whole.
+    """One row per record, with a `rejection` if it is dropped, and one per file with its `questions` or its rejection.
 
     A later record of the same rater about the same evaluatee corrects an earlier one, which is left out. A file is
     cut into lines before any of them is parsed, and the shuffle that finds corrections spreads a large file's
@@ -82,10 +83,10 @@ def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
     files = with_computed(read_exports(exports, encoding), "lines", F.when(F.isnull("rejection"), lines))
     rows = (
         files.withColumn("survey_name", F.aggregate("lines", F.lit(None).cast("string"), _first_title))
-        .select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .where(F.isnotnull("line") | F.isnotnull("rejection"))
+        # The file's own row is the one without a line.
+        .select("*", F.posexplode_outer(F.array_prepend("lines", F.lit(None).cast("string"))).alias("index", "line"))
     )
-    item = concat("record ", F.col("index") + 1)
+    item = concat("record ", F.col("index"))
     dropped = rejection("survey", "survey_id", F.col("line"), *_record_checks("values"), item=item)
     first_question = F.array_position("header", "part_id").cast("int") + 1
     records = with_computed(rows, "values", csv_text.fields(F.col("line"))).select(
@@ -96,7 +97,7 @@ def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
         _value("values", "eval_uname").alias("evaluatee"),
         _value("values", "part_fname").alias("first_name"),
         _value("values", "part_lname").alias("last_name"),
-        F.slice("header", first_question, F.array_size("header")).alias("questions"),
+        F.when(F.isnull("line"), F.slice("header", first_question, F.array_size("header"))).alias("questions"),
         F.slice("values", first_question, F.array_size("values")).alias("answers"),
         F.coalesce("rejection", dropped).alias("rejection"),
     )
@@ -112,19 +113,25 @@ def record_section() -> Column:
 
 def survey_records(parsed: DataFrame) -> DataFrame:
     """The usable records of the exports that have questions, each with its section."""
-    return accepted(parsed).where(F.array_size("questions") > 0).withColumn("section", record_section())
+    return accepted(parsed).where(F.array_size("answers") > 0).drop("questions").withColumn("section", record_section())
+
+
+def with_question_texts(rows: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add `question`, the header that the parsed export gives each row's `question_pos`."""
+    texts = accepted(parsed).select("survey_id", F.posexplode("questions").alias("question_pos", "question"))
+    texts = texts.withColumn("question_pos", F.col("question_pos") + 1)
+    return lookup_join(rows, texts, ["survey_id", "question_pos"]).select(*rows.columns, "question")
 
 
 def survey_answers(records: DataFrame) -> DataFrame:
     """One row per record and question. `question_pos` counts from 1, and only an empty `answer` is null."""
-    answers = records.select("*", F.posexplode(F.arrays_zip("questions", "answers")).alias("index", "entry"))
-    return answers.withColumns(
-        {
-            "question_pos": F.col("index") + 1,
-            "question": F.col("entry.questions"),
-            "answer": null_if_empty("entry.answers"),
-        }
-    ).drop("questions", "answers", "index", "entry")
+    answers = records.select("*", F.posexplode("answers").alias("question_pos", "answer")).drop("answers")
+    return answers.withColumns({"question_pos": F.col("question_pos") + 1, "answer": null_if_empty("answer")})
+
+
+def answer_table(parsed: DataFrame) -> DataFrame:
+    """The `survey_answers` of parsed exports as they are published, with the text of each question."""
+    return with_question_texts(survey_answers(survey_records(parsed)), parsed).select(ANSWER_COLUMNS)
 
 
 def participants(records: DataFrame) -> DataFrame:
@@ -164,7 +171,7 @@ def survey_questions(records: DataFrame, drop: str = "any") -> DataFrame:
     in_all_sections = Window.partitionBy("survey_id", "question_pos")
     return (
         survey_answers(records)
-        .groupBy(*QUESTION_KEY, "question")
+        .groupBy(*QUESTION_KEY)
         .agg(
             F.count("*").alias("n_records"),
             F.count_if(F.isnull("answer")).alias("n_blank"),

@@ -69,7 +69,7 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
         "survey_id", "survey_name", join_path("survey_id", _as_html_file(base_name("file_name"))).alias("file")
     ).distinct()
     entries = lookup_join(entries, surveys, ["survey_id"])
-    overall, peer, about_self = (entries.where(F.col("kind") == kind) for kind in ("overall", "peer", "self"))
+    overall, peer, about_self = (F.col("kind") == kind for kind in ("overall", "peer", "self"))
 
     opening, overall_part, peer_part, closing = ([BODY, "section_no", part] for part in range(4))
     table_top, table_row, table_end = ([*peer_part, "question_pos", step] for step in range(3))
@@ -90,9 +90,14 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
             (closing, "</dl>\n</section>\n"),
             using=["section_no", "person_name"],
         ),
-        fragments(overall, file, ([*overall_part, "question_pos"], overall_answer)),
-        fragments(about_self, file, (table_top, table_head), (table_end, self_review)),
-        fragments(peer, file, ([*table_row, "teammate_name", "teammate"], teammate)),
+        fragments(
+            entries,
+            file,
+            ([*overall_part, "question_pos"], F.when(overall, overall_answer)),
+            (table_top, F.when(about_self, table_head)),
+            ([*table_row, "teammate_name", "teammate"], F.when(peer, teammate)),
+            (table_end, F.when(about_self, self_review)),
+        ).where(F.isnotnull("text")),
     )
 
 

@@ -138,7 +138,7 @@ def stream_survey_intake(
         new_raters = ratings.select(pair).distinct()
         if version > 1:
             new_raters = new_raters.join(raters.read(before=version), pair, "left_anti")
-        new_answers = surveys.survey_answers(records).select(surveys.ANSWER_COLUMNS)
+        new_answers = surveys.answer_table(parsed)
         run_together(
             spark,
             lambda: _quarantine(output, parsed, version),
