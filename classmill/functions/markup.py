@@ -6,7 +6,8 @@ own kind. Comments, scripts, styles and quoted attribute values are stepped over
 
 import html
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -64,10 +65,12 @@ def without_tags(source: ColumnOrName) -> Column:
     return F.regexp_replace(source, rf"(?is){HIDDEN}|{TAG}", "")
 
 
-@F.pandas_udf(StringType())
-def decode_entities(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def decode_entities(texts: pa.Array) -> pa.Array:
     """Replace named and numeric HTML entities with their characters, for which Spark has no function."""
-    return texts.map(html.unescape, na_action="ignore")
+    has_entity = pc.match_substring(texts, "&").fill_null(False)
+    decoded = pa.array(map(html.unescape, texts.filter(has_entity).to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, has_entity, decoded)
 
 
 def escape(text: ColumnOrName) -> Column:

@@ -161,8 +161,8 @@ def flashcard_deck(
 
     Returns the cards. Each deck and its folder of photos go to `decks/<page id>`, and the tables `quarantine` and
     `without_photo` list what needs attention. The table `deck_media` is updated as by `deck_media_sync`; `delete`
-    drops stale photos from that table but removes no file. With `html_dir`, the pages and photos are those that a
-    browser saved in that folder.
+    drops stale photos from that table but removes no file; `deck_folder_publish` gives folders without them. With
+    `html_dir`, the pages and photos are those that a browser saved in that folder.
     """
     cards = _publish_decks(spark, data_dir, out_dir, html_dir, deck_format, delete)
     sides = (value.alias(name.lower().replace(" ", "_")) for name, value in sheets.deck_columns().items())
@@ -180,12 +180,3 @@ def contact_sheet(
     return cards.select(
         "page_id", F.col("card_no").alias("figure_no"), "title", F.col("full_name").alias("caption"), "img_src"
     )
-
-
-def photo_thumbnails(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, longest_side: int = 100
-) -> DataFrame:
-    """Scale the registered students' photos to a common longest side. Writes the table `thumbnails`."""
-    data = Coursework(spark, data_dir)
-    photos = materialize(decks.deck_photos(decks.deck_cards(data.enrolled, data["media_files"]), data["media_files"]))
-    return Output(spark, out_dir).table("thumbnails").replace(decks.thumbnails(photos, longest_side))

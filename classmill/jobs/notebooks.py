@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classmill.coursework import Coursework
 from classmill.functions.paths import join_path
-from classmill.operators import answer_stats, answers, notebooks
+from classmill.operators import answer_stats, answers, notebooks, uncollected
 from classmill.operators.answers import ANSWER_KEY, MAX_DISTANCE
 from classmill.operators.quarantine import quarantined
 from classmill.operators.trees import FILE_KEY
@@ -67,6 +67,12 @@ def answer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return Coursework(spark, data_dir).answers.select(answers.STATUS_COLUMNS)
 
 
+def uncollected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find what students wrote that no combined notebook shows, so that graders miss no work."""
+    parsed = materialize(Coursework(spark, data_dir).notebooks)
+    return uncollected.uncollected_cells(parsed, answers.extract_answers(parsed, answers.build_prompts(parsed)))
+
+
 def prompt_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each exercise how many students answered it, left it blank or missed it."""
     data = Coursework(spark, data_dir)

@@ -1,13 +1,17 @@
 """Reports and exports of the download store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from classmill.functions.hashes import git_hash
 from classmill.functions.paths import join_path
-from classmill.operators import notebooks, store
+from classmill.operators import download_trees, downloads, line_changes, notebooks, store
+from classmill.operators.submissions import ORIGIN
 from classmill.operators.trees import FILE_KEY
+from classmill.plans.lineage import materialize
 from classmill.plans.skew import spread
 from classmill.sinks.output import Output
-from classmill.sources.folders import scan_submissions
+from classmill.sources.folders import read_files, scan_submissions
 from classmill.sources.tables import Tables
 
 
@@ -27,6 +31,33 @@ def scan_download_folders(
     return store.content_hashes(scan_submissions(spark, folders)).drop("digest")
 
 
+def download_tree_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, root: str | None = None, baseline: str = ORIGIN
+) -> DataFrame:
+    """Import a tree of `<org>-<repo>/<login>/<path>` files into the table `store`, and tell what each file is.
+
+    The tree lies at `root`, by default at `downloads` in the data folder, and the subfolder `baseline` holds the
+    starter files. Only files that the store lacks or has otherwise are written. The table `not_stored` lists the files
+    that cannot be placed, also those outside any subfolder, which are not among the returned rows.
+    """
+    tables, output = Tables(spark, data_dir), Output(spark, out_dir)
+    found = read_files(spark, root or f"{tables.data_dir}/downloads").withColumnRenamed("modified_at", "saved_at")
+    found = materialize(found.withColumn("sha", git_hash("content")))
+    placed = materialize(download_trees.place_files(found, tables["assignments"], baseline))
+    table = output.table("store", downloads.STORE_KEY)
+    due = downloads.file_destinations(placed.where(F.isnotnull("login")))
+    if table.version is not None:
+        due = due.join(table.read(), [*downloads.STORE_KEY, "sha"], "left_anti")
+    table.upsert(downloads.as_stored(found.drop("sha").join(due, "name")))
+    output.table("not_stored").replace(placed.where(F.isnull("login")).select("name", F.col("status").alias("reason")))
+    return placed.where(F.isnotnull("path")).drop("name")
+
+
+def starter_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines that each student added to and removed from the starter files, to show where the work lies."""
+    return line_changes.starter_line_changes(spread(Tables(spark, data_dir)["stored_files"]))
+
+
 def natural_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each assignment's file names the way people read them, with day2 before day10."""
     return store.natural_order(Tables(spark, data_dir)["stored_files"])

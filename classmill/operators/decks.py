@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.hashes import digest
-from classmill.functions.images import thumbnail
 from classmill.functions.paths import join_path, url_path
 from classmill.functions.text import concat
 from classmill.plans.skew import last_per_key, lookup_join
@@ -83,14 +82,3 @@ def media_sync_plan(cards: DataFrame, photos: DataFrame, deck: DataFrame, delete
     )
     md5 = F.when(F.col("action") != "deleted", F.coalesce("source_md5", "present_md5"))
     return files.withColumn("action", action).select(*MEDIA_KEY, "action", md5.alias("md5"))
-
-
-def thumbnails(photos: DataFrame, longest_side: int) -> DataFrame:
-    """The `deck_photos` scaled to `longest_side` pixels, with a `status` and their sizes before and after.
-
-    The same photo comes with every save of every class list that its student is on, and is scaled only once.
-    """
-    hashed = photos.withColumn("digest", digest("content"))
-    distinct = hashed.select("digest", "content").dropDuplicates(["digest"])
-    scaled = distinct.select("digest", thumbnail("content", longest_side).alias("thumbnail"))
-    return lookup_join(hashed.drop("content"), scaled, ["digest"]).select(*MEDIA_KEY, "deck_name", "thumbnail.*")

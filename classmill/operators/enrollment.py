@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.functions.text import name_key, unaccented_name_key
+from classmill.functions.text import name_key, strip, unaccented_name_key
 from classmill.operators.class_lists import ROW_KEY
 from classmill.plans.skew import lookup_join
 
@@ -15,17 +15,19 @@ HISTORY_KEY = ["first_page_id", "full_name"]
 
 
 def parse_nicknames(course_files: DataFrame) -> DataFrame:
-    """The first name, nickname and last name on each line of the nickname lists that has them."""
-    parts = enumerate(["first_name", "nickname", "last_name"], start=1)
+    """Every line of the nickname lists that is not blank. It is `read` as three names, or else `unread`."""
+    parts, is_read = enumerate(["first_name", "nickname", "last_name"], start=1), F.col("line").rlike(NICKNAME_PATTERN)
     return (
         course_files.where(F.col("kind") == "nicknames")
         .select("file_id", "org", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
-        .where(F.col("line").rlike(NICKNAME_PATTERN))
+        .where(strip("line") != "")
         .select(
             "file_id",
             (F.col("index") + 1).alias("line_no"),
             "org",
-            *(F.regexp_extract("line", NICKNAME_PATTERN, group).alias(name) for group, name in parts),
+            "line",
+            F.when(is_read, "read").otherwise("unread").alias("status"),
+            *(F.when(is_read, F.regexp_extract("line", NICKNAME_PATTERN, group)).alias(name) for group, name in parts),
         )
     )
 
@@ -33,7 +35,8 @@ def parse_nicknames(course_files: DataFrame) -> DataFrame:
 def match_nicknames(students: DataFrame, nicknames: DataFrame) -> DataFrame:
     """Add each student's `nickname`, or their first name if none `matched`. Of several, the least is taken."""
     keys = {"first_key": name_key("first_name"), "last_key": name_key("last_name")}
-    known = nicknames.withColumns(keys).groupBy("org", *keys).agg(F.min("nickname").alias("nickname"))
+    entries = nicknames.where(F.col("status") == "read")
+    known = entries.withColumns(keys).groupBy("org", *keys).agg(F.min("nickname").alias("nickname"))
     return (
         lookup_join(students.withColumns(keys), known, ["org", *keys], "left")
         .withColumns({"matched": F.isnotnull("nickname"), "nickname": F.coalesce("nickname", "first_name")})

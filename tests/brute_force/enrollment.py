@@ -129,14 +129,18 @@ class Enrollment(Base):
         for file in self.files("nicknames"):
             for line_no, line in enumerate(re.split("\r?\n", file.content), 1):
                 if match := re.match(f'(.+?)[{SPACES}]*["“](.+)["”][{SPACES}]*(.+)', line):
-                    yield Row(file, line_no=line_no, first_name=match[1], nickname=match[2], last_name=match[3])
+                    names = Row(first_name=match[1], nickname=match[2], last_name=match[3])
+                    yield Row(file, line_no=line_no, line=line, status="read", **names)
+                elif strip(line):
+                    names = Row(first_name=None, nickname=None, last_name=None)
+                    yield Row(file, line_no=line_no, line=line, status="unread", **names)
 
     @property
     def enrollment_nicknames(self):
         def keyed(row):
             return Row(row, key=(row.org, folded(row.first_name), folded(row.last_name)))
 
-        known = grouped(map(keyed, self.nickname_entries), "key")
+        known = grouped((keyed(entry) for entry in self.nickname_entries if entry.nickname), "key")
         for record in map(keyed, self.enrollment_records):
             found = [entry.nickname for entry in known[record.key,]]
             yield Row(record, nickname=min(found, default=record.first_name), matched=bool(found))
@@ -196,3 +200,10 @@ class Enrollment(Base):
             content = None if action == "deleted" else self.photos.get(key, deck.get(key))
             md5 = None if content is None else hashlib.md5(content).hexdigest()
             yield Row(page_id=key[0], path=key[1], action=action, md5=md5, content=content)
+
+    @property
+    def deck_folder_publish(self):
+        cards = grouped(self.enrollment_records, "page_id image_dst")
+        for row in self.deck_media_sync:
+            if row.content is not None:
+                yield Row(row, n_bytes=len(row.content), n_cards=len(cards[row.page_id, row.path]))

@@ -52,6 +52,21 @@ def slug_of(prompt_name):
     return re.sub(r"\A[ .0-9]+|[ .0-9]+\Z", "", prompt_name).lower().replace(" ", "_")
 
 
+def lines_of(text):
+    lines = re.split("\r?\n", text)
+    return lines if lines[-1] else lines[:-1]
+
+
+def common_subsequence_length(first, second):
+    above = [0] * (len(second) + 1)
+    for item in first:
+        row = [0]
+        for column, other in enumerate(second):
+            row.append(above[column] + 1 if item == other else max(row[-1], above[column + 1]))
+        above = row
+    return above[-1]
+
+
 class Notebooks(Base):
     @cached_property
     def store(self):
@@ -144,6 +159,41 @@ class Notebooks(Base):
     def answer_cells(self):
         return [Row(row, **cell) for row in self.answer_status for cell in row.taken]
 
+    @property
+    def uncollected_cells(self):
+        readable = grouped(self.readable, "assignment_id path login")
+        for (assignment_id, path, _), answers in grouped(self.answer_status, "assignment_id path login").items():
+            known = {"", *(strip(cell.text) for cell in readable[assignment_id, path, "origin"][0].cells)}
+            matches = [row for row in answers if row.start_pos is not None]
+            for cell in answers[0].cells:
+                within = {row.status for row in answers if cell in row.taken}
+                if strip(cell.text) in known or "answered" in within or cell.pos in {row.start_pos for row in matches}:
+                    continue
+                above = [(-row.start_pos, row.prompt_idx) for row in matches if row.start_pos < cell.pos]
+                reason = "unmatched_question" if cell.is_question else "outside_answer"
+                reason = "judged_blank" if "blank" in within else reason
+                yield Row(answers[0], **cell, reason=reason, after_prompt=min(above, default=(0, None))[1])
+
+    def file_lines(self, key):
+        """None for a binary file."""
+        if isinstance(self.notebooks.get(key), dict):
+            return [line for cell in self.notebooks[key]["cells"] for line in lines_of(read_cell(0, cell).text)]
+        content = self.store[key].content if key in self.store else b""
+        text = content.decode(errors="ignore")
+        return lines_of(text) if text.encode() == content and "\0" not in text else None
+
+    @property
+    def starter_line_changes(self):
+        for key, file in self.store.items():
+            starter_key = (file.assignment_id, "origin", file.path)
+            if dig(self.store, starter_key, "content") != file.content:
+                new, old = self.file_lines(key), self.file_lines(starter_key)
+                counts = Row(is_binary=True, n_kept=None, n_added=None, n_removed=None)
+                if new is not None and old is not None:
+                    kept = common_subsequence_length(new, old)
+                    counts = Row(is_binary=False, n_kept=kept, n_added=len(new) - kept, n_removed=len(old) - kept)
+                yield Row(file, change="modified" if starter_key in self.store else "added", **counts)
+
     @property
     def match_threshold_sweep(self):
         for pairs in grouped(self.answer_status, "assignment_id").values():

@@ -6,9 +6,6 @@ import json
 import unicodedata
 from datetime import timedelta, timezone
 
-import numpy as np
-
-from classmill.functions.images import write_png
 from tests.samples.repos import DEADLINE, LOGINS, near_deadline
 
 PEOPLE = [
@@ -257,7 +254,7 @@ def _class_lists(rng):
         pages[0].replace("<tbody>", "<tr><th>2</th></tr>"),
     ]
     pages += [class_list(HEADINGS[0], ["Student", "Class"], [["<img>King, Ada", "FF"]])]
-    photos = [write_png(np.full((4, 3, 1), shade, np.uint8)) for shade in (0, 200)] + [b""]
+    photos = [b"\x89PNG dark", b"\x89PNG light", b""]
     in_deck = [*(f"{first} {last}.png" for first, last in PEOPLE), ".hidden", "old/x.png"]
     return {
         "enrollment_pages": [

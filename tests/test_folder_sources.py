@@ -4,8 +4,12 @@ from classmill.jobs.courses import roster_names, site_capture_worklist
 from classmill.jobs.enrollment import flashcard_deck
 from classmill.jobs.responses import responses_notebook
 from classmill.jobs.reviews import survey_answers
+from classmill.jobs.store import download_tree_import
+from classmill.operators.downloads import STORE_KEY
+from classmill.sinks.tables import VersionedTable
 from tests.samples.documents import FIXED_COLUMNS, HEADINGS, class_list, csv_text
-from tests.support import assert_same_rows, files_below, rows_of, save_files
+from tests.samples.repos import git_hash
+from tests.support import assert_same_rows, files_below, rows_of, save_files, write_tables, written_table
 
 
 def test_one_notebook_from_download_folders(spark, awkward):
@@ -60,3 +64,26 @@ def test_a_deck_from_a_page_saved_by_a_browser(spark, tmp_path):
         (2, "Bo Li", False),
     ]
     assert files_below(tmp_path / "out" / "decks")[f"{cards[0].page_id}/CMPX1200 §1 Fa24/Ada King.jpg"] == b"photo"
+
+
+def test_a_download_tree_is_imported_once_and_stray_files_are_reported(spark, tmp_path):
+    placed = {
+        "u-hw-1/master/a.py": (b"start", 1, "origin", "starter"),
+        "u-hw-1/ada/a.py": (b"start", 1, "ada", "unchanged"),
+        "u-hw-1/bo/a.py": (b"", 1, "bo", "changed"),
+        "u-hw-1/bo/sub/.a.py": (b"start", 1, "bo", "new"),
+        "u-hw-1/origin/a.py": (b"start", 1, None, "reserved"),
+        "U-hw-1/master/a.py": (b"start", None, None, "unknown_folder"),
+    }
+    files = {name: content for name, (content, *_) in placed.items()} | {"notes": b"", "u-hw-1/list.csv": b""}
+    assignments = [dict(assignment_id=2, origin_repo="u-hw/1"), dict(assignment_id=1, origin_repo="u/hw-1")]
+    data_dir, root = write_tables(tmp_path / "in", assignments=assignments), save_files(tmp_path / "tree", files)
+    for _ in range(2):
+        rows = rows_of(download_tree_import(spark, data_dir, tmp_path, root=root, baseline="master"))
+        found = {f"{row.folder}/{row.subfolder}/{row.path}": row.pick("sha assignment_id login status") for row in rows}
+        assert found == {name: (git_hash(content), *rest) for name, (content, *rest) in placed.items()}
+    store = VersionedTable(spark, tmp_path / "store", STORE_KEY)
+    stored = {"origin/a.py": b"start", "ada/a.py": b"start", "bo/a.py": b"", "bo/sub/.a.py": b"start"}
+    assert {row.dst: row.content for row in rows_of(store.read())} == stored and store.written_since(1).isEmpty()
+    reasons = sorted(row.reason for row in rows_of(written_table(spark, tmp_path / "not_stored")))
+    assert reasons == ["outside", "outside", "reserved", "unknown_folder"]

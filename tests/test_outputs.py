@@ -10,12 +10,11 @@ from xml.etree import ElementTree
 
 import pytest
 
-from classmill.functions.images import read_png
 from classmill.jobs.activity import file_times_report
 from classmill.jobs.enrollment import flashcard_deck
 from classmill.jobs.listings import readme_digest
 from classmill.jobs.notebooks import clear_notebook_outputs
-from tests.brute_force.common import csv_rows, grouped
+from tests.brute_force.common import Row, csv_rows, grouped
 from tests.brute_force.notebooks import PROMPT, TEMPLATE, read_cell, slug_of
 from tests.support import assert_same_rows, files_below, rows_of, save_files, written_table
 
@@ -229,21 +228,12 @@ def test_contact_sheets_link_to_their_photos(awkward):
         assert all((folder / unquote(figure.img_src)).is_file() for figure in figures if figure.has_photo)
 
 
-def test_every_photo_gets_a_thumbnail_or_is_reported(awkward):
-    thumbnails = {row.pick("page_id path"): row for row in rows_of(awkward.rows("photo_thumbnails"))}
-    assert thumbnails.keys() == awkward.brute_force.photos.keys()
-    for key, photo in awkward.brute_force.photos.items():
-        assert thumbnails[key].pick("status width height") == (
-            ("scaled", 75, 100) if photo else ("unreadable", None, None)
-        )
-        assert not photo or (read_png(thumbnails[key].content) == read_png(photo)[0, 0]).all()
-
-
 @pytest.mark.parametrize(
     "job_name, source",
     [
         *((name, "listing") for name in ("repo_catalog", "readme_digest", "late_work_report", "stream_repo_catalog")),
         *((name, "notebook") for name in ("notebook_cells", "clear_notebook_outputs", "responses_notebook")),
+        *((name, "notebook") for name in ("named_responses_notebook", "responses_html_export")),
         *((name, "survey") for name in ("survey_answers", "peer_survey_report", "stream_survey_intake")),
         *((name, "enrollment") for name in ("enrollment_records", "flashcard_deck", "contact_sheet")),
         ("roster_names", "roster"),
@@ -259,6 +249,17 @@ def test_unusable_inputs_are_quarantined(spark, awkward, job_name, source):
     assert quarantine.where(is_part).isEmpty() == (source not in ("survey", "enrollment"))
 
 
+def test_jobs_that_read_part_of_an_input_quarantine_that_part(spark, awkward):
+    rejected = grouped(map(Row, awkward.expected("rejected_inputs")), "source")
+    wanted = {
+        "stream_prompt_completion": [row for row in rejected["notebook",] if not row["item"].startswith("origin/")],
+        "class_list_cells": [row for row in rejected["enrollment",] if row.reason == "table"],
+    }
+    for job_name, rows in wanted.items():
+        assert rows
+        assert_same_rows(written_table(spark, awkward.folder(job_name) / "quarantine").drop("detail", "raw"), rows)
+
+
 def test_the_quarantine_keeps_raw_inputs_and_error_messages(spark, awkward):
     rows = grouped(rows_of(written_table(spark, awkward.folder("rejected_inputs") / "quarantine")), "source")
     assert "slow down" in {row.detail for row in rows["listing",]}
