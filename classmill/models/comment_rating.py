@@ -1,7 +1,7 @@
 """The rating that a peer review's written comments suggest: ridge regression on the words they use."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from classmill.models.training import SCORE_DECIMALS, TEST_FROM, is_train, split
 from classmill.operators.peer_reviews import RATINGS, in_section
 from classmill.operators.surveys import RECORD_KEY
 
-# The model knows this many of the commonest words. Its normal equations then fit in a few megabytes and take one pass.
-VOCABULARY_SIZE = 1000
-# A word must occur in this many train reviews, which keeps most names out.
-MIN_REVIEWS = 3
+# Every word is hashed to a feature. Few share one, as there are this many features per distinct word, up to the most.
+FEATURES_PER_WORD, MOST_FEATURES = 32, 1 << 22
+# The penalty keeps the fit well conditioned, so the solver converges long before this many steps.
+MOST_STEPS = 10_000
 LOWEST, NEUTRAL, HIGHEST = 1.0, 3.0, 5.0
 
 
@@ -38,13 +38,15 @@ def examples(records: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
 def train(rows: DataFrame) -> PipelineModel | None:
     """Fit the model to the train rows; None if they have no word to learn from."""
     learnable = rows.where(is_train())
-    frequencies = learnable.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    commonest = frequencies.where(F.col("count") >= MIN_REVIEWS).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    if not commonest:
+    n_words = learnable.select(F.explode("words")).distinct().count()
+    if not n_words:
         return None
-    counter = CountVectorizerModel.from_vocabulary([row.word for row in commonest], "words", "features", binary=True)
-    regression = LinearRegression(labelCol="mean_rating", regParam=0.002, solver="normal", standardization=False)
-    return PipelineModel([counter, regression.fit(counter.transform(learnable))])
+    n_features = min(1 << (n_words * FEATURES_PER_WORD).bit_length(), MOST_FEATURES)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
+    regression = LinearRegression(
+        labelCol="mean_rating", regParam=0.002, solver="l-bfgs", standardization=False, maxIter=MOST_STEPS
+    )
+    return PipelineModel([hasher, regression.fit(hasher.transform(learnable))])
 
 
 def score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -1,28 +1,29 @@
 """Fairer readings of peer ratings: weighted by the rater's own standing, or corrected for the rater's leniency.
 
-Both are many small, independent linear systems, one per team. All ratings of a team come from one export, which is
-a single input value, so no system is larger than something that a task has already read whole. Spark groups the
-ratings, and NumPy solves a batch of systems at a time, in time linear in its ratings per step.
+Both are linear systems, one per team. Most teams are small: Spark groups their ratings, and NumPy solves a batch of
+them at a time. A team is whoever reviews connect, though, and with randomly assigned reviewers that is a whole course.
+Above `LARGE_TEAM` reviews the same iteration therefore runs as joins and sums over the reviews, spread over all tasks.
 """
 
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.operators.peer_reviews import TEAM_KEY
 from classmill.plans.components import with_components
 from classmill.plans.groups import map_whole_groups
-from classmill.plans.lineage import materialize
-from classmill.plans.skew import with_group_totals
+from classmill.plans.lineage import materialize, materialize_measured
+from classmill.plans.skew import lookup_join, with_group_totals
 
 # The part of a person's standing that comes from their teammates.
 DAMPING = 0.85
-TOLERANCE = 1e-12
-# Given its mean, a survey's teams are independent. Above this many reviews it pays to find them and solve them apart.
-LARGE_SURVEY = 50_000
+# A step costs a job when it is a join, so that iteration stops a little sooner.
+TOLERANCE, JOIN_TOLERANCE = 1e-12, 1e-10
+# No task has to hold a team of more reviews than this.
+LARGE_TEAM = 20_000
 
 STANDING_SCHEMA = "survey_id bigint, username string, team string, standing double"
 EFFECTS_SCHEMA = """
@@ -34,7 +35,7 @@ def _codes(frame: pd.DataFrame, *columns: str) -> np.ndarray:
     return frame.groupby(list(columns), sort=False).ngroup().to_numpy()
 
 
-def peer_standing(teams: DataFrame, ratings: DataFrame) -> DataFrame:
+def peer_standing(teams: DataFrame, ratings: DataFrame, large_team: int = LARGE_TEAM) -> DataFrame:
     """Each team member's `standing`, which averages 1 in every team.
 
     Everybody passes their standing on in proportion to the ratings they gave, or evenly if they gave none.
@@ -43,7 +44,39 @@ def peer_standing(teams: DataFrame, ratings: DataFrame) -> DataFrame:
         F.sum("rating").alias("points")
     )
     members = teams.select(*TEAM_KEY, "username").join(points, ["survey_id", "username"], "left")
-    return map_whole_groups(members, TEAM_KEY, _solve_standing, STANDING_SCHEMA)
+    small, large = _by_size(materialize(members), TEAM_KEY, large_team)
+    standings = map_whole_groups(small, TEAM_KEY, _solve_standing, STANDING_SCHEMA)
+    return standings if large is None else standings.unionByName(_standing_by_joins(large))
+
+
+def _by_size(rows: DataFrame, group: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups of at most `limit` rows, and those of the larger groups if there are any."""
+    large_groups = rows.groupBy(*group).count().where(F.col("count") > limit)
+    if large_groups.isEmpty():
+        return rows, None
+    small, large = (lookup_join(rows, large_groups, group, how) for how in ("left_anti", "left_semi"))
+    return small, materialize(large)
+
+
+def _standing_by_joins(rows: DataFrame) -> DataFrame:
+    """Power iteration. It ends when the steps that could still follow add up to less than the tolerance."""
+    person_key = ["survey_id", "username"]
+    shares = with_group_totals(rows.dropna(subset="person"), person_key, total=F.sum("points"))
+    shares = materialize(shares.select(*person_key, "person", (F.col("points") / F.col("total")).alias("share")))
+    members = rows.groupBy(*TEAM_KEY, "username").agg((F.count("person") == 0).cast("double").alias("is_silent"))
+    members, change = materialize(members.withColumn("standing", F.lit(1.0))), 1.0
+    while change * DAMPING / (1 - DAMPING) > JOIN_TOLERANCE:
+        passed = lookup_join(shares, members, person_key).groupBy("survey_id", F.col("person").alias("username"))
+        received = passed.agg(F.sum(F.col("standing") * F.col("share")).alias("received"))
+        standing = 1 - DAMPING + DAMPING * (F.zeroifnull("received") + F.col("even"))
+        stepped = (
+            with_group_totals(members, TEAM_KEY, even=F.avg(F.col("standing") * F.col("is_silent")))
+            .join(received, person_key, "left")
+            .withColumns({"standing": standing, "change": F.abs(standing / F.col("standing") - 1)})
+        )
+        members, measured = materialize_measured(stepped.drop("received", "even"), change=F.max("change"))
+        change = measured["change"]
+    return members.select("survey_id", "username", "team", "standing")
 
 
 def _solve_standing(rows: pd.DataFrame) -> pd.DataFrame:
@@ -63,7 +96,7 @@ def _solve_standing(rows: pd.DataFrame) -> pd.DataFrame:
     return members.assign(standing=standing)
 
 
-def rating_effects(ratings: DataFrame, large_survey: int = LARGE_SURVEY) -> DataFrame:
+def rating_effects(ratings: DataFrame, large_team: int = LARGE_TEAM) -> DataFrame:
     """Fit each rating as its survey's `mean` plus an `effect` of its evaluatee and one of its rater.
 
     The fit is least squares with a unit penalty on every effect. There is one row per survey, `role` (`person` or
@@ -71,13 +104,51 @@ def rating_effects(ratings: DataFrame, large_survey: int = LARGE_SURVEY) -> Data
     """
     sums = F.count("*").alias("n_ratings"), F.sum("rating").alias("points")
     pairs = materialize(ratings.groupBy("survey_id", "rater", "person").agg(*sums))
-    pairs = with_group_totals(pairs, ["survey_id"], mean=F.sum("points") / F.sum("n_ratings"), n_pairs=F.count("*"))
-    is_large = F.col("n_pairs") > large_survey
-    systems, large = pairs.where(~is_large).withColumn("team", F.lit("")), pairs.where(is_large)
-    if not large.isEmpty():
+    pairs = with_group_totals(pairs, ["survey_id"], mean=F.sum("points") / F.sum("n_ratings"))
+    # Given its mean, a survey's teams are independent, but only in a large survey does it pay to find them.
+    systems, large = _by_size(pairs, ["survey_id"], large_team)
+    systems = systems.withColumn("team", F.lit(""))
+    if large is not None:
         links = large.withColumnsRenamed({"rater": "a", "person": "b"})
-        systems = systems.unionByName(with_components(large, links, ["survey_id"], "rater", "team"))
-    return map_whole_groups(systems, TEAM_KEY, _solve_effects, EFFECTS_SCHEMA)
+        in_teams = materialize(with_components(large, links, ["survey_id"], "rater", "team"))
+        small, large = _by_size(in_teams, TEAM_KEY, large_team)
+        systems = systems.unionByName(small)
+    effects = map_whole_groups(systems, TEAM_KEY, _solve_effects, EFFECTS_SCHEMA)
+    return effects if large is None else effects.unionByName(_effects_by_joins(large))
+
+
+def _effects_by_joins(pairs: DataFrame) -> DataFrame:
+    """The conjugate gradients of `_solve_effects`, with one join, one sum and one written table per step."""
+
+    def end(role: str, other: str) -> Column:
+        own, linked = (F.struct(F.lit(name).alias("role"), F.col(name).alias("username")) for name in (role, other))
+        return F.struct(own.alias("unknown"), linked.alias("linked"))
+
+    key, both_ends = ["survey_id", "unknown"], F.array(end("person", "rater"), end("rater", "person"))
+    ends = pairs.select("survey_id", "mean", "n_ratings", "points", F.inline(both_ends))
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    diagonal = F.col("n_ratings") + 1
+    totals = ends.groupBy(*key, "mean").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("points").alias("points"))
+    state = materialize(totals).withColumn("residual", F.col("points") - F.col("n_ratings") * F.col("mean"))
+    state = state.withColumns({"direction": residual / diagonal, "effect": F.lit(0.0)})
+    while True:
+        linked = lookup_join(ends, state.select(*key, "direction"), key).withColumn("unknown", F.col("linked"))
+        pulls = linked.groupBy(*key).agg(F.sum(F.col("n_ratings") * direction).alias("pull"))
+        state, sums = materialize_measured(
+            state.join(pulls, key).withColumn("image", diagonal * direction + F.col("pull")).drop("pull"),
+            worst=F.max(F.abs(residual)),
+            size=F.sum(residual * residual / diagonal),
+            curvature=F.sum(direction * image),
+            mixed=F.sum(residual * image / diagonal),
+            image_size=F.sum(image * image / diagonal),
+        )
+        if sums["worst"] <= JOIN_TOLERANCE:
+            raw_mean = (F.col("points") / F.col("n_ratings")).alias("raw_mean")
+            return state.select("survey_id", "unknown.*", "n_ratings", "mean", raw_mean, "effect")
+        step = sums["size"] / sums["curvature"]
+        shrinkage = 1 + (step * step * sums["image_size"] - 2 * step * sums["mixed"]) / sums["size"]
+        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
+        state = state.withColumn("direction", residual / diagonal + shrinkage * direction)
 
 
 def _solve_effects(pairs: pd.DataFrame) -> pd.DataFrame:

@@ -1,44 +1,44 @@
 """Themes in the answers to each prompt: k-means by cosine over weighted words, for all prompts at once.
 
-A prompt's themes fit in one small row. Assigning answers is a join with that row and moving the themes is a sum, so
-no prompt's answers ever meet in one task.
+Answers and the centers of themes are both rows of words with weights. Assigning answers is a join on the word and
+moving the centers is a sum, so no word is dropped, and neither a prompt's answers nor its vocabulary meet in one task.
 """
 
+from functools import reduce
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.text import terms
 from classmill.operators.answers import ANSWER_KEY, PROMPT_KEY, answered
-from classmill.plans.lineage import materialize, with_computed
+from classmill.plans.lineage import materialize, materialize_measured, with_computed
 from classmill.plans.ranking import top_n
-from classmill.plans.skew import lookup_join
+from classmill.plans.skew import lookup_join, with_group_totals
 
 THEME_KEY = [*PROMPT_KEY, "theme"]
-# A theme is described by this many words, and labelled with the first few.
-THEME_WORDS, LABEL_WORDS = 50, 3
+WORD_KEY = [*PROMPT_KEY, "word"]
+LABEL_WORDS = 3
 # The number of the theme that takes the answers which share no word with any other theme.
 OTHER = 0
 # Sums are cut to this many decimals, so that ties stay ties in whatever order the terms are added.
 DECIMALS = 9
 
 
-def response_themes(answers: DataFrame, n_themes: int = 5, n_examples: int = 3, n_passes: int = 2) -> DataFrame:
+def response_themes(answers: DataFrame, n_themes: int = 5, n_examples: int = 3) -> DataFrame:
     """Every answer with its theme: `theme_no` (1 is the largest), `keywords`, `theme_size` and `similarity` to it.
 
     `is_example` marks the `n_examples` most typical answers of each theme.
     """
-    if n_themes < 1 or n_passes < 1:
-        raise ValueError("At least one theme and one pass are needed")
-    vectors = materialize(_vectors(materialize(_with_words(answered(answers).select(*ANSWER_KEY, "answer_text")))))
-    members = _seed_members(vectors, n_themes)
-    for _ in range(n_passes):
-        centers = materialize(_centers(members))
-        members = _with_nearest_theme(vectors, centers)
-    placed = materialize(members.select(*ANSWER_KEY, "answer_text", "theme", "similarity"))
+    if n_themes < 1:
+        raise ValueError("At least one theme is needed")
+    texts = materialize(_with_words(answered(answers).select(*ANSWER_KEY, "answer_text")))
+    members = _stable_members(_seeded(materialize(_weighted_words(texts)), n_themes))
+    chosen = members.select(*ANSWER_KEY, "theme", "similarity").distinct()
+    placed = materialize(texts.drop("words").join(chosen, ANSWER_KEY, "left").fillna({"theme": "", "similarity": 0.0}))
     examples = top_n(placed, THEME_KEY, [F.desc("similarity"), "login"], n_examples, "example_no")
     return (
-        lookup_join(placed, _descriptions(placed, centers), THEME_KEY)
+        lookup_join(placed, _descriptions(placed, members), THEME_KEY)
         .join(examples.select(*ANSWER_KEY, "example_no"), ANSWER_KEY, "left")
         .withColumn("is_example", F.isnotnull("example_no"))
         .select(*ANSWER_KEY, "theme_no", "keywords", "theme_size", "similarity", "is_example", "answer_text")
@@ -53,71 +53,77 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return split.withColumn("words", words).drop("terms")
 
 
-def _unit_vector(size: Column, order: str) -> Column:
-    """An aggregate: the group's words in `order`, each with its `size` as a `weight`, scaled to length 1."""
-    entry = F.when(F.isnotnull("word"), F.struct(F.col(order).alias("place"), "word", size.alias("size")))
-    length = F.sqrt(F.sum(size * size))
-    return F.transform(
-        F.sort_array(F.collect_list(entry)),
-        lambda each: F.struct(each["word"].alias("word"), (each["size"] / length).alias("weight")),
-    )
-
-
-def _vectors(texts: DataFrame) -> DataFrame:
-    """Each answer as a `vector` in which rarer words weigh more. Its first `theme` is its most telling word."""
-    uses = texts.select("*", F.posexplode_outer("words").alias("word_no", "word"))
+def _weighted_words(texts: DataFrame) -> DataFrame:
+    """Each answer's words with the `weight` in its unit vector, greater if rare. The most telling is its `theme`."""
+    uses = texts.select(*ANSWER_KEY, F.explode("words").alias("word"))
     sizes = texts.groupBy(*PROMPT_KEY).agg(F.count("*").alias("n_answers"))
-    frequencies = lookup_join(uses.groupBy(*PROMPT_KEY, "word").count(), sizes, PROMPT_KEY)
-    rarity = F.log((F.col("n_answers") + 1) / F.col("count"))
-    text_once = uses.withColumn("answer_text", F.when(F.zeroifnull("word_no") == 0, F.col("answer_text")))
-    return (
-        lookup_join(text_once, frequencies, [*PROMPT_KEY, "word"], "left")
-        .groupBy(*ANSWER_KEY)
-        .agg(
-            F.max("answer_text").alias("answer_text"),
-            _unit_vector(rarity, "word_no").alias("vector"),
-            F.max_by("word", F.struct(F.col("count") * rarity, "word")).alias("theme"),
-        )
+    frequencies = lookup_join(uses.groupBy(*WORD_KEY).count(), sizes, PROMPT_KEY)
+    rarity, in_answer = F.log((F.col("n_answers") + 1) / F.col("count")), Window.partitionBy(*ANSWER_KEY)
+    return lookup_join(uses, frequencies, WORD_KEY).select(
+        *ANSWER_KEY,
+        "word",
+        (rarity / F.sqrt(F.sum(rarity * rarity).over(in_answer))).alias("weight"),
+        F.max_by("word", F.struct(F.col("count") * rarity, "word")).over(in_answer).alias("theme"),
     )
 
 
-def _seed_members(vectors: DataFrame, n_themes: int) -> DataFrame:
-    """The answers of the commonest first themes. Words that go together seed only one theme between them."""
-    largest = top_n(vectors.groupBy(*THEME_KEY).count().dropna(), PROMPT_KEY, [F.desc("count"), "theme"], n_themes, "n")
-    return lookup_join(vectors, largest, THEME_KEY, "left_semi")
+def _seeded(words: DataFrame, n_themes: int) -> DataFrame:
+    """Keep the commonest first themes, and make the others ''. Words that go together seed only one between them."""
+    sizes = words.where(F.col("word") == F.col("theme")).groupBy(*THEME_KEY).count()
+    largest = top_n(sizes, PROMPT_KEY, [F.desc("count"), "theme"], n_themes, "place")
+    theme = F.when(F.isnotnull("place"), F.col("theme")).otherwise("")
+    return materialize(lookup_join(words, largest, THEME_KEY, "left").withColumn("theme", theme).select(words.columns))
 
 
-def _centers(members: DataFrame) -> DataFrame:
-    """Each theme's `center`: the unit vector of its members' heaviest words, heaviest first."""
-    entries = members.where(F.col("theme") != "").select(*THEME_KEY, F.inline("vector"))
-    summed = entries.groupBy(*THEME_KEY, "word").agg(F.round(F.sum("weight"), DECIMALS).alias("mass"))
-    heaviest = top_n(summed, THEME_KEY, [F.desc("mass"), "word"], THEME_WORDS, "word_no")
-    return heaviest.groupBy(*THEME_KEY).agg(_unit_vector(F.col("mass"), "word_no").alias("center"))
+def _masses(members: DataFrame) -> DataFrame:
+    """The center of each theme, before scaling: the summed weight of each word in its answers."""
+    by_word = members.where(F.col("theme") != "").groupBy(*THEME_KEY, "word")
+    return by_word.agg(F.round(F.sum("weight"), DECIMALS).alias("mass"))
 
 
-def _with_nearest_theme(vectors: DataFrame, centers: DataFrame) -> DataFrame:
-    """Each answer's most similar `theme`, or '' if it shares no word with any."""
+def _stable_members(members: DataFrame) -> DataFrame:
+    """Reassign the answers of each prompt until none moves.
 
-    def scored(candidate: Column) -> Column:
-        def add_word(total: Column, entry: Column) -> Column:
-            return total + entry["weight"] * F.zeroifnull(candidate["weights"][entry["word"]])
-
-        cosine = F.round(F.aggregate("vector", F.lit(0.0), add_word), DECIMALS)
-        return F.struct(cosine.alias("similarity"), candidate["theme"].alias("theme"))
-
-    candidates = F.collect_list(F.struct("theme", F.map_from_entries("center").alias("weights"))).alias("candidates")
-    offered = lookup_join(vectors, centers.groupBy(*PROMPT_KEY).agg(candidates), PROMPT_KEY, "left")
-    return with_computed(offered, "best", F.array_max(F.transform("candidates", scored))).withColumns(
-        {
-            "theme": F.when(F.col("best.similarity") > 0, F.col("best.theme")).otherwise(""),
-            "similarity": F.zeroifnull("best.similarity"),
-        }
+    An answer moves only to a strictly more similar center, which raises the prompt's total similarity, so this ends.
+    """
+    settled = []
+    while True:
+        members, measured = materialize_measured(_reassigned(members), any_moved=F.bool_or("moved"))
+        if not measured["any_moved"]:
+            return materialize(reduce(DataFrame.unionByName, settled, members))
+        restless = members.where("moved").select(PROMPT_KEY).distinct()
+        settled.append(lookup_join(members, restless, PROMPT_KEY, "left_anti"))
+        members = lookup_join(members, restless, PROMPT_KEY, "left_semi")
+
+
+def _reassigned(members: DataFrame) -> DataFrame:
+    """The words of each answer under its most similar `theme`, or '' if it shares none with any, and if it `moved`."""
+    centers = with_group_totals(_masses(members), THEME_KEY, length=F.sqrt(F.sum(F.col("mass") ** 2)))
+    centers = centers.select(*WORD_KEY, F.col("theme").alias("offer"), (F.col("mass") / F.col("length")).alias("pull"))
+    cosine = F.round(F.sum(F.col("weight") * F.col("pull")).over(Window.partitionBy(*ANSWER_KEY, "offer")), DECIMALS)
+    rank = F.struct("similarity", (F.col("offer") == F.col("theme")).alias("stays"), "offer")
+    return (
+        lookup_join(members, centers, WORD_KEY, "left")
+        .fillna({"offer": "", "pull": 0.0})
+        .repartition(*ANSWER_KEY)
+        .withColumn("similarity", cosine)
+        .groupBy(*ANSWER_KEY)
+        .agg(F.max(rank).alias("best"), F.collect_set(F.struct("word", "weight")).alias("words"))
+        .select(
+            *ANSWER_KEY,
+            F.inline("words"),
+            F.col("best.offer").alias("theme"),
+            "best.similarity",
+            (~F.col("best.stays")).alias("moved"),
+        )
     )
 
 
-def _descriptions(placed: DataFrame, centers: DataFrame) -> DataFrame:
+def _descriptions(placed: DataFrame, members: DataFrame) -> DataFrame:
     """Each theme's number, size and keywords."""
-    labels = centers.select(*THEME_KEY, F.array_join(F.slice("center.word", 1, LABEL_WORDS), ", ").alias("keywords"))
+    heaviest = top_n(_masses(members), THEME_KEY, [F.desc("mass"), "word"], LABEL_WORDS, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = heaviest.groupBy(*THEME_KEY).agg(F.array_join(in_order, ", ").alias("keywords"))
     is_other = F.col("theme") == ""
     by_size = Window.partitionBy(*PROMPT_KEY).orderBy(is_other, F.desc("theme_size"), "theme")
     return (

@@ -3,15 +3,14 @@
 import math
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
+from functools import partial
 from random import Random
 from statistics import fmean
 
 import pytest
 
-from classmill.coursework import Coursework
 from classmill.jobs.models import comment_rating_model, late_risk_model
-from classmill.models import late_risk, peer_credit, themes
-from classmill.operators.peer_reviews import peer_ratings
+from classmill.models import comment_rating, late_risk, peer_credit, themes
 from tests.brute_force.common import Row, grouped
 from tests.brute_force.notebooks import PROMPT
 from tests.samples.repos import DEADLINE
@@ -108,15 +107,41 @@ def test_written_abilities_and_leniencies(spark, awkward):
     )
 
 
-def test_a_large_survey_is_solved_team_by_team(spark, awkward):
-    ratings = peer_ratings(Coursework(spark, awkward.data_dir).survey_records)
-    sizes = sorted(
-        len(grouped(rows, "rater person"))
-        for rows in grouped(awkward.brute_force.ratings("peer"), "survey_id").values()
-    )
-    assert sizes[0] < sizes[-1]
-    adjusted = peer_credit.adjusted_ratings(peer_credit.rating_effects(ratings, large_survey=sizes[0]))
-    assert_same_rows(adjusted, awkward.expected("rater_adjusted_ratings"))
+def test_a_large_team_is_solved_by_joins_and_small_ones_in_tasks(spark):
+    rng, course = Random(0), [f"u{number:03}" for number in range(200)]
+    reviews = [(rater, person) for rater in course[5:] for person in rng.sample(course, 60) if person != rater]
+    reviews += [("x", "y"), ("y", "x"), ("y", "z")]
+    ratings = frame_of(spark, (Row(survey_id=1, rater=a, person=b, rating=rng.randint(1, 5)) for a, b in reviews))
+    teams = [Row(survey_id=1, username=name, team=team[0]) for team in (course, "xyz") for name in team]
+    for solve in (partial(peer_credit.peer_standing, frame_of(spark, teams)), peer_credit.rating_effects):
+        assert_same_rows(solve(ratings, large_team=100), rows_of(solve(ratings)))
+
+
+def test_rare_words_count_and_equal_comments_get_equal_values_in_every_run(spark):
+    def predictions(rows):
+        examples = frame_of(spark, rows).repartition(3)
+        scored = comment_rating.score(examples, comment_rating.train(examples))
+        return {row.rater: row.predicted for row in rows_of(scored)}
+
+    # Each of 1,200 words that say nothing occurs twice as often as the two that do.
+    reviews = [([f"filler{n}" for n in range(start, start + 100)], 3.0) for start in range(0, 1200, 100)] * 10
+    reviews += [(["superb"], 5.0), (["absent"], 1.0)] * 5
+    rows = [
+        Row(survey_id=1, rater=str(number), evaluatee="e", split="train", mean_rating=rating, words=words)
+        for number, (words, rating) in enumerate(reviews)
+    ]
+    predicted = predictions(rows)
+    assert predicted["120"] == predicted["122"] > 4.5 and predicted["121"] == predicted["123"] < 1.5
+    assert predictions(rows[::-1]) == predicted
+
+
+def test_the_least_word_of_a_theme_counts_however_many_passes_it_takes(spark):
+    # Each straggler shares one word with the answer before it, the first with the 61st word of the theme.
+    common = " ".join(f"topic{number}" for number in range(60))
+    texts = [*[common] * 3, f"{common} link0", *(f"link{number} link{number + 1}" for number in range(4))]
+    prompt = Row(assignment_id=1, path="a", prompt_idx=0)
+    rows = [Row(prompt, login=f"s{number}", answer_text=text) for number, text in enumerate(texts)]
+    assert {row.theme_no for row in rows_of(themes.response_themes(frame_of(spark, rows), n_themes=1))} == {1}
 
 
 def test_planted_themes_are_recovered(spark):
