@@ -1,18 +1,20 @@
 """Longest paths and first-parent lines in commit graphs of any size.
 
-A history is cut into blocks of consecutive commits, and a task walks one block at a time. Nearly every history
-is a single block. For a longer one, each block is first reduced to the distances from the commits through which
-it is entered to those through which it is left. That small graph is solved by repeated squaring, in a number of
-joins that is logarithmic in the number of blocks, and gives each block the values at its borders.
+A history is cut into blocks of consecutive commits, and a task solves many whole blocks at once with NumPy. Nearly
+every history is a single block. For a longer one, each block is first reduced to the distances from the commits
+through which it is entered to those through which it is left. That small graph is solved by repeated squaring, in a
+number of joins that is logarithmic in the number of blocks, and gives each block the values at its borders.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from graphlib import TopologicalSorter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.plans.groups import map_whole_groups
 from classmill.plans.lineage import materialize, materialize_measured
 from classmill.plans.skew import lookup_join
 
@@ -42,8 +44,8 @@ def generations(links: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         links = _with_border_values(links)
     else:
         links = links.withColumns({"parent_generation": F.lit(0), "enters_mainline": F.col("seq") == HEAD})
-    fields = ["sha", "parent_generation", "enters_mainline"]
-    return _per_block(links, fields, _walk_block, "sha: string, generation: int, on_mainline: boolean")
+    schema = "repo string, sha string, generation int, on_mainline boolean"
+    return map_whole_groups(links.drop("leaves_block"), ["repo", "block"], _walk_blocks, schema)
 
 
 def _with_border_values(links: DataFrame) -> DataFrame:
@@ -52,9 +54,7 @@ def _with_border_values(links: DataFrame) -> DataFrame:
     marked = links.join(entries.distinct(), ["repo", "seq"], "left").withColumn(
         "is_entry", F.isnotnull("is_entry") | (F.col("seq") == HEAD)
     )
-    spans = materialize(
-        _per_block(marked, ["is_entry"], _span_block, "seq: bigint, exit: bigint, distance: int, is_first: boolean")
-    )
+    spans = materialize(_spans(marked))
     mainline = spans.where(F.col("seq") == HEAD).select("repo", "seq").distinct()
     is_open, n_open = F.col("exit") != NO_PARENT, True
     while n_open:
@@ -66,7 +66,8 @@ def _with_border_values(links: DataFrame) -> DataFrame:
     return (
         links.join(known, ["repo", "parent"], "left")
         .join(mainline.withColumn("enters_mainline", F.lit(True)), ["repo", "seq"], "left")
-        .fillna({"parent_generation": 0, "enters_mainline": False})
+        .withColumn("enters_mainline", F.isnotnull("enters_mainline") | (F.col("seq") == HEAD))
+        .fillna({"parent_generation": 0})
     )
 
 
@@ -83,14 +84,17 @@ def _squared(spans: DataFrame) -> DataFrame:
     )
 
 
-def _per_block(links: DataFrame, fields: list[str], solve: Callable[[Links], list[dict]], schema: str) -> DataFrame:
-    @F.pandas_udf(f"array<struct<{schema}>>")
-    def solve_blocks(blocks: pd.Series) -> pd.Series:
-        return blocks.map(solve)
+def _spans(links: DataFrame) -> DataFrame:
+    """`_span_block` for the histories that have more than one block."""
+
+    @F.pandas_udf("array<struct<seq: bigint, exit: bigint, distance: int, is_first: boolean>>")
+    def span_blocks(blocks: pd.Series) -> pd.Series:
+        return blocks.map(_span_block)
 
-    link = F.struct("seq", "parent", "is_first", *fields)
-    blocks = links.groupBy("repo", "block").agg(F.collect_list(link).alias("links"))
-    return blocks.select("repo", F.inline_outer(solve_blocks("links")))
+    long_histories = lookup_join(links, links.where("leaves_block").select("repo").distinct(), ["repo"], "left_semi")
+    link = F.struct("seq", "parent", "is_first", "is_entry")
+    blocks = long_histories.groupBy("repo", "block").agg(F.collect_list(link).alias("links"))
+    return blocks.select("repo", F.inline_outer(span_blocks("links")))
 
 
 def _parents_first(links: Links) -> Iterator[tuple[int, Links]]:
@@ -119,15 +123,40 @@ def _span_block(links: Links) -> list[dict]:
     return spans
 
 
-def _walk_block(links: Links) -> list[dict]:
-    """Count generations up from the block's border, then follow the main line down from where it enters."""
-    commits = list(_parents_first(links))
-    generation, mainline = {}, {link["seq"] for link in links if link["enters_mainline"]}
-    for seq, own in commits:
-        generation[seq] = 1 + max(generation.get(link["parent"], link["parent_generation"]) for link in own)
-    for seq, own in reversed(commits):
-        if seq in mainline:
-            mainline.update(link["parent"] for link in own if link["is_first"])
-    return [
-        {"sha": own[0]["sha"], "generation": generation[seq], "on_mainline": seq in mainline} for seq, own in commits
-    ]
+def _walk_blocks(links: pd.DataFrame) -> pd.DataFrame:
+    """Count generations up from the borders of whole blocks, and follow the main line down from where it enters.
+
+    Every commit follows one parent, at first its first one. Pointer doubling measures those lines, and each merge
+    then turns to its highest parent, until no line gets longer. Without merges that takes one pass.
+    """
+    own, commits = pd.MultiIndex.from_frame(links[["repo", "block", "seq"]]).factorize()
+    border = len(commits)
+    parent = commits.get_indexer(pd.MultiIndex.from_frame(links[["repo", "block", "parent"]])) % (border + 1)
+    climb = 1 + np.where(parent == border, links["parent_generation"], 0)
+    first_links = np.flatnonzero(links["is_first"])
+    first_links = first_links[np.argsort(own[first_links])]
+
+    on_mainline = np.append(links["enters_mainline"].to_numpy(bool)[first_links], False)
+    for ancestor in _doubled(parent[first_links]):
+        on_mainline[ancestor[on_mainline]] = True
+
+    followed = first_links.copy()
+    while True:
+        generation = np.append(climb[followed], 0)
+        for ancestor in _doubled(parent[followed]):
+            generation += generation[ancestor]
+        offered = climb + generation[parent]
+        better = np.flatnonzero(offered > generation[own])
+        if not len(better):
+            rows = links[["repo", "sha"]].iloc[first_links]
+            return rows.assign(generation=generation[:border], on_mainline=on_mainline[:border])
+        better = better[np.argsort(offered[better])]
+        followed[own[better]] = better
+
+
+def _doubled(parent: np.ndarray) -> Iterator[np.ndarray]:
+    """The ancestors 1, 2, 4, ... steps back, while any lies inside. The border comes after the last commit."""
+    ancestor = np.append(parent, len(parent))
+    while (ancestor < len(parent)).any():
+        yield ancestor
+        ancestor = ancestor[ancestor]

@@ -1,10 +1,11 @@
 """An exact self-join of texts by edit distance that does not compare all pairs.
 
 Texts within `k` edits differ in length by at most `k`, so a text looks for shorter partners only in its own band of
-lengths and the one below. Where a band holds few texts, that is selective enough. In a crowded band, partners must
-also share a chunk: `k` edits cannot touch all of `k + 1` disjoint chunks of a text, so one of them occurs in the
-partner, at most `k` places away (Qin et al., "Efficient Exact Edit Similarity Query Processing with the Asymmetric
-Signature Scheme", 2011). Each text offers its rarest chunks, so shared boilerplate brings no texts together.
+lengths and the one below. Where a band holds few and short texts, a sketch of their trigrams tells them apart. In any
+other band, partners must share a chunk: `k` edits cannot touch all of `k + 1` disjoint chunks of a text, so one of
+them occurs in the partner, at most `k` places away (Qin et al., "Efficient Exact Edit Similarity Query Processing with
+the Asymmetric Signature Scheme", 2011). Longer texts have wider chunks, and each text offers its rarest ones, so
+shared boilerplate brings no texts together.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,9 @@ from classmill.plans.skew import lookup_join, spread, with_group_totals
 
 # Up to this many texts in a band, checking a partner's sketch costs less than shuffling chunks to rule it out.
 CROWDED_BAND = 1000
-CHUNK_CHARS = 5
+# Beyond this length most bits of a sketch are set, and it rules nothing out.
+LONGEST_SKETCHED = 250
+NARROWEST_CHUNK, WIDEST_CHUNK = 5, 24
 # The texts that offer the same chunk are split into tiles of about this many, each of which may go to another task.
 TILE_TEXTS = 1000
 SKETCH = [f"sketch_{word}" for word in range(4)]
@@ -37,23 +40,14 @@ def pairs_within_edits(
     named = materialize(
         rows.select(*group, name, F.col(text).alias("text"), F.monotonically_increasing_id().alias("id"))
     )
-    texts = materialize(_described(named, group, max_distance))
-    bands = texts.groupBy("group", "band").count().where((F.col("count") > crowded_band) & (F.col("band") > 1))
-    # Every text of the band below is long enough for `max_distance + 1` chunks of this width.
-    crowded, counts = materialize_measured(
-        bands.select("group", "band", F.least(F.lit(CHUNK_CHARS), F.col("band") - 1).alias("width")), n=F.count("*")
-    )
-    offered = texts.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
-    candidates = _by_length(offered, texts, crowded, max_distance)
-    if counts["n"]:
-        candidates = candidates.union(_by_chunk(offered, texts, crowded, max_distance))
 
     def side(suffix: str) -> DataFrame:
         return named.withColumnsRenamed({column: f"{column}_{suffix}" for column in ("id", name, "text")})
 
     names = f"{name}_a", f"{name}_b"
     return (
-        candidates.join(side("a"), "id_a")
+        candidate_pairs(named, group, max_distance, crowded_band)
+        .join(side("a"), "id_a")
         .join(side("b"), [*group, "id_b"])
         .select(
             *group,
@@ -65,6 +59,21 @@ def pairs_within_edits(
     )
 
 
+def candidate_pairs(
+    named: DataFrame, group: Sequence[str], max_distance: int, crowded_band: int = CROWDED_BAND
+) -> DataFrame:
+    """`id_a` and `id_b` of the pairs of rows, which have `id` and `text`, that may lie within `max_distance` edits."""
+    texts, band = materialize(_described(named, group, max_distance)), F.col("band")
+    needs_chunks = (F.col("count") > crowded_band) | (band > LONGEST_SKETCHED // (max_distance + 1))
+    bands = texts.groupBy("group", "band").count().where(needs_chunks & (band > 1))
+    # Every text of the band below is long enough for `max_distance + 1` chunks, and a long one has a choice of them.
+    width = F.least(band - 1, F.greatest(F.floor(band / 3), F.lit(NARROWEST_CHUNK)), F.lit(WIDEST_CHUNK))
+    chunked, counts = materialize_measured(bands.select("group", "band", width.alias("width")), n=F.count("*"))
+    offered = texts.withColumn("band", F.explode(F.array(band, band + 1)))
+    candidates = _by_length(offered, texts, chunked, max_distance)
+    return candidates.union(_by_chunk(offered, texts, chunked, max_distance)) if counts["n"] else candidates
+
+
 def _grams(width: Column | str) -> Column:
     """All runs of `width` characters in the text, in order."""
     return F.regexp_extract_all("text", concat("(?s)(?=(.{", width, "}))."), 1)
@@ -99,18 +108,18 @@ def _plausible(pairs: DataFrame, max_distance: int) -> DataFrame:
     return pairs.where(is_plausible).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
 
 
-def _by_length(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
-    """Candidates for the texts of bands that are not crowded. An offered text meets a bounded number of them."""
-    sparse = texts.join(crowded, ["group", "band"], "left_anti")
+def _by_length(offered: DataFrame, texts: DataFrame, chunked: DataFrame, max_distance: int) -> DataFrame:
+    """Candidates for the texts of bands without chunks. An offered text meets a bounded number of them."""
+    sparse = texts.join(chunked, ["group", "band"], "left_anti")
     return _plausible(lookup_join(offered.alias("a"), sparse.alias("b"), ["group", "band"]), max_distance)
 
 
-def _by_chunk(offered: DataFrame, texts: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
-    """Candidates for the texts of crowded bands: those that hold one of a partner's rarest chunks near its place."""
+def _by_chunk(offered: DataFrame, texts: DataFrame, chunked: DataFrame, max_distance: int) -> DataFrame:
+    """Candidates for the texts of `chunked` bands: those that hold one of a partner's rarest chunks near its place."""
     width, place = F.col("width"), F.col("place")
 
     def pieces(rows: DataFrame, cut: Column) -> DataFrame:
-        cut_up = rows.join(crowded, ["group", "band"]).select("*", F.posexplode(cut).alias("place", "piece"))
+        cut_up = rows.join(chunked, ["group", "band"]).select("*", F.posexplode(cut).alias("place", "piece"))
         return cut_up.select(
             "id", "band", "width", "length", *SKETCH, "place", F.xxhash64("group", "band", "piece").alias("piece")
         )

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from classmill.operators.graphs import commit_generations
 from classmill.plans.chains import chain_ends
 from classmill.plans.components import with_components
-from classmill.plans.edit_join import pairs_within_edits
+from classmill.plans.edit_join import candidate_pairs, pairs_within_edits
 from classmill.plans.groups import map_whole_groups
 from classmill.plans.lineage import materialize, materialize_all, scratch_space, shared_folder
 from classmill.plans.ranking import top_n, with_running_sums
 from classmill.plans.skew import with_group_totals
+from classmill.plans.subsequence import common_length
 from classmill.session import apply_defaults
 from classmill.storage import is_file, qualified
 from tests.brute_force.common import Row, components, edit_distance, grouped
 from tests.brute_force.histories import generations
+from tests.brute_force.notebooks import common_subsequence_length
 from tests.samples.notebooks import edited
 from tests.support import assert_same_rows, frame_of, rows_of
 
@@ -74,7 +76,9 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
-def test_components_of_a_long_path_a_star_and_random_links(scattered):
+@pytest.mark.parametrize("links_per_task", [300, 5000])
+def test_components_of_a_long_path_a_star_and_random_links(scattered, monkeypatch, links_per_task):
+    monkeypatch.setattr("classmill.plans.components.MAX_LOCAL_LINKS", links_per_task)
     rng = Random(0)
     path = rng.sample(range(400), 400)
     links = [("path", a, b) for a, b in zip(path, path[1:])] + [("star", 399, b) for b in range(0, 400, 2)]
@@ -97,6 +101,7 @@ def test_a_long_chain_and_a_cycle(spark):
 def test_generations_of_histories_that_span_many_blocks(spark):
     rng, commits = Random(0), []
     places = {"in order": range(150), "shuffled": [0, *rng.sample(range(1, 40), 39)], "headless": range(-30, -1)}
+    places["within one block"] = range(7)
     for repo, seqs in places.items():
         for age, seq in enumerate(seqs):
             parents = [str(age + step) for step in rng.sample([1, 1, 1, 2, 3, 20], rng.choice([1, 1, 2, 3]))]
@@ -124,6 +129,24 @@ def test_edit_join_finds_all_pairs_in_crowded_and_sparse_bands(spark, max_distan
     )
 
 
+def test_long_unrelated_texts_are_not_compared(spark):
+    rng = Random(0)
+    words = "the list loop value returns a of each item function we then print index is".split()
+    texts = [" ".join(rng.choices(words, k=600))[:1500] for _ in range(900)]
+    texts += [edited(rng, text, 8) for text in texts[:20]]
+    rows = frame_of(spark, (Row(group=0, id=number, text=text) for number, text in enumerate(texts)))
+    candidates = {tuple(sorted(row.values())) for row in rows_of(candidate_pairs(rows, ["group"], 10))}
+    assert {(number, 900 + number) for number in range(20)} <= candidates and len(candidates) < len(texts)
+
+
+@pytest.mark.parametrize("block_items", [3, 1000])
+def test_common_subsequences_in_one_block_or_many(block_items):
+    rng = Random(0)
+    for _ in range(300):
+        first, second = rng.choices("abcd", k=rng.randrange(30)), rng.choices("bcde", k=rng.randrange(30))
+        assert common_length(first, second, block_items) == common_subsequence_length(first, second)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     kept = materialize(spark.range(5))
     with scratch_space(spark):
