@@ -91,9 +91,10 @@ def find_licenses(docs: DataFrame, licenses: Sequence[License] = LICENSES, min_c
     """One row per doc_id and license found in its whole `text`: doc_id, license, terms and containment.
 
     Containment is the exact share of a wording's distinct shingles that occur in the passage around a collision, which
-    reaches at least the wording's length to both sides. Case, punctuation and line breaks do not matter. A partial
-    match is left out if a wording of the same family shares more shingles with the text, so that version 3 of a license
-    is not also reported as version 2; ties all stay. Rows that share a doc_id, null or not, count as one document.
+    reaches at least the wording's length to both sides. Case, punctuation and line breaks do not matter. A match
+    gives way to one of the same family that shares more shingles with the text, if it is partial or lies within that
+    one, so that version 3 of a license is not also reported as version 2; ties all stay. Rows that share a doc_id, null
+    or not, count as one document.
     """
     wordings = _wordings(docs.sparkSession, licenses, min_containment)
     rows = [F.when(F.col("n_rows") > row, _minhash(row)).alias(f"row_{row}") for row in range(MAX_BAND_ROWS)]
@@ -109,21 +110,27 @@ def find_licenses(docs: DataFrame, licenses: Sequence[License] = LICENSES, min_c
     first = F.greatest((F.floor(F.col("start") / F.col("reach")) - 1) * F.col("reach"), F.lit(0)).cast("int")
     passage = F.array_join(F.slice("words", first + 1, 3 * F.col("reach") + WINDOW), " ")
     candidates = hits.select("doc_id", "wording", passage.alias("passage")).distinct()
-    compared = with_computed(
-        candidates.join(F.broadcast(wordings), "wording"),
-        "n_shared",
-        F.size(F.array_intersect("shingles", _shingles(F.split("passage", " ")))),
-    )
-    verified = compared.withColumn("containment", F.col("n_shared") / F.size("shingles"))
-    by_license = (
-        verified.where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "family", "license", "terms")
-        .agg(F.max("containment").alias("containment"), F.max("n_shared").alias("n_shared"))
-    )
+    shared = F.array_intersect("shingles", _shingles(F.split("passage", " ")))
+    compared = with_computed(candidates.join(F.broadcast(wordings), "wording"), "shared", shared)
+    verified = compared.withColumn("containment", F.size("shared") / F.size("shingles"))
+    return _best_of_families(verified.where(F.col("containment") >= min_containment))
+
+
+def _best_of_families(matches: DataFrame) -> DataFrame:
+    """A document has at most one rival per wording."""
+
+    def prevails(rival: Column) -> Column:
+        is_within = F.size(F.array_except("shared", rival)) == 0
+        return (F.size(rival) > F.size("shared")) & ((F.col("containment") < 1) | is_within)
+
     return (
-        by_license.withColumn("most_shared", F.max("n_shared").over(Window.partitionBy("doc_id", "family")))
-        .where((F.col("containment") == 1) | (F.col("n_shared") == F.col("most_shared")))
-        .select("doc_id", "license", "terms", "containment")
+        matches.groupBy("doc_id", "family", "license", "terms", "wording")
+        .agg(F.max(F.struct("containment", "shared")).alias("best"))
+        .select("*", "best.*")
+        .withColumn("rivals", F.collect_list("shared").over(Window.partitionBy("doc_id", "family")))
+        .where(~F.exists("rivals", prevails))
+        .groupBy("doc_id", "license", "terms")
+        .agg(F.max("containment").alias("containment"))
     )
 
 
