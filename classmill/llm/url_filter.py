@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from classmill.functions.columns import ColumnOrName
 from classmill.functions.text import concat
-from classmill.plans.lineage import materialize
+from classmill.plans.lineage import materialize, materialize_all
 from classmill.plans.skew import lookup_join
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+FEW_RULES = 10_000
 
 
 def _ascii_lower(text: ColumnOrName) -> Column:
@@ -52,34 +53,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default_verdict: str = "allow
     host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     urls = pages.select(F.struct("page_id", _ascii_lower(host).alias("host"), path.alias("path")).alias("page"))
 
-    ruled_hosts = rules.select(_host_key("host").alias("key"), F.lit(0).alias("rule"))
-    by_host = _sweep(urls.withColumn("key", _host_key("page.host")), ruled_hosts)
-    under_hosts = by_host.select("page", F.explode_outer("stack.key").alias("host_key"))
-
     name = F.concat("host", "path")
     strength = F.struct(F.length(name).alias("length"), "verdict", F.length("host").alias("depth"), name.alias("name"))
-    by_path = _sweep(
-        under_hosts.select("page", _path_key(F.col("host_key"), F.col("page.path")).alias("key")),
-        rules.select(_path_key(_host_key("host"), F.col("path")).alias("key"), strength.alias("rule")),
+    # The rules of a short list are not worth spreading over a cluster.
+    rules = rules.coalesce(1) if rules.count() <= FEW_RULES else rules
+    host_stacks, path_stacks = materialize_all(
+        _opening_stacks(rules, _host_key("host"), F.lit(0)),
+        _opening_stacks(rules, _path_key(_host_key("host"), F.col("path")), strength),
     )
+
+    by_host = _sweep(urls.withColumn("key", _host_key("page.host")), host_stacks)
+    under_hosts = materialize(by_host.select("page", F.explode_outer("stack.key").alias("host_key")))
+    path_key = _path_key(F.col("host_key"), F.col("page.path"))
+    by_path = _sweep(under_hosts.select("page", path_key.alias("key")), path_stacks)
     by_page = by_path.groupBy("page.page_id", "page.host", "page.path")
     winners = by_page.agg(F.max(F.array_max("stack.rule")).alias("won"))
     verdict = F.coalesce("won.verdict", F.lit(default_verdict))
     return winners.select("page_id", "host", "path", F.col("won.name").alias("rule"), verdict.alias("verdict"))
 
 
-def _sweep(probes: DataFrame, rules: DataFrame) -> DataFrame:
+def _sweep(probes: DataFrame, opening_stacks: DataFrame) -> DataFrame:
     """For each probe (page, key): the page, and the `stack` of the rules (key, rule) whose keys its key starts with.
 
     On reaching a rule, the sweep's stack is that rule on top of those around it. It stays so until the next rule,
     except that the rules whose intervals have ended are popped.
     """
-    events = _opening_stacks(rules).unionByName(probes, allowMissingColumns=True)
+    events = opening_stacks.unionByName(probes, allowMissingColumns=True)
     sliced = materialize(events.repartitionByRange("key", "page").withColumn("slice", F.spark_partition_id()))
     # A slice starts with the stack that the slices before it leave open. That takes one row per slice.
     left_open = sliced.groupBy("slice").agg(F.max_by("stack", F.when(F.isnull("page"), F.col("key"))).alias("stack"))
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = left_open.withColumn("stack", F.last("stack", ignorenulls=True).over(earlier))
+    carried = left_open.coalesce(1).withColumn("stack", F.last("stack", ignorenulls=True).over(earlier))
     # Nulls sort first: the carried stack comes before all keys, and a rule before the pages with its very key.
     so_far = Window.partitionBy("slice").orderBy("key", "page").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -90,9 +94,9 @@ def _sweep(probes: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _opening_stacks(rules: DataFrame) -> DataFrame:
+def _opening_stacks(rules: DataFrame, key: Column, rule: Column) -> DataFrame:
     """For each distinct key, the rules that are open where it starts, outermost first: at most one per character."""
-    distinct = rules.groupBy("key").agg(F.max("rule").alias("rule"))
+    distinct = rules.groupBy(key.alias("key")).agg(F.max(rule).alias("rule"))
     prefixes = F.transform(F.sequence(F.lit(1), F.length("key")), lambda length: F.left("key", length))
     outer_keys = distinct.select(F.col("key").alias("inner"), F.explode(prefixes).alias("key"))
     around = lookup_join(outer_keys, distinct, ["key"]).groupBy(F.col("inner").alias("key"))
