@@ -4,18 +4,19 @@ A service that logs every request stores a conversation again after each exchang
 of the conversation up to it. A conversation whose last hash is an earlier hash of another is a prefix of that one,
 and an anti-join removes it. Only then are texts fetched and rendered, in ChatML.
 
-The rolling hash is a sum of hashes of each turn's position and content, in four lanes of 32 bits. Being a sum, it is
-taken over slices of a conversation, so no task has to hold a long one.
+The rolling hash is a sum of hashes of each turn's position and content, in four lanes of 32 bits. Being a sum, it can
+be taken over slices of a conversation, so no task has to hold a long one.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.text import concat, null_if_empty, strip
 from classmill.llm.tasks import whole_text
 from classmill.plans.lineage import materialize
 from classmill.plans.ranking import with_running_sums
-from classmill.plans.skew import lookup_join
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 MARKER = r"<\|(im_start|im_end)\|>"
@@ -32,13 +33,34 @@ def _clean_turns(conversations: DataFrame) -> DataFrame:
     return turns.select("conv_id", key.alias("key"), "role", "text")
 
 
-def _rolling_hashes(turns: DataFrame) -> DataFrame:
-    """For each distinct turn: conv_id, key, position (from 1), and the hashes `before` and `after` it."""
-    positioned = with_running_sums(turns.select("conv_id", "key").distinct(), ["conv_id"], ["key"], position=F.lit(1))
+def _by_length(turns: DataFrame, most_turns: int) -> list[tuple[DataFrame, bool]]:
+    """The turns of the conversations that a task can hold, and those of the longer ones, marked, if there are any."""
+    long_ones = turns.groupBy("conv_id").count().where(F.col("count") > most_turns)
+    if not long_ones.count():
+        return [(turns, False)]
+    long_ones = materialize(long_ones)
+    return [(turns.join(long_ones, "conv_id", how), how == "left_semi") for how in ("left_anti", "left_semi")]
+
+
+def _distinct(turns: DataFrame, are_long: bool) -> DataFrame:
+    """One shuffle by conversation serves all further steps on short ones."""
+    return (turns if are_long else turns.repartition("conv_id")).dropDuplicates(["conv_id", "key"])
+
+
+def _summed(turns: DataFrame, are_long: bool, **amounts: Column) -> DataFrame:
+    """Add each amount's sum over the conversation up to and including the turn."""
+    if are_long:
+        return with_running_sums(turns, ["conv_id"], ["key"], **amounts)
+    so_far = Window.partitionBy("conv_id").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    return turns.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+
+def _rolling_hashes(turns: DataFrame, are_long: bool) -> DataFrame:
+    """For each distinct turn: conv_id, position (from 1), and the hashes `before` and `after` it."""
+    positioned = _summed(_distinct(turns.select("conv_id", "key"), are_long), are_long, position=F.lit(1))
     steps = {lane: F.shiftright(F.xxhash64(F.lit(lane), "position", "key.digest"), 32) for lane in LANES}
-    return with_running_sums(positioned, ["conv_id"], ["position"], **steps).select(
+    return _summed(positioned, are_long, **steps).select(
         "conv_id",
-        "key",
         "position",
         F.struct(*((F.col(lane) - step).alias(lane) for lane, step in steps.items())).alias("before"),
         F.struct(*LANES).alias("after"),
@@ -67,11 +89,18 @@ def format_chats(conversations: DataFrame, trained_role: str = "assistant", turn
     Rows without a conv_id belong to no conversation and are left out. A marker inside a role or text loses its bars,
     so that it cannot end a turn. Other columns are ignored, and no rows give no rows.
     """
-    turns = _clean_turns(conversations)
-    hashed = materialize(_rolling_hashes(turns))
-    kept = lookup_join(hashed.select("conv_id", "key", "position"), _maximal(hashed), ["conv_id"])
+    kinds = _by_length(_clean_turns(conversations), turns_per_part)
+    maximal = _maximal(materialize(reduce(DataFrame.union, (_rolling_hashes(*kind) for kind in kinds))))
+    rendered = []
+    for turns, are_long in kinds:
+        kept = _summed(_distinct(turns, are_long).join(maximal, "conv_id"), are_long, position=F.lit(1))
+        rendered.append(_render(kept, trained_role, turns_per_part))
+    return reduce(DataFrame.union, rendered)
+
+
+def _render(turns: DataFrame, trained_role: str, turns_per_part: int) -> DataFrame:
     head = concat(TURN_START, F.regexp_replace("role", MARKER, "<$1>"), "\n")
-    rendered = kept.join(turns.dropDuplicates(["conv_id", "key"]), ["conv_id", "key"]).select(
+    rendered = turns.select(
         "conv_id",
         F.floor((F.col("position") - 1) / turns_per_part).cast("int").alias("part"),
         "position",
