@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from classmill.llm import chats, language_id, licenses, packing, sentence_pieces, simhash, token_files, url_filter
 from classmill.llm.arrays import values_of
+from classmill.llm.literals import string_table
 from classmill.llm.multi_index import MultiIndex
 from classmill.llm.quality import QualityRules
 from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
@@ -20,12 +21,13 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 2048
+# The built-in rules: host, path and verdict.
 URL_RULES = [
-    {"host": "org", "path": "/", "verdict": "allow"},
-    {"host": "example.org", "path": "/es/", "verdict": "block"},
-    {"host": "example.org", "path": "/en/1", "verdict": "block"},
-    {"host": "com", "path": "/fr/", "verdict": "allow"},
-    {"host": "com", "path": "/de/", "verdict": "block"},
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
 ]
 
 
@@ -138,8 +140,8 @@ def url_verdicts(
 
     The rules are a Parquet table of host, path and verdict, or else the built-in ones.
     """
-    pages = _table(spark, data_dir, "pages")
-    rules = spark.read.parquet(rules_table) if rules_table else spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
+    pages, built_in = _table(spark, data_dir, "pages"), string_table(spark, ["host", "path", "verdict"], URL_RULES)
+    rules = spark.read.parquet(rules_table) if rules_table else built_in
     return url_filter.judge_urls(pages, rules, default_verdict)
 
 

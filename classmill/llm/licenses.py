@@ -11,11 +11,11 @@ least `COLLISION_PROBABILITY`. The rows after the first are computed only for th
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classmill.llm.license_templates import LICENSES, TERMS, License
+from classmill.llm.literals import string_table
 from classmill.llm.tasks import whole_text
 from classmill.plans.lineage import materialize_measured, with_computed
 
@@ -75,11 +75,10 @@ def _wordings(spark: SparkSession, licenses: Sequence[License], min_containment:
     rows = [(*license[:3], text) for license in licenses for text in license.wordings]
     if not 0 < sum(len(row[-1]) for row in rows) <= MAX_WORDING_CHARS:
         raise ValueError(f"The wordings must have from 1 to {MAX_WORDING_CHARS} characters in all")
-    columns = [list(range(len(rows))), *map(list, zip(*rows))]
-    table = pa.table(columns, names=["wording", "license", "family", "terms", "text"])
-    wordings = _with_words(spark.createDataFrame(table)).withColumn("shingles", _shingles(F.col("words")))
+    table = string_table(spark, ["license", "family", "terms", "text"], rows).withColumnRenamed("row_no", "wording")
+    wordings = _with_words(table).withColumn("shingles", _shingles(F.col("words")))
     wordings, measured = materialize_measured(
-        wordings.withColumn("n_rows", band_rows(F.size("shingles"), min_containment)).coalesce(1),
+        wordings.withColumn("n_rows", band_rows(F.size("shingles"), min_containment)),
         unsure=F.min(F.when(F.isnull("n_rows"), F.col("text"))),
     )
     if measured["unsure"] is not None:
