@@ -1,7 +1,7 @@
 """Quality rules from tokenizer fertility.
 
 A public vocabulary has been fitted to a great deal of prose, so the way it cuts a text says how much the text is like
-prose. Shouting, symbol noise and encoded data take few characters per token; mojibake and control characters fall back
+prose. Shouting, symbol noise and encoded data take few characters per token; mojibake and stray code points fall back
 to bytes; lists, menus and repetition have a low token entropy. What is usual depends on the script and the language,
 so a text must lie in the wide, fixed band of its script, and in the narrow band fitted to its language.
 """

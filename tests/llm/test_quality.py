@@ -52,8 +52,8 @@ def labelled(odd_rows):
         (" ".join(words).title().swapcase(), "aa", "fertility"),
         *[(" ".join(encoded), "aa", "fertility")] * 60,
         (" ".join(encoded), None, "fertility"),
-        (" ".join(f"{word}{word}\x01\x02" for word in words), None, "byte_fallback"),
-        (" ".join(f"{word} the" for word in words), "aa", "entropy"),
+        (" ".join(f"{word * 3}\U000f0001" for word in words), None, "byte_fallback"),
+        (" ".join(f"{word} is" for word in words), "aa", "entropy"),
     ]
     rows = [(doc_id, *case) for doc_id, case in enumerate(cases, start=1000)]
     return [*rows, (1000, "short", "aa", "base"), *((doc_id, text, None, "any") for doc_id, text in odd_rows)]
