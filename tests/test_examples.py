@@ -87,7 +87,8 @@ def test_blank_answers_remove_a_question(spark, drop, kept):
         ["Final", "ada", "", "Bo", "Li", "bo", "2", "5", "N/A", ""],
     ]
     export = dict(survey_id=1, org="u", file_name="a.csv", exported_at=DEADLINE, content=csv_text(table).encode())
-    questions = surveys.survey_questions(surveys.survey_records(surveys.parse_exports(frame_of(spark, [export]))), drop)
+    parsed = surveys.parse_exports(frame_of(spark, [export]))
+    questions = surveys.with_question_texts(surveys.survey_questions(surveys.survey_records(parsed), drop), parsed)
     assert [row.question for row in rows_of(questions.where("kept").orderBy("question_pos"))] == kept
 
 
