@@ -1,14 +1,9 @@
 """Runnable jobs: each applies one operator, with its production settings, to a whole table of the data folder."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.llm import chats, language_id, licenses, packing, sentence_pieces, simhash, token_files, url_filter
-from classmill.llm.arrays import values_of
 from classmill.llm.literals import string_table
 from classmill.llm.multi_index import MultiIndex
 from classmill.llm.quality import QualityRules
@@ -70,20 +65,13 @@ def packed_pieces(
     return piece_places(_documents(spark, data_dir), tokenizer_dir, capacity)
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    ids, offsets = values_of(lists)
-    ids = ids.astype(ID_TYPE)
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
-
-
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model and decode it again, and give digests of both results."""
     model = sentence_pieces.PieceModel.read(vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
-    encoded = sentence_pieces.encode(_documents(spark, data_dir), model)
-    return sentence_pieces.decode(encoded, model).select(
+    return sentence_pieces.round_trip(_documents(spark, data_dir), model).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -7,9 +7,10 @@ against the piece before, and steps back when none fits. A bitfield of dead ends
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 from math import inf
 
@@ -17,16 +18,16 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from classmill.functions.columns import ColumnOrName
-from classmill.llm.arrays import bytes_of, offsets_of
+from classmill.llm.arrays import binary_array, bytes_of, offsets_of
 from classmill.llm.tasks import map_texts, per_worker
 from classmill.llm.tokenizing import SPACE_MARK, TextEncoder, are_never_cut
 
-CACHED_PAIRS = 1 << 17
+# This holds the remembered checks of pairs to about 40 MB.
+CACHED_PAIRS = 1 << 20
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 # Comes out differently under another type of model, another normalization or a missing byte fallback.
 PROBE = "  Unquestionably,  ﬁne\tＡ e\u0301 thereabouts reinterpretations\n12 \U0001f9ed "
@@ -94,12 +95,13 @@ class BacktrackingEncoder:
 
     def __init__(self, model: PieceModel):
         self.model = model
+        self._shorter = {piece: self._longest_prefix(piece) for piece in model.ids if len(piece) > 1}
         self._automaton = ahocorasick.Automaton()
-        for piece in model.ids:
+        for piece in self._shorter:
             self._automaton.add_word(piece, (len(piece) - 1, piece))
         self._automaton.make_automaton()
-        self._shorter = {piece: self._longest_prefix(piece) for piece in model.ids if len(piece) > 1}
-        self._may_follow = lru_cache(CACHED_PAIRS)(partial(_merges_back, model))
+        self._may_follow: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._n_checked = 0
         self._texts = TextEncoder(self._encode_words, by_word=model.keeps_to_words())
 
     def encode(self, texts: pa.Array, framed: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +120,9 @@ class BacktrackingEncoder:
         found, at, piece = [""], 0, longest[0]
         while at < length:
             end = at + len(piece)
-            if not dead_ends[end >> 3] >> (end & 7) & 1 and may_follow(found[-1], piece):
+            if (fits := may_follow[found[-1]].get(piece)) is None:
+                fits = self._check_pair(found[-1], piece)
+            if fits and not dead_ends[end >> 3] >> (end & 7) & 1:
                 found.append(piece)
                 at, piece = end, longest[end]
             elif piece in shorter:
@@ -129,6 +133,14 @@ class BacktrackingEncoder:
                 at -= len(piece)
         return found[1:]
 
+    def _check_pair(self, left: str, right: str) -> bool:
+        """Whether two neighbours are what their characters merge into. At the start of a text, `left` is empty."""
+        self._n_checked += 1
+        if self._n_checked % CACHED_PAIRS == 0:
+            self._may_follow.clear()
+        fits = self._may_follow[left][right] = self.model.merge(left + right) == ([left, right] if left else [right])
+        return fits
+
     def _longest_prefix(self, piece: str) -> str:
         return next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.model.ids), piece[0])
 
@@ -136,11 +148,6 @@ class BacktrackingEncoder:
         return (self.model.ids_of(self.pieces(word.replace(SPACE_MARK, " "))) for word in words)
 
 
-def _merges_back(model: PieceModel, left: str, right: str) -> bool:
-    """Whether two neighbouring pieces are what their characters merge into. At the start of a text, `left` is empty."""
-    return model.merge(left + right) == ([left, right] if left else [right])
-
-
 def with_dummy_prefix(texts: pa.Array) -> pa.Array:
     """Put a space before each text that is not empty, so that its first word is cut like any other."""
     texts = texts.cast(pa.string())
@@ -181,15 +188,8 @@ def _from_utf8(data: bytes) -> str:
         return ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
-def piece_ids(spark: SparkSession, text: ColumnOrName, model: PieceModel, framed: bool = True) -> Column:
-    """The ids of a text column; see `encode`."""
-    encoder = per_worker(spark, partial(BacktrackingEncoder, model))
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder().encode(texts, framed)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(np.int32))
-
-    return map_texts(text, encode_texts, "array<int>")
+def _as_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(np.int32))
 
 
 def encode(docs: DataFrame, model: PieceModel, framed: bool = True) -> DataFrame:
@@ -198,7 +198,9 @@ def encode(docs: DataFrame, model: PieceModel, framed: bool = True) -> DataFrame
     A null text is empty, and an empty text has no ids of its own. Every row gives one row, also a repeated one.
     Other columns pass through, null or not, but one named `ids` is replaced.
     """
-    return docs.withColumn("ids", piece_ids(docs.sparkSession, "text", model, framed))
+    encoder = per_worker(docs.sparkSession, partial(BacktrackingEncoder, model))
+    ids = map_texts("text", lambda texts: _as_lists(*encoder().encode(texts, framed)), "array<int>")
+    return docs.withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -213,3 +215,20 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
         return decoder().decode(lists)
 
     return rows.withColumn("decoded", decode_ids("ids"))
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`encode` and then `decode` in one worker, with `ids` as a binary of little-endian unsigned 32-bit integers.
+
+    As two steps of one task they would take turns in two workers, and each turn would empty the encoder's caches.
+    """
+    coders = per_worker(docs.sparkSession, lambda: (BacktrackingEncoder(model), Decoder(model)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders()
+        encoded = encoder.encode(texts, framed=True)
+        fields = {"ids": binary_array(*encoded), "decoded": decoder.decode(_as_lists(*encoded))}
+        return pa.record_batch(fields).to_struct_array()
+
+    both = map_texts("text", there_and_back, "struct<ids: binary, decoded: string>")
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
