@@ -1,7 +1,7 @@
 """Fairer readings of peer ratings: weighted by the rater's own standing, or corrected for the rater's leniency.
 
 Both are linear systems, one per team. Most teams are small: Spark groups their ratings, and NumPy solves a batch of
-them at a time. A team is whoever reviews connect, though, and with randomly assigned reviewers that is a whole course.
+them at a time. A team is whoever reviews connect, though, and with randomly assigned raters that is a whole course.
 Above `LARGE_TEAM` reviews the same iteration therefore runs as joins and sums over the reviews, spread over all tasks.
 """
 
