@@ -11,6 +11,7 @@ from classmill.operators.rosters import attach_names
 from classmill.plans.edit_join import pairs_within_edits
 from classmill.plans.lineage import materialize
 from classmill.plans.ranking import numbered, top_n
+from classmill.plans.skew import HotKeys
 
 # In a sheet of answer counts, the sums stand under this login, this prompt number and this label.
 ALL_STUDENTS, ALL_PROMPTS, TOTAL = "", -1, "Total"
@@ -50,9 +51,10 @@ def answer_counts(answers: DataFrame, assignments: DataFrame, names: DataFrame)
         F.lit(ALL_PROMPTS).alias("prompt_idx"), F.lit(TOTAL).alias("prompt_name"), F.sum(mark).alias("n_answered")
     )
     marks = F.collect_list(F.struct("prompt_idx", "prompt_name", mark.alias("n_answered")))
-    per_notebook = answers.groupBy(*TEMPLATE_KEY, "login").agg(F.array_append(marks, own_total).alias("marks"))
-    students = with_student_names(per_notebook, assignments, names)
-    columns = numbered(students, TEMPLATE_KEY, ["student", "login"], "column_no")
+    marked = materialize(answers.groupBy(*TEMPLATE_KEY, "login").agg(F.array_append(marks, own_total).alias("marks")))
+    courses = assignments.select("assignment_id", "org")
+    in_courses = HotKeys(marked, ["assignment_id"]).join(marked, courses, ["assignment_id"], "login", "left")
+    columns = numbered(attach_names(in_courses, names, "student"), TEMPLATE_KEY, ["student", "login"], "column_no")
     cells = columns.select(*TEMPLATE_KEY, "login", "student", "column_no", F.inline("marks"))
     totals = (
         cells.groupBy(*PROMPT_KEY, "prompt_name")

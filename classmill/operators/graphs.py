@@ -9,7 +9,7 @@ from classmill.plans import ancestry
 from classmill.plans.chains import chain_ends
 from classmill.plans.components import with_components
 from classmill.plans.lineage import materialize
-from classmill.plans.skew import lookup_join, with_group_totals
+from classmill.plans.skew import HotKeys, lookup_join, with_group_totals
 
 
 def fork_lineage(repos: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -24,9 +24,8 @@ def fork_lineage(repos: DataFrame, assignments: DataFrame) -> DataFrame:
         .agg(F.min("assignment_id").alias("assignment_id"))
     )
     overlooked = F.isnotnull("assignment_id") & (F.col("depth") >= 2)
-    return lookup_join(lineage, starters, ["root_repo"], "left").select(
-        "repo", "root_repo", "depth", "assignment_id", overlooked.alias("overlooked")
-    )
+    placed = HotKeys(lineage, ["root_repo"]).join(lineage, starters, ["root_repo"], spread_by="repo", how="left")
+    return placed.select("repo", "root_repo", "depth", "assignment_id", overlooked.alias("overlooked"))
 
 
 def commit_generations(commits: DataFrame, block_size: int = ancestry.BLOCK_SIZE) -> DataFrame:

@@ -7,7 +7,7 @@ from classmill.operators.surveys import QUESTION_KEY, RECORD_KEY, participants,
 from classmill.plans.components import with_components
 from classmill.plans.lineage import materialize
 from classmill.plans.ranking import numbered
-from classmill.plans.skew import lookup_join, with_group_totals
+from classmill.plans.skew import HotKeys, lookup_join, with_group_totals
 
 # The answers that count as ratings.
 RATINGS = ["1", "2", "3", "4", "5"]
@@ -76,22 +76,18 @@ def report_entries(records: DataFrame, questions: DataFrame, names: DataFrame) -
     peer_questions = (
         in_section(questions, "peer").where("kept").select("survey_id", "question_pos", "question", "is_integer")
     )
+    hot = HotKeys(records, ["survey_id"])
 
     def own_answers(section: str) -> DataFrame:
-        answers = lookup_join(survey_answers(in_section(records, section)), questions.where("kept"), QUESTION_KEY)
+        answers = hot.join(survey_answers(in_section(records, section)), questions.where("kept"), QUESTION_KEY, "rater")
         answers = answers.withColumnsRenamed({"rater": "person", "answer": "own_answer"})
         return answers.select(*PERSON_KEY, "question_pos", "question", "own_answer")
 
     overall = own_answers("overall").withColumn("kind", F.lit("overall"))
-    peer = (
-        reciprocal_reviews(records, questions, names)
-        .drop("person_name")
-        .join(peer_questions, ["survey_id", "question_pos"])
-        .withColumn("kind", F.lit("peer"))
-    )
+    reviews = reciprocal_reviews(records, questions, names).drop("person_name")
+    peer = hot.join(reviews, peer_questions, ["survey_id", "question_pos"], "person").withColumn("kind", F.lit("peer"))
     about_self = (
-        respondents.select(*PERSON_KEY)
-        .join(peer_questions, "survey_id")
+        hot.join(respondents.select(*PERSON_KEY), peer_questions, ["survey_id"], "person")
         .join(own_answers("self").drop("question"), [*PERSON_KEY, "question_pos"], "left")
         .withColumn("kind", F.lit("self"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.plans.lineage import materialize_measured
+from classmill.plans.skew import HotKeys
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:
@@ -26,9 +27,10 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     while counts["n_open"] not in (0, open_before):
         open_before = counts["n_open"]
         onward = known.select(F.col("node").alias("end"), F.struct("end", "hops", "done").alias("onward"))
+        still_open = latest.where(~F.col("done"))
         advanced = (
-            latest.where(~F.col("done"))
-            .join(onward, "end", "left")
+            HotKeys(still_open, ["end"])
+            .join(still_open, onward, ["end"], spread_by="node", how="left")
             .select(
                 "node",
                 F.coalesce("onward.end", "end").alias("end"),

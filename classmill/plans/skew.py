@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from classmill.functions.columns import aliased
 from classmill.plans.lineage import with_computed
 
+ROWS_PER_SALT = 5_000
+# This bounds what is broadcast. A key that is not among so many of the hottest holds under 1 in 20,000 rows.
+MAX_HOT_KEYS = 20_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` that has few rows per key but any number of keys.
@@ -19,6 +23,38 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(with_computed(lookup, on[0], F.col(on[0])), list(on), how)
 
 
+class HotKeys:
+    """The values of `key` that many of `rows` share, for joins that spread each of them over many tasks.
+
+    Spark can split a hot partition only along the tasks that wrote it, which does little if the key's rows lie
+    together already. Salting does not depend on that, but counts the rows first, so they should be cheap to read.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+        hottest = sizes.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS).toArrow()
+        self._key = list(key)
+        self._salts = F.broadcast(rows.sparkSession.createDataFrame(hottest)) if hottest.num_rows else None
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """`lookup_join` on columns that include the key.
+
+        The rows of a hot key are dealt out by their `spread_by`, and each share meets its own copy of the lookup's.
+        """
+        if self._salts is None:
+            return lookup_join(rows, lookup, on, how)
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(self._salts, self._key, "left").select(*side.columns, salt.alias("_salt"))
+
+        shares = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+        copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return shares.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:
     """Put aggregates of a group on each of its rows without bringing the group into one task, as a window would.
 

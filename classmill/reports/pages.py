@@ -68,6 +68,7 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
     surveys = records.select(
         "survey_id", "survey_name", join_path("survey_id", _as_html_file(base_name("file_name"))).alias("file")
     ).distinct()
+    sections = lookup_join(entries.select("survey_id", "section_no", "person_name").distinct(), surveys, ["survey_id"])
     entries = lookup_join(entries, surveys, ["survey_id"])
     overall, peer, about_self = (F.col("kind") == kind for kind in ("overall", "peer", "self"))
 
@@ -83,12 +84,11 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
     overall_answer = _filled("<dt>%s</dt>\n<dd>%s</dd>\n", "question", "own_answer")
     return combine(
         fragments(surveys, file, *_frame("survey_name", REVIEW_STYLE)),
-        once_per_file(
-            entries,
+        fragments(
+            sections,
             file,
             (opening, _filled("<section>\n<h2>%s</h2>\n<dl>\n", "person_name")),
             (closing, "</dl>\n</section>\n"),
-            using=["section_no", "person_name"],
         ),
         fragments(
             entries,

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from classmill.cli import all_jobs
 from classmill.operators.graphs import commit_generations
 from classmill.plans.chains import chain_ends
 from classmill.plans.components import with_components
@@ -14,7 +15,7 @@ from classmill.plans.edit_join import candidate_pairs, pairs_within_edits
 from classmill.plans.groups import map_whole_groups
 from classmill.plans.lineage import materialize, materialize_all, scratch_space, shared_folder
 from classmill.plans.ranking import top_n, with_running_sums
-from classmill.plans.skew import with_group_totals
+from classmill.plans.skew import HotKeys, with_group_totals
 from classmill.plans.subsequence import common_length
 from classmill.session import apply_defaults
 from classmill.storage import is_file, qualified
@@ -76,6 +77,27 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_a_hot_key_that_one_task_wrote(spark, monkeypatch, how):
+    monkeypatch.setattr("classmill.plans.skew.ROWS_PER_SALT", 100)
+    session = apply_defaults(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    key = F.when(F.col("id") % 10 > 0, 0).when(F.col("id") > 10, F.col("id"))
+    rows = session.range(0, 20_000, numPartitions=1).withColumn("key", key)
+    lookup = session.range(100).select(F.floor(F.col("id") / 2).alias("key"), F.col("id").alias("value"))
+    joined = HotKeys(rows, ["key"]).join(rows, lookup, ["key"], "id", how)
+    assert_same_rows(joined, rows_of(rows.join(lookup, "key", how)))
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
+@pytest.mark.parametrize("name", ["answer_counts", "fork_lineage", "peer_survey_report"])
+def test_jobs_give_the_same_rows_when_their_keys_are_salted(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("classmill.plans.skew.ROWS_PER_SALT", 2)
+    assert_same_rows(all_jobs()[name](spark, awkward.data_dir), awkward.expected(name))
+
+
 @pytest.mark.parametrize("links_per_task", [300, 5000])
 def test_components_of_a_long_path_a_star_and_random_links(scattered, monkeypatch, links_per_task):
     monkeypatch.setattr("classmill.plans.components.MAX_LOCAL_LINKS", links_per_task)
@@ -129,14 +151,15 @@ def test_edit_join_finds_all_pairs_in_crowded_and_sparse_bands(spark, max_distan
     )
 
 
-def test_long_unrelated_texts_are_not_compared(spark):
+@pytest.mark.parametrize("n_texts", [900, 20_000])
+def test_long_unrelated_texts_are_not_compared(spark, n_texts):
     rng = Random(0)
     words = "the list loop value returns a of each item function we then print index is".split()
-    texts = [" ".join(rng.choices(words, k=600))[:1500] for _ in range(900)]
+    texts = [" ".join(rng.choices(words, k=600))[:1500] for _ in range(n_texts)]
     texts += [edited(rng, text, 8) for text in texts[:20]]
     rows = frame_of(spark, (Row(group=0, id=number, text=text) for number, text in enumerate(texts)))
     candidates = {tuple(sorted(row.values())) for row in rows_of(candidate_pairs(rows, ["group"], 10))}
-    assert {(number, 900 + number) for number in range(20)} <= candidates and len(candidates) < len(texts)
+    assert {(number, n_texts + number) for number in range(20)} <= candidates and len(candidates) < len(texts)
 
 
 @pytest.mark.parametrize("block_items", [3, 1000])
