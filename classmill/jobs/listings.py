@@ -7,7 +7,7 @@ from classmill.coursework import Coursework
 from classmill.operators import lateness, listings, readmes
 from classmill.operators.quarantine import quarantined
 from classmill.operators.rosters import attach_names
-from classmill.plans.lineage import materialize
+from classmill.plans.lineage import materialize, materialize_all
 from classmill.reports import texts
 from classmill.sinks.output import Output
 
@@ -52,10 +52,10 @@ def readme_digest(
     without `name_prefix`, by default without what all names of the assignment start with.
     """
     data = Coursework(spark, data_dir, origin_repo=template)
-    pages = materialize(data.listings)
+    pages, names = materialize_all(data.listings, data.names)
     catalog = listings.repo_catalog(pages)
     active = listings.active_submissions(listings.template_submissions(data.assignments, catalog, name_prefix))
-    sections = readmes.readme_sections(attach_names(active, data.names))
+    sections = materialize(readmes.readme_sections(attach_names(active, names), listings.repo_sightings(pages)))
     Output(spark, out_dir).write(
         tables={
             "quarantine": quarantined(pages),

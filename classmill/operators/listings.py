@@ -25,8 +25,9 @@ NODE_SCHEMA = """struct<
     >>>>>>
 >"""
 
+SIGHTING_KEY = ["listing_id", "node_no"]
 # Of several sightings of a repo, the last in this order is current.
-SIGHTING_ORDER = ["fetched_at", "listing_id", "node_no"]
+SIGHTING_ORDER = ["fetched_at", *SIGHTING_KEY]
 CATALOG_COLUMNS = ["repo", "name", "template_of", "readme", "n_commits", "listing_id"]
 
 
@@ -131,7 +132,7 @@ def infer_logins(repos: DataFrame, name_prefix: str | None = None) -> DataFrame:
 
 
 def template_submissions(assignments: DataFrame, catalog: DataFrame, name_prefix: str | None = None) -> DataFrame:
-    """The repos made from each assignment's template, with their login and README.
+    """The repos made from each assignment's template, with their login and where they were last listed.
 
     `own_times` holds the author time of every commit that was not made from a staff address.
     """
@@ -144,7 +145,7 @@ def template_submissions(assignments: DataFrame, catalog: DataFrame, name_prefix
         "time_zone",
         "repo",
         "name",
-        "readme",
+        *SIGHTING_KEY,
         F.coalesce(F.transform(own, _authored_at), F.array()).alias("own_times"),
     )
     counted = repos.withColumn("own_commits", F.array_size("own_times").cast("bigint"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.text import concat, first_line, strip
+from classmill.operators.listings import SIGHTING_KEY
 from classmill.plans.ranking import numbered
 
 # The title that a template's README starts out with, and which says nothing about its author.
@@ -36,10 +37,14 @@ def retitle_readmes(submissions: DataFrame) -> DataFrame:
     )
 
 
-def readme_sections(submissions: DataFrame) -> DataFrame:
-    """Each submission's section of its assignment's digest, numbered by display name."""
-    sections = normalize_headings(retitle_readmes(submissions), "section")
-    sections = sections.select("assignment_id", "repo", "display_name", "markdown")
-    return numbered(sections, ["assignment_id"], ["display_name", "repo"], "section_no").select(
+def readme_sections(submissions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each submission's section of its assignment's digest, numbered by display name.
+
+    Only names are sorted and numbered. The texts are taken from `sightings` afterwards, in one join.
+    """
+    named = submissions.select("assignment_id", "repo", "display_name", *SIGHTING_KEY)
+    in_order = numbered(named, ["assignment_id"], ["display_name", "repo"], "section_no")
+    with_texts = in_order.join(sightings.select(*SIGHTING_KEY, "readme"), SIGHTING_KEY)
+    return normalize_headings(retitle_readmes(with_texts), "section").select(
         "assignment_id", "repo", "section_no", "display_name", "markdown"
     )

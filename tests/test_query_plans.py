@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from classmill.cli import all_jobs
 from classmill.coursework import Coursework
@@ -17,6 +18,19 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(plan_of, monkeypatch):
+    """`plan_of`, with the plans of the tables that the job writes on its way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plan_of
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -55,3 +69,13 @@ def test_one_starter_repo_narrows_the_scan_of_the_store(spark, awkward, capsys):
     data = Coursework(spark, awkward.data_dir, origin_repo="v/hw")
     data.store.where(data.in_scope).explain("formatted")
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(assignment_id", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", ["orphaned_store_files", "file_times_report"])
+def test_the_trees_are_scanned_at_most_for_students_and_for_starters(all_plans_of, name):
+    assert 1 <= len(re.findall(r"Location: .*tree_entries", all_plans_of(name))) <= 2
+
+
+def test_readmes_cross_at_most_one_shuffle_before_their_sections_are_made(all_plans_of):
+    exchanges = re.findall(r"\) \w*Exchange\nInput.*", all_plans_of("readme_digest"))
+    assert exchanges and sum(bool(re.search(r"\b(readme|markdown)#", exchange)) for exchange in exchanges) <= 1
