@@ -21,9 +21,11 @@ class Output:
         """Where the output of that name lies."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), base: DataFrame | None = None) -> VersionedTable:
+    def table(
+        self, name: str, key: Sequence[str] = (), base: DataFrame | None = None, bucket_by: Sequence[str] = ()
+    ) -> VersionedTable:
         """The result table of that name."""
-        return VersionedTable(self.spark, self.path(name), key, base)
+        return VersionedTable(self.spark, self.path(name), key, base, bucket_by)
 
     def write(
         self,

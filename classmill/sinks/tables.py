@@ -12,11 +12,12 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classmill import storage
+from classmill.plans.buckets import BUCKET, bucketed_writer, in_buckets_of
 from classmill.plans.lineage import materialize
 from classmill.plans.skew import last_per_key, lookup_join
 
@@ -59,11 +60,19 @@ class VersionedTable:
     """A result table at `path`.
 
     Rows of a later version replace those with the same `key`; without a key they are appended. `base` is what
-    the table holds before its first write, and stays the base of later changes until a full version exists.
+    the table holds before its first write, and stays the base of later changes until a full version exists. A read
+    that matches on the columns `bucket_by`, which must be part of the key if there is one, skips all other buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), base: DataFrame | None = None):
-        self.spark, self.path, self.key, self.base = spark, str(path), list(key), base
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        base: DataFrame | None = None,
+        bucket_by: Sequence[str] = (),
+    ):
+        self.spark, self.path, self.key, self.base, self.bucket_by = spark, str(path), list(key), base, list(bucket_by)
         self._schema: StructType | None = None if base is None else base.schema
 
     @property
@@ -78,12 +87,14 @@ class VersionedTable:
         any changes are applied, so the rest of a large base takes part in no further join.
         """
         folders = list(self._folders(before=before))
-        rows = self._scan(folders.pop()) if folders and folders[-1].is_full else self.base
+        can_skip = folders and self.bucket_by and matching is not None and {*self.bucket_by} <= {*matching.columns}
+        buckets = in_buckets_of(matching, self.bucket_by) if can_skip else None
+        rows = self._scan(folders.pop(), buckets=buckets) if folders and folders[-1].is_full else self.base
         if not folders:
             if rows is None:
                 raise FileNotFoundError(f"No table has been written at {self.path}")
             return _narrowed(rows, matching)
-        changes = self._net_changes(folders)
+        changes = self._net_changes(folders, buckets)
         upserted = _narrowed(_upserted(changes), matching)
         if rows is None:
             return upserted
@@ -164,7 +175,8 @@ class VersionedTable:
         return version if current is None or version > current else None
 
     def _write(self, rows: DataFrame, kind: str, version: int, mark: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = bucketed_writer(rows, self.bucket_by) if self.bucket_by else rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{mark}{uuid.uuid4().hex[:8]}")
 
     def _folders(self, after: float = -1, before: float = math.inf) -> Iterator[Folder]:
@@ -177,16 +189,17 @@ class VersionedTable:
                 yield folder
                 before = folder.version - folder.span + 1
 
-    def _scan(self, *folders: Folder) -> DataFrame:
+    def _scan(self, *folders: Folder, buckets: Column | None = None) -> DataFrame:
         reader = self.spark.read
         if self._schema is not None:
-            schema = StructType(list(self._schema.fields))
+            schema = StructType(list(self._schema.fields)).add(BUCKET, "integer")
             reader = reader.schema(schema if folders[0].is_full else schema.add(DELETED, "boolean"))
-        return reader.parquet(*(folder.path for folder in folders))
+        rows = reader.parquet(*(folder.path for folder in folders))
+        return (rows.where(buckets) if buckets is not None and BUCKET in rows.columns else rows).drop(BUCKET)
 
-    def _net_changes(self, folders: list[Folder]) -> DataFrame:
+    def _net_changes(self, folders: list[Folder], buckets: Column | None = None) -> DataFrame:
         if not self.key or len(folders) == 1:
-            return self._scan(*folders)
-        scans = (self._scan(folder).withColumn("_version", F.lit(folder.version)) for folder in folders)
+            return self._scan(*folders, buckets=buckets)
+        scans = (self._scan(each, buckets=buckets).withColumn("_version", F.lit(each.version)) for each in folders)
         changes = reduce(DataFrame.unionByName, scans)
         return last_per_key(changes, self.key, ["_version"]).select(changes.columns).drop("_version")

@@ -127,18 +127,18 @@ def stream_work_sessions(
     """Keep the table `sessions` current: each author's runs of commits in a repo without a pause over 30 minutes.
 
     A late commit may join two old sessions, so the commits are kept in the table `commits`, and each batch works
-    out the sessions of its authors anew.
+    out the sessions of its authors anew. Both tables are bucketed by author, so it reads little else.
     """
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
     arriving = data.stream("repo_commits", files_per_batch).where(F.isnotnull("author_login"))
     distinct = _once_each(arriving.select(*AUTHOR_KEY, "seq", "authored_at", "files"))
-    commits = output.table("commits", base=no_rows(spark, distinct.schema))
-    sessions = output.table("sessions", SESSION_KEY, work_sessions(commits.base))
+    commits = output.table("commits", base=no_rows(spark, distinct.schema), bucket_by=AUTHOR_KEY)
+    sessions = output.table("sessions", SESSION_KEY, work_sessions(commits.base), bucket_by=AUTHOR_KEY)
 
     def write(batch: DataFrame, version: int) -> None:
         save_stateful_batch(commits, batch, version)
         touched = commits.groups_changed_since(version - 1, AUTHOR_KEY)
-        sessions.replace_groups(touched.select(AUTHOR_KEY), work_sessions(touched), version)
+        sessions.replace_groups(commits.written_since(version - 1).select(AUTHOR_KEY), work_sessions(touched), version)
 
     run_stream(distinct, write, output, every_seconds)
     return sessions.read()

@@ -1,7 +1,8 @@
 """A download that runs while tree listings and file payloads arrive, in either order and with any delay.
 
 A stream-stream join without a watermark would hold every payload in the state store. Here both streams feed one
-query instead. Payloads are kept in a table, and each batch serves the files that are new or still waiting.
+query instead. Payloads are kept in a table, and each batch serves the files that it lists and those that waited for
+its payloads. The tables are bucketed by what a batch looks up in them, so it reads little of their history.
 """
 
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from classmill.coursework import Coursework
 from classmill.operators import downloads, trees
 from classmill.operators.store import content_hashes
+from classmill.operators.submissions import SUBMISSION_KEY
 from classmill.operators.trees import FILE_KEY
 from classmill.plans.lineage import materialize, materialize_all, run_together
 from classmill.plans.skew import lookup_join
@@ -21,8 +23,12 @@ from classmill.streaming.runner import no_rows, run_stream
 STATUS_SCHEMA = "assignment_id bigint, login string, path string, sha string, status string, n_bytes bigint"
 
 
+def _hashes(rows: DataFrame) -> DataFrame:
+    return rows.select("sha").distinct()
+
+
 def _open_files(listed: DataFrame, known: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The files that a batch lists for the first time, and those that were left waiting before it."""
+    """The files that a batch lists for the first time, and those that waited for one of its payloads."""
     new = listed.join(known, FILE_KEY, "left_anti").withColumn("is_new", F.lit(True))
     return new.select(*FILE_KEY, "sha", "is_new").union(waiting.select(*FILE_KEY, "sha", F.lit(False)))
 
@@ -63,21 +69,26 @@ def stream_file_download(
         ),
     )
     store = output.table("store", downloads.STORE_KEY, data.store)
-    files, payloads = output.table("files", FILE_KEY, no_rows(spark, STATUS_SCHEMA)), output.table("payloads")
-    waiting, is_waiting = output.table("waiting", FILE_KEY, files.base), F.col("status") == "waiting"
+    files = output.table("files", FILE_KEY, no_rows(spark, STATUS_SCHEMA), bucket_by=SUBMISSION_KEY)
+    payloads = output.table("payloads", bucket_by=["sha"])
+    waiting = output.table("waiting", [*FILE_KEY, "sha"], files.base, bucket_by=["sha"])
+    is_waiting = F.col("status") == "waiting"
 
     def write(batch: DataFrame, version: int) -> None:
         arrived = batch.where(F.isnotnull("content_b64")).select("sha", "content_b64", "n_bytes")
         payloads.upsert(arrived, version=version)
         listed = materialize(trees.novel_files(students, starter, heads, batch))
         known = files.read(before=version, matching=listed.select(FILE_KEY))
-        settled = _settle(_open_files(listed, known, waiting.read(before=version)), stored, payloads.read())
+        woken = waiting.read(before=version, matching=_hashes(payloads.written_since(version - 1)))
+        open_files = materialize(_open_files(listed, known, woken))
+        wanted = payloads.read(matching=_hashes(open_files))
+        settled = _settle(open_files, stored, wanted)
         settled = materialize(settled.where(F.col("is_new") | ~is_waiting))
         changes, served = settled.drop("is_new"), settled.where(~F.col("is_new"))
         due = downloads.file_destinations(changes.where(F.col("status") == "fetched"))
         run_together(
             spark,
-            partial(store.upsert, downloads.materialize_files(due, payloads.read()), version=version),
+            partial(store.upsert, downloads.materialize_files(due, wanted), version=version),
             partial(files.upsert, changes, version=version),
             partial(waiting.upsert, changes.where(is_waiting), deleted=served, version=version),
         )

@@ -1,7 +1,9 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from classmill.plans import buckets
 from classmill.sinks import tables
 from classmill.sinks.files import contained_path, write_documents, write_files
 from classmill.sinks.output import Output
@@ -61,6 +63,32 @@ def test_compaction_takes_no_step_from_the_writer_and_no_other_write_may(spark,
         table.replace(table.read())
 
 
+@pytest.mark.parametrize("n_keys", [3, 30, buckets.MAX_LISTED_BUCKETS])
+def test_a_small_lookup_reads_only_the_pages_of_its_buckets(spark, tmp_path, n_keys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = VersionedTable(session, tmp_path, bucket_by=["key"])
+    table.upsert(session.range(400_000, numPartitions=1).select(F.col("id").alias("key"), F.lit(1).alias("value")))
+    found = table.read(matching=session.range(n_keys).toDF("key"))
+    assert as_dict(found) == dict.fromkeys(range(n_keys), 1)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert n_keys < scan.metrics().apply("numOutputRows").value() <= 4 * n_keys * buckets.PAGE_ROWS
+
+
+@pytest.mark.parametrize("max_listed", [1, 100])
+def test_buckets_hide_no_change_even_if_a_folder_has_none(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(buckets, "MAX_LISTED_BUCKETS", max_listed)
+    table = VersionedTable(spark, tmp_path, ["key"], bucket_by=["key"])
+    table.upsert(pairs(spark, a=1, b=1, c=1, d=1))
+    VersionedTable(spark, tmp_path, ["key"]).compact()
+    table.upsert(pairs(spark, b=2, e=2, f=2), deleted=pairs(spark, c=0))
+    table.upsert(pairs(spark, e=3))
+    wanted = pairs(spark, a=0, b=0, c=0, e=0).select("key")
+    assert as_dict(table.read(matching=wanted)) == {"a": 1, "b": 2, "e": 3}
+    assert as_dict(table.read(matching=wanted.limit(0))) == {}
+    assert written_table(spark, tmp_path, ["key"]).columns == ["key", "value"]
+
+
 def test_files_under_changed_names_are_reported(spark, tmp_path):
     files = frame_of(spark, [{"file": "plain", "content": b"1"}, {"file": "é" * 200, "content": b"2"}])
     Output(spark, tmp_path).write(files={"copies": files})
