@@ -5,6 +5,7 @@ cells, and Spark computes only the arrays that a job reads.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +83,7 @@ def _source_text(source: Column) -> Column:
     return F.coalesce(F.array_join(source.try_cast("array<string>"), ""), json_text.string_value(source), F.lit(""))
 
 
+@cache
 def _variant_columns(with_json: bool) -> dict[str, Column]:
     columns = {
         "cell_types": _of_each_cell("cell_type", "string"),
@@ -99,6 +101,7 @@ def _variant_columns(with_json: bool) -> dict[str, Column]:
     }
 
 
+@cache
 def _large_columns(with_json: bool) -> dict[str, Column]:
     def of_each_cell(name: str) -> Column:
         return F.transform("cells", lambda cell: large_json.member(cell, name))
