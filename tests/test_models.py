@@ -108,13 +108,14 @@ def test_written_abilities_and_leniencies(spark, awkward):
 
 
 def test_a_large_team_is_solved_by_joins_and_small_ones_in_tasks(spark):
-    rng, course = Random(0), [f"u{number:03}" for number in range(200)]
-    reviews = [(rater, person) for rater in course[5:] for person in rng.sample(course, 60) if person != rater]
+    rng, course = Random(0), [f"u{number:03}" for number in range(1020)]
+    reviews = [(rater, person) for rater in course[5:] for person in rng.sample(course, 200) if person != rater]
     reviews += [("x", "y"), ("y", "x"), ("y", "z")]
     ratings = frame_of(spark, (Row(survey_id=1, rater=a, person=b, rating=rng.randint(1, 5)) for a, b in reviews))
     teams = [Row(survey_id=1, username=name, team=team[0]) for team in (course, "xyz") for name in team]
+    assert len(reviews) > 200_000
     for solve in (partial(peer_credit.peer_standing, frame_of(spark, teams)), peer_credit.rating_effects):
-        assert_same_rows(solve(ratings, large_team=100), rows_of(solve(ratings)))
+        assert_same_rows(solve(ratings), rows_of(solve(ratings, large_team=2 * len(reviews))))
 
 
 def test_rare_words_count_and_equal_comments_get_equal_values_in_every_run(spark):
