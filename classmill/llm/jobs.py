@@ -7,6 +7,7 @@ from classmill.llm import chats, language_id, licenses, packing, sentence_pieces
 from classmill.llm.literals import string_table
 from classmill.llm.multi_index import MultiIndex
 from classmill.llm.quality import QualityRules
+from classmill.llm.tasks import over_all_cores
 from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
 from classmill.plans.lineage import scratch_path
 from classmill.plans.skew import spread
@@ -135,4 +136,5 @@ def url_verdicts(
 
 def document_licenses(spark: SparkSession, data_dir: str, *, min_containment: float = 0.8) -> DataFrame:
     """List the licenses that every document states, and the strictest terms among them."""
-    return licenses.scan_licenses(_documents(spark, data_dir), min_containment=min_containment)
+    docs = over_all_cores(_table(spark, data_dir, "documents"))
+    return licenses.scan_licenses(docs, min_containment=min_containment)

@@ -1,4 +1,4 @@
-"""Handing texts and models to Python tasks."""
+"""Handing texts and models to tasks."""
 
 import pickle
 from collections.abc import Callable
@@ -6,7 +6,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import ColumnOrName, as_column
@@ -20,6 +20,17 @@ def whole_text(text: ColumnOrName) -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Share out a small table whose rows lie in too few splits to occupy the cluster, with DataFrame functions alone.
+
+    A table of many files is left as it is. Counting the splits of the others reads no column.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) > cores or 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
+        return scan
+    return scan.repartition(cores)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:
     """A function for tasks that returns `build()`, which each Python worker calls only once.
 

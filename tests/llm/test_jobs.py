@@ -1,4 +1,5 @@
 import hashlib
+import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -143,3 +144,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert [doc_id for doc_id in survivors[0] if doc_id < 200] == sorted([*range(80), 1, 101, 102])
     assert survivors[1] == sorted([*range(80), 1, 102])
     assert survivors[2] == sorted(set(survivors[3])) == list(range(80))
+
+
+@pytest.mark.parametrize("name", ["url_verdicts", "document_licenses"])
+def test_url_and_license_jobs_need_only_dataframe_functions(spark, sample, monkeypatch, capsys, name):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("an RDD was asked for")))
+    JOBS[name](spark, str(sample)).explain()
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD", capsys.readouterr().out)
