@@ -8,7 +8,7 @@ from classmill.functions.markup import escape
 from classmill.functions.paths import base_name, join_path
 from classmill.functions.text import concat
 from classmill.operators.decks import deck_file
-from classmill.plans.skew import lookup_join
+from classmill.plans.skew import HotKeys
 from classmill.reports.fragments import Piece, combine, fragments, once_per_file
 
 TOP, BODY, BOTTOM = 0, 1, 2
@@ -68,8 +68,8 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
     surveys = records.select(
         "survey_id", "survey_name", join_path("survey_id", _as_html_file(base_name("file_name"))).alias("file")
     ).distinct()
-    sections = lookup_join(entries.select("survey_id", "section_no", "person_name").distinct(), surveys, ["survey_id"])
-    entries = lookup_join(entries, surveys, ["survey_id"])
+    hot, sections = HotKeys(records, ["survey_id"]), entries.select("survey_id", "section_no", "person_name").distinct()
+    sections, entries = (hot.join(rows, surveys, ["survey_id"], "section_no") for rows in (sections, entries))
     overall, peer, about_self = (F.col("kind") == kind for kind in ("overall", "peer", "self"))
 
     opening, overall_part, peer_part, closing = ([BODY, "section_no", part] for part in range(4))

@@ -23,7 +23,7 @@ from tests.brute_force.common import Row, components, edit_distance, grouped
 from tests.brute_force.histories import generations
 from tests.brute_force.notebooks import common_subsequence_length
 from tests.samples.notebooks import edited
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, files_below, frame_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,13 @@ def test_jobs_give_the_same_rows_when_their_keys_are_salted(spark, awkward, monk
     assert_same_rows(all_jobs()[name](spark, awkward.data_dir), awkward.expected(name))
 
 
+def test_salting_changes_no_written_report(spark, awkward, monkeypatch, tmp_path):
+    plain = files_below(awkward.folder("peer_survey_report") / "reports")
+    monkeypatch.setattr("classmill.plans.skew.ROWS_PER_SALT", 2)
+    all_jobs()["peer_survey_report"](spark, awkward.data_dir, tmp_path)
+    assert plain and files_below(tmp_path / "reports") == plain
+
+
 @pytest.mark.parametrize("links_per_task", [300, 5000])
 def test_components_of_a_long_path_a_star_and_random_links(scattered, monkeypatch, links_per_task):
     monkeypatch.setattr("classmill.plans.components.MAX_LOCAL_LINKS", links_per_task)
