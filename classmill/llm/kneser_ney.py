@@ -3,25 +3,31 @@
     P(c | h) = weight(hc) + backoff(h) * P(c | h without its first character)
 
 Texts are read as lower-case letters and marks, with one space for every run of anything else.
+
+No n-gram is pruned, so the models grow with the corpus. Tasks hold them whole while they are small. Beyond that, tasks
+hold what follows the commonest contexts, which is most of any text, and the other n-grams are scored by joins.
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.arrays import code_points, codes_of, map_characters, text_slices
-from classmill.plans.lineage import materialize
-from classmill.plans.skew import lookup_join
+from classmill.functions.hashes import digest
+from classmill.llm.arrays import code_points, codes_of, map_characters, owners, row_sums, text_slices
+from classmill.llm.tasks import map_texts, per_worker, whole_text
+from classmill.plans.lineage import materialize, with_computed
+from classmill.plans.skew import lookup_join, with_group_totals
 
 # Below the shortest n-grams, every character is as likely as any other of about this many.
 ALPHABET_SIZE = 150_000
+LEAST_BACKOFF = 1e-15
 # One random odd factor for each place in an n-gram.
 HASH_FACTORS = np.random.default_rng(1998).integers(0, 2**64, 16, np.uint64) | np.uint64(1)
 
@@ -38,6 +44,14 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _spelled(grams: np.ndarray) -> pa.Array:
+    return pa.array(grams.astype("<u4").view(f"<U{grams.shape[1]}").ravel(), pa.string())
+
+
+def _context() -> Column:
+    return F.left("gram", F.length("gram") - 1)
+
+
 def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams as rows of code points; which of them ends at each character; and the texts' offsets."""
     points, offsets = code_points([f"{' ' * order}{text} " for text in texts.to_pylist()])
@@ -70,6 +84,8 @@ class HashArray:
 
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
         """The number for each row of code points, by binary search."""
+        if not len(self.hashes):
+            return np.full(len(grams), default)
         wanted = _hashes(grams)
         at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
         return np.where(self.hashes[at] == wanted, self.values[at], default)
@@ -83,6 +99,12 @@ class CharacterModel:
     backoffs: HashArray
     n_symbols: int
 
+    @classmethod
+    def of(cls, rows: pd.DataFrame, order: int, n_symbols: int) -> "CharacterModel":
+        """From gram, context and weight. A context that has rows must have all of its rows."""
+        backoffs = (1 - rows.groupby("context")["weight"].sum()).clip(lower=LEAST_BACKOFF)
+        return cls(HashArray.of(rows.set_index("gram")["weight"], order), HashArray.of(backoffs, order), n_symbols)
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The negative binary logarithm of the probability of each n-gram's last character."""
         probability = np.full(len(grams), 1 / ALPHABET_SIZE)
@@ -91,31 +113,122 @@ class CharacterModel:
         return -np.log2(probability)
 
 
-def fit_character_models(texts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
+@dataclass(frozen=True)
+class HeldModels:
+    """What a task holds, by language in alphabetical order: the n-grams after `contexts`, or all if that is None."""
+
+    order: int
+    by_language: dict[str, CharacterModel]
+    contexts: HashArray | None
+
+    def covers(self, grams: np.ndarray) -> np.ndarray:
+        """Whether everything that each n-gram's probabilities depend on is held."""
+        if self.contexts is None:
+            return np.ones(len(grams), bool)
+        return np.all([self.contexts.get(grams[:, first:-1], 0) for first in range(self.order)], axis=0)
+
+    def score(self, texts: pa.Array) -> pa.Array:
+        """The fields of `CharacterModels.with_scores`, with the bits of the covered n-grams alone."""
+        grams, which, offsets = character_grams(texts, self.order)
+        is_covered, bits = self.covers(grams), np.zeros((len(texts), len(self.by_language)))
+        for column, model in enumerate(self.by_language.values()):
+            bits[:, column] = row_sums((model.bits(grams) * is_covered)[which], offsets, np.float64)
+        has_letter = row_sums(map_characters(grams[:, -1], str.isalpha, bool)[which], offsets, bool)
+        by_text = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bits.shape[1], bits.ravel())
+        lengths = pa.array(np.diff(offsets), mask=~has_letter)
+        return pa.record_batch({"bits": by_text, "length": lengths}).to_struct_array()
+
+    def uncovered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For rows of digest and text, how often each text has each n-gram that is not covered."""
+        for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            grams, which, offsets = character_grams(batch["text"], self.order)
+            is_open = ~self.covers(grams)[which]
+            pairs, counts = np.unique(owners(offsets)[is_open] * len(grams) + which[is_open], return_counts=True)
+            row, gram = np.divmod(pairs, max(len(grams), 1))
+            yield pa.record_batch({"digest": batch["digest"].take(row), "gram": _spelled(grams[gram]), "n": counts})
+
+
+@dataclass(frozen=True)
+class CharacterModels:
+    """The models of all languages: the lang, gram, context and weight of every n-gram, and the part that tasks hold."""
+
+    weights: DataFrame
+    held: HeldModels
+
+    def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the struct `name`: the `bits` of the whole `text` by language, and its `length`, null without a letter.
+
+        The scores do not depend on how much of the models is held. If all is, nothing is shuffled.
+        """
+        held = self.held
+        shared = per_worker(rows.sparkSession, lambda: held)
+        scores = map_texts("text", lambda texts: shared().score(texts), "struct<bits: array<double>, length: long>")
+        scored = with_computed(rows, name, scores)
+        if held.contexts is None:
+            return scored
+        key, more = f"{name}_digest", f"{name}_more"
+        rest = self._uncovered_bits(rows, shared).toDF(key, more)
+        both = lookup_join(scored.withColumn(key, digest(whole_text("text"))), rest, [key], "left")
+        covered = F.col(name)["bits"]
+        bits = F.coalesce(F.zip_with(covered, more, lambda some, others: some + others), covered)
+        return both.withColumn(name, F.col(name).withField("bits", bits)).drop(key, more)
+
+    def _uncovered_bits(self, rows: DataFrame, shared: Callable[[], HeldModels]) -> DataFrame:
+        """The digest of each distinct text that has uncovered n-grams, and their bits by language."""
+        texts = rows.select(whole_text("text").alias("text")).withColumn("digest", digest("text"))
+        schema = f"{texts.select('digest').schema.toDDL()}, gram string, n long"
+        uses = materialize(texts.mapInArrow(lambda batches: shared().uncovered(batches), schema).distinct())
+        totals = (F.sum(F.col("n") * F.col("bits")[column]) for column in range(len(self.held.by_language)))
+        priced = lookup_join(uses, self._gram_bits(uses.select("gram").distinct()), ["gram"])
+        return priced.groupBy("digest").agg(F.array(*totals))
+
+    def _gram_bits(self, grams: DataFrame) -> DataFrame:
+        """`CharacterModel.bits` by joins. Every language has the empty context, so each gives every n-gram a value."""
+        endings = F.array(*(F.right("gram", F.lit(size + 1)) for size in range(self.held.order)))
+        parts = grams.select(F.col("gram").alias("whole"), F.posexplode(endings).alias("step", "gram"))
+        backoff = F.greatest(1 - F.sum("weight"), F.lit(LEAST_BACKOFF))
+        backoffs = self.weights.groupBy("context", "lang").agg(backoff.alias("backoff"))
+        in_seen_contexts = lookup_join(parts.withColumn("context", _context()), backoffs, ["context"])
+        steps = F.sort_array(F.collect_list(F.struct("step", F.zeroifnull("weight").alias("weight"), "backoff")))
+        probability = F.aggregate(steps, F.lit(1 / ALPHABET_SIZE), lambda p, step: step["weight"] + step["backoff"] * p)
+        return (
+            lookup_join(in_seen_contexts, self.weights.select("gram", "lang", "weight"), ["gram", "lang"], "left")
+            .groupBy("whole", "lang")
+            .agg((-F.log2(probability)).alias("bits"))
+            .groupBy(F.col("whole").alias("gram"))
+            .agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("bits"))
+        )
+
+
+def fit_character_models(texts: DataFrame, order: int, held_grams: int) -> CharacterModels:
     """A model for each `lang` from all of its `text`, neither of which may be null.
 
-    The n-grams are counted and smoothed on the cluster. Of all languages together, the `max_grams` with the greatest
-    share in their language and length are kept, which bounds the models; the weight of the rest goes to the backoffs.
+    The n-grams are counted and smoothed on the cluster. At most `held_grams` of them are collected and broadcast.
     """
     counts = materialize(_with_continuation_counts(materialize(_count_grams(texts, order)), order))
-    counts = counts.withColumns({"size": F.length("gram"), "context": F.expr("left(gram, length(gram) - 1)")})
+    counts = counts.withColumns({"size": F.length("gram"), "context": _context()})
     once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
     by_size = counts.groupBy("lang", "size").agg((once / (once + 2 * twice)).alias("discount"), F.sum("n").alias("all"))
     by_context = counts.groupBy("lang", "context").agg(F.sum("n").alias("in_context"))
-    weights = (
-        lookup_join(lookup_join(counts, by_size, ["lang", "size"]), by_context, ["lang", "context"])
-        .orderBy((F.col("n") / F.col("all")).desc(), "lang", "gram")
-        .limit(max_grams)
-        .select("lang", "gram", "context", ((F.col("n") - F.col("discount")) / F.col("in_context")).alias("weight"))
-    )
-    return {
-        lang: CharacterModel(
-            HashArray.of(kept.set_index("gram")["weight"], order),
-            HashArray.of((1 - kept.groupby("context")["weight"].sum()).clip(lower=1e-15), order),
-            int((kept["context"] == "").sum()),
-        )
-        for lang, kept in materialize(weights).toArrow().to_pandas().groupby("lang")
-    }
+    totalled = lookup_join(lookup_join(counts, by_size, ["lang", "size"]), by_context, ["lang", "context"])
+    weight, share = (F.col("n") - F.col("discount")) / F.col("in_context"), F.col("n") / F.col("all")
+    weights = materialize(totalled.select("lang", "gram", "context", weight.alias("weight"), share.alias("share")))
+    return CharacterModels(weights, _held(weights, order, held_grams))
+
+
+def _held(weights: DataFrame, order: int, held_grams: int) -> HeldModels:
+    """A context is held with all its n-grams in all languages, or not at all."""
+    sizes = sorted(weights.groupBy("lang").agg(F.count_if(F.col("context") == ""), F.count("*")).collect())
+    if sum(n_grams for _, _, n_grams in sizes) <= held_grams:
+        rows, contexts = weights.drop("share").toArrow().to_pandas(), None
+    else:
+        ranked = with_group_totals(weights, ["context"], use=F.max("share")).orderBy(F.desc("use"), "context")
+        rows = materialize(ranked.limit(held_grams)).toArrow().to_pandas()
+        # The limit may have cut through the last context.
+        rows = rows[rows["context"] != rows["context"][rows["use"] == rows["use"].min()].max()]
+        contexts = HashArray.of(rows.groupby("context").size(), order)
+    models = {lang: CharacterModel.of(rows[rows["lang"] == lang], order, n_symbols) for lang, n_symbols, _ in sizes}
+    return HeldModels(order, models, contexts)
 
 
 def _count_grams(texts: DataFrame, order: int) -> DataFrame:
@@ -125,7 +238,7 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
                 own = batch["text"].filter(pc.equal(batch["lang"], lang))
                 for rows in text_slices(own):
                     grams, which, _ = character_grams(own[rows], order)
-                    names = pa.array(grams.astype("<u4").view(f"<U{order}").ravel(), pa.string())
+                    names = _spelled(grams)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(names)), "gram": names, "n": np.bincount(which)})
 
     counted = texts.select("lang", "text").mapInArrow(count, "lang string, gram string, n long")

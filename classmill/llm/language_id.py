@@ -5,18 +5,15 @@ document is held back. The snippets' cross-entropies under their own language sa
 the temperature under which they are classified best turns cross-entropies into probabilities.
 """
 
-from collections.abc import Callable
+import uuid
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.columns import ColumnOrName
-from classmill.llm.arrays import map_characters, row_sums
-from classmill.llm.kneser_ney import CharacterModel, character_grams, fit_character_models
-from classmill.llm.tasks import map_texts, per_worker, whole_text
+from classmill.llm.kneser_ney import CharacterModels, fit_character_models
+from classmill.llm.tasks import whole_text
 
 UNDETERMINED = "und"
 SNIPPET_CHARS = 64
@@ -33,91 +30,90 @@ LEAST_SCORE = 0.5
 class LanguageIdentifier:
     """Character models by language, with each language's usual cross-entropy and the excess that is tolerated."""
 
-    order: int
-    models: dict[str, CharacterModel]
+    models: CharacterModels
     usual_bits: np.ndarray
     tolerated_bits: np.ndarray
     temperature: float = 1.0
 
-    def total_bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits of each text under each language, and its length in symbols, which is 0 if it has no letter."""
-        grams, which, offsets = character_grams(texts, self.order)
-        bits = [row_sums(model.bits(grams)[which], offsets, np.float64) for model in self.models.values()]
-        has_letter = row_sums(map_characters(grams[:, -1], str.isalpha, bool)[which], offsets, bool)
-        return np.column_stack(bits or [np.zeros(len(texts))]), np.diff(offsets) * has_letter
-
-    def identify(self, texts: pa.Array) -> pa.Array:
-        """The fields that `identify_languages` adds."""
-        bits, lengths = self.total_bits(texts)
-        is_known, lengths = (lengths > 0) & bool(self.models), np.maximum(lengths, 1)
-        best = np.where(is_known, bits.argmin(axis=1), -1)
-        cross_entropy = bits.min(axis=1) / lengths
-        score = np.where(is_known, _probabilities(bits, self.temperature).max(axis=1), 0)
+    @property
+    def languages(self) -> list[str]:
+        """The learned languages, in alphabetical order."""
+        return list(self.models.held.by_language)
+
+    def verdicts(self, scores: Column) -> dict[str, Column]:
+        """The columns that `identify_languages` adds, from a text's scores under the models."""
+        bits, length = scores["bits"], scores["length"]
+        cross_entropy = F.array_min(bits) / length
+        best = F.when(cross_entropy.isNotNull(), F.array_position(bits, F.array_min(bits)) - 1).cast("int")
+        score = F.when(best.isNotNull(), 1 / _total_odds(bits, F.lit(self.temperature))).otherwise(0.0)
+
+        def of_best(values: list, data_type: str = "double") -> Column:
+            return F.get(F.lit(values).cast(f"array<{data_type}>"), best)
+
         # The mean over a text that is shorter than a snippet varies more.
-        widening = np.sqrt(np.maximum(SNIPPET_CHARS / lengths, 1))
-        limit = np.append(self.usual_bits, 0)[best] + np.append(self.tolerated_bits, 0)[best] * widening
-        fields = {
-            "lang_pred": pa.array(np.array([*self.models, UNDETERMINED], object)[best], pa.string()),
+        widening = F.sqrt(F.greatest(SNIPPET_CHARS / length, F.lit(1)))
+        limit = of_best(self.usual_bits.tolist()) + of_best(self.tolerated_bits.tolist()) * widening
+        return {
+            "lang_pred": F.coalesce(of_best(self.languages, "string"), F.lit(UNDETERMINED)),
             "score": score,
-            "cross_entropy": pa.array(cross_entropy, mask=~is_known),
+            "cross_entropy": cross_entropy,
             "rejected": (score < LEAST_SCORE) | (cross_entropy > limit),
         }
-        return pa.record_batch(fields).to_struct_array()
 
 
-def _probabilities(bits: np.ndarray, temperature: float) -> np.ndarray:
-    """The probability of each language, given each text's bits under each language."""
-    odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / temperature)
-    return odds / odds.sum(axis=1, keepdims=True)
+def _odds(own_bits: Column, bits: Column, temperature: Column) -> Column:
+    """The probability of a language over that of the best one."""
+    return F.pow(F.lit(2.0), (F.array_min(bits) - own_bits) / temperature)
+
+
+def _total_odds(bits: Column, temperature: Column) -> Column:
+    return F.aggregate(bits, F.lit(0.0), lambda total, own_bits: total + _odds(own_bits, bits, temperature))
 
 
 def fit_identifier(
-    labelled: DataFrame, order: int = 4, tolerated_spreads: float = 8.0, max_grams: int = 1_000_000
+    labelled: DataFrame, order: int = 4, tolerated_spreads: float = 8.0, held_grams: int = 1_000_000
 ) -> LanguageIdentifier:
     """Learn from the `text` and `lang` of all rows. Rows with a null lang, or without letters, teach nothing.
 
     A text is rejected if its cross-entropy is over `tolerated_spreads` above the median of its language's snippets; a
-    spread is the distance from that median to the 84th percentile. `max_grams` bounds the size of all models together,
-    which is all that reaches the application or is broadcast. Repeated rows count as often as they occur.
+    spread is the distance from that median to the 84th percentile. Repeated rows count as often as they occur.
+    `held_grams` bounds the n-grams that are broadcast; the others are joined, so it changes the plan and no result.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull()).withColumn("middle", (F.length("text") / 2).cast("int"))
     is_long = F.col("middle") >= 2 * SNIPPET_CHARS
     rest = F.when(is_long, F.overlay("text", F.lit(" "), "middle", SNIPPET_CHARS)).otherwise(F.col("text"))
-    models = fit_character_models(rows.withColumn("text", rest), order, max_grams)
-    guessing = np.log2([max(model.n_symbols, 2) for model in models.values()])
-    identifier = LanguageIdentifier(order, models, guessing, guessing / 2)
-    if not models:
+    models = fit_character_models(rows.withColumn("text", rest), order, held_grams)
+    guessing = np.log2([max(model.n_symbols, 2) for model in models.held.by_language.values()])
+    identifier = LanguageIdentifier(models, guessing, guessing / 2)
+    if not identifier.languages:
         return identifier
     # Words that the snippet's ends cut through are left out, unless the script has no spaces.
     snippet = F.regexp_replace(F.substring("text", F.col("middle"), SNIPPET_CHARS), r"\A\S{0,20}\s|\s\S{0,20}\z", "")
-    snippets = rows.where(is_long & F.col("lang").isin(list(models))).select("lang", snippet.alias("text"))
+    snippets = rows.where(is_long & F.col("lang").isin(identifier.languages)).select("lang", snippet.alias("text"))
     return _calibrated(identifier, snippets, tolerated_spreads)
 
 
 def _calibrated(identifier: LanguageIdentifier, snippets: DataFrame, tolerated_spreads: float) -> LanguageIdentifier:
-    shared = _shared(snippets.sparkSession, identifier)
-    positions = {lang: position for position, lang in enumerate(identifier.models)}
-
-    @F.arrow_udf("struct<cross_entropy: double, losses: array<double>>")
-    def fit(langs: pa.Array, texts: pa.Array) -> pa.Array:
-        bits, lengths = shared().total_bits(texts)
-        own = np.arange(len(texts)), [positions[lang] for lang in langs.to_pylist()]
-        truth = np.zeros(bits.shape)
-        truth[own] = 1
-        # The squared error is bounded, so a few wrong labels cannot drive the temperature up.
-        losses = np.column_stack([((_probabilities(bits, tried) - truth) ** 2).sum(axis=1) for tried in TEMPERATURES])
-        # Rounding bounds the number of distinct values, which is what an exact percentile has to hold.
-        cross_entropy = pa.array((bits[own] / np.maximum(lengths, 1)).round(2), mask=lengths == 0)
-        return pa.record_batch({"cross_entropy": cross_entropy, "losses": list(losses)}).to_struct_array()
+    positions = {lang: position for position, lang in enumerate(identifier.languages)}
+    bits = F.col("scores.bits")
+    own_bits = F.element_at(bits, F.array_position(F.lit(identifier.languages), F.col("lang")).cast("int"))
+
+    def squared_error(temperature: Column) -> Column:
+        """It is bounded, so a few wrong labels cannot drive the temperature up. Half the temperature squares odds."""
+        total, own = _total_odds(bits, temperature), _odds(own_bits, bits, temperature)
+        return (_total_odds(bits, temperature / 2) / total - 2 * own) / total + 1
 
+    # Rounding bounds the number of distinct values, which is what an exact percentile has to hold.
+    cross_entropy = F.round(own_bits / F.col("scores.length"), 2)
     summaries = (
-        snippets.select("lang", fit("lang", "text").alias("fit"))
+        identifier.models.with_scores(snippets, "scores")
+        .withColumn("losses", F.transform(F.lit(TEMPERATURES.tolist()), squared_error))
         .groupBy("lang")
         .agg(
-            F.count("fit.cross_entropy"),
-            F.percentile("fit.cross_entropy", [0.5, 0.84]),
-            F.array(*(F.sum(F.col("fit.losses")[index]) for index in range(len(TEMPERATURES)))),
+            F.count(cross_entropy),
+            F.percentile(cross_entropy, [0.5, 0.84]),
+            F.array(*(F.sum(F.col("losses")[index]) for index in range(len(TEMPERATURES)))),
         )
     )
     usual, tolerated, losses = identifier.usual_bits.copy(), identifier.tolerated_bits.copy(), 0 * TEMPERATURES
@@ -131,15 +127,10 @@ def _calibrated(identifier: LanguageIdentifier, snippets: DataFrame, tolerated_s
     return replace(identifier, usual_bits=usual, tolerated_bits=tolerated, temperature=temperature)
 
 
-def _shared(spark: SparkSession, identifier: LanguageIdentifier) -> Callable[[], LanguageIdentifier]:
-    return per_worker(spark, lambda: identifier)
-
-
-def language_of(spark: SparkSession, text: ColumnOrName, identifier: LanguageIdentifier) -> Column:
-    """A struct of the fields that `identify_languages` adds."""
-    shared = _shared(spark, identifier)
-    fields = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
-    return map_texts(text, lambda texts: shared().identify(texts), fields)
+def _scored(docs: DataFrame, identifier: LanguageIdentifier) -> tuple[DataFrame, str]:
+    """The rows with their scores, and the name of that column, which no input can have."""
+    name = f"scores_{uuid.uuid4().hex}"
+    return identifier.models.with_scores(docs, name), name
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -148,12 +139,13 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     lang_pred is the nearest learned language, the first in alphabetical order on a tie, and score is its probability.
     A text is rejected if its cross-entropy is implausible for that language or the score is below a half. A text that
     is null or has no letter, and any text if nothing was learned, is `und` with score 0 and no cross-entropy, and is
-    rejected. Every row gives one row, other columns pass through, and nothing is shuffled.
+    rejected. Every row gives one row, also a repeated one, other columns pass through, and no rows give no rows.
     """
-    found = language_of(docs.sparkSession, "text", identifier)
-    return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "cross_entropy", "rejected")})
+    scored, scores = _scored(docs, identifier)
+    return scored.withColumns(identifier.verdicts(F.col(scores))).drop(scores)
 
 
 def drop_unknown_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows, unchanged, that `identify_languages` does not reject."""
-    return docs.where(~language_of(docs.sparkSession, "text", identifier)["rejected"])
+    scored, scores = _scored(docs, identifier)
+    return scored.where(~identifier.verdicts(F.col(scores))["rejected"]).drop(scores)

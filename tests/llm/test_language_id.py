@@ -10,6 +10,8 @@ from classmill.llm import kneser_ney, language_id
 from tests.llm.corpus import SYLLABLES, documents, prose, tuples, with_clashes
 from tests.support import rows_of
 
+FOREIGN = ["日本語のテキストです" * 9, "Wyjątkowo krzywy most przy wjeździe do miasta był zamknięty", "xq jvw qxj " * 20]
+
 
 def grams_of(text, order):
     padded = " " * (order - 1) + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
@@ -31,6 +33,11 @@ def as_points(grams):
     return np.array([list(map(ord, gram)) for gram in grams], np.uint32)
 
 
+def identified(spark, identifier, texts):
+    found = language_id.identify_languages(documents(spark, enumerate(texts)), identifier)
+    return sorted(rows_of(found), key=lambda row: row["doc_id"])
+
+
 @pytest.fixture(scope="module")
 def training_rows():
     return [(seed, prose(seed, 90, lang), lang) for seed in range(40) for lang in SYLLABLES]
@@ -42,44 +49,76 @@ def identifier(scattered, training_rows):
     return language_id.fit_identifier(with_clashes(documents(scattered, training_rows + useless), "middle", "gram"))
 
 
-def test_pruned_models_follow_the_definition_and_still_sum_to_one(scattered):
+def test_models_follow_the_definition_and_sum_to_one(scattered):
     rows = [(seed, prose(seed, 40), "aa") for seed in range(30)] + [(0, "Zwölf Boxkämpfer, zwölf!", "bb")] * 2
-    models = kneser_ney.fit_character_models(documents(scattered, rows), order=3, max_grams=200)
+    models = kneser_ney.fit_character_models(documents(scattered, rows), order=3, held_grams=10_000).held.by_language
     counts, asked = Counter(grams_of(rows[-1][1], 3) * 2), grams_of("zwölf kämpfe q", 3)
     expected = [-math.log2(textbook_probability(counts, gram)) for gram in asked]
     assert models["bb"].bits(as_points(asked)) == pytest.approx(expected, abs=1e-4)
-    assert sum(len(model.weights.hashes) for model in models.values()) == 200
     symbols = set("".join(SYLLABLES["aa"]) + " ")
     for context in ("th", " a", "qq"):
         *known, unknown = np.exp2(-models["aa"].bits(as_points([context + symbol for symbol in [*symbols, "語"]])))
         assert sum(known) + unknown * (kneser_ney.ALPHABET_SIZE - len(symbols)) == pytest.approx(1, abs=1e-5)
 
 
-def test_held_out_texts_of_any_length_are_recognized_and_kept(identifier):
+@pytest.mark.parametrize("held_grams", [1, 200])
+def test_models_that_tasks_cannot_hold_still_follow_the_definition(scattered, held_grams):
+    rows = [(seed, prose(seed, 40, lang), lang) for seed in range(5) for lang in SYLLABLES]
+    models = kneser_ney.fit_character_models(documents(scattered, rows), order=3, held_grams=held_grams)
+    n_held = sum(len(model.weights.hashes) for model in models.held.by_language.values())
+    assert held_grams // 2 <= n_held <= held_grams < models.weights.count()
+    texts = [None, "12", "語 q", *[prose(7, 12, lang) for lang in SYLLABLES] * 2]
+    counts = [Counter(gram for row in rows if row[2] == lang for gram in grams_of(row[1], 3)) for lang in SYLLABLES]
+    found = models.with_scores(documents(scattered, enumerate(texts)), "scores").collect()
+    assert len(found) == len(texts)
+    for row in found:
+        asked = grams_of(row["text"] or "", 3)
+        expected = [-sum(math.log2(textbook_probability(own, gram)) for gram in asked) for own in counts]
+        assert row["scores"]["bits"] == pytest.approx(expected, rel=1e-6)
+
+
+def test_verdicts_do_not_depend_on_how_much_is_held(scattered, identifier, training_rows, odd_rows):
+    partly_held = language_id.fit_identifier(documents(scattered, training_rows), held_grams=1500)
+    assert identifier.models.held.contexts is None and partly_held.models.held.contexts is not None
+    docs = with_clashes(documents(scattered, [*odd_rows, *enumerate(FOREIGN)]), "digest", "gram", "bits", "n")
+    whole, partly = (tuples(language_id.identify_languages(docs, each)) for each in (identifier, partly_held))
+    assert partly == [pytest.approx(row, abs=1e-5) for row in whole]
+    assert tuples(language_id.drop_unknown_languages(docs, partly_held)) == [row[:-4] for row in whole if not row[-1]]
+
+
+def test_held_out_texts_of_any_length_are_recognized_and_kept(scattered, identifier):
     cases = [(lang, prose(1000 + n, n, lang)) for lang in SYLLABLES for n in (*range(3, 40), 50_000)]
-    found = identifier.identify(pa.array([text for _, text in cases])).to_pylist()
-    assert list(identifier.models) == list(SYLLABLES)
+    found = identified(scattered, identifier, [text for _, text in cases])
+    assert identifier.languages == list(SYLLABLES)
     assert [(row["lang_pred"], row["rejected"]) for row in found] == [(lang, False) for lang, _ in cases]
 
 
-def test_the_whole_text_decides(identifier):
+def test_the_whole_text_decides(scattered, identifier):
     mostly_later = prose(1, 500, "aa") + prose(2, 5000, "bb")
-    assert identifier.identify(pa.array([mostly_later]))[0]["lang_pred"].as_py() == "bb"
+    assert identified(scattered, identifier, [mostly_later])[0]["lang_pred"] == "bb"
 
 
-def test_foreign_texts_get_a_learned_language_but_are_rejected(identifier):
-    texts = ["日本語のテキストです" * 9, "Wyjątkowo krzywy most przy wjeździe do miasta był zamknięty", "xq jvw qxj " * 20]
-    for row in identifier.identify(pa.array(texts)).to_pylist():
+def test_foreign_texts_get_a_learned_language_but_are_rejected(scattered, identifier):
+    for row in identified(scattered, identifier, FOREIGN):
         assert row["lang_pred"] in SYLLABLES and row["rejected"]
 
 
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = language_id.fit_identifier(documents(spark, [(1, prose(1, 30), lang) for lang in ("zz", "mm")]))
+    assert [(row["lang_pred"], row["score"]) for row in identified(spark, twins, [prose(2, 30)])] == [("mm", 0.5)]
+
+
 def test_odd_rows(scattered, identifier, odd_rows):
     docs = with_clashes(documents(scattered, odd_rows), "score", "rejected")
     found = rows_of(language_id.identify_languages(docs, identifier))
     assert len(found) == len(odd_rows)
     for row in found:
-        alone = identifier.identify(pa.array([row["text"] or ""]))[0].as_py()
-        assert alone.items() <= row.items() and 0 <= row["score"] <= 1
+        bits, length = identifier.models.held.score(pa.array([row["text"] or ""]))[0].as_py().values()
+        if length:
+            odds = np.exp2((min(bits) - np.array(bits)) / identifier.temperature)
+            assert (row["lang_pred"], row["cross_entropy"]) == (identifier.languages[odds.argmax()], min(bits) / length)
+            assert row["score"] == pytest.approx(1 / odds.sum(), rel=1e-12)
+        assert 0 <= row["score"] <= 1
         assert (row["lang_pred"] == "und") == (not any(map(str.isalpha, row["text"] or "")))
         assert row["lang_pred"] != "und" or (row["score"], row["cross_entropy"], row["rejected"]) == (0, None, True)
     kept = tuples(language_id.drop_unknown_languages(docs, identifier), "text", "rejected")
