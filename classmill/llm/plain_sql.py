@@ -6,7 +6,7 @@ WITH rules(host, path, verdict) AS (
            ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ),
 urls AS (
-    SELECT page_id,
+    SELECT row_number() OVER () AS row_no, page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -17,5 +17,5 @@ SELECT u.page_id, u.host, u.path,
        coalesce(arg_max(r.verdict, length(r.host || r.path)), 'allow') AS verdict
 FROM urls u
 LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
-GROUP BY ALL
+GROUP BY u.row_no, u.page_id, u.host, u.path
 """

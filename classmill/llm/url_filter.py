@@ -44,7 +44,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default_verdict: str = "allow
     without host or verdict is ignored. Hosts are compared with A-Z in lower case, and paths exactly.
 
     A URL's host follows the first `://` and ends at `/`, `?` or `#`; its path then ends at `?` or `#`. Both are empty
-    if the URL is null or has no `://`. Rows that are equal in page_id, null or not, host and path give one row. Other
+    if the URL is null or has no `://`. Every row gives one row, also a repeated one or one without a page_id. Other
     columns are ignored, and no pages give no rows.
     """
     rules = rules.where(F.col("host").isNotNull() & F.col("verdict").isNotNull()).select(
@@ -63,10 +63,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default_verdict: str = "allow
     )
 
     by_host = _sweep(urls.withColumn("key", _host_key("page.host")), host_stacks)
-    under_hosts = materialize(by_host.select("page", F.explode_outer("stack.key").alias("host_key")))
+    # A row is numbered in the task that writes its hosts, so they share one number even if that task is run again.
+    numbered = by_host.withColumn("page", F.struct("page.*", F.monotonically_increasing_id().alias("row_no")))
+    under_hosts = materialize(numbered.select("page", F.explode_outer("stack.key").alias("host_key")))
     path_key = _path_key(F.col("host_key"), F.col("page.path"))
     by_path = _sweep(under_hosts.select("page", path_key.alias("key")), path_stacks)
-    by_page = by_path.groupBy("page.page_id", "page.host", "page.path")
+    by_page = by_path.groupBy("page.row_no", "page.page_id", "page.host", "page.path")
     winners = by_page.agg(F.max(F.array_max("stack.rule")).alias("won"))
     verdict = F.coalesce("won.verdict", F.lit(default_verdict))
     return winners.select("page_id", "host", "path", F.col("won.name").alias("rule"), verdict.alias("verdict"))

@@ -50,11 +50,11 @@ def test_the_sweeps_find_what_trying_every_rule_finds(scattered):
     rules = [(host(2), path(4) + "e", draw.choice(["allow", "block"])) for _ in range(200)]
     rules += [("example.org", "/es/", "block"), ("example.org", "/es/", "allow"), ("a.com", "", "block")]
     urls = [*ODD_URLS, *(f"https://{host(4)}{path(7)}" for _ in range(600)), *["http://m.example.org/es/1"] * 400]
-    pages = [*enumerate(urls), (4, urls[4]), (4, urls[-1]), (None, urls[-1])]
+    pages = [*enumerate(urls), (4, urls[4]), (4, urls[-1]), *[(None, urls[-1]), (None, None)] * 3]
     written = [*rules[:-1], ("A.COM", None, "block"), (None, "/", "block"), ("org", "/", None)]
     found = judge_urls(
         with_clashes(frame_of(scattered, ({"page_id": n, "url": url} for n, url in pages)), "host", "key", "page"),
         scattered.createDataFrame(pa.table(list(map(list, zip(*written))), names=["host", "path", "verdict"])),
         default_verdict="review",
     )
-    assert tuples(found) == in_order({(page_id, *plain_verdict(url, rules)) for page_id, url in pages})
+    assert tuples(found) == in_order((page_id, *plain_verdict(url, rules)) for page_id, url in pages)
