@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.coursework import Coursework
 from classmill.operators import peer_reviews, surveys
 from classmill.operators.quarantine import quarantined
-from classmill.plans.lineage import materialize, materialize_all
+from classmill.plans.lineage import materialize
 from classmill.plans.skew import spread
 from classmill.reports.pages import survey_reports
 from classmill.sinks.output import Output
@@ -86,8 +86,7 @@ def peer_survey_report(
     parsed = _parse(spark, data_dir, csv_dir, encoding)
     records = surveys.survey_records(parsed)
     questions = surveys.with_question_texts(surveys.survey_questions(records, drop), parsed)
-    questions, names = materialize_all(questions, surveys.short_names(records))
-    entries = materialize(peer_reviews.report_entries(records, questions, names))
+    entries = materialize(peer_reviews.report_entries(records, questions, surveys.short_names(records)))
     Output(spark, out_dir).write(
         tables={"quarantine": quarantined(parsed)}, documents={"reports": survey_reports(entries, records)}
     )

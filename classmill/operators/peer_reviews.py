@@ -1,11 +1,13 @@
 """Who said what about whom in peer and self reviews."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.operators.surveys import QUESTION_KEY, RECORD_KEY, participants, record_section, survey_answers
 from classmill.plans.components import with_components
-from classmill.plans.lineage import materialize
+from classmill.plans.lineage import materialize, run_together
 from classmill.plans.ranking import numbered
 from classmill.plans.skew import HotKeys, lookup_join, with_group_totals
 
@@ -13,6 +15,7 @@ from classmill.plans.skew import HotKeys, lookup_join, with_group_totals
 RATINGS = ["1", "2", "3", "4", "5"]
 
 PERSON_KEY = ["survey_id", "person"]
+PAIR_KEY = [*PERSON_KEY, "teammate", "question_pos"]
 TEAM_KEY = ["survey_id", "team"]
 
 
@@ -32,62 +35,70 @@ def peer_ratings(records: DataFrame) -> DataFrame:
     return ratings(in_section(records, "peer"))
 
 
-def _kept_answers(records: DataFrame, questions: DataFrame, section: str) -> DataFrame:
-    return lookup_join(survey_answers(in_section(records, section)), questions.where("kept"), QUESTION_KEY, "left_semi")
-
-
 def _with_short_name(rows: DataFrame, names: DataFrame, username: str) -> DataFrame:
     known = names.select("survey_id", F.col("username").alias(username), F.col("short_name").alias(f"{username}_name"))
     return lookup_join(rows, known, ["survey_id", username])
 
 
 def reciprocal_reviews(records: DataFrame, questions: DataFrame, names: DataFrame) -> DataFrame:
-    """What each person `received` from a teammate beside what they have `given` that teammate.
+    """What each person `received` from a teammate beside what they have `given` that teammate."""
+    kept = lookup_join(survey_answers(in_section(records, "peer")), questions.where("kept"), QUESTION_KEY, "left_semi")
+    named = _with_short_name(_paired(kept, names), names, "person")
+    return named.select(*PAIR_KEY, "person_name", "teammate_name", "received", "given")
 
-    Every answer is filed once under its evaluatee and once under its rater, so one grouping pairs them up.
-    """
+
+def _paired(peer_answers: DataFrame, names: DataFrame) -> DataFrame:
+    """Every answer is filed once under its evaluatee and once under its rater, so one grouping pairs them up."""
     answer, nothing = F.col("answer"), F.lit(None)
 
     def view(person: str, teammate: str, received: Column, given: Column) -> Column:
         people = F.col(person).alias("person"), F.col(teammate).alias("teammate")
         return F.struct(*people, received.alias("received"), given.alias("given"))
 
-    key = [*PERSON_KEY, "teammate", "question_pos"]
     both_views = F.array(view("evaluatee", "rater", answer, nothing), view("rater", "evaluatee", nothing, answer))
     pairs = (
-        _kept_answers(records, questions, "peer")
-        .select("survey_id", "question_pos", F.inline(both_views))
-        .groupBy(*key)
+        peer_answers.select("survey_id", "question_pos", F.inline(both_views))
+        .groupBy(*PAIR_KEY)
         .agg(F.max("received").alias("received"), F.max("given").alias("given"))
     )
-    named = _with_short_name(_with_short_name(pairs, names, "teammate"), names, "person")
-    return named.select(*key, "person_name", "teammate_name", "received", "given")
+    return _with_short_name(pairs, names, "teammate")
+
+
+def _sections(records: DataFrame, names: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each respondent with their `section_no` and the `file_name` of their survey's export."""
+    respondents = names.where("responded").select(
+        "survey_id", F.col("username").alias("person"), F.col("short_name").alias("person_name")
+    )
+    in_exports = hot.join(respondents, records.select("survey_id", "file_name").distinct(), ["survey_id"], "person")
+    return numbered(in_exports, ["survey_id"], ["person_name", "person"], "section_no")
 
 
 def report_entries(records: DataFrame, questions: DataFrame, names: DataFrame) -> DataFrame:
     """The entries of each respondent's report section: `overall` answers, `peer` comparisons and `self` reviews.
 
-    `questions` must have their texts.
+    `questions` must have their texts. They and the `names` are computed once, however often they are joined.
     """
-    respondents = names.where("responded").select(
-        "survey_id", F.col("username").alias("person"), F.col("short_name").alias("person_name")
-    )
-    sections = numbered(respondents, ["survey_id"], ["person_name", "person"], "section_no")
-    peer_questions = (
-        in_section(questions, "peer").where("kept").select("survey_id", "question_pos", "question", "is_integer")
+    questions, names, hot = run_together(
+        records.sparkSession,
+        partial(materialize, questions.where("kept")),
+        partial(materialize, names),
+        partial(HotKeys, records, ["survey_id"]),
     )
-    hot = HotKeys(records, ["survey_id"])
+    peer_questions = in_section(questions, "peer").select("survey_id", "question_pos", "question", "is_integer")
+
+    def kept_answers(section: str) -> DataFrame:
+        return hot.join(survey_answers(in_section(records, section)), questions, QUESTION_KEY, "rater")
 
     def own_answers(section: str) -> DataFrame:
-        answers = hot.join(survey_answers(in_section(records, section)), questions.where("kept"), QUESTION_KEY, "rater")
-        answers = answers.withColumnsRenamed({"rater": "person", "answer": "own_answer"})
+        answers = kept_answers(section).withColumnsRenamed({"rater": "person", "answer": "own_answer"})
         return answers.select(*PERSON_KEY, "question_pos", "question", "own_answer")
 
     overall = own_answers("overall").withColumn("kind", F.lit("overall"))
-    reviews = reciprocal_reviews(records, questions, names).drop("person_name")
+    reviews = _paired(kept_answers("peer"), names)
     peer = hot.join(reviews, peer_questions, ["survey_id", "question_pos"], "person").withColumn("kind", F.lit("peer"))
+    sections = _sections(records, names, hot)
     about_self = (
-        hot.join(respondents.select(*PERSON_KEY), peer_questions, ["survey_id"], "person")
+        hot.join(sections.select(*PERSON_KEY), peer_questions, ["survey_id"], "person")
         .join(own_answers("self").drop("question"), [*PERSON_KEY, "question_pos"], "left")
         .withColumn("kind", F.lit("self"))
     )

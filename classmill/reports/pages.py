@@ -8,7 +8,6 @@ from classmill.functions.markup import escape
 from classmill.functions.paths import base_name, join_path
 from classmill.functions.text import concat
 from classmill.operators.decks import deck_file
-from classmill.plans.skew import HotKeys
 from classmill.reports.fragments import Piece, combine, fragments, once_per_file
 
 TOP, BODY, BOTTOM = 0, 1, 2
@@ -64,12 +63,9 @@ def survey_reports(entries: DataFrame, records: DataFrame) -> DataFrame:
 
     A section has their overall answers and then, for each peer question, a table of teammates and their self-review.
     """
-    file = F.col("file")
-    surveys = records.select(
-        "survey_id", "survey_name", join_path("survey_id", _as_html_file(base_name("file_name"))).alias("file")
-    ).distinct()
-    hot, sections = HotKeys(records, ["survey_id"]), entries.select("survey_id", "section_no", "person_name").distinct()
-    sections, entries = (hot.join(rows, surveys, ["survey_id"], "section_no") for rows in (sections, entries))
+    file = join_path("survey_id", _as_html_file(base_name("file_name")))
+    surveys = records.select("survey_id", "file_name", "survey_name").distinct()
+    sections = entries.select("survey_id", "file_name", "section_no", "person_name").distinct()
     overall, peer, about_self = (F.col("kind") == kind for kind in ("overall", "peer", "self"))
 
     opening, overall_part, peer_part, closing = ([BODY, "section_no", part] for part in range(4))
