@@ -7,7 +7,7 @@ from classmill.functions.columns import ColumnOrName, as_column
 from classmill.functions.times import format_instant
 from classmill.operators.trees import head_tree
 from classmill.plans.lineage import materialize
-from classmill.plans.skew import lookup_join
+from classmill.plans.skew import lookup_join, sifted
 
 # Build products, images and scratch files, which the file times report leaves out. Case matters.
 IGNORED_FILES = r"\.(bak|csv|exe|jff|jpe?g|JE?PG|png|pyc|svg)|~|\A(\.gitignore|FETCH_HEAD)"
@@ -54,7 +54,7 @@ def changed_files(touched: DataFrame, students: DataFrame, commits: DataFrame, e
     Of the tree entries, only those that equal a starter file and lie at the head of one of `students` go further.
     """
     origins = students.select(F.col("origin_repo").alias("repo")).distinct()
-    starter = head_tree(commits.join(origins, "repo", "left_semi"), entries.join(origins, "repo", "left_semi"))
+    starter = head_tree(commits.join(origins, "repo", "left_semi"), sifted(entries, origins, "repo"))
     starter = materialize(starter.select(F.col("repo").alias("origin_repo"), "path", "sha").distinct())
     same = head_tree(commits.join(students, "repo", "left_semi"), entries.join(starter, ["path", "sha"], "left_semi"))
     owned = same.join(students.select("repo", "origin_repo"), "repo")

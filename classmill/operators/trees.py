@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.operators.submissions import ORIGIN, SUBMISSION_KEY
-from classmill.plans.skew import lookup_join
+from classmill.plans.skew import lookup_join, sifted
 
 FILE_KEY = [*SUBMISSION_KEY, "path"]
 
@@ -30,7 +30,7 @@ def _head_files(submissions: DataFrame, commits: DataFrame, entries: DataFrame)
 
 def of_origins(rows: DataFrame, assignments: DataFrame) -> DataFrame:
     """The rows whose `repo` is a starter repo, with that column renamed to `origin_repo`."""
-    return rows.withColumnRenamed("repo", "origin_repo").join(assignments, "origin_repo", "left_semi")
+    return sifted(rows.withColumnRenamed("repo", "origin_repo"), assignments, "origin_repo")
 
 
 def starter_contents(entries: DataFrame, assignments: DataFrame) -> DataFrame:

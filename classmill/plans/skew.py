@@ -11,6 +11,8 @@ from classmill.plans.lineage import with_computed
 ROWS_PER_SALT = 5_000
 # This bounds what is broadcast. A key that is not among so many of the hottest holds under 1 in 20,000 rows.
 MAX_HOT_KEYS = 20_000
+# This bounds the hashes that `sifted` broadcasts.
+SIEVE_SLOTS = 1 << 22
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +25,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(with_computed(lookup, on[0], F.col(on[0])), list(on), how)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is in `wanted`, for a large table of which little is wanted.
+
+    A broadcast of the wanted keys' hashes drops nearly all other rows at the scan, so their hot keys are not shuffled.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SIEVE_SLOTS))
+    sieve = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return lookup_join(rows.join(sieve, slot == F.col("_slot"), "left_semi"), wanted.select(key), [key], "left_semi")
+
+
 class HotKeys:
     """The values of `key` that many of `rows` share, for joins that spread each of them over many tasks.
 

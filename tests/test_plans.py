@@ -15,7 +15,7 @@ from classmill.plans.edit_join import candidate_pairs, pairs_within_edits
 from classmill.plans.groups import map_whole_groups
 from classmill.plans.lineage import materialize, materialize_all, scratch_space, shared_folder
 from classmill.plans.ranking import top_n, with_running_sums
-from classmill.plans.skew import HotKeys, with_group_totals
+from classmill.plans.skew import HotKeys, sifted, with_group_totals
 from classmill.plans.subsequence import common_length
 from classmill.session import apply_defaults
 from classmill.storage import is_file, qualified
@@ -189,3 +189,12 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("n_slots", [2, 1 << 22])
+def test_sifting_is_exact_even_if_hashes_collide(scattered, monkeypatch, n_slots):
+    monkeypatch.setattr("classmill.plans.skew.SIEVE_SLOTS", n_slots)
+    rows = scattered.range(200).selectExpr("nullif(cast(id % 50 AS string), '0') AS key", "id")
+    wanted = scattered.sql("SELECT explode(array('7', '7', '31', 'absent', NULL)) AS key")
+    found = sorted(row.id for row in sifted(rows, wanted, "key").collect())
+    assert found == [n for n in range(200) if n % 50 in (7, 31)]
