@@ -16,6 +16,8 @@ from classmill.plans.skew import with_group_totals
 from classmill.reports.fragments import Position, combine, fragments, once_per_file
 
 HEADER, BODY, END = 0, 1, 2
+# One task looks at no more than this many neighbouring cells of a row.
+BLOCK_COLUMNS = 1024
 
 
 def table_sheet(
@@ -37,36 +39,49 @@ def matrix_sheet(cells: DataFrame, corner: str, has_gaps: bool) -> DataFrame:
     A cell has `file`, `row` to sort by, `row_label`, `column_no` (from 1, none unused), `column_label` and `value`.
     Unless the grid `has_gaps`, every row has a cell in every column.
     """
-    file, column_no, is_first = F.col("file"), F.col("column_no"), F.col("previous_no") == 0
+    file, column_no = F.col("file"), F.col("column_no")
     heading = concat(F.when(column_no == 1, corner + ",").otherwise(","), csv_text.quote(F.col("column_label")))
-    placed = (
-        _with_gaps(cells) if has_gaps else cells.withColumns({"previous_no": column_no - 1, "n_trailing": F.lit(0)})
-    )
-    entry = F.concat_ws(
-        "",
-        F.when(is_first, concat("\n", csv_text.quote(F.col("row_label")))),
-        F.repeat(F.lit(","), column_no - F.col("previous_no")),
-        csv_text.quote(F.col("value")),
-        F.repeat(F.lit(","), "n_trailing"),
-    )
+    label, value = concat("\n", csv_text.quote(F.col("row_label"))), csv_text.quote(F.col("value"))
+    entry = [BODY, "row", column_no], F.concat_ws("", F.when(column_no == 1, label), F.lit(","), value)
     return combine(
         once_per_file(
             cells,
             file,
             ([HEADER, None, column_no], heading),
-            ([END], F.when(column_no == 1, "\n").otherwise("")),
+            ([END], F.when(column_no == 1, "\n")),
             using=["column_no", "column_label"],
-        ),
-        fragments(placed, file, ([BODY, "row", column_no], entry)),
+        ).where(F.isnotnull("text")),
+        _lines_with_gaps(cells, label, value) if has_gaps else fragments(cells, file, entry),
     )
 
 
-def _with_gaps(cells: DataFrame) -> DataFrame:
-    """Add the column of the row's previous cell, and to a row's last cell the number of empty ones that follow."""
-    across = Window.partitionBy("file", "row").orderBy("column_no")
-    n_trailing = F.when(F.lead("column_no").over(across).isNull(), F.col("n_columns") - F.col("column_no")).otherwise(0)
-    sized = with_group_totals(cells, ["file"], n_columns=F.max("column_no"))
-    return sized.withColumns({"previous_no": F.lag("column_no", 1, 0).over(across), "n_trailing": n_trailing})
+def _lines_with_gaps(cells: DataFrame, label: Column, value: Column) -> DataFrame:
+    """Rows are cut into blocks. A cell fills the gap before it inside its block, and the blocks fill the other gaps."""
+    file, column_no, first_no, last_no = map(F.col, ["file", "column_no", "first_no", "last_no"])
+    cells = cells.withColumn("block", F.floor(column_no / BLOCK_COLUMNS))
+    in_block = Window.partitionBy("file", "row", "block").orderBy(column_no)
+    spaced = cells.withColumn("n_commas", column_no - F.lag(column_no).over(in_block))
+
+    blocks = cells.groupBy("file", "row", "block", "row_label").agg(
+        F.min(column_no).alias("first_no"), F.max(column_no).alias("last_no")
+    )
+    in_row = Window.partitionBy("file", "row").orderBy("block")
+    blocks = with_group_totals(blocks, ["file"], n_columns=F.max(last_no)).withColumns(
+        {
+            "n_commas": first_no - F.lag(last_no, 1, 0).over(in_row),
+            "n_trailing": F.when(F.lead("block").over(in_row).isNull(), F.col("n_columns") - last_no).otherwise(0),
+        }
+    )
+    gap = F.repeat(F.lit(","), "n_commas")
+    return combine(
+        fragments(spaced, file, ([BODY, "row", column_no, BODY], F.concat_ws("", gap, value))),
+        fragments(
+            blocks,
+            file,
+            ([BODY, "row", first_no, HEADER], F.concat_ws("", F.when(F.col("n_commas") == first_no, label), gap)),
+            ([BODY, "row", last_no, END], F.repeat(F.lit(","), "n_trailing")),
+        ),
+    )
 
 
 def mod_time_matrix(times: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classmill.plans import buckets
+from classmill.reports import sheets
 from classmill.sinks import tables
 from classmill.sinks.files import contained_path, write_documents, write_files
 from classmill.sinks.output import Output
@@ -126,3 +127,18 @@ def test_a_document_may_span_all_tasks(scattered, tmp_path):
     assert files_below(tmp_path) == {
         name: "".join(f"{line} é\n" for line in range(length)).encode() for name, length in lengths.items()
     }
+
+
+def test_rows_of_a_sheet_keep_their_gaps_across_blocks(scattered, tmp_path):
+    width = 3 * sheets.BLOCK_COLUMNS + 5
+    columns = range(1, width + 1)
+    filled = [columns, [1], [width], [sheets.BLOCK_COLUMNS - 1, sheets.BLOCK_COLUMNS, width - 2], columns[700::9]]
+    cells = (
+        {"file": "s.csv", "row": row, "row_label": f"r{row}", "column_no": n, "column_label": f"c{n}", "value": f"v{n}"}
+        for row, own in enumerate(filled)
+        for n in own
+    )
+    write_documents(sheets.matrix_sheet(frame_of(scattered, cells), "who", has_gaps=True), str(tmp_path))
+    lines = [["who", *(f"c{n}" for n in columns)]]
+    lines += [[f"r{row}", *(f"v{n}" * (n in own) for n in columns)] for row, own in enumerate(filled)]
+    assert (tmp_path / "s.csv").read_text() == "".join(",".join(line) + "\n" for line in lines)
