@@ -3,10 +3,11 @@
 A public vocabulary has been fitted to a great deal of prose, so the way it cuts a text says how much the text is like
 prose. Shouting, symbol noise and encoded data take few characters per token; mojibake and stray code points fall back
 to bytes; lists, menus and repetition have a low token entropy. What is usual depends on the script and the language,
-so a text must lie in the wide, fixed band of its script, and in the narrow band fitted to its language.
+so a text must lie in the wide, fixed band of its script, and in the narrow band fitted to its language. If its
+label gives it no such band, it borrows that of its predicted language, or else one fitted to all texts of its script.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -17,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from classmill.functions.hashes import digest
 from classmill.llm.arrays import row_sums
+from classmill.llm.language_id import fit_identifier, identify_languages
 from classmill.llm.sentence_pieces import PieceModel, with_dummy_prefix
-from classmill.llm.tasks import map_texts, per_worker
+from classmill.llm.tasks import map_texts, per_worker, whole_text
 from classmill.llm.text_measures import SPACES, main_scripts, token_entropy, word_counts
 from classmill.llm.tokenizing import TextEncoder, load_tokenizer
 from classmill.plans.lineage import materialize, materialize_measured
-from classmill.plans.skew import lookup_join
+from classmill.plans.skew import lookup_join, sifted
 
 # By script, for vocabularies of 30,000 to 50,000 pieces that were fitted mostly to English: the least and the most
 # characters per token, the greatest share of byte-fallback tokens, and the least token entropy in bits.
@@ -43,7 +46,7 @@ SCRIPT_BANDS = {
     "NONE": (1.4, 8.0, 0.25, 3.5),
 }
 LEAST_WORDS = 50
-# A language has a band of its own once it has this many different texts that pass the base rule.
+# A language or a script has a fitted band once it has this many different texts that pass the base rule.
 LEAST_TEXTS = 20
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["chars_per_token", "chars_per_byte_token", "fallback_share", "token_entropy"]
@@ -68,19 +71,21 @@ class QualityRules:
 
         The base rule fails a text of fewer than 50 words, or with over half of them in 3-word windows that it repeats.
         `reason` is `base`, `fertility`, `byte_fallback` or `entropy`, whichever applies first, and null for a kept
-        text. A null text is empty; it has zero counts and rates and fails the base rule. Texts whose lang is null
-        or rare are held to their script's band alone. A value on the edge of a band is inside. Copies get equal
-        verdicts and count once in the bands. Other columns are ignored, and no rows give no rows.
+        text. A null text is empty; it has zero counts and rates and fails the base rule. A text whose lang is null,
+        or rare in its script, is held to the band of its predicted language. If that is rejected or has no band, it is
+        held to the band fitted to its script, and only in a script of under 20 texts to the fixed band alone. A value
+        on the edge of a band is inside. Copies get equal verdicts and count once in the bands. Other columns are
+        ignored, and no rows give no rows.
         """
         measures = materialize(self._measure(docs))
-        verdicts = self._with_verdicts(measures, self._quartiles(measures))
+        verdicts = self._with_verdicts(_fit_bands(docs, measures)(measures))
         return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "reason", "script", *RATES)
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that `judge` keeps, with all their columns."""
         measures = materialize(self._measure(docs))
-        quartiles = self._quartiles(measures)
-        by_id = self._with_verdicts(measures, quartiles).groupBy("doc_id")
+        with_bands = _fit_bands(docs, measures)
+        by_id = self._with_verdicts(with_bands(measures)).groupBy("doc_id")
         judged = by_id.agg(F.bool_or("kept").alias("some_kept"), F.bool_and("kept").alias("all_kept"))
         set_aside, measured = materialize_measured(judged.where(~F.col("all_kept")), mixed=F.bool_or("some_kept"))
         same_id = docs["doc_id"].eqNullSafe(set_aside["doc_id"])
@@ -89,7 +94,7 @@ class QualityRules:
             return kept
         # An id that kept and rejected rows share does not say which of them stay, so these rows are measured again.
         mixed = self._measure(docs.join(set_aside.where("some_kept"), same_id, "left_semi"), F.struct("*").alias("row"))
-        return kept.union(self._with_verdicts(mixed, quartiles).where("kept").select("row.*"))
+        return kept.union(self._with_verdicts(with_bands(mixed)).where("kept").select("row.*"))
 
     def _measure(self, docs: DataFrame, *carried: Column) -> DataFrame:
         spark = docs.sparkSession
@@ -114,46 +119,94 @@ class QualityRules:
 
         fields = [*(f"{name}: long" for name in COUNTS), *(f"{name}: double" for name in RATES), "script: string"]
         measures = map_texts("text", measure, f"struct<{', '.join(fields)}>")
-        rows = docs.select("doc_id", "lang", *carried, measures.alias("measures")).select("*", "measures.*")
+        keys = "doc_id", F.col("lang").cast("string").alias("lang"), _text_digest()
+        rows = docs.select(*keys, *carried, measures.alias("measures")).select("*", "measures.*")
         failed = (F.col("n_words") < LEAST_WORDS) | (2 * F.col("n_repeat_words") > F.col("n_words"))
         return rows.drop("measures").withColumn("base_failed", failed)
 
-    @staticmethod
-    def _quartiles(measures: DataFrame) -> DataFrame:
-        usable = measures.where(F.col("lang").isNotNull() & ~F.col("base_failed"))
-        # Rounding bounds the number of distinct values, which is what an exact percentile has to hold.
-        quartiles = F.struct(*(F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in RATES))
-        usual_words = F.exp(F.median(F.round(F.log("n_words"), 2)))
-        return (
-            usable.select("lang", "script", "n_words", "word_chars", *RATES)
-            .distinct()
-            .groupBy("lang", "script")
-            .agg(quartiles.alias("quartiles"), usual_words.alias("usual_words"), F.count("*").alias("n_texts"))
-            .where(F.col("n_texts") >= LEAST_TEXTS)
-        )
-
     def _excess(self, rate: str) -> Column:
-        """How far the rate is from its language's median, where -1 and 1 are the edges of the band."""
-        low, median, high = (F.col("quartiles")[rate][index] for index in range(3))
-        widening = F.sqrt(F.greatest(F.try_divide("usual_words", "n_words"), F.lit(1)))
+        """How far the rate is from its band's median, where -1 and 1 are the edges of the band."""
+        low, median, high = (F.col("band.quartiles")[rate][index] for index in range(3))
+        widening = F.sqrt(F.greatest(F.try_divide("band.usual_words", "n_words"), F.lit(1)))
         margin = F.greatest(self._tolerated_spreads * (high - low), F.lit(LEAST_MARGINS[rate])) * widening
         return (F.col(rate) - median) / margin
 
-    def _with_verdicts(self, measures: DataFrame, quartiles: DataFrame) -> DataFrame:
-        bands = F.create_map(*(F.lit(part) for script, band in SCRIPT_BANDS.items() for part in (script, list(band))))
-        least_chars, most_chars, most_fallback, least_entropy = (bands[F.col("script")][index] for index in range(4))
+    def _with_verdicts(self, banded: DataFrame) -> DataFrame:
+        outside = _outside_fixed_band()
         opinions = self._excess("chars_per_token"), self._excess("chars_per_byte_token")
         is_unusual = (F.greatest(*opinions) < -1) | (F.least(*opinions) > 1)
         reason = (
             F.when(F.col("base_failed"), "base")
-            .when(~F.col("chars_per_token").between(least_chars, most_chars) | is_unusual, "fertility")
-            .when((F.col("fallback_share") > most_fallback) | (self._excess("fallback_share") > 1), "byte_fallback")
-            .when((F.col("token_entropy") < least_entropy) | (self._excess("token_entropy") < -1), "entropy")
+            .when(outside["fertility"] | is_unusual, "fertility")
+            .when(outside["byte_fallback"] | (self._excess("fallback_share") > 1), "byte_fallback")
+            .when(outside["entropy"] | (self._excess("token_entropy") < -1), "entropy")
         )
-        banded = lookup_join(measures, quartiles, ["lang", "script"], "left")
         return banded.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
 
 
+def _text_digest() -> Column:
+    return digest(whole_text("text")).alias("digest")
+
+
+def _outside_fixed_band() -> dict[str, Column]:
+    """By reason, whether the rates are outside the fixed band of their script."""
+    bands = F.create_map(*(F.lit(part) for script, band in SCRIPT_BANDS.items() for part in (script, list(band))))
+    least_chars, most_chars, most_fallback, least_entropy = (bands[F.col("script")][index] for index in range(4))
+    return {
+        "fertility": ~F.col("chars_per_token").between(least_chars, most_chars),
+        "byte_fallback": F.col("fallback_share") > most_fallback,
+        "entropy": F.col("token_entropy") < least_entropy,
+    }
+
+
+def _quartiles(measures: DataFrame, *group: str) -> DataFrame:
+    # Rounding bounds the number of distinct values, which is what an exact percentile has to hold.
+    quartiles = F.struct(*(F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in RATES))
+    usual_words = F.exp(F.median(F.round(F.log("n_words"), 2)))
+    return (
+        measures.where(~F.col("base_failed"))
+        .select(*group, "n_words", "word_chars", *RATES)
+        .distinct()
+        .groupBy(*group)
+        .agg(quartiles.alias("quartiles"), usual_words.alias("usual_words"), F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") >= LEAST_TEXTS)
+        .select(*group, F.struct("quartiles", "usual_words").alias("band"))
+    )
+
+
+def _fit_bands(docs: DataFrame, measures: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the fitted `band` to the measures of any of these documents."""
+    by_language = materialize(_quartiles(measures.where(F.col("lang").isNotNull()), "lang", "script"))
+
+    def with_own_band(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, by_language, ["lang", "script"], "left")
+
+    # A text that is rejected anyway need not borrow a band.
+    is_rejected = F.col("base_failed") | F.greatest(*_outside_fixed_band().values())
+    borrows = F.col("band").isNull() & ~is_rejected
+    borrowers = materialize(with_own_band(measures).where(borrows).select("digest", "script").distinct())
+    if borrowers.isEmpty():
+        return with_own_band
+    predicted = lookup_join(borrowers, _predicted_languages(docs, borrowers, by_language), ["digest"], "left")
+    by_script = _quartiles(measures, "script").withColumnRenamed("band", "script_band")
+    offers = lookup_join(with_own_band(predicted), by_script, ["script"], "left")
+    borrowed = materialize(offers.select("digest", F.coalesce("band", "script_band").alias("borrowed")))
+
+    def with_any_band(rows: DataFrame) -> DataFrame:
+        both = lookup_join(with_own_band(rows), borrowed, ["digest"], "left")
+        return both.withColumn("band", F.when(borrows, F.col("borrowed")).otherwise(F.col("band")))
+
+    return with_any_band
+
+
+def _predicted_languages(docs: DataFrame, wanted: DataFrame, by_language: DataFrame) -> DataFrame:
+    """The digest and lang of each wanted text that is recognized as one of the languages that have a band."""
+    texts = docs.select("text", F.col("lang").cast("string").alias("lang"), _text_digest())
+    identifier = fit_identifier(lookup_join(texts, by_language.select("lang"), ["lang"], "left_semi"))
+    found = identify_languages(sifted(texts, wanted, "digest"), identifier)
+    return found.where(~F.col("rejected")).groupBy("digest").agg(F.min("lang_pred").alias("lang"))
+
+
 def _piece_encoder(model_file: bytes, by_word: bool) -> TextEncoder:
     library = SentencePieceProcessor(model_proto=model_file)
     # The library puts a space before every string. This character takes that space, and no piece contains it.

@@ -6,6 +6,7 @@ from collections import Counter
 from statistics import fmean
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,3 +90,30 @@ def test_the_kept_rows_stay_unchanged(docs, labelled, verdicts):
     kept = jobs.quality_rules().keep(docs)
     expected = [(doc_id, text) for doc_id, text, *_ in labelled if verdict_of(verdicts, doc_id, text)["kept"]]
     assert kept.columns == docs.columns and Counter(tuples(kept, "doc_id", "text")) == Counter(expected)
+
+
+@pytest.fixture(scope="module")
+def sample(spark, data_root):
+    """The rows of a sample table; and of those with a quality label, the good ones and the junk that a band rejects."""
+    table, labels = (pq.read_table(data_root / "sf0.01" / f"{name}.parquet") for name in ("documents", "labels"))
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in table.to_pylist()]
+    is_good = {row["doc_id"]: row["quality"] for row in labels.to_pylist()}
+    reasons = dict(tuples(jobs.quality_rules().judge(documents(spark, rows)), "doc_id", "reason"))
+    good = {doc_id for doc_id in is_good if is_good[doc_id] and reasons[doc_id] is None}
+    junk = {doc_id for doc_id in is_good if not is_good[doc_id] and reasons[doc_id] not in (None, "base")}
+    assert len(good) > 100 and len(junk) > 10
+    return rows, good, junk
+
+
+def test_texts_of_a_null_or_rare_lang_are_held_to_the_band_of_their_predicted_language(spark, sample):
+    rows, good, junk = sample
+    relabelled = [(n, text, [None, f"rare{n}"][n % 2] if n in good | junk else lang) for n, text, lang in rows]
+    kept = {doc_id for (doc_id,) in tuples(jobs.quality_rules().keep(documents(spark, relabelled)), "doc_id")}
+    assert kept & (good | junk) == good
+
+
+def test_without_any_lang_texts_are_held_to_a_band_fitted_to_their_script(spark, sample):
+    rows, good, junk = sample
+    kept = dict(tuples(jobs.quality_rules().judge(documents(spark, [row[:2] for row in rows])), "doc_id", "kept"))
+    assert len(kept) == len(rows) and all(kept[doc_id] for doc_id in good)
+    assert fmean(kept[doc_id] for doc_id in junk) <= 0.25
