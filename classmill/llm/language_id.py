@@ -1,12 +1,14 @@
 """Language identification: the Kneser-Ney character model with the lowest cross-entropy per character wins.
 
-Rejection is calibrated on text that the models have not seen. A snippet from the middle of every long enough training
-document is held back. The snippets' cross-entropies under their own language say how high one may plausibly be, and
-the temperature under which they are classified best turns cross-entropies into probabilities.
+The models learn from all labelled text. Rejection is calibrated with trial models, from which some long documents are
+held back whole, and a snippet from the middle of all other long ones. Their cross-entropies under their own language
+say how high one may plausibly be in a long and in a short text, and the temperature under which the snippets are
+classified best turns cross-entropies into probabilities.
 """
 
 import uuid
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from classmill.llm.kneser_ney import CharacterModels, fit_character_models
 from classmill.llm.tasks import whole_text
+from classmill.plans.lineage import run_together
 
 UNDETERMINED = "und"
 SNIPPET_CHARS = 64
@@ -21,6 +24,10 @@ SNIPPET_CHARS = 64
 LEAST_SNIPPETS = 20
 # The least spread of cross-entropies, as a share of their median, so that uniform training text sets no tight limit.
 LEAST_SPREAD = 0.1
+LEAST_DOCUMENT_SPREAD = 0.05
+# One in so many long documents is held back whole. With too few of them, the snippets' limit holds for long texts too.
+HOLD_BACK_EVERY = 5
+LEAST_DOCUMENTS = 20
 # N-grams overlap, so the evidence of a text is overstated and never needs sharpening.
 TEMPERATURES = 2 ** np.arange(0, 7, 0.5)
 LEAST_SCORE = 0.5
@@ -28,11 +35,15 @@ LEAST_SCORE = 0.5
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Character models by language, with each language's usual cross-entropy and the excess that is tolerated."""
+    """Character models by language, with each language's usual cross-entropy and the excess that is tolerated.
+
+    That excess is `tolerated_bits` at the length of a snippet, and nears `long_tolerated_bits` as texts get longer.
+    """
 
     models: CharacterModels
     usual_bits: np.ndarray
     tolerated_bits: np.ndarray
+    long_tolerated_bits: np.ndarray
     temperature: float = 1.0
 
     @property
@@ -50,9 +61,10 @@ class LanguageIdentifier:
         def of_best(values: list, data_type: str = "double") -> Column:
             return F.get(F.lit(values).cast(f"array<{data_type}>"), best)
 
-        # The mean over a text that is shorter than a snippet varies more.
-        widening = F.sqrt(F.greatest(SNIPPET_CHARS / length, F.lit(1)))
-        limit = of_best(self.usual_bits.tolist()) + of_best(self.tolerated_bits.tolist()) * widening
+        # Of a text's variance, the part due to chance falls with its length, and the part due to its subject does not.
+        short, long = (of_best((each**2).tolist()) for each in (self.tolerated_bits, self.long_tolerated_bits))
+        chance = SNIPPET_CHARS / length
+        limit = of_best(self.usual_bits.tolist()) + F.sqrt(short * chance + long * F.greatest(1 - chance, F.lit(0)))
         return {
             "lang_pred": F.coalesce(of_best(self.languages, "string"), F.lit(UNDETERMINED)),
             "score": score,
@@ -75,29 +87,39 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn from the `text` and `lang` of all rows. Rows with a null lang, or without letters, teach nothing.
 
-    A text is rejected if its cross-entropy is over `tolerated_spreads` above the median of its language's snippets; a
-    spread is the distance from that median to the 84th percentile. Repeated rows count as often as they occur.
+    A text is rejected if its cross-entropy is over `tolerated_spreads` above the median of its language; a spread is
+    the distance from that median to the 84th percentile. With a text's length, the limit falls from that of snippets
+    to that of whole documents. Repeated rows count as often as they occur, and are held back together.
     `held_grams` bounds the n-grams that are broadcast; the others are joined, so it changes the plan and no result.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull()).withColumn("middle", (F.length("text") / 2).cast("int"))
     is_long = F.col("middle") >= 2 * SNIPPET_CHARS
     rest = F.when(is_long, F.overlay("text", F.lit(" "), "middle", SNIPPET_CHARS)).otherwise(F.col("text"))
-    models = fit_character_models(rows.withColumn("text", rest), order, held_grams)
+    is_held_back = is_long & (F.pmod(F.xxhash64("text"), F.lit(HOLD_BACK_EVERY)) == 0)
+    trial_rows = rows.where(~is_held_back).withColumn("text", rest)
+    fits = (partial(fit_character_models, texts, order, held_grams) for texts in (rows, trial_rows))
+    models, trial = run_together(rows.sparkSession, *fits)
     guessing = np.log2([max(model.n_symbols, 2) for model in models.held.by_language.values()])
-    identifier = LanguageIdentifier(models, guessing, guessing / 2)
-    if not identifier.languages:
+    identifier = LanguageIdentifier(models, guessing, guessing / 2, guessing / 2)
+    if not trial.held.by_language:
         return identifier
     # Words that the snippet's ends cut through are left out, unless the script has no spaces.
     snippet = F.regexp_replace(F.substring("text", F.col("middle"), SNIPPET_CHARS), r"\A\S{0,20}\s|\s\S{0,20}\z", "")
-    snippets = rows.where(is_long & F.col("lang").isin(identifier.languages)).select("lang", snippet.alias("text"))
-    return _calibrated(identifier, snippets, tolerated_spreads)
+    unseen = (
+        rows.where(is_long & F.col("lang").isin(list(trial.held.by_language)))
+        .withColumn("is_whole", F.explode(F.when(is_held_back, F.lit([False, True])).otherwise(F.lit([False]))))
+        .select("lang", "is_whole", F.when(F.col("is_whole"), F.col("text")).otherwise(snippet).alias("text"))
+    )
+    return _calibrated(identifier, trial, unseen, tolerated_spreads)
 
 
-def _calibrated(identifier: LanguageIdentifier, snippets: DataFrame, tolerated_spreads: float) -> LanguageIdentifier:
+def _calibrated(
+    identifier: LanguageIdentifier, trial: CharacterModels, unseen: DataFrame, tolerated_spreads: float
+) -> LanguageIdentifier:
     positions = {lang: position for position, lang in enumerate(identifier.languages)}
     bits = F.col("scores.bits")
-    own_bits = F.element_at(bits, F.array_position(F.lit(identifier.languages), F.col("lang")).cast("int"))
+    own_bits = F.element_at(bits, F.array_position(F.lit(list(trial.held.by_language)), F.col("lang")).cast("int"))
 
     def squared_error(temperature: Column) -> Column:
         """It is bounded, so a few wrong labels cannot drive the temperature up. Half the temperature squares odds."""
@@ -107,24 +129,37 @@ def _calibrated(identifier: LanguageIdentifier, snippets: DataFrame, tolerated_s
     # Rounding bounds the number of distinct values, which is what an exact percentile has to hold.
     cross_entropy = F.round(own_bits / F.col("scores.length"), 2)
     summaries = (
-        identifier.models.with_scores(snippets, "scores")
+        trial.with_scores(unseen, "scores")
         .withColumn("losses", F.transform(F.lit(TEMPERATURES.tolist()), squared_error))
-        .groupBy("lang")
+        .groupBy("lang", "is_whole")
         .agg(
             F.count(cross_entropy),
-            F.percentile(cross_entropy, [0.5, 0.84]),
+            F.percentile(cross_entropy, [0.5, 0.84, 0.99]),
             F.array(*(F.sum(F.col("losses")[index]) for index in range(len(TEMPERATURES)))),
         )
     )
     usual, tolerated, losses = identifier.usual_bits.copy(), identifier.tolerated_bits.copy(), 0 * TEMPERATURES
-    for lang, n_snippets, percentiles, own_losses in summaries.collect():
-        losses += own_losses
-        if n_snippets >= LEAST_SNIPPETS:
-            median, high = percentiles
+    long_limits = np.full(len(usual), np.inf)
+    for lang, is_whole, n_texts, percentiles, own_losses in summaries.collect():
+        if not is_whole:
+            losses += own_losses
+        if n_texts < (LEAST_DOCUMENTS if is_whole else LEAST_SNIPPETS):
+            continue
+        median, high, tail = percentiles
+        if is_whole:
+            # Quotations and code give documents a longer tail than their spread suggests.
+            spread = max(high - median, LEAST_DOCUMENT_SPREAD * median)
+            long_limits[positions[lang]] = median + max(tolerated_spreads * spread, 2 * (tail - median))
+        else:
             usual[positions[lang]] = median
             tolerated[positions[lang]] = tolerated_spreads * max(high - median, LEAST_SPREAD * median)
-    temperature = float(TEMPERATURES[losses.round(6).argmin()])
-    return replace(identifier, usual_bits=usual, tolerated_bits=tolerated, temperature=temperature)
+    return replace(
+        identifier,
+        usual_bits=usual,
+        tolerated_bits=tolerated,
+        long_tolerated_bits=(long_limits - usual).clip(0, tolerated),
+        temperature=float(TEMPERATURES[losses.round(6).argmin()]),
+    )
 
 
 def _scored(docs: DataFrame, identifier: LanguageIdentifier) -> tuple[DataFrame, str]:

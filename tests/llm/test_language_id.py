@@ -103,6 +103,19 @@ def test_foreign_texts_get_a_learned_language_but_are_rejected(scattered, identi
         assert row["lang_pred"] in SYLLABLES and row["rejected"]
 
 
+def test_the_limit_narrows_for_long_texts_and_all_text_is_learned(spark):
+    rows = [(seed, prose(seed, 90), "aa") for seed in range(200)]
+    identifier = language_id.fit_identifier(documents(spark, rows))
+    # A nearby language, made up for the test: every sixth word is spelled backwards.
+    nearby = " ".join(word if n % 6 else word[::-1] for n, word in enumerate(prose(500, 1000).split()))
+    foreign, *own = identified(spark, identifier, [nearby, *(prose(1000 + n, n) for n in (*range(3, 99), 50_000))])
+    assert foreign["cross_entropy"] < identifier.usual_bits[0] + identifier.tolerated_bits[0]
+    assert foreign["rejected"] and not any(row["rejected"] for row in own)
+    counts, asked = Counter(gram for row in rows for gram in grams_of(row[1], 4)), grams_of("the stand", 4)
+    expected = [-math.log2(textbook_probability(counts, gram)) for gram in asked]
+    assert identifier.models.held.by_language["aa"].bits(as_points(asked)) == pytest.approx(expected, abs=1e-4)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = language_id.fit_identifier(documents(spark, [(1, prose(1, 30), lang) for lang in ("zz", "mm")]))
     assert [(row["lang_pred"], row["score"]) for row in identified(spark, twins, [prose(2, 30)])] == [("mm", 0.5)]
