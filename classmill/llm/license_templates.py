@@ -1,4 +1,4 @@
-"""The wordings that license scans look for: common one-line notices, and the standard headers of public licenses."""
+"""The wordings that license scans look for: common notices and headers, and each license's title and a passage."""
 
 from typing import NamedTuple
 
@@ -16,13 +16,40 @@ class License(NamedTuple):
 TERMS = ["public_domain", "permissive", "copyleft", "restricted", "reserved"]
 
 
-def _gnu(name: str, title: str, version: str) -> License:
+# Of each text, a passage that the others of its family lack.
+GNU_PASSAGES = {
+    "GPL-2.0": (
+        "(Some other Free Software Foundation software is covered by the GNU Lesser General Public License instead.) "
+        "You can apply it to your programs, too."
+    ),
+    "GPL-3.0": (
+        "Finally, every program is threatened constantly by software patents. States should not allow patents to "
+        "restrict development and use of software on general-purpose computers"
+    ),
+    "LGPL-2.1": (
+        "This license, the Lesser General Public License, applies to some specially designated software "
+        "packages--typically libraries"
+    ),
+    "LGPL-3.0": (
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+        "the GNU General Public License, supplemented by the additional permissions listed below."
+    ),
+    "AGPL-3.0": (
+        "a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation "
+        "with the community in the case of network server software."
+    ),
+}
+
+
+def _gnu(name: str, title: str, version: str, date: str) -> License:
     wordings = (
         f"licensed under the GNU {title}, version {version}",
         f"SPDX-License-Identifier: {name}",
         f"is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as published "
         f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
         "version.",
+        f"GNU {title}, Version {version}, {date}",
+        GNU_PASSAGES[name],
     )
     return License(name, "GNU", "copyleft", wordings)
 
@@ -32,6 +59,13 @@ def _creative_commons(code: str, title: str, terms: str) -> License:
         f"licensed under CC {code} 4.0",
         f"licensed under a Creative Commons {title} 4.0 International License",
         f"SPDX-License-Identifier: CC-{code}-4.0",
+        f"terms and conditions of this Creative Commons {title} 4.0 International Public License",
+        # These are so short that the notice of another version falls below the threshold.
+        f"{title} 4.0 International",
+        f"Creative Commons {title} 4.0 License",
+        f"{title} License 4.0",
+        f"CC {code} 4.0",
+        f"/licenses/{code.lower()}/4.0/",
     )
     return License(f"CC-{code}-4.0", "CC", terms, wordings)
 
@@ -56,6 +90,7 @@ LICENSES = (
         (
             "under the MIT License",
             "SPDX-License-Identifier: MIT",
+            "The MIT License (MIT)",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             'associated documentation files (the "Software"), to deal in the Software without restriction, including '
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
@@ -66,11 +101,35 @@ LICENSES = (
         "Apache-2.0",
         "Apache",
         "permissive",
-        ("under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"),
+        (
+            "under the Apache License, Version 2.0",
+            "SPDX-License-Identifier: Apache-2.0",
+            "Apache License, Version 2.0, January 2004",
+            '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by '
+            "Sections 1 through 9 of this document.",
+        ),
+    ),
+    License(
+        "BSD-2-Clause",
+        "BSD",
+        "permissive",
+        (
+            BSD_CONDITIONS,
+            "SPDX-License-Identifier: BSD-2-Clause",
+            "BSD 2-Clause License",
+            'BSD 2-Clause "Simplified" License',
+        ),
     ),
-    License("BSD-2-Clause", "BSD", "permissive", (BSD_CONDITIONS, "SPDX-License-Identifier: BSD-2-Clause")),
     License(
-        "BSD-3-Clause", "BSD", "permissive", (BSD_CONDITIONS + BSD_ENDORSEMENT, "SPDX-License-Identifier: BSD-3-Clause")
+        "BSD-3-Clause",
+        "BSD",
+        "permissive",
+        (
+            BSD_CONDITIONS + BSD_ENDORSEMENT,
+            "SPDX-License-Identifier: BSD-3-Clause",
+            "BSD 3-Clause License",
+            'BSD 3-Clause "New" or "Revised" License',
+        ),
     ),
     License(
         "ISC",
@@ -78,6 +137,8 @@ LICENSES = (
         "permissive",
         (
             "SPDX-License-Identifier: ISC",
+            "under the ISC License",
+            "ISC License (ISC)",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
         ),
@@ -86,25 +147,48 @@ LICENSES = (
         "MPL-2.0",
         "MPL",
         "copyleft",
-        ("subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
+        (
+            "subject to the terms of the Mozilla Public License, v. 2.0",
+            "SPDX-License-Identifier: MPL-2.0",
+            "Mozilla Public License Version 2.0",
+            '"Covered Software" means Source Code Form to which the initial Contributor has attached the notice in '
+            "Exhibit A, the Executable Form of such Source Code Form",
+        ),
     ),
-    _gnu("GPL-2.0", "General Public License", "2"),
-    _gnu("GPL-3.0", "General Public License", "3"),
-    _gnu("LGPL-2.1", "Lesser General Public License", "2.1"),
-    _gnu("LGPL-3.0", "Lesser General Public License", "3"),
-    _gnu("AGPL-3.0", "Affero General Public License", "3"),
+    _gnu("GPL-2.0", "General Public License", "2", "June 1991"),
+    _gnu("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    _gnu("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    _gnu("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    _gnu("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
     _creative_commons("BY", "Attribution", "permissive"),
     _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
     _creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
     _creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
     _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
     _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
-    License("CC0-1.0", "CC0", "public_domain", ("CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0")),
+    License(
+        "CC0-1.0",
+        "CC0",
+        "public_domain",
+        (
+            "CC0 1.0 Universal",
+            "SPDX-License-Identifier: CC0-1.0",
+            "/publicdomain/zero/1.0/",
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and "
+            "surrenders all of Affirmer's Copyright and Related Rights",
+        ),
+    ),
     License(
         "Unlicense",
         "Unlicense",
         "public_domain",
-        ("This is free and unencumbered software released into the public domain.",),
+        (
+            "This is free and unencumbered software released into the public domain.",
+            "SPDX-License-Identifier: Unlicense",
+            "under the Unlicense",
+            "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in "
+            "source code form or as a compiled binary",
+        ),
     ),
     License("All-Rights-Reserved", "Reserved", "reserved", ("All rights reserved.",)),
 )

@@ -52,6 +52,23 @@ def test_containment_is_exact_and_the_strictest_terms_count(cases, scanned):
     assert by_id[1004] == ("reserved", 1.0) and by_id[None] == ("none", None)
 
 
+def test_titles_passages_and_common_notices_name_their_license_alone(spark):
+    stated = {
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["GPL-3.0"],
+        "Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/": ["Apache-2.0"],
+        '1. Definitions.\n"License" shall mean the terms and conditions for use, reproduction,\nand distribution as '
+        "defined by Sections 1 through 9 of this document.": ["Apache-2.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA-4.0"],
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": ["CC-BY-NC-SA-4.0"],
+        "Photo: CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "https://creativecommons.org/licenses/by-nc-sa/3.0/": [],
+        "under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License": [],
+    }
+    found = rows_of(licenses.scan_licenses(documents(spark, enumerate(stated))))
+    assert {list(stated)[row["doc_id"]]: row["licenses"] for row in found} == stated
+
+
 def test_a_wording_too_short_for_the_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="might miss 'MIT License'"):
         licenses.scan_licenses(documents(spark, []), [License("MIT", "MIT", "permissive", ("MIT License",))])
