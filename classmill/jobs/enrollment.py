@@ -13,11 +13,11 @@ from classmill.operators.decks import MEDIA_KEY
 from classmill.operators.quarantine import accepted, quarantined
 from classmill.plans.lineage import materialize, run_together
 from classmill.plans.skew import spread
-from classmill.reports import pages, sheets, workbooks
+from classmill.reports import pages, sheets
 from classmill.sinks.output import Output
 from classmill.sources.folders import scan_saved_media, scan_saved_pages
 
-DECK_FORMATS = ("csv", "html", "xlsx")
+DECK_FORMATS = ("csv", "html")
 RECORD_COLUMNS = [*ROW_KEY, "first_name", "last_name", "full_name", "class_year", "image_src", "image_dst"]
 
 
@@ -133,11 +133,8 @@ def _publish_decks(
     intake, output = _take_in(raw_pages), Output(spark, out_dir)
     cards = materialize(decks.deck_cards(intake.students, media_files))
     photos = materialize(decks.deck_photos(cards, media_files))
-    files, documents = decks.photo_files(spread(photos, "page_id")), {}
-    if deck_format == "xlsx":
-        files = files.unionByName(workbooks.deck_workbooks(cards))
-    else:
-        documents["decks"] = sheets.deck_sheets(cards) if deck_format == "csv" else pages.contact_sheets(cards)
+    files = decks.photo_files(spread(photos, "page_id"))
+    documents = {"decks": sheets.deck_sheets(cards) if deck_format == "csv" else pages.contact_sheets(cards)}
     without_photo = cards.where(~F.col("has_photo")).select("page_id", "card_no", "full_name", "image_src")
     tables = {"quarantine": intake.quarantine, "without_photo": without_photo}
     run_together(
@@ -157,7 +154,7 @@ def flashcard_deck(
     deck_format: str = "csv",
     delete: bool = False,
 ) -> DataFrame:
-    """Make a flashcard deck of names and photos from each saved class list, as `csv`, `html` or `xlsx`.
+    """Make a flashcard deck of names and photos from each saved class list, as `csv` or `html`.
 
     Returns the cards. Each deck and its folder of photos go to `decks/<page id>`, and the tables `quarantine` and
     `without_photo` list what needs attention. The table `deck_media` is updated as by `deck_media_sync`; `delete`

@@ -1,12 +1,9 @@
 """The files and tables that jobs write, read back with the standard library."""
 
-import io
 import json
 import re
-import zipfile
 from html import escape, unescape
 from urllib.parse import unquote
-from xml.etree import ElementTree
 
 import pytest
 
@@ -197,25 +194,10 @@ def test_flashcard_decks_and_their_photos(spark, awkward):
     assert_same_rows(written_table(spark, folder / "without_photo"), [card for card in cards if not card.has_photo])
 
 
-def test_flashcard_workbooks(spark, awkward, tmp_path):
-    def lines(content):
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-        return [
-            ["".join(cell.itertext()) for cell in row]
-            for row in parts["xl/worksheets/sheet1.xml"].iterfind(".//{*}row")
-        ]
-
-    flashcard_deck(spark, awkward.data_dir, tmp_path, deck_format="xlsx")
-    written = {
-        name: lines(content) for name, content in files_below(tmp_path / "decks").items() if name.endswith(".xlsx")
-    }
-    assert written == deck_lines(awkward, "xlsx")
-
-
-def test_an_unknown_deck_format_is_refused(spark, awkward):
+@pytest.mark.parametrize("deck_format", ["pdf", "xlsx"])
+def test_an_unknown_deck_format_is_refused(spark, awkward, deck_format):
     with pytest.raises(ValueError, match="Unknown deck format"):
-        flashcard_deck(spark, awkward.data_dir, deck_format="pdf")
+        flashcard_deck(spark, awkward.data_dir, deck_format=deck_format)
 
 
 def test_contact_sheets_link_to_their_photos(awkward):
