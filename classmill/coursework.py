@@ -98,6 +98,11 @@ class Coursework(Tables):
         """The parsed notebooks."""
         return notebooks.parse_notebooks(self.notebook_files)
 
+    @cached_property
+    def notebook_texts(self) -> DataFrame:
+        """The notebooks, parsed only as far as it takes to find answers in them."""
+        return notebooks.parse_notebooks(self.notebook_files, columns=notebooks.TEXT_COLUMNS)
+
     @cached_property
     def prompts(self) -> DataFrame:
         """The prompts of the starter notebooks."""
@@ -106,12 +111,12 @@ class Coursework(Tables):
     @cached_property
     def answers(self) -> DataFrame:
         """Every student's answer, or lack of one, to every prompt."""
-        return answers.extract_answers(self.notebooks, self.prompts)
+        return answers.extract_answers(self.notebook_texts, self.prompts)
 
     @cached_property
     def survey_records(self) -> DataFrame:
         """The peer and self review records that count."""
-        return surveys.survey_records(surveys.parse_exports(spread(self["survey_exports"])))
+        return surveys.survey_records(surveys.parse_exports(self["survey_exports"]))
 
     @cached_property
     def saved_pages(self) -> DataFrame:

@@ -19,7 +19,7 @@ def enveloped(text: Column) -> Column:
 
 
 def parse_enveloped(text: Column) -> Column:
-    """Parse a text that fits a variant; `large_json` reads the others. See `is_whole` and `field`."""
+    """Parse a text that is within the limits of Spark's parser; null for any other. See `is_whole` and `field`."""
     return F.try_parse_json(enveloped(text))
 
 
@@ -33,6 +33,11 @@ def field(envelope: ColumnOrName, path: str, schema: str) -> Column:
     return F.try_variant_get(envelope, f"$[0]{path}", schema)
 
 
+def has_array(envelope: ColumnOrName, path: str) -> Column:
+    """Whether there is an array at the path. Read as booleans, its elements are not copied."""
+    return F.isnotnull(field(envelope, path, "array<boolean>"))
+
+
 def boolean_value(value: Column) -> Column:
     """The variant's value if it is a JSON boolean, else null. A cast would also accept `1` and `"yes"`."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
@@ -41,3 +46,8 @@ def boolean_value(value: Column) -> Column:
 def string_value(value: Column) -> Column:
     """The variant's value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def is_number(value: Column) -> Column:
+    """Whether the variant is a JSON number."""
+    return F.coalesce(F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))

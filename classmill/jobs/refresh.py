@@ -9,7 +9,6 @@ from classmill.coursework import Coursework
 from classmill.jobs.downloads import download_changed_files, written_store
 from classmill.operators import answers, notebooks, refresh
 from classmill.operators.answers import ANSWER_KEY
-from classmill.operators.quarantine import accepted
 from classmill.operators.trees import FILE_KEY
 from classmill.plans.lineage import materialize, run_together
 from classmill.sinks.output import Output
@@ -33,7 +32,7 @@ def refresh_answer_status(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
     store = written_store(data, output)
-    table, quarantine = output.table("answers", ANSWER_KEY), output.table("quarantine", FILE_KEY)
+    table, quarantine = output.table("answers", ANSWER_KEY), output.table("quarantine", [*FILE_KEY, "part"])
 
     def extract_given_store() -> None:
         if table.version is None:
@@ -48,8 +47,7 @@ def refresh_answer_status(spark: SparkSession, data_dir: str, out_dir: str | Non
     parsed = materialize(notebooks.parse_notebooks(changed.unionByName(unchanged)))
     old_statuses = table.read(matching=parsed.select(FILE_KEY))
     differences = materialize(refresh.answer_differences(old_statuses, _statuses(parsed)))
-    repaired = quarantine.read(matching=accepted(parsed).select(FILE_KEY))
-    quarantine.upsert(_unreadable(parsed), deleted=repaired, version=store.version)
+    quarantine.replace_groups(parsed.select(FILE_KEY), _unreadable(parsed), store.version)
     table.upsert(
         differences.where(F.isnotnull("new")).select(*ANSWER_KEY, "new.*"),
         deleted=differences.where(F.isnull("new")),

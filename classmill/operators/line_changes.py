@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from classmill.functions.hashes import digest
 from classmill.operators.notebooks import SUFFIX, TEMPLATE_KEY, of_students, parse_notebooks, templates
+from classmill.operators.quarantine import accepted
 from classmill.operators.trees import FILE_KEY
 from classmill.plans.lineage import materialize, with_computed
+from classmill.plans.pieces import joined_pieces
 from classmill.plans.skew import lookup_join
 from classmill.plans.subsequence import common_lengths
 
@@ -18,20 +20,16 @@ def _lines(text: Column) -> Column:
 
 def _described(files: DataFrame) -> DataFrame:
     """Each file's `digest` and `lines`, which are null if it is binary. A readable notebook has those of its cells."""
-
-    def plain_lines(content: str) -> Column:
-        text = F.col(content).cast("string")
-        return _lines(F.when(~text.contains("\0"), F.try_validate_utf8(text)))
-
-    hashed = digest("content").alias("digest")
-    of_cells = F.when(F.isnull("rejection"), F.flatten(F.transform("texts", _lines)))
-    notebooks = parse_notebooks(files, carried=[hashed])
-    others = files.where(~F.col("path").endswith(SUFFIX)).select("*", hashed)
-    columns = [*FILE_KEY, "digest", "lines"]
+    notebooks = materialize(parse_notebooks(files, carried=[digest("content").alias("digest")], columns=["texts"]))
+    rejected = notebooks.where(F.isnotnull("rejection")).groupBy(*FILE_KEY)
+    others = files.where(~F.col("path").endswith(SUFFIX)).select(*FILE_KEY, "content")
+    others = others.union(rejected.agg(joined_pieces("rejection.part", "rejection.raw")))
+    text, columns = F.col("content").cast("string"), [*FILE_KEY, "digest", "lines"]
+    plain_lines = _lines(F.when(~text.contains("\0"), F.try_validate_utf8(text)))
     return (
-        with_computed(notebooks, "lines", of_cells.otherwise(plain_lines("rejection.raw")))
+        with_computed(accepted(notebooks), "lines", F.flatten(F.transform("texts", _lines)))
         .select(columns)
-        .union(with_computed(others, "lines", plain_lines("content")).select(columns))
+        .union(with_computed(others.withColumn("digest", digest("content")), "lines", plain_lines).select(columns))
     )
 
 
@@ -41,9 +39,10 @@ def starter_line_changes(files: DataFrame) -> DataFrame:
     `n_kept` is the length of a longest common subsequence of the two files' lines. The counts are null if either file
     `is_binary`: not UTF-8, or holding a NUL byte.
     """
+    described = _described(files)
     # Written out, the starter files show Spark their true size. If it can broadcast them, no student file has to move.
-    starters = materialize(_described(templates(files)).select(*TEMPLATE_KEY, F.struct("digest", "lines").alias("old")))
-    paired = lookup_join(_described(of_students(files)), starters, TEMPLATE_KEY, "left")
+    starters = materialize(templates(described).select(*TEMPLATE_KEY, F.struct("digest", "lines").alias("old")))
+    paired = lookup_join(of_students(described), starters, TEMPLATE_KEY, "left")
     is_new = F.isnull("old")
     is_binary = F.isnull("lines") | (~is_new & F.isnull("old.lines"))
     n_kept = common_lengths(F.when(~is_new, F.col("lines")), F.col("old.lines"))

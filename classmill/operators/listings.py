@@ -1,16 +1,25 @@
 """Saved API responses that list an organization's repos, and the repos in them that were made from templates."""
 
+from collections.abc import Iterator
+from functools import cache, partial
+from itertools import accumulate, groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from classmill.functions import json_text, large_json
+from classmill.functions import json_scan, json_text
+from classmill.functions.json_scan import Shape, Value, elements, member
 from classmill.functions.times import parse_instant, written_offset_minutes
 from classmill.operators.commits import is_student_email
-from classmill.operators.quarantine import accepted, rejection
-from classmill.plans.lineage import materialize, with_computed
+from classmill.operators.json_inputs import JsonFormat, parse_documents
+from classmill.operators.quarantine import accepted
+from classmill.plans.lineage import materialize
 from classmill.plans.skew import last_per_key, lookup_join, with_group_totals
 
 NODES_PATH = ["data", "organization", "repositories", "nodes"]
+# A scan first checks the whole page and finds where its nodes lie. It opens them only if the page is accepted.
+PAGE_SHAPE = {"errors": [{}], "data": {"organization": {"repositories": {"nodes": [None]}}}}
 NODE_SCHEMA = """struct<
     name: string,
     nameWithOwner: string,
@@ -34,42 +43,41 @@ CATALOG_COLUMNS = ["repo", "name", "template_of", "readme", "n_commits", "listin
 def parse_listings(pages: DataFrame) -> DataFrame:
     """Each page's `nodes`, or its `rejection`. A page that reports errors is rejected even if it has data.
 
-    A page that is too large for a variant goes to a slower parser, with the same results.
+    Any valid JSON is read, whatever its size. A large page has several rows, each with the place of its `first_node`.
     """
-    body, is_large, page = F.col("body"), large_json.is_large(F.col("body")), large_json.root("large")
-    parsed = with_computed(pages, "json", json_text.parse_enveloped(F.when(~is_large, body)))
-    parsed = with_computed(parsed, "large", large_json.parse(F.when(is_large, body)))
-    large_nodes = F.transform(
-        large_json.elements(large_json.member(page, *NODES_PATH)),
-        lambda node: F.from_json(large_json.as_json(node), NODE_SCHEMA, large_json.OPTIONS),
-    )
-    nodes = json_text.field("json", f".{'.'.join(NODES_PATH)}", f"array<{NODE_SCHEMA}>")
-    parsed = with_computed(parsed, "nodes", F.coalesce(nodes, large_nodes))
-    large_errors = F.filter(large_json.members(page), lambda entry: large_json.is_named(entry, "errors"))["value"]
-    errors = F.coalesce(
-        F.to_json(json_text.field("json", ".errors", "variant")),
-        F.try_element_at(F.transform(large_errors, large_json.as_json), F.lit(-1)),
-    )
-    messages = F.array_join(F.try_parse_json("errors").try_cast("array<struct<message: string>>")["message"], "; ")
-    is_whole = json_text.is_whole("json") | large_json.is_whole("large")
-    return with_computed(parsed, "errors", errors).select(
-        "listing_id",
-        "fetched_at",
-        "nodes",
-        rejection(
-            "listing",
-            "listing_id",
-            body,
-            (~is_whole, "unreadable", "the body is missing or is not valid JSON"),
-            (F.isnotnull("errors"), "errors", F.coalesce(messages, "errors")),
-            (F.isnull("nodes"), "no_nodes", "the response holds no list of repos"),
-        ),
-    )
+    return parse_documents(pages.select("listing_id", "fetched_at", "body"), "body", _format(), "listing_id")
+
+
+@cache
+def _format() -> JsonFormat:
+    path = f".{'.'.join(NODES_PATH)}"
+    is_usable = json_text.has_array("json", path) & F.isnull(json_text.field("json", ".errors", "variant"))
+    columns = {"nodes": json_text.field("json", path, f"array<{NODE_SCHEMA}>"), "first_node": F.lit(0)}
+    scanned = partial(_runs_of_nodes, json_scan.shape_of(DataType.fromDDL(NODE_SCHEMA)))
+    return JsonFormat("listing", is_usable, columns, PAGE_SHAPE, _problem, scanned)
+
+
+def _problem(page: Value) -> tuple[str, str] | None:
+    if (errors := member(page, "errors")) is not None:
+        messages = (json_scan.as_text(member(error, "message")) for error in elements(errors))
+        return "errors", "; ".join(filter(None, messages)) or json_scan.as_json(errors)
+    return None if isinstance(member(page, *NODES_PATH), list) else ("no_nodes", "the response holds no list of repos")
+
+
+def _runs_of_nodes(node_shape: Shape, page: Value, n_runs: int) -> Iterator[dict]:
+    """A scanned page's nodes in at most so many runs of about equal bytes. They are opened run by run."""
+    nodes = member(page, *NODES_PATH)
+    starts = list(accumulate(map(len, nodes), initial=0))
+    for _, run in groupby(range(len(nodes)), key=lambda number: starts[number] * n_runs // starts[-1]):
+        numbers = list(run)
+        opened = (json_scan.scan(nodes[number], node_shape) for number in numbers)
+        yield {"nodes": [json_scan.cast(node, node_shape) for node in opened], "first_node": numbers[0]}
 
 
 def repo_sightings(listings: DataFrame) -> DataFrame:
     """One row for every time that an accepted page lists a repo, with its commits, newest first, in `history`."""
-    nodes = accepted(listings).select("listing_id", "fetched_at", F.posexplode("nodes").alias("node_no", "node"))
+    nodes = accepted(listings).select("*", F.posexplode("nodes").alias("place", "node"))
+    nodes = nodes.withColumn("node_no", F.col("first_node") + F.col("place"))
     history = F.col("node.ref.target.history.edges.node")
     return nodes.select(
         F.col("node.nameWithOwner").alias("repo"),

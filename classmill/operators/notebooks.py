@@ -1,21 +1,22 @@
-"""Notebook files, parsed in the JVM.
+"""Notebook files.
 
-A parsed notebook stays one row, with its cells in parallel arrays. Finding answers then needs no shuffle of
-cells, and Spark computes only the arrays that a job reads.
+A parsed notebook stays one row, with its cells in parallel arrays and without its outputs. Finding answers then needs
+no shuffle of cells.
 """
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions import json_text, large_json
-from classmill.functions.columns import aliased
-from classmill.operators.quarantine import accepted, rejection
+from classmill.functions import json_scan, json_text
+from classmill.functions.json_scan import Value, elements, member
+from classmill.operators.json_inputs import JsonFormat, parse_documents
+from classmill.operators.quarantine import accepted
 from classmill.operators.submissions import ORIGIN
 from classmill.operators.trees import FILE_KEY
-from classmill.plans.lineage import with_computed
 
 SUFFIX = ".ipynb"
 TEMPLATE_KEY = ["assignment_id", "path"]
@@ -26,7 +27,15 @@ POLL_HEADING = r"(?id)\A#+ .*(poll|Notes for the Instructors|Reading Journal Fee
 
 CELL_FLAGS = ["is_question", "is_poll", "is_optional", "allow_multi_cell"]
 METADATA_SCHEMA = f"struct<problem: variant, {', '.join(f'{flag}: variant' for flag in CELL_FLAGS)}>"
+OUTPUT_SCHEMA = "struct<output_type: string, ename: variant, evalue: variant>"
 OBJECT_SCHEMA = "map<string, variant>"
+# The outputs are only counted, so a scan does not look into them.
+NOTEBOOK_SHAPE = {"cells": [{"source": [None], "metadata": {}, "outputs": [None]}]}
+
+# What it takes to find answers, to find prompts as well, and to write notebooks again.
+TEXT_COLUMNS = ("cell_types", "texts")
+CELL_COLUMNS = (*TEXT_COLUMNS, "metadata")
+JSON_COLUMNS = ("cell_json", "other_fields", "output_counts")
 
 
 def notebook_files(files: DataFrame) -> DataFrame:
@@ -44,97 +53,85 @@ def of_students(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("login") != ORIGIN)
 
 
-def parse_notebooks(files: DataFrame, with_json: bool = False, carried: Sequence[Column] = ()) -> DataFrame:
-    """Each notebook's `cell_types`, `texts` and `metadata`, or its `rejection`, with the `carried` columns.
+def parse_notebooks(
+    files: DataFrame, with_json: bool = False, carried: Sequence[Column] = (), columns: Sequence[str] = CELL_COLUMNS
+) -> DataFrame:
+    """The wanted `columns` of each notebook, or its `rejection`, with the `carried` columns.
 
-    `with_json` fills in what it takes to write notebooks again: `cell_json` with outputs emptied, the top-level
-    `other_fields` as a JSON object, and `output_counts`, the number of outputs that each cell had. A notebook that
-    is too large for a variant goes to a slower parser, with the same results.
+    There are `cell_types`, `texts`, `metadata` (the known flags and `problem`) and `runs` (whether a cell `was_run`,
+    and the `name` and `text` of its first `error`). `with_json` adds `cell_json` with outputs emptied, the top-level
+    `other_fields` as a JSON object, and `output_counts`, the number of outputs that each cell had. Any valid JSON is
+    read, whatever its size.
     """
-    text, is_large = F.try_validate_utf8(F.col("content").cast("string")), large_json.is_large(F.col("content"))
-    parsed = with_computed(notebook_files(files), "json", json_text.parse_enveloped(F.when(~is_large, text)))
-    parsed = with_computed(parsed, "large", large_json.parse(F.when(is_large, text)))
-    parsed = with_computed(parsed, "sources", _of_each_cell("source", "variant"))
-    parsed = with_computed(parsed, "cells", large_json.elements(large_json.member(large_json.root("large"), "cells")))
-    small, large = _variant_columns(with_json), _large_columns(with_json)
-    columns = {"cell_json": F.lit(None).cast("array<string>")}
-    columns |= {name: F.coalesce(small[name], large[name]) for name in small}
-    return parsed.select(
-        *FILE_KEY,
-        "saved_at",
-        *carried,
-        *aliased(columns),
-        rejection(
-            "notebook",
-            "assignment_id",
-            F.col("content"),
-            (~json_text.is_whole("json") & ~large_json.is_whole("large"), "unreadable", "not valid UTF-8 JSON"),
-            (F.isnull("sources") & F.isnull("cells"), "no_cells", "the JSON has no array of cells"),
-            item=F.concat_ws("/", "login", "path"),
-        ),
-    )
+    columns = (*columns, *JSON_COLUMNS * with_json)
+    inputs = notebook_files(files).select(*FILE_KEY, "saved_at", *carried, "content")
+    parsed = parse_documents(inputs, "content", _format(columns), "assignment_id", F.concat_ws("/", "login", "path"))
+    return parsed if with_json else parsed.withColumn("cell_json", F.lit(None).cast("array<string>"))
+
+
+@cache
+def _format(columns: tuple[str, ...]) -> JsonFormat:
+    parsed = {name: READINGS[name].of_variant() for name in columns}
+    has_cells = json_text.has_array("json", ".cells")
+    scanned = partial(_scanned_rows, {name: READINGS[name].of_scan for name in columns})
+    return JsonFormat("notebook", has_cells, parsed, NOTEBOOK_SHAPE, _problem, scanned)
+
+
+def _problem(notebook: Value) -> tuple[str, str] | None:
+    return None if isinstance(member(notebook, "cells"), list) else ("no_cells", "the JSON has no array of cells")
+
+
+def _scanned_rows(readings: dict[str, Callable], notebook: dict, n_pieces: int) -> list[dict]:
+    return [{name: read(notebook) for name, read in readings.items()}]
+
+
+def _cells(data_type: str) -> Column:
+    return json_text.field("json", ".cells", f"array<{data_type}>")
 
 
 def _of_each_cell(name: str, data_type: str) -> Column:
-    return json_text.field("json", ".cells", f"array<struct<{name}: {data_type}>>")[name]
+    return _cells(f"struct<{name}: {data_type}>")[name]
+
+
+def _for_each_cell(read: Callable[[Value], object]) -> Callable[[dict], list]:
+    return lambda notebook: [read(cell) for cell in notebook["cells"]]
 
 
-def _source_text(source: Column) -> Column:
+def _text(source: Column) -> Column:
     return F.coalesce(F.array_join(source.try_cast("array<string>"), ""), json_text.string_value(source), F.lit(""))
 
 
-@cache
-def _variant_columns(with_json: bool) -> dict[str, Column]:
-    columns = {
-        "cell_types": _of_each_cell("cell_type", "string"),
-        "texts": F.transform("sources", _source_text),
-        "metadata": _of_each_cell("metadata", "variant"),
-    }
-    if not with_json:
-        return columns
-    outputs = _of_each_cell("outputs", "array<variant>")
-    top_level = json_text.field("json", "", OBJECT_SCHEMA)
-    return columns | {
-        "cell_json": F.transform(json_text.field("json", ".cells", "array<variant>"), _without_outputs),
-        "other_fields": F.to_json(F.map_filter(top_level, lambda name, _: name != "cells")),
-        "output_counts": F.transform(outputs, lambda of_cell: F.zeroifnull(F.array_size(of_cell))),
-    }
+def _scanned_text(cell: Value) -> str:
+    source = member(cell, "source")
+    return json_scan.string_value(source) or "".join(json_scan.as_text(line) or "" for line in elements(source))
 
 
-@cache
-def _large_columns(with_json: bool) -> dict[str, Column]:
-    def of_each_cell(name: str) -> Column:
-        return F.transform("cells", lambda cell: large_json.member(cell, name))
-
-    def source_text(source: Column) -> Column:
-        lines = F.transform(large_json.elements(source), large_json.as_text)
-        return F.coalesce(F.array_join(lines, ""), large_json.string_value(source), F.lit(""))
-
-    def known_metadata(metadata: Column) -> Column:
-        known = F.filter(large_json.members(metadata), lambda entry: large_json.is_named(entry, "problem", *CELL_FLAGS))
-        return F.try_parse_json(large_json.object_json(known))
-
-    def emptied(entry: Column) -> Column:
-        return entry.withField("value", F.when(large_json.is_named(entry, "outputs"), "[]").otherwise(entry["value"]))
-
-    def without_outputs(cell: Column) -> Column:
-        fields = F.transform(large_json.members(cell), emptied)
-        return F.coalesce(large_json.object_json(fields), large_json.as_json(cell))
-
-    columns = {
-        "cell_types": F.transform(of_each_cell("cell_type"), large_json.as_text),
-        "texts": F.transform(of_each_cell("source"), source_text),
-        "metadata": F.transform(of_each_cell("metadata"), known_metadata),
-    }
-    if not with_json:
-        return columns
-    outputs = F.transform(of_each_cell("outputs"), large_json.elements)
-    top_level = large_json.members(large_json.root("large"))
-    return columns | {
-        "cell_json": F.transform("cells", without_outputs),
-        "other_fields": large_json.object_json(F.filter(top_level, lambda entry: ~large_json.is_named(entry, "cells"))),
-        "output_counts": F.transform(outputs, lambda of_cell: F.zeroifnull(F.array_size(of_cell))),
-    }
+def _metadata(stored: Column) -> Column:
+    flags = (json_text.boolean_value(stored[flag]).alias(flag) for flag in CELL_FLAGS)
+    return F.struct(json_text.string_value(stored["problem"]).alias("problem"), *flags)
+
+
+def _scanned_metadata(cell: Value) -> dict:
+    flags = {flag: json_scan.boolean_value(member(cell, "metadata", flag)) for flag in CELL_FLAGS}
+    return {"problem": json_scan.string_value(member(cell, "metadata", "problem")), **flags}
+
+
+def _run(cell: Column) -> Column:
+    def described(error: Column) -> Column:
+        name, text = json_text.string_value(error["ename"]), json_text.string_value(error["evalue"])
+        return F.struct(name.alias("name"), text.alias("text"))
+
+    errors = F.transform(F.filter(cell["outputs"], lambda output: output["output_type"] == "error"), described)
+    return F.struct(json_text.is_number(cell["execution_count"]).alias("was_run"), F.get(errors, 0).alias("error"))
+
+
+def _scanned_run(cell: Value) -> dict:
+    errors = (
+        {"name": json_scan.string_value(output.get("ename")), "text": json_scan.string_value(output.get("evalue"))}
+        for output in (json_scan.scan(output, {}) for output in elements(member(cell, "outputs")))
+        if json_scan.string_value(member(output, "output_type")) == "error"
+    )
+    return {"was_run": json_scan.is_number(member(cell, "execution_count")), "error": next(errors, None)}
 
 
 def _without_outputs(cell: Column) -> Column:
@@ -146,6 +143,44 @@ def _without_outputs(cell: Column) -> Column:
     return F.when(has_outputs, F.to_json(fields)).otherwise(F.to_json(cell))
 
 
+def _scanned_without_outputs(cell: Value) -> str:
+    return json_scan.as_json(cell if member(cell, "outputs") is None else cell | {"outputs": []})
+
+
+class _Reading(NamedTuple):
+    """One column of a parsed notebook, as each of the two parsers makes it."""
+
+    of_variant: Callable[[], Column]
+    of_scan: Callable[[dict], object]
+
+
+READINGS = {
+    "cell_types": _Reading(
+        lambda: _of_each_cell("cell_type", "string"),
+        _for_each_cell(lambda cell: json_scan.as_text(member(cell, "cell_type"))),
+    ),
+    "texts": _Reading(lambda: F.transform(_of_each_cell("source", "variant"), _text), _for_each_cell(_scanned_text)),
+    "metadata": _Reading(
+        lambda: F.transform(_of_each_cell("metadata", METADATA_SCHEMA), _metadata), _for_each_cell(_scanned_metadata)
+    ),
+    "runs": _Reading(
+        lambda: F.transform(_cells(f"struct<execution_count: variant, outputs: array<{OUTPUT_SCHEMA}>>"), _run),
+        _for_each_cell(_scanned_run),
+    ),
+    "cell_json": _Reading(
+        lambda: F.transform(_cells("variant"), _without_outputs), _for_each_cell(_scanned_without_outputs)
+    ),
+    "other_fields": _Reading(
+        lambda: F.to_json(F.map_filter(json_text.field("json", "", OBJECT_SCHEMA), lambda name, _: name != "cells")),
+        lambda notebook: json_scan.as_json({name: value for name, value in notebook.items() if name != "cells"}),
+    ),
+    "output_counts": _Reading(
+        lambda: F.transform(_of_each_cell("outputs", "array<boolean>"), lambda own: F.zeroifnull(F.array_size(own))),
+        _for_each_cell(lambda cell: len(elements(member(cell, "outputs")))),
+    ),
+}
+
+
 # A notebook file is this text, its cells separated by commas, and `closing_json`.
 OPENING_JSON = '{"cells":['
 
@@ -177,16 +212,8 @@ def notebook_cells(notebooks: DataFrame) -> DataFrame:
         F.array_size("texts").alias("n_cells"),
         F.posexplode(F.arrays_zip("cell_types", "texts", "metadata")).alias("pos", "cell"),
     )
-    cells = with_computed(cells, "stored", F.col("cell.metadata").try_cast(METADATA_SCHEMA)).select(
-        *FILE_KEY,
-        "n_cells",
-        "pos",
-        F.col("cell.cell_types").alias("cell_type"),
-        F.col("cell.texts").alias("text"),
-        json_text.string_value(F.col("stored.problem")).alias("problem"),
-        *(json_text.boolean_value(F.col(f"stored.{flag}")).alias(flag) for flag in CELL_FLAGS),
-    )
-    return tag_cells(cells)
+    described = F.col("cell.cell_types").alias("cell_type"), F.col("cell.texts").alias("text"), "cell.metadata.*"
+    return tag_cells(cells.select(*FILE_KEY, "n_cells", "pos", *described))
 
 
 def tag_cells(cells: DataFrame) -> DataFrame:

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 
 def rejection(
-    source: str, input_id: str, raw: Column, *checks: tuple[Column, str, Column | str], item: Column | None = None
+    source: str,
+    input_id: str,
+    raw: Column,
+    *checks: tuple[Column, Column | str, Column | str],
+    item: Column | None = None,
+    part: Column | int = 0,
 ) -> Column:
     """Describe the first of the checks `(failed, reason, detail)` that failed; null if none did.
 
-    `item` tells apart inputs that share an id, and `raw` is the input itself, kept for whoever repairs it.
+    `item` tells apart inputs that share an id, and `raw` is the input itself, kept for whoever repairs it. An input
+    that is too large for one row is kept in several, which `part` counts from 0.
     """
     outcomes = [
         F.when(
@@ -26,6 +32,7 @@ def rejection(
                 (F.lit("") if item is None else item).alias("item"),
                 F.lit(reason).alias("reason"),
                 F.lit(detail).alias("detail"),
+                F.lit(part).alias("part"),
                 raw.cast("binary").alias("raw"),
             ),
         )
@@ -40,6 +47,6 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined(*parsed: DataFrame) -> DataFrame:
-    """`source`, `input_id`, `item`, `reason`, `detail` and `raw` of every row that the parsers rejected."""
+    """`source`, `input_id`, `item`, `reason`, `detail`, `part` and `raw` of all that the parsers rejected."""
     rejected = (rows.where(F.isnotnull("rejection")).select("rejection.*") for rows in parsed)
     return reduce(DataFrame.unionByName, rejected)

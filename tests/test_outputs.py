@@ -223,7 +223,7 @@ def test_contact_sheets_link_to_their_photos(awkward):
     ],
 )
 def test_unusable_inputs_are_quarantined(spark, awkward, job_name, source):
-    quarantine = written_table(spark, awkward.folder(job_name) / "quarantine").drop("detail", "raw")
+    quarantine = written_table(spark, awkward.folder(job_name) / "quarantine").drop("detail", "part", "raw")
     is_part = quarantine.reason.isin("field_count", "no_rater", "name")
     assert_same_rows(
         quarantine.where(~is_part), [row for row in awkward.expected("rejected_inputs") if row["source"] == source]
@@ -239,7 +239,8 @@ def test_jobs_that_read_part_of_an_input_quarantine_that_part(spark, awkward):
     }
     for job_name, rows in wanted.items():
         assert rows
-        assert_same_rows(written_table(spark, awkward.folder(job_name) / "quarantine").drop("detail", "raw"), rows)
+        quarantine = written_table(spark, awkward.folder(job_name) / "quarantine")
+        assert_same_rows(quarantine.drop("detail", "part", "raw"), rows)
 
 
 def test_the_quarantine_keeps_raw_inputs_and_error_messages(spark, awkward):

@@ -45,9 +45,10 @@ def test_joins_have_keys_and_python_runs_in_batches(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
 
 
-def test_a_notebook_is_parsed_once_and_in_the_jvm(plan_of):
+def test_a_notebook_is_read_and_parsed_once(plan_of):
     plan = plan_of("answer_status")
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("parseJson") == plan.count("scan_pieces(") == len(re.findall(r"\) \w*Python", plan)) == 1
+    assert len(re.findall("Location: .*stored_files", plan)) == 1
     assert "StringEndsWith(path,.ipynb)" in plan
 
 
