@@ -77,7 +77,7 @@ def rejected_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = No
         data.notebooks,
         data.rosters,
         sites.parse_site_lists(data["course_files"]),
-        surveys.read_exports(data["survey_exports"]),
+        surveys.checked_exports(data["survey_exports"]),
         data.class_lists,
     )
-    return Output(spark, out_dir).table("quarantine").replace(rejected).drop("raw")
+    return Output(spark, out_dir).table("quarantine").replace(rejected).where(F.col("part") == 0).drop("part", "raw")

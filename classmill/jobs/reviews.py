@@ -6,7 +6,6 @@ from classmill.coursework import Coursework
 from classmill.operators import peer_reviews, surveys
 from classmill.operators.quarantine import quarantined
 from classmill.plans.lineage import materialize
-from classmill.plans.skew import spread
 from classmill.reports.pages import survey_reports
 from classmill.sinks.output import Output
 from classmill.sources.folders import scan_survey_exports
@@ -25,8 +24,10 @@ ENTRY_COLUMNS = [
 
 
 def _parse(spark: SparkSession, data_dir: str, csv_dir: str | None, encoding: str) -> DataFrame:
-    exports = scan_survey_exports(spark, csv_dir) if csv_dir else spread(Coursework(spark, data_dir)["survey_exports"])
-    return materialize(surveys.parse_exports(exports, encoding))
+    if csv_dir:
+        whole, pieces = scan_survey_exports(spark, csv_dir, surveys.split_bytes(encoding), surveys.PIECE_BYTES)
+        return materialize(surveys.parse_split_exports(whole, pieces, encoding))
+    return materialize(surveys.parse_exports(Coursework(spark, data_dir)["survey_exports"], encoding))
 
 
 def _shared_records(spark: SparkSession, data_dir: str) -> DataFrame:

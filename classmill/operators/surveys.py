@@ -5,6 +5,7 @@ that need one row per answer. The texts of the questions are kept once per file,
 """
 
 import codecs
+import math
 from functools import reduce
 from operator import or_
 
@@ -15,15 +16,21 @@ from classmill.functions import csv_text
 from classmill.functions.columns import ColumnOrName
 from classmill.functions.text import concat, null_if_empty, utf8_text, without_byte_order_mark
 from classmill.operators.quarantine import accepted, rejection
-from classmill.plans.lineage import with_computed
+from classmill.plans.csv_chunks import record_chunks
+from classmill.plans.lineage import materialize, with_computed
+from classmill.plans.pieces import in_pieces
 from classmill.plans.ranking import top_n
-from classmill.plans.skew import lookup_join
+from classmill.plans.skew import lookup_join, spread
 
 ENCODING = "ISO-8859-1"
 # The columns that an export must have. The questions follow the last one.
 NEEDED_COLUMNS = ["surveyname", "eval_uname", "part_fname", "part_lname", "part_uname", "part_id"]
+# An export of more bytes is parsed by many tasks, in pieces of which a batch of 512 still fits an executor's memory.
+SPLIT_BYTES = 8 << 20
+PIECE_BYTES = 128 << 10
 
 EXPORT_COLUMNS = ["survey_id", "org", "file_name", "exported_at"]
+CHUNK_KEY = ["survey_id", "chunk_no"]
 RECORD_KEY = ["survey_id", "rater", "evaluatee"]
 ANSWER_COLUMNS = [
     *RECORD_KEY,
@@ -38,20 +45,53 @@ ANSWER_COLUMNS = [
 QUESTION_KEY = ["survey_id", "section", "question_pos"]
 
 
+def _is_utf8(encoding: str) -> bool:
+    return codecs.lookup(encoding).name == "utf-8"
+
+
 def _decoded(encoding: str) -> Column:
     """The text of `content`. Bytes that are not UTF-8 are replaced, so that one such file does not fail a job."""
-    if codecs.lookup(encoding).name == "utf-8":
-        return without_byte_order_mark(utf8_text("content"))
+    if _is_utf8(encoding):
+        text = utf8_text("content")
+        return F.when(F.col("chunk_no") == 0, without_byte_order_mark(text)).otherwise(text)
     return F.decode("content", encoding)
 
 
-def read_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """Each export's `text` and `header`, or its `rejection` if a needed column is missing."""
-    text, missing = _decoded(encoding), F.array_except(F.lit(NEEDED_COLUMNS), "header")
+def split_bytes(encoding: str) -> float:
+    """The size above which an export is split. That takes an encoding in which quotes and line ends are ASCII."""
+    return SPLIT_BYTES if '",\n'.encode(encoding) == b'",\n' else math.inf
+
+
+def _by_size(exports: DataFrame, encoding: str) -> tuple[DataFrame, DataFrame]:
+    """The exports that one task parses, and the pieces of the others."""
+    is_large = F.zeroifnull(F.octet_length("content")) > split_bytes(encoding)
+    exports = exports.select(*EXPORT_COLUMNS, "content")
+    return spread(exports.where(~is_large)), in_pieces(exports.where(is_large), "content", PIECE_BYTES)
+
+
+def _chunks(whole: DataFrame, pieces: DataFrame, encoding: str) -> tuple[DataFrame, DataFrame | None]:
+    """Runs of whole records with their export's `header` and `rejection`: one per whole export, and those of pieces."""
+    header = csv_text.header(_decoded(encoding))
+    missing = F.array_except(F.lit(NEEDED_COLUMNS), "header")
     lacks_columns = (F.array_size(missing) > 0, "columns", concat("missing columns: ", F.array_join(missing, ", ")))
-    return with_computed(exports, "header", csv_text.header(text)).select(
-        *EXPORT_COLUMNS, text.alias("text"), "header", rejection("survey", "survey_id", F.col("content"), lacks_columns)
-    )
+    verdict = rejection("survey", "survey_id", F.col("content"), lacks_columns, part=F.col("chunk_no"))
+    single = with_computed(whole.withColumn("chunk_no", F.lit(0)), "header", header).select("*", verdict)
+    if pieces.isEmpty():
+        return single, None
+    chunks = materialize(record_chunks(pieces, "survey_id", skips_mark=_is_utf8(encoding)))
+    headers = materialize(chunks.where(F.col("chunk_no") == 0).select("survey_id", header.alias("header")))
+    return single, _per_chunk(chunks, chunks.select(CHUNK_KEY).join(headers, "survey_id")).select("*", verdict)
+
+
+def _per_chunk(chunks: DataFrame, facts: DataFrame) -> DataFrame:
+    """Joined by export alone, all chunks of one would meet in a task. Written out, the facts show their true size."""
+    return chunks.join(materialize(facts), CHUNK_KEY)
+
+
+def checked_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
+    """Only the `rejection` of each export, or of each part of a large one, if a needed column is missing."""
+    checked = (rows.select("rejection") for rows in _chunks(*_by_size(exports, encoding), encoding) if rows is not None)
+    return reduce(DataFrame.union, checked)
 
 
 def _value(values: ColumnOrName, column: str) -> Column:
@@ -75,17 +115,49 @@ def _first_title(found: Column, line: Column) -> Column:
 def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """One row per record, with a `rejection` if it is dropped, and one per file with its `questions` or its rejection.
 
-    A later record of the same rater about the same evaluatee corrects an earlier one, which is left out. A file is
-    cut into lines before any of them is parsed, and the shuffle that finds corrections spreads a large file's
-    records over many tasks.
+    A later record of the same rater about the same evaluatee corrects an earlier one, which is left out. A large file
+    is cut into pieces at the scan and parsed by many tasks, with the same result.
     """
-    lines = F.filter(csv_text.records("text"), lambda line, index: (index > 0) & (line != ""))
-    files = with_computed(read_exports(exports, encoding), "lines", F.when(F.isnull("rejection"), lines))
-    rows = (
-        files.withColumn("survey_name", F.aggregate("lines", F.lit(None).cast("string"), _first_title))
-        # The file's own row is the one without a line.
-        .select("*", F.posexplode_outer(F.array_prepend("lines", F.lit(None).cast("string"))).alias("index", "line"))
+    return parse_split_exports(*_by_size(exports, encoding), encoding)
+
+
+def parse_split_exports(whole: DataFrame, pieces: DataFrame, encoding: str = ENCODING) -> DataFrame:
+    """`parse_exports` for some exports that come `whole`, and others that come as a row per `piece_no` and `piece`."""
+    single, several = _chunks(whole, pieces, encoding)
+    chunks = _with_lines(single, encoding).withColumn("first_index", F.lit(0))
+    if several is not None:
+        several = materialize(_with_lines(several, encoding).withColumn("n_lines", F.array_size("lines")))
+        in_export = Window.partitionBy("survey_id").orderBy("chunk_no")
+        all_chunks = in_export.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        places = several.select(
+            *CHUNK_KEY,
+            (F.sum("n_lines").over(in_export) - F.col("n_lines")).alias("first_index"),
+            F.first("survey_name", ignorenulls=True).over(all_chunks).alias("survey_name"),
+        )
+        chunks = chunks.unionByName(_per_chunk(several.drop("survey_name", "n_lines"), places))
+    rows = chunks.select("*", F.posexplode("lines").alias("place", "line"))
+    return _parse_records(rows.withColumn("index", F.col("first_index") + F.col("place")))
+
+
+def _with_lines(chunks: DataFrame, encoding: str) -> DataFrame:
+    """Replace each chunk's content by its unparsed `lines` and the first `survey_name` in them.
+
+    A null line stands for the file itself. It takes the header's place, and it is the only line of a rejected chunk.
+    """
+    is_first, own_line = F.col("chunk_no") == 0, F.array(F.lit(None).cast("string"))
+    found = F.filter(csv_text.records(_decoded(encoding)), lambda line, at: (~is_first | (at > 0)) & (line != ""))
+    lines = F.concat(F.slice(own_line, 1, is_first.cast("int")), found)
+    return with_computed(chunks, "lines", F.when(F.isnull("rejection"), lines).otherwise(own_line)).select(
+        *EXPORT_COLUMNS,
+        "chunk_no",
+        "header",
+        "rejection",
+        "lines",
+        F.aggregate("lines", F.lit(None).cast("string"), _first_title).alias("survey_name"),
     )
+
+
+def _parse_records(rows: DataFrame) -> DataFrame:
     item = concat("record ", F.col("index"))
     dropped = rejection("survey", "survey_id", F.col("line"), *_record_checks("values"), item=item)
     first_question = F.array_position("header", "part_id").cast("int") + 1
@@ -101,7 +173,8 @@ def parse_exports(exports: DataFrame, encoding: str = ENCODING) -> DataFrame:
         F.slice("values", first_question, F.array_size("values")).alias("answers"),
         F.coalesce("rejection", dropped).alias("rejection"),
     )
-    return top_n(records, [*RECORD_KEY, "rejection.item"], [F.desc("index")], 1, "age").drop("index", "age")
+    same_record = [*RECORD_KEY, "rejection.item", "rejection.part"]
+    return top_n(records, same_record, [F.desc("index")], 1, "age").drop("index", "age")
 
 
 def record_section() -> Column:

@@ -11,30 +11,35 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classmill import storage
 from classmill.functions.paths import base_name
 from classmill.functions.text import concat, utf8_text
+from classmill.plans.lineage import materialize
 
-LISTING_SCHEMA = "name string, is_folder boolean, modified_micros bigint"
+LISTING_SCHEMA = "name string, is_folder boolean, modified_micros bigint, n_bytes bigint"
 # A task hands over what it has read as soon as it holds this much.
 READ_BATCH_BYTES = 32 << 20
 
 
 def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFrame:
-    """`name` (the path below `root`) and `modified_at` of every file, at any depth.
+    """`name` (the path below `root`), `modified_at` and `n_bytes` of every file, at any depth.
 
     The folders found on each of the top `shared_levels` levels are dealt out among the tasks anew, so one
     large assignment is walked by many tasks.
     """
     uri = storage.qualified(spark, root)
     entries = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("name"), F.lit(True).alias("is_folder"), F.col("id").alias("modified_micros")
+        F.lit("").alias("name"),
+        F.lit(True).alias("is_folder"),
+        F.col("id").alias("modified_micros"),
+        F.col("id").alias("n_bytes"),
     )
     for level in range(shared_levels + 1):
         entries = _open_folders(entries, uri, recursive=level == shared_levels)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "name")
-    return entries.select("name", F.timestamp_micros("modified_micros").alias("modified_at"))
+    return entries.select("name", F.timestamp_micros("modified_micros").alias("modified_at"), "n_bytes")
 
 
 def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
@@ -52,6 +57,7 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
                     [info.path[len(root) :].lstrip("/") for info in found],
                     [not info.is_file for info in found],
                     [(info.mtime_ns or 0) // 1000 for info in found],
+                    [info.size or 0 for info in found],
                 ]
                 yield pa.record_batch(columns, schema=batch.schema)
 
@@ -60,22 +66,28 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
 
 def read_files(spark: SparkSession, root: str, name_pattern: str = "", shared_levels: int = 2) -> DataFrame:
     """`name`, `modified_at` and `content` of the files whose name contains a match of the regular expression."""
-    uri = storage.qualified(spark, root)
+    wanted = list_files(spark, root, shared_levels).where(F.col("name").rlike(name_pattern))
+    return _with_contents(wanted.drop("n_bytes"), root)
+
+
+def _with_contents(wanted: DataFrame, root: str, piece_bytes: int | None = None) -> DataFrame:
+    """Add the `content` of each row's file, or with `piece_bytes` only the piece with the row's `piece_no`."""
+    uri = storage.qualified(wanted.sparkSession, root)
 
     def add_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = storage.open_in_task(uri)
         for batch in batches:
             contents, held = [], 0
-            for end, name in enumerate(batch["name"].to_pylist(), start=1):
-                with system.open_input_stream(f"{base}/{name}", compression=None) as source:
-                    contents.append(source.read())
+            for end, row in enumerate(batch.drop_columns("modified_at").to_pylist(), start=1):
+                with system.open_input_file(f"{base}/{row['name']}") as source:
+                    source.seek(row["piece_no"] * piece_bytes if piece_bytes else 0)
+                    contents.append(source.read(piece_bytes))
                 held += len(contents[-1])
                 if held >= READ_BATCH_BYTES or end == batch.num_rows:
                     yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    wanted = list_files(spark, root, shared_levels).where(F.col("name").rlike(name_pattern))
-    return wanted.mapInArrow(add_contents, "name string, modified_at timestamp, content binary")
+    return wanted.mapInArrow(add_contents, StructType(list(wanted.schema)).add("content", "binary"))
 
 
 def scan_submissions(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
@@ -101,17 +113,33 @@ def _org() -> Column:
     return F.regexp_extract("name", r"\A([^/]*)/", 1).alias("org")
 
 
-def scan_survey_exports(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files in `root` or in `<root>/<org>`, in the shape of `survey_exports`."""
-    return read_files(spark, root, r"(?i)\.csv\z", shared_levels=1).select(
+def _as_exports(files: DataFrame, *columns: Column | str) -> DataFrame:
+    return files.select(
         _file_id(F.col("name")).alias("survey_id"),
         _org(),
         base_name("name").alias("file_name"),
         F.col("modified_at").alias("exported_at"),
-        "content",
+        *columns,
     )
 
 
+def scan_survey_exports(
+    spark: SparkSession, root: str, split_bytes: float, piece_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The CSV files in `root` or in `<root>/<org>`: those of up to `split_bytes`, and the pieces of the others.
+
+    The first have the shape of `survey_exports`, and the second `piece_no` and `piece` in place of the content. Each
+    piece is read on its own, so no task ever holds a large file.
+    """
+    found = materialize(list_files(spark, root, shared_levels=1).where(F.col("name").rlike(r"(?i)\.csv\z")))
+    is_large, last_piece = F.col("n_bytes") > split_bytes, F.floor((F.col("n_bytes") - 1) / piece_bytes).cast("int")
+    places = found.where(is_large).withColumn("piece_no", F.explode(F.sequence(F.lit(0), last_piece)))
+    cores = spark.sparkContext.defaultParallelism
+    whole = _with_contents(found.where(~is_large).repartition(cores, "name"), root)
+    pieces = _with_contents(places.repartition(cores, "name", "piece_no"), root, piece_bytes)
+    return _as_exports(whole, "content"), _as_exports(pieces, "piece_no", F.col("content").alias("piece"))
+
+
 def scan_course_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """The CSV and text files in `root` or in `<root>/<org>`, as `course_files` of one kind."""
     return read_files(spark, root, r"(?i)\.(csv|txt)\z", shared_levels=1).select(

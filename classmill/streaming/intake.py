@@ -132,7 +132,7 @@ def stream_survey_intake(
     }
 
     def write(batch: DataFrame, version: int) -> None:
-        parsed = materialize(surveys.parse_exports(spread(batch)))
+        parsed = materialize(surveys.parse_exports(batch))
         records = surveys.survey_records(parsed)
         ratings = peer_reviews.peer_ratings(records)
         new_raters = ratings.select(pair).distinct()
