@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from classmill.functions.columns import ColumnOrName, as_column
 from classmill.functions.times import format_instant
-from classmill.operators.trees import head_tree
+from classmill.operators.trees import head_entries, head_tree
 from classmill.plans.lineage import materialize
-from classmill.plans.skew import lookup_join, sifted
+from classmill.plans.skew import lookup_join, split_join
 
 # Build products, images and scratch files, which the file times report leaves out. Case matters.
 IGNORED_FILES = r"\.(bak|csv|exe|jff|jpe?g|JE?PG|png|pyc|svg)|~|\A(\.gitignore|FETCH_HEAD)"
@@ -26,9 +26,14 @@ def is_student_email(email: ColumnOrName) -> Column:
     return ~F.coalesce(F.array_contains("excluded_emails", as_column(email)), F.lit(False))
 
 
+def commits_of(commits: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Join each submission to all commits of its repo. Repeated rows stay."""
+    return split_join(commits, submissions, ["repo"], spread_by="seq")
+
+
 def authored_commits(commits: DataFrame, submissions: DataFrame) -> DataFrame:
     """Join each submission to the commits that its login authored in its repo. Repeated rows stay."""
-    return commits.withColumnRenamed("author_login", "login").join(submissions, ["repo", "login"])
+    return split_join(commits.withColumnRenamed("author_login", "login"), submissions, ["repo", "login"], "seq")
 
 
 def student_commits(commits: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -51,13 +56,12 @@ def file_mod_times(commits: DataFrame, submissions: DataFrame, ignored: str = IG
 def changed_files(touched: DataFrame, students: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
     """Drop the touched paths that are, at the head, the same as in the starter repo. Deleted files stay.
 
-    Of the tree entries, only those that equal a starter file and lie at the head of one of `students` go further.
+    Of the tree entries, only those at the head of a starter repo or of one of `students` are shuffled.
     """
     origins = students.select(F.col("origin_repo").alias("repo")).distinct()
-    starter = head_tree(commits.join(origins, "repo", "left_semi"), sifted(entries, origins, "repo"))
+    starter = head_tree(commits.join(origins, "repo", "left_semi"), entries)
     starter = materialize(starter.select(F.col("repo").alias("origin_repo"), "path", "sha").distinct())
-    same = head_tree(commits.join(students, "repo", "left_semi"), entries.join(starter, ["path", "sha"], "left_semi"))
-    owned = same.join(students.select("repo", "origin_repo"), "repo")
+    owned = head_entries(students.select("repo", "origin_repo"), commits, entries)
     unchanged = lookup_join(owned, starter, starter.columns, "left_semi")
     return touched.join(unchanged, ["repo", "path"], "left_anti").select(touched.columns)
 

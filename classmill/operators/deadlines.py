@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.times import MICROS_PER_HOUR, floor_units, micros_between, seconds_between
+from classmill.operators.commits import commits_of
 from classmill.operators.submissions import SUBMISSION_KEY
 from classmill.plans.lineage import materialize
-from classmill.plans.skew import with_group_totals
+from classmill.plans.skew import HotKeys
 
 # The quantile sketch is off by at most one in this many places.
 QUANTILE_ACCURACY = 1000
@@ -22,13 +23,15 @@ def commit_at_deadline(submissions: DataFrame, commits: DataFrame) -> DataFrame:
     arrivals = commits.select("repo", "seq", "sha", F.coalesce("pushed_at", "committed_at").alias("arrived_at"))
     in_time = F.isnull("deadline") | (F.col("arrived_at") <= F.col("deadline"))
     history = materialize(
-        arrivals.join(submissions, "repo")
+        commits_of(arrivals, submissions)
         .select(*SUBMISSION_KEY, *arrivals.columns, in_time.alias("in_time"))
         .distinct()
     )
     is_chosen = F.col("seq") == F.col("chosen")
+    choices = history.groupBy(*SUBMISSION_KEY).agg(F.min(F.when(F.col("in_time"), F.col("seq"))).alias("chosen"))
     per_student = (
-        with_group_totals(history, SUBMISSION_KEY, chosen=F.min(F.when(F.col("in_time"), F.col("seq"))))
+        HotKeys(history, SUBMISSION_KEY)
+        .join(history, choices, SUBMISSION_KEY, spread_by="seq")
         .groupBy(*SUBMISSION_KEY)
         .agg(
             *(F.max(F.when(is_chosen, F.col(name))).alias(name) for name in ("sha", "seq", "arrived_at")),

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.operators.submissions import ORIGIN, SUBMISSION_KEY
-from classmill.plans.skew import lookup_join, sifted
+from classmill.plans.skew import lookup_join, sifted, split_join
 
 FILE_KEY = [*SUBMISSION_KEY, "path"]
+TREE_KEY = ["repo", "commit_sha"]
 
 
 def only_files(entries: DataFrame) -> DataFrame:
@@ -20,12 +21,16 @@ def _heads(commits: DataFrame) -> DataFrame:
 
 def head_tree(commits: DataFrame, entries: DataFrame) -> DataFrame:
     """The tree entries of each repo's newest commit. Repeated entries stay, to be dropped once fewer are left."""
-    return lookup_join(entries, _heads(commits), ["repo", "commit_sha"], "left_semi").drop("commit_sha")
+    return split_join(entries, _heads(commits), TREE_KEY, "path", "left_semi").drop("commit_sha")
+
+
+def head_entries(submissions: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each submission with each entry of its `head_tree`. The entries, the largest table, go through one join only."""
+    return split_join(entries, submissions.join(_heads(commits), "repo"), TREE_KEY, spread_by="path")
 
 
 def _head_files(submissions: DataFrame, commits: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each submission with each file of its `head_tree`. The entries, the largest table, go through one join only."""
-    return only_files(entries).join(submissions.join(_heads(commits), "repo"), ["repo", "commit_sha"])
+    return head_entries(submissions.select(*SUBMISSION_KEY, "repo", "origin_repo"), commits, only_files(entries))
 
 
 def of_origins(rows: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -54,11 +59,10 @@ def outdated_starter_files(
     submissions: DataFrame, assignments: DataFrame, commits: DataFrame, entries: DataFrame
 ) -> DataFrame:
     """Students' untouched copies of an older version of a starter file that has since been revised."""
-    places = of_origins(commits, assignments).select("origin_repo", F.col("sha").alias("commit_sha"), "seq")
+    places = of_origins(commits, assignments).select("origin_repo", "sha", "seq").toDF(*TREE_KEY, "seq")
     versions = (
-        entries.withColumnRenamed("repo", "origin_repo")
-        .join(places, ["origin_repo", "commit_sha"])
-        .groupBy("origin_repo", "path", "sha")
+        split_join(entries, places, TREE_KEY, spread_by="path")
+        .groupBy(F.col("repo").alias("origin_repo"), "path", "sha")
         .agg(F.min("seq").alias("commits_behind"))
     )
     is_current = F.col("commits_behind") == 0

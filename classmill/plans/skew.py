@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import aliased
-from classmill.plans.lineage import with_computed
+from classmill.plans.bloom import bloom_filter, passing
+from classmill.plans.lineage import materialize, with_computed
 
 ROWS_PER_SALT = 5_000
 # This bounds what is broadcast. A key that is not among so many of the hottest holds under 1 in 20,000 rows.
 MAX_HOT_KEYS = 20_000
-# This bounds the hashes that `sifted` broadcasts.
-SIEVE_SLOTS = 1 << 22
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows small enough to broadcast. Guarding a join of those costs more than the join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,11 +33,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` is in `wanted`, for a large table of which little is wanted.
 
-    A broadcast of the wanted keys' hashes drops nearly all other rows at the scan, so their hot keys are not shuffled.
+    A Bloom filter drops nearly all other rows at the scan, so their hot keys are not shuffled.
+    """
+    return lookup_join(_screened(rows, wanted, [key]), wanted.select(key), [key], "left_semi")
+
+
+def _screened(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows if is_small(rows) else passing(rows, bloom_filter(wanted, key), key)
+
+
+def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or semi `lookup_join` for a large scan in which many rows have no partner and others share one.
+
+    A Bloom filter drops the former before the shuffle, and the rows of a hot key are dealt out by their `spread_by`.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(SIEVE_SLOTS))
-    sieve = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
-    return lookup_join(rows.join(sieve, slot == F.col("_slot"), "left_semi"), wanted.select(key), [key], "left_semi")
+    if is_small(rows):
+        return rows.join(lookup, list(on), how)
+    lookup = materialize(lookup)
+    return HotKeys(rows, on).join(_screened(rows, lookup, on), lookup, on, spread_by, how)
 
 
 class HotKeys:
@@ -43,10 +61,11 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
-        hottest = sizes.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS).toArrow()
-        self._key = list(key)
-        self._salts = F.broadcast(rows.sparkSession.createDataFrame(hottest)) if hottest.num_rows else None
+        self._key, self._salts = list(key), None
+        if not is_small(rows):
+            sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+            hottest = sizes.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS).toArrow()
+            self._salts = F.broadcast(rows.sparkSession.createDataFrame(hottest)) if hottest.num_rows else None
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"

@@ -1,22 +1,38 @@
-"""Live tables over arriving commits."""
+"""Live tables over arriving commits.
+
+Spark never splits a hot key in a stream's join with a fixed table, and one push may bring a huge history. So the
+streams only screen their commits with a Bloom filter, and keep state under keys that no repo can make hot. The exact
+join follows on what each batch has changed, and deals out the repos that are hot in that batch.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.coursework import Coursework
 from classmill.functions.times import utc_hour_start
-from classmill.operators.commits import authored_commits, is_merge, is_student_email
+from classmill.operators.commits import commits_of, is_merge, is_student_email
 from classmill.operators.lateness import lateness_status
 from classmill.operators.sessions import AUTHOR_KEY, SESSION_KEY, work_sessions
 from classmill.operators.submissions import SUBMISSION_KEY
+from classmill.plans.bloom import bloom_filter, passing
 from classmill.plans.lineage import materialize
+from classmill.plans.skew import split_join
 from classmill.sinks.output import Output
-from classmill.streaming.runner import keep_table, no_rows, run_stream, save_stateful_batch
+from classmill.streaming.runner import no_rows, run_stream, save_stateful_batch
 
+STUDENT_HOURS_SCHEMA = "assignment_id bigint, hour_start timestamp, login string, n_commits bigint, n_merges bigint"
 
-def _once_each(commits: DataFrame, *per: str) -> DataFrame:
+
+def _once_each(commits: DataFrame) -> DataFrame:
     """Let each commit through once, however far apart its copies arrive. Filter first: each one adds to the state."""
-    return commits.dropDuplicates(["repo", "seq", *per])
+    return commits.dropDuplicates(["repo", "seq"])
+
+
+def _candidates(commits: DataFrame, fixed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Once each, all arriving commits that have a partner in the fixed table, and a few others."""
+    return _once_each(passing(commits, materialize(bloom_filter(fixed, key)), key))
 
 
 def stream_file_times(
@@ -30,23 +46,26 @@ def stream_file_times(
     """Keep the table `file_times` current: when the owner of each fork first and last changed each file."""
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
     forks = data["repos"].where(F.isnotnull("fork_of")).select("repo", F.col("owner_login").alias("author_login"))
-    commits = (
-        data.stream("repo_commits", files_per_batch)
-        .where(~is_merge())
-        .join(forks, ["repo", "author_login"], "left_semi")
-    )
+    forks = materialize(forks)
+    commits = data.stream("repo_commits", files_per_batch).where(~is_merge())
     times = (
-        _once_each(commits.select("repo", "seq", "committed_at", "files"))
+        _candidates(commits.select(*AUTHOR_KEY, "seq", "committed_at", "files"), forks, AUTHOR_KEY)
         .withColumn("path", F.explode(F.array_distinct("files")))
-        .groupBy("repo", "path")
+        .groupBy(*AUTHOR_KEY, "path")
         .agg(
             F.min("committed_at").alias("first_time"),
             F.max("committed_at").alias("mod_time"),
             F.count("*").alias("n_commits"),
         )
     )
-    table = output.table("file_times", ["repo", "path"], no_rows(spark, times.schema))
-    return keep_table(times, table, output, every_seconds)
+    table = output.table("file_times", ["repo", "path"], no_rows(spark, times.drop("author_login").schema))
+
+    def write(batch: DataFrame, version: int) -> None:
+        of_owners = split_join(materialize(batch), forks, AUTHOR_KEY, "path", "left_semi")
+        table.upsert(of_owners.drop("author_login"), version=version)
+
+    run_stream(times, write, output, every_seconds)
+    return table.read()
 
 
 def stream_lateness(
@@ -67,13 +86,18 @@ def stream_lateness(
 
     board, zero = output.table("lateness", SUBMISSION_KEY), F.lit(0).cast("bigint")
     board.replace(with_status(students.withColumns({"n_commits": zero, "n_late": zero})), version=0)
-    own = data.stream("repo_commits", files_per_batch).join(students, "repo").where(is_student_email("author_email"))
-    counts = (
-        _once_each(own.select(*SUBMISSION_KEY, "repo", "seq", "authored_at", "deadline"), "assignment_id")
-        .groupBy(*SUBMISSION_KEY)
-        .agg(F.count("*").alias("n_commits"), F.count_if(F.col("authored_at") > F.col("deadline")).alias("n_late"))
-    )
-    return keep_table(with_status(counts), board, output, every_seconds)
+
+    def write(batch: DataFrame, version: int) -> None:
+        own = commits_of(materialize(batch), students).where(is_student_email("author_email"))
+        n_late = F.count_if(F.col("authored_at") > F.col("deadline"))
+        added = materialize(own.groupBy(*SUBMISSION_KEY).agg(F.count("*").alias("n_commits"), n_late.alias("n_late")))
+        so_far = board.read(before=version, matching=added.select(SUBMISSION_KEY)).drop("status")
+        sums = (F.sum(name).alias(name) for name in ("n_commits", "n_late"))
+        board.upsert(with_status(so_far.unionByName(added).groupBy(*SUBMISSION_KEY).agg(*sums)), version=version)
+
+    commits = data.stream("repo_commits", files_per_batch).select("repo", "seq", "author_email", "authored_at")
+    run_stream(_candidates(commits, students, ["repo"]), write, output, every_seconds)
+    return board.read()
 
 
 def stream_commit_activity(
@@ -94,25 +118,28 @@ def stream_commit_activity(
     commits = data.stream("repo_commits", files_per_batch).select(
         "repo", "seq", "author_login", utc_hour_start("committed_at").alias("hour_start"), is_merge().alias("is_merge")
     )
-    students = materialize(data.submissions.select(*SUBMISSION_KEY, "repo"))
-    per_student = (
-        _once_each(authored_commits(commits, students), "assignment_id")
-        .groupBy(*hour_key, "login")
+    students = materialize(data.submissions.select(*SUBMISSION_KEY, "repo", F.col("login").alias("author_login")))
+    per_author = (
+        _candidates(commits, students, AUTHOR_KEY)
+        .groupBy(*AUTHOR_KEY, "hour_start")
         .agg(F.count("*").alias("n_commits"), F.count_if("is_merge").alias("n_merges"))
     )
 
+    def per_student(rows: DataFrame) -> DataFrame:
+        return split_join(rows, students, AUTHOR_KEY, "hour_start").select(*hour_key, "login", "n_commits", "n_merges")
+
     def per_hour(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_commits", "n_merges"))
         return rows.groupBy(*hour_key).agg(*sums, F.count("*").alias("n_students"))
 
-    student_hours = output.table("student_hours", [*hour_key, "login"], no_rows(spark, per_student.schema))
+    student_hours = output.table("student_hours", [*hour_key, "login"], no_rows(spark, STUDENT_HOURS_SCHEMA))
     hours = output.table("hourly_activity", hour_key, per_hour(student_hours.base))
 
     def write(batch: DataFrame, version: int) -> None:
-        save_stateful_batch(student_hours, batch, version)
+        student_hours.upsert(per_student(materialize(batch)), version=version)
         hours.upsert(per_hour(student_hours.groups_changed_since(version - 1, hour_key)), version=version)
 
-    run_stream(per_student, write, output, every_seconds)
+    run_stream(per_author, write, output, every_seconds)
     return hours.read()
 
 

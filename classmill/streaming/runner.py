@@ -6,7 +6,6 @@ with the same rows and number, and the tables that already have that version ski
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,12 +66,6 @@ def save_stateful_batch(table: VersionedTable, batch: DataFrame, version: int) -
         run_for_effect(batch)
 
 
-def keep_table(rows: DataFrame, table: VersionedTable, output: Output, every_seconds: int | None) -> DataFrame:
-    """Upsert every updated row of a streaming aggregate into the table, and return the table."""
-    run_stream(rows, partial(save_stateful_batch, table), output, every_seconds)
-    return table.read()
-
-
 def accumulate(table: VersionedTable, addition: DataFrame, version: int, **merged: Column) -> None:
     """Fold one batch's totals into the table's, where `merged` are the aggregates that combine rows of one key."""
     if table.version is not None:

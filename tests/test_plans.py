@@ -95,6 +95,7 @@ def test_salting_spreads_a_hot_key_that_one_task_wrote(spark, monkeypatch, how):
 @pytest.mark.parametrize("name", ["answer_counts", "fork_lineage", "peer_survey_report"])
 def test_jobs_give_the_same_rows_when_their_keys_are_salted(spark, awkward, monkeypatch, name):
     monkeypatch.setattr("classmill.plans.skew.ROWS_PER_SALT", 2)
+    monkeypatch.setattr("classmill.plans.skew.is_small", lambda rows: False)
     assert_same_rows(all_jobs()[name](spark, awkward.data_dir), awkward.expected(name))
 
 
@@ -191,9 +192,11 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-@pytest.mark.parametrize("n_slots", [2, 1 << 22])
-def test_sifting_is_exact_even_if_hashes_collide(scattered, monkeypatch, n_slots):
-    monkeypatch.setattr("classmill.plans.skew.SIEVE_SLOTS", n_slots)
+@pytest.mark.parametrize("n_words", [1, 1 << 22])
+def test_sifting_is_exact_even_if_hashes_collide(scattered, monkeypatch, n_words):
+    monkeypatch.setattr("classmill.plans.bloom.MAX_WORDS", n_words)
+    monkeypatch.setattr("classmill.plans.bloom.BITS_PER_KEY", 1)
+    monkeypatch.setattr("classmill.plans.skew.is_small", lambda rows: False)
     rows = scattered.range(200).selectExpr("nullif(cast(id % 50 AS string), '0') AS key", "id")
     wanted = scattered.sql("SELECT explode(array('7', '7', '31', 'absent', NULL)) AS key")
     found = sorted(row.id for row in sifted(rows, wanted, "key").collect())
