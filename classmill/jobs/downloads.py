@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.coursework import Coursework
 from classmill.functions.paths import join_path
 from classmill.operators import downloads, submissions, trees
+from classmill.plans.bloom import bloom_filter, passing
 from classmill.plans.lineage import materialize, run_together
 from classmill.sinks.output import Output
 from classmill.sinks.tables import VersionedTable
@@ -92,9 +93,13 @@ def orphaned_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _store(output: Output, given: DataFrame) -> VersionedTable:
+    return output.table("store", downloads.STORE_KEY, given, bucket_by=["assignment_id"])
+
+
 def written_store(data: Coursework, output: Output) -> VersionedTable:
     """The store in an output folder: the given `stored_files`, overlaid with what downloads have written there."""
-    return output.table("store", downloads.STORE_KEY, base=data.store)
+    return _store(output, data.store)
 
 
 def _hashed_once(given: DataFrame, output: Output) -> DataFrame:
@@ -104,9 +109,10 @@ def _hashed_once(given: DataFrame, output: Output) -> DataFrame:
         table.upsert(hashed)
         return table.read()
     saves = given.select(*trees.FILE_KEY, "saved_at")
-    unknown = materialize(saves.join(table.read(), saves.columns, "left_anti").select("assignment_id").distinct())
+    unknown = materialize(saves.join(table.read(), saves.columns, "left_anti").select(trees.FILE_KEY))
     if not unknown.isEmpty():
-        table.upsert(hashed.join(unknown, "assignment_id", "left_semi"))
+        # No content is shuffled, and the few known files that pass the filter only get the same hash again.
+        table.upsert(passing(hashed, bloom_filter(unknown, trees.FILE_KEY), trees.FILE_KEY))
     return table.read(matching=saves.select(trees.FILE_KEY))
 
 
@@ -143,7 +149,7 @@ def download_changed_files(
     else:
         repos, given = run_together(spark, partial(materialize, repos), partial(_hashed_once, data.store, output))
         scope = None
-    stored = output.table("store", downloads.STORE_KEY, base=given).read(matching=scope)
+    stored = _store(output, given).read(matching=scope)
     compared = materialize(_compare(data, repos, stored, flatten, ignore_images, how="full"))
     plan = downloads.sync_plan(compared)
     reports = {

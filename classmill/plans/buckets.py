@@ -1,34 +1,23 @@
-"""Hash buckets that let a small batch look up its keys in a large table without reading all of it.
-
-Files are sorted by bucket and have small pages, so Parquet's page index skips whatever a filter on buckets excludes.
-"""
+"""Hash buckets that let a small batch look up its keys in a large table: it opens only their buckets' folders."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-N_BUCKETS = 1 << 20
-PAGE_ROWS = 500
-# This bounds the filter. A batch that touches more buckets reads the whole table.
-MAX_LISTED_BUCKETS = 256
+N_BUCKETS = 32
+BUCKET = f"_bucket_of_{N_BUCKETS}"
 
 
 def _bucket(key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(N_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(*key), F.lit(N_BUCKETS))
 
 
 def bucketed_writer(rows: DataFrame, key: Sequence[str]) -> DataFrameWriter:
-    """A Parquet writer that adds each row's bucket and lays the files out by it. Nothing is shuffled."""
-    in_order = rows.withColumn(BUCKET, _bucket(key)).sortWithinPartitions(BUCKET)
-    return in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS)
-
-
-def in_buckets_of(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A filter that passes every written row with one of these rows' keys, and any that was written without bucket."""
-    touched = rows.select(_bucket(key)).distinct().limit(MAX_LISTED_BUCKETS + 1).toArrow()[0].to_pylist()
-    if len(touched) > MAX_LISTED_BUCKETS:
-        return F.lit(True)
-    # Of a long IN list, the page index would look only at the least and the greatest value.
-    return F.expr(" OR ".join([f"{BUCKET} IS NULL", *(f"{BUCKET} = {bucket}" for bucket in touched)]))
+    """A writer that makes a folder for each bucket. A small bucket gets one file, and a hot one several tasks."""
+    return rows.withColumn(BUCKET, _bucket(key)).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+
+
+def bucket_folders(rows: DataFrame, key: Sequence[str]) -> set[str]:
+    """The names of the folders in which these rows' keys lie."""
+    return {f"{BUCKET}={bucket}" for (bucket,) in rows.select(_bucket(key)).distinct().collect()}

@@ -9,27 +9,33 @@ if there are none.
 """
 
 import hashlib
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
 
 from classmill import storage
-from classmill.plans.lineage import materialize_measured
+from classmill.plans.lineage import materialize, materialize_measured
+from classmill.storage import open_in_task
 
 MAX_NAME_BYTES = 255
 COPY_BUFFER_BYTES = 8 << 20
 RENAMED_SCHEMA = "file string, written_as string"
+# A row without a part is a document that is already published, under a changed name.
+PART_SCHEMA = pa.schema({"file": pa.string(), "part": pa.struct({"number": pa.int32(), "name": pa.string()})})
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,7 +49,7 @@ class _Destination(NamedTuple):
 def _destination(spark: SparkSession, root: str) -> Iterator[_Destination]:
     staging = storage.OwnFolder(spark, root, "_staging")
     try:
-        yield _Destination(storage.qualified(spark, root), staging.uri)
+        yield _Destination(storage.qualified(spark, root), storage.qualified(spark, staging.uri))
     finally:
         staging.remove()
 
@@ -52,8 +58,9 @@ class _TaskWriter:
     """One task's access to a destination."""
 
     def __init__(self, destination: _Destination):
-        self.system, self.root = storage.open_in_task(destination.root)
-        self.staging = f"{storage.open_in_task(destination.staging)[1]}/{uuid.uuid4().hex}"
+        self.system, self.root = open_in_task(destination.root)
+        self.shared = open_in_task(destination.staging)[1]
+        self.staging = f"{self.shared}/{uuid.uuid4().hex}"
         self.system.create_dir(self.staging)
         self.last_folder = None
 
@@ -64,8 +71,27 @@ class _TaskWriter:
                 sink.write(chunk)
         return staged
 
-    def read(self, staged: str) -> Iterator[bytes]:
-        with self.system.open_input_stream(staged, compression=None) as source:
+    def share(self, staged: str) -> str:
+        """Put a staged file beside the parts of all other tasks, and return its name there."""
+        self.system.move(staged, f"{self.shared}/{posixpath.basename(staged)}")
+        return posixpath.basename(staged)
+
+    def publish_parts(self, parts: list[str], name: str) -> None:
+        """Publish shared parts as one file. A lone part is only renamed, unless an earlier attempt did so."""
+        paths = [f"{self.shared}/{part}" for part in parts]
+        if len(paths) > 1:
+            self.publish(self._joined(paths), name)
+        elif self.system.get_file_info(paths[0]).is_file:
+            self.publish(paths[0], name)
+
+    def _joined(self, paths: list[str]) -> str:
+        if isinstance(self.system, fs.LocalFileSystem) and hasattr(os, "copy_file_range"):
+            with suppress(OSError):
+                return _splice(paths, self.stage([]))
+        return self.stage(chunk for path in paths for chunk in self._read(path))
+
+    def _read(self, path: str) -> Iterator[bytes]:
+        with self.system.open_input_stream(path, compression=None) as source:
             while chunk := source.read(COPY_BUFFER_BYTES):
                 yield chunk
 
@@ -77,6 +103,18 @@ class _TaskWriter:
         self.system.move(staged, target)
 
 
+def _splice(parts: list[str], target: str) -> str:
+    """Let a mounted file system append the parts. XFS and Btrfs can share blocks, and NFS copies on its server."""
+    with open(target, "wb", buffering=0) as sink:
+        for part in parts:
+            with open(part, "rb", buffering=0) as source:
+                while os.copy_file_range(source.fileno(), sink.fileno(), 1 << 30):
+                    pass
+    if os.path.getsize(target) != sum(map(os.path.getsize, parts)):
+        raise OSError(f"The file system appended only some of the bytes to {target}")
+    return target
+
+
 def contained_path(name: str) -> str:
     """A relative path that stays below its root and that file systems accept. Ordinary paths are unchanged."""
     return "/".join(_safe_segment(segment) for segment in name.split("/") if segment)
@@ -125,40 +163,47 @@ def write_documents(fragments: DataFrame, root: str) -> DataFrame | None:
     """Write `<root>/<file>` as the UTF-8 `text` of that file's rows, sorted by their `position`.
 
     No document is ever held in memory or sorted by one task. The fragments are range-partitioned, and each task
-    streams out its own range. Only its first and last document can continue elsewhere; those stay staged as parts
-    and are then appended to one another.
+    streams out its own range. Only its first and last document can continue elsewhere; those stay staged as parts,
+    which the file system then joins. Only where it cannot, as on object stores, does a task stream them into one file.
     """
-    with _destination(fragments.sparkSession, root) as destination:
+    spark = fragments.sparkSession
+    with _destination(spark, root) as destination:
 
         def write_range(batches: Batches) -> Batches:
-            writer, parts = _TaskWriter(destination), []
+            writer, ends, renamed = _TaskWriter(destination), [], []
             for name, pieces in groupby(_joined_runs(batches), key=itemgetter(0)):
-                if len(parts) == 2:
-                    whole = parts.pop()
-                    writer.publish(whole["staged"], whole["file"])
-                staged = writer.stage(text for _, text in pieces)
-                parts.append({"file": name, "part_no": TaskContext.get().partitionId(), "staged": staged})
-            if parts:
-                yield pa.RecordBatch.from_pylist(parts)
-
-        def append_parts(batches: Batches) -> Batches:
+                if len(ends) == 2:
+                    staged, whole = ends.pop()
+                    writer.publish(staged, whole)
+                    renamed += [{"file": whole}] * (contained_path(whole) != whole)
+                ends.append((writer.stage(text for _, text in pieces), name))
+            number = TaskContext.get().partitionId()
+            parts = [{"file": name, "part": {"number": number, "name": writer.share(staged)}} for staged, name in ends]
+            yield pa.RecordBatch.from_pylist(parts + renamed, PART_SCHEMA)
+
+        def publish_parts(batches: Batches) -> Batches:
             writer = _TaskWriter(destination)
             for batch in batches:
-                for document in batch.to_pylist():
-                    chunks = (chunk for part in document["parts"] for chunk in writer.read(part["staged"]))
-                    writer.publish(writer.stage(chunks), document["file"])
+                for document in filter(itemgetter("parts"), batch.to_pylist()):
+                    writer.publish_parts(joined.get(document["file"], document["parts"]), document["file"])
                 yield _renamed(batch["file"])
 
-        return _run(
+        documents = (
             fragments.repartitionByRange("file", "position")
             .sortWithinPartitions("file", "position")
             .select("file", "text")
-            .mapInArrow(write_range, "file string, part_no bigint, staged string")
-            .repartition(fragments.sparkSession.sparkContext.defaultParallelism, "file")
+            .mapInArrow(write_range, from_arrow_schema(PART_SCHEMA))
+            .repartition(spark.sparkContext.defaultParallelism, "file")
             .groupBy("file")
-            .agg(F.sort_array(F.collect_list(F.struct("part_no", "staged"))).alias("parts"))
-            .mapInArrow(append_parts, RENAMED_SCHEMA)
+            .agg(F.sort_array(F.collect_list("part"))["name"].alias("parts"))
         )
+        joined = {}
+        if storage.can_concatenate(spark, destination.staging):
+            documents = materialize(documents)
+            # Each of these crosses a border between two tasks, so there are fewer of them than tasks.
+            for name, parts in documents.where(F.array_size("parts") > 1).collect():
+                joined[name] = [storage.concatenate(spark, destination.staging, parts)]
+        return _run(documents.mapInArrow(publish_parts, RENAMED_SCHEMA))
 
 
 def _joined_runs(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:

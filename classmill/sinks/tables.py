@@ -12,12 +12,12 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classmill import storage
-from classmill.plans.buckets import BUCKET, bucketed_writer, in_buckets_of
+from classmill.plans.buckets import BUCKET, bucket_folders, bucketed_writer
 from classmill.plans.lineage import materialize
 from classmill.plans.skew import last_per_key, lookup_join
 
@@ -61,7 +61,7 @@ class VersionedTable:
 
     Rows of a later version replace those with the same `key`; without a key they are appended. `base` is what
     the table holds before its first write, and stays the base of later changes until a full version exists. A read
-    that matches on the columns `bucket_by`, which must be part of the key if there is one, skips all other buckets.
+    that matches on the columns `bucket_by`, which must be part of the key if there is one, opens only its buckets.
     """
 
     def __init__(
@@ -88,7 +88,7 @@ class VersionedTable:
         """
         folders = list(self._folders(before=before))
         can_skip = folders and self.bucket_by and matching is not None and {*self.bucket_by} <= {*matching.columns}
-        buckets = in_buckets_of(matching, self.bucket_by) if can_skip else None
+        buckets = bucket_folders(matching, self.bucket_by) if can_skip else None
         rows = self._scan(folders.pop(), buckets=buckets) if folders and folders[-1].is_full else self.base
         if not folders:
             if rows is None:
@@ -177,7 +177,10 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str, version: int, mark: str) -> None:
         writer = bucketed_writer(rows, self.bucket_by) if self.bucket_by else rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{mark}{uuid.uuid4().hex[:8]}")
+        writer.parquet(path := f"{self.path}/{version:010d}-{kind}-{mark}{uuid.uuid4().hex[:8]}")
+        if self.bucket_by and not self._buckets_in(path):
+            # Without rows there is no bucket, and so no file that would tell a reader the columns.
+            self.spark.createDataFrame([], rows.schema).limit(0).write.mode("append").parquet(path)
 
     def _folders(self, after: float = -1, before: float = math.inf) -> Iterator[Folder]:
         """The fewest complete folders that hold the versions between the two, newest first, back to a full one."""
@@ -189,15 +192,19 @@ class VersionedTable:
                 yield folder
                 before = folder.version - folder.span + 1
 
-    def _scan(self, *folders: Folder, buckets: Column | None = None) -> DataFrame:
-        reader = self.spark.read
-        if self._schema is not None:
-            schema = StructType(list(self._schema.fields)).add(BUCKET, "integer")
-            reader = reader.schema(schema if folders[0].is_full else schema.add(DELETED, "boolean"))
-        rows = reader.parquet(*(folder.path for folder in folders))
-        return (rows.where(buckets) if buckets is not None and BUCKET in rows.columns else rows).drop(BUCKET)
+    def _buckets_in(self, path: str) -> set[str]:
+        return {name for name in storage.list_names(self.spark, path) if name.startswith(f"{BUCKET}=")}
 
-    def _net_changes(self, folders: list[Folder], buckets: Column | None = None) -> DataFrame:
+    def _scan(self, *folders: Folder, buckets: set[str] | None = None) -> DataFrame:
+        reader, paths = self.spark.read.option("recursiveFileLookup", "true"), []
+        self._schema = self._schema or reader.parquet(folders[0].path).drop(DELETED).schema
+        for folder in folders:
+            held = buckets is not None and self._buckets_in(folder.path)
+            paths += [f"{folder.path}/{name}" for name in held & buckets] if held else [folder.path]
+        schema = StructType(list(self._schema.fields))
+        return reader.schema(schema if folders[0].is_full else schema.add(DELETED, "boolean")).parquet(*paths)
+
+    def _net_changes(self, folders: list[Folder], buckets: set[str] | None = None) -> DataFrame:
         if not self.key or len(folders) == 1:
             return self._scan(*folders, buckets=buckets)
         scans = (self._scan(each, buckets=buckets).withColumn("_version", F.lit(each.version)) for each in folders)

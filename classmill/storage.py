@@ -5,6 +5,7 @@ Planning code goes through the session's Hadoop settings, so a path means the sa
 """
 
 import uuid
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -39,6 +40,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder's file system joins files itself. HDFS does so by relinking their blocks."""
+    system, location = _locate(spark, folder)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """Have the file system join these files of a folder, which it may use up, and return the new file's name."""
+    joined = uuid.uuid4().hex
+    system, target = _locate(spark, f"{folder}/{joined}")
+    system.create(target).close()
+    parts = [part for name in names if system.getFileStatus(part := _locate(spark, f"{folder}/{name}")[1]).getLen()]
+    if parts:
+        sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+        sources[:] = parts
+        system.concat(target, sources)
+    return joined
+
+
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a URI from `qualified`, and the path inside it."""
     scheme, _, rest = uri.partition(":")

@@ -68,7 +68,7 @@ def stream_file_download(
             *FILE_KEY, F.col("git_sha").alias("sha"), F.col("n_bytes").alias("stored_bytes")
         ),
     )
-    store = output.table("store", downloads.STORE_KEY, data.store)
+    store = output.table("store", downloads.STORE_KEY, data.store, bucket_by=["assignment_id"])
     files = output.table("files", FILE_KEY, no_rows(spark, STATUS_SCHEMA), bucket_by=SUBMISSION_KEY)
     payloads = output.table("payloads", bucket_by=["sha"])
     waiting = output.table("waiting", [*FILE_KEY, "sha"], files.base, bucket_by=["sha"])

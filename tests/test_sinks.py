@@ -3,6 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from classmill import storage
 from classmill.plans import buckets
 from classmill.reports import sheets
 from classmill.sinks import tables
@@ -22,6 +23,10 @@ def as_dict(frame):
     return {row.key: row.value for row in rows}
 
 
+def buckets_read(frame):
+    return {file.split("/")[-2] for file in frame.inputFiles()}
+
+
 def test_upserts_overlay_the_base_and_are_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_EVERY", 2)
     table = VersionedTable(spark, tmp_path, ["key"], base=pairs(spark, a=1, b=1, c=1))
@@ -64,21 +69,24 @@ def test_compaction_takes_no_step_from_the_writer_and_no_other_write_may(spark,
         table.replace(table.read())
 
 
-@pytest.mark.parametrize("n_keys", [3, 30, buckets.MAX_LISTED_BUCKETS])
-def test_a_small_lookup_reads_only_the_pages_of_its_buckets(spark, tmp_path, n_keys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    table = VersionedTable(session, tmp_path, bucket_by=["key"])
-    table.upsert(session.range(400_000, numPartitions=1).select(F.col("id").alias("key"), F.lit(1).alias("value")))
-    found = table.read(matching=session.range(n_keys).toDF("key"))
-    assert as_dict(found) == dict.fromkeys(range(n_keys), 1)
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert n_keys < scan.metrics().apply("numOutputRows").value() <= 4 * n_keys * buckets.PAGE_ROWS
+def test_a_small_lookup_opens_only_the_folders_of_its_buckets(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, ["key"], bucket_by=["key"])
+    for value, n_rows in ((1, 400_000), (2, 1000)):
+        table.upsert(spark.range(n_rows).select(F.col("id").alias("key"), F.lit(value).alias("value")))
+    assert len(buckets_read(table.read())) == buckets.N_BUCKETS
+    for keys in ([5], [999, 1000, 399_999]):
+        found = table.read(matching=frame_of(spark, ({"key": key} for key in keys)))
+        assert as_dict(found) == {key: 2 if key < 1000 else 1 for key in keys}
+        assert 1 <= len(buckets_read(found)) <= len(keys)
+
+
+def test_a_bucketed_write_may_be_empty(spark, tmp_path):
+    VersionedTable(spark, tmp_path, ["key"], bucket_by=["key"]).upsert(pairs(spark, a=1).where("value > 1"))
+    table = VersionedTable(spark, tmp_path, ["key"], bucket_by=["key"])
+    assert table.read().columns == ["key", "value"] and as_dict(table.read(matching=pairs(spark, a=1))) == {}
 
 
-@pytest.mark.parametrize("max_listed", [1, 100])
-def test_buckets_hide_no_change_even_if_a_folder_has_none(spark, tmp_path, monkeypatch, max_listed):
-    monkeypatch.setattr(buckets, "MAX_LISTED_BUCKETS", max_listed)
+def test_buckets_hide_no_change_even_if_a_folder_has_none(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, ["key"], bucket_by=["key"])
     table.upsert(pairs(spark, a=1, b=1, c=1, d=1))
     VersionedTable(spark, tmp_path, ["key"]).compact()
@@ -116,7 +124,31 @@ def test_overlong_names_are_shortened_and_stay_apart():
     assert first != second and first.startswith("x/") and first.endswith(".csv") and len(first.encode()) < 255
 
 
-def test_a_document_may_span_all_tasks(scattered, tmp_path):
+@pytest.fixture(params=["kernel", "file system", "stream"])
+def joined_by(request, spark, monkeypatch, tmp_path):
+    """Leave only one way to join the parts of a document. Hadoop's raw local file system stands in for HDFS."""
+
+    def unavailable(*arguments):
+        raise OSError("not available in this test")
+
+    if request.param != "kernel":
+        monkeypatch.setattr("classmill.sinks.files._splice", unavailable)
+    if request.param != "stream":
+        monkeypatch.setattr("classmill.sinks.files.COPY_BUFFER_BYTES", 0)
+    if request.param == "file system":
+        locate = storage._locate
+        raw, own = locate(spark, "file:/")[0].getRawFileSystem(), str(tmp_path)
+        monkeypatch.setattr(storage, "_locate", lambda *at: (raw, locate(*at)[1]) if own in str(at[1]) else locate(*at))
+
+
+def test_documents_under_changed_names_are_reported_wherever_they_lie(spark, tmp_path):
+    names = ["a", "b" * 300, "c", "d" * 300]
+    fragments = frame_of(spark, ({"file": name, "position": 0, "text": name[0]} for name in names))
+    renamed = {row.file: row.written_as for row in rows_of(write_documents(fragments, str(tmp_path)))}
+    assert len(renamed) == 2 and files_below(tmp_path) == {renamed.get(name, name): name[0].encode() for name in names}
+
+
+def test_a_document_may_span_all_tasks(scattered, tmp_path, joined_by):
     lengths = {f"{number:02}.txt": 2000 if number == 10 else number + 1 for number in range(30)}
     fragments = [
         {"file": name, "position": line, "text": f"{line} é\n"}
