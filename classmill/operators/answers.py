@@ -1,20 +1,24 @@
 """The prompts of starter notebooks, and each student's answer to them.
 
 A student's notebook meets its template's prompts in one join. Everything after that happens inside the joined
-row, so the work divides evenly among tasks however large a class is.
+row, so the work divides evenly among tasks however large a class is. Only long prompts take a detour: their edit
+distances cost more than a shuffle, so each distinct text is compared with them once, however many students hold it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import ColumnOrName
+from classmill.functions.hashes import digest
 from classmill.functions.text import first_line, null_if_empty, strip
 from classmill.operators.notebooks import TEMPLATE_KEY, notebook_cells, of_students, templates
 from classmill.operators.quarantine import accepted
-from classmill.plans.lineage import materialize, with_computed
-from classmill.plans.skew import lookup_join
+from classmill.operators.trees import FILE_KEY
+from classmill.plans.lineage import materialize, materialize_measured, with_computed
+from classmill.plans.skew import HotKeys, lookup_join
 
 PROMPT_KEY = [*TEMPLATE_KEY, "prompt_idx"]
 ANSWER_KEY = [*PROMPT_KEY, "login"]
@@ -23,6 +27,8 @@ STATUS_COLUMNS = [*ANSWER_KEY, "status", "n_cells", "answer_text"]
 
 # A cell still counts as the prompt after this many edits.
 MAX_DISTANCE = 10
+# From this many characters on, a prompt is compared with each distinct text only once.
+LONG_PROMPT = 1000
 # A prompt's title is its heading, if more text follows.
 TITLE_PATTERN = r"(?dU)\A#+\s*(.+)\n"
 # A first line with this text, in this case, makes an unflagged prompt a poll.
@@ -56,7 +62,8 @@ def build_prompts(notebooks: DataFrame) -> DataFrame:
         F.col("pos").alias("prompt_pos"),
     )
     # Written out, the prompts show Spark their true size. If it can broadcast them, no notebook has to move.
-    return materialize(prompts)
+    prompts, measured = materialize_measured(prompts, max_length=F.zeroifnull(F.max(F.length("prompt_text"))))
+    return prompts.withMetadata("prompt_text", measured)
 
 
 def is_required() -> Column:
@@ -68,27 +75,67 @@ def _pairs(notebooks: DataFrame, prompts: DataFrame) -> DataFrame:
     return lookup_join(of_students(accepted(notebooks)), prompts, TEMPLATE_KEY)
 
 
-def _near_cells(texts: ColumnOrName, wanted: str, max_distance: int) -> Column:
+def _near_cells(texts: ColumnOrName, wanted: str, max_distance: int, first_pos: Column | int = 0) -> Column:
     """The `distance` and `pos` of the texts that lie within `max_distance` edits of the column `wanted`."""
 
     def scored(text: Column, pos: Column) -> Column:
         distance = F.when(text == F.col(wanted), 0).otherwise(F.levenshtein(text, wanted, max_distance))
-        return F.struct(distance.alias("distance"), pos.alias("pos"))
+        return F.struct(distance.alias("distance"), (pos + first_pos).alias("pos"))
 
     return F.filter(F.transform(texts, scored), lambda cell: cell["distance"] >= 0)
 
 
-def _closest_cell(texts: ColumnOrName, wanted: str, max_distance: int) -> Column:
-    """The first of the nearest cells, or null. Most prompts are untouched, and need no edit distance at all."""
+def _closest_cell(wanted: str, prompt_idx: Column, first_pos: Column, max_distance: int, has_scores: bool) -> Column:
+    """The `distance` and `pos` of the first of the cells from `first_pos` on that are nearest to a prompt, or null.
+
+    Most prompts are untouched, and need no edit distance at all. For long ones that are not, the row `has_scores`.
+    """
+    texts = F.slice("texts", first_pos + 1, F.array_size("texts"))
     place = F.array_position(texts, F.col(wanted)).cast("int")
-    untouched = F.struct(F.lit(0).alias("distance"), (place - 1).alias("pos"))
-    return F.when(place > 0, untouched).otherwise(F.array_min(_near_cells(texts, wanted, max_distance)))
+    closest = F.when(place > 0, F.struct(F.lit(0).alias("distance"), (first_pos + place - 1).alias("pos")))
+    if has_scores:
+        own = F.filter("scores", lambda near: (near["prompt_idx"] == prompt_idx) & (near["cell"]["pos"] >= first_pos))
+        closest = closest.when(_is_scored_once(wanted), F.array_min(own["cell"]))
+    return closest.otherwise(F.array_min(_near_cells(texts, wanted, max_distance, first_pos)))
+
+
+def _is_scored_once(wanted: str) -> Column:
+    return (F.length(wanted) >= LONG_PROMPT) & ~F.array_contains("texts", F.col(wanted))
+
+
+def edited_copies(notebooks: DataFrame, prompts: DataFrame, max_distance: int) -> DataFrame:
+    """For each long prompt that a notebook does not hold as it is, the cells whose length is near enough to be it."""
+    pairs = _pairs(notebooks, prompts.withColumn("length", F.length("prompt_text")))
+    cells = pairs.where(_is_scored_once("prompt_text")).select("*", F.posexplode("texts").alias("pos", "text"))
+    may_be_near = F.abs(F.length("text") - F.col("length")) <= max_distance
+    return cells.where(may_be_near).select(*ANSWER_KEY, "pos", "text", digest("text").alias("digest"))
+
+
+def distinct_distances(copies: DataFrame, prompts: DataFrame, max_distance: int) -> DataFrame:
+    """The `distance` of each distinct text among a prompt's `edited_copies`, or -1 if it is too far."""
+    distinct = copies.select(*PROMPT_KEY, "digest", "text").distinct()
+    paired = lookup_join(distinct, prompts.select(*PROMPT_KEY, "prompt_text"), PROMPT_KEY)
+    return paired.select(*PROMPT_KEY, "digest", F.levenshtein("text", "prompt_text", max_distance).alias("distance"))
+
+
+def _with_scores(notebooks: DataFrame, prompts: DataFrame, max_distance: int) -> DataFrame:
+    """Add `scores`: the cells that are near a long prompt of which the notebook has no exact copy."""
+    notebooks, text_key = materialize(of_students(notebooks).where(F.isnull("rejection"))), [*PROMPT_KEY, "digest"]
+    copies = materialize(edited_copies(notebooks, prompts, max_distance))
+    near = materialize(distinct_distances(copies, prompts, max_distance)).where(F.col("distance") >= 0)
+    scored = HotKeys(copies, text_key).join(copies, near, text_key, spread_by="login")
+    score = F.struct("prompt_idx", F.struct("distance", "pos").alias("cell"))
+    scores = materialize(scored.groupBy(*FILE_KEY).agg(F.collect_list(score).alias("scores")))
+    return notebooks.join(scores, FILE_KEY, "left")
 
 
 def match_prompts(notebooks: DataFrame, prompts: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per prompt and student notebook, with the `start_pos` and `distance` of the match, or nulls."""
-    matched = with_computed(_pairs(notebooks, prompts), "match", _closest_cell("texts", "prompt_text", max_distance))
-    return matched.withColumns({"start_pos": F.col("match.pos"), "distance": F.col("match.distance")}).drop("match")
+    has_scores = prompts.schema["prompt_text"].metadata.get("max_length", math.inf) >= LONG_PROMPT
+    pairs = _pairs(_with_scores(notebooks, prompts, max_distance) if has_scores else notebooks, prompts)
+    match = _closest_cell("prompt_text", F.col("prompt_idx"), F.lit(0), max_distance, has_scores)
+    found = {"start_pos": F.col("match.pos"), "distance": F.col("match.distance")}
+    return with_computed(pairs, "match", match).withColumns(found).drop("match")
 
 
 def answer_part(cells: str) -> Column:
@@ -98,15 +145,16 @@ def answer_part(cells: str) -> Column:
 
 def extract_answers(notebooks: DataFrame, prompts: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The rows of `match_prompts` with the answer's `n_cells`, its `status` and, if answered, its `answer_text`."""
+    matched = match_prompts(notebooks, prompts, max_distance)
     start, stop_mode = F.col("start_pos"), F.col("stop_mode")
     n_following = F.array_size("texts") - start - 1
-    stop = _closest_cell(F.slice("texts", start + 1, n_following + 1), "stop_text", max_distance)
+    stop = _closest_cell("stop_text", F.col("prompt_idx") + 1, start, max_distance, "scores" in matched.columns)
     n_cells = (
         F.when(stop_mode == "next_cell", (n_following > 0).cast("int"))
         .when(stop_mode == "to_end", n_following)
-        .otherwise(stop["pos"] - 1)
+        .otherwise(stop["pos"] - start - 1)
     )
-    spans = with_computed(match_prompts(notebooks, prompts, max_distance), "n_cells", F.greatest(n_cells, F.lit(0)))
+    spans = with_computed(matched, "n_cells", F.greatest(n_cells, F.lit(0))).drop("scores")
     has_last_text = F.get("texts", start + F.col("n_cells")) != ""
     text = F.when(has_last_text, null_if_empty(strip(F.array_join(answer_part("texts"), "\n"))))
     status = F.when(F.col("n_cells") == 0, "missed").when(F.isnull("answer_text"), "blank").otherwise("answered")
