@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.coursework import Coursework
-from classmill.operators import commits, deadlines, graphs, store, submissions
+from classmill.operators import authorship, commits, deadlines, graphs, store, submissions
 from classmill.plans.lineage import materialize
 from classmill.plans.skew import lookup_join
 from classmill.reports.sheets import mod_time_matrix
@@ -32,6 +32,15 @@ def student_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return own.select("assignment_id", "login", "repo", "seq", "authored_at", "committed_at", "pushed_at")
 
 
+def uncredited_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the commits in students' repos that do not count as theirs, and tell who really wrote them.
+
+    That may be the student under a second account or address, a member of staff, or a classmate.
+    """
+    data = Coursework(spark, data_dir)
+    return authorship.uncredited_commits(data.submissions, data.assignments, data["team_members"], data["repo_commits"])
+
+
 def commit_at_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the commit to grade: each student's repo as it stood at the deadline."""
     data = Coursework(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classmill.coursework import Coursework
 from classmill.functions.paths import join_path
-from classmill.operators import answer_stats, answers, notebooks, uncollected
+from classmill.operators import answer_stats, answers, code_answers, notebooks, uncollected
 from classmill.operators.answers import ANSWER_KEY, MAX_DISTANCE
 from classmill.operators.quarantine import quarantined
 from classmill.operators.trees import FILE_KEY
@@ -29,13 +29,13 @@ def clear_notebook_outputs(
     Writes the tables `cleaned` and `quarantine`; `as_folders` also saves each notebook as a file under `folders`.
     """
     output = Output(spark, out_dir)
-    parsed = notebooks.parse_notebooks(Coursework(spark, data_dir).notebook_files, with_json=True)
-    parsed = materialize(parsed.drop("cell_types", "texts", "metadata"))
+    files = Coursework(spark, data_dir).notebook_files
+    parsed = materialize(notebooks.parse_notebooks(files, with_json=True, columns=()))
     tables = {"cleaned": notebooks.clear_outputs(parsed), "quarantine": quarantined(parsed)}
     cleaned = output.write(tables=tables)["cleaned"]
     if as_folders:
-        files = cleaned.select(join_path(*FILE_KEY).alias("file"), F.col("cleaned").cast("binary").alias("content"))
-        output.write(files={"folders": files})
+        saved = cleaned.select(join_path(*FILE_KEY).alias("file"), F.col("cleaned").cast("binary").alias("content"))
+        output.write(files={"folders": saved})
     return cleaned
 
 
@@ -47,14 +47,14 @@ def notebook_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_prompts(spark: SparkSession, data_dir: str, *, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Locate every prompt in every student's notebook, even where the student has edited it slightly."""
     data = Coursework(spark, data_dir)
-    matches = answers.match_prompts(data.notebooks, data.prompts, max_distance)
+    matches = answers.match_prompts(data.notebook_texts, data.prompts, max_distance)
     return matches.where(F.isnotnull("start_pos")).select(*ANSWER_KEY, "start_pos", "distance")
 
 
 def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many prompts other edit limits would find, and how many they would find more than once."""
     data = Coursework(spark, data_dir)
-    return answers.threshold_sweep(data.notebooks, data.prompts)
+    return answers.threshold_sweep(data.notebook_texts, data.prompts)
 
 
 def answer_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,13 @@ def answer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return Coursework(spark, data_dir).answers.select(answers.STATUS_COLUMNS)
 
 
+def code_answer_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from the saved outputs whose code answers failed or were never run, and which errors a class shares."""
+    data = Coursework(spark, data_dir)
+    parsed = notebooks.parse_notebooks(data.notebook_files, columns=[*notebooks.TEXT_COLUMNS, "runs"])
+    return code_answers.code_answer_errors(answers.extract_answers(parsed, data.prompts))
+
+
 def uncollected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what students wrote that no combined notebook shows, so that graders miss no work."""
     parsed = materialize(Coursework(spark, data_dir).notebooks)

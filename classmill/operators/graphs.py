@@ -41,19 +41,29 @@ def commit_generations(commits: DataFrame, block_size: int = ancestry.BLOCK_SIZE
     return ancestry.generations(placed, block_size)
 
 
-def _identifier(kind: str) -> Column:
-    return concat(f"{kind}:", F.lower(null_if_empty(f"author_{kind}")))
+def identifier(kind: str, column: str) -> Column:
+    """How the `login` or `email` in a column is known to `identified_people`; null if there is none."""
+    return concat(f"{kind}:", F.lower(null_if_empty(column)))
 
 
-def author_identities(commits: DataFrame) -> DataFrame:
-    """Each login and email address, with the `person` that commits carrying both tie it to."""
-    signed = commits.select("sha", _identifier("login").alias("a"), _identifier("email").alias("b"))
-    links = materialize(signed.select("a", "b").distinct())
+def author_identifier() -> Column:
+    """An identifier of a commit's author. Both that it may have belong to one person, so either finds them."""
+    return F.coalesce(identifier("login", "author_login"), identifier("email", "author_email"))
+
+
+def identified_people(commits: DataFrame) -> DataFrame:
+    """Each `identifier`, a login or an email address, with the `person` that commits carrying both tie it to."""
+    ends = identifier("login", "author_login").alias("a"), identifier("email", "author_email").alias("b")
+    links = materialize(commits.select(*ends).distinct())
     identifiers = links.select(F.explode(F.array_compact(F.array("a", "b"))).alias("identifier")).distinct()
-    people = materialize(with_components(identifiers, links, [], "identifier", "person"))
-    # Both identifiers of a commit belong to one person, so either finds them.
+    return materialize(with_components(identifiers, links, [], "identifier", "person"))
+
+
+def author_identities(commits: DataFrame) -> DataFrame:
+    """The `identified_people`, with how many identifiers and commits each has."""
+    people = identified_people(commits)
     n_commits = (
-        signed.select("sha", F.coalesce("a", "b").alias("identifier"))
+        commits.select("sha", author_identifier().alias("identifier"))
         .distinct()
         .join(people, "identifier")
         .groupBy("person")

@@ -75,10 +75,15 @@ def discover_submissions(assignments: DataFrame, repos: DataFrame) -> DataFrame:
     )
 
 
+def staff_members(team_members: DataFrame) -> DataFrame:
+    """The `org` and `login` of everybody in a staff team."""
+    is_staff = F.col("team").rlike(rf"(?i)\A({'|'.join(STAFF_TEAMS)})\z")
+    return team_members.where(is_staff).select("org", "login").distinct()
+
+
 def exclude_staff(copies: DataFrame, team_members: DataFrame) -> DataFrame:
     """Drop the copies that a member of a staff team owns or that stand for one."""
-    is_staff = F.col("team").rlike(rf"(?i)\A({'|'.join(STAFF_TEAMS)})\z")
-    staff = team_members.where(is_staff).select("org", "login").distinct()
+    staff = staff_members(team_members)
     for login in ("login", "owner_login"):
         copies = lookup_join(copies, staff.withColumnRenamed("login", login), ["org", login], "left_anti")
     return copies

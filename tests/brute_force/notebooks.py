@@ -43,6 +43,11 @@ def read_cell(pos, cell):
     return row
 
 
+def errors_of(cell):
+    outputs = cell["outputs"] if isinstance(cell.get("outputs"), list) else []
+    return [output for output in outputs if dig(output, "output_type") == "error"]
+
+
 def closest(cells, text):
     near = [(remembered_distance(cell.text, text, 10), cell.pos) for cell in cells]
     return min((pair for pair in near if pair[0] is not None), default=(None, None))
@@ -159,6 +164,21 @@ class Notebooks(Base):
     def answer_cells(self):
         return [Row(row, **cell) for row in self.answer_status for cell in row.taken]
 
+    @property
+    def code_answer_errors(self):
+        rows = []
+        for answer in self.answered:
+            code = [cell.raw for cell in answer.taken if cell.cell_type == "code" and strip(cell.text)]
+            errors = [errors_of(cell)[0] for cell in code if errors_of(cell)]
+            counts = [cell.get("execution_count") for cell in code if not errors_of(cell)]
+            n_unrun = sum(type(count) not in (int, float) for count in counts)
+            texts = {name: value for error in errors[:1] for name, value in error.items() if isinstance(value, str)}
+            row = Row(answer, status="failed" if errors else "not_run" if n_unrun else "ran", n_code=len(code))
+            row.update(n_failed=len(errors), n_unrun=n_unrun)
+            rows += [Row(row, error_name=texts.get("ename"), error_text=texts.get("evalue"))] * bool(code)
+        same = Counter(row.pick(f"{PROMPT} error_name") for row in rows if row.error_name is not None)
+        return [Row(row, n_same_error=same[row.pick(f"{PROMPT} error_name")]) for row in rows]
+
     @property
     def uncollected_cells(self):
         readable = grouped(self.readable, "assignment_id path login")

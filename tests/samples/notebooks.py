@@ -1,6 +1,7 @@
 """Made-up notebooks, some of them corrupted on purpose."""
 
 import json
+from random import Random
 
 HEADINGS = [
     "## Exercise one\nExplain the loop in your own words.",
@@ -33,6 +34,13 @@ ANSWERS = [
     *["", " \n\u3000", "yes", "YES", "yes\u00a0", "Yes  \t indeed", "yes indeed", 'say "no",\r\nplease', "ΟΔΟΣ İ"],
     *["<script>alert(1)</script> **bold**", "\x1c", "x" * 3000, *[ESSAY] * 8],
 ]
+OUTPUTS = [
+    *[{"output_type": "stream", "text": ["42\n"]}] * 4,
+    *[{"output_type": "error", "ename": "NameError", "evalue": "name 'é' is not defined"}] * 3,
+    *[{"output_type": "error", "ename": 7, "evalue": ["a"]}, {"output_type": "error", "ename": ""}],
+    *[{"output_type": "Error", "ename": "KeyError"}, {"output_type": ["error"]}, "error", None],
+]
+EXECUTION_COUNTS = [None, "3", True, 0, 3, 4.0, 1e300, 10**25]
 BROKEN = [
     *[b"", b"null", b"[]", b'{"worksheets": []}', b'{"cells": {}}', b'{"cells": "[]"}', b'{"cells": null}'],
     *[b'{"cells": []}', b'{"cells": []} trailing', b'{"cells": []}{"cells": []}', b'{"cells": []}]', b"{'cells': []}"],
@@ -60,12 +68,12 @@ def edited(rng, text, n_edits):
 def _answer(rng):
     text = rng.choice(ANSWERS)
     text = edited(rng, text, rng.randrange(9)) if text == ESSAY else text
-    outputs = [{"output_type": "stream", "text": ["42\n"]}] * rng.randrange(3)
+    n_outputs, runs = rng.randrange(3), Random(hash(rng.getstate()[1]))
     return rng.choice(
         [
             cell(text),
             cell(text, source=text),
-            cell(text, "code", outputs=outputs, execution_count=None),
+            cell(text, "code", outputs=runs.sample(OUTPUTS, n_outputs), execution_count=runs.choice(EXECUTION_COUNTS)),
             {"source": text},
         ]
     )

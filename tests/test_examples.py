@@ -4,11 +4,12 @@ from datetime import timedelta
 
 import pytest
 
+from classmill.jobs.activity import uncredited_commits
 from classmill.operators import answer_stats, answers, listings, notebooks, readmes, sessions, submissions, surveys
 from tests.samples.documents import FIXED_COLUMNS, csv_text
 from tests.samples.notebooks import cell, notebook
 from tests.samples.repos import DEADLINE
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, rows_of, write_tables
 
 FIRST, SECOND = "## Exercise A\nDescribe the loop.", "## Quick Poll 2\nHow long did all of this take you?"
 
@@ -108,3 +109,33 @@ def test_only_a_pause_of_more_than_half_an_hour_ends_a_session(spark):
         row.pick("started_at ended_at n_commits n_paths") for row in rows_of(sessions.work_sessions(commits))
     )
     assert found == [(times[0], times[2], 3, 1), (times[3], times[3], 1, 1)]
+
+
+def test_who_wrote_a_commit_that_is_not_the_students(spark, tmp_path):
+    signatures = {
+        ("ada", "ada@x.example"): None,
+        ("ada-at-home", "ADA@x.example"): ("self", None),
+        (None, "office@x.example"): ("staff", None),
+        ("prof", None): ("staff", None),
+        ("helper", ""): ("staff", None),
+        ("Bo", "twins@x.example"): ("classmate", "bo"),
+        ("cy", "twins@x.example"): ("classmate", "bo"),
+        ("Prof", None): ("unknown", None),
+        (None, None): ("unknown", None),
+    }
+    commits = [
+        dict(repo="ada/hw", seq=seq, sha=f"c{seq}", parents=[], author_login=login, author_email=email)
+        for seq, (login, email) in enumerate(signatures)
+    ]
+    commits += [dict(commits[-1], seq=20, sha="merge", parents=["a", "b"]), commits[1]]
+    commits += [dict(repo=repo, seq=21, sha="start", parents=[], author_login="prof") for repo in ("u/hw", "ada/hw")]
+    listed = dict(instructors=["prof"], excluded_emails=["office@x.example"])
+    data_dir = write_tables(
+        tmp_path,
+        assignments=[dict(assignment_id=1, org="u", origin_repo="u/hw", mode="fork", **listed)],
+        repos=[dict(repo="u/hw"), *(dict(repo=f"{n}/hw", owner_login=n, fork_of="u/hw") for n in ("ada", "bo", "cy"))],
+        team_members=[dict(org="u", team="NINJAS", login="helper")],
+        repo_commits=commits,
+    )
+    found = uncredited_commits(spark, data_dir).orderBy("seq")
+    assert [row.pick("written_by classmate") for row in rows_of(found)] == list(filter(None, signatures.values()))
