@@ -1,9 +1,23 @@
 """Runnable jobs: each applies one operator, with its production settings, to a whole table of the data folder."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.llm import chats, language_id, licenses, packing, sentence_pieces, simhash, token_files, url_filter
+from classmill.llm import (
+    chats,
+    importance,
+    language_id,
+    licenses,
+    packing,
+    sentence_pieces,
+    sharding,
+    simhash,
+    token_files,
+    url_filter,
+)
+from classmill.llm.fill_in_middle import fill_in_middle, restored_text
 from classmill.llm.literals import string_table
 from classmill.llm.multi_index import MultiIndex
 from classmill.llm.quality import QualityRules
@@ -12,6 +26,7 @@ from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
 from classmill.plans.lineage import scratch_path
 from classmill.plans.skew import spread
 from classmill.session import apply_defaults
+from classmill.sinks.output import Output
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -138,3 +153,72 @@ def document_licenses(spark: SparkSession, data_dir: str, *, min_containment: fl
     """List the licenses that every document states, and the strictest terms among them."""
     docs = over_all_cores(_table(spark, data_dir, "documents"))
     return licenses.scan_licenses(docs, min_containment=min_containment)
+
+
+def importance_sample(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    target_table: str = "benchmark",
+    percent: float = 10,
+    min_words: int = 20,
+    longest_run: int = 1,
+    n_buckets: int = 10_000,
+    seed: int = 2024,
+) -> DataFrame:
+    """Weigh every document by how much it looks like the texts of the target table, and rank those that are drawn.
+
+    With an output folder, the drawn documents go to its table `sample`.
+    """
+    docs, target = _documents(spark, data_dir), _table(spark, data_dir, target_table)
+    features = importance.Features(longest_run, n_buckets)
+    ranks = importance.importance_ranks(docs, target, percent, min_words, seed, features)
+    if out_dir:
+        Output(spark, out_dir).table("sample").replace(importance.drawn_documents(docs, ranks))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def infill_examples(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    unit: str = "line",
+    percent: int = 100,
+    suffix_first_percent: int = 50,
+    seed: int = 7,
+) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and give digests of the result and of its restoration.
+
+    With an output folder, the rearranged texts go to its table `examples`.
+    """
+    examples = fill_in_middle(_documents(spark, data_dir), unit, percent, suffix_first_percent, seed)
+    if out_dir:
+        examples = Output(spark, out_dir).table("examples").replace(examples)
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored_text(), 256)}
+    return examples.withColumns(digests).drop("output")
+
+
+def document_shards(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_shards: int = 40,
+    target_bytes: int | None = None,
+    dimensions: str = "lang source",
+) -> DataFrame:
+    """Put every document into one of some shards of near-equal size, beside others of like length and metadata.
+
+    A number of target bytes for each shard overrides the number of shards. With an output folder, the documents
+    themselves go to a new folder `shards-...` in it.
+    """
+    docs = _table(spark, data_dir, "documents")
+    size = {"n_shards": n_shards} if target_bytes is None else {"target_bytes": target_bytes}
+    assigned = sharding.assign_shards(docs, dimensions.split(), **size)
+    if out_dir:
+        sharding.write_shards(docs, assigned, f"{out_dir}/shards-{uuid.uuid4().hex}")
+    # Shards that are balanced by bytes all change when one is added, so no document has a place in a grown set.
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -19,3 +19,30 @@ FROM urls u
 LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 GROUP BY u.row_no, u.page_id, u.host, u.path
 """
+
+INFILL_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(sha256(concat('7:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS draws
+    FROM documents
+),
+cut AS (
+    SELECT doc_id, whole, n,
+           least(draws[1] % (n + 1), draws[2] % (n + 1)) AS first_cut,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS second_cut,
+           coalesce(array_to_string(lines[1:first_cut], ''), '') AS prefix,
+           coalesce(array_to_string(lines[first_cut + 1:second_cut], ''), '') AS middle,
+           coalesce(array_to_string(lines[second_cut + 1:n], ''), '') AS suffix,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

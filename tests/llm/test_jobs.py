@@ -17,6 +17,7 @@ from classmill.llm import jobs, plain_sql
 from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
 from classmill.plans.lineage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tuples, with_clashes
+from tests.llm.test_importance import plain_ranks
 from tests.llm.test_multi_index import brute_force
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import rows_of
@@ -105,11 +106,28 @@ def test_quality_verdicts_agree_with_the_labels(results, sample):
     assert np.mean([row["kept"] for row in rows if not labels[row["doc_id"]]]) <= 0.4
 
 
-def test_url_verdicts_equal_the_plain_sql(results, sample):
+@pytest.mark.parametrize("name, table", [("url_verdicts", "pages"), ("infill_examples", "documents")])
+def test_rows_equal_the_plain_sql(results, sample, name, table):
     with duckdb.connect() as database:
-        database.read_parquet(str(sample / "pages.parquet")).create_view("pages")
-        expected = database.sql(plain_sql.URL_VERDICTS).fetchall()
-    assert in_order(tuple(row.values()) for row in results["url_verdicts"].result()) == in_order(expected)
+        database.read_parquet(str(sample / f"{table}.parquet")).create_view(table)
+        expected = database.sql(getattr(plain_sql, name.upper())).fetchall()
+    assert in_order(tuple(row.values()) for row in results[name].result()) == in_order(expected)
+
+
+def test_the_importance_sample_equals_brute_force(results, docs, sample):
+    targets = pq.read_table(sample / "benchmark.parquet")["text"].to_pylist()
+    expected = plain_ranks([(doc_id, doc["text"]) for doc_id, doc in docs.items()], targets)
+    assert in_order(tuple(row.values()) for row in results["importance_sample"].result()) == expected
+
+
+def test_all_forty_shards_are_filled_without_gaps(results, docs):
+    rows, contents = results["document_shards"].result(), {n: doc["text"].encode() for n, doc in docs.items()}
+    assert in_order(row.pick("doc_id size text_crc32 law grown_shard") for row in rows) == in_order(
+        (doc_id, len(content) + 16, zlib.crc32(content), "bytes", None) for doc_id, content in contents.items()
+    )
+    counts = Counter(row.shard for row in rows)
+    assert sorted(row.pick("shard slot") for row in rows) == [(n, slot) for n in range(40) for slot in range(counts[n])]
+    assert len(counts) == 40
 
 
 def test_licenses_are_found_in_the_documents_with_a_notice(results, docs):
@@ -123,7 +141,7 @@ def test_distinct_conversations_keep_all_their_turns(results, sample):
 
 
 def test_empty_tables_give_no_rows(spark, sample, tmp_path):
-    for table in ("documents", "embeddings", "pages", "conversations"):
+    for table in ("documents", "embeddings", "pages", "conversations", "benchmark"):
         pq.write_table(pq.read_table(sample / f"{table}.parquet")[:0], tmp_path / f"{table}.parquet")
     for name, rows in run_all(spark, JOBS | {"pipeline": corpus_pipeline.run}, tmp_path).items():
         assert rows.result() == [], name
