@@ -9,6 +9,7 @@ from classmill.functions.paths import join_path
 from classmill.operators import downloads, submissions, trees
 from classmill.plans.bloom import bloom_filter, passing
 from classmill.plans.lineage import materialize, run_together
+from classmill.plans.skew import is_small
 from classmill.sinks.output import Output
 from classmill.sinks.tables import VersionedTable
 
@@ -93,13 +94,14 @@ def orphaned_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _store(output: Output, given: DataFrame) -> VersionedTable:
-    return output.table("store", downloads.STORE_KEY, given, bucket_by=["assignment_id"])
-
-
 def written_store(data: Coursework, output: Output) -> VersionedTable:
-    """The store in an output folder: the given `stored_files`, overlaid with what downloads have written there."""
-    return _store(output, data.store)
+    """The store in an output folder: the given `stored_files`, overlaid with what downloads have written there.
+
+    It is written in buckets, so that a run for one assignment opens few of its folders. A download of only a few
+    megabytes stays in one folder, since buckets would make nothing but tiny files of it.
+    """
+    bucket_by = [] if is_small(data["git_blobs"]) else downloads.STORE_BUCKET_KEY
+    return output.table("store", downloads.STORE_KEY, data.store, bucket_by)
 
 
 def _hashed_once(given: DataFrame, output: Output) -> DataFrame:
@@ -149,7 +151,7 @@ def download_changed_files(
     else:
         repos, given = run_together(spark, partial(materialize, repos), partial(_hashed_once, data.store, output))
         scope = None
-    stored = _store(output, given).read(matching=scope)
+    stored = output.table("store", downloads.STORE_KEY, given, downloads.STORE_BUCKET_KEY).read(matching=scope)
     compared = materialize(_compare(data, repos, stored, flatten, ignore_images, how="full"))
     plan = downloads.sync_plan(compared)
     reports = {

@@ -9,13 +9,14 @@ from classmill.functions.text import concat
 from classmill.operators.submissions import ORIGIN, SUBMISSION_KEY
 from classmill.operators.trees import FILE_KEY, head_tree, starter_contents
 from classmill.plans.lineage import materialize
-from classmill.plans.skew import lookup_join, with_group_totals
+from classmill.plans.skew import HotKeys, lookup_join, with_group_totals
 
 # The file names that count as images.
 IMAGE_PATTERN = r"(?i)\.(gif|jpe?g|png)\z"
 
 # A file lies at `dst` in its assignment's folder: `<login>/<path>`, or `<login><extension>` if it was flattened.
 STORE_KEY = [*SUBMISSION_KEY, "dst"]
+STORE_BUCKET_KEY = ["assignment_id"]
 
 
 def without_images(files: DataFrame) -> DataFrame:
@@ -123,13 +124,15 @@ def orphaned_store_files(
 
     The head trees are built once, and only for the repos that have stored files.
     """
-    stored = materialize(
-        stored_files.select(*FILE_KEY, F.octet_length("content").cast("bigint").alias("n_bytes"))
+    sized = materialize(stored_files.select(*FILE_KEY, F.octet_length("content").cast("bigint").alias("n_bytes")))
+    folders = materialize(
+        sized.select(*SUBMISSION_KEY)
+        .distinct()
         .join(assignments.select("assignment_id", "origin_repo"), "assignment_id")
         .join(repos.select(*SUBMISSION_KEY, "repo"), SUBMISSION_KEY, "left")
     )
     blob_sha = F.when(F.col("entry_type") == "blob", F.col("sha"))
-    heads = head_tree(commits.join(stored.select("repo").distinct(), "repo", "left_semi"), entries)
+    heads = head_tree(commits.join(folders.select("repo").distinct(), "repo", "left_semi"), entries)
     tree = materialize(heads.groupBy("repo", "path").agg(F.max(blob_sha).alias("sha")))
     trees = tree.select("repo", F.lit(True).alias("has_tree")).distinct()
     starter = starter_contents(entries, assignments).withColumn("is_starter", F.lit(True))
@@ -139,6 +142,8 @@ def orphaned_store_files(
         .when(F.isnull("sha"), "deleted")
         .when(F.col("is_starter") & (F.col("login") != ORIGIN), "starter")
     )
-    located = lookup_join(lookup_join(stored, trees, ["repo"], "left"), tree, ["repo", "path"], "left")
+    described = lookup_join(folders, trees, ["repo"], "left")
+    stored = HotKeys(sized, SUBMISSION_KEY).join(sized, described, SUBMISSION_KEY, spread_by="path")
+    located = lookup_join(stored, tree, ["repo", "path"], "left")
     judged = lookup_join(located, starter, ["origin_repo", "sha"], "left")
     return judged.select(*FILE_KEY, reason.alias("reason"), "n_bytes").where(F.isnotnull("reason"))
