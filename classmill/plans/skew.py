@@ -9,7 +9,9 @@ from classmill.functions.columns import aliased
 from classmill.plans.bloom import bloom_filter, passing
 from classmill.plans.lineage import materialize, with_computed
 
-ROWS_PER_SALT = 5_000
+ROWS_PER_SALT = 2_000
+# This bounds the copies of a lookup row. It is far more than a cluster has tasks to deal them to.
+MAX_SALTS = 1 << 18
 # This bounds what is broadcast. A key that is not among so many of the hottest holds under 1 in 20,000 rows.
 MAX_HOT_KEYS = 20_000
 
@@ -35,11 +37,8 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     A Bloom filter drops nearly all other rows at the scan, so their hot keys are not shuffled.
     """
-    return lookup_join(_screened(rows, wanted, [key]), wanted.select(key), [key], "left_semi")
-
-
-def _screened(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows if is_small(rows) else passing(rows, bloom_filter(wanted, key), key)
+    likely = rows if is_small(rows) else passing(rows, bloom_filter(wanted, [key]), [key])
+    return lookup_join(likely, wanted.select(key), [key], "left_semi")
 
 
 def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -50,7 +49,8 @@ def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by:
     if is_small(rows):
         return rows.join(lookup, list(on), how)
     lookup = materialize(lookup)
-    return HotKeys(rows, on).join(_screened(rows, lookup, on), lookup, on, spread_by, how)
+    likely = passing(rows, bloom_filter(lookup, on), on)
+    return HotKeys(likely, on).join(likely, lookup, on, spread_by, how)
 
 
 class HotKeys:
@@ -63,7 +63,8 @@ class HotKeys:
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._key, self._salts = list(key), None
         if not is_small(rows):
-            sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+            n_salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+            sizes = rows.groupBy(*key).agg(n_salts.alias("_n_salts"))
             hottest = sizes.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS).toArrow()
             self._salts = F.broadcast(rows.sparkSession.createDataFrame(hottest)) if hottest.num_rows else None
 
