@@ -27,8 +27,9 @@ STATUS_COLUMNS = [*ANSWER_KEY, "status", "n_cells", "answer_text"]
 
 # A cell still counts as the prompt after this many edits.
 MAX_DISTANCE = 10
-# From this many characters on, a prompt is compared with each distinct text only once.
-LONG_PROMPT = 1000
+# From this many characters on, a prompt is compared with each distinct text only once. Even with a limit, the time that
+# Spark's edit distance takes grows faster than the length.
+LONG_PROMPT = 200
 # A prompt's title is its heading, if more text follows.
 TITLE_PATTERN = r"(?dU)\A#+\s*(.+)\n"
 # A first line with this text, in this case, makes an unflagged prompt a poll.
@@ -115,6 +116,8 @@ def distinct_distances(copies: DataFrame, prompts: DataFrame, max_distance: int)
     """The `distance` of each distinct text among a prompt's `edited_copies`, or -1 if it is too far."""
     distinct = copies.select(*PROMPT_KEY, "digest", "text").distinct()
     paired = lookup_join(distinct, prompts.select(*PROMPT_KEY, "prompt_text"), PROMPT_KEY)
+    # Left to itself, Spark would give these few bytes, and so all the work, to one task.
+    paired = paired.repartition(paired.sparkSession.sparkContext.defaultParallelism, *PROMPT_KEY, "digest")
     return paired.select(*PROMPT_KEY, "digest", F.levenshtein("text", "prompt_text", max_distance).alias("distance"))
 
 
