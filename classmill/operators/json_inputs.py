@@ -49,9 +49,10 @@ def parse_documents(
         json_text.is_whole("json") & form.is_usable,
         F.struct(F.struct(*aliased(form.columns)).alias("parsed"), F.lit(None).alias("raw")),
     ).otherwise(F.struct(F.lit(None).alias("parsed"), piece.alias("raw")))
-    sorted_out = parsed.select(*others, "n_pieces", F.inline(F.array(outcome)))
+    sorted_out = parsed.select(*others, "piece_no", "n_pieces", F.inline(F.array(outcome)))
     scanner = _scanner(sorted_out.schema["parsed"].dataType, form.shape, form.problem, form.rows)
-    scanned = with_computed(sorted_out, "scanned", scanner("raw", F.when(F.isnull("parsed"), F.col("n_pieces"))))
+    n_to_scan = F.when(F.isnull("parsed"), F.col("n_pieces"))
+    scanned = with_computed(sorted_out, "scanned", scanner("raw", "piece_no", n_to_scan))
     verdict = F.isnotnull("scanned.reason"), F.col("scanned.reason"), F.col("scanned.detail")
     return scanned.where(F.isnotnull("parsed") | F.isnotnull("scanned")).select(
         *others,
@@ -61,7 +62,7 @@ def parse_documents(
 
 
 def _scanner(columns: StructType, shape: json_scan.Shape, problem: Callable, rows: Callable) -> Callable[..., Column]:
-    """A function of a piece and its document's number of pieces, which is null in rows that need no scan.
+    """A function of a piece, its number and its document's count of pieces, which is null in rows that need no scan.
 
     It answers for a document's rows once it has seen the last of them, so they must come one after the other.
     """
@@ -79,13 +80,15 @@ def _scanner(columns: StructType, shape: json_scan.Shape, problem: Callable, row
         return ({"reason": refusal[0], "detail": refusal[1], "part": part} for part in range(n_pieces))
 
     @F.arrow_udf(schema)
-    def scan_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def scan_pieces(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         text, n_held = bytearray(), 0
-        for pieces, counts in batches:
+        for pieces, numbers, counts in batches:
             n_seen = 0
             for index in pc.indices_nonzero(counts).to_pylist():
                 if index > n_seen:
                     yield pa.nulls(index - n_seen, result_type)
+                if numbers[index].as_py() != n_held:
+                    raise RuntimeError("The pieces of a document were parted on their way to the scan")
                 text += pieces[index].as_py() or b""
                 n_seen, n_held = index + 1, n_held + 1
                 if n_held == counts[index].as_py():

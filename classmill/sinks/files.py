@@ -22,12 +22,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
 
 from classmill import storage
+from classmill.functions.columns import ColumnOrName, as_column
 from classmill.plans.lineage import materialize, materialize_measured
 from classmill.storage import open_in_task
 
@@ -130,9 +131,16 @@ def _safe_segment(segment: str) -> str:
 
 
 @F.arrow_udf(StringType())
-def name_on_disk(names: pa.Array) -> pa.Array:
-    """The name under which each file is written."""
-    return pa.array([name and contained_path(name) for name in names.to_pylist()], pa.string())
+def _contained_paths(names: pa.Array) -> pa.Array:
+    changed = pa.array(map(contained_path, names.drop_null().to_pylist()), names.type)
+    return pc.replace_with_mask(names, names.is_valid(), changed)
+
+
+def name_on_disk(name: ColumnOrName) -> Column:
+    """The name under which a file is written. Only names that may have to change are handed to Python."""
+    name = as_column(name)
+    may_change = name.rlike(r"\x00|(\A|/)\.{0,2}(/|\z)") | (F.octet_length(name) > MAX_NAME_BYTES)
+    return F.coalesce(_contained_paths(F.when(may_change, name)), name)
 
 
 def _renamed(names: pa.Array) -> pa.RecordBatch:
