@@ -12,10 +12,10 @@ from classmill.plans.lineage import materialize
 from classmill.sinks.output import Output
 
 
-def _train_and_score(model_module: ModuleType, examples: DataFrame, output: Output) -> DataFrame:
+def _train_and_score(model_module: ModuleType, examples: DataFrame, output: Output, **settings: int) -> DataFrame:
     """Run a model module's `train`, `score` and `quality`, and keep what each of them gives."""
     examples = materialize(examples)
-    model = model_module.train(examples)
+    model = model_module.train(examples, **settings)
     if model is not None:
         model = save_and_load(model, output.path("models"))
     scored = output.table("scores").replace(model_module.score(examples, model))
@@ -37,7 +37,12 @@ def late_risk_model(
 
 
 def comment_rating_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_from: str = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    test_from: str = TEST_FROM,
+    most_features: int = comment_rating.MOST_FEATURES,
 ) -> DataFrame:
     """Predict each peer review's rating from its comments, to spot reviews whose words and numbers disagree.
 
@@ -45,7 +50,7 @@ def comment_rating_model(
     `quality`.
     """
     examples = comment_rating.examples(Coursework(spark, data_dir).survey_records, test_from)
-    return _train_and_score(comment_rating, examples, Output(spark, out_dir))
+    return _train_and_score(comment_rating, examples, Output(spark, out_dir), most_features=most_features)
 
 
 def prompt_difficulty_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

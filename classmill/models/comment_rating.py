@@ -35,18 +35,21 @@ def examples(records: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     )
 
 
-def train(rows: DataFrame) -> PipelineModel | None:
-    """Fit the model to the train rows; None if they have no word to learn from."""
+def train(rows: DataFrame, most_features: int = MOST_FEATURES) -> PipelineModel | None:
+    """Fit the model to the train rows; None if they have no word to learn from. Raises if it does not converge."""
     learnable = rows.where(is_train())
     n_words = learnable.select(F.explode("words")).distinct().count()
     if not n_words:
         return None
-    n_features = min(1 << (n_words * FEATURES_PER_WORD).bit_length(), MOST_FEATURES)
+    n_features = min(1 << (n_words * FEATURES_PER_WORD).bit_length(), most_features)
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
     regression = LinearRegression(
         labelCol="mean_rating", regParam=0.002, solver="l-bfgs", standardization=False, maxIter=MOST_STEPS
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(learnable))])
+    fitted = regression.fit(hasher.transform(learnable))
+    if fitted.summary.totalIterations >= MOST_STEPS:
+        raise RuntimeError(f"The rating model did not converge in {MOST_STEPS} steps")
+    return PipelineModel([hasher, fitted])
 
 
 def score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

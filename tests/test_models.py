@@ -171,3 +171,10 @@ def test_every_answer_has_one_theme(awkward):
     assert_same_rows(
         awkward.rows("response_themes").select(*PROMPT.split(), "login", "answer_text"), awkward.brute_force.answered
     )
+
+
+def test_a_rating_model_that_has_not_converged_is_refused(spark, monkeypatch):
+    reviews = (Row(split="train", mean_rating=1.0 + n % 5, words=[f"a{n % 7}", f"b{n % 11}"]) for n in range(60))
+    monkeypatch.setattr(comment_rating, "MOST_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        comment_rating.train(frame_of(spark, reviews), most_features=64)
