@@ -4,12 +4,16 @@ from typing import NamedTuple
 
 
 class License(NamedTuple):
-    """A license by its SPDX id, where it has one. The wordings of one `family` differ in only a few words."""
+    """A license by its SPDX id, where it has one. The wordings of one `family` differ in only a few words.
+
+    Those are the words of the name and the `marks`: a passage that lacks one of them does not match a wording with it.
+    """
 
     name: str
     family: str
     terms: str
     wordings: tuple[str, ...]
+    marks: str = ""
 
 
 # From the least to the most restrictive.
@@ -18,6 +22,7 @@ TERMS = ["public_domain", "permissive", "copyleft", "restricted", "reserved"]
 
 # Of each text, a passage that the others of its family lack.
 GNU_PASSAGES = {
+    "GPL-1.0": "The license agreements of most software companies try to keep users at the mercy of those companies.",
     "GPL-2.0": (
         "(Some other Free Software Foundation software is covered by the GNU Lesser General Public License instead.) "
         "You can apply it to your programs, too."
@@ -51,23 +56,36 @@ def _gnu(name: str, title: str, version: str, date: str) -> License:
         f"GNU {title}, Version {version}, {date}",
         GNU_PASSAGES[name],
     )
-    return License(name, "GNU", "copyleft", wordings)
+    return License(name, "GNU", "copyleft", wordings, marks=f"Lesser Affero {version}")
+
+
+# Each Creative Commons license's code, title and terms, and the name of each version's worldwide edition.
+CREATIVE_COMMONS = [
+    ("BY", "Attribution", "permissive"),
+    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    ("BY-ND", "Attribution-NoDerivatives", "restricted"),
+    ("BY-NC", "Attribution-NonCommercial", "restricted"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+]
+EDITIONS = {"3.0": "Unported", "4.0": "International"}
 
 
-def _creative_commons(code: str, title: str, terms: str) -> License:
+def _creative_commons(code: str, title: str, terms: str, version: str) -> License:
+    title, edition = title.replace("NoDerivatives", "NoDerivs") if version == "3.0" else title, EDITIONS[version]
     wordings = (
-        f"licensed under CC {code} 4.0",
-        f"licensed under a Creative Commons {title} 4.0 International License",
-        f"SPDX-License-Identifier: CC-{code}-4.0",
-        f"terms and conditions of this Creative Commons {title} 4.0 International Public License",
-        # These are so short that the notice of another version falls below the threshold.
-        f"{title} 4.0 International",
-        f"Creative Commons {title} 4.0 License",
-        f"{title} License 4.0",
-        f"CC {code} 4.0",
-        f"/licenses/{code.lower()}/4.0/",
+        f"licensed under CC {code} {version}",
+        f"licensed under a Creative Commons {title} {version} {edition} License",
+        f"SPDX-License-Identifier: CC-{code}-{version}",
+        f"{title} {version} {edition}",
+        f"Creative Commons {title} {version} License",
+        f"{title} License {version}",
+        f"CC {code} {version}",
+        f"/licenses/{code.lower()}/{version}/",
     )
-    return License(f"CC-{code}-4.0", "CC", terms, wordings)
+    if version == "4.0":
+        wordings += (f"terms and conditions of this Creative Commons {title} 4.0 International Public License",)
+    return License(f"CC-{code}-{version}", "CC", terms, wordings, marks=title)
 
 
 BSD_CONDITIONS = (
@@ -104,6 +122,8 @@ LICENSES = (
         (
             "under the Apache License, Version 2.0",
             "SPDX-License-Identifier: Apache-2.0",
+            "Apache 2.0 License",
+            "Apache License 2.0",
             "Apache License, Version 2.0, January 2004",
             '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by '
             "Sections 1 through 9 of this document.",
@@ -130,6 +150,7 @@ LICENSES = (
             "BSD 3-Clause License",
             'BSD 3-Clause "New" or "Revised" License',
         ),
+        marks="endorse",
     ),
     License(
         "ISC",
@@ -155,17 +176,13 @@ LICENSES = (
             "Exhibit A, the Executable Form of such Source Code Form",
         ),
     ),
+    _gnu("GPL-1.0", "General Public License", "1", "February 1989"),
     _gnu("GPL-2.0", "General Public License", "2", "June 1991"),
     _gnu("GPL-3.0", "General Public License", "3", "29 June 2007"),
     _gnu("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
     _gnu("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
     _gnu("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
-    _creative_commons("BY", "Attribution", "permissive"),
-    _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    _creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
-    _creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
-    _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
-    _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+    *(_creative_commons(*kind, version) for version in EDITIONS for kind in CREATIVE_COMMONS),
     License(
         "CC0-1.0",
         "CC0",

@@ -21,6 +21,10 @@ from classmill.plans.lineage import materialize_measured, with_computed
 
 # Letters and digits; a version such as 2.0 is one word.
 WORD = r"[\p{L}\p{N}]++(?:\.\d++)?"
+# A tag or a field, as in `License: MIT OR Apache-2.0`, may name several licenses. Each gets a tag of its own.
+TAG = "spdx-license-identifier:"
+FIELD = r"""\blicen[cs]e["']?[ \t]*+[:=]"""
+FURTHER_LICENSE = rf"""(?:{TAG}|\G(?!\A))[ \t("']*+[\w.+-]++(?: with [\w.-]++)?\)*+ (?:or|and) """
 WINDOW, STRIDE = 8, 4
 N_BANDS, MAX_BAND_ROWS = 32, 4
 COLLISION_PROBABILITY = 0.999
@@ -29,8 +33,15 @@ MAX_WORDING_CHARS = 500_000
 SLOTS = [f"shingle_{slot}" for slot in range(WINDOW)]
 
 
+def _words(lower_case: Column) -> Column:
+    return F.regexp_extract_all(lower_case, F.lit(WORD), 0)
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
-    return with_computed(rows, "words", F.regexp_extract_all(F.lower(whole_text("text")), F.lit(WORD), 0))
+    text = F.col("lower_case")
+    tagged = F.regexp_replace(F.regexp_replace(text, FIELD, f"$0 {TAG} "), FURTHER_LICENSE, f"$0{TAG} ")
+    words = _words(F.when(text.contains("licen"), tagged).otherwise(text))
+    return with_computed(rows.withColumn("lower_case", F.lower(whole_text("text"))), "words", words).drop("lower_case")
 
 
 def _shingles(words: Column) -> Column:
@@ -72,11 +83,13 @@ def band_rows(n_shingles: Column, min_containment: float) -> Column:
 
 
 def _wordings(spark: SparkSession, licenses: Sequence[License], min_containment: float) -> DataFrame:
-    rows = [(*license[:3], text) for license in licenses for text in license.wordings]
+    rows = [(*each[:3], f"{each.name} {each.marks}", text) for each in licenses for text in each.wordings]
     if not 0 < sum(len(row[-1]) for row in rows) <= MAX_WORDING_CHARS:
         raise ValueError(f"The wordings must have from 1 to {MAX_WORDING_CHARS} characters in all")
-    table = string_table(spark, ["license", "family", "terms", "text"], rows).withColumnRenamed("row_no", "wording")
-    wordings = _with_words(table).withColumn("shingles", _shingles(F.col("words")))
+    table = string_table(spark, ["license", "family", "terms", "marks", "text"], rows)
+    wordings = _with_words(table.withColumnRenamed("row_no", "wording")).withColumns(
+        {"shingles": _shingles(F.col("words")), "marks": F.array_intersect(_words(F.lower("marks")), "words")}
+    )
     wordings, measured = materialize_measured(
         wordings.withColumn("n_rows", band_rows(F.size("shingles"), min_containment)),
         unsure=F.min(F.when(F.isnull("n_rows"), F.col("text"))),
@@ -90,10 +103,10 @@ def find_licenses(docs: DataFrame, licenses: Sequence[License] = LICENSES, min_c
     """One row per doc_id and license found in its whole `text`: doc_id, license, terms and containment.
 
     Containment is the exact share of a wording's distinct shingles that occur in the passage around a collision, which
-    reaches at least the wording's length to both sides. Case, punctuation and line breaks do not matter. A match
-    gives way to one of the same family that shares more shingles with the text, if it is partial or lies within that
-    one, so that version 3 of a license is not also reported as version 2; ties all stay. Rows that share a doc_id, null
-    or not, count as one document.
+    reaches at least the wording's length to both sides. Case, punctuation and line breaks do not matter. The shared
+    shingles must include every word that names the license or its version. A match gives way to one of the same family
+    that shares more shingles with the text, if it is partial or lies within that one; ties all stay. Rows that share a
+    doc_id, null or not, count as one document.
     """
     wordings = _wordings(docs.sparkSession, licenses, min_containment)
     rows = [F.when(F.col("n_rows") > row, _minhash(row)).alias(f"row_{row}") for row in range(MAX_BAND_ROWS)]
@@ -112,7 +125,8 @@ def find_licenses(docs: DataFrame, licenses: Sequence[License] = LICENSES, min_c
     shared = F.array_intersect("shingles", _shingles(F.split("passage", " ")))
     compared = with_computed(candidates.join(F.broadcast(wordings), "wording"), "shared", shared)
     verified = compared.withColumn("containment", F.size("shared") / F.size("shingles"))
-    return _best_of_families(verified.where(F.col("containment") >= min_containment))
+    missing_marks = F.array_except("marks", F.split(F.array_join("shared", " "), " "))
+    return _best_of_families(verified.where((F.col("containment") >= min_containment) & (F.size(missing_marks) == 0)))
 
 
 def _best_of_families(matches: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
 import re
+from itertools import pairwise
+from random import Random
 
 import pytest
 
@@ -10,9 +12,12 @@ from tests.support import rows_of
 MIT_GRANT = LICENSES[0].wordings[-1]
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+(?:\.\d+)?", text.lower())
+
+
 def shingles(text):
-    words = re.findall(r"[^\W_]+(?:\.\d+)?", text.lower())
-    return set(zip(words, words[1:]))
+    return set(pairwise(words_of(text)))
 
 
 @pytest.fixture(scope="module")
@@ -62,13 +67,52 @@ def test_titles_passages_and_common_notices_name_their_license_alone(spark):
         "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA-4.0"],
         "https://creativecommons.org/licenses/by-nc-sa/4.0/": ["CC-BY-NC-SA-4.0"],
         "Photo: CC BY-NC 4.0": ["CC-BY-NC-4.0"],
-        "https://creativecommons.org/licenses/by-nc-sa/3.0/": [],
-        "under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License": [],
+        "https://creativecommons.org/licenses/by-nc-sa/3.0/": ["CC-BY-NC-SA-3.0"],
+        "under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License": ["CC-BY-NC-SA-3.0"],
+        "https://creativecommons.org/licenses/by-nc-sa/2.5/": [],
+        "under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License": [],
+        "SPDX-License-Identifier: CC-BY-3.0": ["CC-BY-3.0"],
+        "SPDX-License-Identifier: CC-BY-NC-2.5": [],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR (ISC AND MIT)": ["GPL-2.0", "ISC", "MIT"],
+        'license = "MIT OR Apache-2.0"': ["Apache-2.0", "MIT"],
+        "License: MIT": ["MIT"],
+        "Driving license: none, and MIT or ISC is far away": [],
+        "Licensed under the Apache 2.0 license": ["Apache-2.0"],
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 1, or (at your option) any later "
+        "version.": ["GPL-1.0"],
     }
     found = rows_of(licenses.scan_licenses(documents(spark, enumerate(stated))))
     assert {list(stated)[row["doc_id"]]: row["licenses"] for row in found} == stated
 
 
+def plain_matches(text):
+    """Each stated license's best containment, from comparing the whole text with every wording."""
+    matches, best = [], {}
+    for stated in LICENSES:
+        for wording in stated.wordings:
+            shared = shingles(wording) & shingles(text)
+            marks = set(words_of(f"{stated.name} {stated.marks}")) & set(words_of(wording))
+            if (share := len(shared) / len(shingles(wording))) >= 0.8 and marks <= set().union(*shared):
+                matches.append((stated, shared, share))
+    for stated, shared, share in matches:
+        rivals = [other for rival, other, _ in matches if rival.family == stated.family and len(other) > len(shared)]
+        if not any(share < 1 or shared <= other for other in rivals):
+            best[stated.name] = max(share, best.get(stated.name, 0))
+    return best
+
+
+def test_edited_notices_match_as_they_do_by_brute_force(spark):
+    draw, texts = Random(0), []
+    for words in [words_of(wording) for stated in LICENSES for wording in stated.wordings] * 3:
+        at = draw.randrange(len(words))
+        texts.append(" ".join([*words[:at], *draw.choice([[], ["other"], ["9.9"]]), *words[at + draw.randrange(2) :]]))
+    expected = {(doc_id, *match) for doc_id, text in enumerate(texts) for match in plain_matches(text).items()}
+    found = rows_of(licenses.find_licenses(documents(spark, enumerate(texts))))
+    assert {row.pick("doc_id license containment") for row in found} == expected and len(expected) > len(texts) / 3
+
+
 def test_a_wording_too_short_for_the_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="might miss 'MIT License'"):
         licenses.scan_licenses(documents(spark, []), [License("MIT", "MIT", "permissive", ("MIT License",))])
