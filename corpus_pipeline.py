@@ -15,7 +15,8 @@ from classmill.session import apply_defaults
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are in none of the labelled languages, and those that are null or have no letter.
 
-    Without any labelled text no language is known, and nothing stays.
+    Without any labelled text no language is known, and nothing stays; no rows give no rows. Repeated rows share a
+    verdict, and other columns pass through. A very long text is judged whole, at about 40 bytes of memory a character.
     """
     apply_defaults(spark)
     docs = spread(docs)
@@ -23,19 +24,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, short or repetitive, or that tokenize unlike prose in their language and script."""
+    """Drop the texts that are null, short or repetitive, or that tokenize unlike prose in their language and script.
+
+    No rows give no rows. Repeated rows share a verdict, and other columns pass through. A very long text is judged
+    whole, at about 20 bytes of memory a character.
+    """
     apply_defaults(spark)
     return jobs.quality_rules().keep(spread(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep one row with the least doc_id."""
+    """Of each group of copies, near copies and repeated rows, keep one row with the least doc_id.
+
+    Null and empty texts are copies of each other. No rows give no rows, and other columns pass through. A very long
+    text is fingerprinted whole, at about 15 bytes of memory a character.
+    """
     apply_defaults(spark)
     return simhash.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as an empty one, and pack the pieces into sequences of 2,048 tokens."""
+    """Tokenize every row, a null text as an empty one, and pack the pieces into sequences of 2,048 tokens.
+
+    A very long text gives as many pieces as it takes, and a repeated row is packed again. No rows give no rows, and
+    other columns are ignored.
+    """
     apply_defaults(spark)
     return jobs.piece_places(spread(docs))
 
