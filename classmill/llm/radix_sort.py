@@ -29,16 +29,20 @@ def radix_ranks(
     """Add `name`, which counts all rows from 1 in ascending order of the keys, the most significant first.
 
     The keys are 64-bit integers that are never null; `bitwise_not` reverses one. Rows that are equal in all keys keep
-    the order in which they were read. Every pass rewrites all columns, so they should be narrow.
+    the order in which they were read. Every pass rewrites all columns, so they should be narrow. A block has at most
+    `block_rows`, and at most one task's share of the rows.
     """
     if not 1 <= digit_bits <= MAX_DIGIT_BITS:
         raise ValueError(f"A digit must have 1 to {MAX_DIGIT_BITS} bits, not {digit_bits}")
     keys = [key.cast("long") for key in keys]
     placed, measured = materialize_measured(
         rows.withColumn("_position", F.monotonically_increasing_id()),
+        n_rows=F.count("*"),
         least=F.array(*(F.zeroifnull(F.min(key)) for key in keys)),
         greatest=F.array(*(F.zeroifnull(F.max(key)) for key in keys)),
     )
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = min(block_rows, measured["n_rows"] // n_tasks + 1)
     first, *others = _digits(keys, measured["least"], measured["greatest"], digit_bits)
     placed = _counting_sort(placed, first, block_rows)
     for digit in others:
