@@ -21,7 +21,9 @@ from classmill.plans.skew import HotKeys
 # What a document takes in a shard besides its text.
 RECORD_BYTES = 16
 # Equal texts stay together if they fill at most this share of a shard, or at most as much as two of the largest text.
-GROUP_SHARE = 0.05
+GROUP_SHARE = 0.25
+# Ties are broken by these bits of the text's hash first, so the rows of a larger group still lie side by side.
+GROUP_BITS = -1 << 43
 
 
 def _measures() -> dict[str, Column]:
@@ -51,11 +53,11 @@ def assign_shards(
     Give the number of shards, or the bytes that one should hold. The tree's axes are the log of the size and the
     `dimensions`, each scaled to its range in the corpus; a null number lies lowest. Slots follow doc_id, nulls first.
 
-    Equal texts share a shard, unless there are so many that they would unbalance it (see `GROUP_SHARE`). A shard misses
-    its target by at most the largest document or such group, if that is smaller than a shard. No text is ever cut, so a
-    longer one gets a shard that is too large, and no shard is empty while there are enough different texts. Ties in the
-    metadata are broken by a hash. A null text is an empty one. Every row is a document, and repeated rows get adjacent
-    slots. No rows give no rows, and other columns are ignored.
+    Equal texts share a shard. Only a group so large that it would unbalance one (see `GROUP_SHARE`) is parted, if a cut
+    falls inside it. A shard misses its target by about the largest document or unparted group at most. No text is ever
+    cut, so one that is longer than the target gets a shard that is too large, and no shard is empty while there are
+    enough different texts. Ties in the metadata are broken by a hash. A null text is an empty one. Every row is a
+    document, and repeated rows get adjacent slots. No rows give no rows, and other columns are ignored.
     """
     if (n_shards is None) == (target_bytes is None) or (target_bytes is not None and target_bytes < 1):
         raise ValueError("Give either the number of shards or a positive number of bytes for each")
@@ -79,30 +81,30 @@ def assign_shards(
 
 
 def _points(described: DataFrame, ranges: dict[str, list[float]], group_bytes: float) -> DataFrame:
-    """The documents as points of a tree. Those of a group that stays together all get the same keys."""
+    """The documents as points of a tree. Equal texts share their coordinates, and their keys if they stay together."""
     groups = (
         described.groupBy("text_hash")
         .agg(
             F.struct(*(F.min(name).alias(name) for name in ["doc_id", *ranges])).alias("group"),
-            ((F.count("*") > 1) & (F.sum("size") <= group_bytes)).alias("stays_together"),
+            F.count("*").alias("n_copies"),
+            (F.sum("size") <= group_bytes).alias("stays_together"),
         )
-        .where("stays_together")
+        .where(F.col("n_copies") > 1)
     )
     joined = HotKeys(described, ["text_hash"]).join(described, groups, ["text_hash"], spread_by="doc_id", how="left")
-
-    def of_group(name: str) -> Column:
-        return F.when(F.col("stays_together"), F.col("group")[name]).otherwise(F.col(name))
+    leader = F.when(F.col("stays_together"), F.col("group.doc_id")).otherwise(F.col("doc_id"))
+    tie = F.col("text_hash").bitwiseAND(GROUP_BITS).bitwiseOR(F.xxhash64("text_hash", leader).bitwiseAND(~GROUP_BITS))
 
     def key(axis: str, least: float, greatest: float) -> Column:
-        share = F.try_divide(of_group(axis) / 2 - least / 2, F.lit(greatest / 2 - least / 2))
-        return point_key(F.zeroifnull(share), F.xxhash64("text_hash", of_group("doc_id")))
+        share = F.try_divide(F.coalesce(f"group.{axis}", axis) / 2 - least / 2, F.lit(greatest / 2 - least / 2))
+        return point_key(F.zeroifnull(share), tie)
 
     return joined.select(
         "doc_id",
         *_measures(),
         F.array(*(key(axis, *bounds) for axis, bounds in ranges.items())).alias("keys"),
         F.col("size").alias("weight"),
-        F.equal_null("doc_id", of_group("doc_id")).cast("long").alias("units"),
+        F.equal_null("doc_id", leader).cast("long").alias("units"),
     )
 
 

@@ -51,7 +51,7 @@ def test_shards_are_even_and_pure_and_only_a_huge_group_is_parted(spark):
     sizes = [sum(row.size for row in shard) for shard in grouped(found, "shard").values()]
     assert len(sizes) == 6 and max(abs(size - np.mean(sizes)) for size in sizes) <= 2 * max(row.size for row in found)
     parted = [group for group in grouped(found, "text_hash").values() if len({row.shard for row in group}) > 1]
-    assert [len(group) for group in parted] == [750]
+    assert [len(group) for group in parted] == [750] and len({row.shard for row in parted[0]}) < 6
     holds_bb = {row.shard for row in found if row.doc_id in range(301, 1200, 2)}
     assert len(holds_bb) < 6
 
