@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tuples, with
 from tests.llm.test_importance import plain_ranks
 from tests.llm.test_multi_index import brute_force
 from tests.llm.test_simhash import plain_fingerprint
-from tests.support import rows_of
+from tests.support import rows_of, written_table
 
 JOBS = jobs_in(jobs)
 
@@ -130,6 +130,21 @@ def test_all_forty_shards_are_filled_without_gaps(results, docs):
     assert len(counts) == 40
 
 
+def test_samples_examples_and_shards_are_written_on_request(spark, results, docs, sample, tmp_path):
+    jobs.importance_sample(spark, sample, tmp_path)
+    drawn = [docs[row.doc_id] for row in results["importance_sample"].result() if row.rank]
+    assert drawn and in_order(rows_of(written_table(spark, tmp_path / "sample"))) == in_order(drawn)
+
+    jobs.infill_examples(spark, sample, tmp_path)
+    examples = rows_of(written_table(spark, tmp_path / "examples"))
+    digests = {row.doc_id: hashlib.sha256(row.output.encode()).hexdigest() for row in examples}
+    assert digests == {row.doc_id: row.output_sha256 for row in results["infill_examples"].result()}
+
+    assigned = jobs.document_shards(spark, sample, tmp_path, n_shards=3, dimensions="lang")
+    (folder,) = tmp_path.glob("shards-*")
+    assert tuples(spark.read.parquet(str(folder)), "doc_id", "shard") == tuples(assigned, "doc_id", "shard")
+
+
 def test_licenses_are_found_in_the_documents_with_a_notice(results, docs):
     noticed = {n for n, doc in docs.items() if "license" in doc["text"].lower() or "rights reserved" in doc["text"]}
     assert noticed and {row["doc_id"] for row in results["document_licenses"].result() if row["licenses"]} == noticed
