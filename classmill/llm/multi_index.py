@@ -11,7 +11,7 @@ the shards that hold its cells; a task holds one shard while the queries stream
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from math import ceil, sqrt
 
 import numpy as np
@@ -19,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.arrays import offsets_of, ranges, values_of
+from classmill.llm.arrays import offsets_of, owners, ranges, row_sums, values_of
 from classmill.llm.tasks import per_worker
 from classmill.plans.lineage import materialize
 from classmill.plans.ranking import top_n
 
 ENTRIES_PER_CELL = 8
-# This bounds the codebooks and the table of cell sizes, which are broadcast.
 MAX_CENTROIDS = 1024
+SAMPLE_SIZE = 32_768
+# The heap takes centroid pairs in squares of this side, and so many queries are reranked by one matrix product.
+TILE = 8
+QUERY_BLOCK = 32
 KMEANS_PASSES = 12
 # Fast dot products differ from the exact cosine by far less than this.
 ROUNDING = 1e-9
@@ -111,6 +114,39 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heapq.heappush(frontier, (row_costs[row + 1] + column_costs[0], row + 1, 0))
 
 
+def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, n_entries: int) -> np.ndarray:
+    """The first filled cells by summed distance that together hold `n_entries`, or all if they hold fewer.
+
+    The heap walks tiles of the sorted grid by their nearest corner. Once these hold enough entries, it goes on while
+    a tile may still have a nearer cell than those chosen, so the result is that of a walk cell by cell.
+    """
+    rows, columns = (np.argsort(half, kind="stable") for half in (first, second))
+    row_corners, column_corners = first[rows[::TILE]], second[columns[::TILE]]
+    tiles = (divmod(tile, len(column_corners)) for tile in cells_by_distance(row_corners, column_corners))
+
+    def cells_in(row: int, column: int) -> np.ndarray:
+        return np.add.outer(rows[row * TILE :][:TILE] * len(second), columns[column * TILE :][:TILE]).ravel()
+
+    def costs(cells: np.ndarray) -> np.ndarray:
+        return first[cells // len(second)] + second[cells % len(second)]
+
+    def nearest_of(parts: list[np.ndarray]) -> np.ndarray:
+        cells = np.concatenate(parts)
+        filled = cells[sizes[cells] > 0]
+        ordered = filled[np.argsort(costs(filled))]
+        return ordered[: np.searchsorted(np.cumsum(sizes[ordered]), n_entries) + 1]
+
+    passed, n_passed = [], 0
+    for tile in tiles:
+        passed.append(cells_in(*tile))
+        if (n_passed := n_passed + sizes[passed[-1]].sum()) >= n_entries:
+            break
+    chosen = nearest_of(passed)
+    farthest = costs(chosen[-1])
+    rivals = takewhile(lambda tile: row_corners[tile[0]] + column_corners[tile[1]] < farthest, tiles)
+    return nearest_of([chosen, *(cells_in(*tile) for tile in rivals)])
+
+
 class _Entries:
     """Entries that a task reranks."""
 
@@ -119,24 +155,35 @@ class _Entries:
         self.vectors = _matrix(rows["embedding"], width)
         self.norms = _norms(self.vectors)
 
-    def in_cells(self, cells: np.ndarray) -> np.ndarray:
+    def best(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """For each query, the k best entries of its `cells`, or of all if it has no such column."""
+        blocks = (queries[start : start + QUERY_BLOCK] for start in range(0, len(queries), QUERY_BLOCK))
+        found = [columns for block in blocks for columns in self._best_of_block(block, k)]
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score", "cell"])
+
+    def _is_candidate(self, queries: pa.RecordBatch) -> np.ndarray:
+        is_other = queries["vec_id"].to_numpy()[:, None] != self.ids
+        if "cells" not in queries.column_names:
+            return is_other
+        (cells, offsets), is_probed = values_of(queries["cells"]), np.zeros(is_other.shape, bool)
         starts = np.searchsorted(self.cells, cells)
-        return ranges(starts, np.searchsorted(self.cells, cells, "right") - starts)
-
-    def best(self, queries: pa.RecordBatch, candidates: Iterator[np.ndarray], k: int) -> pa.RecordBatch:
-        """For each query, the k best of its candidates."""
-        found, width = [], self.vectors.shape[1]
-        query_ids, query_vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], width)
-        for query_id, query, rows in zip(query_ids, query_vectors, candidates):
-            rows = rows[self.ids[rows] != query_id]
+        sizes = np.searchsorted(self.cells, cells, "right") - starts
+        is_probed[owners(offsets_of(row_sums(sizes, offsets))), ranges(starts, sizes)] = True
+        return is_probed & is_other
+
+    def _best_of_block(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        width, is_candidate = self.vectors.shape[1], self._is_candidate(queries)
+        wanted, asked = np.flatnonzero(is_candidate.any(axis=0)), _matrix(queries["embedding"], width)
+        products = asked[:, :width] @ self.vectors[wanted].T / self.norms[wanted]
+        for query_id, query, is_own, rough in zip(queries["vec_id"].to_numpy(), asked, is_candidate, products):
+            own = np.flatnonzero(is_own[wanted])
+            rows, rough = wanted[own], rough[own]
             if len(rows) > k:
-                rough = self.vectors[rows] @ query[:width] / self.norms[rows]
                 rows = rows[rough >= np.partition(rough, -k)[-k] - ROUNDING]
             # Unlike a matrix product, this rounds equal vectors alike wherever they lie, so ties stay ties.
             scores = (self.vectors[rows] * query[:width]).sum(axis=1) / (self.norms[rows] * _norms(query))
             top = np.lexsort((self.ids[rows], -scores))[:k]
-            found.append((np.full(len(top), query_id), self.ids[rows[top]], scores[top], self.cells[rows[top]]))
-        return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score", "cell"])
+            yield np.full(len(top), query_id), self.ids[rows[top]], scores[top], self.cells[rows[top]]
 
 
 class MultiIndex:
@@ -144,14 +191,22 @@ class MultiIndex:
 
     A row takes no part, as an entry or as a query, if its vec_id is null or its vector is null, empty or zero or has
     a null or non-finite component. Shorter vectors are read as ending in zeros. Repeated rows are separate entries.
-    The codebooks are fitted to at most `sample_size` rows, chosen by the hash of their ids.
+    The codebooks are fitted to at most `sample_size` rows, chosen by the hash of their ids. They grow with the table
+    up to `max_centroids` each. Its square bounds the table of cell sizes, which is broadcast; the default suits eight
+    million rows, and beyond that cells hold more entries, so a search reranks more of them.
     """
 
-    def __init__(self, vectors: DataFrame, sample_size: int = 32_768, shard_size: int = 16_384):
+    def __init__(
+        self,
+        vectors: DataFrame,
+        sample_size: int = SAMPLE_SIZE,
+        shard_size: int = 16_384,
+        max_centroids: int = MAX_CENTROIDS,
+    ):
         usable, self._spark, self._shard_size = _usable(vectors), vectors.sparkSession, shard_size
         self.size, width = usable.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(2))).first()
         halves = _unit_halves(_sample(usable, self.size, sample_size)["embedding"], width)
-        n_centroids = min(ceil(sqrt(self.size / ENTRIES_PER_CELL)), MAX_CENTROIDS)
+        n_centroids = min(ceil(sqrt(self.size / ENTRIES_PER_CELL)), max_centroids)
         self.codebooks = codebooks = Codebooks(*(_kmeans(half, n_centroids) if self.size else half for half in halves))
         shared = per_worker(self._spark, lambda: codebooks)
 
@@ -200,8 +255,7 @@ class MultiIndex:
             return 0
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _Entries(batch, width).best(sample, iter([np.arange(batch.num_rows)] * sample.num_rows), k)
+            return (_Entries(batch, width).best(sample, k) for batch in batches)
 
         nearest = _ranked(self.entries.mapInArrow(brute_force, NEIGHBOUR_SCHEMA), k)
         true_cells, depths = dict(nearest.groupBy("query_id").agg(F.collect_list("cell")).collect()), [0]
@@ -219,7 +273,7 @@ class _Layout:
 
     def __init__(self, codebooks: Codebooks, cell_sizes: np.ndarray, shard_size: int):
         self._codebooks, self._shard_size = codebooks, shard_size
-        self._sizes, self._starts = cell_sizes.tolist(), offsets_of(cell_sizes)
+        self._sizes, self._starts = cell_sizes, offsets_of(cell_sizes)
 
     def shards(self, cells: np.ndarray, salts: np.ndarray) -> np.ndarray:
         starts = self._starts[cells]
@@ -228,7 +282,7 @@ class _Layout:
     def probes(self, queries: pa.RecordBatch, n_candidates: int) -> Iterator[pa.RecordBatch]:
         """Each query once for every shard that it has to visit, with its cells there."""
         for row, distances in enumerate(zip(*self._codebooks.distances(queries["embedding"]))):
-            cells = np.sort(self._nearest_cells(distances, n_candidates))
+            cells = np.sort(nearest_cells(*distances, self._sizes, n_candidates))
             first, last = self._starts[cells] // self._shard_size, (self._starts[cells + 1] - 1) // self._shard_size
             shards, n_cells = np.unique(ranges(first, last - first + 1), return_counts=True)
             cells = np.repeat(cells, last - first + 1).astype(np.int32)
@@ -236,15 +290,6 @@ class _Layout:
             copies = queries.take(np.full(len(shards), row))
             yield copies.append_column("shard", pa.array(shards)).append_column("cells", by_shard)
 
-    def _nearest_cells(self, distances: tuple[np.ndarray, np.ndarray], n_candidates: int) -> list[int]:
-        cells = []
-        for cell in cells_by_distance(*distances):
-            if self._sizes[cell]:
-                cells.append(cell)
-                if (n_candidates := n_candidates - self._sizes[cell]) <= 0:
-                    break
-        return cells
-
 
 def _search_shards(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
     """Each shard comes as its entries, in the order of their cells, and then the queries that visit it."""
@@ -259,7 +304,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Ite
                 parts.append(rows)
             elif parts:
                 entries = entries or _Entries(pa.concat_batches(parts), width)
-                yield entries.best(rows, (entries.in_cells(cells.values.to_numpy()) for cells in rows["cells"]), k)
+                yield entries.best(rows, k)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from classmill.llm.multi_index import MultiIndex, cells_by_distance
+from classmill.llm.multi_index import MultiIndex, cells_by_distance, nearest_cells
 from tests.llm.corpus import tuples, with_clashes
 
 K = 5
@@ -49,6 +49,22 @@ def test_the_heap_visits_every_cell_by_summed_distance():
     assert list(cells_by_distance(first, second)) == np.argsort(np.add.outer(first, second).ravel()).tolist()
 
 
+@pytest.mark.parametrize("shape", [(1, 1), (3, 20), (16, 16), (45, 37)])
+def test_a_walk_by_tiles_takes_the_cells_of_a_walk_cell_by_cell(shape):
+    draw = np.random.default_rng(shape)
+    first, second, sizes = draw.random(shape[0]), 5 * draw.random(shape[1]), draw.poisson(1, math.prod(shape))
+    sizes[0] = 300
+    filled = [cell for cell in cells_by_distance(first, second) if sizes[cell]]
+    for n_entries in (1, 7, 64, 301, 900, 10_000):
+        expected = [cell for cell, held in zip(filled, np.cumsum(sizes[filled])) if held - sizes[cell] < n_entries]
+        assert nearest_cells(first, second, sizes, n_entries).tolist() == expected
+
+
+def test_a_bound_on_the_centroids_loses_no_entry(spark, vectors):
+    index = MultiIndex(embeddings(spark, vectors.items()), max_centroids=3)
+    assert len(index.cell_sizes) == 9 and index.cell_sizes.sum() == len(vectors)
+
+
 def test_a_search_of_all_cells_is_brute_force(index_and_queries, vectors):
     index, queries = index_and_queries
     found, expected = sorted(tuples(index.search(queries, K, index.size))), brute_force(vectors, range(0, 1200, 20))
