@@ -15,7 +15,8 @@ and only the manifest says which files count, so a lost executor leaves no half-
 
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from classmill.llm.tokenizing import ID_TYPE, load_tokenizer
 from classmill.plans.lineage import materialize
 
 SEQUENCES_PER_BATCH = 256
+SHARD_BYTES = 512 << 20
 
 
 def write_token_files(
@@ -41,47 +43,61 @@ def write_token_files(
     end_id: int,
     sequence_length: int = 2048,
     plain_specials: bool = False,
+    shard_bytes: int = SHARD_BYTES,
 ) -> str:
     """Write the ids of each whole `text` and `end_id`, by ascending doc_id, to a new folder. Returns its URI.
 
-    The texts are shuffled once and tokenized where they are written; there is a shard per shuffle partition. The
-    manifest has shard, file, n_documents, n_tokens, n_sequences, first_token and first_sequence. A null or empty text
-    is the end id alone. Every row is a document: null ids come first, and rows of one id are ordered by text. Other
-    columns are ignored. No rows give an empty manifest.
+    The texts are shuffled once and tokenized where they are written. Shards end between documents, so each holds
+    `shard_bytes` of ids give or take a document, and a task's last one may hold less. The manifest has shard (from 0),
+    file, n_documents, n_tokens, n_sequences, first_token and first_sequence. A null or empty text is the end id alone.
+    Every row is a document: null ids come first, and rows of one id are ordered by text. Other columns are ignored.
+    No rows give an empty manifest.
     """
     spark = docs.sparkSession
     folder = storage.qualified(spark, storage.OwnFolder(spark, parent_folder, "tokens").uri)
     encoder = load_tokenizer(spark, tokenizer_path, plain_specials)
     id_type = np.uint16 if max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 2**16 else np.uint32
-
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        shard = TaskContext.get().partitionId()
-        name = f"shard-{shard:06d}-{uuid.uuid4().hex}.arrow"
-        system, path = storage.open_in_task(f"{folder}/{name}")
-        with system.open_output_stream(path) as sink:
-            writer = _ShardWriter(sink, id_type, sequence_length)
-            for batch in chain([first], batches):
-                for rows in text_slices(batch["text"]):
-                    writer.add(batch["doc_id"][rows], *encoder().encode(batch["text"][rows], end_id=end_id))
-            totals = writer.finish()
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **totals}])
+    shard_tokens = max(shard_bytes // np.dtype(id_type).itemsize, 1)
+
+    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, runs = TaskContext.get().partitionId(), (b[rows] for b in batches for rows in text_slices(b["text"]))
+        encoded = ((run["doc_id"], *encoder().encode(run["text"], end_id=end_id)) for run in runs)
+        for number, parts in groupby(_by_shard(encoded, shard_tokens), key=itemgetter(0)):
+            name = f"shard-{task:06d}-{number:04d}-{uuid.uuid4().hex}.arrow"
+            system, path = storage.open_in_task(f"{folder}/{name}")
+            with system.open_output_stream(path) as sink:
+                writer = _ShardWriter(sink, id_type, sequence_length)
+                for _, *part in parts:
+                    writer.add(*part)
+                totals = writer.finish()
+            yield pa.RecordBatch.from_pylist([{"shard": task << 32 | number, "file": name, **totals}])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.withColumn("text", whole_text("text")).mapInArrow(
-        write_shard, "shard long, file string, n_documents long, n_tokens long, n_sequences long"
+        write_shards, "shard long, file string, n_documents long, n_tokens long, n_sequences long"
     )
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = {
+    places = {
+        "shard": F.count("*").over(earlier),
         "first_token": F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)),
         "first_sequence": F.coalesce(F.sum("n_sequences").over(earlier), F.lit(0)),
     }
-    materialize(shards).withColumns(firsts).write.parquet(f"{folder}/manifest")
+    materialize(shards).withColumns(places).write.parquet(f"{folder}/manifest")
     return folder
 
 
+def _by_shard(runs: Iterator[tuple], shard_tokens: int) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """Cut runs of doc_ids, ids and offsets by the shard in which each document starts, and put its number first."""
+    n_before = 0
+    for doc_ids, ids, offsets in runs:
+        numbers, firsts = np.unique((n_before + offsets[:-1]) // shard_tokens, return_index=True)
+        for number, (first, end) in zip(numbers.tolist(), pairwise([*firsts.tolist(), len(doc_ids)])):
+            bounds = offsets[first : end + 1]
+            yield number, doc_ids[first:end], ids[bounds[0] : bounds[-1]], bounds - bounds[0]
+        n_before += len(ids)
+
+
 class _ShardWriter:
     """Cuts the ids of successive documents into batches of sequences."""
 

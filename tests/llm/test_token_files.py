@@ -65,3 +65,14 @@ def test_any_sequence_is_read_without_copying(folder, manifest, encoded):
         assert sequence["input_ids"].to_numpy(zero_copy_only=True).tolist() == tokens[number * LENGTH :][:LENGTH]
     with pytest.raises(IndexError):
         shard[len(shard)]
+
+
+def test_shards_are_sized_by_bytes_and_end_between_documents(spark, odd_rows, encoded, tmp_path):
+    vocabulary = vocabulary_path(jobs.WORD_VOCABULARY)
+    folder = token_files.write_token_files(documents(spark, odd_rows), tmp_path, vocabulary, 1, LENGTH, shard_bytes=600)
+    manifest = rows_of(spark.read.parquet(f"{folder}/manifest").orderBy("shard"))
+    assert [shard["shard"] for shard in manifest] == list(range(len(manifest))) and len(manifest) > 6
+    for shard, n_so_far in zip(manifest, accumulate(shard["n_documents"] for shard in manifest)):
+        assert 2 * (shard["n_tokens"] - len(encoded[n_so_far - 1][1])) < 600
+    found = token_files.read_documents(spark, folder).orderBy("start").collect()
+    assert [(row["doc_id"], np.frombuffer(row["ids"], ID_TYPE).tolist()) for row in found] == encoded
