@@ -1,7 +1,9 @@
 """Ragged arrays inside tasks: all rows' values end to end, with the offsets where each row starts and the last ends."""
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,8 @@ import pyarrow.compute as pc
 
 # Texts are worked on in runs of about this size, because the working arrays take tens of bytes per character.
 SLICE_BYTES = 1 << 21
+# The bytes of UTF-8 before which a text can be cut without parting a character, or a word.
+CHARACTER_START, WORD_END = re.compile(rb"[^\x80-\xbf]"), re.compile(rb"\s")
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -85,3 +89,27 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     starts = bytes_of(texts)[1][:-1]
     cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+
+
+class Stretch(NamedTuple):
+    """Text of these rows. If it `continues`, the next stretch goes on with the last of them."""
+
+    rows: slice
+    texts: pa.Array
+    continues: bool
+
+
+def stretches(texts: pa.Array, boundary: re.Pattern) -> Iterator[Stretch]:
+    """All of the texts, about `SLICE_BYTES` at a time. A longer text is cut at the first boundary after that many."""
+    for rows in text_slices(texts) if len(texts) else []:
+        # Only the last text of a slice can be longer than a slice.
+        first, last = rows.start, rows.stop - 1
+        rest = memoryview(texts[last].as_buffer())
+        if len(rest) <= SLICE_BYTES:
+            yield Stretch(rows, texts[rows], False)
+            continue
+        while rest:
+            end = found.start() if (found := boundary.search(rest, SLICE_BYTES)) else len(rest)
+            part, rest = pa.array([str(rest[:end], "utf-8")], texts.type), rest[end:]
+            yield Stretch(slice(first, rows.stop), pa.concat_arrays([texts[first:last], part]), bool(rest))
+            first = last

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from classmill.functions.columns import ColumnOrName
-from classmill.llm.arrays import ascii_words, bytes_of, offsets_of, owners, ranges
+from classmill.llm.arrays import WORD_END, ascii_words, bytes_of, offsets_of, owners, ranges, stretches
 from classmill.llm.tasks import map_texts
 from classmill.plans.components import least_reachable, with_components
 from classmill.plans.lineage import materialize, materialize_measured
@@ -41,8 +41,22 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
 
     Shingles are runs of words joined by a space, with A-Z in lower case; repeats count. Words are split at ASCII white
     space. A text with fewer words is one shingle, and a null text or one without words has the fingerprint zero.
+    A very long text is read whole, a few megabytes at a time, so working memory grows only with its longest words.
     """
-    return map_texts(text, lambda texts: _majority_bits(*_shingle_hashes(texts, shingle_words)), "long")
+    return map_texts(text, lambda texts: fingerprints(texts, shingle_words), "long")
+
+
+def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """`fingerprint` inside a task."""
+    margins, carried = np.zeros((len(texts), 64)), ""
+    for rows, part, continues in stretches(texts, WORD_END):
+        part = pa.array([carried + part[0].as_py()]) if carried else part
+        hashes, offsets = _shingle_hashes(part, shingle_words)
+        # The last shingle may still be short of words, so it is left to the next stretch.
+        carried = " ".join(ascii_words(part[-1:])[0][-shingle_words:].to_pylist()) if continues else ""
+        offsets[-1] -= bool(carried)
+        margins[rows] += _vote_margins(hashes[: offsets[-1]], offsets)
+    return pa.array(np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel())
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,15 +72,15 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(firsts)), offsets_of(n_shingles)
 
 
-def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _vote_margins(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each row and bit, how many more of its hashes have the bit than lack it."""
     bins, n_rows = owners(offsets) * 256, len(offsets) - 1
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
     votes = [
         np.bincount(bins + column, minlength=n_rows * 256).reshape(n_rows, 256) @ bits_of_byte
         for column in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    is_set = 2 * np.hstack(votes) > np.diff(offsets)[:, None]
-    return pa.array(np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel())
+    return 2 * np.hstack(votes) - np.diff(offsets)[:, None]
 
 
 class Ball:
