@@ -9,8 +9,9 @@ hold what follows the commonest contexts, which is most of any text, and the oth
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.hashes import digest
-from classmill.llm.arrays import code_points, codes_of, map_characters, owners, row_sums, text_slices
+from classmill.llm.arrays import CHARACTER_START, code_points, codes_of, map_characters, owners, row_sums, stretches
 from classmill.llm.tasks import map_texts, per_worker, whole_text
-from classmill.plans.lineage import materialize, with_computed
+from classmill.plans.lineage import materialize, run_together, with_computed
 from classmill.plans.skew import lookup_join, with_group_totals
 
 # Below the shortest n-grams, every character is as likely as any other of about this many.
@@ -52,14 +53,31 @@ def _context() -> Column:
     return F.left("gram", F.length("gram") - 1)
 
 
-def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams as rows of code points; which of them ends at each character; and the texts' offsets."""
-    points, offsets = code_points([f"{' ' * order}{text} " for text in texts.to_pylist()])
+def character_grams(texts: pa.Array, order: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-grams of whole texts, a stretch at a time. Each stretch of a long text starts from the n-gram before it.
+
+    Gives the rows; their distinct n-grams as rows of code points; which ends at each character; and the rows' offsets.
+    """
+    lead = blank = " " * order
+    for rows, part, continues in stretches(texts, CHARACTER_START):
+        padded = [f"{lead}{text} " for text in part.to_pylist()]
+        if continues:
+            padded[-1] = padded[-1][:-1]
+        grams, which, offsets = _grams_after_leads(padded, order)
+        yield rows, grams, which, offsets
+        if not continues:
+            lead = blank
+        elif offsets[-1] > offsets[-2]:
+            lead = "".join(map(chr, grams[which[-1]]))
+
+
+def _grams_after_leads(padded: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    points, offsets = code_points(padded)
     symbols = map_characters(points, _symbol, np.uint32)
     is_space = symbols == ord(" ")
     is_predicted = np.append(False, ~(is_space[1:] & is_space[:-1]))
-    is_kept = is_predicted.copy()
-    is_kept[offsets[:-1, None] + np.arange(order)] = True
+    is_kept, leads = is_predicted.copy(), offsets[:-1, None] + np.arange(order)
+    is_kept[leads], is_predicted[leads] = True, False
     windows = np.lib.stride_tricks.sliding_window_view(symbols[is_kept], order)
     starts = np.flatnonzero(is_predicted[is_kept]) - (order - 1)
     which, n_distinct = codes_of(_hashes(windows)[starts])
@@ -129,23 +147,25 @@ class HeldModels:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The fields of `CharacterModels.with_scores`, with the bits of the covered n-grams alone."""
-        grams, which, offsets = character_grams(texts, self.order)
-        is_covered, bits = self.covers(grams), np.zeros((len(texts), len(self.by_language)))
-        for column, model in enumerate(self.by_language.values()):
-            bits[:, column] = row_sums((model.bits(grams) * is_covered)[which], offsets, np.float64)
-        has_letter = row_sums(map_characters(grams[:, -1], str.isalpha, bool)[which], offsets, bool)
+        bits = np.zeros((len(texts), len(self.by_language)))
+        lengths, has_letter = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
+        for rows, grams, which, offsets in character_grams(texts, self.order):
+            is_covered = self.covers(grams)
+            for column, model in enumerate(self.by_language.values()):
+                bits[rows, column] += row_sums((model.bits(grams) * is_covered)[which], offsets, np.float64)
+            has_letter[rows] |= row_sums(map_characters(grams[:, -1], str.isalpha, bool)[which], offsets, bool)
+            lengths[rows] += np.diff(offsets)
         by_text = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bits.shape[1], bits.ravel())
-        lengths = pa.array(np.diff(offsets), mask=~has_letter)
-        return pa.record_batch({"bits": by_text, "length": lengths}).to_struct_array()
+        return pa.record_batch({"bits": by_text, "length": pa.array(lengths, mask=~has_letter)}).to_struct_array()
 
     def uncovered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For rows of digest and text, how often each text has each n-gram that is not covered."""
-        for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            grams, which, offsets = character_grams(batch["text"], self.order)
-            is_open = ~self.covers(grams)[which]
-            pairs, counts = np.unique(owners(offsets)[is_open] * len(grams) + which[is_open], return_counts=True)
-            row, gram = np.divmod(pairs, max(len(grams), 1))
-            yield pa.record_batch({"digest": batch["digest"].take(row), "gram": _spelled(grams[gram]), "n": counts})
+        for batch in batches:
+            for rows, grams, which, offsets in character_grams(batch["text"], self.order):
+                is_open, digests = ~self.covers(grams)[which], batch["digest"][rows]
+                pairs, counts = np.unique(owners(offsets)[is_open] * len(grams) + which[is_open], return_counts=True)
+                row, gram = np.divmod(pairs, max(len(grams), 1))
+                yield pa.record_batch({"digest": digests.take(row), "gram": _spelled(grams[gram]), "n": counts})
 
 
 @dataclass(frozen=True)
@@ -205,7 +225,21 @@ def fit_character_models(texts: DataFrame, order: int, held_grams: int) -> Chara
 
     The n-grams are counted and smoothed on the cluster. At most `held_grams` of them are collected and broadcast.
     """
-    counts = materialize(_with_continuation_counts(materialize(_count_grams(texts, order)), order))
+    return fit_weighted_models(texts.select("lang", "text", F.lit(1).alias("times")), ["times"], order, held_grams)[0]
+
+
+def fit_weighted_models(texts: DataFrame, times: Sequence[str], order: int, held_grams: int) -> list[CharacterModels]:
+    """`fit_character_models` for each of the columns `times`, all from one pass over the texts.
+
+    Such a column says how often a row's n-grams count. A negative number takes back what other rows gave.
+    """
+    counts = materialize(_count_grams(texts, times, order))
+    each = (counts.select("lang", "gram", F.col(name).alias("n")).where(F.col("n") > 0) for name in times)
+    return run_together(texts.sparkSession, *(partial(_smoothed, own, order, held_grams) for own in each))
+
+
+def _smoothed(longest: DataFrame, order: int, held_grams: int) -> CharacterModels:
+    counts = materialize(_with_continuation_counts(longest, order))
     counts = counts.withColumns({"size": F.length("gram"), "context": _context()})
     once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
     by_size = counts.groupBy("lang", "size").agg((once / (once + 2 * twice)).alias("discount"), F.sum("n").alias("all"))
@@ -231,18 +265,21 @@ def _held(weights: DataFrame, order: int, held_grams: int) -> HeldModels:
     return HeldModels(order, models, contexts)
 
 
-def _count_grams(texts: DataFrame, order: int) -> DataFrame:
+def _count_grams(texts: DataFrame, times: Sequence[str], order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
-                own = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for rows in text_slices(own):
-                    grams, which, _ = character_grams(own[rows], order)
-                    names = _spelled(grams)
-                    yield pa.record_batch({"lang": pa.repeat(lang, len(names)), "gram": names, "n": np.bincount(which)})
-
-    counted = texts.select("lang", "text").mapInArrow(count, "lang string, gram string, n long")
-    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+                own = batch.filter(pc.equal(batch["lang"], lang))
+                for rows, grams, which, offsets in character_grams(own["text"], order):
+                    columns = {"lang": pa.repeat(lang, len(grams)), "gram": _spelled(grams)}
+                    for name in times:
+                        weights = np.repeat(own[name][rows].to_numpy().astype(float), np.diff(offsets))
+                        columns[name] = np.bincount(which, weights).astype(np.int64)
+                    yield pa.record_batch(columns)
+
+    schema = ", ".join(["lang string", "gram string", *(f"{name} long" for name in times)])
+    counted = texts.select("lang", "text", *times).mapInArrow(count, schema)
+    return counted.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in times))
 
 
 def _with_continuation_counts(longest: DataFrame, order: int) -> DataFrame:

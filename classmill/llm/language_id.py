@@ -3,31 +3,30 @@
 The models learn from all labelled text. Rejection is calibrated with trial models, from which some long documents are
 held back whole, and a snippet from the middle of all other long ones. Their cross-entropies under their own language
 say how high one may plausibly be in a long and in a short text, and the temperature under which the snippets are
-classified best turns cross-entropies into probabilities.
+classified best turns cross-entropies into probabilities. One pass over the texts counts for both sets of models.
+
+The fewer documents a language has held back, the nearer its limit for long texts stays to that for snippets; and the
+fewer snippets, the nearer that stays to half again the bits of guessing among its letters.
 """
 
 import uuid
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.kneser_ney import CharacterModels, fit_character_models
+from classmill.llm.kneser_ney import CharacterModels, fit_weighted_models
+from classmill.llm.shrinkage import trust
 from classmill.llm.tasks import whole_text
-from classmill.plans.lineage import run_together
 
 UNDETERMINED = "und"
 SNIPPET_CHARS = 64
-# A language with fewer snippets is not calibrated. Its limit is half again the bits of guessing among its letters.
-LEAST_SNIPPETS = 20
 # The least spread of cross-entropies, as a share of their median, so that uniform training text sets no tight limit.
 LEAST_SPREAD = 0.1
 LEAST_DOCUMENT_SPREAD = 0.05
-# One in so many long documents is held back whole. With too few of them, the snippets' limit holds for long texts too.
+# One in so many long documents is held back whole.
 HOLD_BACK_EVERY = 5
-LEAST_DOCUMENTS = 20
 # N-grams overlap, so the evidence of a text is overstated and never needs sharpening.
 TEMPERATURES = 2 ** np.arange(0, 7, 0.5)
 LEAST_SCORE = 0.5
@@ -95,11 +94,9 @@ def fit_identifier(
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull()).withColumn("middle", (F.length("text") / 2).cast("int"))
     is_long = F.col("middle") >= 2 * SNIPPET_CHARS
-    rest = F.when(is_long, F.overlay("text", F.lit(" "), "middle", SNIPPET_CHARS)).otherwise(F.col("text"))
     is_held_back = is_long & (F.pmod(F.xxhash64("text"), F.lit(HOLD_BACK_EVERY)) == 0)
-    trial_rows = rows.where(~is_held_back).withColumn("text", rest)
-    fits = (partial(fit_character_models, texts, order, held_grams) for texts in (rows, trial_rows))
-    models, trial = run_together(rows.sparkSession, *fits)
+    lessons = rows.select("lang", F.inline(_lessons(is_long & ~is_held_back, is_held_back)))
+    models, trial = fit_weighted_models(lessons, ["in_final", "in_trial"], order, held_grams)
     guessing = np.log2([max(model.n_symbols, 2) for model in models.held.by_language.values()])
     identifier = LanguageIdentifier(models, guessing, guessing / 2, guessing / 2)
     if not trial.held.by_language:
@@ -114,6 +111,22 @@ def fit_identifier(
     return _calibrated(identifier, trial, unseen, tolerated_spreads)
 
 
+def _lessons(loses_snippet: Column, is_held_back: Column) -> Column:
+    """A row's texts to count, and how often in the final and the trial models.
+
+    To leave a snippet out, the trial takes back the passage around it, and counts that passage again without it.
+    """
+
+    def lesson(text: Column, in_final: int, in_trial: int | Column) -> Column:
+        return F.struct(text.alias("text"), F.lit(in_final).alias("in_final"), F.lit(in_trial).alias("in_trial"))
+
+    margin, whole = SNIPPET_CHARS // 2, lesson(F.col("text"), 1, (~is_held_back).cast("int"))
+    passage = F.substring("text", F.col("middle") - margin, SNIPPET_CHARS + 2 * margin)
+    without_snippet = F.overlay(passage, F.lit(" "), margin + 1, SNIPPET_CHARS)
+    corrected = F.array(whole, lesson(passage, 0, -1), lesson(without_snippet, 0, 1))
+    return F.when(loses_snippet, corrected).otherwise(F.array(whole))
+
+
 def _calibrated(
     identifier: LanguageIdentifier, trial: CharacterModels, unseen: DataFrame, tolerated_spreads: float
 ) -> LanguageIdentifier:
@@ -133,31 +146,31 @@ def _calibrated(
         .withColumn("losses", F.transform(F.lit(TEMPERATURES.tolist()), squared_error))
         .groupBy("lang", "is_whole")
         .agg(
-            F.count(cross_entropy),
+            trust(F.count(cross_entropy)),
             F.percentile(cross_entropy, [0.5, 0.84, 0.99]),
             F.array(*(F.sum(F.col("losses")[index]) for index in range(len(TEMPERATURES)))),
         )
     )
     usual, tolerated, losses = identifier.usual_bits.copy(), identifier.tolerated_bits.copy(), 0 * TEMPERATURES
-    long_limits = np.full(len(usual), np.inf)
-    for lang, is_whole, n_texts, percentiles, own_losses in summaries.collect():
+    long_limits, long_trust = np.zeros((2, len(usual)))
+    for lang, is_whole, weight, percentiles, own_losses in summaries.collect():
         if not is_whole:
             losses += own_losses
-        if n_texts < (LEAST_DOCUMENTS if is_whole else LEAST_SNIPPETS):
+        if not weight:
             continue
-        median, high, tail = percentiles
+        at, (median, high, tail) = positions[lang], percentiles
         if is_whole:
             # Quotations and code give documents a longer tail than their spread suggests.
             spread = max(high - median, LEAST_DOCUMENT_SPREAD * median)
-            long_limits[positions[lang]] = median + max(tolerated_spreads * spread, 2 * (tail - median))
+            long_limits[at], long_trust[at] = median + max(tolerated_spreads * spread, 2 * (tail - median)), weight
         else:
-            usual[positions[lang]] = median
-            tolerated[positions[lang]] = tolerated_spreads * max(high - median, LEAST_SPREAD * median)
+            usual[at] += weight * (median - usual[at])
+            tolerated[at] += weight * (tolerated_spreads * max(high - median, LEAST_SPREAD * median) - tolerated[at])
     return replace(
         identifier,
         usual_bits=usual,
         tolerated_bits=tolerated,
-        long_tolerated_bits=(long_limits - usual).clip(0, tolerated),
+        long_tolerated_bits=tolerated + long_trust * ((long_limits - usual).clip(0, tolerated) - tolerated),
         temperature=float(TEMPERATURES[losses.round(6).argmin()]),
     )
 

@@ -142,3 +142,23 @@ def test_without_labels_every_text_is_undetermined(spark):
     docs = documents(spark, [(1, prose(1, 80), None)])
     found = language_id.identify_languages(docs, language_id.fit_identifier(docs))
     assert tuples(found, "lang_pred", "score", "rejected") == [("und", 0.0, True)]
+
+
+def test_one_pass_gives_the_models_of_separate_fits(scattered):
+    kept, taken_back = prose(1, 40), prose(2, 40)
+    rows = [("aa", kept, 1, 2), ("aa", taken_back, 1, 1), ("aa", taken_back, 0, -1), ("bb", prose(3, 9, "bb"), 1, 0)]
+    texts = scattered.createDataFrame(rows, "lang string, text string, plain int, weighted int")
+    plain, weighted = (each.held for each in kneser_ney.fit_weighted_models(texts, ["plain", "weighted"], 3, 10_000))
+    assert (list(plain.by_language), list(weighted.by_language)) == (["aa", "bb"], ["aa"])
+    for held, learned in ((plain, [kept, taken_back]), (weighted, [kept, kept])):
+        counts, asked = Counter(gram for text in learned for gram in grams_of(text, 3)), grams_of(taken_back, 3)
+        expected = [-math.log2(textbook_probability(counts, gram)) for gram in asked]
+        assert held.by_language["aa"].bits(as_points(asked)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_no_single_text_makes_the_limit_jump(spark):
+    rows = [(seed, prose(seed, 90), f"of{n:02}") for n in range(1, 24) for seed in range(n)]
+    identifier = language_id.fit_identifier(documents(spark, rows))
+    for tolerated in (identifier.tolerated_bits, identifier.long_tolerated_bits):
+        limits = identifier.usual_bits + tolerated
+        assert np.abs(np.diff(limits)).max() < (limits[0] - limits[-1]) / 4
