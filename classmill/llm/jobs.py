@@ -19,8 +19,8 @@ from classmill.llm import (
 )
 from classmill.llm.fill_in_middle import fill_in_middle, restored_text
 from classmill.llm.literals import string_table
-from classmill.llm.multi_index import MultiIndex
-from classmill.llm.quality import QualityRules
+from classmill.llm.multi_index import MAX_CENTROIDS, SAMPLE_SIZE, MultiIndex
+from classmill.llm.quality import TRAINING_TEXTS, QualityRules
 from classmill.llm.tasks import over_all_cores
 from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
 from classmill.plans.lineage import scratch_path
@@ -99,6 +99,7 @@ def arrow_token_files(
     *,
     tokenizer_dir: str | None = None,
     sequence_length: int = SEQUENCE_LENGTH,
+    shard_bytes: int = token_files.SHARD_BYTES,
 ) -> DataFrame:
     """Write all documents' token ids as Arrow shards, and list each document's place and checksum as read back.
 
@@ -106,35 +107,57 @@ def arrow_token_files(
     """
     vocabulary, parent = vocabulary_path(WORD_VOCABULARY, tokenizer_dir), out_dir or scratch_path(spark, "output")
     docs = _table(spark, data_dir, "documents")
-    folder = token_files.write_token_files(docs, parent, vocabulary, end_id=1, sequence_length=sequence_length)
+    folder = token_files.write_token_files(
+        docs, parent, vocabulary, end_id=1, sequence_length=sequence_length, shard_bytes=shard_bytes
+    )
     return token_files.read_documents(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def nearest_neighbours(
-    spark: SparkSession, data_dir: str, *, query_step: int = 50, k: int = 5, recall: float = 0.97
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query_step: int = 50,
+    k: int = 5,
+    recall: float = 0.97,
+    max_centroids: int = MAX_CENTROIDS,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Find the nearest embeddings, by cosine, to each one whose vec_id is divisible by the query step.
 
-    The search goes as deep as it must to reach the recall on a sample of the queries.
+    The search goes as deep as it must to reach the recall on a sample of the queries. Each half of the vectors gets
+    at most so many centroids, which are fitted to a sample of the given size.
     """
     vectors = _table(spark, data_dir, "embeddings")
-    index, queries = MultiIndex(vectors), vectors.where(F.col("vec_id") % query_step == 0)
+    index = MultiIndex(vectors, sample_size, max_centroids=max_centroids)
+    queries = vectors.where(F.col("vec_id") % query_step == 0)
     return index.search(queries, k, index.candidates_for_recall(queries, k, recall))
 
 
-def chat_transcripts(spark: SparkSession, data_dir: str, *, trained_role: str = "assistant") -> DataFrame:
-    """Render the logged conversations that no longer one contains, with the spans to train on."""
-    return chats.format_chats(_table(spark, data_dir, "conversations"), trained_role)
+def chat_transcripts(
+    spark: SparkSession, data_dir: str, *, trained_role: str = "assistant", turns_per_part: int = 1024
+) -> DataFrame:
+    """Render the logged conversations that no longer one contains, with the spans to train on.
+
+    A conversation with more turns than a part holds takes several rows, whose texts join to the whole.
+    """
+    return chats.format_chats(_table(spark, data_dir, "conversations"), trained_role, turns_per_part)
 
 
-def quality_rules(tokenizer_dir: str | None = None) -> QualityRules:
+def quality_rules(tokenizer_dir: str | None = None, training_texts: int = TRAINING_TEXTS) -> QualityRules:
     """The rules of `document_quality`."""
-    return QualityRules(*(vocabulary_path(name, tokenizer_dir) for name in (PIECE_VOCABULARY, BYTE_VOCABULARY)))
+    vocabularies = (vocabulary_path(name, tokenizer_dir) for name in (PIECE_VOCABULARY, BYTE_VOCABULARY))
+    return QualityRules(*vocabularies, training_texts=training_texts)
 
 
-def document_quality(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """Measure every document's words and tokenizer fertility, and say whether it is kept, or why not."""
-    return quality_rules(tokenizer_dir).judge(_documents(spark, data_dir))
+def document_quality(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, training_texts: int = TRAINING_TEXTS
+) -> DataFrame:
+    """Measure every document's words and tokenizer fertility, and say whether it is kept, or why not.
+
+    Unlabelled documents get their language from a classifier that learns from so many training texts of each.
+    """
+    return quality_rules(tokenizer_dir, training_texts).judge(_documents(spark, data_dir))
 
 
 def url_verdicts(

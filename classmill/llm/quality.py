@@ -3,8 +3,9 @@
 A public vocabulary has been fitted to a great deal of prose, so the way it cuts a text says how much the text is like
 prose. Shouting, symbol noise and encoded data take few characters per token; mojibake and stray code points fall back
 to bytes; lists, menus and repetition have a low token entropy. What is usual depends on the script and the language,
-so a text must lie in the wide, fixed band of its script, and in the narrow band fitted to its language. If its
-label gives it no such band, it borrows that of its predicted language, or else one fitted to all texts of its script.
+so a text must lie in the wide, fixed band of its script, and in the narrow band fitted to its language. The
+fewer texts that band was fitted to, the more it leans on the band of the text's predicted language. That leans in the
+same way on one fitted to all texts of the script, which widens until only the fixed band is left.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,10 +23,12 @@ from classmill.functions.hashes import digest
 from classmill.llm.arrays import row_sums
 from classmill.llm.language_id import fit_identifier, identify_languages
 from classmill.llm.sentence_pieces import PieceModel, with_dummy_prefix
+from classmill.llm.shrinkage import trust
 from classmill.llm.tasks import map_texts, per_worker, whole_text
 from classmill.llm.text_measures import SPACES, main_scripts, token_entropy, word_counts
 from classmill.llm.tokenizing import TextEncoder, load_tokenizer
 from classmill.plans.lineage import materialize, materialize_measured
+from classmill.plans.ranking import top_n
 from classmill.plans.skew import lookup_join, sifted
 
 # By script, for vocabularies of 30,000 to 50,000 pieces that were fitted mostly to English: the least and the most
@@ -46,8 +49,9 @@ SCRIPT_BANDS = {
     "NONE": (1.4, 8.0, 0.25, 3.5),
 }
 LEAST_WORDS = 50
-# A language or a script has a fitted band once it has this many different texts that pass the base rule.
-LEAST_TEXTS = 20
+TRAINING_TEXTS = 500
+# The columns of the fitted bands. Each leans on those before it.
+BANDS = ["script_band", "predicted_band", "band"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["chars_per_token", "chars_per_byte_token", "fallback_share", "token_entropy"]
 # However alike the texts of a language are, its band reaches at least this far from the median of each rate.
@@ -60,11 +64,21 @@ class QualityRules:
     A language's band reaches `tolerated_spreads` interquartile ranges from the median of each rate, and further for
     texts that are shorter than usual, whose rates vary more. Characters per token are outside only if both
     vocabularies agree; the fallback share can only be too high, and the entropy only too low.
+
+    Bands are fitted to all texts. Languages are predicted only for texts whose lang is null or rare, by a classifier
+    that learns from at most `training_texts` distinct texts of each language, chosen by their hash.
     """
 
-    def __init__(self, piece_model_path: str, byte_tokenizer_path: str, tolerated_spreads: float = 3.0):
+    def __init__(
+        self,
+        piece_model_path: str,
+        byte_tokenizer_path: str,
+        tolerated_spreads: float = 3.0,
+        training_texts: int = TRAINING_TEXTS,
+    ):
         self._model, self._model_file = PieceModel.read(piece_model_path), Path(piece_model_path).read_bytes()
         self._byte_tokenizer_path, self._tolerated_spreads = byte_tokenizer_path, tolerated_spreads
+        self._training_texts = training_texts
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """One row per row of doc_id, text and lang: doc_id, the counts, base_failed, kept, reason, script and rates.
@@ -72,19 +86,19 @@ class QualityRules:
         The base rule fails a text of fewer than 50 words, or with over half of them in 3-word windows that it repeats.
         `reason` is `base`, `fertility`, `byte_fallback` or `entropy`, whichever applies first, and null for a kept
         text. A null text is empty; it has zero counts and rates and fails the base rule. A text whose lang is null,
-        or rare in its script, is held to the band of its predicted language. If that is rejected or has no band, it is
-        held to the band fitted to its script, and only in a script of under 20 texts to the fixed band alone. A value
-        on the edge of a band is inside. Copies get equal verdicts and count once in the bands. Other columns are
-        ignored, and no rows give no rows.
+        or unique in its script, is held to the band of its predicted language, or to that of its script if it is in no
+        known language. A value on the edge of a band is inside. Copies get equal verdicts and count once in the bands.
+        A very long text is measured whole, at about 20 bytes of memory a character. Other columns are ignored, and no
+        rows give no rows.
         """
         measures = materialize(self._measure(docs))
-        verdicts = self._with_verdicts(_fit_bands(docs, measures)(measures))
+        verdicts = self._with_verdicts(_fit_bands(docs, measures, self._training_texts)(measures))
         return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "reason", "script", *RATES)
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that `judge` keeps, with all their columns."""
         measures = materialize(self._measure(docs))
-        with_bands = _fit_bands(docs, measures)
+        with_bands = _fit_bands(docs, measures, self._training_texts)
         by_id = self._with_verdicts(with_bands(measures)).groupBy("doc_id")
         judged = by_id.agg(F.bool_or("kept").alias("some_kept"), F.bool_and("kept").alias("all_kept"))
         set_aside, measured = materialize_measured(judged.where(~F.col("all_kept")), mixed=F.bool_or("some_kept"))
@@ -124,22 +138,27 @@ class QualityRules:
         failed = (F.col("n_words") < LEAST_WORDS) | (2 * F.col("n_repeat_words") > F.col("n_words"))
         return rows.drop("measures").withColumn("base_failed", failed)
 
-    def _excess(self, rate: str) -> Column:
-        """How far the rate is from its band's median, where -1 and 1 are the edges of the band."""
-        low, median, high = (F.col("band.quartiles")[rate][index] for index in range(3))
-        widening = F.sqrt(F.greatest(F.try_divide("band.usual_words", "n_words"), F.lit(1)))
-        margin = F.greatest(self._tolerated_spreads * (high - low), F.lit(LEAST_MARGINS[rate])) * widening
-        return (F.col(rate) - median) / margin
+    def _excess(self, rate: str, bands: list[Column]) -> Column:
+        """How far the rate is from the middle of the blend of these bands, whose edges are at -1 and 1."""
+        blended = F.lit(0.0)
+        for band in bands:
+            low, median, high = (band["quartiles"][rate][index] for index in range(3))
+            widening = F.sqrt(F.greatest(F.try_divide(band["usual_words"], "n_words"), F.lit(1)))
+            margin = F.greatest(self._tolerated_spreads * (high - low), F.lit(LEAST_MARGINS[rate])) * widening
+            weight = F.zeroifnull(band["trust"])
+            blended = weight * F.zeroifnull((F.col(rate) - median) / margin) + (1 - weight) * blended
+        return blended
 
     def _with_verdicts(self, banded: DataFrame) -> DataFrame:
-        outside = _outside_fixed_band()
-        opinions = self._excess("chars_per_token"), self._excess("chars_per_byte_token")
+        outside, bands = _outside_fixed_band(), [F.col(name) for name in BANDS if name in banded.columns]
+        excess = {rate: self._excess(rate, bands) for rate in RATES}
+        opinions = excess["chars_per_token"], excess["chars_per_byte_token"]
         is_unusual = (F.greatest(*opinions) < -1) | (F.least(*opinions) > 1)
         reason = (
             F.when(F.col("base_failed"), "base")
             .when(outside["fertility"] | is_unusual, "fertility")
-            .when(outside["byte_fallback"] | (self._excess("fallback_share") > 1), "byte_fallback")
-            .when(outside["entropy"] | (self._excess("token_entropy") < -1), "entropy")
+            .when(outside["byte_fallback"] | (excess["fallback_share"] > 1), "byte_fallback")
+            .when(outside["entropy"] | (excess["token_entropy"] < -1), "entropy")
         )
         return banded.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
 
@@ -168,41 +187,38 @@ def _quartiles(measures: DataFrame, *group: str) -> DataFrame:
         .select(*group, "n_words", "word_chars", *RATES)
         .distinct()
         .groupBy(*group)
-        .agg(quartiles.alias("quartiles"), usual_words.alias("usual_words"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= LEAST_TEXTS)
-        .select(*group, F.struct("quartiles", "usual_words").alias("band"))
+        .agg(quartiles.alias("quartiles"), usual_words.alias("usual_words"), trust(F.count("*")).alias("trust"))
+        .where(F.col("trust") > 0)
+        .select(*group, F.struct("quartiles", "usual_words", "trust").alias("band"))
     )
 
 
-def _fit_bands(docs: DataFrame, measures: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds the fitted `band` to the measures of any of these documents."""
+def _fit_bands(docs: DataFrame, measures: DataFrame, training_texts: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds those of `BANDS` that have any weight to the measures of any of these documents."""
     by_language = materialize(_quartiles(measures.where(F.col("lang").isNotNull()), "lang", "script"))
 
     def with_own_band(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, by_language, ["lang", "script"], "left")
 
-    # A text that is rejected anyway need not borrow a band.
-    is_rejected = F.col("base_failed") | F.greatest(*_outside_fixed_band().values())
-    borrows = F.col("band").isNull() & ~is_rejected
-    borrowers = materialize(with_own_band(measures).where(borrows).select("digest", "script").distinct())
+    # A text that is rejected anyway need not borrow a band, and is no example of its language.
+    undecided = with_own_band(measures).where(~F.col("base_failed") & ~F.greatest(*_outside_fixed_band().values()))
+    borrowers = materialize(undecided.where(F.zeroifnull("band.trust") < 1).select("digest", "script").distinct())
     if borrowers.isEmpty():
         return with_own_band
-    predicted = lookup_join(borrowers, _predicted_languages(docs, borrowers, by_language), ["digest"], "left")
+    labelled = undecided.where(F.col("band").isNotNull()).select("lang", "digest").distinct()
+    examples = materialize(top_n(labelled, ["lang"], ["digest"], training_texts, "rank").drop("rank"))
+    predicted = lookup_join(borrowers, _predicted_languages(docs, borrowers, examples), ["digest"], "left")
     by_script = _quartiles(measures, "script").withColumnRenamed("band", "script_band")
     offers = lookup_join(with_own_band(predicted), by_script, ["script"], "left")
-    borrowed = materialize(offers.select("digest", F.coalesce("band", "script_band").alias("borrowed")))
-
-    def with_any_band(rows: DataFrame) -> DataFrame:
-        both = lookup_join(with_own_band(rows), borrowed, ["digest"], "left")
-        return both.withColumn("band", F.when(borrows, F.col("borrowed")).otherwise(F.col("band")))
-
-    return with_any_band
+    borrowed = materialize(offers.select("digest", "script_band", F.col("band").alias("predicted_band")))
+    return lambda rows: lookup_join(with_own_band(rows), borrowed, ["digest"], "left")
 
 
-def _predicted_languages(docs: DataFrame, wanted: DataFrame, by_language: DataFrame) -> DataFrame:
-    """The digest and lang of each wanted text that is recognized as one of the languages that have a band."""
-    texts = docs.select("text", F.col("lang").cast("string").alias("lang"), _text_digest())
-    identifier = fit_identifier(lookup_join(texts, by_language.select("lang"), ["lang"], "left_semi"))
+def _predicted_languages(docs: DataFrame, wanted: DataFrame, examples: DataFrame) -> DataFrame:
+    """The digest and lang of each wanted text that is recognized as the language of some of the examples."""
+    texts = docs.select("text", _text_digest())
+    example_texts = sifted(texts, examples, "digest").dropDuplicates(["digest"])
+    identifier = fit_identifier(materialize(lookup_join(examples, example_texts, ["digest"])))
     found = identify_languages(sifted(texts, wanted, "digest"), identifier)
     return found.where(~F.col("rejected")).groupBy("digest").agg(F.min("lang_pred").alias("lang"))
 

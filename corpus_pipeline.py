@@ -16,7 +16,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are in none of the labelled languages, and those that are null or have no letter.
 
     Without any labelled text no language is known, and nothing stays; no rows give no rows. Repeated rows share a
-    verdict, and other columns pass through. A very long text is judged whole, at about 40 bytes of memory a character.
+    verdict, and other columns pass through. A very long text is judged whole, a few megabytes at a time.
     """
     apply_defaults(spark)
     docs = spread(docs)
@@ -37,7 +37,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Of each group of copies, near copies and repeated rows, keep one row with the least doc_id.
 
     Null and empty texts are copies of each other. No rows give no rows, and other columns pass through. A very long
-    text is fingerprinted whole, at about 15 bytes of memory a character.
+    text is fingerprinted whole, a few megabytes at a time.
     """
     apply_defaults(spark)
     return simhash.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from classmill.cli import jobs_in
 from classmill.llm import jobs, plain_sql
+from classmill.llm.arrays import SLICE_BYTES
 from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
 from classmill.plans.lineage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tuples, with_clashes
@@ -179,6 +180,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert survivors[2] == sorted(set(survivors[3])) == list(range(80))
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark):
+    long_text = prose(99, 400_000)
+    assert len(long_text) > SLICE_BYTES
+    ordinary = [(n, prose(n, 200 + 5 * n), "aa") for n in range(30)]
+    rows = documents(spark, [*ordinary, (99, long_text, "aa"), (100, f"{long_text} the end", "aa")])
+    for _, stage in corpus_pipeline.STAGES:
+        rows = materialize(stage(spark, rows, ""))
+    ids = Tokenizer.from_file(vocabulary_path(jobs.BYTE_VOCABULARY)).encode(long_text, add_special_tokens=False).ids
+    assert tuples(rows.where("doc_id >= 99").groupBy("doc_id").sum("length")) == [(99, len(ids) + 1)]
+
+
 @pytest.mark.parametrize("name", ["url_verdicts", "document_licenses"])
 def test_url_and_license_jobs_need_only_dataframe_functions(spark, sample, monkeypatch, capsys, name):
     monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("an RDD was asked for")))

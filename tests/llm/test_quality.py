@@ -5,13 +5,16 @@ import re
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from classmill.llm import jobs, quality, text_measures
+from classmill.llm.tokenizing import vocabulary_path
 from tests.llm.corpus import documents, prose, tuples, with_clashes
 from tests.support import rows_of
 
@@ -117,3 +120,46 @@ def test_without_any_lang_texts_are_held_to_a_band_fitted_to_their_script(spark,
     kept = dict(tuples(jobs.quality_rules().judge(documents(spark, [row[:2] for row in rows])), "doc_id", "kept"))
     assert len(kept) == len(rows) and all(kept[doc_id] for doc_id in good)
     assert fmean(kept[doc_id] for doc_id in junk) <= 0.25
+
+
+def plain_rates(text, pieces, byte_tokenizer):
+    ids, byte_ids = pieces.encode(text), byte_tokenizer.encode(text, add_special_tokens=False).ids
+    fallbacks = [each for each in ids if pieces.is_byte(each) and pieces.id_to_piece(each) != "<0x0A>"]
+    return len(text) / len(ids), len(text) / len(byte_ids), len(fallbacks) / len(ids), plain_entropy(ids)
+
+
+def plain_verdicts(rates, n_words, fixed_band):
+    """Whether each of some distinct, unlabelled texts of one script is kept."""
+    low, median, high = np.percentile(rates.round(3), [25, 50, 75], axis=0)
+    widening = np.sqrt((np.exp(np.median(np.log(n_words).round(2))) / n_words).clip(1))
+    margins = np.maximum(3 * (high - low), list(quality.LEAST_MARGINS.values())) * widening[:, None]
+    chars, byte_chars, fallback, entropy = (min((len(rates) - 1) / 19, 1) * (rates - median) / margins).T
+    is_usual = (np.maximum(chars, byte_chars) >= -1) & (np.minimum(chars, byte_chars) <= 1)
+    least_chars, most_chars, most_fallback, least_entropy = fixed_band
+    in_fixed = (rates >= [least_chars, 0, 0, least_entropy]) & (rates <= [most_chars, np.inf, most_fallback, np.inf])
+    return (is_usual & (fallback <= 1) & (entropy >= -1) & in_fixed.all(axis=1)).tolist()
+
+
+@pytest.mark.parametrize("n_texts", [19, 20])
+def test_rates_and_verdicts_equal_their_definition_whether_or_not_the_band_is_fully_trusted(
+    spark, piece_library, n_texts
+):
+    words = prose(77, 300).split()
+    partly_shouted = [" ".join([*map(str.upper, words[:n]), *words[n:]]) for n in (20, 120, 300)]
+    texts = [*(prose(seed, 200 + 9 * seed) for seed in range(n_texts - 3)), *partly_shouted]
+    byte_tokenizer = Tokenizer.from_file(vocabulary_path(jobs.BYTE_VOCABULARY))
+    rates = np.array([plain_rates(text, piece_library, byte_tokenizer) for text in texts])
+    expected = plain_verdicts(rates, np.array([len(text.split()) for text in texts]), quality.SCRIPT_BANDS["LATIN"])
+    found = jobs.quality_rules().judge(documents(spark, enumerate(texts))).orderBy("doc_id").toArrow().to_pandas()
+    assert found[quality.RATES].to_numpy() == pytest.approx(rates)
+    assert found["kept"].tolist() == expected and all(expected[:-2]) and not expected[-1]
+
+
+def test_the_language_classifier_learns_from_a_bounded_sample(spark, monkeypatch):
+    learned, fit = [], quality.fit_identifier
+    monkeypatch.setattr(quality, "fit_identifier", lambda rows: learned.extend(tuples(rows, "lang")) or fit(rows))
+    rows = [(seed, prose(seed, 150, lang), lang) for seed in range(25) for lang in ("aa", "bb")] * 2
+    unlabelled = [(100, prose(100, 150, "bb"), None), (101, prose(101, 150, "aa").upper(), None)]
+    verdicts = jobs.quality_rules(training_texts=6).judge(documents(spark, rows + unlabelled))
+    assert tuples(verdicts.where("doc_id >= 100"), "doc_id", "kept") == [(100, True), (101, False)]
+    assert learned == [("aa",)] * 6 + [("bb",)] * 6
