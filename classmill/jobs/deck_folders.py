@@ -1,7 +1,8 @@
 """The deck folders that users import into a flashcard program.
 
 classmill removes no file of an earlier run. So when a deck has to lose a photo, it gets a new edition: a folder beside
-the old one with everything that stays. A deck that only gains or changes photos is updated where it is.
+the old one with everything that stays. A deck that only gains or changes photos is updated where it is. Edition 0 holds
+the media that a deck came with, and is never changed.
 """
 
 from functools import partial
@@ -42,17 +43,31 @@ def _read_media(output: Output, editions: DataFrame, known: DataFrame) -> DataFr
     )
 
 
+def _lay_out(output: Output, cards: DataFrame, given: DataFrame) -> DataFrame:
+    """Write the given media of these cards' decks as their edition 0, and return those editions."""
+    starting = cards.select("page_id", F.lit(0).alias("edition"), "deck_name").distinct()
+    folder = join_path("page_id", "edition", "deck_name")
+    editions = materialize(starting.select("page_id", "edition", folder.alias("media_folder")))
+    files = lookup_join(given, editions, ["page_id"]).dropDuplicates(MEDIA_KEY)
+    output.write(files={"decks": _as_files(spread(files, "page_id"))})
+    return editions
+
+
+def _as_files(media: DataFrame) -> DataFrame:
+    return media.select(join_path("media_folder", "path").alias("file"), "content")
+
+
 def _next_editions(cards: DataFrame, plan: DataFrame, published: DataFrame) -> DataFrame:
     """Each deck's `edition` after this run, whether that `is_new`, and its `media_folder` below `decks`."""
     shrinking = plan.where(F.col("action") == "deleted").select("page_id", F.lit(True).alias("shrinks")).distinct()
-    folder = join_path("page_id", "edition", "deck_name")
+    folder, is_first = join_path("page_id", "edition", "deck_name"), F.col("edition") == 0
     return (
         cards.select("page_id", "deck_name")
         .distinct()
-        .join(published, "page_id", "left")
+        .join(published, "page_id")
         .join(shrinking, "page_id", "left")
-        .withColumn("is_new", F.isnull("edition") | F.isnotnull("shrinks") | (F.col("media_folder") != folder))
-        .withColumn("edition", F.zeroifnull("edition") + F.col("is_new").cast("int"))
+        .withColumn("is_new", is_first | F.isnotnull("shrinks") | (F.col("media_folder") != folder))
+        .withColumn("edition", F.col("edition") + F.col("is_new").cast("int"))
         .select("page_id", "edition", folder.alias("media_folder"), "is_new")
     )
 
@@ -72,17 +87,17 @@ def deck_folder_publish(
     Returns the files that the media folders then hold, as read back. A deck is `decks/<page id>/<edition>`, with its
     card file and a media folder of the same name; the table `editions` names the current ones. The table `deck_media`
     mirrors those folders, `deleted` lists the files that this run left out, and `renamed_decks` those whose names the
-    file system cannot hold. A folder starts from the given deck media, and from then on what it holds counts.
+    file system cannot hold. The given media of a new deck are laid out first, so every run plans from real files.
     """
     data, output = Coursework(spark, data_dir), Output(spark, out_dir)
     cards = materialize(decks.deck_cards(data.enrolled, data["media_files"]))
     media = output.table("deck_media", MEDIA_KEY, base=decks.media_in(data["media_files"], "deck"))
     nothing = spark.createDataFrame([], "page_id bigint, edition int, media_folder string").limit(0)
     current = output.table("editions", ["page_id"], base=nothing)
-    published, present = current.read(), media.read()
-    known = present.select(MEDIA_KEY).union(cards.select("page_id", "image_dst"))
-    if current.version is not None:
-        present = present.join(published, "page_id", "left_anti").unionByName(_read_media(output, published, known))
+    published, given = current.read(), media.read()
+    known = given.select(MEDIA_KEY).union(cards.select("page_id", "image_dst"))
+    published = published.unionByName(_lay_out(output, cards.join(published, "page_id", "left_anti"), given))
+    present = _read_media(output, published, known)
     photos, present = materialize_all(decks.deck_photos(cards, data["media_files"]).drop("deck_name"), present)
     plan = materialize(decks.media_sync_plan(cards, photos, present, delete))
     editions = materialize(_next_editions(cards, plan, published))
@@ -95,7 +110,7 @@ def deck_folder_publish(
     output.write(
         tables={"deleted": plan.where(F.col("action") == "deleted").select(MEDIA_KEY)},
         documents={"decks": sheets.deck_sheets(in_editions)},
-        files={"decks": due.select(join_path("media_folder", "path").alias("file"), "content")},
+        files={"decks": _as_files(due)},
     )
 
     files = materialize(_read_media(output, editions, known).withColumn("md5", F.md5("content")))
