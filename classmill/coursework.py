@@ -10,6 +10,7 @@ from classmill.operators import (
     class_lists,
     commits,
     downloads,
+    json_inputs,
     listings,
     notebooks,
     rosters,
@@ -20,15 +21,26 @@ from classmill.operators import (
 from classmill.operators.quarantine import accepted
 from classmill.plans.lineage import materialize
 from classmill.plans.skew import spread
+from classmill.sources.folders import scan_listing_pages, scan_submissions
 from classmill.sources.tables import Tables
 
 
 class Coursework(Tables):
-    """Plans over the tables in `data_dir`, for all assignments or for those of one `origin_repo`."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, origin_repo: str | None = None):
+    """Plans over the tables in `data_dir`, for all assignments or for those of one `origin_repo`.
+
+    Notebooks come from the download tree `folders`, and listing pages from the files in `json_dir`, if these are given.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        origin_repo: str | None = None,
+        folders: str | None = None,
+        json_dir: str | None = None,
+    ):
         super().__init__(spark, data_dir)
-        self.origin_repo = origin_repo
+        self.origin_repo, self._folders, self._json_dir = origin_repo, folders, json_dir
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -71,6 +83,8 @@ class Coursework(Tables):
     @cached_property
     def listings(self) -> DataFrame:
         """The parsed listing pages."""
+        if self._json_dir:
+            return listings.parse_listings(scan_listing_pages(self.spark, self._json_dir, json_inputs.PIECE_BYTES))
         return listings.parse_listings(spread(self["listing_pages"]))
 
     @cached_property
@@ -90,7 +104,9 @@ class Coursework(Tables):
 
     @cached_property
     def notebook_files(self) -> DataFrame:
-        """The stored notebook files."""
+        """The stored notebook files. From folders they come in pieces, which must not be shuffled before parsing."""
+        if self._folders:
+            return scan_submissions(self.spark, self._folders, notebooks.SUFFIX, json_inputs.PIECE_BYTES)
         return spread(notebooks.notebook_files(self["stored_files"]))
 
     @cached_property

@@ -1,60 +1,102 @@
 """One pass over a JSON text that checks all of it, but builds only the levels that are asked for.
 
-Spark's parser refuses very long strings, names and numbers, and deep nesting. This scan has no such limit, and it
-copies nothing that it skips: whatever lies below the opened levels is a view of the text.
+Spark's parser refuses very long strings, names and numbers, and deep nesting. This scan has no such limit. It takes
+the text piece by piece and lets go of each in turn, so it needs memory for what it keeps, not for what it passes over.
 """
 
+import codecs
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import pyarrow as pa
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 # What to open: a dict opens an object and gives shapes for some of its members, and a list of one shape opens an array.
 Shape = dict | list | None
 # An opened object or array, or else the text of a value. None stands for a member that is absent.
-Value = dict | list | memoryview | None
+Value = dict | list | bytes | None
 
 # The tokens of RFC 8259. Possessive repeats match a string of any length in constant memory.
 SPACE = rb"[ \t\n\r]*+"
-STRING = rb'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+CHARACTERS = rb'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+STRING = rb'"%s"' % CHARACTERS
 NUMBER = rb"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 SCALAR = rb"%s(?:%s|%s|true|false|null)" % (SPACE, STRING, NUMBER)
 LABEL = rb"%s%s%s:" % (SPACE, STRING, SPACE)
+LONGEST_ESCAPE = len(rb"\u0000")
 
 SPACES, END = re.compile(SPACE), re.compile(SPACE + rb"\Z")
+STRING_BODY, QUOTE = re.compile(CHARACTERS), re.compile(rb'"')
 NAME = re.compile(rb"%s(%s)%s:" % (SPACE, STRING, SPACE))
-# A whole value without parts, or else the bracket that opens one.
-VALUE_START = re.compile(rb"%s|%s(?:\[%s\]|\{%s\}|([\[{]))" % (SCALAR, SPACE, SPACE, SPACE))
+# A whole value without parts, or else the bracket that opens one, or the quote of a string that does not end here.
+VALUE_START = re.compile(rb'%s|%s(?:\[%s\]|\{%s\}|([\[{])|("))' % (SCALAR, SPACE, SPACE, SPACE))
 # By opening bracket: what follows an item, and all that can be passed over before the next item that may have parts.
 COMMA_OR_CLOSE = {b"[": re.compile(SPACE + rb"(?:(,)|\])"), b"{": re.compile(SPACE + rb"(?:(,)|\})")}
 PLAIN_ITEMS = {
     b"[": re.compile(rb"(?:%s%s,)*+" % (SCALAR, SPACE)),
-    b"{": re.compile(rb"(?:%s%s%s,)*+%s" % (LABEL, SCALAR, SPACE, LABEL)),
+    b"{": re.compile(rb"(?:%s%s%s,)*+" % (LABEL, SCALAR, SPACE)),
 }
+# How a piece can end if the next one is to lengthen a token that was found, or to complete one that was not.
+MAY_GO_ON = re.compile(rb"(?:%s|[.eE][+-]?)\Z" % SPACE)
+UNFINISHED = re.compile(rb'%s(?:"%s(?:"%s|\\\w{0,4})?|[-a-z]{0,4})\Z' % (SPACE, CHARACTERS, SPACE))
+
+
+class Only(dict):
+    """The shape of an object whose other members are checked, but not kept."""
 
 
 class _Cursor:
-    def __init__(self, text: memoryview):
-        self.text, self.at = text, 0
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._text, self._at, self._n_released = pieces, b"", 0, 0
+        # While a value is being kept: its bytes from earlier pieces, and where it starts in the present text.
+        self._kept: list[bytes] | None = None
+        self._kept_from = 0
+
+    def _read_on(self) -> bool:
+        """Trade what has been read for more text, if there is any. The rest doubles, so retries take linear time."""
+        parts = [self._text[self._at :]]
+        for piece in self._pieces:
+            parts.append(piece)
+            if sum(map(len, parts)) > 2 * len(parts[0]):
+                break
+        if len(parts) == 1:
+            return False
+        if self._kept is not None:
+            self._kept.append(self._text[self._kept_from : self._at])
+        self._n_released += self._at
+        self._text, self._at, self._kept_from = b"".join(parts), 0, 0
+        return True
 
     def take(self, token: re.Pattern) -> re.Match:
-        if not (found := token.match(self.text, self.at)):
-            raise ValueError(f"not valid JSON after byte {self.at}")
-        self.at = found.end()
+        while True:
+            found = token.match(self._text, self._at)
+            is_open = MAY_GO_ON.match(self._text, found.end()) if found else UNFINISHED.match(self._text, self._at)
+            if not (is_open and self._read_on()):
+                break
+        if not found:
+            raise ValueError(f"not valid JSON after byte {self._n_released + self._at}")
+        self._at = found.end()
         return found
 
     def value(self, shape: Shape) -> Value:
         start = self.take(SPACES).end()
-        first = self.text[start : start + 1]
+        first = self._text[start : start + 1]
         if isinstance(shape, dict) and first == b"{":
-            names = (json.loads(self.take(NAME)[1]) for _ in self._items())
-            return {name: self.value(shape.get(name)) for name in names}
+            return dict(self._members(shape))
         if isinstance(shape, list) and first == b"[":
             return [self.value(shape[0]) for _ in self._items()]
+        self._kept, self._kept_from = [], start
         self._skip()
-        return self.text[start : self.at]
+        parts, self._kept = [*self._kept, self._text[self._kept_from : self._at]], None
+        return b"".join(parts)
+
+    def _members(self, shape: dict) -> Iterator[tuple[str, Value]]:
+        for _ in self._items():
+            name = json.loads(self.take(NAME)[1])
+            if name in shape or not isinstance(shape, Only):
+                yield name, self.value(shape.get(name))
+            else:
+                self._skip()
 
     def _items(self) -> Iterator[None]:
         """Stop at the start of each item of the array or object that begins here."""
@@ -67,24 +109,42 @@ class _Cursor:
         """Pass over one value. It may be nested to any depth, so this does not recurse."""
         brackets = []
         while True:
-            if opened := self.take(VALUE_START)[1]:
+            opened, quote = self.take(VALUE_START).groups()
+            if quote:
+                self._skip_rest_of_string()
+            if opened:
                 brackets.append(opened)
             else:
                 while brackets and not self.take(COMMA_OR_CLOSE[brackets[-1]])[1]:
                     brackets.pop()
                 if not brackets:
                     return
-            self.take(PLAIN_ITEMS[brackets[-1]])
+            self._at = PLAIN_ITEMS[brackets[-1]].match(self._text, self._at).end()
+            if brackets[-1] == b"{":
+                self.take(NAME)
+
+    def _skip_rest_of_string(self) -> None:
+        while True:
+            self._at = STRING_BODY.match(self._text, self._at).end()
+            if len(self._text) - self._at >= LONGEST_ESCAPE or not self._read_on():
+                break
+        self.take(QUOTE)
+
+
+def _valid_utf8(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    for piece in pieces:
+        decoder.decode(piece)
+        yield piece
+    decoder.decode(b"", final=True)
 
 
-def scan(text: bytes | bytearray | memoryview, shape: Shape) -> Value:
+def scan(text: bytes | Iterable[bytes], shape: Shape) -> Value:
     """Open the text as far as it has the shape. Raises ValueError unless it is exactly one value in valid UTF-8.
 
-    Of members with one name, the last counts.
+    The text may come in pieces that are cut anywhere. Of members with one name, the last counts.
     """
-    bounds = pa.array([0, len(text)], pa.int64()).buffers()[1]
-    pa.Array.from_buffers(pa.large_string(), 1, [None, bounds, pa.py_buffer(text)]).validate(full=True)
-    cursor = _Cursor(memoryview(text))
+    cursor = _Cursor(_valid_utf8([text] if isinstance(text, bytes) else text))
     value = cursor.value(shape)
     cursor.take(END)
     return value
@@ -104,7 +164,7 @@ def elements(value: Value) -> list[Value]:
 
 def is_number(value: Value) -> bool:
     """Whether the value is a number."""
-    return isinstance(value, memoryview) and value[0] in b"-0123456789"
+    return isinstance(value, bytes) and value[0] in b"-0123456789"
 
 
 def boolean_value(value: Value) -> bool | None:
@@ -114,7 +174,7 @@ def boolean_value(value: Value) -> bool | None:
 
 def string_value(value: Value) -> str | None:
     """The characters of a string. Half a surrogate pair becomes `?`, as it does in Spark."""
-    if isinstance(value, memoryview) and value[:1] == b'"':
+    if isinstance(value, bytes) and value[:1] == b'"':
         return json.loads(str(value, "utf-8")).encode(errors="replace").decode()
     return None
 

@@ -12,9 +12,14 @@ from classmill.reports import texts
 from classmill.sinks.output import Output
 
 
-def repo_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the listings into one current row per repo. Writes the tables `catalog` and `quarantine`."""
-    pages = materialize(Coursework(spark, data_dir).listings)
+def repo_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, json_dir: str | None = None
+) -> DataFrame:
+    """Flatten the listings into one current row per repo. Writes the tables `catalog` and `quarantine`.
+
+    With `json_dir`, the listings are the JSON files in that folder, which are read piece by piece.
+    """
+    pages = materialize(Coursework(spark, data_dir, json_dir=json_dir).listings)
     catalog = listings.repo_catalog(pages).select(listings.CATALOG_COLUMNS)
     return Output(spark, out_dir).write(tables={"catalog": catalog, "quarantine": quarantined(pages)})["catalog"]
 
@@ -45,13 +50,15 @@ def readme_digest(
     *,
     template: str | None = None,
     name_prefix: str | None = None,
+    json_dir: str | None = None,
 ) -> DataFrame:
     """Collate the active students' READMEs into one Markdown document per assignment, under `digests`.
 
     Returns the sections. Also writes the tables `quarantine` and `unlisted_templates`. A login is a repo's name
-    without `name_prefix`, by default without what all names of the assignment start with.
+    without `name_prefix`, by default without what all names of the assignment start with. With `json_dir`, the
+    listings are the JSON files in that folder.
     """
-    data = Coursework(spark, data_dir, origin_repo=template)
+    data = Coursework(spark, data_dir, origin_repo=template, json_dir=json_dir)
     pages, names = materialize_all(data.listings, data.names)
     catalog = listings.repo_catalog(pages)
     active = listings.active_submissions(listings.template_submissions(data.assignments, catalog, name_prefix))
@@ -73,12 +80,14 @@ def late_work_report(
     *,
     template: str | None = None,
     name_prefix: str | None = None,
+    json_dir: str | None = None,
 ) -> DataFrame:
     """Tell for every repo made from a template whether its work came on time, late or not at all.
 
-    Writes a text report per assignment under `reports`, and the table `quarantine`.
+    Writes a text report per assignment under `reports`, and the table `quarantine`. With `json_dir`, the listings are
+    the JSON files in that folder.
     """
-    data = Coursework(spark, data_dir, origin_repo=template)
+    data = Coursework(spark, data_dir, origin_repo=template, json_dir=json_dir)
     pages = materialize(data.listings)
     catalog = listings.repo_catalog(pages)
     repos = materialize(listings.template_submissions(data.assignments, catalog, name_prefix).drop("readme"))

@@ -14,22 +14,33 @@ from classmill.reports import sheets
 from classmill.sinks.output import Output
 
 
-def notebook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse all stored notebooks into cells and tag questions and polls. Writes the tables `cells` and `quarantine`."""
-    parsed = materialize(Coursework(spark, data_dir).notebooks)
+def notebook_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folders: str | None = None
+) -> DataFrame:
+    """Parse all stored notebooks into cells and tag questions and polls. Writes the tables `cells` and `quarantine`.
+
+    With `folders`, the notebooks are read from that tree of `<assignment id>/<login>/<path>`, piece by piece.
+    """
+    parsed = materialize(Coursework(spark, data_dir, folders=folders).notebooks)
     cells = notebooks.notebook_cells(parsed).select(*FILE_KEY, "pos", "cell_type", "text", "is_question", "is_poll")
     return Output(spark, out_dir).write(tables={"cells": cells, "quarantine": quarantined(parsed)})["cells"]
 
 
 def clear_notebook_outputs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_folders: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folders: str | None = None,
+    as_folders: bool = False,
 ) -> DataFrame:
     """Strip the run outputs from all notebooks, so that they are small enough to keep and share.
 
     Writes the tables `cleaned` and `quarantine`; `as_folders` also saves each notebook as a file under `folders`.
+    The option `folders` names a tree of `<assignment id>/<login>/<path>` to read them from, piece by piece.
     """
     output = Output(spark, out_dir)
-    files = Coursework(spark, data_dir).notebook_files
+    files = Coursework(spark, data_dir, folders=folders).notebook_files
     parsed = materialize(notebooks.parse_notebooks(files, with_json=True, columns=()))
     tables = {"cleaned": notebooks.clear_outputs(parsed), "quarantine": quarantined(parsed)}
     cleaned = output.write(tables=tables)["cleaned"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from classmill.coursework import Coursework
 from classmill.operators import answer_stats, responses
 from classmill.operators.answers import build_prompts, extract_answers
+from classmill.operators.json_inputs import PIECE_BYTES
 from classmill.operators.notebooks import SUFFIX, parse_notebooks, without_template
 from classmill.operators.quarantine import quarantined
 from classmill.plans.lineage import materialize, run_together
@@ -28,7 +29,7 @@ class _Extraction(NamedTuple):
 
 
 def _chosen_files(data: Coursework, assignment_id: int | None, notebook: str | None, folders: str | None) -> DataFrame:
-    files = scan_submissions(data.spark, folders, SUFFIX) if folders else data.notebook_files
+    files = scan_submissions(data.spark, folders, SUFFIX, PIECE_BYTES) if folders else data.notebook_files
     if assignment_id is not None:
         files = files.where(F.col("assignment_id") == assignment_id)
     return files if notebook is None else files.where(F.col("path") == notebook)

@@ -2,9 +2,11 @@
 
 Spark's own parser reads the ordinary documents. Those that it cannot use, and those of more than one piece, go on to
 `json_scan`, which has the last word on whether they are valid. They get there piece by piece, and their results come
-back spread over the same rows, so no row ever holds a large document. All other rows leave their bytes behind first.
+back spread over the same rows, so neither a row nor a worker ever holds a large document. All other rows leave their
+bytes behind first.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -41,7 +43,10 @@ class JsonFormat(NamedTuple):
 def parse_documents(
     inputs: DataFrame, column: str, form: JsonFormat, input_id: str, item: Column | None = None
 ) -> DataFrame:
-    """Replace the column by those of the format and a `rejection`. A large rejected document has a row per piece."""
+    """Replace the column by those of the format and a `rejection`. A large rejected document has a row per piece.
+
+    The documents may be whole, or in pieces already.
+    """
     others, piece = [name for name in inputs.columns if name != column], F.col("piece")
     text = F.try_validate_utf8(F.when(F.col("n_pieces") == 1, piece).cast("string"))
     parsed = with_computed(in_pieces(inputs, column, PIECE_BYTES), "json", json_text.parse_enveloped(text))
@@ -69,11 +74,12 @@ def _scanner(columns: StructType, shape: json_scan.Shape, problem: Callable, row
     schema = columns.toNullable().add("reason", "string").add("detail", "string").add("part", "integer")
     result_type = to_arrow_type(schema)
 
-    def outcomes(text: bytearray, n_pieces: int) -> Iterable[dict]:
+    def outcomes(text: Iterator[bytes], n_pieces: int) -> Iterable[dict]:
         try:
             document = json_scan.scan(text, shape)
         except ValueError as error:
             refusal = "unreadable", str(error)
+            deque(text, maxlen=0)
         else:
             if not (refusal := problem(document)):
                 return rows(document, n_pieces)
@@ -81,21 +87,39 @@ def _scanner(columns: StructType, shape: json_scan.Shape, problem: Callable, row
 
     @F.arrow_udf(schema)
     def scan_pieces(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        text, n_held = bytearray(), 0
-        for pieces, numbers, counts in batches:
-            n_seen = 0
-            for index in pc.indices_nonzero(counts).to_pylist():
-                if index > n_seen:
-                    yield pa.nulls(index - n_seen, result_type)
-                if numbers[index].as_py() != n_held:
-                    raise RuntimeError("The pieces of a document were parted on their way to the scan")
-                text += pieces[index].as_py() or b""
-                n_seen, n_held = index + 1, n_held + 1
-                if n_held == counts[index].as_py():
-                    results = iter(outcomes(text, n_held))
-                    yield from (pa.array([next(results, None)], result_type) for _ in range(n_held))
-                    text, n_held = bytearray(), 0
-            if len(pieces) > n_seen:
-                yield pa.nulls(len(pieces) - n_seen, result_type)
+        arrivals = _arrivals(batches)
+        for arrival in arrivals:
+            if isinstance(arrival, int):
+                yield pa.nulls(arrival, result_type)
+            else:
+                results = iter(outcomes(_document(arrival, arrivals), arrival.n_pieces))
+                yield from (pa.array([next(results, None)], result_type) for _ in range(arrival.n_pieces))
 
     return scan_pieces
+
+
+class _Piece(NamedTuple):
+    content: bytes
+    number: int
+    n_pieces: int
+
+
+def _arrivals(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[_Piece | int]:
+    """The pieces to scan, and between them the lengths of the runs of rows that need no scan."""
+    for pieces, numbers, counts in batches:
+        n_seen = 0
+        for index in pc.indices_nonzero(counts).to_pylist():
+            if index > n_seen:
+                yield index - n_seen
+            yield _Piece(pieces[index].as_py() or b"", numbers[index].as_py(), counts[index].as_py())
+            n_seen = index + 1
+        if len(pieces) > n_seen:
+            yield len(pieces) - n_seen
+
+
+def _document(first: _Piece, later: Iterator[_Piece | int]) -> Iterator[bytes]:
+    for number in range(first.n_pieces):
+        piece = next(later, None) if number else first
+        if not isinstance(piece, _Piece) or piece.number != number:
+            raise RuntimeError("The pieces of a document were parted on their way to the scan")
+        yield piece.content

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from classmill.functions import json_scan, json_text
-from classmill.functions.json_scan import Shape, Value, elements, member
+from classmill.functions.json_scan import Only, Shape, Value, elements, member
 from classmill.functions.times import parse_instant, written_offset_minutes
 from classmill.operators.commits import is_student_email
 from classmill.operators.json_inputs import JsonFormat, parse_documents
 from classmill.operators.quarantine import accepted
 from classmill.plans.lineage import materialize
+from classmill.plans.pieces import piece_places
 from classmill.plans.skew import last_per_key, lookup_join, with_group_totals
 
 NODES_PATH = ["data", "organization", "repositories", "nodes"]
 # A scan first checks the whole page and finds where its nodes lie. It opens them only if the page is accepted.
-PAGE_SHAPE = {"errors": [{}], "data": {"organization": {"repositories": {"nodes": [None]}}}}
+PAGE_SHAPE = Only(errors=[{}], data=Only(organization=Only(repositories=Only(nodes=[None]))))
 NODE_SCHEMA = """struct<
     name: string,
     nameWithOwner: string,
@@ -45,7 +46,8 @@ def parse_listings(pages: DataFrame) -> DataFrame:
 
     Any valid JSON is read, whatever its size. A large page has several rows, each with the place of its `first_node`.
     """
-    return parse_documents(pages.select("listing_id", "fetched_at", "body"), "body", _format(), "listing_id")
+    inputs = pages.select("listing_id", "fetched_at", "body", *piece_places(pages))
+    return parse_documents(inputs, "body", _format(), "listing_id")
 
 
 @cache

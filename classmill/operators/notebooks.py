@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions import json_scan, json_text
-from classmill.functions.json_scan import Value, elements, member
+from classmill.functions.json_scan import Only, Value, elements, member
 from classmill.operators.json_inputs import JsonFormat, parse_documents
 from classmill.operators.quarantine import accepted
 from classmill.operators.submissions import ORIGIN
 from classmill.operators.trees import FILE_KEY
+from classmill.plans.pieces import piece_places
 
 SUFFIX = ".ipynb"
 TEMPLATE_KEY = ["assignment_id", "path"]
@@ -29,8 +30,9 @@ CELL_FLAGS = ["is_question", "is_poll", "is_optional", "allow_multi_cell"]
 METADATA_SCHEMA = f"struct<problem: variant, {', '.join(f'{flag}: variant' for flag in CELL_FLAGS)}>"
 OUTPUT_SCHEMA = "struct<output_type: string, ename: variant, evalue: variant>"
 OBJECT_SCHEMA = "map<string, variant>"
-# The outputs are only counted, so a scan does not look into them.
-NOTEBOOK_SHAPE = {"cells": [{"source": [None], "metadata": {}, "outputs": [None]}]}
+# Of an output, a scan keeps only what describes an error.
+OUTPUT_SHAPE = Only(output_type=None, ename=None, evalue=None)
+CELL_SHAPE = {"cell_type": None, "source": [None], "metadata": {}, "execution_count": None, "outputs": [OUTPUT_SHAPE]}
 
 # What it takes to find answers, to find prompts as well, and to write notebooks again.
 TEXT_COLUMNS = ("cell_types", "texts")
@@ -61,10 +63,10 @@ def parse_notebooks(
     There are `cell_types`, `texts`, `metadata` (the known flags and `problem`) and `runs` (whether a cell `was_run`,
     and the `name` and `text` of its first `error`). `with_json` adds `cell_json` with outputs emptied, the top-level
     `other_fields` as a JSON object, and `output_counts`, the number of outputs that each cell had. Any valid JSON is
-    read, whatever its size.
+    read, whatever its size. The files may be whole, or in the pieces that a folder source reads.
     """
     columns = (*columns, *JSON_COLUMNS * with_json)
-    inputs = notebook_files(files).select(*FILE_KEY, "saved_at", *carried, "content")
+    inputs = notebook_files(files).select(*FILE_KEY, "saved_at", *carried, "content", *piece_places(files))
     parsed = parse_documents(inputs, "content", _format(columns), "assignment_id", F.concat_ws("/", "login", "path"))
     return parsed if with_json else parsed.withColumn("cell_json", F.lit(None).cast("array<string>"))
 
@@ -74,7 +76,9 @@ def _format(columns: tuple[str, ...]) -> JsonFormat:
     parsed = {name: READINGS[name].of_variant() for name in columns}
     has_cells = json_text.has_array("json", ".cells")
     scanned = partial(_scanned_rows, {name: READINGS[name].of_scan for name in columns})
-    return JsonFormat("notebook", has_cells, parsed, NOTEBOOK_SHAPE, _problem, scanned)
+    # Attachments and saved widgets can be as large as outputs, and matter only if the notebook is written again.
+    opened = dict if set(columns) & set(JSON_COLUMNS) else Only
+    return JsonFormat("notebook", has_cells, parsed, opened(cells=[opened(CELL_SHAPE)]), _problem, scanned)
 
 
 def _problem(notebook: Value) -> tuple[str, str] | None:
@@ -128,7 +132,7 @@ def _run(cell: Column) -> Column:
 def _scanned_run(cell: Value) -> dict:
     errors = (
         {"name": json_scan.string_value(output.get("ename")), "text": json_scan.string_value(output.get("evalue"))}
-        for output in (json_scan.scan(output, {}) for output in elements(member(cell, "outputs")))
+        for output in elements(member(cell, "outputs"))
         if json_scan.string_value(member(output, "output_type")) == "error"
     )
     return {"was_run": json_scan.is_number(member(cell, "execution_count")), "error": next(errors, None)}

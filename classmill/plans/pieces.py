@@ -3,12 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PLACE_COLUMNS = ["piece_no", "n_pieces"]
+
+
+def piece_places(rows: DataFrame) -> list[str]:
+    """The columns that number the pieces, if a source has read the values in pieces. They must stay with the values."""
+    return PLACE_COLUMNS if set(PLACE_COLUMNS) <= set(rows.columns) else []
+
 
 def in_pieces(rows: DataFrame, column: str, piece_bytes: int) -> DataFrame:
     """Replace the column by `piece`, with a row for each `piece_no` from 0 of its `n_pieces`, one after the other.
 
-    A null or empty value is one piece. Applied to a scan, the whole value is never copied into a row.
+    A null or empty value is one piece. Applied to a scan, the whole value is never copied into a row. Values that
+    were read in pieces keep those.
     """
+    if piece_places(rows):
+        return rows.withColumnRenamed(column, "piece")
     n_pieces = F.greatest(F.ceil(F.octet_length(column) / piece_bytes), F.lit(1)).cast("int")
     piece = F.substring(column, F.col("piece_no") * piece_bytes + 1, piece_bytes)
     return (

@@ -17,6 +17,7 @@ from classmill import storage
 from classmill.functions.paths import base_name
 from classmill.functions.text import concat, utf8_text
 from classmill.plans.lineage import materialize
+from classmill.plans.pieces import piece_places
 
 LISTING_SCHEMA = "name string, is_folder boolean, modified_micros bigint, n_bytes bigint"
 # A task hands over what it has read as soon as it holds this much.
@@ -64,10 +65,20 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
     return entries.mapInArrow(open_folders, LISTING_SCHEMA)
 
 
-def read_files(spark: SparkSession, root: str, name_pattern: str = "", shared_levels: int = 2) -> DataFrame:
-    """`name`, `modified_at` and `content` of the files whose name contains a match of the regular expression."""
+def read_files(
+    spark: SparkSession, root: str, name_pattern: str = "", shared_levels: int = 2, piece_bytes: int | None = None
+) -> DataFrame:
+    """`name`, `modified_at` and `content` of the files whose name contains a match of the regular expression.
+
+    With `piece_bytes`, a file has a row for each `piece_no` of its `n_pieces`, one after the other, and so may be
+    larger than a row or an executor's memory.
+    """
     wanted = list_files(spark, root, shared_levels).where(F.col("name").rlike(name_pattern))
-    return _with_contents(wanted.drop("n_bytes"), root)
+    if piece_bytes:
+        n_pieces = F.greatest(F.ceil(F.col("n_bytes") / piece_bytes), F.lit(1)).cast("int")
+        numbers = F.explode(F.sequence(F.lit(0), n_pieces - 1))
+        wanted = wanted.select("*", numbers.alias("piece_no"), n_pieces.alias("n_pieces"))
+    return _with_contents(wanted.drop("n_bytes"), root, piece_bytes)
 
 
 def _with_contents(wanted: DataFrame, root: str, piece_bytes: int | None = None) -> DataFrame:
@@ -90,9 +101,9 @@ def _with_contents(wanted: DataFrame, root: str, piece_bytes: int | None = None)
     return wanted.mapInArrow(add_contents, StructType(list(wanted.schema)).add("content", "binary"))
 
 
-def scan_submissions(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+def scan_submissions(spark: SparkSession, root: str, suffix: str = "", piece_bytes: int | None = None) -> DataFrame:
     """The files at `<root>/<assignment id>/<login>/<path>` that end in `suffix`, in the shape of `stored_files`."""
-    files = read_files(spark, root, rf"(?s)\A-?[0-9]+/[^/]+/.*\Q{suffix}\E\z")
+    files = read_files(spark, root, rf"(?s)\A-?[0-9]+/[^/]+/.*\Q{suffix}\E\z", piece_bytes=piece_bytes)
     segments = F.split("name", "/", 3)
     return files.select(
         segments[0].cast("bigint").alias("assignment_id"),
@@ -100,6 +111,7 @@ def scan_submissions(spark: SparkSession, root: str, suffix: str = "") -> DataFr
         segments[2].alias("path"),
         F.col("modified_at").alias("saved_at"),
         "content",
+        *piece_places(files),
     )
 
 
@@ -140,6 +152,21 @@ def scan_survey_exports(
     return _as_exports(whole, "content"), _as_exports(pieces, "piece_no", F.col("content").alias("piece"))
 
 
+def scan_listing_pages(spark: SparkSession, root: str, piece_bytes: int) -> DataFrame:
+    """The JSON files in `root` or in `<root>/<org>`, as `listing_pages` whose bodies are bytes in pieces.
+
+    A page counts as fetched when its file was last modified.
+    """
+    files = read_files(spark, root, r"(?i)\.json\z", shared_levels=1, piece_bytes=piece_bytes)
+    return files.select(
+        _file_id(F.col("name")).alias("listing_id"),
+        _org(),
+        F.col("modified_at").alias("fetched_at"),
+        F.col("content").alias("body"),
+        *piece_places(files),
+    )
+
+
 def scan_course_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """The CSV and text files in `root` or in `<root>/<org>`, as `course_files` of one kind."""
     return read_files(spark, root, r"(?i)\.(csv|txt)\z", shared_levels=1).select(
