@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from classmill.functions.hashes import digest
-from classmill.llm.arrays import row_sums
+from classmill.llm.arrays import stretches
 from classmill.llm.language_id import fit_identifier, identify_languages
 from classmill.llm.sentence_pieces import PieceModel, with_dummy_prefix
 from classmill.llm.shrinkage import trust
 from classmill.llm.tasks import map_texts, per_worker, whole_text
-from classmill.llm.text_measures import SPACES, main_scripts, token_entropy, word_counts
+from classmill.llm.text_measures import SPACES, main_scripts, token_statistics, word_counts
 from classmill.llm.tokenizing import TextEncoder, load_tokenizer
 from classmill.plans.lineage import materialize, materialize_measured
 from classmill.plans.ranking import top_n
@@ -88,8 +88,8 @@ class QualityRules:
         text. A null text is empty; it has zero counts and rates and fails the base rule. A text whose lang is null,
         or unique in its script, is held to the band of its predicted language, or to that of its script if it is in no
         known language. A value on the edge of a band is inside. Copies get equal verdicts and count once in the bands.
-        A very long text is measured whole, at about 20 bytes of memory a character. Other columns are ignored, and no
-        rows give no rows.
+        A very long text is measured whole, a few megabytes at a time; no word or line is cut, and only its distinct
+        lines and a number for each word are held to its end. Other columns are ignored, and no rows give no rows.
         """
         measures = materialize(self._measure(docs))
         verdicts = self._with_verdicts(_fit_bands(docs, measures, self._training_texts)(measures))
@@ -117,19 +117,9 @@ class QualityRules:
         # Line ends and tabs are bytes in most vocabularies, but say nothing against a text.
         is_fallback = np.zeros(len(self._model.surfaces), bool)
         is_fallback[np.delete(self._model.byte_ids, list(SPACES))] = True
-        scripts = list(SCRIPT_BANDS)
 
         def measure(texts: pa.Array) -> pa.Array:
-            ids, offsets = piece_encoder().encode(with_dummy_prefix(texts))
-            n_chars, n_tokens = pc.utf8_length(texts).to_numpy(), np.diff(offsets).clip(1)
-            fields = word_counts(texts) | {
-                "chars_per_token": n_chars / n_tokens,
-                "chars_per_byte_token": n_chars / np.diff(byte_encoder().encode(texts)[1]).clip(1),
-                "fallback_share": row_sums(is_fallback[ids], offsets) / n_tokens,
-                "token_entropy": token_entropy(ids, offsets),
-                "script": pa.array(scripts).take(main_scripts(texts, scripts[:-2])),
-            }
-            return pa.record_batch(fields).to_struct_array()
+            return measure_texts(texts, piece_encoder(), byte_encoder(), is_fallback)
 
         fields = [*(f"{name}: long" for name in COUNTS), *(f"{name}: double" for name in RATES), "script: string"]
         measures = map_texts("text", measure, f"struct<{', '.join(fields)}>")
@@ -163,6 +153,30 @@ class QualityRules:
         return banded.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
 
 
+def measure_texts(texts: pa.Array, pieces: TextEncoder, byte_level: TextEncoder, is_fallback: np.ndarray) -> pa.Array:
+    """The counts, rates and script of whole texts, inside a task. `is_fallback` marks the ids of bytes among pieces."""
+    n_tokens, n_fallback, entropy = token_statistics(_piece_stretches(texts, pieces), len(texts), is_fallback)
+    n_byte_tokens = np.zeros(len(texts), np.int64)
+    for rows, part, _ in stretches(texts, byte_level.boundary):
+        n_byte_tokens[rows] += np.diff(byte_level.encode(part)[1])
+    n_chars, scripts = pc.utf8_length(texts).to_numpy(), list(SCRIPT_BANDS)
+    fields = word_counts(texts) | {
+        "chars_per_token": n_chars / n_tokens.clip(1),
+        "chars_per_byte_token": n_chars / n_byte_tokens.clip(1),
+        "fallback_share": n_fallback / n_tokens.clip(1),
+        "token_entropy": entropy,
+        "script": pa.array(scripts).take(main_scripts(texts, scripts[:-2])),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _piece_stretches(texts: pa.Array, pieces: TextEncoder) -> Iterator[tuple[slice, np.ndarray, np.ndarray, bool]]:
+    is_continued = False
+    for rows, part, continues in stretches(texts, pieces.boundary):
+        yield rows, *pieces.encode(part if is_continued else with_dummy_prefix(part)), continues
+        is_continued = continues
+
+
 def _text_digest() -> Column:
     return digest(whole_text("text")).alias("digest")
 

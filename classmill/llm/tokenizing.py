@@ -6,6 +6,7 @@ not met lately reach the tokenizer.
 """
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
@@ -49,8 +50,12 @@ def _endings(characters: Iterable[str]) -> np.ndarray:
     return table.ravel()
 
 
+BLANKS = [*map(chr, range(32)), *WHITE_SPACE, SPACE_MARK]
 # Another character that ends like a wide space only makes a word longer.
-ENDS_SPACE, ENDS_LETTER = _endings([*map(chr, range(32)), *WHITE_SPACE, SPACE_MARK]), _endings(LETTERS)
+ENDS_SPACE, ENDS_LETTER = _endings(BLANKS), _endings(LETTERS)
+# The space or line feed that follows a word, before which `word_offsets` always cuts; and a pattern that finds nothing.
+AFTER_WORD = re.compile(rb"(?s)[ \n]" + b"".join(rb"(?<!%s.)" % re.escape(blank.encode()[-2:]) for blank in BLANKS))
+NOWHERE = re.compile(rb"\A(?!)")
 STARTS_LETTER = np.isin(np.arange(256), [letter.encode()[0] for letter in LETTERS if letter != "\N{MICRO SIGN}"])
 
 
@@ -93,6 +98,11 @@ class TextEncoder:
         self._encode_strings, self._by_word, self._plain = encode_strings, by_word, plain
         self._known: dict[bytes, bytes] = {}
 
+    @property
+    def boundary(self) -> re.Pattern:
+        """The bytes before which a text can be cut without changing its ids."""
+        return AFTER_WORD if self._by_word else NOWHERE
+
     def encode(
         self, texts: pa.Array, begin_id: int | None = None, end_id: int | None = None
     ) -> tuple[np.ndarray, np.ndarray]:

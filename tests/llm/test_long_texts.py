@@ -2,16 +2,18 @@
 
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 from unittest.mock import patch
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from classmill.llm import arrays, kneser_ney, simhash
-from tests.llm.corpus import prose
+from classmill.llm import arrays, jobs, kneser_ney, quality, simhash, text_measures, tokenizing
+from tests.llm.corpus import ODD_TEXTS, prose
 
 PARTS = ["a", "B", " ", "  ", "\n", "\x0b", "12", "é", "İ", "語", "\U0001f9ed", "\xa0", " to be "]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=5)
@@ -50,3 +52,45 @@ def test_working_memory_is_less_than_the_text(read, monkeypatch):
         assert tracemalloc.get_traced_memory()[1] < texts.nbytes / 2
     finally:
         tracemalloc.stop()
+
+
+@pytest.fixture(scope="module")
+def measure():
+    piece_file, byte_file = map(Path, map(tokenizing.vocabulary_path, [jobs.PIECE_VOCABULARY, jobs.BYTE_VOCABULARY]))
+    pieces = quality._piece_encoder(piece_file.read_bytes(), by_word=True)
+    byte_level = tokenizing._library_encoder(byte_file.read_text(encoding="utf-8"), plain_specials=True)
+    is_fallback = np.arange(32_768) < 259
+    return lambda texts: quality.measure_texts(texts, pieces, byte_level, is_fallback).to_pylist()
+
+
+def check_measures_in_stretches(measure, texts, slice_bytes, block_windows):
+    texts = pa.array(texts, pa.string())
+    expected = [row | {"token_entropy": pytest.approx(row["token_entropy"])} for row in measure(texts)]
+    with patch.object(arrays, "SLICE_BYTES", slice_bytes), patch.object(text_measures, "BLOCK_WINDOWS", block_windows):
+        assert measure(texts) == expected
+
+
+@settings(max_examples=150, deadline=None, derandomize=True)
+@given(TEXTS, st.integers(1, 3), st.integers(1, 40), st.integers(1, 9))
+def test_quality_measures_do_not_depend_on_where_texts_are_cut(measure, texts, n_copies, slice_bytes, block_windows):
+    check_measures_in_stretches(measure, [text * n_copies for text in texts], slice_bytes, block_windows)
+
+
+@pytest.mark.parametrize("slice_bytes", [37, 900])
+def test_repeats_are_found_however_far_apart(measure, slice_bytes):
+    far_apart = "\n".join([prose(1, 40), prose(2, 600, "cc"), prose(1, 40), "la " * 200, prose(3, 300), prose(1, 20)])
+    check_measures_in_stretches(measure, [*filter(None, ODD_TEXTS), far_apart, "", far_apart], slice_bytes, 50)
+
+
+@pytest.mark.parametrize("text", [prose(1, 1000), "la la la\n" * 1000], ids=["prose", "one word"])
+def test_quality_measures_hold_a_few_bytes_for_each_word(measure, monkeypatch, text):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 1 << 14)
+    monkeypatch.setattr(text_measures, "BLOCK_WINDOWS", 1 << 12)
+    texts = pa.array([text * 150])
+    measure(pa.array([text]))
+    tracemalloc.start()
+    try:
+        (found,) = measure(texts)
+        assert tracemalloc.get_traced_memory()[1] < 12 * found["n_words"]
+    finally:
+        tracemalloc.stop()
