@@ -27,7 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the texts that are null, short or repetitive, or that tokenize unlike prose in their language and script.
 
     No rows give no rows. Repeated rows share a verdict, and other columns pass through. A very long text is judged
-    whole, at about 20 bytes of memory a character.
+    whole, a few megabytes at a time.
     """
     apply_defaults(spark)
     return jobs.quality_rules().keep(spread(docs))
