@@ -23,7 +23,7 @@ from classmill.llm.multi_index import MAX_CENTROIDS, SAMPLE_SIZE, MultiIndex
 from classmill.llm.quality import TRAINING_TEXTS, QualityRules
 from classmill.llm.tasks import over_all_cores
 from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
-from classmill.plans.lineage import scratch_path
+from classmill.plans.lineage import materialize, scratch_path
 from classmill.plans.skew import spread
 from classmill.session import apply_defaults
 from classmill.sinks.output import Output
@@ -235,13 +235,16 @@ def document_shards(
     """Put every document into one of some shards of near-equal size, beside others of like length and metadata.
 
     A number of target bytes for each shard overrides the number of shards. With an output folder, the documents
-    themselves go to a new folder `shards-...` in it.
+    themselves go to a new folder `shards-...` in it. Once that is complete, the table `manifest` names it as its
+    `folder`, and gives the counts and checksum of every shard.
     """
     docs = _table(spark, data_dir, "documents")
     size = {"n_shards": n_shards} if target_bytes is None else {"target_bytes": target_bytes}
     assigned = sharding.assign_shards(docs, dimensions.split(), **size)
     if out_dir:
-        sharding.write_shards(docs, assigned, f"{out_dir}/shards-{uuid.uuid4().hex}")
+        output, folder, assigned = Output(spark, out_dir), f"shards-{uuid.uuid4().hex}", materialize(assigned)
+        sharding.write_shards(docs, assigned, output.path(folder))
+        output.table("manifest").replace(sharding.shard_manifest(assigned).withColumn("folder", F.lit(folder)))
     # Shards that are balanced by bytes all change when one is added, so no document has a place in a grown set.
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -46,3 +46,53 @@ SELECT doc_id, n, form,
        sha256(whole) AS restored_sha256
 FROM cut
 """
+
+# DuckDB has no CRC-32, so it is worked out bit by bit for each distinct word. 3988292384 is its reflected polynomial.
+IMPORTANCE_SAMPLE = r"""
+WITH texts AS (
+    SELECT doc_id, false AS is_target, text FROM documents
+    UNION ALL
+    SELECT NULL, true, text FROM benchmark
+),
+words AS (
+    SELECT doc_id, is_target,
+           unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+),
+spelled AS (
+    SELECT word, flatten([[('0x' || byte)::BIGINT, 0, 0, 0, 0, 0, 0, 0]
+                          FOR byte IN regexp_extract_all(hex(encode(word)), '..')]) AS steps
+    FROM (SELECT DISTINCT word FROM words)
+),
+hashed AS (
+    SELECT word,
+           xor(list_reduce(steps, lambda crc, step: xor(xor(crc, step) >> 1, (xor(crc, step) & 1) * 3988292384),
+                           4294967295), 4294967295) % 10000 AS bucket
+    FROM spelled
+),
+features AS (SELECT doc_id, is_target, bucket FROM words JOIN hashed USING (word)),
+counts AS (SELECT bucket, count_if(NOT is_target) AS s, count_if(is_target) AS t FROM features GROUP BY bucket),
+gains AS (
+    SELECT bucket,
+           floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM counts
+),
+weighed AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id
+),
+scored AS (
+    SELECT *, n_features >= 20 AS takes_part, ('0x' || left(sha256(concat('2024:', doc_id)), 8))::BIGINT AS draw,
+           weight + floor(-1000 * ln(-ln((draw + 0.5::DOUBLE) / 4294967296)))::BIGINT AS score
+    FROM weighed
+),
+placed AS (
+    SELECT *, row_number() OVER (ORDER BY takes_part DESC, score DESC, doc_id) AS place,
+           count_if(takes_part) OVER () // 10 AS n_drawn
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN place <= n_drawn THEN place END AS rank
+FROM placed
+"""

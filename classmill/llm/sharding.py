@@ -119,3 +119,31 @@ def write_shards(docs: DataFrame, assigned: DataFrame, folder: str) -> None:
     in_order = ["shard", "_document"]
     placed = keyed.join(materialize(shards), "_document").repartitionByRange(*in_order).sortWithinPartitions(*in_order)
     placed.drop("_document").write.partitionBy("shard").parquet(folder)
+
+
+def shard_manifest(assigned: DataFrame) -> DataFrame:
+    """For each shard that `assign_shards` filled: n_documents, n_bytes, least_size, greatest_size and a checksum.
+
+    The checksum covers every doc_id with its text. It is a sum, so it does not depend on how a shard is cut into files,
+    and a repeated row counts again.
+    """
+    return assigned.groupBy("shard").agg(
+        F.count("*").alias("n_documents"),
+        F.sum("size").alias("n_bytes"),
+        F.min("size").alias("least_size"),
+        F.max("size").alias("greatest_size"),
+        F.sum(F.xxhash64("doc_id", "text_hash").cast("decimal(28, 0)")).alias("checksum"),
+    )
+
+
+def damaged_shards(shards: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each `shard` whose rows, as read back from `write_shards`, are not those of its manifest, with the `problem`.
+
+    That is `missing`, `unlisted` or `changed`. All texts are read, but only a row per shard and task is shuffled.
+    """
+    found = shard_manifest(shards.select("shard", "doc_id", *aliased(_measures())))
+    summary = F.struct(*found.columns)
+    listed = manifest.select("shard", summary.alias("listed"))
+    both = listed.join(found.select("shard", summary.alias("found")), "shard", "full")
+    problem = F.when(F.isnull("found"), "missing").when(F.isnull("listed"), "unlisted").otherwise("changed")
+    return both.where(~F.equal_null("listed", "found")).select("shard", problem.alias("problem"))

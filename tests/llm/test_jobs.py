@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from classmill.cli import jobs_in
-from classmill.llm import jobs, plain_sql
+from classmill.llm import jobs, plain_sql, sharding
 from classmill.llm.arrays import SLICE_BYTES
 from classmill.llm.tokenizing import ID_TYPE, vocabulary_path
 from classmill.plans.lineage import materialize
@@ -107,10 +107,11 @@ def test_quality_verdicts_agree_with_the_labels(results, sample):
     assert np.mean([row["kept"] for row in rows if not labels[row["doc_id"]]]) <= 0.4
 
 
-@pytest.mark.parametrize("name, table", [("url_verdicts", "pages"), ("infill_examples", "documents")])
-def test_rows_equal_the_plain_sql(results, sample, name, table):
+@pytest.mark.parametrize("name", ["url_verdicts", "importance_sample", "infill_examples"])
+def test_rows_equal_the_plain_sql(results, sample, name):
     with duckdb.connect() as database:
-        database.read_parquet(str(sample / f"{table}.parquet")).create_view(table)
+        for table in ("pages", "documents", "benchmark"):
+            database.read_parquet(str(sample / f"{table}.parquet")).create_view(table)
         expected = database.sql(getattr(plain_sql, name.upper())).fetchall()
     assert in_order(tuple(row.values()) for row in results[name].result()) == in_order(expected)
 
@@ -144,6 +145,9 @@ def test_samples_examples_and_shards_are_written_on_request(spark, results, docs
     assigned = jobs.document_shards(spark, sample, tmp_path, n_shards=3, dimensions="lang")
     (folder,) = tmp_path.glob("shards-*")
     assert tuples(spark.read.parquet(str(folder)), "doc_id", "shard") == tuples(assigned, "doc_id", "shard")
+    manifest = written_table(spark, tmp_path / "manifest")
+    assert tuples(manifest, "shard", "folder") == [(shard, folder.name) for shard in range(3)]
+    assert sharding.damaged_shards(spark.read.parquet(str(folder)), manifest).isEmpty()
 
 
 def test_licenses_are_found_in_the_documents_with_a_notice(results, docs):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from classmill.llm import kd_tree
 from classmill.llm.kd_tree import TIE_BITS, fit_tree
-from classmill.llm.sharding import assign_shards, write_shards
+from classmill.llm.sharding import assign_shards, damaged_shards, shard_manifest, write_shards
 from classmill.plans.lineage import materialize
 from tests.brute_force.common import grouped
 from tests.llm.corpus import documents, in_order, prose, with_clashes
@@ -76,6 +76,23 @@ def test_odd_rows_are_all_placed_and_written_in_the_order_of_their_slots(scatter
     assert Counter((row["doc_id"], row["text"]) for own in written for row in own) == Counter(odd_rows)
 
 
+def test_the_manifest_shows_every_lost_added_or_altered_row(spark):
+    docs = documents(spark, [(1, "one"), (2, "two"), (3, None), (None, "né"), (None, "né")], 1)
+    each_shard = F.explode(F.sequence(F.lit(0), F.lit(4)))
+    manifest = materialize(shard_manifest(assign_shards(docs, n_shards=1).withColumn("shard", each_shard)))
+    assert tuples(manifest.drop("checksum")) == [(shard, 5, 92, 16, 19) for shard in range(5)]
+    read_back = (
+        docs.withColumn("shard", each_shard)
+        .where("shard <> 1 OR doc_id IS NOT NULL")
+        .withColumn("text", F.expr("if(shard = 2, upper(text), text)"))
+        .withColumn("doc_id", F.expr("if(shard = 3 AND doc_id < 3, 3 - doc_id, doc_id)"))
+        .withColumn("shard", F.expr("if(shard = 4, 5, shard)"))
+    )
+    problems = ["changed", "changed", "changed", "missing", "unlisted"]
+    assert tuples(damaged_shards(read_back, manifest)) == list(enumerate(problems, 1))
+    assert damaged_shards(read_back.limit(0), manifest.limit(0)).isEmpty()
+
+
 def test_fewer_documents_than_shards(spark):
     found = rows_of(assign_shards(documents(spark, [(1, None), (2, ""), (3, "one")], 1), n_shards=4))
     assert sorted(row.pick("doc_id slot") for row in found) == [(1, 0), (2, 1), (3, 0)]
