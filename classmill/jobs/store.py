@@ -45,10 +45,13 @@ def download_tree_import(
     found = materialize(found.withColumn("sha", git_hash("content")))
     placed = materialize(download_trees.place_files(found, tables["assignments"], baseline))
     table = output.table("store", downloads.STORE_KEY)
-    due = downloads.file_destinations(placed.where(F.isnotnull("login")))
+    # A file's name tells its place, so its content need not be shuffled to meet its row of `placed`.
+    located = download_trees.locate_files(found, tables["assignments"], baseline)
+    due = downloads.file_destinations(located.where(F.isnotnull("login")))
     if table.version is not None:
-        due = due.join(table.read(), [*downloads.STORE_KEY, "sha"], "left_anti")
-    table.upsert(downloads.as_stored(found.drop("sha").join(due, "name")))
+        changed = due.join(table.read(), [*downloads.STORE_KEY, "sha"], "left_anti").select("name")
+        due = due.join(materialize(changed), "name", "left_semi")
+    table.upsert(downloads.as_stored(due))
     output.table("not_stored").replace(placed.where(F.isnull("login")).select("name", F.col("status").alias("reason")))
     return placed.where(F.isnotnull("path")).drop("name")
 

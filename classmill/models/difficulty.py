@@ -1,23 +1,26 @@
 """How hard each exercise is, allowing for who attempted it: a Rasch model with a unit penalty on every parameter.
 
-A student answers with chance `1 / (1 + exp(difficulty - ability))`. There is a parameter for every student and
-prompt, so the parameters are tables too. Given the difficulties, the abilities are independent of each other, and
-the other way around, so the fit alternates between the two; each turn is a join and a sum. It starts from fits
-that the tasks make of their own share of the observations, which leaves little to do where courses do not overlap.
+A student answers with chance `1 / (1 + exp(difficulty - ability))`. Given the difficulties, the abilities are
+independent of each other, and the other way around, so the fit alternates between the two. The observations lie in
+blocks of whole students, which stay on the executors. In a sweep each block improves its own abilities, and the blocks'
+sums by prompt then improve the difficulties; no parameter passes through the driver. The fit starts from fits of each
+block alone, which leaves little to do where courses do not overlap.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from classmill.operators.answers import ANSWER_KEY, PROMPT_KEY, is_required
+from classmill.plans.blocks import map_blocks, pinned, supplied
 from classmill.plans.lineage import materialize, materialize_measured
-from classmill.plans.skew import lookup_join
 
 # The fit ends when no Newton step is longer than this.
 TOLERANCE = 1e-7
@@ -26,9 +29,18 @@ RETUNE_EVERY = 10
 # A task fits at most about this many observations at a time, in at most this many sweeps.
 LOCAL_OBSERVATIONS = 1_000_000
 LOCAL_SWEEPS = 300
+# To occupy idle cores, blocks are made up to this many times smaller.
+MAX_SPLIT = 10
 
-# The log-odds of an answer are a student's `ability` plus a prompt's `ease`, which is minus its difficulty.
-KEYS = {"ability": ["login"], "ease": PROMPT_KEY}
+# The log-odds of an answer are a student's `ability` plus a prompt's `ease`, which is minus its difficulty. A block
+# holds an array of each, and an array with the place in it of every observation.
+CODES = {"ability": "student", "ease": "prompt"}
+PARAMETER_SCHEMA = """block int, ability array<double>, ease array<double>,
+    assignment_id array<bigint>, path array<string>, prompt_idx array<int>"""
+BLOCK_SCHEMA = f"""{PARAMETER_SCHEMA}, n array<bigint>, login array<string>,
+    student array<int>, prompt array<int>, outcome array<tinyint>"""
+TURN_SCHEMA = f"""{PARAMETER_SCHEMA}, surplus array<double>, weight array<double>,
+    step double, coupled_weight double, total_weight double"""
 
 
 class Fit(NamedTuple):
@@ -38,28 +50,43 @@ class Fit(NamedTuple):
     prompts: DataFrame
 
 
-def fit_difficulties(answers: DataFrame, tolerance: float = TOLERANCE) -> Fit:
-    """Fit the model to whether the required prompts were answered."""
+def fit_difficulties(
+    answers: DataFrame, tolerance: float = TOLERANCE, block_observations: int = LOCAL_OBSERVATIONS
+) -> Fit:
+    """Fit the model to whether the required prompts were answered. `block_observations` only divides the work."""
     outcome = F.isnotnull("answer_text").cast("int").alias("outcome")
-    fitted = _minimize(materialize(answers.where(is_required()).select(*ANSWER_KEY, outcome)), tolerance)
-    chance = (1 / (1 + F.exp(-F.col("ease")))).alias("answer_chance")
-    return Fit(
-        fitted["ability"].select("login", F.col("n").alias("n_prompts"), "n_answered", "ability"),
-        fitted["ease"].select(*PROMPT_KEY, F.col("n").alias("n_students"), "n_answered", chance),
-    )
-
-
-def _minimize(observations: DataFrame, tolerance: float) -> dict[str, DataFrame]:
-    parameters, relaxation, longest_steps = _starting_values(observations), 1.0, []
+    observations = answers.where(is_required()).select(*ANSWER_KEY, outcome)
+    observations, measured = materialize_measured(observations, n=F.count("*"))
+    n_full, cores = measured["n"] / block_observations, answers.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(max(1, n_full, min(cores, MAX_SPLIT * n_full)))
+    blocks = materialize(_fitted_blocks(observations, n_blocks))
+    with pinned(blocks.select("block", *PROMPT_KEY, *CODES.values(), "outcome"), ["block"], n_blocks) as held:
+        abilities, eases = _minimize(held, blocks, tolerance)
+    abilities = supplied(blocks.select("block", "login"), ["block"], abilities)
+    abilities = abilities.select(F.inline(F.arrays_zip("login", "ability")))
+
+    def counted(fitted: DataFrame, key: list[str], name: str) -> DataFrame:
+        counts = observations.groupBy(*key).agg(F.count("*").alias(name), F.sum("outcome").alias("n_answered"))
+        return counts.join(fitted.hint("merge"), key)
+
+    chances = eases.select(*PROMPT_KEY, (1 / (1 + F.exp(-F.col("ease")))).alias("answer_chance"))
+    return Fit(counted(abilities, ["login"], "n_prompts"), counted(chances, PROMPT_KEY, "n_students"))
+
+
+def _minimize(blocks: DataFrame, start: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Each block's array `ability`, and each prompt's `ease`. That starts as the weighted mean of the blocks' fits."""
+    mean = F.sum(F.col("ease") * F.col("n")) / F.sum("n")
+    eases = _by_prompt(start, "n").agg(mean.alias("ease"), _places())
+    abilities, relaxation, longest_steps = start.select("block", "ability"), 1.0, []
     for sweep in range(MAX_SWEEPS):
-        progress = {}
-        for name in KEYS:
-            parameters[name], progress[name] = _improve(observations, parameters, name, relaxation)
-        longest_steps.append(max(turn["step"] or 0 for turn in progress.values()))
+        turns, of_students = _improve_abilities(supplied(blocks, ["block"], abilities, _by_block(eases)), relaxation)
+        eases, of_prompts = _improve_eases(turns, relaxation)
+        abilities = turns.select("block", "ability")
+        longest_steps.append(max(of_students["step"] or 0, of_prompts["step"] or 0))
         if longest_steps[-1] <= tolerance:
-            return parameters
+            return abilities, eases
         if sweep == 0:
-            relaxation = _best_relaxation(math.prod(turn["coupling"] for turn in progress.values()))
+            relaxation = _best_relaxation(of_students["coupling"] * of_prompts["coupling"])
         elif sweep % RETUNE_EVERY == 0:
             rate = (longest_steps[-1] / longest_steps[-1 - RETUNE_EVERY]) ** (1 / RETUNE_EVERY)
             if relaxation - 1 < rate < 1:
@@ -76,64 +103,86 @@ def _best_relaxation(coupling: float) -> float:
     return min(1.9, 2 / (1 + math.sqrt(1 - coupling)))
 
 
-def _improve(
-    observations: DataFrame, parameters: dict[str, DataFrame], name: str, relaxation: float
-) -> tuple[DataFrame, dict]:
-    """Take a Newton step in all parameters of one kind. A step of at most `2 - relaxation` always lowers the loss."""
-    scored = observations
-    for other, key in KEYS.items():
-        scored = lookup_join(scored, parameters[other].select(*key, other), key)
-    chance = 1 / (1 + F.exp(-F.col("ability") - F.col("ease")))
+def _improve_abilities(blocks: DataFrame, relaxation: float) -> tuple[DataFrame, dict]:
+    """Take a Newton step in all abilities. Each block also gives its sums by prompt under the new ones."""
+    turns = map_blocks(blocks, partial(_take_turn, relaxation=relaxation), TURN_SCHEMA)
+    coupling = F.try_divide(F.sum("coupled_weight"), F.sum("total_weight"))
+    return materialize_measured(turns, step=F.max("step"), coupling=coupling)
+
+
+def _improve_eases(turns: DataFrame, relaxation: float) -> tuple[DataFrame, dict]:
+    """Take the step of `_improve` in all eases, from the sums of all blocks."""
     weight, limit = F.col("weight"), F.lit(2 - relaxation)
     stepped = (
-        scored.groupBy(*KEYS[name])
-        .agg(
-            F.max(name).alias(name),
-            F.count("*").alias("n"),
-            F.sum("outcome").alias("n_answered"),
-            F.sum(chance).alias("n_expected"),
-            F.sum(chance * (1 - chance)).alias("weight"),
-        )
-        .withColumn("step", (F.col("n_answered") - F.col("n_expected") - F.col(name)) / (weight + 1))
-        .withColumn(name, F.col(name) + F.greatest(-limit, F.least(limit, F.col("step") * relaxation)))
+        _by_prompt(turns, "surplus", "weight")
+        .agg(F.max("ease").alias("ease"), F.sum("surplus").alias("surplus"), F.sum(weight).alias("weight"), _places())
+        .withColumn("step", (F.col("surplus") - F.col("ease")) / (weight + 1))
+        .withColumn("ease", F.col("ease") + F.greatest(-limit, F.least(limit, F.col("step") * relaxation)))
+        .drop("surplus")
     )
     return materialize_measured(
         stepped, step=F.max(F.abs("step")), coupling=F.try_divide(F.sum(weight * weight / (weight + 1)), F.sum(weight))
     )
 
 
-def _starting_values(observations: DataFrame) -> dict[str, DataFrame]:
-    """Each parameter's mean over the tasks' own fits, weighted by the observations behind them."""
-    schema = "assignment_id bigint, path string, prompt_idx int, login string, name string, value double, n bigint"
-    fits = materialize(observations.repartitionByRange("assignment_id", "login").mapInPandas(_fit_shares, schema))
-    mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
-    return {name: fits.where(F.col("name") == name).groupBy(*key).agg(mean.alias(name)) for name, key in KEYS.items()}
+def _by_prompt(blocks: DataFrame, *arrays: str) -> GroupedData:
+    """The elements of `ease` and of these arrays in all blocks, grouped by their prompts."""
+    parts = blocks.select("block", F.posexplode(F.arrays_zip(*PROMPT_KEY, "ease", *arrays)).alias("code", "part"))
+    return parts.select("block", "code", "part.*").groupBy(*PROMPT_KEY)
+
+
+def _places() -> Column:
+    """An aggregate for `_by_prompt`: where the blocks keep the prompt."""
+    return F.collect_list(F.struct("block", "code")).alias("places")
+
+
+def _by_block(eases: DataFrame) -> DataFrame:
+    """Each block's array `ease`."""
+    in_order = F.sort_array(F.collect_list(F.struct("code", "ease")))["ease"]
+    return eases.select(F.inline("places"), "ease").groupBy("block").agg(in_order.alias("ease"))
 
 
-def _fit_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    share = []
-    for batch in batches:
-        share.append(batch)
-        if sum(map(len, share)) >= LOCAL_OBSERVATIONS:
-            yield from _fit_share(pd.concat(share))
-            share = []
-    if share:
-        yield from _fit_share(pd.concat(share))
+def _fitted_blocks(observations: DataFrame, n_blocks: int) -> DataFrame:
+    """Blocks of whole students, each fitted alone. Those who began with the same assignment are kept together."""
+    ordered = observations.withColumn("first", F.min("assignment_id").over(Window.partitionBy("login")))
+    return ordered.repartitionByRange(n_blocks, "first", "login").drop("first").mapInPandas(_fit_share, BLOCK_SCHEMA)
 
 
-def _fit_share(share: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Fit these observations alone, by the steps of `_improve`. A parameter comes back on its first observation."""
-    codes = {name: share.groupby(key, sort=False).ngroup().to_numpy() for name, key in KEYS.items()}
-    values = {name: np.zeros(code.max() + 1) for name, code in codes.items()}
-    outcome = share["outcome"].to_numpy()
+def _fit_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if not (batches := list(batches)):
+        return
+    share = pd.concat(batches)
+    students, logins = pd.factorize(share["login"])
+    prompts, keys = share.groupby(PROMPT_KEY, sort=False).ngroup().to_numpy(), share[PROMPT_KEY].drop_duplicates()
+    block = {"block": TaskContext.get().partitionId(), "ability": np.zeros(len(logins)), "ease": np.zeros(len(keys))}
+    block |= {**keys.to_dict("list"), "n": np.bincount(prompts), "login": logins.to_numpy()}
+    block |= {"student": students, "prompt": prompts, "outcome": share["outcome"].to_numpy()}
     for _ in range(LOCAL_SWEEPS):
-        longest_step = 0.0
-        for name, code in codes.items():
-            chance = 1 / (1 + np.exp(-sum(values[each][codes[each]] for each in KEYS)))
-            step = (np.bincount(code, outcome - chance) - values[name]) / (np.bincount(code, chance * (1 - chance)) + 1)
-            values[name] += (1.5 * step).clip(-0.5, 0.5)
-            longest_step = max(longest_step, np.abs(step).max())
-        if longest_step <= TOLERANCE / 1000:
+        if max(_improve(block, name, 1.5)[0] for name in CODES) <= TOLERANCE / 1000:
             break
-    for name, key in KEYS.items():
-        yield share[ANSWER_KEY].drop_duplicates(key).assign(name=name, value=values[name], n=np.bincount(codes[name]))
+    yield pd.DataFrame([block])
+
+
+def _take_turn(block: dict, relaxation: float) -> dict:
+    step, own = _improve(block, "ability", relaxation)
+    surplus, weight = _sums(block, "ease")
+    turn = {name: block[name] for name in ["block", *CODES, *PROMPT_KEY]} | {"surplus": surplus, "weight": weight}
+    return turn | {"step": step, "coupled_weight": (own * own / (own + 1)).sum(), "total_weight": own.sum()}
+
+
+def _sums(block: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """For each parameter of one kind, how many more answers the block holds than expected, and their variance."""
+    chance = 1 / (1 + np.exp(-block["ability"][block["student"]] - block["ease"][block["prompt"]]))
+    codes = block[CODES[name]]
+    return np.bincount(codes, block["outcome"] - chance), np.bincount(codes, chance * (1 - chance))
+
+
+def _improve(block: dict, name: str, relaxation: float) -> tuple[float, np.ndarray]:
+    """Take a Newton step in a block's parameters of one kind, and return the longest step and their weights.
+
+    A step of at most `2 - relaxation` always lowers the loss.
+    """
+    surplus, weight = _sums(block, name)
+    step = (surplus - block[name]) / (weight + 1)
+    block[name] = block[name] + (relaxation * step).clip(relaxation - 2, 2 - relaxation)
+    return np.abs(step).max(), weight

@@ -1,44 +1,62 @@
 """Themes in the answers to each prompt: k-means by cosine over weighted words, for all prompts at once.
 
-Answers and the centers of themes are both rows of words with weights. Assigning answers is a join on the word and
-moving the centers is a sum, so no word is dropped, and neither a prompt's answers nor its vocabulary meet in one task.
+The more answers a prompt has, the more passes it takes, so no pass moves an answer. A prompt of bounded size is
+settled within one task. A larger one is cut into blocks that stay on the executors: each pass sums their words'
+weights into the centers of the themes, and sends a block the centers' entries for its own words. No word is dropped.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.text import terms
 from classmill.operators.answers import ANSWER_KEY, PROMPT_KEY, answered
+from classmill.plans.blocks import map_blocks, pinned, supplied
+from classmill.plans.groups import map_whole_groups
 from classmill.plans.lineage import materialize, materialize_measured, with_computed
 from classmill.plans.ranking import top_n
 from classmill.plans.skew import lookup_join, with_group_totals
 
 THEME_KEY = [*PROMPT_KEY, "theme"]
 WORD_KEY = [*PROMPT_KEY, "word"]
+BLOCK_KEY = [*PROMPT_KEY, "block"]
 LABEL_WORDS = 3
 # The number of the theme that takes the answers which share no word with any other theme.
 OTHER = 0
 # Sums are cut to this many decimals, so that ties stay ties in whatever order the terms are added.
 DECIMALS = 9
+# A task holds at most about this many words of one prompt's answers.
+BLOCK_WORDS = 1_000_000
 
+PROMPT_SCHEMA = "assignment_id bigint, path string, prompt_idx int"
+CHOICE_SCHEMA = f"{PROMPT_SCHEMA}, login string, theme string, similarity double, keywords string"
+BLOCK_SCHEMA = f"""{PROMPT_SCHEMA}, block bigint, login array<string>, theme array<string>, words array<string>,
+    lengths array<int>, codes array<int>, weights array<double>"""
+PASS_SCHEMA = f"""{PROMPT_SCHEMA}, block bigint, theme array<string>, similarity array<double>, moved boolean,
+    masses array<struct<theme: string, word: string, weight: double>>"""
 
-def response_themes(answers: DataFrame, n_themes: int = 5, n_examples: int = 3) -> DataFrame:
+
+def response_themes(
+    answers: DataFrame, n_themes: int = 5, n_examples: int = 3, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Every answer with its theme: `theme_no` (1 is the largest), `keywords`, `theme_size` and `similarity` to it.
 
-    `is_example` marks the `n_examples` most typical answers of each theme.
+    `is_example` marks the `n_examples` most typical answers of each theme. `block_words` only divides the work.
     """
     if n_themes < 1:
         raise ValueError("At least one theme is needed")
     texts = materialize(_with_words(answered(answers).select(*ANSWER_KEY, "answer_text")))
-    members = _stable_members(_seeded(materialize(_weighted_words(texts)), n_themes))
-    chosen = members.select(*ANSWER_KEY, "theme", "similarity").distinct()
-    placed = materialize(texts.drop("words").join(chosen, ANSWER_KEY, "left").fillna({"theme": "", "similarity": 0.0}))
+    placed = texts.drop("words").join(_chosen_themes(texts, n_themes, block_words), ANSWER_KEY, "left")
+    placed = materialize(placed.fillna({"theme": "", "similarity": 0.0, "keywords": ""}))
     examples = top_n(placed, THEME_KEY, [F.desc("similarity"), "login"], n_examples, "example_no")
     return (
-        lookup_join(placed, _descriptions(placed, members), THEME_KEY)
+        lookup_join(placed, _descriptions(placed), THEME_KEY)
         .join(examples.select(*ANSWER_KEY, "example_no"), ANSWER_KEY, "left")
         .withColumn("is_example", F.isnotnull("example_no"))
         .select(*ANSWER_KEY, "theme_no", "keywords", "theme_size", "similarity", "is_example", "answer_text")
@@ -53,6 +71,104 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return split.withColumn("words", words).drop("terms")
 
 
+def _chosen_themes(texts: DataFrame, n_themes: int, block_words: int) -> DataFrame:
+    """The `theme` of each answer that has words, with its `keywords` and the answer's `similarity` to it."""
+    n_blocks, is_large = F.ceil(F.sum(F.array_size("words")) / block_words), F.col("n_blocks") > 1
+    sizes = texts.groupBy(*PROMPT_KEY).agg(F.count("*").alias("n_answers"), n_blocks.alias("n_blocks"))
+    sizes, large = materialize_measured(sizes, n_blocks=F.sum(F.when(is_large, F.col("n_blocks"))))
+    texts = texts.drop("answer_text")
+    small = lookup_join(texts.where(F.array_size("words") > 0), sizes.where(~is_large), PROMPT_KEY)
+    chosen = map_whole_groups(small, PROMPT_KEY, lambda prompts: _settle_prompts(prompts, n_themes), CHOICE_SCHEMA)
+    if large["n_blocks"]:
+        sizes = materialize(sizes.where(is_large))
+        words = materialize(_weighted_words(lookup_join(texts, sizes, PROMPT_KEY, "left_semi")))
+        members = lookup_join(_seeded(words, n_themes), sizes, PROMPT_KEY)
+        members = members.withColumn("block", F.pmod(F.xxhash64("login"), F.col("n_blocks")))
+        chosen = chosen.unionByName(_settle_blocks(members.drop("n_answers", "n_blocks"), large["n_blocks"]))
+    return chosen.dropDuplicates(ANSWER_KEY)
+
+
+class _Vectors(NamedTuple):
+    """The words of many answers, one answer after the other, as `codes` with `weights`. No answer is empty."""
+
+    lengths: np.ndarray
+    codes: np.ndarray
+    weights: np.ndarray
+
+    def masses(self, is_member: np.ndarray) -> np.ndarray:
+        """The summed weight of each word in these answers, or NaN if none of them has it."""
+        sums = np.bincount(self.codes, self.weights * is_member.repeat(self.lengths))
+        return np.where(sums > 0, sums, np.nan)
+
+    def nearest(self, themes: np.ndarray, centers: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each answer's most similar center, counted from 1, and its cosine; `OTHER` if it shares no word with any.
+
+        Of equally similar ones an answer keeps its own among `themes`, or else takes the last. So it moves only to a
+        strictly more similar center, which raises the prompt's total similarity, and the passes come to an end.
+        """
+        starts = self.lengths.cumsum() - self.lengths
+        best, similarity = np.full(len(themes), OTHER), np.full(len(themes), -1.0)
+        is_unknown = np.ones(len(self.codes), bool)
+        for offer, center in enumerate(centers, start=1):
+            is_shared = (~np.isnan(center))[self.codes]
+            is_unknown &= ~is_shared
+            cosine = np.add.reduceat(self.weights * np.nan_to_num(center)[self.codes], starts).round(DECIMALS)
+            wins = (cosine > similarity) | (cosine == similarity) & (best != themes)
+            wins &= np.logical_or.reduceat(is_shared, starts)
+            best[wins], similarity[wins] = offer, cosine[wins]
+        stays_out = (themes == OTHER) & (similarity <= 0) & np.logical_or.reduceat(is_unknown, starts)
+        best[stays_out], similarity[stays_out] = OTHER, 0.0
+        return best, similarity
+
+
+def _settle_prompts(texts: pd.DataFrame, n_themes: int) -> pd.DataFrame:
+    """Weigh and seed whole prompts as `_weighted_words` and `_seeded` do, and reassign answers until none moves."""
+    prompts, lengths = texts.groupby(PROMPT_KEY, sort=False).ngroup().to_numpy(), texts["words"].map(len).to_numpy()
+    starts = lengths.cumsum() - lengths
+    # A code stands for a word of one prompt, and a prompt's codes are in the order of its words.
+    spelled_as, spellings = pd.factorize(np.concatenate(texts["words"].to_list()), sort=True)
+    codes, pairs = pd.factorize(prompts.repeat(lengths) * len(spellings) + spelled_as, sort=True)
+    owners, words = pairs // len(spellings), spellings[pairs % len(spellings)]
+    counts = np.bincount(codes)[codes]
+    rarity = np.log((texts["n_answers"].to_numpy().repeat(lengths) + 1) / counts)
+    vectors = _Vectors(lengths, codes, rarity / np.sqrt(np.add.reduceat(rarity * rarity, starts)).repeat(lengths))
+    is_most_telling = counts * rarity == np.maximum.reduceat(counts * rarity, starts).repeat(lengths)
+    most_telling = np.maximum.reduceat(codes * is_most_telling, starts)
+    seeds = np.sort(_heaviest(np.bincount(most_telling), owners, n_themes))
+    numbers = np.full(len(words), OTHER)
+    numbers[seeds] = _places(owners[seeds]) + 1
+    offers = range(1, numbers.max() + 1)
+
+    def centers(themes: np.ndarray) -> Iterator[np.ndarray]:
+        for offer in offers:
+            masses = vectors.masses(themes == offer).round(DECIMALS)
+            yield masses / np.sqrt(np.bincount(owners, np.nan_to_num(masses) ** 2))[owners]
+
+    earlier, themes = None, numbers[most_telling]
+    while not np.array_equal(earlier, themes):
+        earlier, (themes, similarity) = themes, vectors.nearest(themes, centers(themes))
+    names, labels = np.full((2, prompts.max() + 1, offers.stop), "", object)
+    names[owners[seeds], numbers[seeds]] = words[seeds]
+    for offer in offers:
+        heaviest = _heaviest(vectors.masses(themes == offer).round(DECIMALS), owners, LABEL_WORDS)
+        listed = np.where(_places(owners[heaviest]) > 0, ", " + words[heaviest], words[heaviest])
+        np.add.at(labels[:, offer], owners[heaviest], listed)
+    found = {"theme": names[prompts, themes], "similarity": similarity, "keywords": labels[prompts, themes]}
+    return texts[ANSWER_KEY].assign(**found)
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """The place, from 0, of each of these sorted values among its equals."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _heaviest(amounts: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """The `n` codes of each owner with the greatest positive amounts, in that order. Ties go to the lesser code."""
+    codes = np.flatnonzero(amounts > 0)
+    codes = codes[np.lexsort((-amounts[codes], owners[codes]))]
+    return codes[_places(owners[codes]) < n]
+
+
 def _weighted_words(texts: DataFrame) -> DataFrame:
     """Each answer's words with the `weight` in its unit vector, greater if rare. The most telling is its `theme`."""
     uses = texts.select(*ANSWER_KEY, F.explode("words").alias("word"))
@@ -72,7 +188,7 @@ def _seeded(words: DataFrame, n_themes: int) -> DataFrame:
     sizes = words.where(F.col("word") == F.col("theme")).groupBy(*THEME_KEY).count()
     largest = top_n(sizes, PROMPT_KEY, [F.desc("count"), "theme"], n_themes, "place")
     theme = F.when(F.isnotnull("place"), F.col("theme")).otherwise("")
-    return materialize(lookup_join(words, largest, THEME_KEY, "left").withColumn("theme", theme).select(words.columns))
+    return lookup_join(words, materialize(largest), THEME_KEY, "left").withColumn("theme", theme).select(words.columns)
 
 
 def _masses(members: DataFrame) -> DataFrame:
@@ -81,55 +197,87 @@ def _masses(members: DataFrame) -> DataFrame:
     return by_word.agg(F.round(F.sum("weight"), DECIMALS).alias("mass"))
 
 
-def _stable_members(members: DataFrame) -> DataFrame:
-    """Reassign the answers of each prompt until none moves.
+def _settle_blocks(members: DataFrame, n_blocks: int) -> DataFrame:
+    """Reassign the answers of prompts that span several blocks until none moves. Prompts at rest drop out."""
+    # Many blocks in one file would be read as one batch, so there is a task for about every block.
+    blocks = members.repartition(n_blocks, *BLOCK_KEY).groupBy(*BLOCK_KEY).applyInPandas(_packed, BLOCK_SCHEMA)
+    blocks = materialize(blocks)
+    vocabulary = materialize(blocks.select(*BLOCK_KEY, F.posexplode("words").alias("code", "word")))
+    state, settled = materialize(map_blocks(blocks.drop("login"), _with_masses, PASS_SCHEMA)), []
+    with pinned(blocks.drop("login", "theme"), BLOCK_KEY, n_blocks) as vectors:
+        while True:
+            ready = supplied(vectors, BLOCK_KEY, state.select(*BLOCK_KEY, "theme"), _pulls(state, vocabulary))
+            state = map_blocks(ready, _reassigned, PASS_SCHEMA)
+            state, measured = materialize_measured(state, any_moved=F.bool_or("moved"))
+            if not measured["any_moved"]:
+                break
+            restless = state.where("moved").select(PROMPT_KEY).distinct()
+            settled.append(lookup_join(state, restless, PROMPT_KEY, "left_anti"))
+            state = lookup_join(state, restless, PROMPT_KEY, "left_semi")
+    state = materialize(reduce(DataFrame.unionByName, settled, state))
+    chosen = supplied(blocks.select(*BLOCK_KEY, "login"), BLOCK_KEY, state)
+    chosen = chosen.select(*PROMPT_KEY, F.inline(F.arrays_zip("login", "theme", "similarity")))
+    return lookup_join(chosen, _keywords(state), THEME_KEY, "left")
+
+
+def _packed(members: pd.DataFrame) -> pd.DataFrame:
+    """The words of a block's answers as one row."""
+    members = members.sort_values(["login", "word"])
+    (codes, words), answers = pd.factorize(members["word"]), members.drop_duplicates("login")
+    block = {name: members[name].iloc[0] for name in BLOCK_KEY}
+    block |= {"login": answers["login"].to_numpy(), "theme": answers["theme"].to_numpy(), "words": words.to_numpy()}
+    vectors = _Vectors(np.bincount(pd.factorize(members["login"])[0]), codes, members["weight"].to_numpy())
+    return pd.DataFrame([block | {name: values.tolist() for name, values in vectors._asdict().items()}])
+
+
+def _with_masses(block: dict, similarity: np.ndarray | None = None) -> dict:
+    """A block's themes and its share of their centers. It has `moved` unless a final `similarity` is given."""
+    vectors, masses = _Vectors(*(block[name] for name in _Vectors._fields)), []
+    for theme in sorted({*block["theme"]} - {""}):
+        sums = vectors.masses(block["theme"] == theme)
+        masses += [(theme, word, weight) for word, weight in zip(block["words"][sums > 0], sums[sums > 0].tolist())]
+    found = {"similarity": similarity, "moved": similarity is None, "masses": masses}
+    return {name: block[name] for name in [*BLOCK_KEY, "theme"]} | found
 
-    An answer moves only to a strictly more similar center, which raises the prompt's total similarity, so this ends.
-    """
-    settled = []
-    while True:
-        members, measured = materialize_measured(_reassigned(members), any_moved=F.bool_or("moved"))
-        if not measured["any_moved"]:
-            return materialize(reduce(DataFrame.unionByName, settled, members))
-        restless = members.where("moved").select(PROMPT_KEY).distinct()
-        settled.append(lookup_join(members, restless, PROMPT_KEY, "left_anti"))
-        members = lookup_join(members, restless, PROMPT_KEY, "left_semi")
-
-
-def _reassigned(members: DataFrame) -> DataFrame:
-    """The words of each answer under its most similar `theme`, or '' if it shares none with any, and if it `moved`."""
-    centers = with_group_totals(_masses(members), THEME_KEY, length=F.sqrt(F.sum(F.col("mass") ** 2)))
-    centers = centers.select(*WORD_KEY, F.col("theme").alias("offer"), (F.col("mass") / F.col("length")).alias("pull"))
-    cosine = F.round(F.sum(F.col("weight") * F.col("pull")).over(Window.partitionBy(*ANSWER_KEY, "offer")), DECIMALS)
-    rank = F.struct("similarity", (F.col("offer") == F.col("theme")).alias("stays"), "offer")
-    return (
-        lookup_join(members, centers, WORD_KEY, "left")
-        .fillna({"offer": "", "pull": 0.0})
-        .repartition(*ANSWER_KEY)
-        .withColumn("similarity", cosine)
-        .groupBy(*ANSWER_KEY)
-        .agg(F.max(rank).alias("best"), F.collect_set(F.struct("word", "weight")).alias("words"))
-        .select(
-            *ANSWER_KEY,
-            F.inline("words"),
-            F.col("best.offer").alias("theme"),
-            "best.similarity",
-            (~F.col("best.stays")).alias("moved"),
-        )
-    )
 
+def _pulls(state: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each block, the entries of the unit centers for its words: as the arrays `offer`, `code` and `pull`."""
+    masses = _masses(state.select(*PROMPT_KEY, F.inline("masses")))
+    centers = with_group_totals(masses, THEME_KEY, length=F.sqrt(F.sum(F.col("mass") ** 2)))
+    entry = F.struct(F.col("theme").alias("offer"), "code", (F.col("mass") / F.col("length")).alias("pull"))
+    by_block = vocabulary.join(centers.hint("merge"), WORD_KEY).groupBy(*BLOCK_KEY)
+    return by_block.agg(F.collect_list(entry).alias("all")).select(*BLOCK_KEY, "all.offer", "all.code", "all.pull")
 
-def _descriptions(placed: DataFrame, members: DataFrame) -> DataFrame:
-    """Each theme's number, size and keywords."""
-    heaviest = top_n(_masses(members), THEME_KEY, [F.desc("mass"), "word"], LABEL_WORDS, "place")
+
+def _reassigned(block: dict) -> dict:
+    """Put each answer of a block under its most similar theme."""
+    names = pd.Index(["", *sorted({*block["offer"]})])
+    offers, earlier = names.get_indexer(block["offer"]), names.get_indexer(block["theme"])
+
+    def center(offer: int) -> np.ndarray:
+        pulls = np.full(len(block["words"]), np.nan)
+        pulls[block["code"][offers == offer]] = block["pull"][offers == offer]
+        return pulls
+
+    vectors = _Vectors(*(block[name] for name in _Vectors._fields))
+    themes, similarity = vectors.nearest(earlier, map(center, range(1, len(names))))
+    return _with_masses(block | {"theme": names[themes].to_numpy()}, similarity if (themes == earlier).all() else None)
+
+
+def _keywords(state: DataFrame) -> DataFrame:
+    """The heaviest words of each theme's center."""
+    masses = _masses(state.select(*PROMPT_KEY, F.inline("masses")))
+    heaviest = top_n(masses, THEME_KEY, [F.desc("mass"), "word"], LABEL_WORDS, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    labels = heaviest.groupBy(*THEME_KEY).agg(F.array_join(in_order, ", ").alias("keywords"))
+    return heaviest.groupBy(*THEME_KEY).agg(F.array_join(in_order, ", ").alias("keywords"))
+
+
+def _descriptions(placed: DataFrame) -> DataFrame:
+    """Each theme's number and size."""
     is_other = F.col("theme") == ""
     by_size = Window.partitionBy(*PROMPT_KEY).orderBy(is_other, F.desc("theme_size"), "theme")
     return (
         placed.groupBy(*THEME_KEY)
         .agg(F.count("*").alias("theme_size"))
-        .join(labels, THEME_KEY, "left")
-        .fillna({"keywords": ""})
         .withColumn("theme_no", F.when(is_other, OTHER).otherwise(F.row_number().over(by_size)))
     )

@@ -15,30 +15,39 @@ def assignment_folders(assignments: DataFrame) -> DataFrame:
     return assignments.groupBy(folder).agg(F.min("assignment_id").alias("assignment_id"))
 
 
-def place_files(found: DataFrame, assignments: DataFrame, baseline: str = ORIGIN) -> DataFrame:
-    """Give each `name` and `sha` of a tree its parts, its `assignment_id`, its `login` in the store and a `status`.
+def locate_files(found: DataFrame, assignments: DataFrame, baseline: str = ORIGIN) -> DataFrame:
+    """Add the parts of each `name` of a tree, its `assignment_id`, and its `login` in the store or else an `obstacle`.
 
     A file has no login, and cannot be stored, if it lies `outside` any subfolder, in an `unknown_folder`, or in a
-    subfolder with the `reserved` name `origin` while another is the baseline. The baseline's files are `starter`
-    files, and a student's are `new`, `unchanged` or `changed` by comparison with them.
+    subfolder with the `reserved` name `origin` while another is the baseline.
     """
     segments = F.split("name", "/", len(TREE_KEY))
-    files = found.select("name", "sha", *(F.get(segments, index).alias(part) for index, part in enumerate(TREE_KEY)))
+    files = found.withColumns({part: F.get(segments, index) for index, part in enumerate(TREE_KEY)})
     is_starter = F.col("subfolder") == baseline
-    starters = files.where(is_starter).select("folder", "path", F.col("sha").alias("starter_sha"))
     obstacle = (
         F.when(F.isnull("path"), "outside")
         .when(F.isnull("assignment_id"), "unknown_folder")
         .when(~is_starter & (F.col("subfolder") == ORIGIN), "reserved")
     )
+    login = F.when(obstacle.isNull(), F.when(is_starter, ORIGIN).otherwise(F.col("subfolder")))
+    assigned = lookup_join(files, assignment_folders(assignments), ["folder"], "left")
+    return assigned.withColumns({"login": login, "obstacle": obstacle})
+
+
+def place_files(found: DataFrame, assignments: DataFrame, baseline: str = ORIGIN) -> DataFrame:
+    """Give each `name` and `sha` of a tree its parts, its `assignment_id`, its `login` in the store and a `status`.
+
+    The status is the obstacle that `locate_files` finds, if any. Otherwise the baseline's files are `starter` files,
+    and a student's are `new`, `unchanged` or `changed` by comparison with them.
+    """
+    files, is_starter = locate_files(found.select("name", "sha"), assignments, baseline), F.col("subfolder") == baseline
+    starters = files.where(is_starter).select("folder", "path", F.col("sha").alias("starter_sha"))
     comparison = (
         F.when(is_starter, "starter")
         .when(F.isnull("starter_sha"), "new")
         .when(F.col("sha") == F.col("starter_sha"), "unchanged")
         .otherwise("changed")
     )
-    login = F.when(obstacle.isNull(), F.when(is_starter, ORIGIN).otherwise(F.col("subfolder")))
-    assigned = lookup_join(files, assignment_folders(assignments), ["folder"], "left")
-    compared = lookup_join(assigned, starters, ["folder", "path"], "left")
-    status = F.coalesce(obstacle, comparison)
-    return compared.select("name", *TREE_KEY, "assignment_id", login.alias("login"), status.alias("status"), "sha")
+    compared = lookup_join(files, starters, ["folder", "path"], "left")
+    status = F.coalesce("obstacle", comparison)
+    return compared.select("name", *TREE_KEY, "assignment_id", "login", status.alias("status"), "sha")

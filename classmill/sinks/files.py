@@ -2,7 +2,8 @@
 
 Spark's own writers choose the file names. These write each file under the name that a row gives it. A file is
 staged and then renamed, so a repeated task or job replaces it in one step and a lost task never leaves half a
-file behind. Files that no row names are left alone.
+file behind. On a mounted file system a new folder is renamed with all its files.
+Files that no row names are left alone.
 
 A name that file systems cannot hold is changed. The writers return those files, with `file` and `written_as`, or None
 if there are none.
@@ -101,7 +102,60 @@ class _TaskWriter:
         if posixpath.dirname(target) != self.last_folder:
             self.last_folder = posixpath.dirname(target)
             self.system.create_dir(self.last_folder)
-        self.system.move(staged, target)
+        try:
+            self.system.move(staged, target)
+        except FileNotFoundError:
+            # Another task may have put its folder of that name in place of this one while it was still empty.
+            self.system.move(staged, target)
+
+    def put(self, content: pa.Buffer, name: str) -> None:
+        """Write a whole file, which is in place after `flush` at the latest."""
+        if not isinstance(self.system, fs.LocalFileSystem):
+            self.publish(self.stage([content]), name)
+            return
+        staged = f"{self.staging}/{contained_path(name)}"
+        try:
+            _write_local(staged, content)
+        except FileNotFoundError:
+            os.makedirs(posixpath.dirname(staged))
+            _write_local(staged, content)
+
+    def flush(self) -> None:
+        """Publish what `put` has staged, and remove this task's staging folder."""
+        if isinstance(self.system, fs.LocalFileSystem):
+            _move_into(self.staging, self.root)
+            self.system.delete_dir(self.staging)
+
+
+def _write_local(path: str, content: pa.Buffer) -> None:
+    with open(path, "wb", buffering=0) as sink:
+        written = sink.write(content)
+        while written < content.size:
+            written += sink.write(content[written:])
+
+
+def _move_into(staged: str, target: str) -> None:
+    """Move what a folder holds into another, by as few renames as possible.
+
+    Linux does one rename between folders at a time on a file system, so one for each file makes the tasks queue.
+    """
+    for entry in list(os.scandir(staged)):
+        place = f"{target}/{entry.name}"
+        if not entry.is_dir():
+            os.replace(entry.path, place)
+        elif os.path.isdir(place) or not _claim_folder(entry.path, place):
+            _move_into(entry.path, place)
+
+
+def _claim_folder(staged: str, target: str) -> bool:
+    """Rename a folder, unless another task has been faster with one of that name."""
+    try:
+        os.rename(staged, target)
+    except OSError:
+        if not os.path.isdir(target):
+            raise
+        return False
+    return True
 
 
 def _splice(parts: list[str], target: str) -> str:
@@ -161,8 +215,9 @@ def write_files(files: DataFrame, root: str) -> DataFrame | None:
             writer = _TaskWriter(destination)
             for batch in batches:
                 for name, content in zip(batch["file"].to_pylist(), batch["content"]):
-                    writer.publish(writer.stage([content.as_buffer()]), name)
+                    writer.put(content.as_buffer(), name)
                 yield _renamed(batch["file"])
+            writer.flush()
 
         return _run(files.select("file", "content").mapInArrow(write_rows, RENAMED_SCHEMA))
 

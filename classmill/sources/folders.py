@@ -4,7 +4,9 @@ Spark's `binaryFile` source skips empty files and names that start with `.` or `
 gathers the whole listing in one process. Here tasks list and read the files, and nothing is skipped.
 """
 
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +21,12 @@ from classmill.functions.text import concat, utf8_text
 from classmill.plans.lineage import materialize
 from classmill.plans.pieces import piece_places
 
-LISTING_SCHEMA = "name string, is_folder boolean, modified_micros bigint, n_bytes bigint"
+LISTING_SCHEMA = "name string, is_folder boolean, modified_micros bigint, n_bytes bigint, bundle bigint"
+LISTING_BATCH_ROWS = 10_000
+# Up to this many files of one folder go to the same task, since they tend to lie together on the disk.
+BUNDLE_FILES = 32
+# A bundle also ends at this size, so that large files are shared out one by one.
+BUNDLE_BYTES = 1 << 20
 # A task hands over what it has read as soon as it holds this much.
 READ_BATCH_BYTES = 32 << 20
 
@@ -28,7 +35,7 @@ def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFr
     """`name` (the path below `root`), `modified_at` and `n_bytes` of every file, at any depth.
 
     The folders found on each of the top `shared_levels` levels are dealt out among the tasks anew, so one
-    large assignment is walked by many tasks.
+    large assignment is walked by many tasks. The files below them are dealt out in bundles of neighbours.
     """
     uri = storage.qualified(spark, root)
     entries = spark.range(1, numPartitions=1).select(
@@ -36,10 +43,11 @@ def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFr
         F.lit(True).alias("is_folder"),
         F.col("id").alias("modified_micros"),
         F.col("id").alias("n_bytes"),
+        F.col("id").alias("bundle"),
     )
     for level in range(shared_levels + 1):
         entries = _open_folders(entries, uri, recursive=level == shared_levels)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "name")
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "bundle")
     return entries.select("name", F.timestamp_micros("modified_micros").alias("modified_at"), "n_bytes")
 
 
@@ -48,23 +56,29 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = storage.open_in_task(uri)
-        kinds = [fs.FileType.File] if recursive else [fs.FileType.File, fs.FileType.Directory]
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
-            for folder in batch.filter(batch["is_folder"])["name"].to_pylist():
-                found = system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
-                found = [info for info in found if info.type in kinds]
-                columns = [
-                    [info.path[len(root) :].lstrip("/") for info in found],
-                    [not info.is_file for info in found],
-                    [(info.mtime_ns or 0) // 1000 for info in found],
-                    [info.size or 0 for info in found],
-                ]
-                yield pa.record_batch(columns, schema=batch.schema)
+            folders = batch.filter(batch["is_folder"])["name"].to_pylist()
+            found = (entry for folder in folders for entry in _entries(system, root, folder, recursive))
+            while rows := list(islice(found, LISTING_BATCH_ROWS)):
+                yield pa.record_batch([list(column) for column in zip(*rows)], schema=batch.schema)
 
     return entries.mapInArrow(open_folders, LISTING_SCHEMA)
 
 
+def _entries(system: fs.FileSystem, root: str, folder: str, recursive: bool) -> Iterator[tuple]:
+    """The rows of one folder. Their bundles depend on that folder alone, so a repeated task deals them out alike."""
+    kinds = [fs.FileType.File] if recursive else [fs.FileType.File, fs.FileType.Directory]
+    found = system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
+    rows = sorted((info.path, info.is_file, info.mtime_ns or 0, info.size or 0) for info in found if info.type in kinds)
+    bundle, n_files, n_bytes = None, 0, 0
+    for path, is_file, modified_nanos, size in rows:
+        name, n_files, n_bytes = path[len(root) :].lstrip("/"), n_files + 1, n_bytes + size
+        if bundle is None or not recursive or n_files > BUNDLE_FILES or n_bytes > BUNDLE_BYTES:
+            bundle, n_files, n_bytes = zlib.crc32(name.encode()), 1, size
+        yield name, not is_file, modified_nanos // 1000, size, bundle
+
+
 def read_files(
     spark: SparkSession, root: str, name_pattern: str = "", shared_levels: int = 2, piece_bytes: int | None = None
 ) -> DataFrame:
@@ -89,10 +103,9 @@ def _with_contents(wanted: DataFrame, root: str, piece_bytes: int | None = None)
         system, base = storage.open_in_task(uri)
         for batch in batches:
             contents, held = [], 0
-            for end, row in enumerate(batch.drop_columns("modified_at").to_pylist(), start=1):
-                with system.open_input_file(f"{base}/{row['name']}") as source:
-                    source.seek(row["piece_no"] * piece_bytes if piece_bytes else 0)
-                    contents.append(source.read(piece_bytes))
+            numbers = batch["piece_no"].to_pylist() if piece_bytes else [0] * batch.num_rows
+            for end, (name, piece_no) in enumerate(zip(batch["name"].to_pylist(), numbers), start=1):
+                contents.append(_read(system, f"{base}/{name}", piece_no, piece_bytes))
                 held += len(contents[-1])
                 if held >= READ_BATCH_BYTES or end == batch.num_rows:
                     yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
@@ -101,6 +114,16 @@ def _with_contents(wanted: DataFrame, root: str, piece_bytes: int | None = None)
     return wanted.mapInArrow(add_contents, StructType(list(wanted.schema)).add("content", "binary"))
 
 
+def _read(system: fs.FileSystem, path: str, piece_no: int, piece_bytes: int | None) -> bytes:
+    """A file or a piece of it. For a small mounted file, Arrow's wrappers would cost more than the read."""
+    if not piece_bytes and isinstance(system, fs.LocalFileSystem):
+        with open(path, "rb", buffering=0) as source:
+            return source.readall()
+    with system.open_input_file(path) as source:
+        source.seek(piece_no * (piece_bytes or 0))
+        return source.read(piece_bytes)
+
+
 def scan_submissions(spark: SparkSession, root: str, suffix: str = "", piece_bytes: int | None = None) -> DataFrame:
     """The files at `<root>/<assignment id>/<login>/<path>` that end in `suffix`, in the shape of `stored_files`."""
     files = read_files(spark, root, rf"(?s)\A-?[0-9]+/[^/]+/.*\Q{suffix}\E\z", piece_bytes=piece_bytes)

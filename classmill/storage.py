@@ -68,7 +68,7 @@ def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
+    """A new, uniquely named folder. The library never removes a path that is not such a folder or in one."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._system, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

@@ -1,6 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -23,6 +24,9 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+# A task's result is at most this large if it holds nothing but the task's metrics.
+TASK_REPORT_BYTES = 32_000
+
 
 def write_part(data_dir, table, rows):
     """Add a file with these rows to a table's folder, in one step. Columns that a row lacks are null."""
@@ -71,6 +75,24 @@ def frame_of(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
 
 
+@contextmanager
+def traffic(spark):
+    """Count the bytes that the block's tasks have `moved` (shuffled, spilled or written) and `returned` as results."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, {"moved": 0, "returned": 0}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            counts["moved"] += stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
+            counts["returned"] += max(0, stage.resultSize() - TASK_REPORT_BYTES * stage.numCompleteTasks())
+
+
 @contextmanager
 def stopping_before(table_name):
     """Make the code in the block fail just before it writes the result table of that name."""
