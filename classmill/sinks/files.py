@@ -15,6 +15,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -34,7 +35,11 @@ from classmill.plans.lineage import materialize, materialize_measured
 from classmill.storage import open_in_task
 
 MAX_NAME_BYTES = 255
+SPECIAL_SEGMENTS = frozenset(["", ".", ".."])
 COPY_BUFFER_BYTES = 8 << 20
+WRITE_FLAGS = os.O_WRONLY | os.O_CREAT | os.O_TRUNC | getattr(os, "O_BINARY", 0)
+# A task remembers this many of the folders that it has made.
+KNOWN_FOLDERS = 4096
 RENAMED_SCHEMA = "file string, written_as string"
 # A row without a part is a document that is already published, under a changed name.
 PART_SCHEMA = pa.schema({"file": pa.string(), "part": pa.struct({"number": pa.int32(), "name": pa.string()})})
@@ -65,6 +70,7 @@ class _TaskWriter:
         self.staging = f"{self.shared}/{uuid.uuid4().hex}"
         self.system.create_dir(self.staging)
         self.last_folder = None
+        self._make_folder = lru_cache(KNOWN_FOLDERS)(_make_local_folder)
 
     def stage(self, chunks: Iterable[bytes]) -> str:
         staged = f"{self.staging}/{uuid.uuid4().hex}"
@@ -108,17 +114,14 @@ class _TaskWriter:
             # Another task may have put its folder of that name in place of this one while it was still empty.
             self.system.move(staged, target)
 
-    def put(self, content: pa.Buffer, name: str) -> None:
+    def put(self, content: bytes | pa.Buffer, name: str) -> None:
         """Write a whole file, which is in place after `flush` at the latest."""
         if not isinstance(self.system, fs.LocalFileSystem):
             self.publish(self.stage([content]), name)
             return
         staged = f"{self.staging}/{contained_path(name)}"
-        try:
-            _write_local(staged, content)
-        except FileNotFoundError:
-            os.makedirs(posixpath.dirname(staged))
-            _write_local(staged, content)
+        self._make_folder(staged.rpartition("/")[0])
+        _write_local(staged, content)
 
     def flush(self) -> None:
         """Publish what `put` has staged, and remove this task's staging folder."""
@@ -127,11 +130,24 @@ class _TaskWriter:
             self.system.delete_dir(self.staging)
 
 
-def _write_local(path: str, content: pa.Buffer) -> None:
-    with open(path, "wb", buffering=0) as sink:
-        written = sink.write(content)
-        while written < content.size:
-            written += sink.write(content[written:])
+def _make_local_folder(path: str) -> None:
+    """Make a folder and its parents. Unlike `os.makedirs`, this takes one system call if the parent exists."""
+    with suppress(FileExistsError):
+        try:
+            os.mkdir(path)
+        except FileNotFoundError:
+            _make_local_folder(posixpath.dirname(path))
+            os.mkdir(path)
+
+
+def _write_local(path: str, content: bytes | pa.Buffer) -> None:
+    """Write a mounted file. For a small one, a file object would cost more than the write."""
+    sink, written = os.open(path, WRITE_FLAGS, 0o666), 0
+    try:
+        while written < len(content):
+            written += os.write(sink, content[written:])
+    finally:
+        os.close(sink)
 
 
 def _move_into(staged: str, target: str) -> None:
@@ -172,7 +188,10 @@ def _splice(parts: list[str], target: str) -> str:
 
 def contained_path(name: str) -> str:
     """A relative path that stays below its root and that file systems accept. Ordinary paths are unchanged."""
-    return "/".join(_safe_segment(segment) for segment in name.split("/") if segment)
+    segments = name.split("/")
+    if SPECIAL_SEGMENTS.isdisjoint(segments) and "\0" not in name and len(name.encode()) <= MAX_NAME_BYTES:
+        return name
+    return "/".join(_safe_segment(segment) for segment in segments if segment)
 
 
 def _safe_segment(segment: str) -> str:
@@ -215,7 +234,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame | None:
             writer = _TaskWriter(destination)
             for batch in batches:
                 for name, content in zip(batch["file"].to_pylist(), batch["content"]):
-                    writer.put(content.as_buffer(), name)
+                    writer.put(content.as_py(), name)
                 yield _renamed(batch["file"])
             writer.flush()
 

@@ -4,8 +4,10 @@ Spark's `binaryFile` source skips empty files and names that start with `.` or `
 gathers the whole listing in one process. Here tasks list and read the files, and nothing is skipped.
 """
 
+import os
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import islice
 
 import pyarrow as pa
@@ -29,6 +31,9 @@ BUNDLE_FILES = 32
 BUNDLE_BYTES = 1 << 20
 # A task hands over what it has read as soon as it holds this much.
 READ_BATCH_BYTES = 32 << 20
+# A task asks a mounted disk for the first bytes of this many files at once.
+READ_AHEAD_FILES = 128
+READ_AHEAD_BYTES = 128 << 10
 
 
 def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFrame:
@@ -103,10 +108,9 @@ def _with_contents(wanted: DataFrame, root: str, piece_bytes: int | None = None)
         system, base = storage.open_in_task(uri)
         for batch in batches:
             contents, held = [], 0
-            numbers = batch["piece_no"].to_pylist() if piece_bytes else [0] * batch.num_rows
-            for end, (name, piece_no) in enumerate(zip(batch["name"].to_pylist(), numbers), start=1):
-                contents.append(_read(system, f"{base}/{name}", piece_no, piece_bytes))
-                held += len(contents[-1])
+            for end, content in enumerate(_read(system, base, batch, piece_bytes), start=1):
+                contents.append(content)
+                held += len(content)
                 if held >= READ_BATCH_BYTES or end == batch.num_rows:
                     yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
@@ -114,14 +118,28 @@ def _with_contents(wanted: DataFrame, root: str, piece_bytes: int | None = None)
     return wanted.mapInArrow(add_contents, StructType(list(wanted.schema)).add("content", "binary"))
 
 
-def _read(system: fs.FileSystem, path: str, piece_no: int, piece_bytes: int | None) -> bytes:
-    """A file or a piece of it. For a small mounted file, Arrow's wrappers would cost more than the read."""
+def _read(system: fs.FileSystem, base: str, wanted: pa.RecordBatch, piece_bytes: int | None) -> Iterator[bytes]:
+    """Each row's file, or its piece of that file."""
+    paths = [f"{base}/{name}" for name in wanted["name"].to_pylist()]
     if not piece_bytes and isinstance(system, fs.LocalFileSystem):
-        with open(path, "rb", buffering=0) as source:
-            return source.readall()
-    with system.open_input_file(path) as source:
-        source.seek(piece_no * (piece_bytes or 0))
-        return source.read(piece_bytes)
+        for start in range(0, len(paths), READ_AHEAD_FILES):
+            yield from _read_together(paths[start : start + READ_AHEAD_FILES])
+        return
+    for path, piece_no in zip(paths, wanted["piece_no"].to_pylist() if piece_bytes else [0] * len(paths)):
+        with system.open_input_file(path) as source:
+            source.seek(piece_no * (piece_bytes or 0))
+            yield source.read(piece_bytes)
+
+
+def _read_together(paths: list[str]) -> Iterator[bytes]:
+    """Whole mounted files. Once a tree outgrows the cache, waiting for the disk file by file takes most of the time."""
+    with ExitStack() as stack:
+        sources = [stack.enter_context(open(path, "rb", buffering=0)) for path in paths]
+        if hasattr(os, "posix_fadvise"):
+            for source in sources:
+                os.posix_fadvise(source.fileno(), 0, READ_AHEAD_BYTES, os.POSIX_FADV_WILLNEED)
+        for source in sources:
+            yield source.readall()
 
 
 def scan_submissions(spark: SparkSession, root: str, suffix: str = "", piece_bytes: int | None = None) -> DataFrame:

@@ -1,11 +1,14 @@
 """Trees of many small files are written and read by the folder."""
 
 import os
+from unittest.mock import patch
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from classmill.sinks import files
+from classmill.sources import folders
 from classmill.sources.folders import read_files
 from tests.brute_force.common import grouped
 from tests.support import files_below, frame_of, rows_of, save_files
@@ -46,3 +49,23 @@ def test_tasks_that_fill_the_same_folders_lose_no_file(spark, tmp_path):
     rows = frame_of(spark, ({"file": name, "content": content} for name, content in tree.items()))
     files.write_files(rows.repartition(8), str(tmp_path))
     assert files_below(tmp_path) == tree and len(list(tmp_path.iterdir())) == 40
+
+
+def test_a_file_is_opened_once_and_its_folder_is_not_looked_up(spark, tmp_path):
+    tree = {f"s{number % 7}/src/{number}": b"x" * number for number in range(50)}
+    with files._destination(spark, str(tmp_path)) as destination:
+        writer = files._TaskWriter(destination)
+        with patch("os.open", wraps=os.open) as opened, patch("os.stat", wraps=os.stat) as looked_up:
+            for name, content in tree.items():
+                writer.put(pa.py_buffer(content), name)
+        writer.flush()
+    assert (opened.call_count, looked_up.call_count) == (len(tree), 0) and files_below(tmp_path) == tree
+
+
+def test_the_disk_is_asked_for_many_files_before_the_first_is_read(tmp_path):
+    tree = {f"s/{number}": b"x" * 1000 * number for number in range(folders.READ_AHEAD_FILES + 20)}
+    contents = folders._read(fs.LocalFileSystem(), save_files(tmp_path, tree), pa.record_batch({"name": [*tree]}), None)
+    with patch("os.posix_fadvise", create=True) as asked, patch("os.POSIX_FADV_WILLNEED", create=True):
+        first = next(contents)
+        assert asked.call_count == folders.READ_AHEAD_FILES
+    assert [first, *contents] == list(tree.values())
