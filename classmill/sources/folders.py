@@ -41,6 +41,7 @@ def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFr
 
     The folders found on each of the top `shared_levels` levels are dealt out among the tasks anew, so one
     large assignment is walked by many tasks. The files below them are dealt out in bundles of neighbours.
+    Each task takes its share in order of name, so it does not come back to folders that have since left the cache.
     """
     uri = storage.qualified(spark, root)
     entries = spark.range(1, numPartitions=1).select(
@@ -52,7 +53,7 @@ def list_files(spark: SparkSession, root: str, shared_levels: int = 2) -> DataFr
     )
     for level in range(shared_levels + 1):
         entries = _open_folders(entries, uri, recursive=level == shared_levels)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "bundle")
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "bundle").sortWithinPartitions("name")
     return entries.select("name", F.timestamp_micros("modified_micros").alias("modified_at"), "n_bytes")
 
 

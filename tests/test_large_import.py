@@ -1,10 +1,14 @@
-"""Importing a download tree writes its contents without shuffling them."""
+"""Importing a download tree reads it in order, and writes its contents without shuffling them."""
 
 from random import Random
 
+from pyspark.sql import functions as F
+
 from classmill.jobs.store import download_tree_import
 from classmill.operators.downloads import STORE_KEY
 from classmill.sinks.tables import VersionedTable
+from classmill.sources.folders import read_files
+from tests.brute_force.common import grouped
 from tests.support import rows_of, save_files, traffic, write_tables
 
 
@@ -23,3 +27,11 @@ def test_contents_reach_the_store_unshuffled_and_a_rerun_writes_only_changes(spa
     store = VersionedTable(session, tmp_path / "store", STORE_KEY)
     assert {f"u-hw/{row.dst}": row.content for row in rows_of(store.written_since(1))} == changes
     assert {f"u-hw/{row.dst}": row.content for row in rows_of(store.read())} == files | changes
+
+
+def test_each_task_goes_through_the_tree_once(spark, tmp_path):
+    names = [f"u-hw{number}/s{student}/a.py" for number in range(12) for student in range(20)]
+    found = read_files(spark, save_files(tmp_path, dict.fromkeys(names, b"")))
+    by_task = grouped(rows_of(found.withColumn("task", F.spark_partition_id())), "task")
+    visits = [[row.name for row in own] for own in by_task.values()]
+    assert sorted(sum(visits, [])) == sorted(names) and all(own == sorted(own) for own in visits)
