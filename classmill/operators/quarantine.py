@@ -43,7 +43,8 @@ def rejection(
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The usable rows of a parser's output."""
-    return parsed.where(F.isnull("rejection")).drop("rejection")
+    # Every rejection has a source. Testing the whole struct would make a scan of written rows read its `raw` too.
+    return parsed.where(F.isnull("rejection.source")).drop("rejection")
 
 
 def quarantined(*parsed: DataFrame) -> DataFrame:
