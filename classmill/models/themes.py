@@ -203,18 +203,20 @@ def _settle_blocks(members: DataFrame, n_blocks: int) -> DataFrame:
     blocks = members.repartition(n_blocks, *BLOCK_KEY).groupBy(*BLOCK_KEY).applyInPandas(_packed, BLOCK_SCHEMA)
     blocks = materialize(blocks)
     vocabulary = materialize(blocks.select(*BLOCK_KEY, F.posexplode("words").alias("code", "word")))
-    state, settled = materialize(map_blocks(blocks.drop("login"), _with_masses, PASS_SCHEMA)), []
+    state, settled = materialize(map_blocks(blocks.drop("login"), _with_masses, PASS_SCHEMA)), {}
     with pinned(blocks.drop("login", "theme"), BLOCK_KEY, n_blocks) as vectors:
         while True:
             ready = supplied(vectors, BLOCK_KEY, state.select(*BLOCK_KEY, "theme"), _pulls(state, vocabulary))
             state = map_blocks(ready, _reassigned, PASS_SCHEMA)
-            state, measured = materialize_measured(state, any_moved=F.bool_or("moved"))
+            state, measured = materialize_measured(state, any_moved=F.bool_or("moved"), n_left=F.count("*"))
             if not measured["any_moved"]:
+                settled[measured["n_left"]] = state
                 break
             restless = state.where("moved").select(PROMPT_KEY).distinct()
-            settled.append(lookup_join(state, restless, PROMPT_KEY, "left_anti"))
+            # Of passes over equally many blocks only the last lets a prompt drop out, so the others are not read again.
+            settled[measured["n_left"]] = lookup_join(state, restless, PROMPT_KEY, "left_anti")
             state = lookup_join(state, restless, PROMPT_KEY, "left_semi")
-    state = materialize(reduce(DataFrame.unionByName, settled, state))
+    state = materialize(reduce(DataFrame.unionByName, settled.values()))
     chosen = supplied(blocks.select(*BLOCK_KEY, "login"), BLOCK_KEY, state)
     chosen = chosen.select(*PROMPT_KEY, F.inline(F.arrays_zip("login", "theme", "similarity")))
     return lookup_join(chosen, _keywords(state), THEME_KEY, "left")

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from classmill.plans.skew import lookup_join
+
 
 @contextmanager
 def pinned(blocks: DataFrame, key: Sequence[str], n_blocks: int) -> Iterator[DataFrame]:
@@ -20,9 +22,13 @@ def pinned(blocks: DataFrame, key: Sequence[str], n_blocks: int) -> Iterator[Dat
 
 
 def supplied(blocks: DataFrame, key: Sequence[str], *parameters: DataFrame) -> DataFrame:
-    """Join each block to its one row of every table. A broadcast would take them through the driver in every pass."""
+    """Join each block to its one row of every table. A broadcast would take them through the driver in every pass.
+
+    Of two sides that are both partitioned by the key, Spark moves the one with fewer partitions, however large it is.
+    `lookup_join` hides the partitioning of a table that was just aggregated, so it is always the table that moves.
+    """
     for table in parameters:
-        blocks = blocks.join(table.hint("shuffle_hash"), list(key))
+        blocks = lookup_join(blocks, table.hint("shuffle_hash"), key)
     return blocks
 
 

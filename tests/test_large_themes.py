@@ -72,3 +72,19 @@ def test_further_passes_move_no_further_data(spark):
         return counts["moved"]
 
     assert moved(8) < 1.2 * moved(1)
+
+
+def test_further_passes_leave_the_blocks_where_they_are(spark):
+    # The answers are made up for the test. They fill two blocks, which is fewer than the session's shuffle partitions.
+    rng, words = Random(0), [f"w{number}" for number in range(100)]
+    texts = [" ".join(["link0", *rng.sample(words, 40)]) for _ in range(2000)]
+
+    def moved(n_links):
+        links = [f"link{number} link{number + 1}" for number in range(n_links)]
+        answers = frame_of(spark, answers_to(0, texts + links))
+        with traffic(spark) as counts:
+            found = rows_of(themes.response_themes(answers, n_themes=1, block_words=50_000))
+        assert [row.theme_no for row in found] == [1] * (len(texts) + n_links)
+        return counts["moved"]
+
+    assert moved(8) < 1.2 * moved(1)
