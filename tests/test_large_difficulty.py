@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classmill.models import difficulty
+from classmill.session import apply_defaults
 from tests.brute_force.common import Row
 from tests.support import frame_of, rows_of, traffic
 
@@ -49,6 +50,26 @@ def test_abilities_are_not_gathered_in_one_process(spark):
     assert counts["returned"] < 20_000 * 8
 
 
+def test_observations_stay_in_place_if_there_are_more_shuffle_partitions_than_blocks(spark):
+    # The students are made up for the test.
+    columns = {name: F.lit(value) for name, value in REQUIRED.items()} | {
+        "assignment_id": F.lit(1).cast("bigint"),
+        "prompt_idx": (F.col("id") % 200).cast("int"),
+        "login": F.floor(F.col("id") / 200).cast("string"),
+        "answer_text": F.when(F.xxhash64("id") > 0, "a"),
+    }
+
+    def moved(n_partitions):
+        session = apply_defaults(spark.newSession())
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        answers = session.range(800_000).where(F.xxhash64("id", "id") % 20 == 0).withColumns(columns)
+        with traffic(session) as counts:
+            difficulty.fit_difficulties(answers, tolerance=1e-3, block_observations=250_000)
+        return counts["moved"]
+
+    assert moved(3) < 1.2 * moved(2)
+
+
 def test_nothing_is_fitted_without_required_prompts(spark):
     poll = Row(REQUIRED, is_poll=True, assignment_id=1, prompt_idx=0, login="s", answer_text="a")
     assert all(table.isEmpty() for table in difficulty.fit_difficulties(frame_of(spark, [poll])))
